@@ -18,7 +18,7 @@ def upper(value: str) -> str:
 
 def title(value: str) -> str:
     """Title case, for alphabetic scripts."""
-    words = rf"regexp_extract_all({value}, '(?:\pL(?:[''’.:]\pL)+|[\pL\pN_])+|[^\pL\pN_]+')"
+    words = rf"regexp_extract_all({value}, '(?:(?:\pL(?:[''’.:]\pL)+|[\pL\pN])_*)+|[^\pL\pN]+')"
     return f"coalesce(array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN {words}], ''), '')"
 
 

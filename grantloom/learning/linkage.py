@@ -16,6 +16,10 @@ from grantloom.storage.store import TableStore
 # How well a field of a pair agrees. A field that either side lacks is no evidence either way.
 DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
 
+# Learning starts from these shares of different, close and equal fields between an account and its owner.
+FIRST_GUESS = np.array([0.05, 0.15, 0.8])
+ITERATIONS = 50
+
 
 def _number_in(text: str) -> str:
     return f"nullif(regexp_extract({text}, '[0-9]+', 0), '')"
@@ -77,32 +81,28 @@ def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
         .where("sharing = 1")
     )
     pairs = lookup_join(accounts.selectExpr("account_key", clues), telling, ["clue_no", "clue"])
-    described = lookup_join(
-        pairs.select("account_key", "employee_id").distinct(),
-        employees.select("employee_id", F.struct(*COMPARISONS).alias("person")),
-        "employee_id",
-    ).join(accounts.select("account_key", F.struct(*COMPARISONS).alias("account")), "account_key")
-    return described.selectExpr("account_key", "employee_id", *(f"{sql} AS {name}" for name, sql in COMPARISONS.items()))
+    return _compared(pairs.select("account_key", "employee_id").distinct(), accounts, employees)
 
 
-def learn_weights(compared: DataFrame, store: TableStore, iterations: int = 50) -> None:
-    """Estimate without labels, by expectation-maximization, how many bits each agreement is worth, and save that.
+def learn_weights(accounts: DataFrame, employees: DataFrame, candidates: DataFrame, store: TableStore) -> None:
+    """Estimate without labels how many bits each agreement is worth, and save that.
 
-    Spark reduces the pairs to counts per pattern of agreements, of which there are at most 4 to the power of 5.
+    How often strangers agree is measured by pairing each account with an employee at random. How often an account
+    agrees with its owner, and how many accounts have one, is found among the ``candidates`` by
+    expectation-maximization, on counts per pattern of agreements.
     """
-    counted = np.array(compared.groupBy(*COMPARISONS).count().collect(), dtype=np.int64)
-    counted = counted.reshape(-1, len(COMPARISONS) + 1)
-    shows, pairs = counted[:, :-1, None] == np.arange(MISSING), counted[:, -1]
-
-    def level_shares(pair_weights: np.ndarray) -> np.ndarray:
-        seen = np.einsum("p,pfl->fl", pair_weights, shows) + 0.5
-        return seen / seen.sum(axis=1, keepdims=True)
+    account_count, employee_count = accounts.count(), max(employees.count(), 1)
+    by_lot = accounts.selectExpr("account_key", f"pmod(xxhash64(1, account_key), {employee_count}) AS lot").join(
+        employees.selectExpr("employee_id", f"pmod(xxhash64(2, employee_id), {employee_count}) AS lot"), "lot"
+    )
+    by_chance = _level_shares(*_patterns(_compared(by_lot, accounts, employees)))
+    shows, pairs = _patterns(candidates)
 
-    prior, weights = 0.0, np.tile([-3.0, 1.0, 3.0], (len(COMPARISONS), 1))
-    for _ in range(iterations):
+    owned, weights = account_count / 2, np.log2(FIRST_GUESS / by_chance)
+    for _ in range(ITERATIONS):
+        prior = np.log2((owned + 0.5) / (max(account_count - owned, 0) + 0.5) / employee_count)
         matches = pairs / (1 + np.exp2(-prior - np.einsum("pfl,fl->p", shows, weights)))
-        weights = np.log2(level_shares(matches) / level_shares(pairs - matches))
-        prior = np.log2((matches.sum() + 0.5) / ((pairs - matches).sum() + 0.5))
+        owned, weights = matches.sum(), np.log2(_level_shares(shows, matches) / by_chance)
     store.state["prior_bits"] = float(prior)
     store.state["weights"] = {name: [*bits, 0.0] for name, bits in zip(COMPARISONS, weights.tolist(), strict=True)}
     store.commit()
@@ -121,3 +121,23 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
         F.round(F.max("odds") / (1 + F.sum("odds")), 6).alias("match_probability"),
         F.count("*").alias("candidates"),
     )
+
+
+def _compared(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    people = employees.select("employee_id", F.struct(*COMPARISONS).alias("person"))
+    described = lookup_join(pairs, people, "employee_id").join(
+        accounts.select("account_key", F.struct(*COMPARISONS).alias("account")), "account_key"
+    )
+    return described.selectExpr("account_key", "employee_id", *(f"{sql} {name}" for name, sql in COMPARISONS.items()))
+
+
+def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which level each field shows in each pattern, and the pattern's number of pairs. There are at most 1,024."""
+    counted = np.array(sorted(compared.groupBy(*COMPARISONS).count().collect()), dtype=np.int64)
+    counted = counted.reshape(-1, len(COMPARISONS) + 1)
+    return counted[:, :-1, None] == np.arange(MISSING), counted[:, -1]
+
+
+def _level_shares(shows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    seen = np.einsum("p,pfl->fl", pairs, shows) + 0.5
+    return seen / seen.sum(axis=1, keepdims=True)

@@ -149,11 +149,11 @@ def probabilistic_account_linking(
     )
     # Someone who was hired twice is one person, and must not compete with themselves for a link.
     identified = employments.withColumn("person", F.expr("coalesce(email, string(employee_id))"))
-    people = first_per_key(identified, ["person"], ["employee_id"])
+    people = materialize(first_per_key(identified, ["person"], ["employee_id"]))
     accounts = materialize(linkage.tidy(_described_accounts(spark, folder)))
     compared = materialize(linkage.compare_candidates(accounts, people))
     store = TableStore(spark, output or scratch_folder(spark, "model"))
-    linkage.learn_weights(compared, store)
+    linkage.learn_weights(accounts, people, compared, store)
 
     known = employments.selectExpr("explode(array(email, login)) AS handle").distinct()
     handles = F.array("email", "login", comparable("alt_email"), comparable("login_alias"))

@@ -17,7 +17,7 @@ from grantloom.plans.spec import App
 
 
 def load_mapping(path: str | os.PathLike) -> App:
-    """The mapping in a file. In its ``connect`` section, ``${NAME}`` stands for an environment variable."""
+    """The mapping in a file. In ``connect`` and ``write_back``, ``${NAME}`` is an environment variable."""
     path = Path(path)
     readers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _read_yaml, ".yml": _read_yaml}
     if path.suffix not in readers:
@@ -34,9 +34,8 @@ def bundled_mapping(name: str) -> App:
 
 def mapping_from_dict(content: dict[str, Any]) -> App:
     """The mapping that plain dicts and lists describe. Unknown keys and values of the wrong type are errors."""
-    if isinstance(content, dict) and "connect" in content:
-        content = {**content, "connect": _with_environment(content["connect"])}
-    return _build(App, content, "mapping")
+    connections = _build(dict, content, "mapping").keys() & {"connect", "write_back"}
+    return _build(App, content | {key: _with_environment(content[key]) for key in connections}, "mapping")
 
 
 def _read_yaml(text: str) -> Any:
@@ -61,6 +60,8 @@ def _with_environment(value: Any) -> Any:
 def _build(wanted: Any, value: Any, place: str) -> Any:
     """Convert a plain value to the annotated type ``wanted``; ``place`` locates it in error messages."""
     origin, arguments = get_origin(wanted), get_args(wanted)
+    if wanted is Any:
+        return value
     if origin is UnionType:
         return None if value is None else _build(next(t for t in arguments if t is not NoneType), value, place)
     if origin is tuple:

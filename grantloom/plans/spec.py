@@ -8,6 +8,7 @@ import re
 from dataclasses import dataclass, field
 
 from grantloom.plans.rules import MappingError, Provisioning, Rule, Target
+from grantloom.provisioning.execution import SqlTarget
 from grantloom.sources.jdbc import Database
 
 # The traits, in order of precedence.
@@ -206,11 +207,16 @@ class ResourceType:
 
 @dataclass(frozen=True, kw_only=True)
 class App:
-    """The whole mapping of one system. Requests address it by ``app_name``."""
+    """The whole mapping of one system. Requests address it by ``app_name``.
+
+    If the system is a database, ``connect`` says how to read it and ``write_back`` how to change it. If it is a set
+    of Spark tables, ``targets`` describes the ones that rules change.
+    """
 
     app_name: str = "sql"
     app_description: str = "Access data read from a SQL source"
     connect: Database | None = None
+    write_back: SqlTarget | None = None
     resource_types: dict[str, ResourceType]
     targets: dict[str, Target] = field(default_factory=dict)
 

@@ -146,8 +146,10 @@ PROVISION_CMS_ROLES = f"""
 PROVISION_WITHOUT_TRANSACTION = f"""
     WITH {_CMS_QUEUE}, met AS (
         SELECT request_id, (action = 'grant')::INT AS inserts,
-               coalesce(lag(inserts) OVER (PARTITION BY user_id ORDER BY ts, request_id), stored_rows) AS had
-        FROM queue
+               CASE WHEN row_number() OVER in_order = 1 THEN stored_rows
+                    WHEN row_number() OVER in_order = 2 AND stored_rows > 1 THEN 0
+                    ELSE lag(inserts) OVER in_order END AS had
+        FROM queue WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, request_id)
     )
     SELECT request_id, CASE WHEN had IS NULL THEN 'rejected' WHEN had > 1 THEN 'partial' ELSE 'applied' END AS status,
            coalesce(if(had > 1, 1, 1 + inserts), 0) AS steps_run,

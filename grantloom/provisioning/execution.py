@@ -2,7 +2,7 @@
 
 import importlib
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -41,7 +41,7 @@ class SqlTarget:
     """
 
     module: str
-    arguments: Mapping[str, Any] = field(repr=False)
+    arguments: dict[str, Any] = field(repr=False)
     on_connect: tuple[str, ...] = ()
     ledger: str = "provisioning_ledger"
     max_connections: int = 4

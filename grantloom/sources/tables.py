@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.sources.sql import TableSource
+from grantloom.storage import files
 
 # Declared schemas save a look at the files for every read, and streams require them. Times are UTC, without a zone.
 SCHEMAS = {
@@ -54,3 +55,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 def folder_source(spark: SparkSession, folder: str, *names: str) -> TableSource:
     """A SQL source over the named identity tables in ``folder``."""
     return TableSource(spark, read_tables(spark, folder, *names))
+
+
+def parquet_source(spark: SparkSession, folder: str) -> TableSource:
+    """A SQL source over every ``NAME.parquet`` in ``folder``, whatever its columns."""
+    names = [name.removesuffix(".parquet") for name in files.list_names(spark, folder) if name.endswith(".parquet")]
+    return TableSource(spark, {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names})

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON control file."""
     file_system, location = _locate(spark, path)
