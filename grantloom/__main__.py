@@ -93,7 +93,8 @@ def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply requests to a system's tables as their files arrive."""
     tables = parquet_source(spark, options.tables).tables
-    job = provision_stream(read_request_stream(spark, options.requests), _mapping(options.mapping), tables, options.output)
+    requests = read_request_stream(spark, options.requests)
+    job = provision_stream(requests, _mapping(options.mapping), tables, options.output)
     if options.once:
         drain(job)
     else:

@@ -92,7 +92,7 @@ DECODE_MEMBERSHIPS = f"""
 ENCODE_MEMBERSHIPS = """
     SELECT username, count(granted_role) AS role_count,
            concat('a:', role_count, ':{',
-                  string_agg('s:' || strlen(granted_role) || ':"' || granted_role || '";b:1;', '' ORDER BY granted_role),
+                  string_agg(printf('s:%d:"%s";b:1;', strlen(granted_role), granted_role), '' ORDER BY granted_role),
                   '}') AS serialized
     FROM dba_users LEFT JOIN (SELECT DISTINCT grantee, granted_role FROM dba_role_privs) ON grantee = username
     GROUP BY username"""

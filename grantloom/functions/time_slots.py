@@ -11,6 +11,6 @@ def time_slot(moment: str, minutes: int) -> Column:
     return F.expr(f"({moment} - {_ORIGIN}) div INTERVAL {minutes} MINUTES")
 
 
-def slot_start(slot: int, minutes: int) -> Column:
+def slot_start(slot: Column, minutes: int) -> Column:
     """The first instant of a slot."""
-    return F.expr(f"{_ORIGIN} + INTERVAL {minutes} MINUTES * {slot}L")
+    return F.expr(_ORIGIN) + F.expr(f"INTERVAL {minutes} MINUTES") * slot

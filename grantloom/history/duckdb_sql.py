@@ -57,7 +57,9 @@ GRANT_STORE_MERGE = f"""
         PARTITION BY role_id, principal_id ORDER BY changed_at DESC NULLS LAST, request_id DESC) = 1"""
 
 EXACT_ACTIVE_PRINCIPALS = """
-    WITH addressed AS (SELECT *, ts::DATE AS made_on FROM access_requests WHERE target_system <> '' AND principal_id <> '')
+    WITH addressed AS (
+        SELECT *, ts::DATE AS made_on FROM access_requests WHERE target_system <> '' AND principal_id <> ''
+    )
     SELECT target_system, request_date, count(DISTINCT request_id) FILTER (made_on = request_date) AS requests,
            count(DISTINCT principal_id) FILTER (made_on = request_date) AS principals_day,
            count(DISTINCT principal_id) AS principals_30d

@@ -26,7 +26,8 @@ def merge_requests(requests: DataFrame, folder: str) -> None:
     A request replaces a stored row only if it is newer, so batches may come late, out of order or twice.
     """
     counted = requests.withColumns(split_entitlement_id("entitlement_id")).where(
-        "action IN ('grant', 'revoke') AND principal_id <> '' AND resource_type = 'role' AND entitlement_key = 'assigned'"
+        """action IN ('grant', 'revoke') AND principal_id <> ''
+           AND resource_type = 'role' AND entitlement_key = 'assigned'"""
     )
     newest = materialize(
         counted.groupBy(F.col("resource_id").alias("role_id"), "principal_id").agg(

@@ -40,7 +40,8 @@ def grant_store_merge(spark: SparkSession, folder: str, output: str | None = Non
     requests = _database_requests(spark, folder).withColumn("day", F.unix_date(F.to_date("received_at")))
     first_day, last_day = requests.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
     for batch_no in range(1, batches + 1):
-        merge_requests(requests.where(f"width_bucket(day, {first_day}, {last_day + 1}, {batches}) = {batch_no}"), output)
+        batch = requests.where(f"width_bucket(day, {first_day}, {last_day + 1}, {batches}) = {batch_no}")
+        merge_requests(batch, output)
     return TableStore(spark, output).read(ROLE_GRANTS)
 
 

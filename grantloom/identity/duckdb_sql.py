@@ -20,7 +20,8 @@ MANAGEMENT_CHAIN = """
         SELECT employee_id, if(manager_id IS NULL, 'complete', 'broken'), employee_id, 0
         FROM employees WHERE manager_id IS NULL OR manager_id NOT IN (SELECT employee_id FROM employees)
         UNION ALL
-        SELECT e.employee_id, chain_status, top_id, depth + 1 FROM chains c JOIN employees e ON manager_id = c.employee_id
+        SELECT e.employee_id, chain_status, top_id, depth + 1
+        FROM chains c JOIN employees e ON manager_id = c.employee_id
     )
     SELECT employee_id, coalesce(chain_status, 'cycle') AS chain_status, top_id, depth
     FROM employees LEFT JOIN chains USING (employee_id)"""
@@ -50,7 +51,8 @@ IDENTITY_CLUSTERS = f"""
     ), links AS MATERIALIZED (
         SELECT DISTINCT a.account_key AS here, b.account_key AS there FROM uses a JOIN uses b USING (kind, handle)
     ), joined(account_key, other) AS (
-        SELECT account_key, account_key FROM described UNION SELECT account_key, there FROM joined JOIN links ON here = other
+        SELECT account_key, account_key FROM described
+        UNION SELECT account_key, there FROM joined JOIN links ON here = other
     )
     SELECT account_key, min(other) AS identity_id, count(*) AS identity_size FROM joined GROUP BY ALL"""
 
@@ -65,7 +67,7 @@ FUZZY_ACCOUNT_OWNERS = f"""
         FROM (SELECT *, unnest([0, 1]) AS gap FROM (SELECT *, unnest(range(length(employee_email) + 1)) n FROM staff))
     ), account_cuts AS (
         SELECT *, left(account_email, n) AS head, substr(account_email, n + 1 + gap) AS tail
-        FROM (SELECT *, unnest([0, 1]) AS gap FROM (SELECT *, unnest(range(length(account_email) + 1)) n FROM unmatched))
+        FROM (SELECT *, unnest([0, 1]) gap FROM (SELECT *, unnest(range(length(account_email) + 1)) n FROM unmatched))
     )
     SELECT *, count(*) OVER (PARTITION BY user_id) AS candidates FROM (
         SELECT DISTINCT user_id, employee_id, account_email, employee_email

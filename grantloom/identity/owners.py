@@ -29,11 +29,12 @@ def read_accounts_with_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_owners(accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    """For accounts (``user_id``, ``email``) whose email is no employee's, each employee whose email is one typo away."""
+    """For accounts (``user_id``, ``email``) whose email is no employee's, the employees one typing error away."""
     addressed = accounts.select("user_id", comparable("email").alias("account_email")).dropna()
     staff = employees.select("employee_id", comparable("email").alias("employee_email")).dropna()
     known = staff.select("employee_email").distinct()
-    unknown = addressed.select("account_email").distinct().join(known.toDF("account_email"), "account_email", "left_anti")
+    in_use = addressed.select("account_email").distinct()
+    unknown = in_use.join(known.toDF("account_email"), "account_email", "left_anti")
 
     near = materialize(lookup_join(staff, one_edit_apart(materialize(unknown), known), "employee_email"))
     counts = near.groupBy("account_email").agg(F.count("*").alias("candidates"))

@@ -39,12 +39,12 @@ def with_context(requests: DataFrame, peer_groups: DataFrame) -> DataFrame:
 
 
 def learn_habits(history: DataFrame, standing_access: DataFrame, store: TableStore) -> None:
-    """Save the habits in ``history``. Each entitlement in ``standing_access`` counts as once requested."""
+    """Save the habits in ``history``. Each entitlement in ``standing_access`` counts as one request of its group."""
     columns = ["target_system", "peer_group", "principal_id", "aspect", "value"]
     requested = history.selectExpr("*", _OBSERVATIONS).select(columns)
     held = standing_access.selectExpr("*", "'entitlement' AS aspect", "entitlement_id AS value").select(columns)
-    seen = requested.union(held)
-    tables = {name: seen.groupBy(*key, "value").count() for name, (key, _) in _LEVELS.items()}
+    seen = {"peer_habits": requested.union(held), "principal_habits": requested}
+    tables = {name: seen[name].groupBy(*key, "value").count() for name, (key, _) in _LEVELS.items()}
     concurrently(store.spark, (partial(store.replace, name, counts) for name, counts in tables.items()))
     store.commit()
 

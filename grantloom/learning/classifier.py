@@ -46,7 +46,8 @@ def train_and_score(rows: DataFrame, key: str, features: Mapping[str, str], fold
 
 def area_under_roc(scores: DataFrame) -> float | None:
     """The chance that a true row outscores a false one, from a histogram of fixed size; None without both kinds."""
-    histogram = scores.groupBy(F.floor(F.col("score") * SCORE_STEPS)).agg(F.count_if("label"), F.count_if(~F.col("label")))
+    step = F.floor(F.col("score") * SCORE_STEPS)
+    histogram = scores.groupBy(step).agg(F.count_if("label"), F.count_if(~F.col("label")))
     wins, positives, negatives = 0.0, 0, 0
     for _, true_rows, false_rows in sorted(histogram.collect()):
         wins += true_rows * (negatives + false_rows / 2)

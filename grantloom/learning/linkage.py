@@ -41,7 +41,9 @@ COMPARISONS = {
     "last_name": _agreement("last_name"),
     "login": _agreement("login", close=_similar_handle("login")),
     "email": _agreement("email", close=_similar_handle("email")),
-    "since": _agreement("since", "datediff(account.since, person.since) BETWEEN 0 AND 7", "account.since > person.since"),
+    "since": _agreement(
+        "since", equal="datediff(account.since, person.since) BETWEEN 0 AND 7", close="account.since > person.since"
+    ),
 }
 
 # An account is compared with an employee if they agree on one of these and no other employee does.
@@ -80,7 +82,7 @@ def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
         .agg(F.min("employee_id").alias("employee_id"), F.count("*").alias("sharing"))
         .where("sharing = 1")
     )
-    pairs = lookup_join(accounts.selectExpr("account_key", clues), telling, ["clue_no", "clue"])
+    pairs = lookup_join(accounts.selectExpr("account_key", clues), telling.hint("merge"), ["clue_no", "clue"])
     return _compared(pairs.select("account_key", "employee_id").distinct(), accounts, employees)
 
 
@@ -114,7 +116,7 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
     An account has at most one owner, so its candidates compete for the probability.
     """
     bits = sum(F.get(constant(weights, "array<double>"), name) for name, weights in store.state["weights"].items())
-    weighed = compared.withColumn("bits", bits).withColumn("odds", F.pow(2.0, F.col("bits") + store.state["prior_bits"]))
+    weighed = compared.withColumns({"bits": bits, "odds": F.pow(2.0, bits + store.state["prior_bits"])})
     return weighed.groupBy("account_key").agg(
         F.expr("min_by(employee_id, struct(-bits, employee_id)) AS employee_id"),
         F.round(F.max("bits"), 6).alias("match_weight"),

@@ -57,7 +57,8 @@ TEMPORARY_GRANT_FEATURES = {
 
 def service_account_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The chance that each application account is a service's, learned from the accounts whose type is known."""
-    labeled = read_table(spark, folder, "app_users").withColumn("label", recognized_account_type("account_type") != "human")
+    is_service = recognized_account_type("account_type") != "human"
+    labeled = read_table(spark, folder, "app_users").withColumn("label", is_service)
     split = "CASE WHEN label IS NULL THEN 'unlabeled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS split_name"
     output = output or scratch_folder(spark, "model")
     return train_and_score(labeled.selectExpr("*", split), "id", SERVICE_ACCOUNT_FEATURES, output)
@@ -110,7 +111,9 @@ def access_peer_clusters(spark: SparkSession, folder: str, output: str | None =
     return peer_groups.distances_from_group(held, materialize(peer_groups.assign_peer_groups(held, store)))
 
 
-def request_anomaly_scores(spark: SparkSession, folder: str, output: str | None = None, new_days: int = 30) -> DataFrame:
+def request_anomaly_scores(
+    spark: SparkSession, folder: str, output: str | None = None, new_days: int = 30
+) -> DataFrame:
     """The requests of the log's last ``new_days``, ranked by how unusual they are given the earlier ones.
 
     A database account's peers are those of its owner's department, and the roles that they hold count as usual.
@@ -157,7 +160,8 @@ def probabilistic_account_linking(
 
     known = employments.selectExpr("explode(array(email, login)) AS handle").distinct()
     handles = F.array("email", "login", comparable("alt_email"), comparable("login_alias"))
-    exact = lookup_join(accounts.select("account_key", F.explode(handles).alias("handle")), known, "handle", "left_semi")
+    used = accounts.select("account_key", F.explode(handles).alias("handle"))
+    exact = lookup_join(used, known, "handle", "left_semi")
     links = linkage.best_links(compared.join(exact, "account_key", "left_anti"), store)
     return links.where(F.col("match_probability") >= min_probability)
 
@@ -175,7 +179,11 @@ def _described_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(
         [
             site.selectExpr(
-                "concat('cms:', id) account_key", *name_keys, "user_login login", "user_email email", "user_registered since"
+                "concat('cms:', id) AS account_key",
+                *name_keys,
+                "user_login AS login",
+                "user_email AS email",
+                "user_registered AS since",
             ),
             read_table(spark, folder, "app_users").selectExpr(
                 "concat('app:', id) AS account_key",

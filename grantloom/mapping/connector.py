@@ -24,7 +24,7 @@ class Connector:
         self.app = app
         self.source = source
         self.spark = source.spark
-        self._results: dict[tuple[str, str | None], DataFrame] = {}
+        self._planned: dict[str, DataFrame] = {}
         register_helpers(self.spark)
 
     @classmethod
@@ -93,8 +93,8 @@ class Connector:
 
     def _all_rows(self, query: Query) -> DataFrame:
         # Planning a parallel read costs the database a sort, so each query is planned once.
-        request = (query.sql, query.split_on)
-        if request not in self._results:
-            self._results[request] = self.source.query(query.sql, split_on=query.split_on)
-        derived = {name: F.expr(sql) for name, sql in query.columns.items()}
-        return with_computed_once(self._results[request], derived) if derived else self._results[request]
+        if repr(query) not in self._planned:
+            rows = self.source.query(query.sql, split_on=query.split_on)
+            derived = {name: F.expr(sql) for name, sql in query.columns.items()}
+            self._planned[repr(query)] = with_computed_once(rows, derived) if derived else rows
+        return self._planned[repr(query)]

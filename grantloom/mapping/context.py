@@ -21,7 +21,8 @@ RowMapping = TypeVar("RowMapping", DynamicEntitlement, GrantMapping)
 def resource_context(resources: DataFrame) -> DataFrame:
     """Resources as the single struct column that expressions call ``resource``."""
     register_helpers(resources.sparkSession)
-    return resources.selectExpr("struct(resource_id AS ID, resource_type AS Type, display_name AS DisplayName) resource")
+    fields = "resource_id AS ID, resource_type AS Type, display_name AS DisplayName"
+    return resources.selectExpr(f"struct({fields}) AS resource")
 
 
 def derive_with_resource(
@@ -62,7 +63,8 @@ def _apply_mappings(
     expressions = Expressions(pairs)
     kept = [expressions.not_skipped(mapping.skip_if) for mapping in mappings]
     results = F.array(*(F.when(keep, fields(expressions, m)) for keep, m in zip(kept, mappings, strict=True)))
-    exploded = pairs.where(reduce(or_, kept)).withColumn("_results", results).withColumn("mapped", F.explode("_results"))
+    with_results = pairs.where(reduce(or_, kept)).withColumn("_results", results)
+    exploded = with_results.withColumn("mapped", F.explode("_results"))
     return exploded.where("mapped IS NOT NULL").drop("_results")
 
 

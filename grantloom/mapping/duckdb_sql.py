@@ -80,7 +80,8 @@ GRANTS_BY_SCOPE = """
     SELECT entry_path AS resource_id, access_level AS entitlement_key, user_id::VARCHAR AS principal_id,
            count(*) AS source_rows
     FROM user_access JOIN (SELECT DISTINCT entry_path FROM app_catalog WHERE entry_kind = 'app')
-      ON split_part(entry_path, '/', 1) = split_part(scope_path, '/', 1) AND prefix(entry_path || '/', scope_path || '/')
+      ON split_part(entry_path, '/', 1) = split_part(scope_path, '/', 1)
+     AND prefix(entry_path || '/', scope_path || '/')
     WHERE scope_path <> '' AND access_level <> '' GROUP BY ALL"""
 
 GRANTS_EVERY_RESOURCE = """

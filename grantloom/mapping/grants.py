@@ -37,7 +37,8 @@ def map_grants(
     if not mappings:
         return constant_table(resources.sparkSession, schemas.GRANTS)
     mapped = map_rows_on_resources(rows, resources, mappings, match, _fields)
-    return _with_ids(mapped.selectExpr("resource.Type resource_type", "resource.ID resource_id", "mapped.*", *keep))
+    parts = mapped.selectExpr("resource.Type AS resource_type", "resource.ID AS resource_id", "mapped.*", *keep)
+    return _with_ids(parts)
 
 
 def concatenate_grants(resources: DataFrame, queries: Iterable[GrantRows]) -> DataFrame:

@@ -110,9 +110,9 @@ def static_entitlements(spark: SparkSession, folder: str) -> DataFrame:
     types = {**bundled.app.resource_types, "app": replace(bundled.app.resource_types["app"], static_entitlements=())}
     catalog = Connector(replace(bundled.app, resource_types=types), bundled.source)
     templated = [type_id for type_id, kind in types.items() if kind.static_entitlements is not None]
-    return union_all(catalog.entitlements(type_id, catalog.resources(type_id)) for type_id in templated).selectExpr(
-        "entitlement_id", "display_name", "slug", "purpose", "array_join(grantable_to, ',') grantable_to", "immutable"
-    )
+    offered = union_all(catalog.entitlements(type_id, catalog.resources(type_id)) for type_id in templated)
+    grantable_to = F.array_join("grantable_to", ",").alias("grantable_to")
+    return offered.select("entitlement_id", "display_name", "slug", "purpose", grantable_to, "immutable")
 
 
 def dynamic_entitlements(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
@@ -121,7 +121,12 @@ def dynamic_entitlements(spark: SparkSession, folder: str, quarantine_path: str
     query = catalog.app.resource_types["app"].entitlements
     write_table(catalog.quarantine(), quarantine_path or scratch_folder(spark, "quarantine"))
     entitlements = map_entitlements(
-        catalog.rows(query), catalog.resources("app"), query.map, catalog.app.resource_types, query.match, ["catalog_id"]
+        catalog.rows(query),
+        catalog.resources("app"),
+        query.map,
+        known_types=catalog.app.resource_types,
+        match=query.match,
+        keep=["catalog_id"],
     )
     return entitlements.select("catalog_id", "entitlement_id", "display_name", "slug", "purpose")
 

@@ -64,10 +64,11 @@ def role_bundles(
 
 
 def compact_role_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each holding with its proposed business role. ``output`` gets the tables ``bundle_roles`` and ``user_bundles``."""
+    """Each holding with its proposed business role. Saves ``bundle_roles`` and ``user_bundles`` in ``output``."""
     placed = propose_bundles(read_role_holdings(spark, folder))
     store = TableStore(spark, output or scratch_folder(spark, "role-model"))
     tables = {"bundle_roles": ("bundle_id", "granted_role"), "user_bundles": ("username", "bundle_id")}
-    concurrently(spark, (partial(store.replace, name, placed.select(*pair).distinct()) for name, pair in tables.items()))
+    writes = (partial(store.replace, name, placed.select(*pair).distinct()) for name, pair in tables.items())
+    concurrently(spark, writes)
     store.commit()
     return placed

@@ -11,7 +11,7 @@ from grantloom.storage.scratch import materialize
 
 
 def propose_bundles(holdings: DataFrame, bundles_per_user: int = 2) -> DataFrame:
-    """Give each holding (``username``, ``granted_role``) a ``bundle_id``, such that a bundle's users hold all its roles.
+    """Give each holding (``username``, ``granted_role``) a ``bundle_id``, so that a bundle's users hold all its roles.
 
     Each user's roles are ordered from the most to the least common, and the user takes the leading run that saves
     most, given how many others start with the same run. That is repeated on the remaining roles, which typically
@@ -36,7 +36,9 @@ def _with_best_run(holdings: DataFrame) -> DataFrame:
     runs = materialize(with_running(holdings, ["username"], common_first, length=running_sum("1"), high=high, low=low))
     # A user trades `length` assignments for one, and bears a share of the `length` that define the bundle.
     worthwhile = (
-        runs.groupBy("length", "high", "low").agg(F.expr("length - 1 - length / count(*) AS saving")).where("saving > 0")
+        runs.groupBy("length", "high", "low")
+        .agg(F.expr("length - 1 - length / count(*) AS saving"))
+        .where("saving > 0")
     )
     best = (
         lookup_join(runs, worthwhile, ["length", "high", "low"])

@@ -13,8 +13,9 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     joined on these deletions, so the work follows the texts' length and the number of matches, not of pairs.
     """
     (left_text,), (right_text,) = left.columns, right.columns
+    # Size estimates overlook that each text becomes many rows, so the optimizer is told not to broadcast them.
     candidates = (
-        lookup_join(_deletions(left, "left"), _deletions(right, "right"), "remainder")
+        lookup_join(_deletions(left, "left"), _deletions(right, "right").hint("merge"), "remainder")
         .where("left_place = right_place OR left_place = 0 OR right_place = 0")
         .select("left_hash", "right_hash")
         .distinct()

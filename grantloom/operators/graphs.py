@@ -67,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        components = lookup_join(merged, later, "component", "left").selectExpr("node", "nvl(final, component) component")
+        followed = lookup_join(merged, later, "component", "left")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 

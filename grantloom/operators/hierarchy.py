@@ -82,7 +82,8 @@ def _pass_sums_up(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     walking = state.where("pointer IS NOT NULL")
     kept = state.selectExpr("node", "lowest", "lowest AS old_lowest", *amounts)
     sent = walking.selectExpr("pointer AS node", "lowest", "true AS reached", *amounts)
-    jumps = lookup_join(walking.select("node", "pointer"), walking.selectExpr("node pointer", "pointer next"), "pointer")
+    onward = walking.selectExpr("node AS pointer", "pointer AS next")
+    jumps = lookup_join(walking.select("node", "pointer"), onward, "pointer")
     return (
         union_all([kept, sent, jumps.select("node", "next")])
         .groupBy("node")

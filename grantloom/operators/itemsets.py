@@ -14,7 +14,7 @@ _WORD_BITS = 63
 
 
 def closed_itemsets(members: DataFrame, min_support: int) -> DataFrame:
-    """The sorted ``elements`` and ``support`` of each itemset that is in ``min_support`` sets and loses some if extended.
+    """The sorted ``elements`` and ``support`` of each frequent itemset that no larger one equals in support.
 
     It jumps from one closed itemset straight to the next by prefix-preserving extension (Uno et al., "LCM", 2004),
     one level of that search tree per pass. Forty elements that always occur together are therefore one result and
@@ -33,8 +33,7 @@ def closed_itemsets(members: DataFrame, min_support: int) -> DataFrame:
         "*", f"filter({all_items}, item -> {_has_item(basket)}) AS later_items", *(f"0L AS {word}" for word in parent)
     )
     adds_no_earlier_item = " AND ".join(
-        f"(({closure[word]} ^ {parent[word]}) & ~shiftleft(-1L, least(greatest(item - {word * _WORD_BITS}, 0), 63))) = 0"
-        for word in words
+        f"(({closure[word]} ^ {parent[word]}) & {_bits_before_item(word)}) = 0" for word in words
     )
     levels = []
     while True:
@@ -49,7 +48,8 @@ def closed_itemsets(members: DataFrame, min_support: int) -> DataFrame:
         levels.append(closed)
         if not measured["found"]:
             break
-        occurrences = lookup_join(extended.where("place + 1 < size(later_items)"), closed, [*parent, "item"]).selectExpr(
+        extensible = extended.where("place + 1 < size(later_items)")
+        occurrences = lookup_join(extensible, closed, [*parent, "item"]).selectExpr(
             *basket,
             "weight",
             "slice(later_items, place + 2, size(later_items)) AS later_items",
@@ -64,6 +64,11 @@ def _has_item(mask: list[str]) -> str:
     return f"(bit_get(array({', '.join(mask)})[int(item div {_WORD_BITS})], item % {_WORD_BITS}) = 1)"
 
 
+def _bits_before_item(word: int) -> str:
+    """The bits of one word of a mask that stand for items numbered below ``item``."""
+    return f"~shiftleft(-1L, least(greatest(item - {word * _WORD_BITS}, 0), {_WORD_BITS}))"
+
+
 def _baskets(members: DataFrame, frequent: list[str], mask: list[str]) -> DataFrame:
     """Each distinct combination of frequent elements as a bit mask, with the number of sets that have it."""
     numbers = [{"element": element, "item": item} for item, element in enumerate(frequent)]

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.session import shuffle_partitions
+
 # The expected number of right-hand rows that one cell of a pairing holds.
 PAIRING_BLOCK_ROWS = 1_000
 
@@ -31,7 +33,7 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     follows the measured size of ``others``, so no task has to hold either side.
     """
     other_blocks = max(1, math.ceil(others.count() / PAIRING_BLOCK_ROWS))
-    row_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_blocks = math.ceil(shuffle_partitions(rows.sparkSession) / other_blocks)
 
     def place(side: DataFrame, own: str, own_count: int, opposite: str, opposite_count: int) -> DataFrame:
         placed = side.selectExpr("*", f"pmod(hash(string(struct(*))), {own_count}) AS {own}")

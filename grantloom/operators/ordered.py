@@ -82,7 +82,8 @@ def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], columns: dict[s
 def with_row_numbers(rows: DataFrame, order: Order, name: str = "row_no") -> tuple[DataFrame, int]:
     """Number all rows from 1 in ``order``, without gaps. Also returns how many there are."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(in_order.selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _id"))
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
     extents = sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
 
     shifts, total = {}, 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grantloom.operators.frames import constant, union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import first_per_key, running_sum, with_running
+from grantloom.session import shuffle_partitions
 from grantloom.storage.scratch import materialize
 
 # A set is matched through its own subsets if it has at most this many that are large enough to matter.
@@ -31,7 +32,9 @@ def group_equal_sets(members: DataFrame) -> DataFrame:
     Sets are compared by size and a 128-bit fingerprint, so none is ever gathered in one place.
     """
     halves = ", ".join(f"bit_xor({hashed.format('element')})" for hashed in ELEMENT_HASHES)
-    sets = members.groupBy("set_id").agg(F.expr("count(element) AS size"), F.expr(f"struct({halves}) AS fingerprint"))
+    sets = materialize(
+        members.groupBy("set_id").agg(F.expr("count(element) AS size"), F.expr(f"struct({halves}) AS fingerprint"))
+    )
     groups = sets.groupBy("size", "fingerprint").agg(
         F.count("*").alias("copies"), F.min("set_id").alias("first"), F.max("set_id").alias("last")
     )
@@ -44,7 +47,8 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     originals = _members_of_originals(members, sets)
     prefixes = _prefixes(originals, threshold)
     near = _verified(_sharing_a_prefix(prefixes, prefixes, threshold, "set_id < other_id"), originals, threshold)
-    equal = sets.where("set_id = first AND copies > 1").selectExpr("set_id", "first other_id", "size shared", "1D similarity")
+    copied = sets.where("set_id = first AND copies > 1")
+    equal = copied.selectExpr("set_id", "set_id AS other_id", "size AS shared", "1D AS similarity")
 
     pairs = near.unionByName(equal)
     for side in ("set_id", "other_id"):
@@ -100,7 +104,8 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     rarest_last = [F.desc("frequency"), F.desc("element")]
-    ranked = with_running(lookup_join(members, frequencies, "element"), ["set_id"], rarest_last, remaining=running_sum("1"))
+    weighed = lookup_join(members, frequencies, "element")
+    ranked = with_running(weighed, ["set_id"], rarest_last, remaining=running_sum("1"))
     kept = ranked.where(f"frequency > 1 AND remaining * {threshold.denominator} >= size * {threshold.numerator}")
     return materialize(kept.select("element", "set_id", "size", "remaining"))
 
@@ -115,7 +120,8 @@ def _sharing_a_prefix(prefixes: DataFrame, others: DataFrame, threshold: Fractio
 
 def _omissions(size: int, threshold: Fraction) -> list[tuple[int, ...]]:
     """The choices of elements, by position, that a set of this size can lose and stay similar to itself."""
-    return [left_out for n in range(size - math.ceil(size * threshold) + 1) for left_out in combinations(range(size), n)]
+    most = size - math.ceil(size * threshold)
+    return [left_out for how_many in range(most + 1) for left_out in combinations(range(size), how_many)]
 
 
 def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
@@ -132,17 +138,19 @@ def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) ->
     omissions = [_omissions(size, threshold) for size in range(largest + 1)]
     without = "".join(f" ^ coalesce(get(hashes, get(left_out, {n})), 0)" for n in range(len(omissions[-1][-1])))
     subsets = (
-        sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tag")
+        sets.repartition(shuffle_partitions(sets.sparkSession), "tag")
         .withColumn("left_out", F.explode(F.get(constant(omissions, "array<array<array<int>>>"), F.size("hashes"))))
         .selectExpr(f"whole{without} AS subset", "size - size(left_out) AS shared", "tag")
     )
     # A tag starts with the set's size, so the least tag belongs to a smallest set.
-    smallest = subsets.groupBy("subset").agg(F.min("tag").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
+    listings = subsets.groupBy("subset").agg(F.min("tag").alias("leader"), F.count("*").alias("sets"))
+    smallest = materialize(listings.where("sets > 1").drop("sets"))
     sizes = (f"shiftright(tag, {_SIZE_SHIFT})", f"shiftright(leader, {_SIZE_SHIFT})")
     nearest = (
-        lookup_join(subsets, smallest.drop("sets"), "subset")
+        lookup_join(subsets, smallest, "subset")
         .where(f"tag <> leader AND {_reaches('shared', *sizes, threshold)}")
-        .selectExpr(f"shared / ({' + '.join(sizes)} - shared) bound", "stack(2, tag, leader, leader, tag) AS (own, other)")
+        .withColumn("bound", F.expr(f"shared / ({' + '.join(sizes)} - shared)"))
+        .selectExpr("bound", "stack(2, tag, leader, leader, tag) AS (own, other)")
         .groupBy("own")
         .agg(F.expr("max(struct(bound, other)).other AS other"))
     )

@@ -8,7 +8,7 @@ import re
 from dataclasses import dataclass, field
 
 from grantloom.plans.rules import MappingError, Provisioning, Rule, Target
-from grantloom.provisioning.execution import SqlTarget
+from grantloom.sources.dbapi import SqlTarget
 from grantloom.sources.jdbc import Database
 
 # The traits, in order of precedence.
@@ -179,7 +179,11 @@ class GrantQuery(Query):
 
 @dataclass(frozen=True, kw_only=True)
 class ResourceType:
-    """One kind of resource. A list of ``static_entitlements``, even an empty one, turns ``entitlements`` off."""
+    """One kind of resource.
+
+    A list of ``static_entitlements``, even an empty one, turns ``entitlements`` off. ``checks`` are queries that are
+    run only for the rows that they quarantine.
+    """
 
     name: str
     listing: Listing
@@ -187,6 +191,7 @@ class ResourceType:
     static_entitlements: tuple[StaticEntitlement, ...] | None = None
     entitlements: EntitlementQuery | None = None
     grants: tuple[GrantQuery, ...] = ()
+    checks: tuple[Query, ...] = ()
     skip_entitlements_and_grants: bool = False
 
     def __post_init__(self):
@@ -202,7 +207,7 @@ class ResourceType:
 
     def queries(self) -> list[Query]:
         """Every query that a sync of this type runs."""
-        return [query for query in (self.listing, self.entitlement_query(), *self.grant_queries()) if query]
+        return list(filter(None, (self.listing, self.entitlement_query(), *self.grant_queries(), *self.checks)))
 
 
 @dataclass(frozen=True, kw_only=True)

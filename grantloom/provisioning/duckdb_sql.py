@@ -9,7 +9,8 @@ from grantloom.sync.duckdb_sql import database_grants
 
 REQUESTS = """
     requests AS (
-        SELECT *, if(len(pieces) > 2, pieces[1], NULL) AS resource_type, if(len(pieces) > 2, pieces[2], NULL) resource_id,
+        SELECT *, if(len(pieces) > 2, pieces[1], NULL) AS resource_type,
+               if(len(pieces) > 2, pieces[2], NULL) AS resource_id,
                if(len(pieces) > 2, array_to_string(pieces[3:], ':'), NULL) AS entitlement_key,
                if(regexp_full_match(principal_id, '[0-9]+'), try_cast(principal_id AS BIGINT), NULL) AS user_id
         FROM (SELECT DISTINCT *, split(entitlement_id, ':') AS pieces FROM access_requests)
@@ -127,6 +128,25 @@ STATEMENT_TABLE = f"""
 
 PROVISION_APP_ACCESS = app_access_after_requests("ts")
 
+PROVISION_CATALOG_ACCESS = f"""
+    WITH RECURSIVE {REQUESTS},
+    stored AS (SELECT *, [user_id::VARCHAR, scope_path, access_level] AS row_key FROM user_access),
+    queue AS MATERIALIZED (
+        SELECT *, [user_id::VARCHAR, resource_id, entitlement_key] AS row_key,
+               row_number() OVER (PARTITION BY row_key ORDER BY ts, request_id) AS turn
+        FROM requests WHERE target_system = 'catalog' AND {_IS_CHANGE} AND user_id IS NOT NULL
+            AND (resource_type = 'app' OR resource_type = 'group' AND entitlement_key = 'member' AND action = 'grant')
+    ), fold(row_key, turn, old_rows, new_rows) AS (
+        SELECT row_key, turn, (SELECT count(*) FROM stored WHERE stored.row_key = queue.row_key), 0
+        FROM queue WHERE turn = 1
+        UNION ALL
+        SELECT row_key, turn + 1, if(action = 'revoke' AND old_rows + new_rows = 1, 0, old_rows),
+               CASE WHEN action = 'grant' THEN new_rows + 1 WHEN old_rows + new_rows = 1 THEN 0 ELSE new_rows END
+        FROM fold JOIN queue USING (row_key, turn)
+    ), ended AS (FROM fold QUALIFY turn = max(turn) OVER (PARTITION BY row_key))
+    SELECT * EXCLUDE (row_key) FROM stored ANTI JOIN (FROM ended WHERE old_rows = 0) USING (row_key)
+    UNION ALL SELECT row_key[1]::BIGINT, row_key[3], NULL, unnest(repeat([row_key[2]], new_rows)) FROM ended"""
+
 _CMS_QUEUE = f"""{REQUESTS},
     stored AS (SELECT * FROM wp_usermeta WHERE meta_key = 'wp_capabilities'),
     queue AS (
@@ -161,7 +181,8 @@ PROVISION_DATABASE_GRANTS = database_holdings_after_requests("ts")
 PROVISION_DATABASE_OUTCOMES = f"""
     WITH RECURSIVE {_database_fold("ts")}
     SELECT request_id, if(NOT refused, 'applied', 'rejected') AS status,
-           CASE WHEN refused IS NULL THEN 'invalid' WHEN refused THEN 'not_held' END AS reason, state_before, state_after
+           CASE WHEN refused IS NULL THEN 'invalid' WHEN refused THEN 'not_held' END AS reason,
+           state_before, state_after
     FROM requests LEFT JOIN fold USING (request_id) WHERE target_system = 'database'"""
 
 PROVISION_THEN_SYNC_DIFF = f"""

@@ -1,15 +1,15 @@
 """The part of a write-back that runs inside a task: one connection, working through its requests in order."""
 
-import importlib
 import sys
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from grantloom.sources.dbapi import SqlTarget
+
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,43 +32,6 @@ _LEDGER_COLUMNS = """
 _MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
 
 
-@dataclass(frozen=True, kw_only=True)
-class SqlTarget:
-    """A database that executors reach through a DB-API ``module``, such as ``oracledb``, ``pymysql`` or ``sqlite3``.
-
-    ``arguments`` go to the module's ``connect``, and ``on_connect`` statements run on each new connection. Outcomes
-    are kept in the database's ``ledger`` table, which is created if it is missing.
-    """
-
-    module: str
-    arguments: dict[str, Any] = field(repr=False)
-    on_connect: tuple[str, ...] = ()
-    ledger: str = "provisioning_ledger"
-    max_connections: int = 4
-
-    @property
-    def client(self):
-        """The DB-API module."""
-        return importlib.import_module(self.module)
-
-    def connect(self):
-        """A new connection, which commits only when told to."""
-        connection = self.client.connect(**self.arguments)
-        for statement in self.on_connect:
-            connection.cursor().execute(statement)
-        return connection
-
-    def ensure_ledger(self) -> None:
-        """Create the ledger table unless it can be read."""
-        with closing(self.connect()) as connection:
-            try:
-                connection.cursor().execute(f"SELECT request_id FROM {self.ledger} WHERE 1 = 0")
-            except self.client.DatabaseError:
-                connection.rollback()
-                connection.cursor().execute(f"CREATE TABLE {self.ledger} ({_LEDGER_COLUMNS})")
-                connection.commit()
-
-
 class Script(NamedTuple):
     """How to run an action: the column with its variables, the ones each statement binds, and whether atomically."""
 
@@ -88,6 +51,17 @@ class Outcome(NamedTuple):
     rows_affected: int = 0
 
 
+def ensure_ledger(target: SqlTarget) -> None:
+    """Create the ledger table unless it can be read."""
+    with closing(target.connect()) as connection:
+        try:
+            connection.cursor().execute(f"SELECT request_id FROM {target.ledger} WHERE 1 = 0")
+        except target.client.DatabaseError:
+            connection.rollback()
+            connection.cursor().execute(f"CREATE TABLE {target.ledger} ({_LEDGER_COLUMNS})")
+            connection.commit()
+
+
 def execute_requests(
     target: SqlTarget, scripts: list[Script], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

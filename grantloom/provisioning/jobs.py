@@ -1,16 +1,16 @@
 """Provisioning jobs that save their results: the changed tables and a ledger of outcomes, committed together."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.mapping.connector import Connector
-from grantloom.operators.ordered import with_row_numbers
 from grantloom.plans.rules import Rule, Target
 from grantloom.plans.spec import App
+from grantloom.provisioning.generated_ids import with_generated_ids
 from grantloom.provisioning.requests import REQUEST_ORDER, unseen_requests
 from grantloom.provisioning.tables import TableChange, apply_requests
 from grantloom.session import concurrently
@@ -22,11 +22,6 @@ from grantloom.sync.snapshot import Snapshot
 OUTCOMES = "outcomes"
 
 
-def insertions_table(table: str) -> str:
-    """The stored table that says which request each generated ID of ``table`` was given to."""
-    return f"{table}_insertions"
-
-
 def provision(
     requests: DataFrame,
     tables: Mapping[str, DataFrame],
@@ -59,7 +54,7 @@ def apply_to_store(
 
     def save(name: str, change: TableChange) -> None:
         if generated_id := (targets or {}).get(name, Target()).generated_id:
-            change = _with_generated_ids(store, name, current[name], change, generated_id)
+            change = with_generated_ids(store, name, current[name], change, generated_id)
         if name in store:
             store.upsert(name, change.added.drop("_request_id"), change.key, change.removed)
         else:
@@ -69,18 +64,6 @@ def apply_to_store(
     concurrently(store.spark, [*saves, partial(store.append, OUTCOMES, applied.outcomes)])
 
 
-def _with_generated_ids(store: TableStore, name: str, table: DataFrame, change: TableChange, column: str) -> TableChange:
-    """Number the new rows on from the highest ID that the table has ever had, so that none is used twice."""
-    mark = f"highest_id/{name}"
-    highest = store.state[mark] if mark in store.state else int(table.agg(F.max(column)).first()[0] or 0)
-    numbered, count = with_row_numbers(change.added, ["_request_id"], "_number")
-    new_id = (F.col("_number") + highest).cast(table.schema[column].dataType)
-    added = numbered.withColumn(column, new_id).drop("_number")
-    store.state[mark] = highest + count
-    store.append(insertions_table(name), added.select(column, F.col("_request_id").alias("request_id")))
-    return replace(change, added=added)
-
-
 @dataclass(frozen=True)
 class Cycle:
     """What a provisioning cycle saved. The parts that it was told to leave out are ``None``."""

@@ -51,7 +51,7 @@ def plan_reconciliation(app_users: DataFrame, access: DataFrame) -> DataFrame:
 
 
 def as_requests(plan: DataFrame, system: str, made_at: datetime, after_id: int) -> DataFrame:
-    """Complete a plan of ``principal_id``, ``entitlement_id`` and ``action`` to requests numbered after ``after_id``."""
+    """Turn a plan of ``principal_id``, ``entitlement_id`` and ``action`` into requests numbered after ``after_id``."""
     numbered, _ = with_row_numbers(plan, ["principal_id", "entitlement_id", "action"], "_number")
     moment = F.lit(made_at.isoformat()).cast("timestamp_ntz")
     return numbered.select(

@@ -10,10 +10,11 @@ from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.functions.memberships import capability_rows
 from grantloom.plans.loader import bundled_mapping
 from grantloom.plans.rules import Rule
-from grantloom.provisioning.jobs import OUTCOMES, insertions_table, provision, run_cycle
+from grantloom.provisioning.generated_ids import insertions_table
+from grantloom.provisioning.jobs import OUTCOMES, provision, run_cycle
 from grantloom.provisioning.planning import as_requests, plan_offboarding, plan_reconciliation
 from grantloom.provisioning.requests import unique_requests
-from grantloom.provisioning.routing import bind_variables, prepare, route
+from grantloom.provisioning.routing import bind_variables, prepare, route, rule_actions
 from grantloom.provisioning.statements import list_bound_values, list_statements
 from grantloom.roles.holdings import direct_holdings
 from grantloom.sources.tables import SYSTEM_TABLES, folder_source, read_table, read_tables
@@ -32,7 +33,8 @@ def requests_for(spark: SparkSession, folder: str, *systems: str) -> DataFrame:
 def stored_database_holdings(store: TableStore) -> DataFrame:
     """One row per role or privilege and grantee in a provisioned database catalog."""
     held = direct_holdings(store.read("dba_role_privs"), store.read("dba_sys_privs"))
-    return held.selectExpr("resource_type", "resource_id", "username grantee", "if(is_admin, 'YES', 'NO') admin_option")
+    admin_option = "if(is_admin, 'YES', 'NO') AS admin_option"
+    return held.selectExpr("resource_type", "resource_id", "username AS grantee", admin_option)
 
 
 def _rules(*systems: str) -> list[Rule]:
@@ -43,7 +45,7 @@ def _provision(
     spark: SparkSession, folder: str, output: str | None, system: str, rules: list[Rule] | None = None
 ) -> TableStore:
     rules = rules or _rules(system)
-    tables = read_tables(spark, folder, *{rule.provisioning.table for rule in rules})
+    tables = read_tables(spark, folder, *{case.rule.provisioning.table for case in rule_actions(rules)})
     output = output or scratch_folder(spark, "provisioned")
     return provision(requests_for(spark, folder, system), tables, rules, output, bundled_mapping(system).targets)
 
@@ -79,10 +81,16 @@ def provision_app_access(spark: SparkSession, folder: str, output: str | None =
     return _provision(spark, folder, output, "app").read("user_access")
 
 
+def provision_catalog_access(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The access table after the catalog's requests, each of which adds or removes one level in one scope."""
+    return _provision(spark, folder, output, "catalog").read("user_access")
+
+
 def provision_cms_roles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The content site's capability rows after its requests, each with its old ID or the request that wrote it."""
     store = _provision(spark, folder, output, "cms")
-    rows = capability_rows(store.read("wp_usermeta")).join(store.read(insertions_table("wp_usermeta")), "umeta_id", "left")
+    insertions = store.read(insertions_table("wp_usermeta"))
+    rows = capability_rows(store.read("wp_usermeta")).join(insertions, "umeta_id", "left")
     return rows.selectExpr("user_id", "meta_value", "if(request_id IS NULL, umeta_id, NULL) old_umeta_id", "request_id")
 
 

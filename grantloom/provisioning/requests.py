@@ -18,10 +18,14 @@ def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
 def unseen_requests(requests: DataFrame, store: TableStore, ledger: str) -> DataFrame:
     """Each request once, unless the store's ``ledger`` table has its ID.
 
-    Only the ledger's files that overlap the requests' range of IDs are read, so an old history costs little.
+    A copy has the ID and the time of its original. So only the ledger's files that overlap the requests in both are
+    read, and a long history costs little.
     """
     if ledger not in store:
         return unique_requests(requests)
-    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    seen = store.read(ledger).select("request_id").where(F.col("request_id").between(lowest, highest))
+    seen = store.read(ledger)
+    bounded = [field for field in seen.schema if field.name in REQUEST_ORDER]
+    ranges = requests.agg(*(F.expr(f"array(string(min({f.name})), string(max({f.name})))") for f in bounded)).first()
+    for field, ends in zip(bounded, ranges, strict=True):
+        seen = seen.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
     return unique_requests(requests).join(seen, "request_id", "left_anti")

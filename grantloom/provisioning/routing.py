@@ -29,10 +29,11 @@ class RuleAction(NamedTuple):
 
 
 def rule_actions(rules: Sequence[Rule]) -> Iterator[RuleAction]:
-    """Every action of every rule."""
+    """Every action that a request can ask for, which leaves out those of immutable entitlements."""
     for rule_no, rule in enumerate(rules):
-        for name, action in rule.provisioning.actions().items():
-            yield RuleAction(rule_no, rule, name, action)
+        if not rule.immutable:
+            for name, action in rule.provisioning.actions().items():
+                yield RuleAction(rule_no, rule, name, action)
 
 
 def variables_column(rule_no: int) -> str:
@@ -120,5 +121,10 @@ def prepare(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def refusals(prepared: DataFrame) -> DataFrame:
     """The outcomes of the requests that never reach their target; ``detail`` says why each is invalid."""
     return prepared.where("reason IS NOT NULL").selectExpr(
-        "request_id", "'rejected' AS status", "'invalid' AS reason", "reason AS detail", "0 steps_run", "0L rows_affected"
+        "request_id",
+        "'rejected' AS status",
+        "'invalid' AS reason",
+        "reason AS detail",
+        "0 AS steps_run",
+        "0L AS rows_affected",
     )

@@ -92,12 +92,11 @@ class _TableFold:
 
         key = cases[0].rule.provisioning.key.keys()
         self._key_type = StructType([field for field in table.schema if field.name in key])
-        self._values_type = StructType([field for field in table.schema if field.name not in key])
         for case in cases:
             written = {column for step in case.action.steps for column in step.values}
             if case.rule.provisioning.key.keys() != set(self._key_type.names):
-                raise MappingError(f"the key of {case.rule.name} must be table columns that all the table's rules share")
-            if unknown := written - set(self._values_type.names):
+                raise MappingError(f"the key of {case.rule.name} must be table columns, the same for all its rules")
+            if unknown := written - (set(table.columns) - key):
                 raise MappingError(f"{case.rule.name} writes unknown or key columns: {sorted(unknown)}")
 
     def run(self, prepared: DataFrame, order: Sequence[str]) -> tuple[TableChange, DataFrame]:
@@ -117,15 +116,14 @@ class _TableFold:
         return self._net_change(done), done.selectExpr(*reported)
 
     def _events(self, prepared: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The accepted requests for this table, each with its key and the row that each of its steps would write."""
+        """The accepted requests for this table, each with its key and the values that each of its steps writes."""
 
         def record(case: RuleAction, fields: StructType, variables: Mapping[str, str]) -> Column:
             values = (case.variable(variables[f.name]) if f.name in variables else F.lit(None) for f in fields)
             return F.struct(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, fields, strict=True)))
 
         def written(case: RuleAction) -> Column:
-            key = case.rule.provisioning.key
-            return F.array(*(record(case, self._table.schema, key | step.values) for step in case.action.steps))
+            return F.array(*(record(case, self._table.schema, step.values) for step in case.action.steps))
 
         symbol = first_case((case.applies(), number) for number, case in enumerate(self._cases))
         key = first_case((c.applies(), record(c, self._key_type, c.rule.provisioning.key)) for c in self._cases)
@@ -164,5 +162,7 @@ class _TableFold:
         cleared = done.where("clears").groupBy("key").agg(F.max("position").alias("last_cleared"))
         writers = lookup_join(done.where("size(kept_steps) > 0"), cleared, "key", "left")
         surviving = writers.where("position >= coalesce(last_cleared, 0)").withColumn("step", F.explode("kept_steps"))
-        added = surviving.selectExpr("written[step] AS row", "request_id").selectExpr("row.*", "request_id _request_id")
+        key, values = F.col("key"), F.expr("written[step]")
+        columns = ((key if name in self._key_type.names else values)[name].alias(name) for name in self._table.columns)
+        added = surviving.select(*columns, F.col("request_id").alias("_request_id"))
         return TableChange(self._key_type.names, cleared.select("key.*"), added)

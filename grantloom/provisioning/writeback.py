@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantloom.plans.rules import MappingError, Rule
-from grantloom.provisioning.execution import OUTCOME_SCHEMA, Script, SqlTarget, execute_requests
+from grantloom.provisioning.execution import OUTCOME_SCHEMA, Script, ensure_ledger, execute_requests
 from grantloom.provisioning.requests import REQUEST_ORDER, unique_requests
 from grantloom.provisioning.routing import RuleAction, first_case, prepare, refusals, rule_actions, variables_column
 from grantloom.provisioning.statements import statement_texts
-from grantloom.sources.sql import Name
+from grantloom.sources.dbapi import SqlTarget
 from grantloom.storage.scratch import materialize
 
 
@@ -37,7 +37,6 @@ def write_back(
         )
         for case in cases
     ]
-    Name(target.ledger)
     prepared = materialize(prepare(unique_requests(requests), rules))
     lanes = (
         prepared.where("reason IS NULL")
@@ -51,7 +50,7 @@ def write_back(
             *sorted({script.variables_column for script in scripts} & set(prepared.columns)),
         )
     )
-    target.ensure_ledger()
+    ensure_ledger(target)
     executed = lanes.mapInArrow(partial(execute_requests, target, scripts), from_arrow_schema(OUTCOME_SCHEMA))
     return materialize(executed).unionByName(refusals(prepared))
 

@@ -10,7 +10,7 @@ from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import top_per_key
 from grantloom.roles.holdings import direct_holdings, read_role_holdings, role_holdings
-from grantloom.sources.tables import read_table
+from grantloom.sources.tables import read_table, read_tables
 from grantloom.storage.scratch import scratch_folder
 from grantloom.storage.store import TableStore
 
@@ -25,7 +25,8 @@ def access_review_worklist(spark: SparkSession, folder: str, output: str | None
     It is saved in ``output`` sorted by ``reviewer_id``, so reading one manager's items skips the other files, while
     a manager with very many reports still spans several.
     """
-    managers = read_table(spark, folder, "employees").selectExpr("employee_id manager_id", "employee_id reviewer_id")
+    employees = read_table(spark, folder, "employees")
+    managers = employees.selectExpr("employee_id AS manager_id", "employee_id AS reviewer_id")
     accounts = lookup_join(read_accounts_with_owners(spark, folder), managers, "manager_id", "left")
     # Nobody certifies their own access.
     accounts = accounts.withColumn("reviewer_id", F.nullif("reviewer_id", "employee_id"))
@@ -69,7 +70,8 @@ def dormant_admins(
         .selectExpr("username", f"{idle} AS idle_days", "last_login IS NULL AS never_logged_in")
         .where(F.col("idle_days") >= min_idle_days)
     )
-    admin_rows = (read_table(spark, folder, t).where("admin_option = 'YES'") for t in ("dba_role_privs", "dba_sys_privs"))
+    catalog = read_tables(spark, folder, "dba_role_privs", "dba_sys_privs")
+    admin_rows = (rows.where("admin_option = 'YES'") for rows in catalog.values())
     rights = (
         direct_holdings(*admin_rows)
         .groupBy("username")

@@ -6,7 +6,8 @@ from grantloom.roles.duckdb_sql import CATALOG_ROWS, HOLDINGS, LISTED_NAMES
 from grantloom.sync.duckdb_sql import database_grants
 
 HIDDEN_ROLES = f"""
-    WITH RECURSIVE {CAPABILITIES}, taken AS (FROM capabilities WHERE len(names) > 0 AND user_id IN (SELECT id FROM wp_users))
+    WITH RECURSIVE {CAPABILITIES},
+    taken AS (FROM capabilities WHERE len(names) > 0 AND user_id IN (SELECT id FROM wp_users))
     SELECT *, (SELECT min(names[1]) FROM taken WHERE taken.user_id = missed.user_id) AS synced_role,
            role_name IN (SELECT names[1] FROM taken) AS role_is_synced
     FROM (SELECT user_id, unnest(names) AS role_name FROM taken EXCEPT SELECT user_id, names[1] FROM taken) missed"""
@@ -39,7 +40,8 @@ ORPHAN_ACCOUNTS = f"""
 ACCESS_REVIEW_WORKLIST = f"""
     WITH {ACCOUNTS}, {HOLDINGS}
     SELECT username, granted_role, is_admin, account_status = 'OPEN' AS account_open, employee_id,
-           if(manager_id <> employee_id AND manager_id IN (SELECT employee_id FROM employees), manager_id, NULL) reviewer_id
+           CASE WHEN manager_id <> employee_id AND manager_id IN (SELECT employee_id FROM employees)
+                THEN manager_id END AS reviewer_id
     FROM holdings JOIN accounts USING (username)"""
 
 ENTITLEMENT_HOLDER_COUNTS = f"""

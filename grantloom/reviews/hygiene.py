@@ -7,7 +7,7 @@ from grantloom.functions.identifiers import comparable, mailbox
 from grantloom.functions.memberships import capability_rows, unpack_memberships
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
-from grantloom.sources.tables import read_table
+from grantloom.sources.tables import read_table, read_tables
 from grantloom.storage.scratch import materialize
 
 
@@ -57,7 +57,7 @@ def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
     emails = employees.select(comparable("email").alias("contact")).distinct()
     mailboxes = employees.select(mailbox(comparable("email")).alias("contact")).distinct()
     capabilities = capability_rows(read_table(spark, folder, "wp_usermeta")).where("meta_value NOT IN ('', 'a:0:{}')")
-    grantees = union_all(read_table(spark, folder, name).select("grantee") for name in ("dba_role_privs", "dba_sys_privs"))
+    grantees = union_all(read_tables(spark, folder, "dba_role_privs", "dba_sys_privs").values()).select("grantee")
 
     cms = _unowned(read_table(spark, folder, "wp_users"), emails, "user_email")
     app = _unowned(_unowned(read_table(spark, folder, "app_users"), emails, "email"), emails, "alt_email")

@@ -11,7 +11,9 @@ _IS_ADMIN = "bool_or(admin_option <=> 'YES') AS is_admin"
 
 def role_holdings(accounts: DataFrame, role_privs: DataFrame) -> DataFrame:
     """One row per ``username`` in ``accounts`` and ``granted_role``, with ``is_admin`` and the account's columns."""
-    held = role_privs.groupBy(F.col("grantee").alias("username"), "granted_role").agg(F.expr(_IS_ADMIN))
+    # Joins would add these conditions to some uses of the result only; with all uses alike, they share one shuffle.
+    named = role_privs.where("grantee IS NOT NULL AND granted_role IS NOT NULL")
+    held = named.groupBy(F.col("grantee").alias("username"), "granted_role").agg(F.expr(_IS_ADMIN))
     return lookup_join(held, accounts, "username")
 
 
@@ -27,6 +29,8 @@ def privilege_holdings(sys_privs: DataFrame) -> DataFrame:
 
 def direct_holdings(role_privs: DataFrame, sys_privs: DataFrame) -> DataFrame:
     """Roles and privileges together: ``username`` (any grantee), ``resource_type``, ``resource_id``, ``is_admin``."""
-    roles = role_privs.selectExpr("grantee username", "'role' resource_type", "granted_role resource_id", "admin_option")
+    roles = role_privs.selectExpr(
+        "grantee AS username", "'role' AS resource_type", "granted_role AS resource_id", "admin_option"
+    )
     privileges = sys_privs.selectExpr("grantee", "'privilege'", "privilege", "admin_option")
     return roles.union(privileges).groupBy("username", "resource_type", "resource_id").agg(F.expr(_IS_ADMIN))

@@ -42,7 +42,8 @@ class RoleGraph:
     @cached_property
     def _included(self) -> DataFrame:
         """Each granted role with every ``name`` that comes with it, itself too, and its ``depth`` from a holder."""
-        itself = self._role_privs.select("granted_role").distinct().selectExpr("*", "granted_role AS name", "1 AS depth")
+        granted = self._role_privs.select("granted_role").distinct()
+        itself = granted.selectExpr("granted_role", "granted_role AS name", "1 AS depth")
         return itself.union(self._paths.selectExpr("source", "target", "depth + 1"))
 
     def effective_privileges(self, sys_privs: DataFrame) -> DataFrame:
@@ -55,7 +56,11 @@ class RoleGraph:
         return (
             lookup_join(sources, given, "name")
             .groupBy("username", "privilege")
-            .agg(F.min("depth").alias("depth"), F.count("*").alias("source_count"), F.max("is_admin").alias("can_grant"))
+            .agg(
+                F.min("depth").alias("depth"),
+                F.count("*").alias("source_count"),
+                F.bool_or("is_admin").alias("can_grant"),
+            )
         )
 
     def inherited_paths(self) -> DataFrame:
@@ -113,15 +118,16 @@ class RoleGraph:
         held = self._direct.groupBy("granted_role").agg(
             F.count("*").alias("holders"), distinct_sketch("username").alias("sketch")
         )
+        estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
         reach = (
             lookup_join(self._included, held, "granted_role")
             .groupBy(F.col("name").alias("role_name"))
             .agg(
                 F.expr("sum(holders) FILTER (WHERE depth = 1) AS direct_users"),
-                F.expr("least(greatest(hll_sketch_estimate(hll_union_agg(sketch)), max(holders)), sum(holders)) estimate"),
+                F.expr(f"least(greatest({estimate}, max(holders)), sum(holders)) AS approx_users"),
             )
         )
-        return roles.join(reach, "role_name", "left").fillna(0).withColumnRenamed("estimate", "approx_users")
+        return roles.join(reach, "role_name", "left").fillna(0)
 
     def revocation_impact(self, sys_privs: DataFrame) -> DataFrame:
         """For each direct role of each account, how many roles and privileges revoking it alone would take away.
@@ -130,42 +136,41 @@ class RoleGraph:
         for all of the account's roles at once.
         """
         given = privilege_holdings(sys_privs).selectExpr("grantee AS name", "privilege")
-        roles = self._role_support()
-        support = union_all(
-            [
-                roles.selectExpr("username", "true AS is_role", "name AS held", "granted_role"),
-                lookup_join(roles, given, "name").selectExpr("username", "false is_role", "privilege held", "granted_role"),
-                given.selectExpr("name AS username", "false AS is_role", "privilege AS held"),
-            ]
-        )
-        sole = "if(count(granted_role) = count(*) AND min(granted_role) = max(granted_role), min(granted_role), NULL)"
-        lost = support.groupBy("username", "is_role", "held").agg(F.expr(sole).alias("granted_role"))
-        return (
-            union_all([lost.where("granted_role IS NOT NULL"), self._direct])
-            .groupBy("username", "granted_role")
+        holdings = materialize(self._direct.drop("is_admin").withColumn("holding", F.monotonically_increasing_id()))
+
+        def with_privileges(names: DataFrame, *via: str) -> DataFrame:
+            privileges = lookup_join(names, given, "name").selectExpr(*via, "false AS is_role", "privilege AS held")
+            return privileges.distinct().union(names.selectExpr(*via, "true", "name"))
+
+        # A path may lead back through an account that is itself granted to others, and so through the revoked grant.
+        granted = self._role_privs.selectExpr("granted_role AS username").distinct()
+        plain, passable = (lookup_join(holdings, granted, "username", how) for how in ("left_anti", "left_semi"))
+        support = [
+            lookup_join(plain, with_privileges(self._included, "granted_role"), "granted_role"),
+            given.selectExpr("name AS username", "false AS is_role", "privilege AS held"),
+        ]
+        if not passable.isEmpty():
+            support.append(with_privileges(self._reached_around_holder(passable), "username", "holding"))
+
+        losses = (
+            union_all(support)
+            .groupBy("username", "is_role", "held")
+            .agg(F.count("*").alias("supporters"), F.min("holding").alias("holding"))
+            .where("supporters = 1")
+            .groupBy("holding")
             .agg(F.expr("count_if(is_role) AS roles_lost"), F.expr("count_if(NOT is_role) AS privileges_lost"))
         )
+        return holdings.join(losses, "holding", "left").drop("holding").fillna(0)
 
-    def _role_support(self) -> DataFrame:
-        """Which ``name`` each direct role gives an account by a path that does not lead through the account itself."""
-        direct = self._direct.where("granted_role <> username").select("username", "granted_role")
-        support = materialize(lookup_join(direct, self._included, "granted_role").drop("depth"))
-        circular = support.where("name = username").select("username").distinct()
-        if circular.isEmpty():
-            return support
-
-        # An account that is granted to one of its own roles gets a private copy of the graph, with itself left out.
-        reached = lookup_join(support, circular, "username", "left_semi").selectExpr("username", "name AS source")
+    def _reached_around_holder(self, holdings: DataFrame) -> DataFrame:
+        """Each ``name`` that a holding leads to, in a private copy of the graph from which its holder is left out."""
+        holdings = holdings.where("granted_role <> username")
+        reached = lookup_join(holdings, self._included, "granted_role").selectExpr("username", "name AS source")
         private = lookup_join(reached.distinct(), nesting_edges(self._role_privs).distinct(), "source")
-        detours = shortest_paths(
+        paths = shortest_paths(
             private.where("username NOT IN (source, target)").selectExpr(
                 "struct(username, source AS name) AS source", "struct(username, target AS name) AS target"
             )
         ).selectExpr("source.username", "source.name AS granted_role", "target.name")
-        return union_all(
-            [
-                lookup_join(support.where("name <> granted_role"), circular, "username", "left_anti"),
-                lookup_join(detours, direct, ["username", "granted_role"], "left_semi"),
-                support.where("name = granted_role"),
-            ]
-        )
+        inherited = lookup_join(paths, holdings, ["username", "granted_role"])
+        return inherited.unionByName(holdings.withColumn("name", F.col("granted_role")))

@@ -17,7 +17,7 @@ def role_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every other name that each listed role includes, at any depth, with the fewest grants that lead to it."""
     roles = read_table(spark, folder, "dba_roles")
     paths = shortest_paths(nesting_edges(read_table(spark, folder, "dba_role_privs"), also_from=roles))
-    return lookup_join(paths.selectExpr("source role_name", "target included_role", "depth"), roles, "role_name")
+    return lookup_join(paths.selectExpr("source AS role_name", "target AS included_role", "depth"), roles, "role_name")
 
 
 def role_cycles(spark: SparkSession, folder: str) -> DataFrame:

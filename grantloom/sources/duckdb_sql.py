@@ -31,6 +31,7 @@ PAGE_KEYSET = """
 PAGE_BOUNDS = """
     WITH listed AS (SELECT username, row_number() OVER (ORDER BY username) AS n FROM dba_users WHERE username > 'M')
     SELECT requested_size, page_size, n::INT AS row_no, username,
-           if((SELECT count(*) FROM listed) > page_size, max(username) OVER (PARTITION BY requested_size), '') next_token
+           CASE WHEN (SELECT count(*) FROM listed) > page_size THEN max(username) OVER (PARTITION BY requested_size)
+                ELSE '' END AS next_token
     FROM (VALUES (-1, 1), (0, 100), (10, 10), (1000, 1000), (1001, 1000)) sizes(requested_size, page_size)
     JOIN listed ON n <= page_size"""

@@ -1,6 +1,6 @@
 """Watching the request stream for risky patterns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +21,8 @@ def alert_on_risky_grants(
     requests: DataFrame, accounts: DataFrame, folder: str, dormant_after_days: int = 90
 ) -> DataStreamWriter:
     """Append an alert for each database grant to an account that is unknown, closed or dormant."""
-    known = accounts.selectExpr("username AS principal_id", "account_status", "coalesce(last_login, created) last_seen")
+    last_seen = F.coalesce("last_login", "created").alias("last_seen")
+    known = accounts.select(F.col("username").alias("principal_id"), "account_status", last_seen)
 
     def update(store: TableStore, new: DataFrame) -> None:
         judged = lookup_join(new, known, "principal_id", "left").selectExpr(
@@ -48,7 +49,8 @@ def track_short_lived_access(requests: DataFrame, folder: str, within_minutes: i
 
     def update(store: TableStore, new: DataFrame) -> None:
         if SHORT_LIVED in store:
-            new = _logged_in_slots(store, _slots_around(new, ACCESS_KEY, within_minutes), within_minutes)
+            since = _start_of_slot_before(new, "ts", within_minutes)
+            new = _logged_in_slots(store, _slots_around(new, ACCESS_KEY, within_minutes), since, within_minutes)
         store.upsert(SHORT_LIVED, short_lived_grants(new, within_minutes), ["grant_request_id"])
 
     changes = requests.where(IS_ACCESS_CHANGE).select("request_id", "ts", "action", *ACCESS_KEY)
@@ -66,13 +68,16 @@ def track_bursts(requests: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
             store.replace(_BURSTS, find_bursts(new, gap_minutes))
             return
         own_slots = F.sequence(time_slot("first_ts", gap_minutes), time_slot("last_ts", gap_minutes))
-        stored = store.read(_BURSTS).select(*PRINCIPAL, "first_ts", "last_ts", F.explode(own_slots).alias("slot"))
+        since = _start_of_slot_before(new, "ts", gap_minutes)
+        recent = store.read(_BURSTS).where(F.col("last_ts") >= since)
+        stored = recent.select(*PRINCIPAL, "first_ts", "last_ts", F.explode(own_slots).alias("slot"))
         nearby = stored.join(_slots_around(new, PRINCIPAL, gap_minutes), [*PRINCIPAL, "slot"], "left_semi")
         outdated = materialize(nearby.drop("slot").distinct())
         slots = outdated.select(*PRINCIPAL, F.explode(own_slots).alias("slot")).unionByName(
             new.select(*PRINCIPAL, time_slot("ts", gap_minutes).alias("slot"))
         )
-        rebuilt = find_bursts(_logged_in_slots(store, slots.distinct(), gap_minutes), gap_minutes)
+        since = F.least(since, _start_of_slot_before(outdated, "first_ts", gap_minutes))
+        rebuilt = find_bursts(_logged_in_slots(store, slots.distinct(), since, gap_minutes), gap_minutes)
         store.upsert(_BURSTS, rebuilt, [*PRINCIPAL, "first_ts"], removing=outdated)
 
     grants = requests.where(f"{IS_ACCESS_CHANGE} AND action = 'grant'").select("request_id", "ts", *ACCESS_KEY)
@@ -90,8 +95,13 @@ def _slots_around(requests: DataFrame, key: tuple[str, ...], minutes: int) -> Da
     return requests.select(*key, F.explode(F.sequence(own - 1, own + 1)).alias("slot")).distinct()
 
 
-def _logged_in_slots(store: TableStore, slots: DataFrame, minutes: int) -> DataFrame:
-    """The logged requests that fall in the given slots of their key. Log files from before the first stay unread."""
-    first_slot = slots.agg(F.min("slot")).first()[0] or 0
-    recent = store.read(REQUEST_LOG).where(F.col("ts") >= slot_start(first_slot, minutes))
-    return lookup_join(recent.withColumn("slot", time_slot("ts", minutes)), slots, slots.columns, "left_semi").drop("slot")
+def _start_of_slot_before(rows: DataFrame, moment: str, minutes: int) -> Column:
+    """When the slot before the rows' earliest begins, as a literal by which scans skip older files; null if none."""
+    first_slot = rows.agg(F.min(time_slot(moment, minutes))).first()[0]
+    return slot_start(F.lit(first_slot).cast("bigint") - 1, minutes)
+
+
+def _logged_in_slots(store: TableStore, slots: DataFrame, since: Column, minutes: int) -> DataFrame:
+    """The logged requests that fall in the given slots of their key, none of which begins before ``since``."""
+    recent = store.read(REQUEST_LOG).where(F.col("ts") >= since).withColumn("slot", time_slot("ts", minutes))
+    return lookup_join(recent, slots, slots.columns, "left_semi").drop("slot")

@@ -34,4 +34,6 @@ def land_requests(requests: DataFrame, folder: str) -> DataStreamWriter:
 def landed_requests(store: TableStore) -> DataFrame:
     """Where each request went, and why if it was set aside."""
     columns = ("request_id", "request_date", *ENTITLEMENT_PARTS)
-    return union_all(store.read(name).selectExpr(*columns, f"'{name}' destination", "reason") for name in _DESTINATIONS)
+    return union_all(
+        store.read(name).selectExpr(*columns, f"'{name}' AS destination", "reason") for name in _DESTINATIONS
+    )

@@ -34,7 +34,8 @@ def track_hourly_counts(requests: DataFrame, folder: str, late_after_minutes: in
             counts = counts.unionByName(store.read(HOURLY_COUNTS))
         store.replace(HOURLY_COUNTS, counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in counted)))
 
-    return each_request_once(requests.select("request_id", "target_system", "action", "ts", "received_at"), folder, update)
+    needed = requests.select("request_id", "target_system", "action", "ts", "received_at")
+    return each_request_once(needed, folder, update)
 
 
 def track_frequent_entitlements(requests: DataFrame, folder: str, capacity: int = 2000) -> DataStreamWriter:

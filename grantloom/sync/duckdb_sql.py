@@ -104,6 +104,13 @@ SYNC_CUSTOM_MAPPING = f"""
         FROM ({GRANTS_BY_SCOPE})
     )"""
 
+UNRESOLVED_GRANTS = f"""
+    SELECT 'catalog' AS app_name, 'app:' || resource_id || ':' || entitlement_key AS entitlement_id,
+           'user' AS principal_type, principal_id, if(id IS NULL, 'unknown_principal', 'unknown_entitlement') AS problem
+    FROM ({GRANTS_BY_SCOPE}) LEFT JOIN app_users ON id::VARCHAR = principal_id
+    WHERE id IS NULL
+       OR entitlement_id NOT IN (SELECT offered.entitlement_id FROM ({DYNAMIC_ENTITLEMENTS}) offered)"""
+
 SYNC_INCREMENTAL_CURSOR = f"""
     WITH RECURSIVE {CAPABILITIES}
     SELECT names[1] AS role_id, user_id, min(umeta_id) AS first_umeta_id, max(umeta_id) AS last_umeta_id,

@@ -76,11 +76,16 @@ def sync_custom_mapping(
     )
 
 
+def unresolved_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sync the catalog, and list the grants that name a principal or an entitlement that it does not have."""
+    return _sync_bundled(spark, folder, output, "catalog").unresolved_grants()
+
+
 def sync_resume_after_stop(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sync the database catalog in two sittings, the second knowing only what the first saved, and list its grants."""
     output = output or scratch_folder(spark, "snapshot")
     first_sitting = SyncRun([Connector.bundled(spark, folder, "database")], output)
-    first_sitting.advance(len(first_sitting.pending()) - 2)
+    first_sitting.advance(len(first_sitting.pending()) - 1)
     snapshot = sync([Connector.bundled(spark, folder, "database")], output, resume=True)
     return snapshot.read("grants").select("resource_type", "resource_id", "entitlement_key", "principal_id", "grant_id")
 

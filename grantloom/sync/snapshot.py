@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.identifiers import GRANT_PARTS
 from grantloom.mapping import schemas
 from grantloom.operators.frames import constant_table, union_all
+from grantloom.operators.joins import lookup_join
 from grantloom.storage.store import TableStore
 
 TABLE_SCHEMAS = {
@@ -71,6 +72,25 @@ class Snapshot:
             .fillna(0)
         )
 
+    def unresolved_grants(self) -> DataFrame:
+        """The grants that do not fit the rest of their app's data, which a sync passes on unchecked.
+
+        ``problem`` is the first that applies of ``unknown_principal``, ``unknown_entitlement`` and ``not_grantable``.
+        """
+        principals = self.read("resources").selectExpr(
+            "app_name", "resource_type AS principal_type", "resource_id AS principal_id", "true AS is_listed"
+        )
+        offered = self.read("entitlements").select("app_name", "entitlement_id", "grantable_to")
+        grants = lookup_join(self.read("grants"), principals, ["app_name", "principal_type", "principal_id"], "left")
+        problem = """CASE WHEN is_listed IS NULL THEN 'unknown_principal'
+            WHEN grantable_to IS NULL THEN 'unknown_entitlement'
+            WHEN size(grantable_to) > 0 AND NOT array_contains(grantable_to, principal_type) THEN 'not_grantable' END"""
+        return (
+            lookup_join(grants, offered, ["app_name", "entitlement_id"], "left")
+            .selectExpr("app_name", "entitlement_id", "principal_type", "principal_id", f"{problem} AS problem")
+            .where("problem IS NOT NULL")
+        )
+
 
 def grant_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """The grants that only one of two snapshots has, with ``change`` as ``added`` or ``removed``."""

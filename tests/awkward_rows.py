@@ -24,7 +24,7 @@ def _capability_rows():
         (9004, "a:900:{" + "".join(f's:9:"role-{n:04d}";i:{n};' for n in range(900)) + "}"),
     )
     rows = [(-20 + n, user, CAPABILITIES, value) for n, (user, value) in enumerate(values)]
-    return [*rows, (0, 9001, CAPABILITIES + " ", 'a:1:{s:6:"padded";b:1;}')]
+    return [*rows, (LARGEST, 9001, CAPABILITIES + " ", 'a:1:{s:6:"padded";b:1;}')]
 
 
 def _requests():
@@ -46,7 +46,9 @@ def _requests():
         *made("database", "DEEP", "role:NEVER_HELD:admin", (0, "revoke")),
         *made("database", "DEEP", "role:HAS SPACE:assigned", *((10 * n, "grant") for n in range(6)), (61, "grant")),
         *made("database", "DEEP\n", "privilege:ODD RIGHT:assigned", (0, "grant")),
-        *made("catalog", "1", "app:x::y", (0, "revoke")),
+        *made("catalog", "1", "app:x::y", (0, "revoke"), (1, "grant"), (2, "revoke"), (3, "grant")),
+        *made("catalog", "9002", "app:odd:a:b", (0, "revoke")),
+        *made("catalog", "9002", "app:odd/:basic", (0, "revoke")),
         *made("", "", "::", (0, None)),
     ]
     rows = []

@@ -13,6 +13,9 @@ from grantloom.sources.tables import SCHEMAS
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import duckdb_over, session_settings
 
+# On tables this small, optimizing machine code costs the JVM more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -67,8 +67,8 @@ def duckdb_over(folder):
 
 
 def assert_matches_sql(result, duck, sql):
-    """The DataFrame has the column names, types and rows of the SQL, and is not empty."""
-    actual, expected = duck.from_arrow(result.toArrow()), duck.sql(sql)
+    """The Arrow table has the column names, types and rows of the SQL, and is not empty."""
+    actual, expected = duck.from_arrow(result), duck.sql(sql)
     assert (actual.columns, actual.types) == (expected.columns, expected.types)
     found, wanted = Counter(actual.fetchall()), Counter(expected.fetchall())
     assert wanted

@@ -20,7 +20,8 @@ def near(exact):
 
 def test_role_reach(spark, tables, duck):
     exact = in_order(duck.sql(roles_sql.EXACT_ROLE_REACH).fetchall())
-    assert rows(roles.approx_role_reach(spark, tables)) == [(role, direct, near(users)) for role, direct, users in exact]
+    expected = [(role, direct, near(users)) for role, direct, users in exact]
+    assert rows(roles.approx_role_reach(spark, tables)) == expected
 
 
 def test_active_principals(spark, tables, duck):
@@ -36,12 +37,13 @@ def test_active_principals_beyond_the_exact_range_of_a_sketch(spark):
         "string(id) AS principal_id",
         "TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(array(0, 29, 30)[int(id % 3)]) AS ts",
     )
-    estimates = [row[1:] for row in rows(active_principals(requests), "request_date", "principals_day", "principals_30d")]
+    estimates = [(day, month) for *_, day, month in rows(active_principals(requests))]
     assert estimates == [(near(50_000), near(total)) for total in (50_000, 100_000, 100_000)]
 
 
 def test_delay_percentiles(spark, tables, duck):
-    listed = "SELECT target_system, list(epoch_us(received_at) - epoch_us(ts)) FROM (SELECT DISTINCT * FROM access_requests)"
+    listed = """SELECT target_system, list(epoch_us(received_at) - epoch_us(ts))
+                FROM (SELECT DISTINCT * FROM access_requests)"""
     delays = dict(duck.sql(f"{listed} GROUP BY ALL").fetchall())
     found = rows(history.approx_request_delay(spark, tables))
     assert [row[:3] for row in found] == in_order((s, p, len(delays[s])) for s in delays for p in (50, 90, 95, 99))

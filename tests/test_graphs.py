@@ -57,7 +57,8 @@ def test_shortest_paths_and_their_routes(spark, edges):
 
 def test_connected_components(spark, edges):
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
-    assert groups(connected_components(graph(spark, edges))) == {frozenset(depths_from(a, both_ways)) for a, _ in both_ways}
+    expected = {frozenset(depths_from(node, both_ways)) for node, _ in both_ways}
+    assert groups(connected_components(graph(spark, edges))) == expected
 
 
 def test_cycle_members(spark, edges):
@@ -104,7 +105,7 @@ def test_sums_over_descendants_count_each_once(spark, parents):
 
 def test_inherited_roles_are_explained_by_real_shortest_chains(spark, tables, duck):
     paths = queries.inherited_role_paths(spark, tables)
-    assert_matches_sql(paths.drop("role_chain"), duck, duckdb_sql.INHERITED_ROLE_DEPTHS)
+    assert_matches_sql(paths.drop("role_chain").toArrow(), duck, duckdb_sql.INHERITED_ROLE_DEPTHS)
     grants = set(duck.sql("SELECT grantee, granted_role FROM dba_role_privs").fetchall())
     for username, role, depth, chain in paths.collect():
         names = [username, *chain.split(" > ")]

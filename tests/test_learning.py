@@ -32,7 +32,8 @@ def test_service_accounts_are_recognized(spark, folder, tmp_path):
     ]
     assert all(0 <= score <= 1 for *_, score in scored)
     assert area_by_pairs(scored) >= 0.8
-    assert TableStore(spark, tmp_path).state["quality"] == {"area_under_roc": pytest.approx(area_by_pairs(scored), 0.01)}
+    reported = TableStore(spark, tmp_path).state["quality"]
+    assert reported == {"area_under_roc": pytest.approx(area_by_pairs(scored), 0.01)}
 
 
 def test_temporary_grants_are_predicted(spark, folder):
@@ -110,7 +111,8 @@ def test_each_kind_of_anomaly_stands_out(spark, tmp_path):
         groups = frame(spark, "target_system string, principal_id string, peer_group string")
         return anomalies.with_context(frame(spark, "access_requests", listed), groups)
 
-    history = in_context([made(week * 10 + n, user, week * 7, 10) for week in range(20) for n, user in enumerate("abcd")])
+    weekly = [made(week * 10 + n, user, week * 7, 10) for week in range(20) for n, user in enumerate("abcd")]
+    history = in_context(weekly)
     store = TableStore(spark, tmp_path)
     anomalies.learn_habits(history, history.limit(0), store)
     new = [made(0, "newcomer", 147, 10), made(1, "a", 147, 3), made(2, "b", 147, 10, "strange")]
@@ -139,12 +141,14 @@ def test_garbled_accounts_are_linked_and_strangers_are_not(spark, tmp_path):
     first_names, last_names = [word() for _ in range(40)], [word() for _ in range(300)]
     people, accounts = [], []
     for n in range(400):
-        first, last, since = chance.choice(first_names), chance.choice(last_names), START + timedelta(chance.randrange(900))
+        first, last = chance.choice(first_names), chance.choice(last_names)
+        since = START + timedelta(chance.randrange(900))
         login = f"{first[0]}{last}{1000 + n * 17}"
         people.append((n, first, last, login, f"{login}@example.test", since))
         if n % 2:
             login = chance.choice([word(), login[1:], f"nick.{1000 + n * 17}"])
-        accounts.append((n, chance.choice([first.upper(), None]), last, login, f"{login}@example.test", since + timedelta(2)))
+        given_name = chance.choice([first.upper(), None])
+        accounts.append((n, given_name, last, login, f"{login}@example.test", since + timedelta(2)))
 
     described = "first_name string, last_name string, login string, email string, since timestamp_ntz"
     all_accounts = linkage.tidy(frame(spark, f"account_key int, {described}", accounts))

@@ -36,7 +36,8 @@ def mapped_person(spark, **traits):
 
 
 def test_only_the_first_trait_is_mapped(spark):
-    resource = mapped_person(spark, app=spec.AppTrait(help_url="mail"), role=spec.Trait(profile={"n": "id", "b": "blank"}))
+    role = spec.Trait(profile={"n": "id", "b": "blank"})
+    resource = mapped_person(spark, app=spec.AppTrait(help_url="mail"), role=role)
     assert (resource["trait"], resource["profile"], resource["help_url"]) == ("role", {"n": "7", "b": ""}, None)
 
 
@@ -130,10 +131,11 @@ def test_results_have_the_documented_columns_even_when_empty(teams, members):
 )
 def test_entitlements_and_grants_can_be_turned_off(spark, teams, members, change, counts):
     query = {"sql": "SELECT * FROM members", "match": spec.Match(row="team")}
+    offered = spec.DynamicEntitlement(key="1", display_name="who", slug="1")
     kind = spec.ResourceType(
         name="Team",
         listing=spec.Listing(sql="unused", map=NAMED),
-        entitlements=spec.EntitlementQuery(**query, map=(spec.DynamicEntitlement(key="1", display_name="who", slug="1"),)),
+        entitlements=spec.EntitlementQuery(**query, map=(offered,)),
         grants=(spec.GrantQuery(**query, map=(MEMBER,)),),
     )
     app = spec.App(resource_types={"team": replace(kind, **change)})

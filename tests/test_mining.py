@@ -59,7 +59,8 @@ def test_every_set_with_a_match_gets_one(spark, sets):
 
 def test_every_account_with_a_close_colleague_gets_one(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    assert_every_matchable_set_has_a_peer(rows(queries.nearest_access_peer(spark, folder)), role_sets(duckdb_over(folder)))
+    found = rows(queries.nearest_access_peer(spark, folder))
+    assert_every_matchable_set_has_a_peer(found, role_sets(duckdb_over(folder)))
 
 
 def test_closed_itemsets_including_one_too_large_to_enumerate(spark):

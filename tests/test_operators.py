@@ -43,7 +43,8 @@ def test_running_aggregates_equal_a_plain_window(events, like_a_cluster):
 
 def test_a_hot_key_is_spread_over_tasks(spark, like_a_cluster):
     one_key = spark.range(800).selectExpr("'hot' AS key", "id")
-    tasks = Counter(column(with_running(one_key, ["key"], ["id"], n=running_sum("1")).where("n > 0"), "spark_partition_id()"))
+    counted = with_running(one_key, ["key"], ["id"], n=running_sum("1")).where("n > 0")
+    tasks = Counter(column(counted, "spark_partition_id()"))
     assert max(tasks.values()) <= 400
 
 
@@ -73,7 +74,8 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark):
     }
     facts = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 10 > 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
     with session_settings(spark, settings):
-        joined = lookup_join(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.max("count"))
+        counts = facts.groupBy("key").count()
+        joined = lookup_join(facts, counts, "key").groupBy("key").agg(F.max("value"), F.max("count"))
         assert len(joined.collect()) == 100
         assert "skew=true" in physical_plan(joined)
 

@@ -77,7 +77,9 @@ def test_the_parallel_fold_equals_running_requests_one_by_one(spark, like_a_clus
         steps = chance.choices([INSERT, ENSURE, REPLACE, DELETE, TAKE], k=chance.randint(1, 3))
         rules.append(rule_of(str(key), steps, transaction=chance.random() < 0.5))
     # User 0 has half of the random requests. User 1 piles up rows over several partitions before they are deleted.
-    planned = [(chance.choice([0, chance.randrange(2, 40)]), chance.randrange(10), chance.randrange(99)) for _ in range(500)]
+    planned = [
+        (chance.choice([0, chance.randrange(2, 40)]), chance.randrange(10), chance.randrange(99)) for _ in range(500)
+    ]
     planned += [*[(1, 0, 0)] * 250, (1, 1, 1)]
     requests = [request(n, "grant", str(who), f"t:n{n}:{key}", minute=at) for n, (who, key, at) in enumerate(planned)]
     initial = [(chance.randrange(50), "old") for _ in range(50)] + [(None, "no key")]

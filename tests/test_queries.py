@@ -1,5 +1,7 @@
 """Every ready-made query with a fixed result, against its DuckDB SQL on sample tables with awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from grantloom.functions import duckdb_sql as functions_sql
@@ -54,6 +56,7 @@ EXPECTED = {
     mining.role_bundles: mining_sql.ROLE_BUNDLES,
     mining.similar_roles: mining_sql.SIMILAR_ROLES,
     provisioning.provision_app_access: provisioning_sql.PROVISION_APP_ACCESS,
+    provisioning.provision_catalog_access: provisioning_sql.PROVISION_CATALOG_ACCESS,
     provisioning.provision_cms_roles: provisioning_sql.PROVISION_CMS_ROLES,
     provisioning.provision_database_grants: provisioning_sql.PROVISION_DATABASE_GRANTS,
     provisioning.provision_database_outcomes: provisioning_sql.PROVISION_DATABASE_OUTCOMES,
@@ -92,10 +95,20 @@ EXPECTED = {
     sync.sync_all_systems: sync_sql.SYNC_ALL_SYSTEMS,
     sync.sync_resume_after_stop: sync_sql.SYNC_RESUME_AFTER_STOP,
     sync.sync_incremental_cursor: sync_sql.SYNC_INCREMENTAL_CURSOR,
+    sync.unresolved_grants: sync_sql.UNRESOLVED_GRANTS,
     sync.sync_custom_mapping: sync_sql.SYNC_CUSTOM_MAPPING,
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """Starts the selected queries a few at a time, since none keeps the machine busy on tables this small."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, tables).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, tables, duck, query):
-    assert_matches_sql(query(spark, tables), duck, EXPECTED[query])
+def test_query_matches_its_sql(results, duck, query):
+    assert_matches_sql(results[query].result(), duck, EXPECTED[query])

@@ -33,7 +33,10 @@ def test_given_parts_allow_a_colon_in_the_resource(spark):
 
 
 def test_variables_keep_their_types_and_ignore_case(spark):
-    variables = {"Who": "int(principal.ID) + 1", "what": "concat_ws('/', principal.Type, resource.Type, entitlement.ID)"}
+    variables = {
+        "Who": "int(principal.ID) + 1",
+        "what": "concat_ws('/', principal.Type, resource.Type, entitlement.ID)",
+    }
     rules = [rule("lead", "CALL promote({WHO}, '{{}}')", vars=variables, allow={"who": "[0-9]+"})]
     prepared = prepare(grants(spark, "team:a:lead"), rules)
     assert column(prepared, "variables_0") == [(8, "user/team/lead")]
@@ -53,4 +56,5 @@ def test_unsafe_names_never_reach_a_statement(spark):
 def test_every_database_request_has_statements_or_is_set_aside(spark, tables, tmp_path):
     accepted = set(column(queries.statement_table(spark, tables, str(tmp_path / "refused")), "request_id"))
     refused = column(spark.read.parquet(str(tmp_path / "refused")).where("reason IS NOT NULL"), "request_id")
-    assert sorted([*accepted, *refused]) == sorted(set(column(queries.requests_for(spark, tables, "database"), "request_id")))
+    delivered = set(column(queries.requests_for(spark, tables, "database"), "request_id"))
+    assert sorted([*accepted, *refused]) == sorted(delivered)

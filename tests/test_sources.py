@@ -12,7 +12,8 @@ from grantloom.sources.sql import Name, TableSource
 from grantloom.sync.full import sync
 from tests.support import column, frame, in_order, rows
 
-PEOPLE = [(-(2**63), None), (2**63 - 1, ""), (-1, "o'brien"), (-2, "a "), *((n, "ab"[n % 2] * (n % 9)) for n in range(60))]
+EXTREMES = [(-(2**63), None), (2**63 - 1, ""), (-1, "o'brien"), (-2, "a ")]
+PEOPLE = [*EXTREMES, *((n, "ab"[n % 2] * (n % 9)) for n in range(60))]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,8 @@ def database_url(spark):
 
 
 def test_the_database_runs_the_query_in_its_own_dialect(spark, database_url):
-    first = JdbcSource(spark, Database(url=database_url)).query("SELECT id FROM people ORDER BY id FETCH FIRST ROW ONLY")
+    source = JdbcSource(spark, Database(url=database_url))
+    first = source.query("SELECT id FROM people ORDER BY id FETCH FIRST ROW ONLY")
     assert rows(first) == [(-(2**63),)]
 
 
@@ -85,9 +87,11 @@ def test_an_empty_result_can_be_split(spark, database_url):
 
 def test_a_mapping_syncs_straight_from_a_database(spark, database_url, tmp_path):
     listing = {"sql": "SELECT * FROM people", "split_on": "id", "map": {"id": "id", "display_name": "title_case(name)"}}
-    app = mapping_from_dict({"connect": {"url": database_url}, "resource_types": {"user": {"name": "U", "listing": listing}}})
+    types = {"user": {"name": "User", "listing": listing}}
+    app = mapping_from_dict({"connect": {"url": database_url}, "resource_types": types})
     saved = sync([Connector(app, JdbcSource(spark, app.connect))], str(tmp_path)).read("resources")
-    assert rows(saved, "resource_id", "display_name") == sorted((str(n), (name or "").capitalize()) for n, name in PEOPLE)
+    expected = sorted((str(number), (name or "").capitalize()) for number, name in PEOPLE)
+    assert rows(saved, "resource_id", "display_name") == expected
 
 
 @pytest.mark.parametrize("url", ["jdbc:mongodb://host/db", "mysql://host/db", ""])

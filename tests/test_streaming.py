@@ -70,7 +70,8 @@ def test_requests_apply_in_order_of_arrival_across_batches(spark, deliver):
     late = [request(3 + n, "revoke", user, "user::access", minute=0, arrives=9) for n, user in enumerate("123")]
     store = deliver(job, *first, *late, request(6, "grant", "1", "user::access", minute=-5, arrives=10))
     assert rows(store.read("user_access"), "user_id", "access_level") == [(1, "basic"), (2, "basic"), (2, "old")]
-    assert rows(store.read(OUTCOMES), "request_id", "reason") == [(n, "too_many_rows" if n == 4 else None) for n in range(1, 7)]
+    reasons = {1: None, 2: None, 3: None, 4: "too_many_rows", 5: None, 6: None}
+    assert rows(store.read(OUTCOMES), "request_id", "reason") == list(reasons.items())
 
 
 def test_a_late_grant_joins_two_bursts(deliver):
@@ -100,7 +101,8 @@ def test_a_late_revoke_replaces_a_partner_and_a_late_grant_finds_one(deliver):
 def test_risky_grants_raise_the_first_alert_that_applies(spark, deliver):
     idle_since = START - timedelta(days=90)
     accounts = frame(spark, "dba_users", [("IDLE", 1, "OPEN", idle_since), ("SHUT", 2, "LOCKED", idle_since)])
-    grants = [request(n, "grant", name, None, system="database") for n, name in enumerate(["IDLE", "IDLE", "SHUT", "WHO"])]
+    names = ["IDLE", "IDLE", "SHUT", "WHO"]
+    grants = [request(n, "grant", name, None, system="database") for n, name in enumerate(names)]
     store = deliver(partial(detectors.alert_on_risky_grants, accounts=accounts), *grants)
     alerts = rows(store.read(detectors.ALERTS), "request_id", "alert")
     assert alerts == [(1, "dormant_account"), (2, "closed_account"), (3, "unknown_account")]

@@ -48,7 +48,8 @@ def test_saved_objects_carry_their_details(snapshot):
     assert ann["emails"] == [{"address": "ann@example.test", "is_primary": True}]
     assert (ann["login"], ann["status"]) == ("ann", "enabled")
     assert ann["profile"] == {"name": "ann", "created_at": "2025-01-01 00:00:00"}
-    assert rows(snapshot.read("entitlements"), "slug", "purpose", "grantable_to") == [("member", "assignment", ["user"])]
+    offered = rows(snapshot.read("entitlements"), "slug", "purpose", "grantable_to")
+    assert offered == [("member", "assignment", ["user"])]
     assert rows(snapshot.read("grants"), "app_name", "grant_id") == [("cms", "role:editor:member:user:1")]
 
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from grantloom.plans.loader import bundled_mapping
-from grantloom.provisioning.execution import Script, SqlTarget, execute_requests
+from grantloom.provisioning.execution import Script, ensure_ledger, execute_requests
 from grantloom.provisioning.writeback import write_back
+from grantloom.sources.dbapi import SqlTarget
 from tests.support import frame, request, rows
 
 ADD = "INSERT INTO user_access VALUES (5, 'new')"
@@ -34,7 +35,7 @@ def users(target):
 
 
 def execute(target, statements, transaction):
-    target.ensure_ledger()
+    ensure_ledger(target)
     batch = pa.RecordBatch.from_pylist([{"request_id": 1, "script_no": 0, "statements": statements}])
     (outcomes,) = execute_requests(target, [Script("", [[] for _ in statements], transaction)], iter([batch]))
     return tuple(outcomes[name][0].as_py() for name in ("status", "reason", "steps_run", "rows_affected"))
