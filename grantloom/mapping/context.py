@@ -1,5 +1,6 @@
 """Giving expressions a ``resource`` to look at, which for query rows means joining them to resources."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -93,7 +94,7 @@ def _join_on_skip(rows: DataFrame, context: DataFrame, skip_if: str | None) -> D
 
     If it compares a column with the resource for equality, the optimizer makes a hash or merge join of it.
     """
-    if "resource" not in (skip_if or "").lower():
+    if not re.search(r"\bresource\b", skip_if or "", re.IGNORECASE):
         return pair_with_each(rows.where(Expressions(rows).not_skipped(skip_if)), context)
     both = rows.withColumn("resource", F.lit(None).cast(context.schema["resource"].dataType))
     return rows.join(context, Expressions(both).not_skipped(skip_if))

@@ -22,7 +22,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     own, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    key_hash = F.hash(*keys).alias("_key_hash")
     return facts.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 

@@ -24,9 +24,13 @@ OUTCOME_SCHEMA = pa.schema(
     }
 )
 
-_LEDGER_COLUMNS = """
-    request_id DECIMAL(19) NOT NULL PRIMARY KEY, status VARCHAR(16) NOT NULL, reason VARCHAR(32), detail VARCHAR(128),
-    steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL"""
+# How often a transaction is tried again after an error that may pass, such as a deadlock.
+RETRIES = 3
+
+_DETAIL_LENGTH = 200
+_LEDGER_COLUMNS = f"""
+    request_id DECIMAL(19) NOT NULL PRIMARY KEY, status VARCHAR(16) NOT NULL, reason VARCHAR(32),
+    detail VARCHAR({_DETAIL_LENGTH}), steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL"""
 
 # How each DB-API parameter style marks the n-th positional value.
 _MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
@@ -73,15 +77,11 @@ def execute_requests(
             yield pa.RecordBatch.from_pylist([outcome._asdict() for outcome in outcomes], OUTCOME_SCHEMA)
 
 
-class _Session:
-    """Runs requests so that a retried task, or a stray earlier attempt, repeats none.
-
-    Every transaction first claims its piece of work in the ledger, and the claim commits together with the change.
-    Whoever fails to claim reads the ledger and goes on from there.
-    """
+class _Ledger:
+    """The table in which the database itself keeps how far each request has come."""
 
     def __init__(self, target: SqlTarget, connection):
-        self._client, self._connection, self._cursor = target.client, connection, connection.cursor()
+        self._client, self._cursor = target.client, connection.cursor()
         marks = [_MARKERS[self._client.paramstyle].format(place) for place in range(1, 8)]
         assignments = ", ".join(f"{name} = {mark}" for name, mark in zip(Outcome._fields[1:], marks, strict=False))
         unchanged = f"request_id = {marks[5]} AND status = 'running' AND steps_run = {marks[6]}"
@@ -89,63 +89,75 @@ class _Session:
         self._update = f"UPDATE {target.ledger} SET {assignments} WHERE {unchanged}"
         self._select = f"SELECT {', '.join(Outcome._fields)} FROM {target.ledger} WHERE request_id = {marks[0]}"
 
+    def standing(self, request_id: int) -> Outcome:
+        """What is recorded for a request; one that is not there has yet to run its first step."""
+        self._cursor.execute(self._select, [request_id])
+        _, status, reason, detail, steps_run, rows_affected = next(iter(self._cursor.fetchall()), Outcome(request_id))
+        return Outcome(request_id, status, reason, detail, int(steps_run), int(rows_affected))
+
+    def record(self, expected: Outcome, new: Outcome) -> bool:
+        """Write ``new`` in the open transaction, unless another attempt has moved on from ``expected``."""
+        if expected.steps_run:
+            self._cursor.execute(self._update, [*new[1:], new.request_id, expected.steps_run])
+            return self._cursor.rowcount == 1
+        try:
+            self._cursor.execute(self._insert, list(new))
+        except self._client.IntegrityError:
+            return False
+        return True
+
+
+class _Session:
+    """Runs requests so that a retried task, or a stray earlier attempt, repeats none.
+
+    A change commits only together with its ledger entry. An attempt that finds the entry taken rolls its own change
+    back and goes on from what is recorded.
+    """
+
+    def __init__(self, target: SqlTarget, connection):
+        self._client, self._connection, self._cursor = target.client, connection, connection.cursor()
+        self._ledger = _Ledger(target, connection)
+
     def run(self, request: dict[str, Any], script: Script) -> Outcome:
         """Run what is left of the request: all of it in one transaction, or else one statement in each."""
         variables = request.get(script.variables_column)
         values = [[variables[name] for name in names] for names in script.binds]
         steps = list(zip(request["statements"], values, strict=True))
-        standing = Outcome(request["request_id"])
+        standing = self._ledger.standing(request["request_id"])
         while standing.status == "running":
-            last_step = len(steps) if script.transaction else standing.steps_run + 1
-            standing = self._advance(standing, steps, last_step, script.transaction) or self._recorded(standing)
+            result = self._advance(standing, steps, script.transaction)
+            if self._ledger.record(standing, result):
+                self._connection.commit()
+                standing = result
+            else:
+                self._connection.rollback()
+                standing = self._ledger.standing(standing.request_id)
         return standing
 
-    def _advance(self, standing: Outcome, steps: list, last_step: int, atomic: bool) -> Outcome | None:
-        """Run the steps up to ``last_step`` and commit. Gives ``None`` if another attempt got there first."""
-        claim = standing._replace(steps_run=last_step)
-        if not self._record(standing, claim):
-            return None
-        result = self._execute(standing, steps[standing.steps_run : last_step])
+    def _advance(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool) -> Outcome:
+        """Run the next transaction's steps, and leave open the changes that are to stay."""
+        result = self._execute(standing, steps if atomic else [steps[standing.steps_run]])
         if result.reason == "statement_failed" or (result.reason and atomic):
             self._connection.rollback()
-            claim = standing
             status = "partial" if standing.steps_run else "rejected"
-            result = result._replace(status=status, rows_affected=standing.rows_affected)
-        elif result.reason or last_step == len(steps):
-            result = result._replace(status="partial" if result.reason else "applied")
-        if not self._record(claim, result):
-            return None
-        self._connection.commit()
-        return result
-
-    def _execute(self, outcome: Outcome, steps: list) -> Outcome:
-        """An operational error, such as a lost connection, is no verdict on the request: it fails the task instead."""
+            return result._replace(status=status, rows_affected=standing.rows_affected)
+        if result.reason:
+            return result._replace(status="partial")
+        return result._replace(status="applied") if result.steps_run == len(steps) else result
+
+    def _execute(self, standing: Outcome, steps: list[tuple[str, list]], retries: int = RETRIES) -> Outcome:
+        """Run steps until one fails. A lost connection is no verdict: its rollback fails too, and with it the task."""
+        outcome = standing
         for text, values in steps:
             outcome = outcome._replace(steps_run=outcome.steps_run + 1)
             try:
                 self._cursor.execute(text, *([values] if values else []))
-            except self._client.OperationalError:
-                raise
             except self._client.DatabaseError as error:
-                return outcome._replace(reason="statement_failed", detail=ascii(error)[:128])
+                self._connection.rollback()
+                if retries and isinstance(error, self._client.OperationalError):
+                    return self._execute(standing, steps, retries - 1)
+                return outcome._replace(reason="statement_failed", detail=ascii(error)[:_DETAIL_LENGTH])
             outcome = outcome._replace(rows_affected=outcome.rows_affected + max(self._cursor.rowcount, 0))
             if self._cursor.rowcount > 1:
                 return outcome._replace(reason="too_many_rows")
         return outcome
-
-    def _record(self, expected: Outcome, new: Outcome) -> bool:
-        """Write ``new`` if the ledger still says ``expected``; before the first step it says nothing."""
-        if expected.steps_run:
-            self._cursor.execute(self._update, [*new[1:], new.request_id, expected.steps_run])
-            return self._cursor.rowcount == 1
-        try:
-            self._cursor.execute(self._insert, list(new))
-        except self._client.IntegrityError:
-            return False
-        return True
-
-    def _recorded(self, request: Outcome) -> Outcome:
-        self._connection.rollback()
-        self._cursor.execute(self._select, [request.request_id])
-        ((_, status, reason, detail, steps_run, rows_affected),) = self._cursor.fetchall()
-        return Outcome(request.request_id, status, reason, detail, int(steps_run), int(rows_affected))

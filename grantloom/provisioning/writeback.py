@@ -24,7 +24,7 @@ def write_back(
     Spark routes and checks the requests, renders their statements, and deals them by key to at most
     ``target.max_connections`` tasks. A key's requests share a connection, since the database must get them in order;
     they stream through it and are never held in memory together. Requests already in the ledger are not run again.
-    Where a statement commits by itself, as GRANT does, a task lost at that moment leaves that one statement in doubt.
+    Where a statement commits by itself, as GRANT does, a task lost at that very moment sends it a second time.
     """
     cases = list(rule_actions(rules))
     if lacking := [f"{case.name} of {case.rule.name}" for case in cases if not case.action.statements]:

@@ -56,12 +56,16 @@ def _grants_with_cursors(connector: Connector, type_id: str, cursor: str) -> Dat
 
 
 def _upsert_grants(store: TableStore, sightings: DataFrame) -> None:
+    grants = _one_row_per_grant(sightings)
     if "grants" in store:
-        sightings = materialize(sightings)
-        sightings = sightings.unionByName(store.read("grants").join(sightings, list(GRANT_PARTS), "left_semi"))
-    merged = sightings.groupBy(*GRANT_PARTS).agg(
+        new = materialize(grants)
+        grants = _one_row_per_grant(new.unionByName(store.read("grants").join(new, list(GRANT_PARTS), "left_semi")))
+    store.upsert("grants", grants, GRANT_PARTS)
+
+
+def _one_row_per_grant(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*GRANT_PARTS).agg(
         F.min("first_cursor").alias("first_cursor"),
         F.max("last_cursor").alias("last_cursor"),
         F.sum("source_rows").alias("source_rows"),
     )
-    store.upsert("grants", merged, GRANT_PARTS)

@@ -2,6 +2,7 @@
 
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,7 @@ from grantloom.sources.dbapi import SqlTarget
 from tests.support import frame, request, rows
 
 ADD = "INSERT INTO user_access VALUES (5, 'new')"
+ADD_OTHER = "INSERT INTO user_access VALUES (6, 'new')"
 DELETE_TWO = "DELETE FROM user_access WHERE user_id = 2"
 BREAK_CONSTRAINT = "INSERT INTO user_access VALUES (NULL, 'new')"
 
@@ -70,7 +72,7 @@ def test_requests_run_in_order_and_only_once(spark, target):
         ([ADD, DELETE_TWO, ADD], False, ("partial", "too_many_rows", 2, 3), [1, 5]),
         ([ADD, BREAK_CONSTRAINT, ADD], True, ("rejected", "statement_failed", 2, 0), [1, 2, 2]),
         ([ADD, BREAK_CONSTRAINT, ADD], False, ("partial", "statement_failed", 2, 1), [1, 2, 2, 5]),
-        ([BREAK_CONSTRAINT, ADD], False, ("rejected", "statement_failed", 1, 0), [1, 2, 2]),
+        (["DELETE FROM missing_table", ADD], False, ("rejected", "statement_failed", 1, 0), [1, 2, 2]),
     ],
 )
 def test_failures_roll_back_only_inside_a_transaction(target, statements, transaction, outcome, left):
@@ -79,11 +81,48 @@ def test_failures_roll_back_only_inside_a_transaction(target, statements, transa
         assert users(target) == left
 
 
+def interrupted(target, statement, interruption):
+    """The same database, but ``interruption`` gets the connection just before ``statement`` is first sent."""
+    pending = [interruption]
+
+    class Cursor(sqlite3.Cursor):
+        def execute(self, sql, *values):
+            if sql == statement and pending:
+                pending.pop()(self.connection)
+            return super().execute(sql, *values)
+
+    class Connection(sqlite3.Connection):
+        def cursor(self):
+            return super().cursor(Cursor)
+
+    return replace(target, arguments={**target.arguments, "factory": Connection})
+
+
+@pytest.mark.parametrize("transaction", [True, False])
+def test_a_retry_after_a_lost_connection_repeats_no_statement(target, transaction):
+    with pytest.raises(sqlite3.ProgrammingError, match="closed"):
+        execute(interrupted(target, ADD_OTHER, sqlite3.Connection.close), [ADD, ADD_OTHER], transaction)
+    assert execute(target, [ADD, ADD_OTHER], transaction) == ("applied", None, 2, 2)
+    assert users(target) == [1, 2, 2, 5, 6]
+
+
 @pytest.mark.parametrize("transaction", [True, False])
-def test_a_retry_after_an_outage_repeats_no_statement(target, transaction):
-    statements = [ADD, "INSERT INTO audit VALUES (5)"]
-    with pytest.raises(sqlite3.OperationalError):
-        execute(target, statements, transaction)
-    query(target, "CREATE TABLE audit (user_id BIGINT)")
-    assert execute(target, statements, transaction) == ("applied", None, 2, 2)
-    assert users(target) == [1, 2, 2, 5]
+def test_a_deadlock_is_tried_again(target, transaction):
+    def deadlock(_connection):
+        raise sqlite3.OperationalError("deadlock")
+
+    assert execute(interrupted(target, ADD_OTHER, deadlock), [ADD, ADD_OTHER], transaction) == ("applied", None, 2, 2)
+    assert users(target) == [1, 2, 2, 5, 6]
+
+
+@pytest.mark.parametrize("transaction", [True, False])
+def test_an_attempt_that_is_overtaken_undoes_its_own_work(target, transaction):
+    overtaken = interrupted(target, ADD, lambda _connection: execute(target, [ADD, ADD_OTHER], transaction))
+    assert execute(overtaken, [ADD, ADD_OTHER], transaction) == ("applied", None, 2, 2)
+    assert users(target) == [1, 2, 2, 5, 6]
+
+
+def test_a_failed_statement_that_commits_by_itself_still_stops_its_request(target):
+    committing = interrupted(target, BREAK_CONSTRAINT, sqlite3.Connection.commit)
+    assert execute(committing, [BREAK_CONSTRAINT, ADD], False) == ("rejected", "statement_failed", 1, 0)
+    assert users(target) == [1, 2, 2]
