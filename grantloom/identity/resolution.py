@@ -31,7 +31,7 @@ def resolve_identities(accounts: DataFrame, max_sharing: int = 10) -> DataFrame:
 
     An identifier that more than ``max_sharing`` accounts have, such as a team mailbox, identifies nobody.
     """
-    uses = accounts.select("account_key", F.explode("identifiers").alias("identifier")).dropna()
+    uses = materialize(accounts.select("account_key", F.explode("identifiers").alias("identifier")).dropna())
     shared = uses.groupBy("identifier").agg(F.min("account_key").alias("target"), F.count("*").alias("sharing"))
     # Linking each account to the identifier's first account joins them all, with one edge each.
     links = lookup_join(uses, shared.where(f"sharing BETWEEN 2 AND {max_sharing}"), "identifier")

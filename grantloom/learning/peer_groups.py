@@ -20,7 +20,10 @@ def train_peer_groups(holdings: DataFrame, store: TableStore, groups: int, seed:
     common = holdings.groupBy("granted_role").count().orderBy(F.desc("count"), "granted_role").take(MODEL_ROLES)
     store.state["roles"] = [row.granted_role for row in common]
     points = materialize(_baskets(holdings, store).groupBy("roles").count())
-    learner = KMeans(k=groups, weightCol="count", predictionCol="cluster_no", maxIter=15, tol=1e-2, seed=seed)
+    # The block solver fails when there are fewer distinct points than groups.
+    learner = KMeans(
+        k=groups, weightCol="count", predictionCol="cluster_no", solver="row", maxIter=15, tol=1e-2, seed=seed
+    )
     save_model(store, learner.fit(_vectors(points, store)))
 
 

@@ -1,5 +1,7 @@
 """A mapping bound to the source that it reads."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ from grantloom.sources.sql import Source
 from grantloom.sources.tables import SYSTEM_TABLES, folder_source
 
 
+class AccessGraph(NamedTuple):
+    """All of a system's access data."""
+
+    resource_types: DataFrame
+    resources: DataFrame
+    entitlements: DataFrame
+    grants: DataFrame
+
+
 class Connector:
     """Builds one system's access data as lazy DataFrames, with one row per ID in each."""
 
@@ -32,6 +43,16 @@ class Connector:
         """A bundled mapping over its identity tables in ``folder``."""
         return cls(bundled_mapping(name), folder_source(spark, folder, *SYSTEM_TABLES[name]))
 
+    def graph(self) -> AccessGraph:
+        """The data of all types together, for use without saving a snapshot."""
+        resources = {type_id: self.resources(type_id) for type_id in self.app.resource_types}
+        return AccessGraph(
+            self.resource_types(),
+            union_all(resources.values()),
+            union_all(self.entitlements(type_id, listed) for type_id, listed in resources.items()),
+            union_all(self.grants(type_id, listed) for type_id, listed in resources.items()),
+        )
+
     def rows(self, query: Query) -> DataFrame:
         """The query's rows with its derived columns, less those in quarantine."""
         rows = self._all_rows(query)

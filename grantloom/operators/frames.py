@@ -1,4 +1,4 @@
-"""Building and stacking DataFrames."""
+"""Small builders for DataFrames and columns."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,6 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first case whose condition holds, else null."""
+    chain = F.when(F.lit(False), None)
+    for condition, value in cases:
+        chain = chain.when(condition, value)
+    return chain
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested Python value as a single literal of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

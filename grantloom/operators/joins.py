@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grantloom.session import shuffle_partitions
 
@@ -22,8 +21,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     own, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys).alias("_key_hash")
-    return facts.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
+    quoted = ", ".join(f"`{key}`" for key in keys)
+    left, right = (side.selectExpr("*", f"hash({quoted}) AS _key_hash") for side in (facts, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:

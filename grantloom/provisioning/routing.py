@@ -1,6 +1,6 @@
 """Finding each request's rule, computing the rule's variables, and refusing what must not run."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.helpers import register_helpers
 from grantloom.functions.identifiers import ENTITLEMENT_PARTS, split_entitlement_id
+from grantloom.operators.frames import first_case
 from grantloom.plans.rules import Action, Rule
+from grantloom.storage.scratch import materialize
 
 
 class RuleAction(NamedTuple):
@@ -41,14 +43,6 @@ def variables_column(rule_no: int) -> str:
     return f"variables_{rule_no}"
 
 
-def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
-    """The value of the first case whose condition holds, else null."""
-    chain = F.when(F.lit(False), None)
-    for condition, value in cases:
-        chain = chain.when(condition, value)
-    return chain
-
-
 def route(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the entitlement's parts, ``rule_no``, ``rule_name`` and, for a request that must be rejected, ``reason``.
 
@@ -118,6 +112,13 @@ def prepare(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return screen(bind_variables(route(requests, rules), rules), rules)
 
 
+def prepare_for_execution(requests: DataFrame, rules: Sequence[Rule], order: Sequence[str]) -> DataFrame:
+    """Prepare requests once for several readers, keeping only what it takes to run them in ``order``."""
+    prepared = prepare(requests, rules)
+    needed = {"request_id", "action", "rule_no", "reason", *order, *map(variables_column, range(len(rules)))}
+    return materialize(prepared.select([name for name in prepared.columns if name in needed]))
+
+
 def refusals(prepared: DataFrame) -> DataFrame:
     """The outcomes of the requests that never reach their target; ``detail`` says why each is invalid."""
     return prepared.where("reason IS NOT NULL").selectExpr(

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.operators.frames import first_case
 from grantloom.plans.rules import Rule, Statement
-from grantloom.provisioning.routing import RuleAction, first_case, rule_actions
+from grantloom.provisioning.routing import RuleAction, rule_actions
 
 
 def statement_texts(rules: Sequence[Rule]) -> Column:

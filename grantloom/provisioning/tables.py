@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantloom.operators.automaton import Machine, run_machine
-from grantloom.operators.frames import constant, union_all
+from grantloom.operators.frames import constant, first_case, union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.plans.rules import MappingError, Rule, Target
 from grantloom.provisioning.effects import Effect, effect_of, key_states
 from grantloom.provisioning.requests import REQUEST_ORDER
-from grantloom.provisioning.routing import RuleAction, first_case, prepare, refusals, rule_actions
+from grantloom.provisioning.routing import RuleAction, prepare_for_execution, refusals, rule_actions
 from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
@@ -73,7 +73,7 @@ def apply_requests(
         cases.setdefault(case.rule.provisioning.table, []).append(case)
     folds = [_TableFold(tables[name], (targets or {}).get(name, Target()), cases[name]) for name in cases]
 
-    prepared = materialize(prepare(requests, rules))
+    prepared = prepare_for_execution(requests, rules, order)
     results = concurrently(requests.sparkSession, (partial(fold.run, prepared, order) for fold in folds))
     changes = {name: change for name, (change, _) in zip(cases, results, strict=True)}
     return Applied(changes, union_all([refusals(prepared), *(outcomes for _, outcomes in results)]))

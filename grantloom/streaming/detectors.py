@@ -25,7 +25,9 @@ def alert_on_risky_grants(
     known = accounts.select(F.col("username").alias("principal_id"), "account_status", last_seen)
 
     def update(store: TableStore, new: DataFrame) -> None:
-        judged = lookup_join(new, known, "principal_id", "left").selectExpr(
+        # Picking out the batch's accounts first keeps a small batch from shuffling all of them.
+        named = known.join(new.select("principal_id").distinct(), "principal_id", "left_semi")
+        judged = lookup_join(new, named, "principal_id", "left").selectExpr(
             "request_id",
             "principal_id",
             "entitlement_id",

@@ -7,6 +7,7 @@ from functools import cache
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,20 @@ def frame(spark, schema, rows=()):
     return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
 
 
+def write_tables(folder, **tables):
+    """Write identity tables, given as lists of tuples, and return the folder's path."""
+    for name, listed in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], listed), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_holdings(folder, held):
+    """Write a catalog in which accounts hold the given roles, each twice, and a dropped account holds another."""
+    accounts = [(name, -number, "OPEN", START) for number, name in enumerate(held)]
+    grants = [(name, role, option) for name, roles in held.items() for role in roles for option in ("YES", None)]
+    return write_tables(folder, dba_users=accounts, dba_role_privs=[*grants, ("DROPPED", "LEFT_OVER")])
+
+
 def request(number, action, principal, entitlement, *, system="app", minute=None, arrives=None):
     """A request row. By default it is made ``number`` minutes after the start, and arrives at once."""
     made = START + timedelta(minutes=number if minute is None else minute)

@@ -11,7 +11,7 @@ from grantloom.history.estimates import active_principals
 from grantloom.reviews.campaigns import audit_sample
 from grantloom.roles import duckdb_sql as roles_sql
 from grantloom.roles import queries as roles
-from tests.support import duckdb_over, in_order, role_sets, rows
+from tests.support import duckdb_over, in_order, role_sets, rows, write_holdings
 
 
 def near(exact):
@@ -53,6 +53,13 @@ def test_delay_percentiles(spark, tables, duck):
         assert sum(other <= delay for other in delays[system]) >= (percentile - 0.5) * count / 100
 
 
+def test_a_small_role_is_sampled_whole_and_row_order_does_not_matter(spark, tmp_path):
+    held = [("", ["rare", ""]), ("IDLE", []), *((f"U{n}", [""]) for n in range(19))]
+    sample = rows(audit_sample(spark, write_holdings(tmp_path, dict(held))))
+    assert [(role, *weights) for role, _, *weights in sample] == [("", 20, 4.0)] * 5 + [("rare", 1, 1.0)]
+    assert rows(audit_sample(spark, write_holdings(tmp_path, dict(reversed(held))))) == sample
+
+
 def test_the_audit_sample_is_fair_weighted_and_repeatable(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     held = role_sets(duckdb_over(folder))

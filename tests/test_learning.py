@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import mean
 
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from grantloom.learning import anomalies, linkage, peer_groups, queries, recommender
 from grantloom.learning.classifier import train_and_score
 from grantloom.storage.store import TableStore
-from tests.support import START, column, duckdb_over, frame, request, role_sets, rows
+from tests.support import START, column, duckdb_over, frame, request, role_sets, rows, write_holdings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,16 @@ def test_temporary_grants_are_predicted(spark, folder):
     assert area_by_pairs(scored) >= 0.7
 
 
+def test_a_grant_is_temporary_if_a_later_revoke_comes_within_a_day(spark, tmp_path):
+    day = 24 * 60
+    timed = [("grant", 0), ("grant", 1), ("revoke", day + 1), ("grant", day + 1)]
+    timed += [("grant", 3 * day), ("revoke", 3 * day)]
+    listed = [request(n, action, "A", "odd", system="database", minute=at) for n, (action, at) in enumerate(timed)]
+    log = write_tables(tmp_path, access_requests=[*listed, *listed, request(9, "grant", "", "odd", system="database")])
+    scored = queries.temporary_grant_scores(spark, log, test_from=date(2025, 1, 3)).drop("score")
+    assert rows(scored) == [(0, "train", False), (1, "train", True), (3, "gap", False), (4, "test", True)]
+
+
 def test_test_labels_do_not_reach_the_model(spark, tmp_path):
     def scores(test_label):
         listed = [(1, "train", True, "a"), (2, "train", True, None), (3, "test", test_label, "unseen")]
@@ -83,6 +93,20 @@ def test_recommendations_beat_the_most_common_roles(spark, folder, tmp_path):
     assert rows(recommender.recommend(newcomer, store, 2), "rank_no", "role_name") == list(enumerate(common[:2], 1))
 
 
+def test_with_few_roles_all_eligible_ones_are_recommended(spark, tmp_path):
+    # The hidden roles are "a" for ANN and "é" for BOB; "é" is then visible nowhere.
+    catalog = write_holdings(tmp_path, {"ANN": "abc", "BOB": "abé", "CAT": ["", "d"], "DAN": ""})
+    recommended = rows(queries.recommend_roles(spark, catalog), "username", "role_name")
+    assert recommended == [("ANN", ""), ("ANN", "a"), ("ANN", "d"), ("BOB", ""), ("BOB", "c"), ("BOB", "d")]
+
+
+def test_with_few_profiles_each_is_its_own_peer_group(spark, tmp_path):
+    catalog = write_holdings(tmp_path, {"ANN": "ab", "BOB": "ab", "": ["", "é"], "DAN": ""})
+    nameless, ann, bob = queries.access_peer_clusters(spark, catalog).sort("username").collect()
+    assert ann.cluster_no == bob.cluster_no != nameless.cluster_no
+    assert {(row.role_count, row.distance) for row in (nameless, ann, bob)} == {(2, 0)}
+
+
 def test_peer_groups_explain_much_of_the_variety(spark, folder, tmp_path):
     held = role_sets(duckdb_over(folder))
 

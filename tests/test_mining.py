@@ -12,7 +12,7 @@ from grantloom.operators.edits import one_edit_apart
 from grantloom.operators.itemsets import closed_itemsets
 from grantloom.operators.similarity import one_similar_set, similar_pairs
 from grantloom.storage.store import TableStore
-from tests.support import duckdb_over, frame, role_sets, rows
+from tests.support import duckdb_over, frame, role_sets, rows, write_holdings
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,21 @@ def test_texts_one_edit_apart(spark):
     assert rows(found) == sorted(pair for pair in product(texts, texts) if is_one_edit(*pair))
 
 
+@pytest.mark.parametrize(
+    ("profiles", "cheapest"),
+    [
+        (["bjoxyz", "bjouvé"] * 3, ["bjouvé", "bjoxyz"]),
+        ([job + team for job in ("abc", "def") for team in ("rst", "uvé", "xyz")], ["abc", "def", "rst", "uvé", "xyz"]),
+    ],
+)
+def test_the_role_model_splits_job_from_team_only_where_that_saves(spark, tmp_path, profiles, cheapest):
+    held = {f"U{n}": profile for n, profile in enumerate(profiles)} | {"": [""], "IDLE": []}
+    bundles = defaultdict(set)
+    for _, role, bundle in queries.compact_role_model(spark, write_holdings(tmp_path, held)).collect():
+        bundles[bundle].add(role)
+    assert sorted("".join(sorted(roles)) for roles in bundles.values()) == ["", *cheapest]
+
+
 def test_the_role_model_is_exact_and_smaller(spark, sample_data, tmp_path):
     folder = str(sample_data / "sf0.01")
     holdings = sorted((user, role) for user, roles in role_sets(duckdb_over(folder)).items() for role in roles)

@@ -53,6 +53,12 @@ def test_saved_objects_carry_their_details(snapshot):
     assert rows(snapshot.read("grants"), "app_name", "grant_id") == [("cms", "role:editor:member:user:1")]
 
 
+def test_the_lazy_graph_equals_what_is_saved(spark, snapshot):
+    graph = site(spark, holds(1, 1, "editor")).graph()
+    for table, lazy in graph._asdict().items():
+        assert rows(lazy) == rows(snapshot.read(table, "cms").drop("app_name"))
+
+
 def test_a_type_is_read_without_the_files_of_others(snapshot):
     assert all("/cms/role/" in path for path in snapshot.read("resources", "cms", "role").inputFiles())
 
@@ -72,6 +78,15 @@ def test_syncing_again_replaces_only_that_app(spark, folder, snapshot):
     assert rows(grant_changes(snapshot, later), "resource_id", "change") == [("author", "added"), ("editor", "removed")]
 
 
+def test_a_grant_to_a_type_that_may_not_hold_it_is_reported(spark, tmp_path):
+    connector = site(spark, holds(1, 1, "editor"))
+    types = connector.app.resource_types
+    for_roles_only = replace(types["role"].static_entitlements[0], grantable_to=("role",))
+    changed = {**types, "role": replace(types["role"], static_entitlements=(for_roles_only,))}
+    saved = sync([Connector(replace(connector.app, resource_types=changed), connector.source)], str(tmp_path))
+    assert rows(saved.unresolved_grants(), "principal_id", "problem") == [("1", "not_grantable")]
+
+
 def test_a_strict_sync_fails_on_broken_rows_before_writing(spark, tmp_path):
     with pytest.raises(BadSourceRows, match="umeta_id 8"):
         sync([site(spark, BROKEN[0])], str(tmp_path), strict=True)
