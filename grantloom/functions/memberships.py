@@ -29,10 +29,10 @@ def unpack_memberships(rows: DataFrame, column: str, *, strict: bool = False) ->
     With ``strict``, a malformed value fails the job.
     """
     kept = [name for name in rows.columns if name != column]
-    judged = with_decoded_names(rows, column, strict=strict).withColumn(
+    decoded = with_decoded_names(rows, column, strict=strict).withColumn(
         "outcome", F.expr("CASE WHEN names IS NULL THEN 'malformed' WHEN size(names) = 0 THEN 'empty' ELSE 'ok' END")
     )
-    entries = judged.select(*kept, F.posexplode_outer("names").alias("entry_no", "role_name"), "outcome")
+    entries = decoded.select(*kept, F.posexplode_outer("names").alias("entry_no", "role_name"), "outcome")
     return entries.fillna({"entry_no": 0})
 
 

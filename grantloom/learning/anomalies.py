@@ -2,7 +2,7 @@
 
 A habit is a frequency table for one aspect of requests: their timing, the day's volume, or the entitlement. The
 chance of a value is the principal's own frequency, drawn towards the peer group's, which is drawn towards a fixed
-base rate. So a principal with little history is judged by its peers. Surprise is minus the base-2 logarithm of it.
+base rate. So a principal with little history is compared with its peers. Surprise is -log2 of the chance.
 """
 
 from functools import partial

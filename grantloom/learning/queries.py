@@ -67,7 +67,7 @@ def service_account_scores(spark: SparkSession, folder: str, output: str | None
 def temporary_grant_scores(
     spark: SparkSession, folder: str, output: str | None = None, test_from: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """The chance that each database grant is revoked within a day, judged from the request alone.
+    """The chance that each database grant is revoked within a day, predicted from the request alone.
 
     A label looks one day ahead, so the day before ``test_from`` is used for neither training nor testing.
     """

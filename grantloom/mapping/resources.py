@@ -43,11 +43,11 @@ def list_resources(rows: DataFrame, resource_type: str, listing: Listing) -> Dat
         ranked = rows.withColumns(
             {
                 "_id": expressions.text(listing.map.id),
-                "_preference": F.expr(listing.prefer or "0"),
+                "_priority": F.expr(listing.prefer or "0"),
                 "_content": F.expr("xxhash64(string(struct(*)))"),
             }
         )
-        rows = first_per_key(ranked, ["_id"], ["_preference", "_content"])
+        rows = first_per_key(ranked, ["_id"], ["_priority", "_content"])
     return map_resources(rows, resource_type, listing.map)
 
 

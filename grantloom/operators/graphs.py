@@ -56,11 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = (f"named_struct('rank', xxhash64({pass_no}, {end}), 'node', {end})" for end in ("node", "neighbour"))
         merged = materialize(both_ways.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).node component")))
         merges.append(merged)
-        contracted = _with_ends(edges, merged).selectExpr(
+        shrunk = _with_ends(edges, merged).selectExpr(
             "least(at_source.component, at_target.component) AS source",
             "greatest(at_source.component, at_target.component) AS target",
         )
-        edges, measured = materialize_measuring(contracted.where("source <> target").distinct(), left="count(*)")
+        edges, measured = materialize_measuring(shrunk.where("source <> target").distinct(), left="count(*)")
         if not measured["left"]:
             break
 

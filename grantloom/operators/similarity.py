@@ -6,7 +6,7 @@ sets are reduced to one first, so any number of copies costs no more than a sing
 
 import math
 from fractions import Fraction
-from itertools import combinations, count
+from itertools import combinations, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ SUBSET_BUDGET = 600
 # Two independent 64-bit hashes. Combined by XOR over a set's elements, they identify it in any order.
 ELEMENT_HASHES = ("xxhash64(1, {0})", "xxhash64(2, {0})")
 
+# A small set's tag is its size in the top bits and a hash of its ID below, so the least tag is a smallest set's.
 _SIZE_SHIFT = 56
 
 
@@ -46,7 +47,10 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     sets = materialize(group_equal_sets(members).where(f"size >= {min_size}"))
     originals = _members_of_originals(members, sets)
     prefixes = _prefixes(originals, threshold)
-    near = _verified(_sharing_a_prefix(prefixes, prefixes, threshold, "set_id < other_id"), originals, threshold)
+    candidates = _sharing_a_prefix(prefixes, prefixes, threshold).selectExpr(
+        "least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id"
+    )
+    near = _verified(candidates, originals, threshold)
     copied = sets.where("set_id = first AND copies > 1")
     equal = copied.selectExpr("set_id", "set_id AS other_id", "size AS shared", "1D AS similarity")
 
@@ -68,7 +72,7 @@ def one_similar_set(members: DataFrame, threshold: Fraction) -> DataFrame:
     grouping on their subsets, and large ones try one leader for each of their rarest elements. Only the sets still
     unmatched after that are compared with all that could match them.
     """
-    largest_small = next(size for size in count(1) if len(_omissions(size + 1, threshold)) > SUBSET_BUDGET or size > 62)
+    largest_small = _largest_small_set(threshold)
     sets = materialize(group_equal_sets(members))
     originals = _members_of_originals(members, sets)
     prefixes = _prefixes(originals.where(f"size >= {math.ceil((largest_small + 1) * threshold)}"), threshold)
@@ -76,13 +80,15 @@ def one_similar_set(members: DataFrame, threshold: Fraction) -> DataFrame:
     leaders = prefixes.groupBy("element").agg(F.expr("min(struct(size, set_id)).set_id AS other_id"))
     with_leader = lookup_join(prefixes, leaders, "element").select("set_id", "other_id")
     by_subset = _sharing_a_subset(originals.where(f"size <= {largest_small}"), threshold, largest_small)
-    tried = by_subset.unionByName(with_leader).where("set_id <> other_id").distinct()
-    copies = sets.where("copies > 1").selectExpr("set_id", "if(set_id = first, last, first) other_id", "1D similarity")
+    tried = by_subset.unionByName(with_leader).where("set_id <> other_id")
+    copied = sets.where("copies > 1")
+    copies = copied.selectExpr("set_id", "if(set_id = first, last, first) AS other_id", "1D AS similarity")
     found = materialize(union_all([copies, _verified(tried, originals, threshold)]))
 
     unmatched = lookup_join(prefixes, found.select("set_id").distinct(), "set_id", "left_anti")
-    untried = f"set_id <> other_id AND greatest(size, other_size) > {largest_small}"
-    rest = _verified(_sharing_a_prefix(unmatched, prefixes, threshold, untried), originals, threshold)
+    as_larger = _sharing_a_prefix(unmatched, prefixes, threshold, largest_small + 1)
+    as_smaller = _sharing_a_prefix(prefixes, unmatched, threshold, largest_small + 1).toDF("other_id", "set_id")
+    rest = _verified(as_larger.unionByName(as_smaller), originals, threshold)
     best = first_per_key(union_all([found, rest]), ["set_id"], [F.desc("similarity"), "other_id"])
     return best.join(sets, "set_id").select("set_id", "size", "other_id", "similarity")
 
@@ -110,12 +116,27 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(kept.select("element", "set_id", "size", "remaining"))
 
 
-def _sharing_a_prefix(prefixes: DataFrame, others: DataFrame, threshold: Fraction, condition: str) -> DataFrame:
-    """Pairs that meet in a rare element early enough for their remaining elements to make them similar."""
-    renamed = others.selectExpr("element", "set_id AS other_id", "size AS other_size", "remaining AS other_remaining")
-    could_reach = _reaches("least(remaining, other_remaining)", "size", "other_size", threshold)
-    met = lookup_join(prefixes, renamed, "element").where(f"{condition} AND {could_reach}")
-    return met.select("set_id", "other_id").distinct()
+def _sharing_a_prefix(larger: DataFrame, smaller: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """Pairs that meet in a rare element early enough for their remaining elements to make them similar.
+
+    ``set_id`` is from ``larger`` and has at least ``min_size`` elements; ``other_id`` is from ``smaller`` and has no
+    more. Being the smaller one, it can spare fewer elements, so only the very rarest of its prefix take part.
+    """
+    others = smaller.where(_reaches("remaining", "size", f"greatest(size, {min_size})", threshold)).selectExpr(
+        "element", "set_id AS other_id", "size AS other_size", "remaining AS other_remaining"
+    )
+    return (
+        lookup_join(larger.where(f"size >= {min_size}"), others, "element")
+        .where("size >= other_size AND set_id <> other_id")
+        .where(_reaches("least(remaining, other_remaining)", "size", "other_size", threshold))
+        .select("set_id", "other_id")
+    )
+
+
+def _largest_small_set(threshold: Fraction) -> int:
+    """The size up to which a set's subsets stay within the budget."""
+    sizes = range(1, 2 ** (63 - _SIZE_SHIFT))
+    return max(takewhile(lambda size: len(_omissions(size, threshold)) <= SUBSET_BUDGET, sizes))
 
 
 def _omissions(size: int, threshold: Fraction) -> list[tuple[int, ...]]:
@@ -133,7 +154,7 @@ def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) ->
     sets = materialize(
         members.groupBy("set_id", "size")
         .agg(F.expr("collect_list(xxhash64(element)) AS hashes"), F.expr("bit_xor(xxhash64(element)) AS whole"))
-        .selectExpr("*", f"shiftleft(size, {_SIZE_SHIFT}) + shiftrightunsigned(xxhash64(set_id), 8) AS tag")
+        .selectExpr("*", f"shiftleft(size, {_SIZE_SHIFT}) + pmod(xxhash64(set_id), {2**_SIZE_SHIFT}) AS tag")
     )
     omissions = [_omissions(size, threshold) for size in range(largest + 1)]
     without = "".join(f" ^ coalesce(get(hashes, get(left_out, {n})), 0)" for n in range(len(omissions[-1][-1])))
@@ -142,7 +163,6 @@ def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) ->
         .withColumn("left_out", F.explode(F.get(constant(omissions, "array<array<array<int>>>"), F.size("hashes"))))
         .selectExpr(f"whole{without} AS subset", "size - size(left_out) AS shared", "tag")
     )
-    # A tag starts with the set's size, so the least tag belongs to a smallest set.
     listings = subsets.groupBy("subset").agg(F.min("tag").alias("leader"), F.count("*").alias("sets"))
     smallest = materialize(listings.where("sets > 1").drop("sets"))
     sizes = (f"shiftright(tag, {_SIZE_SHIFT})", f"shiftright(leader, {_SIZE_SHIFT})")
@@ -159,10 +179,10 @@ def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) ->
 
 
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs that are similar enough, with their true ``shared`` and ``similarity``."""
+    """The distinct candidate pairs that are similar enough, with their true ``shared`` and ``similarity``."""
     others = members.selectExpr("set_id AS other_id", "element", "size AS other_size")
     return (
-        lookup_join(lookup_join(pairs, members, "set_id"), others, ["other_id", "element"])
+        lookup_join(lookup_join(pairs.distinct(), members, "set_id"), others, ["other_id", "element"])
         .groupBy("set_id", "other_id", "size", "other_size")
         .agg(F.count("*").alias("shared"))
         .where(_reaches("shared", "size", "other_size", threshold))

@@ -27,7 +27,7 @@ def alert_on_risky_grants(
     def update(store: TableStore, new: DataFrame) -> None:
         # Picking out the batch's accounts first keeps a small batch from shuffling all of them.
         named = known.join(new.select("principal_id").distinct(), "principal_id", "left_semi")
-        judged = lookup_join(new, named, "principal_id", "left").selectExpr(
+        checked = lookup_join(new, named, "principal_id", "left").selectExpr(
             "request_id",
             "principal_id",
             "entitlement_id",
@@ -36,7 +36,7 @@ def alert_on_risky_grants(
                      WHEN account_status <> 'OPEN' THEN 'closed_account'
                      WHEN ts > last_seen + INTERVAL {dormant_after_days} DAYS THEN 'dormant_account' END AS alert""",
         )
-        store.append(ALERTS, judged.where("alert IS NOT NULL"))
+        store.append(ALERTS, checked.where("alert IS NOT NULL"))
 
     grants = requests.where("target_system = 'database' AND action = 'grant' AND principal_id <> ''")
     return each_request_once(grants.select("request_id", "ts", "principal_id", "entitlement_id"), folder, update)

@@ -18,14 +18,14 @@ def land_requests(requests: DataFrame, folder: str) -> DataStreamWriter:
     """Append each request, whole and with its entitlement ID split, to the ``accepted`` or ``quarantine`` table."""
 
     def update(store: TableStore, new: DataFrame) -> None:
-        judged = new.withColumns(split_entitlement_id("entitlement_id")).selectExpr(
+        checked = new.withColumns(split_entitlement_id("entitlement_id")).selectExpr(
             "*",
             "date(ts) AS request_date",
             """CASE WHEN entitlement_key IS NULL THEN 'bad_id'
                     WHEN (action IN ('grant', 'revoke')) IS NOT TRUE THEN 'bad_action'
                     WHEN coalesce(principal_id, '') = '' THEN 'no_principal' END AS reason""",
         )
-        appends = (partial(store.append, table, judged.where(belongs)) for table, belongs in _DESTINATIONS.items())
+        appends = (partial(store.append, table, checked.where(belongs)) for table, belongs in _DESTINATIONS.items())
         concurrently(store.spark, appends)
 
     return each_request_once(requests, folder, update)

@@ -1,4 +1,4 @@
-"""Models, judged on data that they were not trained on."""
+"""Models, measured on data that they were not trained on."""
 
 import random
 from collections import Counter, defaultdict
