@@ -19,6 +19,8 @@ They are Spark SQL functions, which the optimizer inlines. Spark does not allow
 a sort order or a lambda; select the result into a column first.
 """
 
+import threading
+
 from pyspark.sql import SparkSession
 
 from grantloom.functions.coercion import FALSE_WORDS, TRUE_WORDS
@@ -49,10 +51,13 @@ _HELPERS = {
     ),
 }
 
+_REGISTERING = threading.Lock()
+
 
 def register_helpers(spark: SparkSession) -> None:
     """Make the helpers callable by name in the session. Calling this again costs next to nothing."""
-    if spark.catalog.functionExists(next(reversed(_HELPERS))):
-        return
-    for name, (parameter, result, body) in _HELPERS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(input {parameter}) RETURNS {result} RETURN {body}")
+    with _REGISTERING:
+        if spark.catalog.functionExists(next(reversed(_HELPERS))):
+            return
+        for name, (parameter, result, body) in _HELPERS.items():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(input {parameter}) RETURNS {result} RETURN {body}")

@@ -37,7 +37,7 @@ def _pack(names: str) -> str:
 
 def _bytes_missing(token: str) -> str:
     """How far a string token falls short of its declared length; null for any other token."""
-    digits = f"""regexp_extract({token}, '^s:([0-9]+):"', 1)"""
+    digits = f"""regexp_substr({token}, '(?<=^s:)[0-9]+(?=:")')"""
     frame = len('s::"";')
     return f"(bigint(try_cast({digits} AS int)) + length({digits}) + {frame} - octet_length({token}))"
 
@@ -62,7 +62,7 @@ def _checked_keys(text: str) -> str:
     """
     slot = "left(seen.slots, 1)"
     is_string = f"""({_bytes_missing("token")} = 0 AND endswith(token, '";'))"""
-    pairs = r"try_cast(regexp_extract(token, r'^a:([0-9]+):\{\z', 1) AS int)"
+    pairs = r"try_cast(regexp_substr(token, r'(?<=^a:)[0-9]+(?=:\{\z)') AS int)"
     return f"""aggregate(
         {_tokens(text)},
         named_struct('slots', 'A', 'names', CAST(array() AS array<string>)),

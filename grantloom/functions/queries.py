@@ -23,7 +23,10 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Application user columns of every type, as the text that a mapped field would hold."""
+    """Application user columns of every type, as the text that a mapped field would hold.
+
+    Null becomes empty text, times lose their fractions of a second, and decimals their trailing zeros.
+    """
     users = read_table(spark, folder, "app_users")
     expressions = Expressions(users)
     columns = ("id", "username", "sso_enabled", "created_at", "email_verified", "quota_gb")
@@ -31,7 +34,10 @@ def coerce_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_flag(spark: SparkSession, folder: str) -> DataFrame:
-    """Each application user's text, integer and boolean settings as flags, marking text that is no flag."""
+    """Each application user's text, integer and boolean settings as flags, marking text that is no flag.
+
+    Words such as ``yes`` are reported instead of guessed at, since a wrong guess could grant access.
+    """
     users = read_table(spark, folder, "app_users")
     expressions = Expressions(users)
     mfa = expressions.flag("mfa_enabled", strict=False)
@@ -45,7 +51,10 @@ def coerce_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_memberships(spark: SparkSession, folder: str) -> DataFrame:
-    """Every role in the content site's serialized capability rows, with empty and malformed rows accounted for."""
+    """Every role in the content site's serialized capability rows, with empty and malformed rows accounted for.
+
+    Unlike the sync, which takes only the first key of an array, this lists them all, in sort order.
+    """
     return unpack_memberships(capability_rows(read_table(spark, folder, "wp_usermeta")), "meta_value")
 
 
@@ -66,7 +75,8 @@ def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
             SELECT slice(try_php_keys(meta_value), 1, 1) AS first_role, copies FROM stored
         ), roles AS (
             SELECT role_id, sum(copies) AS source_rows
-            FROM decoded LATERAL VIEW explode(first_role) AS role_id GROUP BY role_id
+            FROM decoded LATERAL VIEW OUTER explode(first_role) AS role_id
+            WHERE role_id IS NOT NULL GROUP BY role_id
         )
         SELECT role_id, source_rows, to_upper(role_id) AS role_upper, to_lower(role_id) AS role_lower,
                title_case(role_id) AS role_title, slugify(role_id) AS role_slug,

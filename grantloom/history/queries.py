@@ -16,7 +16,10 @@ def _database_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grant_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every period in which a principal held an entitlement, saved as a history table."""
+    """Every period in which a principal held an entitlement, saved as a history table.
+
+    A grant opens a period unless one is open, and a revoke closes it. The table answers who had what at any time.
+    """
     store = TableStore(spark, output or scratch_folder(spark, "history"))
     periods = store.replace("periods", access_periods(access_changes(read_table(spark, folder, "access_requests"))))
     store.commit()
@@ -29,12 +32,19 @@ def daily_access_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlapping_duty_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """The past times when database requests let one principal both submit and approve for a team."""
+    """The past times when database requests let one principal both submit and approve for a team.
+
+    A sync sees only the present, so it misses conflicts that have since ended. ``overlap_to`` is null for one that
+    lasts.
+    """
     return duty_overlaps(access_changes(_database_requests(spark, folder)))
 
 
 def grant_store_merge(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """The synced role grants after the request log is merged into them, in ``batches`` equal spans of arrival time."""
+    """The synced role grants after the request log is merged into them, in ``batches`` equal spans of arrival time.
+
+    For each role and principal the newest request decides, however late the older ones arrive.
+    """
     output = output or scratch_folder(spark, "grants")
     start_grant_store(read_table(spark, folder, "dba_role_privs"), output)
     requests = _database_requests(spark, folder).withColumn("day", F.unix_date(F.to_date("received_at")))

@@ -18,7 +18,10 @@ def _reporting_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def management_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """Each employee's top manager and distance from them, and whether the chain is complete, broken or circular."""
+    """Each employee's top manager and distance from them, and whether the chain is complete, broken or circular.
+
+    A question can be escalated along a complete chain. A broken one ends at someone whose manager is unknown.
+    """
     return find_roots(_reporting_lines(spark, folder)).selectExpr(
         "node AS employee_id",
         "CASE WHEN root IS NULL THEN 'cycle' WHEN is_broken THEN 'broken' ELSE 'complete' END AS chain_status",
@@ -28,7 +31,10 @@ def management_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def org_access_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The people, database accounts and role holdings under each manager, at any depth."""
+    """The people, database accounts and role holdings under each manager, at any depth.
+
+    The manager's own accounts do not count. In a circle of managers, everyone counts once for each of the others.
+    """
     owned = read_accounts_with_owners(spark, folder).selectExpr("username", "employee_id AS node").dropna()
     held = role_holdings(owned, read_table(spark, folder, "dba_role_privs"))
     own_access = (
@@ -47,7 +53,10 @@ def org_access_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts of all four systems, grouped into identities by chains of shared emails and logins."""
+    """The accounts of all four systems, grouped into identities by chains of shared emails and logins.
+
+    An identity is named after its smallest account key. It shows all that one person can reach, across systems.
+    """
     systems = (
         ("employees", "hr", "employee_id", ["email"], [mailbox("email")]),
         ("wp_users", "cms", "id", ["user_email"], ["user_login"]),
@@ -59,6 +68,9 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuzzy_account_owners(spark: SparkSession, folder: str) -> DataFrame:
-    """Likely owners of content-site accounts whose email matches no employee but is one typing error from one."""
+    """Likely owners of content-site accounts whose email matches no employee but is one typing error from one.
+
+    An error is one inserted, deleted or replaced character. ``candidates`` counts the employees that fit the account.
+    """
     accounts = read_table(spark, folder, "wp_users").selectExpr("id AS user_id", "user_email AS email")
     return suggest_owners(accounts, read_table(spark, folder, "employees"))

@@ -24,7 +24,7 @@ def train_classifier(examples: DataFrame, features: Mapping[str, str], store: Ta
     priors = [{"tokens": [], "target": target, "count": 1} for target in (0, 1)]
     rows = counted.union(constant_table(store.spark, "tokens array<string>, target double, count bigint", priors))
     learner = LogisticRegression(
-        labelCol="target", weightCol="count", regParam=0.002, standardization=False, maxIter=30, tol=1e-4
+        labelCol="target", weightCol="count", regParam=0.002, standardization=False, maxIter=20, tol=1e-3
     )
     save_model(store, learner.fit(_hashed(materialize(rows))))
 

@@ -56,7 +56,11 @@ TEMPORARY_GRANT_FEATURES = {
 
 
 def service_account_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The chance that each application account is a service's, learned from the accounts whose type is known."""
+    """The chance that each application account is a service's, learned from the accounts whose type is known.
+
+    Mappings take an account of unknown type for a person's; the score shows where that is likely wrong. Every fifth
+    labeled account is held out to measure the model.
+    """
     is_service = recognized_account_type("account_type") != "human"
     labeled = read_table(spark, folder, "app_users").withColumn("label", is_service)
     split = "CASE WHEN label IS NULL THEN 'unlabeled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS split_name"
@@ -70,6 +74,8 @@ def temporary_grant_scores(
     """The chance that each database grant is revoked within a day, predicted from the request alone.
 
     A label looks one day ahead, so the day before ``test_from`` is used for neither training nor testing.
+
+    A grant with a high score can be issued with an expiry.
     """
     requests = read_table(spark, folder, "access_requests").where("target_system = 'database'")
     days_to_test = f"datediff(DATE '{test_from}', date(ts))"
@@ -83,7 +89,10 @@ def temporary_grant_scores(
 
 
 def recommend_roles(spark: SparkSession, folder: str, output: str | None = None, count: int = 5) -> DataFrame:
-    """Roles that each account is likely to need. One role per account is hidden first, to measure the hit rate."""
+    """Roles that each account is likely to need. One role per account is hidden first, to measure the hit rate.
+
+    The hit rates of the model, and of simply recommending the most common roles, are saved with the model.
+    """
     held = read_role_holdings(spark, folder).selectExpr("username", "user_id", "granted_role AS role_name")
     marked = materialize(recommender.hide_one_role(held))
     hidden, visible = (marked.where(side).drop("is_hidden") for side in ("is_hidden", "NOT is_hidden"))
@@ -102,7 +111,10 @@ def recommend_roles(spark: SparkSession, folder: str, output: str | None = None,
 
 
 def access_peer_clusters(spark: SparkSession, folder: str, output: str | None = None, groups: int = 20) -> DataFrame:
-    """Each account's learned peer group, and how far its roles are from the group's average."""
+    """Each account's learned peer group, and how far its roles are from the group's average.
+
+    The groups come from the roles alone, so they also work where departments are unknown or out of date.
+    """
     held = materialize(read_role_holdings(spark, folder).select("username", "granted_role"))
     if held.isEmpty():
         return constant_table(spark, "username string, role_count bigint, cluster_no int, distance double")
@@ -146,7 +158,11 @@ def request_anomaly_scores(
 def probabilistic_account_linking(
     spark: SparkSession, folder: str, output: str | None = None, min_probability: float = 0.5
 ) -> DataFrame:
-    """The probable owner of each account none of whose emails and logins is exactly an employee's."""
+    """The probable owner of each account none of whose emails and logins is exactly an employee's.
+
+    Names, logins, emails and dates each add evidence by a learned weight. Namesakes can be mistaken for each other,
+    so a link is a suggestion for someone to confirm.
+    """
     employments = linkage.tidy(
         read_table(spark, folder, "employees").withColumns({"login": mailbox("email"), "since": F.col("hire_date")})
     )

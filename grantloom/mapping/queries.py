@@ -40,7 +40,10 @@ EMPLOYEE_COLUMNS = {
 
 
 def cms_role_holders(spark: SparkSession, folder: str) -> DataFrame:
-    """Which user holds which role on the content site, with names and the number of the role's holders."""
+    """Which user holds which role on the content site, with names and the number of the role's holders.
+
+    It runs the site's mapping without saving a snapshot. A user's role is the first key of their capability row.
+    """
     site = Connector.bundled(spark, folder, "cms")
     roles = materialize(site.resources("role"))
     grants = materialize(site.grants("role", roles).selectExpr("resource_id AS role_id", "principal_id"))
@@ -57,20 +60,29 @@ def cms_role_holders(spark: SparkSession, folder: str) -> DataFrame:
 def scan_query_groups(
     spark: SparkSession, folder: str, query: str = DEPARTMENTS_QUERY, mapping: ResourceMapping = DEPARTMENT_MAPPING
 ) -> DataFrame:
-    """The rows of a caller's SQL on the staff directory as groups, with one column per profile key."""
+    """The rows of a caller's SQL on the staff directory as groups, with one column per profile key.
+
+    By default these are the departments, with their headcount, number of managers and first hire.
+    """
     groups = map_resources(folder_source(spark, folder, "employees").query(query), "group", mapping)
     profile = (F.col("profile")[key].alias(key) for key in (mapping.group.profile if mapping.group else ()))
     return groups.select("resource_id", "display_name", "description", "trait", *profile)
 
 
 def derive_columns(spark: SparkSession, folder: str, columns: Mapping[str, str] = EMPLOYEE_COLUMNS) -> DataFrame:
-    """A caller's expressions, evaluated on each employee and the user resource made from them."""
+    """A caller's expressions, evaluated on each employee and the user resource made from them.
+
+    Use it to try expressions out before putting them in a mapping. ``columns`` maps names to Spark SQL.
+    """
     as_user = ResourceMapping(id="employee_id", display_name="last_name")
     return derive_with_resource(read_table(spark, folder, "employees"), "user", as_user, columns)
 
 
 def user_emails_logins(spark: SparkSession, folder: str) -> DataFrame:
-    """Each application user's emails, login and aliases in order, with the primary address marked."""
+    """Each application user's emails, login and aliases in order, with the primary address marked.
+
+    Empty emails and aliases are dropped, so a user whose first email is empty has no primary address.
+    """
     users = Connector.bundled(spark, folder, "catalog").resources("user")
     unmarked = "name -> named_struct('address', name, 'is_primary', boolean(NULL))"
     by_kind = users.selectExpr(
@@ -93,7 +105,10 @@ def user_status_account_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog's distinct apps, groups and folders, with the traits of the type and of the resource."""
+    """The catalog's distinct apps, groups and folders, with the traits of the type and of the resource.
+
+    The catalog repeats an entry on each of its permission rows; the row with the lowest ID speaks for it.
+    """
     catalog = Connector.bundled(spark, folder, "catalog")
     entries = union_all(
         catalog.resources(type_id).withColumn("type_traits", F.lit(",".join(kind.listing.map.traits())))
@@ -115,11 +130,11 @@ def static_entitlements(spark: SparkSession, folder: str) -> DataFrame:
     return offered.select("entitlement_id", "display_name", "slug", "purpose", grantable_to, "immutable")
 
 
-def dynamic_entitlements(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """One entitlement per live permission row of each app. Rows with an unreadable flag go to ``quarantine_path``."""
+def dynamic_entitlements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One entitlement per live permission row of each app. Rows with an unreadable flag go to ``output``."""
     catalog = Connector.bundled(spark, folder, "catalog")
     query = catalog.app.resource_types["app"].entitlements
-    write_table(catalog.quarantine(), quarantine_path or scratch_folder(spark, "quarantine"))
+    write_table(catalog.quarantine(), output or scratch_folder(spark, "quarantine"))
     entitlements = map_entitlements(
         catalog.rows(query),
         catalog.resources("app"),
@@ -145,7 +160,10 @@ def grants_by_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grants_every_resource(spark: SparkSession, folder: str) -> DataFrame:
-    """A grant of each public privilege to each open database account."""
+    """A grant of each public privilege to each open database account.
+
+    What is granted to ``PUBLIC`` is held by everyone, but appears under no account in the catalog.
+    """
     database = Connector.bundled(spark, folder, "database")
     public = database.source.query("SELECT DISTINCT privilege resource_id FROM dba_sys_privs WHERE grantee = 'PUBLIC'")
     to_open_accounts = GrantMapping(
@@ -157,7 +175,10 @@ def grants_every_resource(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grants_union(spark: SparkSession, folder: str) -> DataFrame:
-    """The roles held by database accounts followed by those held by other roles, with repeats."""
+    """The roles held by database accounts followed by those held by other roles, with repeats.
+
+    Each of the two grant queries has its own mappings and principal type.
+    """
     database = Connector.bundled(spark, folder, "database")
     (by_users,) = database.app.resource_types["role"].grants
     nested = database.source.query("SELECT * FROM dba_role_privs WHERE grantee IN (SELECT role_name FROM dba_roles)")

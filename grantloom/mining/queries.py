@@ -32,7 +32,10 @@ def identical_access_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_access_peer(spark: SparkSession, folder: str, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
-    """For each account that has one, a colleague with nearly the same roles, to compare it against."""
+    """For each account that has one, a colleague with nearly the same roles, to compare it against.
+
+    ``similarity`` is the share of the two accounts' roles that both hold, and is at least ``threshold``.
+    """
     return one_similar_set(materialize(_role_sets(spark, folder)), threshold).selectExpr(
         "set_id AS username", "size AS role_count", "other_id AS peer_username", "similarity"
     )
@@ -41,7 +44,10 @@ def nearest_access_peer(spark: SparkSession, folder: str, threshold: Fraction =
 def similar_roles(
     spark: SparkSession, folder: str, threshold: Fraction = Fraction(4, 5), min_holders: int = 5
 ) -> DataFrame:
-    """The pairs of listed roles that nearly the same accounts hold, as candidates for merging."""
+    """The pairs of listed roles that nearly the same accounts hold, as candidates for merging.
+
+    ``similarity`` is the share of the two roles' holders who hold both. The search is exact.
+    """
     held = read_role_holdings(spark, folder).selectExpr("granted_role AS set_id", "username AS element")
     listed = lookup_join(held, read_table(spark, folder, "dba_roles").toDF("set_id"), "set_id", "left_semi")
     return similar_pairs(materialize(listed), threshold, min_holders).selectExpr(
@@ -52,7 +58,11 @@ def similar_roles(
 def role_bundles(
     spark: SparkSession, folder: str, min_share: Fraction = Fraction(1, 50), min_holders: int = 10
 ) -> DataFrame:
-    """The largest sets of two or more roles that many accounts hold together, as candidates for business roles."""
+    """The largest sets of two or more roles that many accounts hold together, as candidates for business roles.
+
+    A set is listed if at least ``min_holders`` and ``min_share`` of all accounts hold it, and no larger set has the
+    same holders.
+    """
     accounts = read_table(spark, folder, "dba_users").count()
     closed = closed_itemsets(materialize(_role_sets(spark, folder)), max(min_holders, math.ceil(accounts * min_share)))
     return closed.where("size(elements) >= 2").selectExpr(
@@ -64,7 +74,10 @@ def role_bundles(
 
 
 def compact_role_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each holding with its proposed business role. Saves ``bundle_roles`` and ``user_bundles`` in ``output``."""
+    """Each holding with its proposed business role. Saves ``bundle_roles`` and ``user_bundles`` in ``output``.
+
+    Assigning the bundles gives everyone exactly the roles that they have today, with far fewer assignments.
+    """
     placed = propose_bundles(read_role_holdings(spark, folder))
     store = TableStore(spark, output or scratch_folder(spark, "role-model"))
     tables = {"bundle_roles": ("bundle_id", "granted_role"), "user_bundles": ("username", "bundle_id")}

@@ -51,14 +51,20 @@ def _provision(
 
 
 def route_requests(spark: SparkSession, folder: str, rules: list[Rule] | None = None) -> DataFrame:
-    """Each request's rule, by default among those of all bundled systems, or the reason why it must be rejected."""
+    """Each request's rule, by default among those of all bundled systems, or the reason why it must be rejected.
+
+    Nothing is executed, so this shows what a change of rules would let through.
+    """
     requests = unique_requests(read_table(spark, folder, "access_requests"), *_ROUTED_COLUMNS)
     routed = route(requests, _rules(*SYSTEM_TABLES) if rules is None else rules)
     return routed.select("request_id", *ENTITLEMENT_PARTS, "rule_name", "reason")
 
 
 def bind_request_vars(spark: SparkSession, folder: str) -> DataFrame:
-    """The values that each content-site and application request binds to its statements, before any check."""
+    """The values that each content-site and application request binds to its statements, before any check.
+
+    There is one row per statement and placeholder, which is what to look at when a rule misbehaves.
+    """
     rules = _rules("cms", "app")
     requests = unique_requests(requests_for(spark, folder, "cms", "app"), *_ROUTED_COLUMNS)
     return list_bound_values(bind_variables(route(requests, rules), rules), rules)
@@ -67,7 +73,10 @@ def bind_request_vars(spark: SparkSession, folder: str) -> DataFrame:
 def statement_table(
     spark: SparkSession, folder: str, output: str | None = None, rules: list[Rule] | None = None
 ) -> DataFrame:
-    """The GRANT and REVOKE statements of the database requests. Refused requests are saved with their reason."""
+    """The GRANT and REVOKE statements of the database requests. Refused requests are saved with their reason.
+
+    They can be read over before they are run. Revoking the admin option takes two: a REVOKE, then a plain GRANT.
+    """
     rules = _rules("database") if rules is None else rules
     requests = requests_for(spark, folder, "database")
     prepared = materialize(prepare(unique_requests(requests), rules))
@@ -77,7 +86,10 @@ def statement_table(
 
 
 def provision_app_access(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The application's access table after its requests. A revoke that would delete several rows is rejected."""
+    """The application's access table after its requests. A revoke that would delete several rows is rejected.
+
+    A grant adds a ``basic`` row even if the user has one. A revoke deletes the user's only row, whatever its level.
+    """
     return _provision(spark, folder, output, "app").read("user_access")
 
 
@@ -87,7 +99,11 @@ def provision_catalog_access(spark: SparkSession, folder: str, output: str | Non
 
 
 def provision_cms_roles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The content site's capability rows after its requests, each with its old ID or the request that wrote it."""
+    """The content site's capability rows after its requests, each with its old ID or the request that wrote it.
+
+    A grant replaces the user's row by one that holds just the granted role, and a revoke deletes it. A user with
+    several such rows cannot be changed, because a step may affect only one.
+    """
     store = _provision(spark, folder, output, "cms")
     insertions = store.read(insertions_table("wp_usermeta"))
     rows = capability_rows(store.read("wp_usermeta")).join(insertions, "umeta_id", "left")
@@ -95,18 +111,30 @@ def provision_cms_roles(spark: SparkSession, folder: str, output: str | None = N
 
 
 def provision_database_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Who holds which role and privilege after the database requests. Revoking admin keeps plain membership."""
+    """Who holds which role and privilege after the database requests. Revoking admin keeps plain membership.
+
+    A plain grant never takes the admin option away, and revoking the option from someone who holds nothing is
+    rejected. Names with characters that are unsafe in a GRANT statement are refused.
+    """
     return stored_database_holdings(_provision(spark, folder, output, "database"))
 
 
 def provision_database_outcomes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The ledger of the database requests: whether each was applied, and the access held before and after it."""
+    """The ledger of the database requests: whether each was applied, and the access held before and after it.
+
+    A state is ``none``, ``member`` or ``admin``, and null for an invalid request. This is the trail that auditors
+    follow.
+    """
     outcomes = _provision(spark, folder, output, "database").read(OUTCOMES)
     return outcomes.select("request_id", "status", "reason", "state_before", "state_after")
 
 
 def provision_without_transaction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The outcomes of the content site's requests when nothing is rolled back, which shows those left half done."""
+    """The outcomes of the content site's requests when nothing is rolled back, which shows those left half done.
+
+    A delete that meets several rows fails its request but keeps its effect, so the user is left with no role. Such
+    requests are ``partial`` and need a person's attention.
+    """
     rules = []
     for rule in _rules("cms"):
         loose = {name: replace(action, transaction=False) for name, action in rule.provisioning.actions().items()}
@@ -116,7 +144,11 @@ def provision_without_transaction(spark: SparkSession, folder: str, output: str
 
 
 def provision_then_sync_diff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The database grants that appear or disappear between a sync before the requests and one after them."""
+    """The database grants that appear or disappear between a sync before the requests and one after them.
+
+    This shows what the requests really did to the synced view. Requests that cancel out, or that concern unlisted
+    accounts or roles, leave no row.
+    """
     cycle = run_cycle(
         bundled_mapping("database"),
         folder_source(spark, folder, *SYSTEM_TABLES["database"]),
@@ -128,7 +160,10 @@ def provision_then_sync_diff(spark: SparkSession, folder: str, output: str | Non
 
 
 def offboarding_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Revokes of the direct database access of people who have left, saved as requests ready for provisioning."""
+    """Revokes of the direct database access of people who have left, saved as requests ready for provisioning.
+
+    Someone has left when every application account with their login is disabled or deleted.
+    """
     tables = read_tables(spark, folder, "app_users", "dba_users", "dba_role_privs", "dba_sys_privs")
     held = direct_holdings(tables["dba_role_privs"], tables["dba_sys_privs"])
     plan = plan_offboarding(tables["app_users"], tables["dba_users"], held)
@@ -139,5 +174,8 @@ def offboarding_requests(spark: SparkSession, folder: str, output: str | None =
 
 
 def reconcile_access_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The grants and revokes that would make application access follow the users' status."""
+    """The grants and revokes that would make application access follow the users' status.
+
+    Enabled users should have basic access, and everyone else, including deleted users, none.
+    """
     return plan_reconciliation(read_table(spark, folder, "app_users"), read_table(spark, folder, "user_access"))

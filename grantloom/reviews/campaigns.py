@@ -41,7 +41,10 @@ def access_review_worklist(spark: SparkSession, folder: str, output: str | None
 
 
 def entitlement_holder_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each database entitlement's holders, how many of them are closed accounts, and the latest login among them."""
+    """Each database entitlement's holders, how many of them are closed accounts, and the latest login among them.
+
+    Entitlements that nobody holds are listed with zeros, as candidates for removal.
+    """
     key = ["resource_type", "resource_id", "entitlement_key"]
     roles = read_table(spark, folder, "dba_roles").selectExpr("'role' AS resource_type", "role_name AS resource_id")
     privileges = read_table(spark, folder, "system_privilege_map").selectExpr("'privilege'", "privilege_name")
@@ -62,7 +65,10 @@ def entitlement_holder_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dormant_admins(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 1, 1), min_idle_days: int = 90
 ) -> DataFrame:
-    """The open accounts with admin rights that had not logged in for ``min_idle_days`` at the time ``as_of``."""
+    """The open accounts with admin rights that had not logged in for ``min_idle_days`` at the time ``as_of``.
+
+    An account that has never logged in is idle since its creation. Such accounts are easy to misuse unnoticed.
+    """
     idle = f"(TIMESTAMP_NTZ '{as_of.isoformat()}' - coalesce(last_login, created)) div INTERVAL 1 DAY"
     dormant = (
         read_table(spark, folder, "dba_users")
@@ -95,7 +101,10 @@ def top_privileged_accounts(spark: SparkSession, folder: str, per_department: in
 
 
 def access_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Owned accounts and their role holdings by department and job, with subtotals for each and a grand total."""
+    """Owned accounts and their role holdings by department and job, with subtotals for each and a grand total.
+
+    ``grouped_by`` names the level of a row, which tells a subtotal from the accounts whose owner has no department.
+    """
     owned = read_accounts_with_owners(spark, folder).where("employee_id IS NOT NULL")
     owned = owned.select("username", "department_id", "job_id")
     # Counting at the finest level first keeps the cube from multiplying the holdings themselves.

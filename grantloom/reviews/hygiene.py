@@ -12,7 +12,11 @@ from grantloom.storage.scratch import materialize
 
 
 def hidden_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """The content-site roles that users hold but the sync misses, because it reads only an array's first key."""
+    """The content-site roles that users hold but the sync misses, because it reads only an array's first key.
+
+    ``synced_role`` is the user's first role, and ``role_is_synced`` says whether the sync knows the hidden role at
+    all.
+    """
     users = read_table(spark, folder, "wp_users").selectExpr("id AS user_id")
     rows = lookup_join(capability_rows(read_table(spark, folder, "wp_usermeta")), users, "user_id", "left_semi")
     held = materialize(
@@ -28,7 +32,10 @@ def hidden_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
-    """The principals and resources that access rows name but that do not exist, with the number of such rows."""
+    """The principals and resources that access rows name but that do not exist, with the number of such rows.
+
+    The sync either drops such rows or passes them on unchecked. ``PUBLIC`` counts as a grantee that exists.
+    """
 
     def values(table: str, column: str) -> DataFrame:
         return read_table(spark, folder, table).selectExpr(f"{column} AS value")
@@ -52,7 +59,11 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts in any system that belong to no current employee, and whether they still carry access."""
+    """The accounts in any system that belong to no current employee, and whether they still carry access.
+
+    An account is owned if its email, or for the database its name, matches an employee's, ignoring case and outer
+    spaces. Orphans that carry access are the first to close.
+    """
     employees = read_table(spark, folder, "employees")
     emails = employees.select(comparable("email").alias("contact")).distinct()
     mailboxes = employees.select(mailbox(comparable("email")).alias("contact")).distinct()

@@ -16,7 +16,10 @@ def role_prevalence(accounts: DataFrame, holdings: DataFrame, group: str) -> Dat
 
 
 def peer_outlier_grants(spark: SparkSession, folder: str, max_percent: int = 5) -> DataFrame:
-    """The roles that an account holds although at most ``max_percent`` of its department does."""
+    """The roles that an account holds although at most ``max_percent`` of its department does.
+
+    These are often left over from an earlier job. A department needs enough accounts for one holder to be that rare.
+    """
     accounts = read_accounts_with_owners(spark, folder).select("username", "department_id").dropna()
     held = role_holdings(accounts, read_table(spark, folder, "dba_role_privs"))
     rare = role_prevalence(accounts, held, "department_id").where(f"100 * holders <= {max_percent} * accounts")
@@ -26,7 +29,10 @@ def peer_outlier_grants(spark: SparkSession, folder: str, max_percent: int = 5)
 
 
 def job_baseline_gaps(spark: SparkSession, folder: str, min_percent: int = 80) -> DataFrame:
-    """The roles that an open account lacks although at least ``min_percent`` of those in its job hold them."""
+    """The roles that an open account lacks although at least ``min_percent`` of those in its job hold them.
+
+    Such gaps point at incomplete onboarding, and the baselines at what to grant automatically.
+    """
     accounts = read_accounts_with_owners(spark, folder).where("account_status = 'OPEN' AND employee_id IS NOT NULL")
     accounts = accounts.select("username", "job_id")
     held = role_holdings(accounts, read_table(spark, folder, "dba_role_privs"))

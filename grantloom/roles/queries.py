@@ -14,14 +14,20 @@ def _graph(spark: SparkSession, folder: str) -> RoleGraph:
 
 
 def role_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """Every other name that each listed role includes, at any depth, with the fewest grants that lead to it."""
+    """Every other name that each listed role includes, at any depth, with the fewest grants that lead to it.
+
+    Circles are followed, but a role is never paired with itself.
+    """
     roles = read_table(spark, folder, "dba_roles")
     paths = shortest_paths(nesting_edges(read_table(spark, folder, "dba_role_privs"), also_from=roles))
     return lookup_join(paths.selectExpr("source AS role_name", "target AS included_role", "depth"), roles, "role_name")
 
 
 def role_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    """The listed roles that include one another in a circle, each with its group's first name and size."""
+    """The listed roles that include one another in a circle, each with its group's first name and size.
+
+    Roles in a circle all give the same access, which is rarely what was meant.
+    """
     roles = read_table(spark, folder, "dba_roles")
     edges = read_table(spark, folder, "dba_role_privs").selectExpr("grantee AS source", "granted_role AS target")
     for end in ("source", "target"):
@@ -32,27 +38,42 @@ def role_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def effective_privileges(spark: SparkSession, folder: str) -> DataFrame:
-    """Every privilege that each account really has, directly or through nested roles."""
+    """Every privilege that each account really has, directly or through nested roles.
+
+    ``depth`` is 0 for the account's own grant. ``can_grant`` says that some source has it with the admin option.
+    """
     return _graph(spark, folder).effective_privileges(read_table(spark, folder, "dba_sys_privs"))
 
 
 def inherited_role_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """A shortest chain of roles that explains each role that an account holds only by inheritance."""
+    """A shortest chain of roles that explains each role that an account holds only by inheritance.
+
+    The chain starts at the direct role that would have to be revoked, and ends with the inherited one.
+    """
     return _graph(spark, folder).inherited_paths()
 
 
 def redundant_role_grants(spark: SparkSession, folder: str) -> DataFrame:
-    """The direct role grants that an account also inherits, and could therefore do without."""
+    """The direct role grants that an account also inherits, and could therefore do without.
+
+    ``has_admin`` warns that revoking would lose the admin option. Two roles that include each other both appear.
+    """
     return _graph(spark, folder).redundant_grants()
 
 
 def duty_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that can both submit and approve for one team, directly or through nested roles."""
+    """The accounts that can both submit and approve for one team, directly or through nested roles.
+
+    The two duties are the roles ``TEAM_SUBMIT`` and ``TEAM_APPROVE``, which no one person should have together.
+    """
     return _graph(spark, folder).duty_conflicts()
 
 
 def revocation_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """For every possible role revoke, how many roles and privileges the account would really lose."""
+    """For every possible role revoke, how many roles and privileges the account would really lose.
+
+    Both numbers are 0 if the account still inherits the role, so that revoking it alone achieves nothing.
+    """
     return _graph(spark, folder).revocation_impact(read_table(spark, folder, "dba_sys_privs"))
 
 

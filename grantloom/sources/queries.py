@@ -34,7 +34,10 @@ def scan_parameterized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_sort(spark: SparkSession, folder: str) -> DataFrame:
-    """The privilege rows of listed database accounts, numbered in one total order."""
+    """The privilege rows of listed database accounts, numbered in one total order.
+
+    The order is by account, privilege and admin option, so that two exports can be compared line by line.
+    """
     order = ["username", "privilege", "admin_option"]
     privileges = read_table(spark, folder, "dba_sys_privs").withColumnRenamed("grantee", "username")
     of_accounts = lookup_join(privileges, read_table(spark, folder, "dba_users"), "username", "left_semi")
@@ -43,13 +46,19 @@ def source_sort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_offset(spark: SparkSession, folder: str) -> DataFrame:
-    """All content-site users, cut into offset pages of the default size."""
+    """All content-site users, cut into offset pages of the default size.
+
+    Each row has the token that fetches its page and the token of the next, for a client that takes a page at a time.
+    """
     users = read_table(spark, folder, "wp_users").selectExpr("id AS user_id", "user_login AS username")
     return cut_into_pages(users, "user_id", Strategy.OFFSET)
 
 
 def page_keyset(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
-    """All active application users, cut into cursor pages."""
+    """All active application users, cut into cursor pages.
+
+    A page's token is the last ID of the page before, so it stays valid when earlier users come or go.
+    """
     users = read_table(spark, folder, "app_users").where("status = 'active'").select("id", "username")
     return cut_into_pages(users, "id", Strategy.CURSOR, size)
 
@@ -57,7 +66,10 @@ def page_keyset(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
 def page_bounds(
     spark: SparkSession, folder: str, sizes: tuple[int, ...] = (-1, 0, 10, 1000, 1001), cursor: str = "M"
 ) -> DataFrame:
-    """The page of database accounts after ``cursor`` for each requested size, with the size that was served."""
+    """The page of database accounts after ``cursor`` for each requested size, with the size that was served.
+
+    A size of 0 means the default, and one outside the allowed range is moved to its nearest end.
+    """
     accounts = read_table(spark, folder, "dba_users").select("username")
     return union_all(
         fetch_page(accounts, "username", Strategy.CURSOR, size, cursor).selectExpr(

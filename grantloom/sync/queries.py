@@ -21,19 +21,30 @@ def _sync_bundled(spark: SparkSession, folder: str, output: str | None, *names:
 
 
 def sync_cms_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync the content site, and list its users, roles, entitlements and grants."""
+    """Sync the content site, and list its users, roles, entitlements and grants.
+
+    A user's role is the first key, in sort order, of their serialized capability row. Rows that are null or malformed
+    go to the snapshot's quarantine table.
+    """
     objects = _sync_bundled(spark, folder, output, "cms").objects()
     return objects.select("record_kind", "object_id", "display_name", "description")
 
 
 def sync_database_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync the database catalog, and list its accounts, roles and privileges with their entitlements and grants."""
+    """Sync the database catalog, and list its accounts, roles and privileges with their entitlements and grants.
+
+    Each role and privilege offers ``assigned`` and ``admin``. Only direct holdings of listed accounts become grants;
+    ``roles.queries`` follows nested roles.
+    """
     objects = _sync_bundled(spark, folder, output, "database").objects()
     return objects.select("record_kind", "object_id", "display_name", "status", "status_details", "purpose")
 
 
 def sync_app_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync the in-house application, and list each active user with their entitlement and any grant of it."""
+    """Sync the in-house application, and list each active user with their entitlement and any grant of it.
+
+    A user holds the entitlement of their own account if any of their access rows has the level ``basic``.
+    """
     snapshot = _sync_bundled(spark, folder, output, "app")
     users = snapshot.read("resources").selectExpr(
         "resource_id",
@@ -51,7 +62,10 @@ def sync_app_snapshot(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def sync_hr_directory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync the staff directory, and list each employee as a user with login, email and profile."""
+    """Sync the staff directory, and list each employee as a user with login, email and profile.
+
+    The directory grants nothing, but having it in the snapshot lets other systems' accounts be traced to people.
+    """
     users = _sync_bundled(spark, folder, output, "hr").read("resources")
     profile = (f"profile['{key}'] AS {key}" for key in ("hire_date", "manager_id", "department_id", "job_id"))
     named = ("resource_id", "display_name", "description", "login", _PRIMARY_EMAIL)
@@ -59,14 +73,20 @@ def sync_hr_directory(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def sync_all_systems(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync four systems into one snapshot, and list its resource types with their traits and sizes."""
+    """Sync four systems into one snapshot, and list its resource types with their traits and sizes.
+
+    Entitlements and grants count under the type of their resource. A type without resources is listed with zeros.
+    """
     return _sync_bundled(spark, folder, output, "cms", "database", "app", "hr").inventory()
 
 
 def sync_custom_mapping(
     spark: SparkSession, folder: str, output: str | None = None, mapping_file: str | None = None
 ) -> DataFrame:
-    """Sync the identity tables by any mapping file, by default the catalog's, and list every saved object."""
+    """Sync the identity tables by any mapping file, by default the catalog's, and list every saved object.
+
+    This is ``sync`` with a mapping read from a file. The ``sync`` command does the same for any folder or database.
+    """
     app = load_mapping(mapping_file) if mapping_file else bundled_mapping("catalog")
     connector = Connector(app, folder_source(spark, folder, *SCHEMAS))
     return (
@@ -82,7 +102,11 @@ def unresolved_grants(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def sync_resume_after_stop(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sync the database catalog in two sittings, the second knowing only what the first saved, and list its grants."""
+    """Sync the database catalog in two sittings, the second knowing only what the first saved, and list its grants.
+
+    The first sitting stops before its last unit of work, as a job does that runs out of time. The result equals that
+    of an uninterrupted sync.
+    """
     output = output or scratch_folder(spark, "snapshot")
     first_sitting = SyncRun([Connector.bundled(spark, folder, "database")], output)
     first_sitting.advance(len(first_sitting.pending()) - 1)
@@ -91,7 +115,11 @@ def sync_resume_after_stop(spark: SparkSession, folder: str, output: str | None
 
 
 def sync_incremental_cursor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Catch up with the content site's attribute rows in two loads, and list the stored role grants."""
+    """Catch up with the content site's attribute rows in two loads, and list the stored role grants.
+
+    Each load reads only the rows beyond the saved ``umeta_id``. A grant records the first and last row behind it, and
+    how many there are.
+    """
     output = output or scratch_folder(spark, "grants")
     source = TableSource(spark, read_tables(spark, folder, *SYSTEM_TABLES["cms"]))
     halfway = source.tables["wp_usermeta"].agg(F.percentile_approx("umeta_id", 0.5)).first()[0]

@@ -24,7 +24,7 @@ from grantloom.sources import duckdb_sql as sources_sql
 from grantloom.sources import queries as sources
 from grantloom.sync import duckdb_sql as sync_sql
 from grantloom.sync import queries as sync
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 EXPECTED = {
     functions.normalize_names: functions_sql.NORMALIZE_NAMES,
@@ -104,11 +104,18 @@ EXPECTED = {
 def results(request, spark, tables):
     """Starts the selected queries a few at a time, since none keeps the machine busy on tables this small."""
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+
+    def run(query):
+        result = query(spark, tables)
+        return result.toArrow(), physical_plan(result)
+
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(lambda run: run(spark, tables).toArrow(), query) for query in selected}
+    yield {query: pool.submit(run, query) for query in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(results, duck, query):
-    assert_matches_sql(results[query].result(), duck, EXPECTED[query])
+    found, plan = results[query].result()
+    assert_matches_sql(found, duck, EXPECTED[query])
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]

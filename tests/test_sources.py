@@ -29,6 +29,7 @@ def test_parameters_ignore_case_and_can_be_names(source):
 
 
 def test_values_are_never_read_as_sql(source):
+    # The injection attempts here and below are made up for the tests.
     assert source.query("SELECT * FROM people WHERE name = :name", {"name": "x' OR '1'='1"}).isEmpty()
 
 

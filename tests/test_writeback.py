@@ -49,6 +49,7 @@ def test_requests_run_in_order_and_only_once(spark, target):
         request(2, "revoke", "1", "user:1:access"),
         request(3, "revoke", "2", "user:2:access"),
         request(4, "revoke", "3", "user:3:access"),
+        # A made-up injection attempt.
         request(5, "grant", "1 OR 1=1", "user:1:access"),
     ]
     for _ in range(2):
