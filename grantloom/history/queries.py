@@ -8,7 +8,7 @@ from grantloom.history.grant_store import ROLE_GRANTS, merge_requests, start_gra
 from grantloom.history.periods import access_changes, access_periods, daily_growth, duty_overlaps
 from grantloom.sources.tables import read_table
 from grantloom.storage.scratch import scratch_folder
-from grantloom.storage.store import TableStore
+from grantloom.storage.store import TableStore, save_table
 
 
 def _database_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,14 +16,12 @@ def _database_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grant_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every period in which a principal held an entitlement, saved as a history table.
+    """Every period in which a principal held an entitlement, saved as the table ``periods``.
 
     A grant opens a period unless one is open, and a revoke closes it. The table answers who had what at any time.
     """
-    store = TableStore(spark, output or scratch_folder(spark, "history"))
-    periods = store.replace("periods", access_periods(access_changes(read_table(spark, folder, "access_requests"))))
-    store.commit()
-    return periods
+    periods = access_periods(access_changes(read_table(spark, folder, "access_requests")))
+    return save_table(periods, output or scratch_folder(spark, "history"), "periods")
 
 
 def daily_access_growth(spark: SparkSession, folder: str) -> DataFrame:

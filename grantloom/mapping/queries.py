@@ -16,7 +16,8 @@ from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.plans.spec import GrantMapping, ResourceMapping, Trait
 from grantloom.sources.tables import folder_source, read_table
-from grantloom.storage.scratch import materialize, scratch_folder, write_table
+from grantloom.storage.scratch import materialize, scratch_folder
+from grantloom.storage.store import save_table
 
 DEPARTMENTS_QUERY = """
     SELECT department_id, count(*) AS headcount, count(DISTINCT manager_id) AS managers, min(hire_date) AS first_hire
@@ -131,10 +132,13 @@ def static_entitlements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dynamic_entitlements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One entitlement per live permission row of each app. Rows with an unreadable flag go to ``output``."""
+    """One entitlement per permission row of each app that is not retired.
+
+    Rows whose ``retired`` is no flag are saved as the table ``quarantine`` in ``output``.
+    """
     catalog = Connector.bundled(spark, folder, "catalog")
     query = catalog.app.resource_types["app"].entitlements
-    write_table(catalog.quarantine(), output or scratch_folder(spark, "quarantine"))
+    save_table(catalog.quarantine(), output or scratch_folder(spark, "entitlements"), "quarantine")
     entitlements = map_entitlements(
         catalog.rows(query),
         catalog.resources("app"),

@@ -19,7 +19,7 @@ from grantloom.provisioning.statements import list_bound_values, list_statements
 from grantloom.roles.holdings import direct_holdings
 from grantloom.sources.tables import SYSTEM_TABLES, folder_source, read_table, read_tables
 from grantloom.storage.scratch import materialize, scratch_folder, write_table
-from grantloom.storage.store import TableStore
+from grantloom.storage.store import TableStore, save_table
 from grantloom.sync.snapshot import grant_changes
 
 _ROUTED_COLUMNS = ("target_system", "action", "principal_type", "principal_id", "entitlement_id")
@@ -73,7 +73,7 @@ def bind_request_vars(spark: SparkSession, folder: str) -> DataFrame:
 def statement_table(
     spark: SparkSession, folder: str, output: str | None = None, rules: list[Rule] | None = None
 ) -> DataFrame:
-    """The GRANT and REVOKE statements of the database requests. Refused requests are saved with their reason.
+    """The GRANT and REVOKE statements of the database requests. The others are saved as ``refused``, with a reason.
 
     They can be read over before they are run. Revoking the admin option takes two: a REVOKE, then a plain GRANT.
     """
@@ -81,7 +81,7 @@ def statement_table(
     requests = requests_for(spark, folder, "database")
     prepared = materialize(prepare(unique_requests(requests), rules))
     refused = prepared.where("reason IS NOT NULL").select(*requests.columns, "reason")
-    write_table(refused, output or scratch_folder(spark, "refused"))
+    save_table(refused, output or scratch_folder(spark, "statements"), "refused")
     return list_statements(prepared, rules)
 
 
@@ -162,7 +162,8 @@ def provision_then_sync_diff(spark: SparkSession, folder: str, output: str | Non
 def offboarding_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Revokes of the direct database access of people who have left, saved as requests ready for provisioning.
 
-    Someone has left when every application account with their login is disabled or deleted.
+    Someone has left when every application account with their login is disabled or deleted. ``output`` is a new
+    folder of plain Parquet files, so it can lie in a stream's inbox.
     """
     tables = read_tables(spark, folder, "app_users", "dba_users", "dba_role_privs", "dba_sys_privs")
     held = direct_holdings(tables["dba_role_privs"], tables["dba_sys_privs"])

@@ -12,7 +12,7 @@ from grantloom.operators.ordered import top_per_key
 from grantloom.roles.holdings import direct_holdings, read_role_holdings, role_holdings
 from grantloom.sources.tables import read_table, read_tables
 from grantloom.storage.scratch import scratch_folder
-from grantloom.storage.store import TableStore
+from grantloom.storage.store import save_table
 
 
 def _direct_holdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +34,8 @@ def access_review_worklist(spark: SparkSession, folder: str, output: str | None
         "username", "granted_role", "is_admin", "account_status = 'OPEN' AS account_open", "employee_id", "reviewer_id"
     )
     order = ("reviewer_id", "username", "granted_role")
-    store = TableStore(spark, output or scratch_folder(spark, "campaign"))
-    worklist = store.replace("worklist", items.repartitionByRange(*order).sortWithinPartitions(*order))
-    store.commit()
-    return worklist
+    worklist = items.repartitionByRange(*order).sortWithinPartitions(*order)
+    return save_table(worklist, output or scratch_folder(spark, "campaign"), "worklist")
 
 
 def entitlement_holder_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantloom.sources.sql import Name
 
@@ -50,11 +51,11 @@ class JdbcSource:
         """
         sql = sql.strip().removesuffix(";")
         if split_on is None:
-            return self._read(sql)
+            return self._read_with_local_times(sql)
         key = Name(split_on).text
         ends = [None, *self._borders(sql, key), None]
         ranges = [_range_predicate(key, low, high) for low, high in pairwise(ends)]
-        return self._read(sql, [*ranges, f"{key} IS NULL"]).coalesce(self.database.max_connections)
+        return self._read_with_local_times(sql, [*ranges, f"{key} IS NULL"]).coalesce(self.database.max_connections)
 
     def _borders(self, sql: str, key: str) -> list[str]:
         """Keys at equal distances, as SQL literals. The database sorts them, since its collation decides ranges."""
@@ -73,17 +74,28 @@ class JdbcSource:
         borders = self._read(f"SELECT place, split_key FROM ({ranked}) ranked WHERE place > 1 AND {remainder} = 0")
         return list(dict.fromkeys(sql_literal(value, self.database.kind) for _, value in sorted(borders.collect())))
 
-    def _read(self, sql: str, predicates: list[str] | None = None) -> DataFrame:
+    def _read(self, sql: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         database = self.database
-        settings = {"user": database.user, "password": database.password}
-        properties = {
-            "fetchsize": "10000",
-            "preferTimestampNTZ": "true",
-            **{name: value for name, value in settings.items() if value is not None},
-            **database.options,
-        }
+        settings = {"fetchsize": "10000", "user": database.user, "password": database.password}
+        properties = {name: value for name, value in settings.items() if value is not None} | database.options | options
         return self.spark.read.jdbc(database.url, f"({sql}\n) query_rows", predicates=predicates, properties=properties)
 
+    def _read_with_local_times(self, sql: str, predicates: list[str] | None = None) -> DataFrame:
+        """Read rows so that times without a zone keep their value.
+
+        JDBC takes such a time to be in the JVM's zone, and for most vendors Spark's own conversion leaves it shifted.
+        """
+        zoneless = self._read(sql, preferTimestampNTZ="true").dtypes
+        rows = self._read(sql, predicates, preferTimestampNTZ="false")
+        jvm_zone = self.spark._jvm.java.util.TimeZone.getDefault().getID()
+        in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros(`{}`)"
+        restored = {
+            name: F.convert_timezone(F.lit("UTC"), F.lit(jvm_zone), F.expr(in_utc.format(name)))
+            for name, data_type in rows.dtypes
+            if data_type == "timestamp" and (name, "timestamp_ntz") in zoneless
+        }
+        return rows.withColumns(restored)
+
 
 def sql_literal(value: object, kind: str) -> str:
     """A key as a literal in the dialect of the given kind of database."""

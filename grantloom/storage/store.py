@@ -141,3 +141,11 @@ class TableStore:
             beyond *= 2
         known = beyond // 2
         return known + bisect_left(range(known + 1, beyond), True, key=is_missing)
+
+
+def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make ``rows`` the table ``name`` of the store in ``folder``, in a version of its own. Returns them as saved."""
+    store = TableStore(rows.sparkSession, folder)
+    saved = store.replace(name, rows)
+    store.commit()
+    return saved

@@ -103,6 +103,27 @@ def test_no_nested_loop_is_planned(teams, members, skip_if):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_the_bundled_mappings_fill_traits_and_templates(spark, tables):
+    def shapes(name):
+        graph = Connector.bundled(spark, tables, name).graph()
+        resources = graph.resources.selectExpr("resource_type", "trait", "login IS NOT NULL", "map_keys(profile)")
+        offered = graph.entitlements.selectExpr("entitlement_key", "slug", "description <> ''", "grantable_to")
+        return rows(resources.distinct()), rows(offered.distinct())
+
+    assert shapes("app") == (
+        [("user", "user", False, ["department", "joined_date", "full_name"])],
+        [("access", "access", True, ["user"])],
+    )
+    assert shapes("database") == (
+        [
+            ("privilege", None, False, None),
+            ("role", "role", False, ["role_name"]),
+            ("user", "user", True, ["username", "user_id", "created_at", "last_login"]),
+        ],
+        [("admin", "admin", True, ["user"]), ("assigned", "assigned", True, ["user"])],
+    )
+
+
 def test_all_mappings_of_a_query_share_one_scan(spark, tables):
     database = Connector.bundled(spark, tables, "database")
     assert physical_plan(database.grants("role", database.resources("role"))).count("FileScan parquet [grantee") == 1

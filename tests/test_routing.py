@@ -5,6 +5,7 @@ from grantloom.plans.rules import Action, Provisioning, Rule, Statement
 from grantloom.provisioning import queries
 from grantloom.provisioning.routing import prepare, route
 from grantloom.provisioning.statements import list_statements
+from grantloom.storage.store import TableStore
 from tests.support import column, frame, request, rows
 
 
@@ -54,7 +55,7 @@ def test_unsafe_names_never_reach_a_statement(spark):
 
 
 def test_every_database_request_has_statements_or_is_set_aside(spark, tables, tmp_path):
-    accepted = set(column(queries.statement_table(spark, tables, str(tmp_path / "refused")), "request_id"))
-    refused = column(spark.read.parquet(str(tmp_path / "refused")).where("reason IS NOT NULL"), "request_id")
+    accepted = set(column(queries.statement_table(spark, tables, str(tmp_path)), "request_id"))
+    refused = column(TableStore(spark, tmp_path).read("refused").where("reason IS NOT NULL"), "request_id")
     delivered = set(column(queries.requests_for(spark, tables, "database"), "request_id"))
     assert sorted([*accepted, *refused]) == sorted(delivered)

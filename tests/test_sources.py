@@ -67,6 +67,20 @@ def test_the_database_runs_the_query_in_its_own_dialect(spark, database_url):
     assert rows(first) == [(-(2**63),)]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "Europe/Berlin"])
+def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database_url, zone):
+    times = ["1500-03-01 00:00:00", "2024-10-27 02:30:00.000001"]
+    values = ", ".join(f"TIMESTAMP('{time}')" for time in times)
+    time_zones = spark._jvm.java.util.TimeZone
+    usual = time_zones.getDefault()
+    time_zones.setDefault(time_zones.getTimeZone(zone))
+    try:
+        read = JdbcSource(spark, Database(url=database_url)).query(f'SELECT * FROM (VALUES {values}) AS t("moment")')
+        assert (read.dtypes, column(read, "string(moment)")) == ([("moment", "timestamp_ntz")], times)
+    finally:
+        time_zones.setDefault(usual)
+
+
 @pytest.mark.parametrize("key", ["id", "name"])
 def test_ranges_hold_every_row_once_within_the_connection_limit(spark, database_url, key):
     source = JdbcSource(spark, Database(url=database_url, max_connections=3, rows_per_range=5))
