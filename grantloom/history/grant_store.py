@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import split_entitlement_id
+from grantloom.operators.frames import with_computed_once
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
@@ -25,7 +26,7 @@ def merge_requests(requests: DataFrame, folder: str) -> None:
 
     A request replaces a stored row only if it is newer, so batches may come late, out of order or twice.
     """
-    counted = requests.withColumns(split_entitlement_id("entitlement_id")).where(
+    counted = with_computed_once(requests, split_entitlement_id("entitlement_id")).where(
         """action IN ('grant', 'revoke') AND principal_id <> ''
            AND resource_type = 'role' AND entitlement_key = 'assigned'"""
     )

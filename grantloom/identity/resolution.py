@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import comparable
+from grantloom.operators.frames import with_each_element
 from grantloom.operators.graphs import connected_components
 from grantloom.operators.joins import lookup_join
 from grantloom.storage.scratch import materialize
@@ -31,7 +32,7 @@ def resolve_identities(accounts: DataFrame, max_sharing: int = 10) -> DataFrame:
 
     An identifier that more than ``max_sharing`` accounts have, such as a team mailbox, identifies nobody.
     """
-    uses = materialize(accounts.select("account_key", F.explode("identifiers").alias("identifier")).dropna())
+    uses = materialize(with_each_element(accounts, "identifier", F.col("identifiers")).drop("identifiers"))
     shared = uses.groupBy("identifier").agg(F.min("account_key").alias("target"), F.count("*").alias("sharing"))
     # Linking each account to the identifier's first account joins them all, with one edge each.
     links = lookup_join(uses, shared.where(f"sharing BETWEEN 2 AND {max_sharing}"), "identifier")

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from grantloom.functions.coercion import Expressions, as_text
 from grantloom.functions.helpers import register_helpers
-from grantloom.operators.frames import union_all
+from grantloom.operators.frames import union_all, with_each_element
 from grantloom.operators.joins import lookup_join, pair_with_each
 from grantloom.plans.spec import DynamicEntitlement, GrantMapping, Match, ResourceMapping
 
@@ -64,9 +64,7 @@ def _apply_mappings(
     expressions = Expressions(pairs)
     kept = [expressions.not_skipped(mapping.skip_if) for mapping in mappings]
     results = F.array(*(F.when(keep, fields(expressions, m)) for keep, m in zip(kept, mappings, strict=True)))
-    with_results = pairs.where(reduce(or_, kept)).withColumn("_results", results)
-    exploded = with_results.withColumn("mapped", F.explode("_results"))
-    return exploded.where("mapped IS NOT NULL").drop("_results")
+    return with_each_element(pairs.where(reduce(or_, kept)), "mapped", results)
 
 
 def _join_on_match(rows: DataFrame, context: DataFrame, match: Match) -> DataFrame:
@@ -86,7 +84,7 @@ def _with_match_key(side: DataFrame, expression: str, list_column: str) -> DataF
         return side.where(value.isNotNull()).withColumn("_match_key", as_text(value, data_type))
     texts = F.transform(F.array_compact(list_column), lambda element: as_text(element, data_type.elementType))
     listed = side.withColumn(list_column, value).withColumn(list_column, F.array_distinct(texts))
-    return listed.withColumn("_match_key", F.explode(list_column))
+    return with_each_element(listed, "_match_key", F.col(list_column))
 
 
 def _join_on_skip(rows: DataFrame, context: DataFrame, skip_if: str | None) -> DataFrame:

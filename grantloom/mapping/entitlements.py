@@ -10,7 +10,7 @@ from grantloom.functions.coercion import Expressions
 from grantloom.functions.identifiers import entitlement_id
 from grantloom.mapping import schemas
 from grantloom.mapping.context import map_rows_on_resources, resource_context
-from grantloom.operators.frames import constant, constant_table
+from grantloom.operators.frames import constant, constant_table, with_each_element
 from grantloom.plans.spec import DynamicEntitlement, Match, StaticEntitlement
 
 
@@ -23,7 +23,7 @@ def expand_templates(
     context = resource_context(resources)
     expressions = Expressions(context)
     offered = F.array(*(_fields(expressions, template, known_types) for template in templates))
-    return _as_entitlements(context.withColumn("offered", offered).withColumn("mapped", F.explode("offered")))
+    return _as_entitlements(with_each_element(context, "mapped", offered))
 
 
 def map_entitlements(

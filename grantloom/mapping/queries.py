@@ -174,7 +174,8 @@ def grants_every_resource(spark: SparkSession, folder: str) -> DataFrame:
         principal_type="user", principal_id="username", entitlement_key="'assigned'", skip_if="account_status <> 'OPEN'"
     )
     privileges = database.resources("privilege").join(public, "resource_id", "left_semi")
-    grants = map_grants(read_table(spark, folder, "dba_users"), privileges, [to_open_accounts])
+    accounts = database.source.query("SELECT username, account_status FROM dba_users")
+    grants = map_grants(accounts, privileges, [to_open_accounts])
     return grants.select("resource_id", "principal_id", "grant_id")
 
 

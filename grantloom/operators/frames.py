@@ -32,6 +32,15 @@ def constant_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str,
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
 
 
+def with_each_element(rows: DataFrame, name: str, elements: Column) -> DataFrame:
+    """One row per non-null element of a list, which is added as the column ``name``.
+
+    Before a plain ``explode`` the optimizer would build the list once more, as early as it can, to see if it is empty.
+    """
+    listed = rows.withColumn("_elements", elements)
+    return listed.withColumn(name, F.explode_outer("_elements")).drop("_elements").where(F.isnotnull(name))
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns that are costly to compute.
 

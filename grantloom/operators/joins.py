@@ -36,7 +36,8 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     row_blocks = math.ceil(shuffle_partitions(rows.sparkSession) / other_blocks)
 
     def place(side: DataFrame, own: str, own_count: int, opposite: str, opposite_count: int) -> DataFrame:
-        placed = side.selectExpr("*", f"pmod(hash(string(struct(*))), {own_count}) AS {own}")
+        hashable = [f"`{name}`" for name, data_type in side.dtypes if "map<" not in data_type]
+        placed = side.selectExpr("*", f"pmod(hash({', '.join(hashable) or 0}), {own_count}) AS {own}")
         return placed.selectExpr("*", f"explode(sequence(0, {opposite_count - 1})) AS {opposite}")
 
     left = place(rows, "_row_block", row_blocks, "_other_block", other_blocks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.helpers import register_helpers
 from grantloom.functions.identifiers import ENTITLEMENT_PARTS, split_entitlement_id
-from grantloom.operators.frames import first_case
+from grantloom.operators.frames import first_case, with_computed_once
 from grantloom.plans.rules import Action, Rule
 from grantloom.storage.scratch import materialize
 
@@ -66,7 +66,7 @@ def route(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "no_principal": F.expr("coalesce(principal_id, '') = ''"),
     }
     return (
-        requests.withColumns(parts)
+        with_computed_once(requests, parts)
         .withColumn("rule_no", rule_no)
         .withColumn("rule_name", F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), "rule_no"))
         .withColumn("reason", first_case((holds, reason) for reason, holds in reasons.items()))

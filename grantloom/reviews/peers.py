@@ -7,6 +7,7 @@ from grantloom.identity.owners import read_accounts_with_owners
 from grantloom.operators.joins import lookup_join
 from grantloom.roles.holdings import role_holdings
 from grantloom.sources.tables import read_table
+from grantloom.storage.scratch import materialize
 
 
 def role_prevalence(accounts: DataFrame, holdings: DataFrame, group: str) -> DataFrame:
@@ -20,7 +21,7 @@ def peer_outlier_grants(spark: SparkSession, folder: str, max_percent: int = 5)
 
     These are often left over from an earlier job. A department needs enough accounts for one holder to be that rare.
     """
-    accounts = read_accounts_with_owners(spark, folder).select("username", "department_id").dropna()
+    accounts = materialize(read_accounts_with_owners(spark, folder).select("username", "department_id").dropna())
     held = role_holdings(accounts, read_table(spark, folder, "dba_role_privs"))
     rare = role_prevalence(accounts, held, "department_id").where(f"100 * holders <= {max_percent} * accounts")
     return lookup_join(held, rare, ["department_id", "granted_role"]).selectExpr(
@@ -33,8 +34,8 @@ def job_baseline_gaps(spark: SparkSession, folder: str, min_percent: int = 80) -
 
     Such gaps point at incomplete onboarding, and the baselines at what to grant automatically.
     """
-    accounts = read_accounts_with_owners(spark, folder).where("account_status = 'OPEN' AND employee_id IS NOT NULL")
-    accounts = accounts.select("username", "job_id")
+    staffed = read_accounts_with_owners(spark, folder).where("account_status = 'OPEN' AND employee_id IS NOT NULL")
+    accounts = materialize(staffed.select("username", "job_id"))
     held = role_holdings(accounts, read_table(spark, folder, "dba_role_privs"))
     baseline = role_prevalence(accounts, held, "job_id").where(f"100 * holders >= {min_percent} * accounts")
     # Most accounts hold each baseline role, so there are hardly more expected holdings than actual ones.

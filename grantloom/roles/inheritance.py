@@ -18,13 +18,10 @@ from grantloom.storage.scratch import materialize
 _DUTY_ROLE = r"(?s)\A(.+)_(SUBMIT|APPROVE)\z"
 
 
-def nesting_edges(role_privs: DataFrame, also_from: DataFrame | None = None) -> DataFrame:
-    """The grants to names that are themselves granted to someone, or are in the one column of ``also_from``."""
+def edges_from(names: DataFrame, role_privs: DataFrame) -> DataFrame:
+    """The grants to the names in the one column of ``names``, as edges from grantee to role."""
     edges = role_privs.selectExpr("grantee AS source", "granted_role AS target")
-    passable = edges.selectExpr("target AS source")
-    if also_from is not None:
-        passable = passable.union(also_from)
-    return lookup_join(edges, passable.distinct(), "source", "left_semi")
+    return lookup_join(edges, names.toDF("source"), "source", "left_semi")
 
 
 class RoleGraph:
@@ -35,15 +32,23 @@ class RoleGraph:
         self._role_privs = role_privs
         self._direct = role_holdings(accounts.select("username"), role_privs)
 
+    @cached_property
+    def _granted(self) -> DataFrame:
+        """The names that are granted to anyone. Only these can lie inside a path."""
+        return materialize(self._role_privs.select("granted_role").distinct())
+
+    @cached_property
+    def _nesting(self) -> DataFrame:
+        return edges_from(self._granted, self._role_privs)
+
     @cached_property
     def _paths(self) -> DataFrame:
-        return shortest_paths(nesting_edges(self._role_privs))
+        return shortest_paths(self._nesting)
 
     @cached_property
     def _included(self) -> DataFrame:
         """Each granted role with every ``name`` that comes with it, itself too, and its ``depth`` from a holder."""
-        granted = self._role_privs.select("granted_role").distinct()
-        itself = granted.selectExpr("granted_role", "granted_role AS name", "1 AS depth")
+        itself = self._granted.selectExpr("granted_role", "granted_role AS name", "1 AS depth")
         return itself.union(self._paths.selectExpr("source", "target", "depth + 1"))
 
     def effective_privileges(self, sys_privs: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ class RoleGraph:
 
     def inherited_paths(self) -> DataFrame:
         """For each role that an account holds only through others, its depth and one shortest chain."""
-        routes = shortest_paths(nesting_edges(self._role_privs), with_routes=True).selectExpr(
+        routes = shortest_paths(self._nesting, with_routes=True).selectExpr(
             "source AS granted_role",
             "target AS inherited_role",
             "struct(depth + 1 AS depth, concat_ws(' > ', source, route) AS role_chain) AS chain",
@@ -143,7 +148,7 @@ class RoleGraph:
             return privileges.distinct().union(names.selectExpr(*via, "true", "name"))
 
         # A path may lead back through an account that is itself granted to others, and so through the revoked grant.
-        granted = self._role_privs.selectExpr("granted_role AS username").distinct()
+        granted = self._granted.toDF("username")
         plain, passable = (lookup_join(holdings, granted, "username", how) for how in ("left_anti", "left_semi"))
         support = [
             lookup_join(plain, with_privileges(self._included, "granted_role"), "granted_role"),
@@ -166,7 +171,7 @@ class RoleGraph:
         """Each ``name`` that a holding leads to, in a private copy of the graph from which its holder is left out."""
         holdings = holdings.where("granted_role <> username")
         reached = lookup_join(holdings, self._included, "granted_role").selectExpr("username", "name AS source")
-        private = lookup_join(reached.distinct(), nesting_edges(self._role_privs).distinct(), "source")
+        private = lookup_join(reached.distinct(), self._nesting.distinct(), "source")
         paths = shortest_paths(
             private.where("username NOT IN (source, target)").selectExpr(
                 "struct(username, source AS name) AS source", "struct(username, target AS name) AS target"

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from grantloom.operators.graphs import cycle_members, shortest_paths
 from grantloom.operators.joins import lookup_join
-from grantloom.roles.inheritance import RoleGraph, nesting_edges
+from grantloom.roles.inheritance import RoleGraph, edges_from
 from grantloom.sources.tables import read_table
+from grantloom.storage.scratch import materialize
 
 
 def _graph(spark: SparkSession, folder: str) -> RoleGraph:
@@ -18,8 +19,9 @@ def role_closure(spark: SparkSession, folder: str) -> DataFrame:
 
     Circles are followed, but a role is never paired with itself.
     """
-    roles = read_table(spark, folder, "dba_roles")
-    paths = shortest_paths(nesting_edges(read_table(spark, folder, "dba_role_privs"), also_from=roles))
+    roles, role_privs = read_table(spark, folder, "dba_roles"), read_table(spark, folder, "dba_role_privs")
+    listed_or_granted = materialize(roles.union(role_privs.select("granted_role")).distinct())
+    paths = shortest_paths(edges_from(listed_or_granted, role_privs))
     return lookup_join(paths.selectExpr("source AS role_name", "target AS included_role", "depth"), roles, "role_name")
 
 
@@ -29,10 +31,8 @@ def role_cycles(spark: SparkSession, folder: str) -> DataFrame:
     Roles in a circle all give the same access, which is rarely what was meant.
     """
     roles = read_table(spark, folder, "dba_roles")
-    edges = read_table(spark, folder, "dba_role_privs").selectExpr("grantee AS source", "granted_role AS target")
-    for end in ("source", "target"):
-        edges = lookup_join(edges, roles.toDF(end), end, "left_semi")
-    members = cycle_members(edges)
+    edges = edges_from(roles, read_table(spark, folder, "dba_role_privs"))
+    members = cycle_members(lookup_join(edges, roles.toDF("target"), "target", "left_semi"))
     groups = members.groupBy("component").agg(F.min("node").alias("cycle_id"), F.count("*").alias("cycle_size"))
     return lookup_join(members, groups, "component").selectExpr("node AS role_name", "cycle_id", "cycle_size")
 

@@ -79,6 +79,12 @@ def test_a_skipped_row_cannot_make_a_field_fail(teams, members):
     assert rows(offered, "entitlement_id") == [("team:a/b:0",), ("team:a:any",), ("team:a:any",)]
 
 
+def test_a_row_that_matches_no_resource_cannot_make_a_field_fail(spark, teams):
+    listed = frame(spark, "who string, team string", [("07", "a"), ("not a number", "gone")])
+    grants = map_grants(listed, teams, [replace(MEMBER, principal_id="int(who)")], spec.Match(row="team"))
+    assert rows(grants, "principal_id") == [("7",)]
+
+
 @pytest.mark.parametrize(
     ("match", "skip_if", "expected"),
     [
