@@ -19,7 +19,10 @@ def decode_sql(serialized: str, *, strict: bool) -> str:
     """The distinct top-level string keys, sorted. Null or malformed input gives null, or an error if ``strict``."""
     # Nearly all values list plain names. Those are read by a pattern and confirmed by packing them again.
     guess = """regexp_extract_all(whole, ':"([^"]*)";b:1;', 1)"""
-    readings = [_let("guess", guess, f"if({_pack('guess')} = whole, guess, NULL)"), _checked_keys("whole")]
+    readings = [
+        _let("guess", guess, f"if({_pack('guess')} = whole, guess, NULL)"),
+        f"if(startswith(whole, 'a:'), {_checked_keys('whole')}, NULL)",
+    ]
     if strict:
         readings.append("raise_error(concat('malformed PHP array: ', coalesce(whole, 'NULL')))")
     return _let("whole", serialized, f"sort_array(array_distinct(coalesce({', '.join(readings)})))")

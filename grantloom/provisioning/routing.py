@@ -1,6 +1,6 @@
 """Finding each request's rule, computing the rule's variables, and refusing what must not run."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -104,7 +104,12 @@ def screen(bound: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             matches = F.expr(f"string({column}.`{name}`)").rlike(rf"\A(?:{pattern})\z")
             failures.append((chosen & ~matches.eqNullSafe(True), f"bad_value:{name}"))
         failures += [(chosen & F.isnull(f"{column}.`{n}`"), f"bad_value:{n}") for n in rule.provisioning.key.values()]
-    return bound.withColumn("reason", F.coalesce("reason", first_case(failures)))
+    return reject(bound, failures)
+
+
+def reject(routed: DataFrame, failures: Iterable[tuple[Column, str]]) -> DataFrame:
+    """Give each request that is still accepted the reason of the first failure whose condition holds for it."""
+    return routed.withColumn("reason", F.coalesce("reason", first_case(failures)))
 
 
 def prepare(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -112,9 +117,8 @@ def prepare(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return screen(bind_variables(route(requests, rules), rules), rules)
 
 
-def prepare_for_execution(requests: DataFrame, rules: Sequence[Rule], order: Sequence[str]) -> DataFrame:
-    """Prepare requests once for several readers, keeping only what it takes to run them in ``order``."""
-    prepared = prepare(requests, rules)
+def ready_to_run(prepared: DataFrame, rules: Sequence[Rule], order: Sequence[str]) -> DataFrame:
+    """Compute prepared requests once for several readers, keeping only what it takes to run them in ``order``."""
     needed = {"request_id", "action", "rule_no", "reason", *order, *map(variables_column, range(len(rules)))}
     return materialize(prepared.select([name for name in prepared.columns if name in needed]))
 

@@ -5,7 +5,7 @@ Each action is therefore compiled to a transition between key states, and all re
 ``run_machine``, which spreads even a single busy key over the whole cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from grantloom.operators.joins import lookup_join
 from grantloom.plans.rules import MappingError, Rule, Target
 from grantloom.provisioning.effects import Effect, effect_of, key_states
 from grantloom.provisioning.requests import REQUEST_ORDER
-from grantloom.provisioning.routing import RuleAction, prepare_for_execution, refusals, rule_actions
+from grantloom.provisioning.routing import RuleAction, prepare, ready_to_run, refusals, reject, rule_actions
 from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
@@ -73,7 +73,8 @@ def apply_requests(
         cases.setdefault(case.rule.provisioning.table, []).append(case)
     folds = [_TableFold(tables[name], (targets or {}).get(name, Target()), cases[name]) for name in cases]
 
-    prepared = prepare_for_execution(requests, rules, order)
+    fitting = reject(prepare(requests, rules), (misfit for fold in folds for misfit in fold.misfits()))
+    prepared = ready_to_run(fitting, rules, order)
     results = concurrently(requests.sparkSession, (partial(fold.run, prepared, order) for fold in folds))
     changes = {name: change for name, (change, _) in zip(cases, results, strict=True)}
     return Applied(changes, union_all([refusals(prepared), *(outcomes for _, outcomes in results)]))
@@ -99,6 +100,15 @@ class _TableFold:
             if unknown := written - (set(table.columns) - key):
                 raise MappingError(f"{case.rule.name} writes unknown or key columns: {sorted(unknown)}")
 
+    def misfits(self) -> Iterator[tuple[Column, str]]:
+        """When a value does not convert to its column's type, which must fail that request and not the whole job."""
+        for case in self._cases:
+            for assigned in (case.rule.provisioning.key, *(step.values for step in case.action.steps)):
+                for column, name in assigned.items():
+                    value = case.variable(name)
+                    is_lost = value.isNotNull() & value.try_cast(self._table.schema[column].dataType).isNull()
+                    yield case.applies() & is_lost, f"bad_value:{name}"
+
     def run(self, prepared: DataFrame, order: Sequence[str]) -> tuple[TableChange, DataFrame]:
         """The table's change and the outcomes of the requests that reach it."""
         events = self._events(prepared, order)

@@ -11,7 +11,7 @@ from grantloom.operators.frames import first_case
 from grantloom.plans.rules import MappingError, Rule
 from grantloom.provisioning.execution import OUTCOME_SCHEMA, Script, ensure_ledger, execute_requests
 from grantloom.provisioning.requests import REQUEST_ORDER, unique_requests
-from grantloom.provisioning.routing import RuleAction, prepare_for_execution, refusals, rule_actions, variables_column
+from grantloom.provisioning.routing import RuleAction, prepare, ready_to_run, refusals, rule_actions, variables_column
 from grantloom.provisioning.statements import statement_texts
 from grantloom.sources.dbapi import SqlTarget
 from grantloom.storage.scratch import materialize
@@ -38,7 +38,7 @@ def write_back(
         )
         for case in cases
     ]
-    prepared = prepare_for_execution(unique_requests(requests), rules, order)
+    prepared = ready_to_run(prepare(unique_requests(requests), rules), rules, order)
     lanes = (
         prepared.where("reason IS NULL")
         .withColumn("lane", first_case((case.applies(), _lane(case)) for case in cases))

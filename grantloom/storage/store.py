@@ -46,25 +46,14 @@ class TableStore:
         with self._lock:
             return sorted(name for name in self._tables if name.startswith(prefix))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now; later changes do not affect the returned frame."""
-        if name not in self:
-            raise KeyError(f"{self.folder} has no table {name!r}")
-        table = self._tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        parts = list(enumerate(table["parts"]))
-
-        def scan(path: str, part_no: int, as_name: str) -> DataFrame:
-            rows = reader.parquet(f"{self.folder}/{path}")
-            return rows.select("*", F.struct(*table["key"]).alias("_key"), F.lit(part_no).alias(as_name))
-
-        removals = [scan(part["removes"], number, "_removed_by") for number, part in parts if "removes" in part]
-        if not removals:
-            return reader.parquet(*(f"{self.folder}/{part['rows']}" for _, part in parts))
-        removed = union_all(removals).groupBy("_key").agg(F.max("_removed_by").alias("_removed_by"))
-        written = union_all(scan(part["rows"], number, "_written_by") for number, part in parts)
-        current = lookup_join(written, removed, "_key", "left").where("_written_by >= coalesce(_removed_by, 0)")
-        return current.drop("_key", "_written_by", "_removed_by")
+    def read(self, *names: str) -> DataFrame:
+        """The rows of a table, or of several with equal columns. Later changes do not affect the returned frame."""
+        if missing := [name for name in names if name not in self]:
+            raise KeyError(f"{self.folder} has no table {missing[0]!r}")
+        tables = [self._tables[name] for name in names]
+        if any("key" in table for table in tables):
+            return union_all(map(self._after_upserts, tables))
+        return self._scan(tables[0], *(part["rows"] for table in tables for part in table["parts"]))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
@@ -76,12 +65,13 @@ class TableStore:
         """Add ``rows`` to the table, creating it if need be. Returns them as written."""
         if name not in self:
             return self.replace(name, rows)
+        self._check_columns(name, rows)
         path, written = self._write(name, rows)
         parts = [*self._tables[name]["parts"], {"rows": path, "generation": 0}]
         generation = 0
         while [part.get("generation") for part in parts[-COMPACT_AFTER:]] == [generation] * COMPACT_AFTER:
-            paths = (f"{self.folder}/{part['rows']}" for part in parts[-COMPACT_AFTER:])
-            path, _ = self._write(name, self.spark.read.schema(written.schema).parquet(*paths))
+            merged = self._scan(self._tables[name], *(part["rows"] for part in parts[-COMPACT_AFTER:]))
+            path, _ = self._write(name, merged)
             generation += 1
             parts[-COMPACT_AFTER:] = [{"rows": path, "generation": generation}]
         self._set(name, {**self._tables[name], "parts": parts})
@@ -95,6 +85,7 @@ class TableStore:
         if name not in self:
             self.replace(name, rows)
             return
+        self._check_columns(name, rows)
         path, _ = self._write(name, rows)
         removes = path if removing is None else self._write(name, removing.select(*key))[0]
         parts = [*self._tables[name]["parts"], {"rows": path, "removes": removes}]
@@ -119,6 +110,34 @@ class TableStore:
             files.publish_json(self.spark, self._version_file(self.version + 1), content)
             self.version += 1
 
+    def folders_in_use(self) -> set[str]:
+        """The data folders that this version reads. All others serve only earlier versions, and may be cleared away."""
+        parts = (part for table in self._tables.values() for part in table["parts"])
+        return {f"{self.folder}/{part[kind]}" for part in parts for kind in ("rows", "removes") if kind in part}
+
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self._tables[name]["schema"])}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"the table {name!r} has the columns {stored}, not {dict(rows.dtypes)}")
+
+    def _scan(self, table: dict, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(*(f"{self.folder}/{path}" for path in paths))
+
+    def _after_upserts(self, table: dict) -> DataFrame:
+        """A row is current unless a later part removes its key."""
+
+        def numbered(kind: str) -> DataFrame:
+            key = F.struct(*table["key"]).alias("_key")
+            parts = ((number, part[kind]) for number, part in enumerate(table["parts"]) if kind in part)
+            return union_all(self._scan(table, path).select("*", key, F.lit(n).alias("_part")) for n, path in parts)
+
+        if "key" not in table:
+            return self._scan(table, *(part["rows"] for part in table["parts"]))
+        removed = numbered("removes").groupBy("_key").agg(F.max("_part").alias("_removed_by"))
+        current = lookup_join(numbered("rows"), removed, "_key", "left").where("_part >= coalesce(_removed_by, 0)")
+        return current.drop("_key", "_part", "_removed_by")
+
     def _set(self, name: str, table: dict) -> None:
         with self._lock:
             self._tables[name] = table

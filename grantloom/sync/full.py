@@ -1,6 +1,7 @@
 """The full sync: everything that some systems hold, saved as a snapshot that replaces their previous one."""
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -39,6 +40,11 @@ class Unit(NamedTuple):
         """Whether the unit is built from the saved resources of its type."""
         return self.table in ("entitlements", "grants")
 
+    @property
+    def resources(self) -> "Unit":
+        """The unit that holds the resources of this one's type."""
+        return self._replace(table="resources")
+
 
 class SyncRun:
     """A sync of ``connectors`` into ``folder`` that saves its progress after each unit of work.
@@ -55,16 +61,7 @@ class SyncRun:
         self._strict = strict
         self._store = TableStore(self._spark, folder)
         self._units = sorted(self._list_units(), key=lambda unit: (unit.needs_resources, unit.table))
-
-        independent = [unit for unit in self._units if not unit.needs_resources]
-        planned = concurrently(self._spark, (partial(self._plan, unit) for unit in independent))
-        self._plans = dict(zip(independent, planned, strict=True))
-        checks = (
-            partial(self._plan, unit, self._plans[unit._replace(table="resources")])
-            for unit in self._units
-            if unit.needs_resources
-        )
-        concurrently(self._spark, checks)
+        self._plans = self._plan_all()
         self._keep_or_forget_progress(resume)
 
     def pending(self) -> list[Unit]:
@@ -75,9 +72,10 @@ class SyncRun:
         """Save the next ``max_units`` units, or all. Readers go on seeing the previous snapshot."""
         if self._strict:
             self._refuse_bad_rows()
-        chosen = self.pending()[:max_units]
-        for dependent in (False, True):
-            concurrently(self._spark, (partial(self._save, u) for u in chosen if u.needs_resources == dependent))
+        by_type = defaultdict(list)
+        for unit in self.pending()[:max_units]:
+            by_type[unit.app_name, unit.type_id].append(unit)
+        concurrently(self._spark, (partial(self._save_type, units) for units in by_type.values()))
 
     def finish(self) -> Snapshot:
         """Save the remaining units, then replace these apps' data in the snapshot in one step."""
@@ -97,6 +95,15 @@ class SyncRun:
                 units += [Unit(table, app_name, type_id) for table in ("resources", "entitlements", "grants")]
         return units
 
+    def _plan_all(self) -> dict[Unit, DataFrame]:
+        """Build every unit's DataFrame, which fails if an expression does not fit its source."""
+        plans: dict[Unit, DataFrame] = {}
+        for dependent in (False, True):
+            units = [unit for unit in self._units if unit.needs_resources == dependent]
+            jobs = [partial(self._plan, unit, plans.get(unit.resources)) for unit in units]
+            plans.update(zip(units, concurrently(self._spark, jobs), strict=True))
+        return plans
+
     def _plan(self, unit: Unit, resources: DataFrame | None = None) -> DataFrame:
         connector = self._connectors[unit.app_name]
         match unit.table:
@@ -111,9 +118,14 @@ class SyncRun:
             case _:
                 return connector.grants(unit.type_id, resources)
 
+    def _save_type(self, units: list[Unit]) -> None:
+        """Types do not wait for each other; within one, entitlements and grants wait for its resources."""
+        for dependent in (False, True):
+            concurrently(self._spark, (partial(self._save, u) for u in units if u.needs_resources == dependent))
+
     def _save(self, unit: Unit) -> None:
         if unit.needs_resources:
-            rows = self._plan(unit, self._store.read(_STAGED + unit._replace(table="resources").name))
+            rows = self._plan(unit, self._store.read(_STAGED + unit.resources.name))
         else:
             rows = self._plans[unit]
         self._store.replace(_STAGED + unit.name, rows.select(F.lit(unit.app_name).alias("app_name"), "*"))

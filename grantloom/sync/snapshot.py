@@ -42,7 +42,7 @@ class Snapshot:
         ]
         if not names:
             return constant_table(self._store.spark, f"app_name string, {TABLE_SCHEMAS[table]}")
-        rows = union_all(map(self._store.read, names))
+        rows = self._store.read(*names)
         return rows.where(F.col("resource_type") == resource_type) if resource_type else rows
 
     def objects(self) -> DataFrame:

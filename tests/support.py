@@ -17,25 +17,25 @@ START = datetime(2025, 1, 1)
 
 
 @cache
-def _arrow_schema(schema):
-    return to_arrow_schema(StructType.fromDDL(schema))
+def _columns(schema):
+    return StructType.fromDDL(SCHEMAS.get(schema, schema))
 
 
 def arrow_table(schema, rows):
-    """An Arrow table from tuples, which may leave out trailing nulls."""
-    fields = _arrow_schema(schema)
+    """An Arrow table from tuples, which may leave out trailing nulls. ``schema`` is DDL or a table's name."""
+    fields = to_arrow_schema(_columns(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=False)) for row in rows], fields)
 
 
 def frame(spark, schema, rows=()):
-    """A DataFrame from tuples. ``schema`` is DDL, or the name of an identity table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), _columns(schema))
 
 
 def write_tables(folder, **tables):
     """Write identity tables, given as lists of tuples, and return the folder's path."""
     for name, listed in tables.items():
-        pq.write_table(arrow_table(SCHEMAS[name], listed), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, listed), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -8,7 +8,6 @@ import pytest
 
 from grantloom.__main__ import main
 from grantloom.plans.rules import MappingError
-from grantloom.sources.tables import SCHEMAS
 from grantloom.storage.store import TableStore
 from grantloom.sync.snapshot import Snapshot
 from tests.support import arrow_table, request, rows
@@ -46,7 +45,7 @@ def run(spark, tmp_path, monkeypatch):
     (tmp_path / "wiki.toml").write_text(MAPPING)
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("login string, team string", [("ann", "ops")]), tmp_path / "members.parquet")
-    requests = arrow_table(SCHEMAS["access_requests"], [request(1, "grant", "bob", "team:ops:member", system="wiki")])
+    requests = arrow_table("access_requests", [request(1, "grant", "bob", "team:ops:member", system="wiki")])
     pq.write_table(requests, tmp_path / "inbox" / "first.parquet")
     return lambda command: main([word.format(tmp_path) for word in f"{command} --output {{}}/out".split()])
 

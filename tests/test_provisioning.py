@@ -101,6 +101,14 @@ def test_rules_must_fit_their_table(spark, name, schema, message):
         apply_requests(frame(spark, "access_requests"), {name: frame(spark, schema)}, [rule_of("0", [INSERT])])
 
 
+def test_a_value_that_does_not_fit_its_column_fails_only_its_own_request(spark):
+    listed = [request(1, "grant", "1", "t:7:0"), request(2, "grant", "1", "t:x:0"), request(3, "grant", "300", "t:7:0")]
+    table = frame(spark, "who tinyint, note int")
+    applied = apply_requests(frame(spark, "access_requests", listed), {"access": table}, [rule_of("0", [INSERT])])
+    assert rows(applied.outcomes, "request_id", "detail") == [(1, None), (2, "bad_value:note"), (3, "bad_value:who")]
+    assert rows(applied.changes["access"].applied_to(table)) == [(1, 7)]
+
+
 def test_stopped_and_repeated_runs_apply_no_request_twice_and_reuse_no_id(spark, tmp_path, monkeypatch):
     site = bundled_mapping("cms")
     tables = {"wp_usermeta": frame(spark, "wp_usermeta", [(3, 1, "nickname", "ann"), (9, 1, "wp_capabilities", "old")])}

@@ -54,7 +54,7 @@ def test_upserts_replace_and_remove_keys_before_and_after_compaction(spark, tmp_
 
     store.upsert("t", pairs(spark, ("b", 4)), ["key"])
     assert rows(store.read("t")) == in_order([*expected, ("b", 4)])
-    assert len({path.rsplit("/", 1)[0] for path in store.read("t").inputFiles()}) == 1
+    assert len(store.folders_in_use()) == 1
 
 
 def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
@@ -63,7 +63,14 @@ def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
     for value in range(6):
         store.append("t", pairs(spark, ("a", value)))
     assert rows(store.read("t")) == [("a", value) for value in range(6)]
-    assert len({path.rsplit("/", 1)[0] for path in store.read("t").inputFiles()}) == 3
+    assert len(store.folders_in_use()) == 3
+
+
+def test_rows_with_other_columns_are_refused(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.append("t", pairs(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="columns"):
+        store.append("t", frame(spark, "key string, value string"))
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

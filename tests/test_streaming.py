@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from grantloom.plans.loader import bundled_mapping
 from grantloom.provisioning.jobs import OUTCOMES
-from grantloom.sources.tables import SCHEMAS
 from grantloom.storage.store import TableStore
 from grantloom.streaming import detectors, intake, volumes
 from grantloom.streaming.provisioning import provision_stream
@@ -26,7 +25,7 @@ def deliver(spark, tmp_path):
     def run(job, *requests):
         if requests:
             path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
-            pq.write_table(arrow_table(SCHEMAS["access_requests"], requests), path)
+            pq.write_table(arrow_table("access_requests", requests), path)
         drain(job(read_request_stream(spark, str(inbox)), folder=folder))
         return TableStore(spark, folder)
 
