@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.frames import union_all
-from grantloom.operators.graphs import shortest_paths
+from grantloom.operators.graphs import shortest_paths, shortest_routes
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.sketches import distinct_sketch
 from grantloom.roles.holdings import privilege_holdings, role_holdings
@@ -70,13 +70,14 @@ class RoleGraph:
 
     def inherited_paths(self) -> DataFrame:
         """For each role that an account holds only through others, its depth and one shortest chain."""
-        routes = shortest_paths(self._nesting, with_routes=True).selectExpr(
+        direct = materialize(self._direct.select("username", "granted_role"))
+        routes = shortest_routes(self._nesting, direct.select("granted_role").distinct()).selectExpr(
             "source AS granted_role",
             "target AS inherited_role",
             "struct(depth + 1 AS depth, concat_ws(' > ', source, route) AS role_chain) AS chain",
         )
-        inherited = lookup_join(self._direct, routes, "granted_role").where("inherited_role <> username")
-        held = self._direct.selectExpr("username", "granted_role AS inherited_role", "true AS is_direct")
+        inherited = lookup_join(direct, routes, "granted_role").where("inherited_role <> username")
+        held = direct.selectExpr("username", "granted_role AS inherited_role", "true AS is_direct")
         shortest = (
             union_all([inherited.select("username", "inherited_role", "chain"), held])
             .groupBy("username", "inherited_role")

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from grantloom.operators.graphs import connected_components, cycle_members, shortest_paths
+from grantloom.operators.graphs import connected_components, cycle_members, shortest_paths, shortest_routes
 from grantloom.operators.hierarchy import find_roots, sum_over_descendants
 from grantloom.roles import duckdb_sql, queries
 from tests.support import assert_matches_sql, frame, rows
@@ -47,10 +47,18 @@ def graph(spark, edges):
     return frame(spark, "source int, target int", edges)
 
 
-def test_shortest_paths_and_their_routes(spark, edges):
-    paths = rows(shortest_paths(graph(spark, edges), with_routes=True))
-    expected = {(a, b, depth) for a, _ in edges for b, depth in depths_from(a, edges).items() if a != b}
-    assert [path[:3] for path in paths] == sorted(expected)
+def paths_from(sources, edges):
+    return sorted((a, b, depth) for a in sources for b, depth in depths_from(a, edges).items() if a != b)
+
+
+def test_shortest_paths(spark, edges):
+    assert rows(shortest_paths(graph(spark, edges))) == paths_from({source for source, _ in edges}, edges)
+
+
+def test_shortest_routes_from_some_sources(spark, edges):
+    sources = [*range(0, 40, 3), 100, 117, 200, 400]
+    paths = rows(shortest_routes(graph(spark, edges), frame(spark, "node int", zip(sources))))
+    assert [path[:3] for path in paths] == paths_from(sources, edges)
     for source, target, depth, route in paths:
         assert (len(route), route[-1]) == (depth, target) and set(pairwise([source, *route])) <= set(edges)
 
