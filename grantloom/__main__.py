@@ -15,7 +15,6 @@ from grantloom.plans.spec import App
 from grantloom.provisioning.jobs import OUTCOMES, provision
 from grantloom.provisioning.writeback import write_back
 from grantloom.session import build_session
-from grantloom.sources.jdbc import JdbcSource
 from grantloom.sources.tables import SYSTEM_TABLES, parquet_source
 from grantloom.storage.scratch import write_table
 from grantloom.streaming.provisioning import provision_stream
@@ -71,12 +70,7 @@ def _mapping(name: str) -> App:
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save systems' resources, entitlements and grants as a snapshot."""
-    connectors = []
-    for app in map(_mapping, options.mappings):
-        if not (options.tables or app.connect):
-            raise MappingError(f"{app.app_name} has no connect section, so --tables is needed")
-        source = parquet_source(spark, options.tables) if options.tables else JdbcSource(spark, app.connect)
-        connectors.append(Connector(app, source))
+    connectors = [Connector.open(spark, _mapping(name), options.tables) for name in options.mappings]
     run = SyncRun(connectors, options.output, resume=options.resume, strict=options.strict)
     if not options.check:
         run.finish().inventory().show(truncate=False)

@@ -14,9 +14,11 @@ from grantloom.mapping.resources import list_resources
 from grantloom.operators.frames import constant_table, union_all, with_computed_once
 from grantloom.operators.ordered import first_per_key
 from grantloom.plans.loader import bundled_mapping
+from grantloom.plans.rules import MappingError
 from grantloom.plans.spec import App, Query
+from grantloom.sources.jdbc import JdbcSource
 from grantloom.sources.sql import Source
-from grantloom.sources.tables import SYSTEM_TABLES, folder_source
+from grantloom.sources.tables import SYSTEM_TABLES, folder_source, parquet_source
 
 
 class AccessGraph(NamedTuple):
@@ -43,6 +45,13 @@ class Connector:
         """A bundled mapping over its identity tables in ``folder``."""
         return cls(bundled_mapping(name), folder_source(spark, folder, *SYSTEM_TABLES[name]))
 
+    @classmethod
+    def open(cls, spark: SparkSession, app: App, folder: str | None = None) -> "Connector":
+        """A mapping over the Parquet tables in ``folder`` or, without a folder, over the database that it names."""
+        if not (folder or app.connect):
+            raise MappingError(f"{app.app_name} has no connect section, so a folder of tables is needed")
+        return cls(app, parquet_source(spark, folder) if folder else JdbcSource(spark, app.connect))
+
     def graph(self) -> AccessGraph:
         """The data of all types together, for use without saving a snapshot."""
         resources = {type_id: self.resources(type_id) for type_id in self.app.resource_types}

@@ -40,7 +40,7 @@ class TableSource:
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
-        self.tables = {Name(name).text: rows for name, rows in (tables or {}).items()}
+        self.tables = tables or {}
         register_helpers(spark)
 
     def query(
@@ -55,7 +55,7 @@ class TableSource:
         if len(given) < len(parameters or {}):
             raise ValueError("parameter names must differ in more than case")
         words |= {value.text.lower() for value in given.values() if isinstance(value, Name)}
-        tables = {name: rows for name, rows in self.tables.items() if name.lower() in words}
+        tables = {Name(name).text: self.tables[name] for name in self.tables if name.lower() in words}
 
         values = {name: value.text if isinstance(value, Name) else value for name, value in given.items()}
         spellings = re.findall(f":({_WORD})", sql)

@@ -1,5 +1,8 @@
 """The identity tables that the ready-made queries read: one Parquet file or folder each, named after the table."""
 
+from collections.abc import Iterator, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.sources.sql import TableSource
@@ -59,5 +62,24 @@ def folder_source(spark: SparkSession, folder: str, *names: str) -> TableSource:
 
 def parquet_source(spark: SparkSession, folder: str) -> TableSource:
     """A SQL source over every ``NAME.parquet`` in ``folder``, whatever its columns."""
-    names = [name.removesuffix(".parquet") for name in files.list_names(spark, folder) if name.endswith(".parquet")]
-    return TableSource(spark, {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names})
+    return TableSource(spark, _ParquetFolder(spark, folder))
+
+
+class _ParquetFolder(Mapping[str, DataFrame]):
+    """The tables in a folder. Each is opened only when a query names it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        entries = (entry.rpartition(".") for entry in files.list_names(spark, folder))
+        self._names = [name for name, _, suffix in entries if suffix == "parquet" and name.isidentifier()]
+        self._open = cache(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return self._open(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import bundled_mapping, load_mapping
 from grantloom.sources.sql import TableSource
-from grantloom.sources.tables import SCHEMAS, SYSTEM_TABLES, folder_source, read_tables
+from grantloom.sources.tables import SYSTEM_TABLES, read_tables
 from grantloom.storage.scratch import scratch_folder
 from grantloom.storage.store import TableStore
 from grantloom.sync.full import SyncRun, sync
@@ -83,12 +83,12 @@ def sync_all_systems(spark: SparkSession, folder: str, output: str | None = None
 def sync_custom_mapping(
     spark: SparkSession, folder: str, output: str | None = None, mapping_file: str | None = None
 ) -> DataFrame:
-    """Sync the identity tables by any mapping file, by default the catalog's, and list every saved object.
+    """Sync any source by a mapping file, by default the catalog's, and list every saved object.
 
-    This is ``sync`` with a mapping read from a file. The ``sync`` command does the same for any folder or database.
+    The source is the database that the mapping names or, if it names none, the Parquet tables in ``folder``.
     """
     app = load_mapping(mapping_file) if mapping_file else bundled_mapping("catalog")
-    connector = Connector(app, folder_source(spark, folder, *SCHEMAS))
+    connector = Connector.open(spark, app, None if app.connect else folder)
     return (
         sync([connector], output or scratch_folder(spark, "snapshot"))
         .objects()

@@ -58,7 +58,7 @@ def test_sync(spark, run, tmp_path):
 
 
 def test_sync_needs_a_source(run):
-    with pytest.raises(MappingError, match="--tables"):
+    with pytest.raises(MappingError, match="folder of tables"):
         run("sync hr")
 
 

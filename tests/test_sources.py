@@ -104,7 +104,7 @@ def test_a_mapping_syncs_straight_from_a_database(spark, database_url, tmp_path)
     listing = {"sql": "SELECT * FROM people", "split_on": "id", "map": {"id": "id", "display_name": "title_case(name)"}}
     types = {"user": {"name": "User", "listing": listing}}
     app = mapping_from_dict({"connect": {"url": database_url}, "resource_types": types})
-    saved = sync([Connector(app, JdbcSource(spark, app.connect))], str(tmp_path)).read("resources")
+    saved = sync([Connector.open(spark, app)], str(tmp_path)).read("resources")
     expected = sorted((str(number), (name or "").capitalize()) for number, name in PEOPLE)
     assert rows(saved, "resource_id", "display_name") == expected
 
