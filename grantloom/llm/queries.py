@@ -5,10 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.llm.chat import content_part, format_conversations, read_loss_texts, read_turns
 from grantloom.llm.exact_dedup import exact_copy_groups
+from grantloom.llm.html_extraction import extract_main_text
+from grantloom.llm.impact_search import build_index, integer_vector, search
+from grantloom.llm.kneser_ney import fit_ngrams, score_texts
 from grantloom.llm.language_id import fit_languages, identify_languages
 from grantloom.llm.packing import cut_documents, place_pieces
-from grantloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from grantloom.llm.sentence_pieces import round_trip_pieces
 from grantloom.llm.simhash import near_copy_groups
 from grantloom.llm.tables import read_corpus_table
 
@@ -32,11 +36,42 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose ID is a multiple of 20, the 20 others with the highest inner product, in 64ths."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", integer_vector("embedding", 64).alias("vector"))
+    return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format turns of plain ``text``, and digest each conversation and its loss mask as read back from the output.
+
+    A SHA-256 cannot be put together from parts, so this, unlike the formatting, holds a conversation in one row.
+    """
+    segments = format_conversations(turns.withColumn("parts", F.array(content_part("text", text=F.col("text")))))
+    read_back = F.struct(
+        "segment_no",
+        read_turns(F.col("text")).alias("turns"),
+        F.concat_ws("", read_loss_texts(F.col("text"), F.col("loss_spans"))).alias("loss"),
+    )
+    conversations = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("segments"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    whole = conversations.selectExpr("*", "flatten(segments.turns) AS turns", "concat_ws('', segments.loss) AS loss")
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n'))), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def piece_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece tokens, with digests of the IDs and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
-    encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), model)
-    return decode_pieces(encoded, model).selectExpr(
+    docs, model = read_corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_folder)
+    return round_trip_pieces(docs, model).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
@@ -59,7 +94,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and its group under links of at most three bits."""
     groups = near_copy_groups(read_corpus_table(spark, folder, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability and perplexity under a trigram model that has not seen the held-out seventh."""
+    docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", is_held_out(7))
+    model = fit_ngrams(docs.where("NOT held_out"), order=3)
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("bigint"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )

@@ -24,29 +24,35 @@ SPACE_MARK = "▁"
 FENCE = "\U0010fffd"
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add, or replace, the column ``ids``: the piece IDs of the whole text, without begin or end IDs.
+def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """Add, or replace, the column ``ids``: the piece IDs of the whole ``text``, without begin or end IDs.
 
     A null or empty text has no IDs. Every row, repeated or not, is encoded alone, and keeps its other columns.
     """
-    encoder = once_per_worker(docs.sparkSession, model_path, PieceEncoder)
-    return docs.withColumn(ids, text_udf(lambda texts: encoder().encode(texts), "array<int>")(F.col(text)))
+    codec = once_per_worker(docs.sparkSession, model_path, PieceCodec)
+    return docs.withColumn("ids", text_udf(lambda texts: codec().encode(texts), "array<int>")(F.col("text")))
 
 
-def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add, or replace, the column ``text``: what the library decodes the IDs to. Null lists and IDs count as none."""
-    library = once_per_worker(rows.sparkSession, model_path, lambda model: SentencePieceProcessor(model_proto=model))
+def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add, or replace, the column ``decoded``: the text of the ``ids``. Null lists and null IDs count as none."""
+    codec = once_per_worker(rows.sparkSession, model_path, PieceCodec)
+    return rows.withColumn("decoded", F.arrow_udf(lambda ids: codec().decode(ids), "string")(F.col("ids")))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        decode_ids = library().decode
-        present = (item.values.drop_null().to_numpy() if item.is_valid else () for item in lists)
-        return pa.array([decode_ids(listed) if len(listed) else "" for listed in present], pa.string())
 
-    return rows.withColumn(text, F.arrow_udf(decode, "string")(F.col(ids)))
+def round_trip_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one exchange with Python."""
+    codec = once_per_worker(docs.sparkSession, model_path, PieceCodec)
 
+    def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+        ids = codec().encode(texts)
+        return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "decoded"])
 
-class PieceEncoder:
-    """The agenda encoder for one serialized model."""
+    both = text_udf(there_and_back, "ids array<int>, decoded string")(F.col("text"))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+class PieceCodec:
+    """The agenda encoder, and the library's decoder, for one serialized model."""
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -67,6 +73,11 @@ class PieceEncoder:
         normalized = pa.array([self._library.normalize(text) for text in texts.to_pylist()], pa.string())
         return self._cache.encode(split_words(normalized))
 
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of IDs."""
+        present = (listed.values.drop_null().to_numpy() if listed.is_valid else () for listed in ids)
+        return pa.array([self._library.decode(listed) if len(listed) else "" for listed in present], pa.string())
+
     def encode_word(self, word: str) -> list[int]:
         """The IDs of one normalized word. A character that is no piece becomes the IDs of its bytes."""
         encoded = []
