@@ -97,7 +97,8 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .selectExpr("*", f"shiftrightunsigned(fingerprint, part * {BITS // parts}) & {(1 << length) - 1}L AS word")
         .selectExpr("*", f"{syndrome} AS syndrome")
     )
-    flips = words.selectExpr("*", f"explode(sequence(0, {length})) AS flip").where("flip <= (flip ^ syndrome)")
+    tried = words.selectExpr("*", f"explode(sequence(0, {length})) AS flip")
+    flips = tried.where("flip = 0 OR flip < (flip ^ syndrome)")
     anchor = f"shiftleft(bigint(part), {length}) | (word ^ {bit('flip')} ^ {bit('flip ^ syndrome')})"
     return flips.selectExpr("fingerprint", f"{anchor} AS anchor", "flip = 0 AS is_home")
 
