@@ -9,7 +9,7 @@ grow on the way up, and a text with any number of copies is one entry per run.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.llm.tables import keep_documents, whole_text
+from grantloom.llm.tables import keep_documents, whole_text, with_suspects
 from grantloom.operators.joins import lookup_join
 from grantloom.session import shuffle_partitions
 from grantloom.storage.scratch import materialize, materialize_measuring
@@ -25,17 +25,18 @@ def exact_copy_groups(
 
     Of identical texts the smallest ID stays, or with ``keep_largest`` the smallest in reverse order. A round merges
     ``2 ** bits_per_round`` runs. With ``compare_texts``, every copy is finally compared byte by byte with the text
-    that stays; without it no text is shuffled. ``digest`` is the SHA-256 of the text.
+    that stays, for which the texts of copies are shuffled. ``digest`` is the SHA-256 of the text.
 
     A null text is empty. A null ID stays only in a group that has no other. Repeated rows each count, and share
     their verdict. Other columns are ignored, and no rows give no rows.
     """
     signed = docs.select("doc_id", whole_text().alias("text")).withColumns(_signature(F.col("text")))
-    shared = materialize(merge_runs(signed, keep_largest, bits_per_round).where("group_size > 1"))
-    placed = lookup_join(signed, shared, SIGNATURE, "left")
+    signatures = materialize(signed.drop("text"))
+    shared = materialize(merge_runs(signatures, keep_largest, bits_per_round).where("group_size > 1"))
+    placed = lookup_join(signatures, shared, SIGNATURE, "left")
     if compare_texts:
-        with_copied_texts = materialize(placed.withColumn("text", F.expr("if(group_size > 1, text, NULL)")))
-        placed = _verified(with_copied_texts, keep_largest)
+        suspects = with_suspects(signed, "checksum", shared.select("checksum")).where("is_suspect").drop("is_suspect")
+        placed = _verified(placed, materialize(lookup_join(suspects, shared, SIGNATURE)), keep_largest)
     return placed.selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
@@ -81,14 +82,13 @@ def _merged(entries: DataFrame, keys: list[str], keep_largest: bool) -> DataFram
     )
 
 
-def _verified(placed: DataFrame, keep_largest: bool) -> DataFrame:
+def _verified(placed: DataFrame, copies: DataFrame, keep_largest: bool) -> DataFrame:
     """Compare each copy with the text that stays. A group in which any differs is divided by the texts themselves."""
-    copies = placed.where("group_size > 1")
     staying = copies.where("doc_id <=> keep_id").groupBy(*SIGNATURE).agg(F.min("text").alias("kept_text"))
     differing = lookup_join(copies, staying, SIGNATURE).where("text <> kept_text").select(*SIGNATURE).distinct()
     collisions, measured = materialize_measuring(differing, found="count(*)")
     if not measured["found"]:
         return placed
     mixed = lookup_join(copies, collisions, SIGNATURE, "left_semi").drop("keep_id", "group_size")
-    divided = lookup_join(mixed, _merged(_as_entries(mixed), ["text"], keep_largest), "text")
+    divided = lookup_join(mixed, _merged(_as_entries(mixed), ["text"], keep_largest), "text").drop("text")
     return lookup_join(placed, collisions, SIGNATURE, "left_anti").unionByName(divided)

@@ -11,6 +11,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# The most 64-bit words that a broadcast Bloom filter has.
+FILTER_WORDS = 1 << 21
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +30,23 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("checksum"))
 
 
+def with_suspects(rows: DataFrame, checksum: str, checksums: DataFrame) -> DataFrame:
+    """Add ``is_suspect``, which is true at least where the row's checksum is in the one column of ``checksums``.
+
+    A Bloom filter of bounded size decides, so the rows are not shuffled. As it fills up, more others are suspects too.
+    """
+
+    def place(value: str) -> tuple[str, str]:
+        bits = (f"shiftleft(1L, int(shiftrightunsigned({value}, {at}) & 63))" for at in (40, 46, 52))
+        return f"{value} & {FILTER_WORDS - 1}", f"({' | '.join(bits)})"
+
+    word, mask = place("checksum")
+    words = checksums.toDF("checksum").groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    word, mask = place(checksum)
+    joined = rows.join(F.broadcast(words), F.expr(f"_word = {word}"), "left")
+    return joined.withColumn("is_suspect", F.expr(f"_bits & {mask} <=> {mask}")).drop("_word", "_bits")
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document_key`` is in the one column of ``keys``; of repeated rows, one."""
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
