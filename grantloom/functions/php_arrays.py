@@ -8,6 +8,11 @@ Each function takes a SQL expression and returns one.
 
 _INTEGER = r"r'^i:[+-]?[0-9]+;\z'"
 _OTHER_SCALAR = r"r'^(N|b:[01]|d:([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|-?INF|NAN));\z'"
+_DECLARED_SIZE = r"""r'(?<=^s:)[0-9]+(?=:")|(?<=^a:)[0-9]+(?=:\{\z)'"""
+
+# Spark copies a fold's accumulator at every step. Names are therefore gathered per run of 32 pieces, per 32 such
+# runs and so on, and each is copied a bounded number of times.
+_RUN_PIECES = (32_768, 1_024, 32)
 
 
 def encode_sql(names: str) -> str:
@@ -38,45 +43,59 @@ def _pack(names: str) -> str:
     return f"concat('a:', size({names}), ':{{', array_join({pairs}, ''), '}}')"
 
 
-def _bytes_missing(token: str) -> str:
-    """How far a string token falls short of its declared length; null for any other token."""
-    digits = f"""regexp_substr({token}, '(?<=^s:)[0-9]+(?=:")')"""
-    frame = len('s::"";')
-    return f"(bigint(try_cast({digits} AS int)) + length({digits}) + {frame} - octet_length({token}))"
-
+def _pieces(text: str) -> str:
+    """Cut after each semicolon and brace, and say what each piece is if a token starts with it.
 
-def _tokens(text: str) -> str:
-    """Cut after each semicolon and brace, then rejoin the pieces of strings that contain one."""
-    joined = "concat(cut.unfinished, piece)"
-    return f"""aggregate(
-        regexp_extract_all({text}, '[^;{{}}]+[;{{}}]?|[;{{}}]', 0),
-        named_struct('unfinished', '', 'tokens', CAST(array() AS array<string>)),
-        (cut, piece) -> if({_bytes_missing(joined)} > 0,
-            named_struct('unfinished', {joined}, 'tokens', cut.tokens),
-            named_struct('unfinished', '', 'tokens', array_append(cut.tokens, {joined}))),
-        cut -> if(cut.unfinished = '', cut.tokens, NULL))"""
+    ``kind`` is ``s`` for a string, ``a`` for an array, ``i`` for an integer, ``v`` for another value, or ``}``.
+    ``declared`` is the L or N in its head, and ``text_start`` where a string's text begins.
+    """
+    return f"""transform(regexp_extract_all({text}, '[^;{{}}]+[;{{}}]?|[;{{}}]', 0), piece -> named_struct(
+        'size', octet_length(piece),
+        'kind', CASE WHEN piece RLIKE {_OTHER_SCALAR} THEN 'v'
+                     WHEN piece RLIKE '^[sa}}]' OR piece RLIKE {_INTEGER} THEN left(piece, 1) END,
+        'declared', bigint(try_cast(regexp_substr(piece, {_DECLARED_SIZE}) AS int)),
+        'text_start', instr(piece, '"')))"""
+
+
+# Reads the piece ``p`` in the state ``s``. ``at`` is the piece's byte offset and ``next`` that of the next token, so
+# that pieces inside a string are passed over. ``slots`` counts the keys and values that the open array still lacks,
+# and is null once the text is malformed. ``outer`` stacks the same count for the enclosing arrays, innermost first.
+_STEP = """named_struct(
+    'state', if(s.state.at < s.state.next,
+        named_struct('at', s.state.at + p.size, 'next', s.state.next, 'slots', s.state.slots, 'outer', s.state.outer),
+        named_struct(
+            'at', s.state.at + p.size,
+            'next', s.state.at + if(p.kind = 's', p.text_start + p.declared + 2, p.size),
+            'slots', CASE
+                WHEN s.state.slots = 0
+                    THEN if(p.kind = '}', try_cast(substring_index(s.state.outer, ',', 1) AS bigint), NULL)
+                WHEN p.kind = 'i' OR p.kind = 'v' AND s.state.slots % 2 = 1 THEN s.state.slots - 1
+                WHEN p.kind = 'a' AND s.state.slots % 2 = 1 THEN 2 * p.declared
+                WHEN p.kind = 's' THEN if(
+                    substring(given.bytes, try_cast(s.state.at + p.text_start + p.declared + 1 AS int), 2) = X'223B',
+                    s.state.slots - 1, NULL) END,
+            'outer', CASE p.kind WHEN 'a' THEN concat(s.state.slots - 1, ',', s.state.outer)
+                                 WHEN '}' THEN substr(s.state.outer, instr(s.state.outer, ',') + 1)
+                                 ELSE s.state.outer END)),
+    'names', if(s.state.at = s.state.next AND p.kind = 's' AND s.state.slots % 2 = 0 AND s.state.outer = '0,',
+        array_append(s.names, string(substring(given.bytes, int(s.state.at) + p.text_start + 1, int(p.declared)))),
+        s.names))"""
 
 
 def _checked_keys(text: str) -> str:
-    """Match the tokens against the slots that the array headers announce, and keep the top-level string keys.
-
-    The open slots are a string: ``A`` is the outer array, ``K`` one of its keys, ``k`` a nested key, ``v`` a value
-    and ``}`` a closing brace. A token that does not fit the first slot makes the string null.
-    """
-    slot = "left(seen.slots, 1)"
-    is_string = f"""({_bytes_missing("token")} = 0 AND endswith(token, '";'))"""
-    pairs = r"try_cast(regexp_substr(token, r'(?<=^a:)[0-9]+(?=:\{\z)') AS int)"
-    return f"""aggregate(
-        {_tokens(text)},
-        named_struct('slots', 'A', 'names', CAST(array() AS array<string>)),
-        (seen, token) -> named_struct(
-            'slots', concat(CASE
-                WHEN {slot} = '}}' AND token = '}}' THEN ''
-                WHEN {slot} IN ('K', 'k', 'v') AND ({is_string} OR token RLIKE {_INTEGER}) THEN ''
-                WHEN {slot} = 'v' AND token RLIKE {_OTHER_SCALAR} THEN ''
-                WHEN {slot} IN ('A', 'v') AND {pairs} < octet_length({text}) - octet_length(seen.slots)
-                    THEN concat(repeat(if({slot} = 'A', 'Kv', 'kv'), {pairs}), '}}')
-                END, substr(seen.slots, 2)),
-            'names', if({slot} = 'K' AND startswith(token, 's'),
-                array_append(seen.names, regexp_extract(token, r'(?s)^[^"]*"(.*)";\\z', 1)), seen.names)),
-        seen -> if(seen.slots = '', seen.names, NULL))"""
+    """Read the text once from left to right, by byte offset, and keep the top-level string keys."""
+
+    def fold(level: int, first: str, count: str, state: str, finish: str) -> str:
+        start = f"named_struct('state', {state}, 'names', CAST(array() AS array<string>))"
+        if level == len(_RUN_PIECES):
+            return f"aggregate(slice(given.pieces, {first}, {count}), {start}, (s, p) -> {_STEP}, done -> {finish})"
+        size, before, run = _RUN_PIECES[level], f"before_{level}", f"run_{level}"
+        runs = f"sequence({first}, least({first} + {count} - 1, size(given.pieces)), {size})"
+        joined = f"named_struct('state', done.state, 'names', concat({before}.names, done.names))"
+        inner = fold(level + 1, run, str(size), f"{before}.state", joined)
+        return f"aggregate({runs}, {start}, ({before}, {run}) -> {inner}, done -> {finish})"
+
+    initial = "named_struct('at', 0L, 'next', 0L, 'slots', 1L, 'outer', '')"
+    if_complete = "if(done.state.slots = 0 AND done.state.outer = '', done.names, NULL)"
+    given = f"named_struct('bytes', binary({text}), 'pieces', {_pieces(text)})"
+    return _let("given", given, fold(0, "1", "size(given.pieces)", initial, if_complete))

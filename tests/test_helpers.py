@@ -1,6 +1,7 @@
 """The helpers that mappings call by name."""
 
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -65,6 +66,10 @@ def test_php_keys_rejects_malformed_arrays(spark):
         'a:1:{s:1:"a";d:x;}',
         'a:1:{s:1:"a";a:1:{i:0;}}',
         "a:1:{b:1;b:1;}",
+        "a:1:{i:0;a:0:{}",
+        "a:1:{i:0;apple;}",
+        'a:1:{s:9:"a";b:1;}',
+        "a:0:{}}",
         "a:1:{a:0:{}b:1;}",
         'a:1:{s:99999999999999999999:"a";b:1;}',
         'a:2000000000:{s:1:"a";b:1;}',
@@ -97,6 +102,14 @@ def test_php_keys_reads_nested_arrays_with_hostile_keys(spark):
     assert call(spark, "php_keys", map(serialize, arrays)) == expected
 
 
+def test_php_keys_reads_very_long_and_very_deep_arrays_quickly(spark):
+    names = sorted(f'k";{n}' for n in range(32_000))
+    deep = 'a:1:{s:1:"k";' * 8_000 + "N;" + "}" * 8_000
+    started = time.monotonic()
+    assert call(spark, "php_keys", [serialize(dict.fromkeys(names, False)), deep]) == [names, ["k"]]
+    assert time.monotonic() - started < 15
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.text()), min_size=10))
 def test_decoding_an_encoded_list_gives_its_sorted_names(spark, lists):
