@@ -13,7 +13,10 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     """Render a value as text, and null as empty text.
 
     Times lose their fractions of a second, and decimals their trailing zeros, so that an ID of 100 reads ``100``.
+    A time with a zone is given in UTC.
     """
+    if isinstance(data_type, T.TimestampType):
+        value = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
     text = value.cast("string")
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         text = F.substring_index(text, ".", 1)

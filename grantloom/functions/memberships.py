@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.helpers import register_helpers
 from grantloom.operators.frames import with_computed_once
+from grantloom.operators.joins import lookup_join
 
 # The attribute under which the content site keeps a user's roles.
 CAPABILITIES_KEY = "wp_capabilities"
@@ -39,10 +40,12 @@ def unpack_memberships(rows: DataFrame, column: str, *, strict: bool = False) ->
 def pack_memberships(principals: DataFrame, memberships: DataFrame, key: str, name: str) -> DataFrame:
     """Give each principal ``role_count`` and ``serialized``: the array of its distinct membership names.
 
-    The result holds all of a principal's names in one value, so that set is gathered, but repeats never are.
+    The result holds all of a principal's names in one value, so that set is gathered; repeats and the names of
+    unlisted principals never are.
     """
     register_helpers(principals.sparkSession)
-    gathered = memberships.groupBy(key).agg(F.collect_set(name).alias("_names"))
+    wanted = lookup_join(memberships, principals.select(key), key, "left_semi")
+    gathered = wanted.groupBy(key).agg(F.collect_set(name).alias("_names"))
     complete = principals.join(gathered, key, "left").withColumn("_names", F.expr("coalesce(_names, array())"))
     packed = complete.selectExpr("*", "bigint(size(_names)) AS role_count", "php_array(_names) AS serialized")
     return packed.drop("_names")

@@ -1,5 +1,6 @@
 """Giving expressions a ``resource`` to look at, which for query rows means joining them to resources."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -16,6 +17,8 @@ from grantloom.operators.frames import union_all, with_each_element
 from grantloom.operators.joins import lookup_join, pair_with_each
 from grantloom.plans.spec import DynamicEntitlement, GrantMapping, Match, ResourceMapping
 
+logger = logging.getLogger(__name__)
+
 RowMapping = TypeVar("RowMapping", DynamicEntitlement, GrantMapping)
 
 
@@ -94,5 +97,6 @@ def _join_on_skip(rows: DataFrame, context: DataFrame, skip_if: str | None) -> D
     """
     if not re.search(r"\bresource\b", skip_if or "", re.IGNORECASE):
         return pair_with_each(rows.where(Expressions(rows).not_skipped(skip_if)), context)
+    logger.warning("unless %r is an equality, every row is tested against every resource; prefer a match", skip_if)
     both = rows.withColumn("resource", F.lit(None).cast(context.schema["resource"].dataType))
     return rows.join(context, Expressions(both).not_skipped(skip_if))

@@ -12,7 +12,7 @@ PAIRING_BLOCK_ROWS = 1_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, which may have hot keys, to ``lookup`` on columns of equal name and type.
+    """Join ``facts``, which may have hot keys, to ``lookup`` on columns of equal name.
 
     Spark broadcasts a side only if it finds it under the broadcast threshold. Otherwise it shuffles both, and
     adaptive execution splits each oversized partition over many tasks. It declines to split, though, when an
@@ -21,8 +21,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     own, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    quoted = ", ".join(f"`{key}`" for key in keys)
-    left, right = (side.selectExpr("*", f"hash({quoted}) AS _key_hash") for side in (facts, lookup))
+    hashed = [f"`{key}`" for key in keys]
+    own, other = ({name.lower(): data_type for name, data_type in side.dtypes} for side in (facts, lookup))
+    if any(own.get(key.lower()) != other.get(key.lower()) for key in keys):
+        # Equal values hash differently in different types, so both sides hash the type that holds both.
+        common = facts.select(*hashed).union(lookup.select(*hashed)).dtypes
+        hashed = [f"CAST(`{name}` AS {data_type})" for name, data_type in common]
+    left, right = (side.selectExpr("*", f"hash({', '.join(hashed)}) AS _key_hash") for side in (facts, lookup))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 

@@ -40,8 +40,10 @@ def source_sort(spark: SparkSession, folder: str) -> DataFrame:
     """
     order = ["username", "privilege", "admin_option"]
     privileges = read_table(spark, folder, "dba_sys_privs").withColumnRenamed("grantee", "username")
-    of_accounts = lookup_join(privileges, read_table(spark, folder, "dba_users"), "username", "left_semi")
-    numbered, _ = with_row_numbers(of_accounts, order)
+    # Telling identical rows apart lets a range end among them.
+    told_apart = privileges.withColumn("place_in_source", F.monotonically_increasing_id())
+    of_accounts = lookup_join(told_apart, read_table(spark, folder, "dba_users"), "username", "left_semi")
+    numbered, _ = with_row_numbers(of_accounts, [*order, "place_in_source"])
     return numbered.select("row_no", *order)
 
 

@@ -50,9 +50,19 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def scratch(spark, tmp_path):
+    """A shared folder of the test's own, in which it can see what a job writes on the way."""
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            yield tmp_path / "scratch"
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder with the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

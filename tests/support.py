@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +74,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def parquet_rows(*folders):
+    """The number of rows in each Parquet file under the folders."""
+    paths = (path for folder in folders for path in Path(folder).rglob("part-*.parquet"))
+    return {path: pq.read_metadata(path).num_rows for path in paths}
+
+
 def duckdb_over(folder):
     """A DuckDB connection with a view on each identity table in ``folder``."""
     connection = duckdb.connect()

@@ -25,6 +25,8 @@ def test_values_of_every_type_as_text(spark):
         "CAST(0 AS decimal(38, 10))": "0",
         "CAST(-0.00000001 AS decimal(38, 10))": "-0.00000001",
         "TIMESTAMP_NTZ '2025-03-09 02:30:59.999'": "2025-03-09 02:30:59",
+        "timestamp_micros(0)": "1970-01-01 00:00:00",
+        "TIMESTAMP '2024-11-03 06:30:00.5Z'": "2024-11-03 06:30:00",
     }
     assert evaluate(spark, Expressions.text, cases) == cases
 

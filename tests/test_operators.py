@@ -85,3 +85,8 @@ def test_pairing_in_blocks_gives_every_pair_once(spark, like_a_cluster, monkeypa
     left, right = [1, 1, 2, 3], [5, 6, 6, 7, 8]
     paired = pair_with_each(frame(spark, "a int", zip(left)), frame(spark, "b int", zip(right)))
     assert rows(paired) == sorted(product(left, right))
+
+
+def test_a_lookup_join_matches_equal_keys_of_different_types(spark):
+    wide = spark.range(100)
+    assert lookup_join(wide.selectExpr("int(id) AS id"), wide, "id").count() == 100
