@@ -4,7 +4,6 @@ Every algorithm works to any depth. Each pass is a few joins whose result is wri
 number of passes grows with the logarithm of the longest path rather than with its length.
 """
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,31 +19,17 @@ TRIM_WHILE_SHARE_LEFT = 0.9
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each pair of different nodes joined by a path, with its ``depth``: the fewest edges needed."""
-
-    def extend(paths: DataFrame, covered: int) -> DataFrame:
-        longer = _followed_by_longest(paths, covered).selectExpr("source", "onward.target", "depth + onward.depth")
-        return paths.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
-
-    return _by_doubling(_single_edges(edges), extend)
-
-
-def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The shortest paths from the distinct nodes in ``sources``, each with a ``route``: the nodes after the source.
-
-    Other nodes keep a route only for their longest paths, which are all that the next pass builds on.
-    """
-
-    def extend(paths: DataFrame, covered: int) -> DataFrame:
-        longer = _followed_by_longest(paths, covered).selectExpr(
-            "source", "onward.target", "is_wanted", "depth + onward.depth depth", "concat(route, onward.route) route"
-        )
-        known = paths.withColumn("route", F.expr("if(is_wanted, route, NULL)"))
-        pairs = known.unionByName(longer).groupBy("source", "target", "is_wanted")
-        return pairs.agg(F.expr("min(struct(depth, route)) AS best")).select("source", "target", "is_wanted", "best.*")
-
-    wanted = sources.toDF("source").withColumn("is_wanted", F.lit(True))
-    first_steps = lookup_join(_single_edges(edges), wanted, "source", "left").withColumn("route", F.array("target"))
-    return _by_doubling(first_steps, extend).where("is_wanted").select("source", "target", "depth", "route")
+    paths = edges.where("source <> target").select("source", "target").distinct().withColumn("depth", F.lit(1))
+    covered = 1
+    while True:
+        paths, measured = materialize_measuring(paths, longest="coalesce(max(depth), 0)")
+        if measured["longest"] < covered:
+            return paths
+        longest = paths.where(f"depth = {covered}").selectExpr("source AS target", "target AS onward")
+        extended = lookup_join(paths, longest, "target").where("source <> onward")
+        longer = extended.selectExpr("source", "onward", f"depth + {covered}")
+        paths = paths.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        covered *= 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -103,27 +88,6 @@ def cycle_members(edges: DataFrame) -> DataFrame:
     return union_all(found).distinct()
 
 
-def _single_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("source <> target").select("source", "target").distinct().withColumn("depth", F.lit(1))
-
-
-def _followed_by_longest(paths: DataFrame, covered: int) -> DataFrame:
-    """Each known path with each path of the greatest depth, ``onward``, that goes on from its end."""
-    longest = paths.where(f"depth = {covered}").selectExpr("source AS target", "struct(*) AS onward")
-    return lookup_join(paths, longest, "target").where("source <> onward.target")
-
-
-def _by_doubling(paths: DataFrame, extend: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply ``extend``, which doubles the depth that the paths cover, until no shortest path is that long."""
-    covered = 1
-    while True:
-        paths, measured = materialize_measuring(paths, longest="coalesce(max(depth), 0)")
-        if measured["longest"] < covered:
-            return paths
-        paths = extend(paths, covered)
-        covered *= 2
-
-
 def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the other columns of ``nodes`` for both ends of each edge, as ``at_source`` and ``at_target``."""
     facts = F.struct(*(name for name in nodes.columns if name != "node"))

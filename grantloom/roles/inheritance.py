@@ -1,6 +1,7 @@
 """Access that accounts have through nested roles.
 
-Only the nesting among roles is walked. It is small beside the accounts' holdings, which are joined to it once.
+Only the nesting among roles is walked, and only between the roles that accounts hold and those that a report asks
+about. The accounts' holdings, which are far more, are joined to the result once.
 """
 
 from functools import cached_property
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.frames import union_all
-from grantloom.operators.graphs import shortest_paths, shortest_routes
 from grantloom.operators.joins import lookup_join
-from grantloom.operators.sketches import distinct_sketch
+from grantloom.operators.walks import merge_downstream, paths_between, paths_from
 from grantloom.roles.holdings import privilege_holdings, role_holdings
 from grantloom.storage.scratch import materialize
 
 _DUTY_ROLE = r"(?s)\A(.+)_(SUBMIT|APPROVE)\z"
+# A theta sketch of 2^13 hashes is exact up to that many accounts, and has a standard error of 1.1% beyond.
+_SKETCH_PRECISION = 13
 
 
 def edges_from(names: DataFrame, role_privs: DataFrame) -> DataFrame:
@@ -34,27 +36,29 @@ class RoleGraph:
 
     @cached_property
     def _granted(self) -> DataFrame:
-        """The names that are granted to anyone. Only these can lie inside a path."""
-        return materialize(self._role_privs.select("granted_role").distinct())
+        """The names that are granted to anyone, and whether to an account. Only these can lie inside a path."""
+        accounts = self._accounts.selectExpr("username AS grantee", "true AS is_account")
+        grants = lookup_join(self._role_privs, accounts, "grantee", "left")
+        return materialize(grants.groupBy("granted_role").agg(F.bool_or("is_account").alias("is_held")))
 
-    @cached_property
-    def _nesting(self) -> DataFrame:
-        return edges_from(self._granted, self._role_privs)
+    @property
+    def _held(self) -> DataFrame:
+        return self._granted.where("is_held").selectExpr("granted_role AS source")
 
     @cached_property
-    def _paths(self) -> DataFrame:
-        return shortest_paths(self._nesting)
+    def _nesting(self) -> DataFrame:
+        return edges_from(self._granted.select("granted_role"), self._role_privs)
 
-    @cached_property
-    def _included(self) -> DataFrame:
-        """Each granted role with every ``name`` that comes with it, itself too, and its ``depth`` from a holder."""
-        itself = self._granted.selectExpr("granted_role", "granted_role AS name", "1 AS depth")
-        return itself.union(self._paths.selectExpr("source", "target", "depth + 1"))
+    def _including(self, names: DataFrame) -> DataFrame:
+        """Each held role with each of ``names`` that comes with it or is it, and its ``depth`` from a holder."""
+        paths = paths_between(self._nesting, self._held, names)
+        return paths.selectExpr("source AS granted_role", "target AS name", "depth + 1 AS depth")
 
     def effective_privileges(self, sys_privs: DataFrame) -> DataFrame:
         """Each account's privileges from any source, with the least depth, the number of sources and ``can_grant``."""
         given = privilege_holdings(sys_privs).withColumnRenamed("grantee", "name")
-        giving = lookup_join(self._included, given.select("name").distinct(), "name", "left_semi")
+        granted = self._granted.selectExpr("granted_role AS grantee")
+        giving = self._including(materialize(granted.join(sys_privs.select("grantee").distinct(), "grantee")))
         inherited = lookup_join(self._direct, giving, "granted_role").select("username", "name", "depth")
         own = self._accounts.selectExpr("username", "username AS name", "0 AS depth")
         sources = inherited.union(own).groupBy("username", "name").agg(F.min("depth").alias("depth"))
@@ -71,7 +75,8 @@ class RoleGraph:
     def inherited_paths(self) -> DataFrame:
         """For each role that an account holds only through others, its depth and one shortest chain."""
         direct = materialize(self._direct.select("username", "granted_role"))
-        routes = shortest_routes(self._nesting, direct.select("granted_role").distinct()).selectExpr(
+        paths = paths_from(self._nesting, self._held, with_routes=True)
+        routes = paths.where("depth > 0").selectExpr(
             "source AS granted_role",
             "target AS inherited_role",
             "struct(depth + 1 AS depth, concat_ws(' > ', source, route) AS role_chain) AS chain",
@@ -87,7 +92,7 @@ class RoleGraph:
 
     def redundant_grants(self) -> DataFrame:
         """The direct roles that an account also inherits through other direct roles."""
-        nested = self._paths.selectExpr("source AS granted_role", "target")
+        nested = self._including(self._held).where("depth > 1").selectExpr("granted_role", "name AS target")
         inherited = (
             lookup_join(self._direct, nested, "granted_role")
             .groupBy("username", "target")
@@ -98,7 +103,8 @@ class RoleGraph:
 
     def duty_conflicts(self) -> DataFrame:
         """The accounts that hold both the submit and the approve role of a team, with the depth of each."""
-        duties = self._included.where(F.col("name").rlike(_DUTY_ROLE)).select(
+        duty_roles = self._granted.select("granted_role").where(F.col("granted_role").rlike(_DUTY_ROLE))
+        duties = self._including(duty_roles).select(
             "granted_role",
             F.regexp_extract("name", _DUTY_ROLE, 1).alias("duty_scope"),
             F.regexp_extract("name", _DUTY_ROLE, 2).alias("duty"),
@@ -119,19 +125,14 @@ class RoleGraph:
     def role_reach(self, roles: DataFrame) -> DataFrame:
         """For each listed role, its direct holders and an estimate of all who hold it in any way.
 
-        Each role's holders become one sketch, and sketches rather than holders travel along the nesting.
+        Each role's holders become one sketch, and a role never has more than one as they merge along the nesting.
         """
-        held = self._direct.groupBy("granted_role").agg(
-            F.count("*").alias("holders"), distinct_sketch("username").alias("sketch")
-        )
-        estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
-        reach = (
-            lookup_join(self._included, held, "granted_role")
-            .groupBy(F.col("name").alias("role_name"))
-            .agg(
-                F.expr("sum(holders) FILTER (WHERE depth = 1) AS direct_users"),
-                F.expr(f"least(greatest({estimate}, max(holders)), sum(holders)) AS approx_users"),
-            )
+        sketch = F.expr(f"theta_sketch_agg(xxhash64(username), {_SKETCH_PRECISION}) AS value")
+        by_role = self._direct.groupBy(F.col("granted_role").alias("node"))
+        held = materialize(by_role.agg(F.count("*").alias("direct_users"), sketch))
+        merged = merge_downstream(self._nesting, held, f"theta_union_agg(value, {_SKETCH_PRECISION})")
+        reach = merged.join(held.drop("value"), "node", "left").selectExpr(
+            "node AS role_name", "direct_users", "greatest(theta_sketch_estimate(value), direct_users) AS approx_users"
         )
         return roles.join(reach, "role_name", "left").fillna(0)
 
@@ -142,22 +143,18 @@ class RoleGraph:
         for all of the account's roles at once.
         """
         given = privilege_holdings(sys_privs).selectExpr("grantee AS name", "privilege")
-        holdings = materialize(self._direct.drop("is_admin").withColumn("holding", F.monotonically_increasing_id()))
-
-        def with_privileges(names: DataFrame, *via: str) -> DataFrame:
-            privileges = lookup_join(names, given, "name").selectExpr(*via, "false AS is_role", "privilege AS held")
-            return privileges.distinct().union(names.selectExpr(*via, "true", "name"))
-
         # A path may lead back through an account that is itself granted to others, and so through the revoked grant.
-        granted = self._granted.toDF("username")
-        plain, passable = (lookup_join(holdings, granted, "username", how) for how in ("left_anti", "left_semi"))
+        passable = self._granted.selectExpr("granted_role AS username", "granted_role AS avoid")
+        marked = ("struct(granted_role AS source, avoid) AS start", "monotonically_increasing_id() AS holding")
+        holdings = lookup_join(self._direct, passable, "username", "left")
+        holdings = materialize(holdings.selectExpr("username", "granted_role", *marked))
+        paths = paths_from(self._nesting, holdings.select("start.*").where("NOT source <=> avoid").distinct())
+        names = paths.selectExpr("struct(source, avoid) AS start", "target AS name")
+        privileges = lookup_join(names, given, "name").selectExpr("start", "false AS is_role", "privilege AS held")
         support = [
-            lookup_join(plain, with_privileges(self._included, "granted_role"), "granted_role"),
+            lookup_join(holdings, privileges.distinct().union(names.selectExpr("start", "true", "name")), "start"),
             given.selectExpr("name AS username", "false AS is_role", "privilege AS held"),
         ]
-        if not passable.isEmpty():
-            support.append(with_privileges(self._reached_around_holder(passable), "username", "holding"))
-
         losses = (
             union_all(support)
             .groupBy("username", "is_role", "held")
@@ -166,17 +163,4 @@ class RoleGraph:
             .groupBy("holding")
             .agg(F.expr("count_if(is_role) AS roles_lost"), F.expr("count_if(NOT is_role) AS privileges_lost"))
         )
-        return holdings.join(losses, "holding", "left").drop("holding").fillna(0)
-
-    def _reached_around_holder(self, holdings: DataFrame) -> DataFrame:
-        """Each ``name`` that a holding leads to, in a private copy of the graph from which its holder is left out."""
-        holdings = holdings.where("granted_role <> username")
-        reached = lookup_join(holdings, self._included, "granted_role").selectExpr("username", "name AS source")
-        private = lookup_join(reached.distinct(), self._nesting.distinct(), "source")
-        paths = shortest_paths(
-            private.where("username NOT IN (source, target)").selectExpr(
-                "struct(username, source AS name) AS source", "struct(username, target AS name) AS target"
-            )
-        ).selectExpr("source.username", "source.name AS granted_role", "target.name")
-        inherited = lookup_join(paths, holdings, ["username", "granted_role"])
-        return inherited.unionByName(holdings.withColumn("name", F.col("granted_role")))
+        return holdings.join(losses, "holding", "left").drop("holding", "start").fillna(0)

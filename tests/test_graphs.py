@@ -6,10 +6,11 @@ from itertools import pairwise
 
 import pytest
 
-from grantloom.operators.graphs import connected_components, cycle_members, shortest_paths, shortest_routes
+from grantloom.operators.graphs import connected_components, cycle_members, shortest_paths
 from grantloom.operators.hierarchy import find_roots, sum_over_descendants
+from grantloom.operators.walks import merge_downstream, paths_between, paths_from
 from grantloom.roles import duckdb_sql, queries
-from tests.support import assert_matches_sql, frame, rows
+from tests.support import START, assert_matches_sql, frame, parquet_rows, rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -47,22 +48,71 @@ def graph(spark, edges):
     return frame(spark, "source int, target int", edges)
 
 
-def paths_from(sources, edges):
+def searched_paths(sources, edges):
     return sorted((a, b, depth) for a in sources for b, depth in depths_from(a, edges).items() if a != b)
 
 
 def test_shortest_paths(spark, edges):
-    assert rows(shortest_paths(graph(spark, edges))) == paths_from({source for source, _ in edges}, edges)
+    assert rows(shortest_paths(graph(spark, edges))) == searched_paths({source for source, _ in edges}, edges)
 
 
 def test_shortest_routes_from_some_sources(spark, edges):
     sources = [*range(0, 40, 3), 100, 117, 200, 400]
-    paths = rows(shortest_routes(graph(spark, edges), frame(spark, "node int", zip(sources))))
-    assert [path[:3] for path in paths] == paths_from(sources, edges)
+    starts = frame(spark, "source int", zip(sources))
+    paths = rows(paths_from(graph(spark, edges), starts, with_routes=True).where("depth > 0"))
+    assert [path[:3] for path in paths] == searched_paths(sources, edges)
     for source, target, depth, route in paths:
         assert (len(route), route[-1]) == (depth, target) and set(pairwise([source, *route])) <= set(edges)
 
 
+def test_a_walk_does_not_jump_over_the_node_that_it_avoids(spark, edges):
+    starts = [(100, 120), (100, None), (400, 403)]
+    found = rows(paths_from(graph(spark, edges), frame(spark, "source int, avoid int", starts)).where("depth > 0"))
+    for source, avoid in starts:
+        expected = searched_paths([source], [edge for edge in edges if avoid not in edge])
+        assert [(a, b, depth) for a, avoided, b, depth in found if (a, avoided) == (source, avoid)] == expected
+
+
+def test_paths_to_few_targets_are_walked_backwards(spark, edges):
+    sources, targets = range(130), [7, 101]
+    found = paths_between(graph(spark, edges), *(frame(spark, "node int", zip(ends)) for ends in (sources, targets)))
+    assert rows(found.where("depth > 0")) == [path for path in searched_paths(sources, edges) if path[1] in targets]
+
+
+def test_values_merge_into_all_nodes_that_they_reach(spark, edges):
+    bits = {node: 1 << n for n, node in enumerate([*range(0, 40, 3), 100, 117, 402])}
+    expected = defaultdict(int)
+    for node, bit in bits.items():
+        for reached in {node, *depths_from(node, edges)}:
+            expected[reached] |= bit
+    merged = merge_downstream(graph(spark, edges), frame(spark, "node int, value int", bits.items()), "bit_or(value)")
+    assert rows(merged) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("report", "size", "a_row"),
+    [
+        (queries.duty_conflicts, 1, ("ANN", "T", 4_999, 5_000, True)),
+        (queries.effective_privileges, 1, ("ANN", "P", 1, 5_000, False)),
+        (queries.redundant_role_grants, 1, ("ANN", "SIDE", "R0", 1, False)),
+        (queries.revocation_impact, 2, ("ANN", "R0", 5_000, 1)),
+        (queries.approx_role_reach, 5_000, ("T_APPROVE", 0, 1)),
+    ],
+)
+def test_reports_on_a_large_circle_of_roles_list_no_pairs(spark, scratch, tmp_path, report, size, a_row):
+    circle = [*(f"R{n}" for n in range(4_998)), "T_SUBMIT", "T_APPROVE"]
+    folder = write_tables(
+        tmp_path,
+        dba_users=[("ANN", 1, "OPEN", START)],
+        dba_roles=zip(circle),
+        dba_role_privs=[*pairwise(["ANN", *circle, "R0"]), ("R77", "SIDE"), ("ANN", "SIDE")],
+        dba_sys_privs=[(role, "P") for role in circle],
+    )
+    found = rows(report(spark, folder))
+    assert len(found) == size and a_row in found
+    assert sum(parquet_rows(scratch).values()) < 30 * len(circle)
+
+
 def test_connected_components(spark, edges):
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
     expected = {frozenset(depths_from(node, both_ways)) for node, _ in both_ways}
