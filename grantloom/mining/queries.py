@@ -31,12 +31,15 @@ def identical_access_profiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_access_peer(spark: SparkSession, folder: str, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
-    """For each account that has one, a colleague with nearly the same roles, to compare it against.
+def nearest_access_peer(
+    spark: SparkSession, folder: str, threshold: Fraction = Fraction(3, 4), exact: bool = False
+) -> DataFrame:
+    """For nearly each account that has one, a colleague with nearly the same roles, to compare it against.
 
-    ``similarity`` is the share of the two accounts' roles that both hold, and is at least ``threshold``.
+    ``similarity`` is the share of the two accounts' roles that both hold, and is at least ``threshold``. With
+    ``exact`` no such account is missed, at a cost that can grow faster than the number of accounts.
     """
-    return one_similar_set(materialize(_role_sets(spark, folder)), threshold).selectExpr(
+    return one_similar_set(materialize(_role_sets(spark, folder)), threshold, exact=exact).selectExpr(
         "set_id AS username", "size AS role_count", "other_id AS peer_username", "similarity"
     )
 

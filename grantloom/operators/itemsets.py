@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.frames import constant, constant_table, union_all
+from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
+from grantloom.operators.ordered import with_row_numbers
 from grantloom.storage.scratch import materialize, materialize_measuring
 
-# Frequent elements become the bits of a mask. There are at most rows / min_support of them, and this many are allowed.
-MAX_FREQUENT_ELEMENTS = 20_000
-
-_WORD_BITS = 63
+# A node of the search tree is a closed itemset, its parent, together with one more item, its core.
+_NODE = ["parent", "core"]
 
 
 def closed_itemsets(members: DataFrame, min_support: int) -> DataFrame:
@@ -18,63 +17,46 @@ def closed_itemsets(members: DataFrame, min_support: int) -> DataFrame:
 
     It jumps from one closed itemset straight to the next by prefix-preserving extension (Uno et al., "LCM", 2004),
     one level of that search tree per pass. Forty elements that always occur together are therefore one result and
-    one step, where mining all frequent itemsets first would list each of their subsets.
+    one step, where mining all frequent itemsets first would list each of their subsets. A basket holds only the items
+    that are still frequent below its node, and equal baskets are merged.
     """
-    counts = members.groupBy("element").count().where(F.col("count") >= min_support)
-    frequent = [row.element for row in counts.orderBy("count", "element").take(MAX_FREQUENT_ELEMENTS + 1)]
-    if len(frequent) > MAX_FREQUENT_ELEMENTS:
-        raise ValueError(f"over {MAX_FREQUENT_ELEMENTS} elements are frequent; raise the minimum support")
-    words = range(len(frequent) // _WORD_BITS + 1)
-    basket, parent, closure = ([f"{name}_{word}" for word in words] for name in ("basket", "parent", "closure"))
-    all_items = f"sequence(0, {len(frequent)})"
-
-    # An occurrence says that `weight` equal sets, `basket`, contain the closed itemset `parent`.
-    occurrences = _baskets(members, frequent, basket).selectExpr(
-        "*", f"filter({all_items}, item -> {_has_item(basket)}) AS later_items", *(f"0L AS {word}" for word in parent)
-    )
-    adds_no_earlier_item = " AND ".join(
-        f"(({closure[word]} ^ {parent[word]}) & {_bits_before_item(word)}) = 0" for word in words
-    )
-    levels = []
+    frequent = materialize(members.groupBy("element").count().where(F.col("count") >= min_support))
+    items, _ = with_row_numbers(frequent, ["count", "element"], "item")
+    whole = lookup_join(members, items, "element").groupBy("set_id").agg(F.collect_list("item").alias("basket"))
+    at_root = ("CAST(array() AS array<bigint>) AS parent", "0L AS last_core")
+    baskets, levels = whole.selectExpr(*at_root, "sort_array(basket) AS basket", "1L AS weight"), []
     while True:
-        extended = materialize(occurrences).selectExpr("*", "posexplode(later_items) AS (place, item)")
-        extended = extended.where(f"NOT {_has_item(parent)}")
-        closed = extended.groupBy(*parent, "item").agg(
-            F.sum("weight").alias("support"), *(F.bit_and(basket[word]).alias(closure[word]) for word in words)
-        )
-        closed, measured = materialize_measuring(
-            closed.where(f"support >= {min_support} AND {adds_no_earlier_item}"), found="count(*)"
+        merged = materialize(baskets.groupBy("parent", "last_core", "basket").agg(F.sum("weight").alias("weight")))
+        occurrences = merged.selectExpr("*", "explode(basket) AS core").where("core > last_core")
+        nodes, measured = materialize_measuring(
+            _closed_nodes(occurrences, min_support), extensible="count_if(array_max(open_items) > core)"
         )
-        levels.append(closed)
-        if not measured["found"]:
+        levels.append(nodes)
+        if not measured["extensible"]:
             break
-        extensible = extended.where("place + 1 < size(later_items)")
-        occurrences = lookup_join(extensible, closed, [*parent, "item"]).selectExpr(
-            *basket,
-            "weight",
-            "slice(later_items, place + 2, size(later_items)) AS later_items",
-            *(f"{closure[word]} AS {parent[word]}" for word in words),
+        baskets = (
+            lookup_join(occurrences, nodes.where("array_max(open_items) > core"), _NODE)
+            .withColumn("basket", F.array_intersect("basket", "open_items"))
+            .selectExpr("itemset AS parent", "core AS last_core", "basket", "weight")
+            .where("array_max(basket) > last_core")
         )
 
-    named = union_all(levels).withColumn("names", constant(frequent, "array<string>"))
-    return named.selectExpr(f"sort_array(filter(names, (name, item) -> {_has_item(closure)})) AS elements", "support")
+    named = lookup_join(union_all(levels).selectExpr(*_NODE, "support", "explode(itemset) AS item"), items, "item")
+    gathered = named.groupBy(*_NODE, "support").agg(F.sort_array(F.collect_list("element")).alias("elements"))
+    return gathered.select("elements", "support")
 
 
-def _has_item(mask: list[str]) -> str:
-    return f"(bit_get(array({', '.join(mask)})[int(item div {_WORD_BITS})], item % {_WORD_BITS}) = 1)"
-
-
-def _bits_before_item(word: int) -> str:
-    """The bits of one word of a mask that stand for items numbered below ``item``."""
-    return f"~shiftleft(-1L, least(greatest(item - {word * _WORD_BITS}, 0), {_WORD_BITS}))"
-
-
-def _baskets(members: DataFrame, frequent: list[str], mask: list[str]) -> DataFrame:
-    """Each distinct combination of frequent elements as a bit mask, with the number of sets that have it."""
-    numbers = [{"element": element, "item": item} for item, element in enumerate(frequent)]
-    items = F.broadcast(constant_table(members.sparkSession, "element string, item int", numbers))
-    bits = (
-        F.expr(f"bit_or(if(item div {_WORD_BITS} = {word}, shiftleft(1L, item % {_WORD_BITS}), 0)) AS {name}")
-        for word, name in enumerate(mask)
+def _closed_nodes(occurrences: DataFrame, min_support: int) -> DataFrame:
+    """The frequent nodes whose closure adds no item before their core, each with the items that may yet extend it."""
+    counted = (
+        occurrences.selectExpr(*_NODE, "weight", "explode(basket) AS item")
+        .groupBy(*_NODE, "item")
+        .agg(F.sum("weight").alias("count"))
+        .where(F.col("count") >= min_support)
+        .groupBy(*_NODE)
+        .agg(F.max("count").alias("support"), F.expr("sort_array(collect_list(struct(item, count))) AS counts"))
+    )
+    closed = counted.withColumn("added", F.expr("filter(counts, seen -> seen.count = support).item"))
+    return closed.where("added[0] = core").selectExpr(
+        *_NODE, "support", "concat(parent, added) AS itemset", "array_except(counts.item, added) AS open_items"
     )
-    return members.join(items, "element").groupBy("set_id").agg(*bits).groupBy(*mask).agg(F.count("*").alias("weight"))

@@ -1,30 +1,24 @@
 """Finding equal and nearly equal sets, which are given as distinct rows of ``set_id`` and ``element``.
 
-Similarity is Jaccard's: shared elements over elements in either. The searches are exact and miss no match. Equal
-sets are reduced to one first, so any number of copies costs no more than a single set.
+Similarity is Jaccard's: shared elements over elements in either. Equal sets are reduced to one first, so any number
+of copies costs no more than a single set.
 """
 
-import math
 from fractions import Fraction
-from itertools import combinations, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.frames import constant, union_all
+from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import first_per_key, running_sum, with_running
-from grantloom.session import shuffle_partitions
 from grantloom.storage.scratch import materialize
 
-# A set is matched through its own subsets if it has at most this many that are large enough to matter.
-SUBSET_BUDGET = 600
-
 # Two independent 64-bit hashes. Combined by XOR over a set's elements, they identify it in any order.
 ELEMENT_HASHES = ("xxhash64(1, {0})", "xxhash64(2, {0})")
 
-# A small set's tag is its size in the top bits and a hash of its ID below, so the least tag is a smallest set's.
-_SIZE_SHIFT = 56
+# A band gives a bucket for each of these numbers of its MinHashes: few find lone pairs, and many divide crowds.
+BAND_WIDTHS = (3, 6)
 
 
 def group_equal_sets(members: DataFrame) -> DataFrame:
@@ -65,31 +59,29 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def one_similar_set(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set that has any match at ``threshold``, its ``size`` and one match: ``other_id`` and ``similarity``.
+def one_similar_set(members: DataFrame, threshold: Fraction, *, exact: bool = True, bands: int = 16) -> DataFrame:
+    """For each set that has a match at ``threshold``: its ``size``, one ``other_id`` and their true ``similarity``.
 
-    Many sets may be alike, so the search avoids listing pairs. A set with a copy takes that. Small sets meet by
-    grouping on their subsets, and large ones try one leader for each of their rarest elements. Only the sets still
-    unmatched after that are compared with all that could match them.
+    Many sets may be alike, so the search avoids listing pairs. A set with a copy takes that. The others are hashed
+    into MinHash buckets, and each is compared with one leader per bucket. That serves nearly all, at a cost linear in
+    the input. If ``exact``, those still without a match are then compared with all that could match them.
     """
-    largest_small = _largest_small_set(threshold)
+
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        ends = "stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)"
+        return _verified(pairs, originals, threshold).selectExpr(ends, "similarity")
+
     sets = materialize(group_equal_sets(members))
     originals = _members_of_originals(members, sets)
-    prefixes = _prefixes(originals.where(f"size >= {math.ceil((largest_small + 1) * threshold)}"), threshold)
-
-    leaders = prefixes.groupBy("element").agg(F.expr("min(struct(size, set_id)).set_id AS other_id"))
-    with_leader = lookup_join(prefixes, leaders, "element").select("set_id", "other_id")
-    by_subset = _sharing_a_subset(originals.where(f"size <= {largest_small}"), threshold, largest_small)
-    tried = by_subset.unionByName(with_leader).where("set_id <> other_id")
     copied = sets.where("copies > 1")
     copies = copied.selectExpr("set_id", "if(set_id = first, last, first) AS other_id", "1D AS similarity")
-    found = materialize(union_all([copies, _verified(tried, originals, threshold)]))
-
-    unmatched = lookup_join(prefixes, found.select("set_id").distinct(), "set_id", "left_anti")
-    as_larger = _sharing_a_prefix(unmatched, prefixes, threshold, largest_small + 1)
-    as_smaller = _sharing_a_prefix(prefixes, unmatched, threshold, largest_small + 1).toDF("other_id", "set_id")
-    rest = _verified(as_larger.unionByName(as_smaller), originals, threshold)
-    best = first_per_key(union_all([found, rest]), ["set_id"], [F.desc("similarity"), "other_id"])
+    found = copies.unionByName(both_ways(_with_bucket_leaders(originals, threshold, bands)))
+    if exact:
+        found, prefixes = materialize(found), _prefixes(originals, threshold)
+        unmatched = lookup_join(prefixes, found.select("set_id").distinct(), "set_id", "left_anti")
+        rest = (_sharing_a_prefix(*sides, threshold) for sides in ((unmatched, prefixes), (prefixes, unmatched)))
+        found = found.unionByName(both_ways(union_all(rest)))
+    best = first_per_key(found, ["set_id"], [F.desc("similarity"), "other_id"])
     return best.join(sets, "set_id").select("set_id", "size", "other_id", "similarity")
 
 
@@ -116,66 +108,37 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(kept.select("element", "set_id", "size", "remaining"))
 
 
-def _sharing_a_prefix(larger: DataFrame, smaller: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def _sharing_a_prefix(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs that meet in a rare element early enough for their remaining elements to make them similar.
 
-    ``set_id`` is from ``larger`` and has at least ``min_size`` elements; ``other_id`` is from ``smaller`` and has no
-    more. Being the smaller one, it can spare fewer elements, so only the very rarest of its prefix take part.
+    ``other_id`` is from ``smaller``. It can spare fewer elements, so only the very rarest of its prefix take part.
     """
-    others = smaller.where(_reaches("remaining", "size", f"greatest(size, {min_size})", threshold)).selectExpr(
+    others = smaller.where(_reaches("remaining", "size", "size", threshold)).selectExpr(
         "element", "set_id AS other_id", "size AS other_size", "remaining AS other_remaining"
     )
     return (
-        lookup_join(larger.where(f"size >= {min_size}"), others, "element")
+        lookup_join(larger, others, "element")
         .where("size >= other_size AND set_id <> other_id")
         .where(_reaches("least(remaining, other_remaining)", "size", "other_size", threshold))
         .select("set_id", "other_id")
     )
 
 
-def _largest_small_set(threshold: Fraction) -> int:
-    """The size up to which a set's subsets stay within the budget."""
-    sizes = range(1, 2 ** (63 - _SIZE_SHIFT))
-    return max(takewhile(lambda size: len(_omissions(size, threshold)) <= SUBSET_BUDGET, sizes))
-
-
-def _omissions(size: int, threshold: Fraction) -> list[tuple[int, ...]]:
-    """The choices of elements, by position, that a set of this size can lose and stay similar to itself."""
-    most = size - math.ceil(size * threshold)
-    return [left_out for how_many in range(most + 1) for left_out in combinations(range(size), how_many)]
-
-
-def _sharing_a_subset(members: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
-    """Pair each set of at most ``largest`` elements with its nearest such set, if that is similar enough.
-
-    Two similar sets both list their intersection among their large subsets. Of all sets that list a subset, the
-    smallest is the best partner for the others, so an aggregation finds it and no pairs are formed within the group.
-    """
-    sets = materialize(
-        members.groupBy("set_id", "size")
-        .agg(F.expr("collect_list(xxhash64(element)) AS hashes"), F.expr("bit_xor(xxhash64(element)) AS whole"))
-        .selectExpr("*", f"shiftleft(size, {_SIZE_SHIFT}) + pmod(xxhash64(set_id), {2**_SIZE_SHIFT}) AS tag")
-    )
-    omissions = [_omissions(size, threshold) for size in range(largest + 1)]
-    without = "".join(f" ^ coalesce(get(hashes, get(left_out, {n})), 0)" for n in range(len(omissions[-1][-1])))
-    subsets = (
-        sets.repartition(shuffle_partitions(sets.sparkSession), "tag")
-        .withColumn("left_out", F.explode(F.get(constant(omissions, "array<array<array<int>>>"), F.size("hashes"))))
-        .selectExpr(f"whole{without} AS subset", "size - size(left_out) AS shared", "tag")
+def _with_bucket_leaders(members: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+    """Pair each set with the smallest set of each of its buckets, which has the fewest elements that others lack."""
+    hashes = [[f"min(hash(code, {band}, {place}))" for place in range(max(BAND_WIDTHS))] for band in range(bands)]
+    buckets = ", ".join(f"xxhash64({', '.join(band[:width])})" for band in hashes for width in BAND_WIDTHS)
+    coded = members.withColumn("code", F.xxhash64("element"))
+    signed = materialize(coded.groupBy("set_id", "size").agg(F.expr(f"array({buckets}) AS buckets")))
+    placed = signed.selectExpr("set_id", "size", "explode(buckets) AS bucket")
+    leaders = placed.groupBy("bucket").agg(
+        F.expr("min(struct(size, hash(bucket, set_id) AS lot, set_id)) AS leader"), F.count("*").alias("sets")
     )
-    listings = subsets.groupBy("subset").agg(F.min("tag").alias("leader"), F.count("*").alias("sets"))
-    smallest = materialize(listings.where("sets > 1").drop("sets"))
-    sizes = (f"shiftright(tag, {_SIZE_SHIFT})", f"shiftright(leader, {_SIZE_SHIFT})")
-    nearest = (
-        lookup_join(subsets, smallest, "subset")
-        .where(f"tag <> leader AND {_reaches('shared', *sizes, threshold)}")
-        .withColumn("bound", F.expr(f"shared / ({' + '.join(sizes)} - shared)"))
-        .selectExpr("bound", "stack(2, tag, leader, leader, tag) AS (own, other)")
-        .groupBy("own")
-        .agg(F.expr("max(struct(bound, other)).other AS other"))
+    return (
+        lookup_join(placed, leaders.where("sets > 1"), "bucket")
+        .where(f"set_id <> leader.set_id AND {_reaches('leader.size', 'size', 'leader.size', threshold)}")
+        .selectExpr("set_id", "leader.set_id AS other_id")
     )
-    named = lookup_join(nearest, sets.selectExpr("tag AS own", "set_id"), "own")
-    return lookup_join(named, sets.selectExpr("tag AS other", "set_id AS other_id"), "other").drop("own", "other")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantloom.mining import queries
 from grantloom.operators.edits import one_edit_apart
@@ -59,8 +60,13 @@ def test_every_set_with_a_match_gets_one(spark, sets):
 
 def test_every_account_with_a_close_colleague_gets_one(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    found = rows(queries.nearest_access_peer(spark, folder))
-    assert_every_matchable_set_has_a_peer(found, role_sets(duckdb_over(folder)))
+    found, held = rows(queries.nearest_access_peer(spark, folder, exact=True)), role_sets(duckdb_over(folder))
+    assert_every_matchable_set_has_a_peer(found, held)
+
+    by_hashing = rows(queries.nearest_access_peer(spark, folder))
+    assert len(by_hashing) >= 0.95 * len(found)
+    assert all(similarity == jaccard(held[name], held[other]) >= 0.75 for name, _, other, similarity in by_hashing)
+    assert [row for row in by_hashing if row[3] == 1] == [row for row in found if row[3] == 1]
 
 
 def test_closed_itemsets_including_one_too_large_to_enumerate(spark):
@@ -74,6 +80,12 @@ def test_closed_itemsets_including_one_too_large_to_enumerate(spark):
     assert rows(closed_itemsets(members(spark, sets), 4)) == sorted(pair for pair in supports if pair[1] >= 4)
 
 
+def test_closed_itemsets_among_very_many_frequent_elements(spark):
+    pairs = spark.range(21_000 * 2).selectExpr("struct(id div 4, id % 2) AS set_id", "string(id div 2) AS element")
+    found = closed_itemsets(pairs, 2)
+    assert rows(found.groupBy("support", F.size("elements")).count()) == [(2, 2, 10_500)]
+
+
 def test_texts_one_edit_apart(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("a😀", repeat=length)]
 
