@@ -13,12 +13,18 @@ from grantloom.operators.frames import constant_table
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
-HASH_BUCKETS = 2**15
+# Hash buckets per distinct feature value, so that few values share one, and the bounds of a model's size.
+BUCKETS_PER_VALUE, MIN_BUCKETS, MAX_BUCKETS = 4, 2**12, 2**22
 SCORE_STEPS = 10_000
 
 
-def train_classifier(examples: DataFrame, features: Mapping[str, str], store: TableStore) -> None:
-    """Learn the boolean ``label`` from ``features``, which are named SQL expressions, and save the model."""
+def train_classifier(
+    examples: DataFrame, features: Mapping[str, str], store: TableStore, max_buckets: int = MAX_BUCKETS
+) -> None:
+    """Learn the boolean ``label`` from ``features``, which are named SQL expressions, and save the model.
+
+    Feature values are hashed into a number of buckets that grows with theirs, up to ``max_buckets``.
+    """
     counted = _with_tokens(examples, features).groupBy("tokens", F.col("label").cast("double").alias("target")).count()
     # One featureless example of each class keeps the fit defined when the data has one class, or no rows.
     priors = [{"tokens": [], "target": target, "count": 1} for target in (0, 1)]
@@ -26,12 +32,15 @@ def train_classifier(examples: DataFrame, features: Mapping[str, str], store: Ta
     learner = LogisticRegression(
         labelCol="target", weightCol="count", regParam=0.002, standardization=False, maxIter=20, tol=1e-3
     )
-    save_model(store, learner.fit(_hashed(materialize(rows))))
+    rows = materialize(rows)
+    values = rows.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    store.state["buckets"] = min(max_buckets, max(MIN_BUCKETS, BUCKETS_PER_VALUE * values))
+    save_model(store, learner.fit(_hashed(rows, store)))
 
 
 def score_rows(rows: DataFrame, features: Mapping[str, str], store: TableStore) -> DataFrame:
     """Add ``score``, the chance of a true label by the saved model."""
-    scored = LogisticRegressionModel.load(model_path(store)).transform(_hashed(_with_tokens(rows, features)))
+    scored = LogisticRegressionModel.load(model_path(store)).transform(_hashed(_with_tokens(rows, features), store))
     return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
 
 
@@ -61,5 +70,6 @@ def _with_tokens(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"array({tokens}) AS tokens")
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(rows)
+def _hashed(rows: DataFrame, store: TableStore) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=store.state["buckets"], binary=True)
+    return hashing.transform(rows)

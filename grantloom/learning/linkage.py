@@ -1,7 +1,8 @@
 """Linking accounts to employees by weighing partial agreements (Fellegi and Sunter, 1969).
 
 Accounts and employees are both described by ``first_name``, ``last_name``, ``login``, ``email`` and ``since``, the
-time of creation or hire. Accounts have an ``account_key`` and employees an ``employee_id``.
+time of creation or hire. Accounts have an ``account_key``, and may have a ``login_alias`` and an ``alt_email``.
+Employees have an ``employee_id``.
 """
 
 import numpy as np
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import comparable
-from grantloom.operators.frames import constant
+from grantloom.operators.edits import one_edit_apart
+from grantloom.operators.frames import constant, union_all
 from grantloom.operators.joins import lookup_join
+from grantloom.operators.ordered import running_sum, with_running
+from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
 # How well a field of a pair agrees. A field that either side lacks is no evidence either way.
@@ -20,69 +24,85 @@ DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
 FIRST_GUESS = np.array([0.05, 0.15, 0.8])
 ITERATIONS = 50
 
+# The account's columns that are compared with each of an employee's handles.
+HANDLES = {"login": ("login", "login_alias"), "email": ("email", "alt_email")}
+_ALL_HANDLES = [name for names in HANDLES.values() for name in names]
 
-def _number_in(text: str) -> str:
-    return f"nullif(regexp_extract({text}, '[0-9]+', 0), '')"
 
+def _level(own: str, other: str, equal: str, close: str) -> str:
+    return f"""CASE WHEN account.{own} IS NULL OR person.{other} IS NULL THEN NULL
+        WHEN {equal} THEN {EQUAL} WHEN {close} THEN {CLOSE} ELSE {DIFFERENT} END"""
 
-def _agreement(field: str, equal: str | None = None, close: str | None = None) -> str:
-    return f"""CASE WHEN account.{field} IS NULL OR person.{field} IS NULL THEN {MISSING}
-        WHEN {equal or f"account.{field} = person.{field}"} THEN {EQUAL}
-        WHEN {close or f"levenshtein(account.{field}, person.{field}, 1) > 0"} THEN {CLOSE} ELSE {DIFFERENT} END"""
 
+def _text_level(own: str, other: str, also_close: str = "false") -> str:
+    one_edit = f"levenshtein(account.{own}, person.{other}, 1) > 0"
+    return _level(own, other, f"account.{own} = person.{other}", f"{also_close} OR {one_edit}")
 
-def _similar_handle(field: str) -> str:
-    same_number = f"{_number_in(f'account.{field}')} = {_number_in(f'person.{field}')}"
-    return f"{same_number} OR levenshtein(account.{field}, person.{field}, 2) > 0"
+
+def _handle_level(field: str) -> str:
+    """The best of the account's handles counts. Two handles with the same number in them are close."""
+    levels = (_text_level(own, field, f"account.{own}_number = person.{field}_number") for own in HANDLES[field])
+    return f"greatest({', '.join(levels)})"
+
+
+def _name_level() -> str:
+    """The two names are one piece of evidence, or a namesake would count twice. One name alone is at best close."""
+    first, last = (_text_level(name, name) for name in ("first_name", "last_name"))
+    is_whole = "concat(account.first_name, account.last_name, person.first_name, person.last_name) IS NOT NULL"
+    return f"get(array({DIFFERENT}, {CLOSE}, if({is_whole}, {EQUAL}, {CLOSE})), least({first}, {last}))"
 
 
 COMPARISONS = {
-    "first_name": _agreement("first_name"),
-    "last_name": _agreement("last_name"),
-    "login": _agreement("login", close=_similar_handle("login")),
-    "email": _agreement("email", close=_similar_handle("email")),
-    "since": _agreement(
-        "since", equal="datediff(account.since, person.since) BETWEEN 0 AND 7", close="account.since > person.since"
+    "name": _name_level(),
+    "login": _handle_level("login"),
+    "email": _handle_level("email"),
+    "since": _level(
+        "since", "since", "datediff(account.since, person.since) BETWEEN 0 AND 7", "account.since > person.since"
     ),
 }
 
-# An account is compared with an employee if they agree on one of these and no other employee does.
+# The kinds of clue by which an account and an employee come to be compared.
 CLUES = (
-    "email",
-    "login",
-    _number_in("login"),
-    _number_in("email"),
-    r"nullif(regexp_replace(login, r'\P{L}', ''), '')",
-    r"nullif(regexp_replace(email, r'\P{L}', ''), '')",
-    "last_name",
-    "concat(first_name, ' ', last_name)",
-    "concat(first_name, ' ', trunc(since, 'month'))",
-    "concat(last_name, ' ', trunc(since, 'month'))",
-    "concat(first_name, ' ', last_name, ' ', trunc(since, 'month'))",
+    *(("handle", name) for name in _ALL_HANDLES),
+    *(("number", f"{name}_number") for name in _ALL_HANDLES),
+    *(("letters", rf"nullif(regexp_replace({name}, r'\P{{L}}', ''), '')") for name in _ALL_HANDLES),
+    ("first_name", "first_name"),
+    ("last_name", "last_name"),
+    ("name", "concat(first_name, ' ', last_name)"),
 )
 
 
 def tidy(records: DataFrame) -> DataFrame:
     """Bring the descriptive columns into the form in which they are compared."""
     names = {n: F.expr(rf"nullif(regexp_replace(lower({n}), r'\P{{L}}', ''), '')") for n in ("first_name", "last_name")}
-    handles = {name: comparable(name) for name in ("login", "email")}
-    return records.withColumns({**names, **handles, "since": F.to_date("since")})
+    handles = {name: comparable(name if name in records.columns else F.lit("")) for name in _ALL_HANDLES}
+    numbers = {f"{name}_number": F.regexp_substr(name, F.lit("[0-9]+")) for name in _ALL_HANDLES}
+    return records.withColumns({**names, **handles, "since": F.to_date("since")}).withColumns(numbers)
 
 
-def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+def compare_candidates(accounts: DataFrame, employees: DataFrame, neighbours: int = 5) -> DataFrame:
     """The plausible pairs of tidied account and employee, with the agreement of each field.
 
-    A clue that several employees share, like a common name, singles out nobody and is left to the more specific
-    ones. An account therefore meets at most one employee per clue, however common its details are.
+    An account meets the employees who share a clue with it, or whose handle is one typing error from its own. Where
+    many share a clue, like a common name, date and names refine it: the account meets the ``neighbours`` on either
+    side of its own place in that order (Hernández and Stolfo, 1995).
     """
-    clues = f"posexplode(array({', '.join(CLUES)})) AS (clue_no, clue)"
-    telling = (
-        employees.selectExpr("employee_id", clues)
-        .groupBy("clue_no", "clue")
-        .agg(F.min("employee_id").alias("employee_id"), F.count("*").alias("sharing"))
-        .where("sharing = 1")
+    listed = f"stack({len(CLUES)}, {', '.join(f"'{kind}', {sql}" for kind, sql in CLUES)}) AS (kind, clue)"
+    order = ["since", "last_name", "first_name"]
+    asked, offered = (
+        side.selectExpr(key, *order, listed).where("clue IS NOT NULL")
+        for side, key in ((accounts, "account_key"), (employees, "employee_id"))
     )
-    pairs = lookup_join(accounts.selectExpr("account_key", clues), telling.hint("merge"), ["clue_no", "clue"])
+    used, known = (side.where("kind = 'handle'").select("clue").distinct() for side in (asked, offered))
+    typos = one_edit_apart(materialize(used.subtract(known)), materialize(known.toDF("meant")))
+    corrected = lookup_join(asked.where("kind = 'handle'"), typos, "clue").withColumn("clue", F.col("meant"))
+    clues = materialize(union_all([asked, corrected.drop("meant"), offered]).distinct())
+
+    count = running_sum("int(employee_id IS NOT NULL)")
+    placed = materialize(with_running(clues, ["kind", "clue"], [*order, "employee_id", "account_key"], place=count))
+    around = f"explode(sequence(greatest(1, place - {neighbours} + 1), place + {neighbours})) AS place"
+    seeking = placed.where("employee_id IS NULL").selectExpr("account_key", "kind", "clue", around)
+    pairs = lookup_join(seeking, placed.where("employee_id IS NOT NULL").drop("account_key"), ["kind", "clue", "place"])
     return _compared(pairs.select("account_key", "employee_id").distinct(), accounts, employees)
 
 
@@ -126,15 +146,15 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    people = employees.select("employee_id", F.struct(*COMPARISONS).alias("person"))
-    described = lookup_join(pairs, people, "employee_id").join(
-        accounts.select("account_key", F.struct(*COMPARISONS).alias("account")), "account_key"
-    )
-    return described.selectExpr("account_key", "employee_id", *(f"{sql} {name}" for name, sql in COMPARISONS.items()))
+    details = F.struct("first_name", "last_name", "since", *_ALL_HANDLES, *(f"{name}_number" for name in _ALL_HANDLES))
+    with_people = lookup_join(pairs, employees.select("employee_id", details.alias("person")), "employee_id")
+    described = with_people.join(accounts.select("account_key", details.alias("account")), "account_key")
+    levels = (f"coalesce({sql}, {MISSING}) AS {name}" for name, sql in COMPARISONS.items())
+    return described.selectExpr("account_key", "employee_id", *levels)
 
 
 def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Which level each field shows in each pattern, and the pattern's number of pairs. There are at most 1,024."""
+    """Which level each field shows in each pattern, and the pattern's number of pairs. There are at most 256."""
     counted = np.array(sorted(compared.groupBy(*COMPARISONS).count().collect()), dtype=np.int64)
     counted = counted.reshape(-1, len(COMPARISONS) + 1)
     return counted[:, :-1, None] == np.arange(MISSING), counted[:, -1]

@@ -1,36 +1,49 @@
-"""Peer groups learned by k-means from distinct rows of ``username`` and ``granted_role``."""
+"""Peer groups learned by k-means from distinct rows of ``username`` and ``granted_role``.
+
+Every role is a dimension. The centres are therefore a table, with each role's number of holders in each group, and
+both steps of an iteration are a join and a sum. The sums are of whole numbers, so equal users always share a group.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.learning.models import model_path, save_model
 from grantloom.operators.frames import constant_table
 from grantloom.operators.joins import lookup_join
-from grantloom.storage.scratch import materialize
+from grantloom.operators.similarity import group_equal_sets
+from grantloom.storage.scratch import materialize_measuring
 from grantloom.storage.store import TableStore
 
-# The model's dimensions are this many of the most common roles; rarer ones cannot set a few large groups apart.
-MODEL_ROLES = 256
 
+def train_peer_groups(holdings: DataFrame, store: TableStore, groups: int, tolerance: float = 0.01) -> None:
+    """Learn at most ``groups`` centres and save them, starting from users with different roles.
 
-def train_peer_groups(holdings: DataFrame, store: TableStore, groups: int, seed: int = 0) -> None:
-    """Learn at most ``groups`` centres and save them. Users with equal vectors are one weighted point."""
-    common = holdings.groupBy("granted_role").count().orderBy(F.desc("count"), "granted_role").take(MODEL_ROLES)
-    store.state["roles"] = [row.granted_role for row in common]
-    points = materialize(_baskets(holdings, store).groupBy("roles").count())
-    # The block solver fails when there are fewer distinct points than groups.
-    learner = KMeans(
-        k=groups, weightCol="count", predictionCol="cluster_no", solver="row", maxIter=15, tol=1e-2, seed=seed
-    )
-    save_model(store, learner.fit(_vectors(points, store)))
+    It stops when an iteration lowers the sum of the distances by less than the share ``tolerance``.
+    """
+    profiles = group_equal_sets(holdings.selectExpr("username AS set_id", "granted_role AS element"))
+    seeds = profiles.where("set_id = first").orderBy(F.xxhash64("set_id")).take(groups)
+    seeded = [{"username": seed.set_id, "cluster_no": number} for number, seed in enumerate(seeds)]
+    assigned = constant_table(store.spark, "username string, cluster_no int", seeded)
+    sizes, cost = [1] * len(seeds), None
+    per_group = ", ".join(f"count_if(cluster_no = {number})" for number in range(len(seeds)))
+    squares = ", ".join(f"sum(pow(holders[{number}], 2))" for number in range(len(seeds)))
+    while True:
+        placed = lookup_join(holdings, assigned, "username")
+        centres = placed.groupBy("granted_role").agg(F.expr(f"array({per_group}) AS holders"))
+        centres, measured = materialize_measuring(centres, squares=f"array({squares})")
+        shapes = list(zip(sizes, measured["squares"], strict=True))
+        nearest = _nearest(holdings, centres, shapes)
+        assigned, measured = materialize_measuring(nearest, sizes=f"array({per_group})", cost="sum(distance)")
+        if cost is not None and measured["cost"] >= (1 - tolerance) * cost:
+            break
+        sizes, cost = measured["sizes"], measured["cost"]
+    store.replace("centres", centres)
+    store.state["groups"] = shapes
+    store.commit()
 
 
 def assign_peer_groups(holdings: DataFrame, store: TableStore) -> DataFrame:
     """The ``cluster_no`` of each user's nearest saved centre, whether or not the user was trained on."""
-    vectors = _vectors(_baskets(holdings, store), store)
-    return KMeansModel.load(model_path(store)).transform(vectors).select("username", "cluster_no")
+    return _nearest(holdings, store.read("centres"), store.state["groups"]).drop("distance")
 
 
 def distances_from_group(holdings: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -52,13 +65,14 @@ def distances_from_group(holdings: DataFrame, assignments: DataFrame) -> DataFra
     return lookup_join(users, groups, "cluster_no").selectExpr("username", "role_count", "cluster_no", distance)
 
 
-def _baskets(holdings: DataFrame, store: TableStore) -> DataFrame:
-    """Each user's roles among those that the model knows, so at most ``MODEL_ROLES``."""
-    names = [{"granted_role": role, "known": role} for role in store.state["roles"]]
-    known = F.broadcast(constant_table(store.spark, "granted_role string, known string", names))
-    marked = holdings.join(known, "granted_role", "left")
-    return marked.groupBy("username").agg(F.sort_array(F.collect_list("known")).alias("roles"))
-
-
-def _vectors(baskets: DataFrame, store: TableStore) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(store.state["roles"], "roles", "features").transform(baskets)
+def _nearest(holdings: DataFrame, centres: DataFrame, shapes: list[tuple[int, float]]) -> DataFrame:
+    """``shapes`` has each group's number of users and the sum of its squared numbers of holders."""
+    distances = (
+        f"struct(count(*) - 2 * coalesce(sum(holders[{n}]), 0) / {users} + {squares / users**2}D AS distance, "
+        f"{n} AS cluster_no)"
+        for n, (users, squares) in enumerate(shapes)
+        if users
+    )
+    by_user = lookup_join(holdings, centres, "granted_role", "left").groupBy("username")
+    nearest = by_user.agg(F.expr(f"array_min(array({', '.join(distances)})) AS nearest"))
+    return nearest.selectExpr("username", "nearest.cluster_no", "greatest(nearest.distance, 0) AS distance")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.functions.identifiers import comparable, mailbox
+from grantloom.functions.identifiers import mailbox
 from grantloom.functions.vocabulary import recognized_account_type
 from grantloom.history.periods import access_changes, grants_with_next_revoke
 from grantloom.identity.owners import read_accounts_with_owners
@@ -20,7 +20,7 @@ from grantloom.provisioning.requests import unique_requests
 from grantloom.roles.holdings import read_role_holdings, role_holdings
 from grantloom.session import concurrently
 from grantloom.sources.tables import read_table
-from grantloom.storage.scratch import materialize, materialize_measuring, scratch_folder
+from grantloom.storage.scratch import materialize, scratch_folder
 from grantloom.storage.store import TableStore
 
 SERVICE_ACCOUNT_FEATURES = {
@@ -124,9 +124,9 @@ def access_peer_clusters(spark: SparkSession, folder: str, output: str | None =
 
 
 def request_anomaly_scores(
-    spark: SparkSession, folder: str, output: str | None = None, new_days: int = 30
+    spark: SparkSession, folder: str, output: str | None = None, new_from: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """The requests of the log's last ``new_days``, ranked by how unusual they are given the earlier ones.
+    """All requests made on or after ``new_from``, ranked by how unusual they are given the earlier ones.
 
     A database account's peers are those of its owner's department, and the roles that they hold count as usual.
     """
@@ -137,13 +137,9 @@ def request_anomaly_scores(
         "coalesce(concat('department-', department_id), 'others') AS peer_group",
     )
     addressed = read_table(spark, folder, "access_requests").where("target_system <> '' AND principal_id <> ''")
-    requests, measured = materialize_measuring(
-        anomalies.with_context(
-            unique_requests(addressed, "ts", "target_system", "principal_id", "entitlement_id"), owned.drop("username")
-        ),
-        last_day="coalesce(unix_date(date(max(ts))), 0)",
-    )
-    is_new = F.unix_date(F.to_date("ts")) > measured["last_day"] - new_days
+    distinct = unique_requests(addressed, "ts", "target_system", "principal_id", "entitlement_id")
+    requests = materialize(anomalies.with_context(distinct, owned.drop("username")))
+    is_new = F.to_date("ts") >= new_from
     held = role_holdings(owned, read_table(spark, folder, "dba_role_privs"))
     standing_access = held.selectExpr("*", "concat('role:', granted_role, ':assigned') AS entitlement_id")
 
@@ -175,7 +171,7 @@ def probabilistic_account_linking(
     linkage.learn_weights(accounts, people, compared, store)
 
     known = employments.selectExpr("explode(array(email, login)) AS handle").distinct()
-    handles = F.array("email", "login", comparable("alt_email"), comparable("login_alias"))
+    handles = F.array("email", "login", "alt_email", "login_alias")
     used = accounts.select("account_key", F.explode(handles).alias("handle"))
     exact = lookup_join(used, known, "handle", "left_semi")
     links = linkage.best_links(compared.join(exact, "account_key", "left_anti"), store)

@@ -100,6 +100,24 @@ def test_with_few_roles_all_eligible_ones_are_recommended(spark, tmp_path):
     assert recommended == [("ANN", ""), ("ANN", "a"), ("ANN", "d"), ("BOB", ""), ("BOB", "c"), ("BOB", "d")]
 
 
+def test_a_second_role_of_the_same_tier_informs_the_recommendation(spark, tmp_path):
+    # "lead" is the most common role of the one tier, and so the only anchor of the two users who are asked about.
+    profiles = [["lead"]] * 70 + ["abc", "xyz"] * 64
+    held = [(f"U{n}", role) for n, roles in enumerate(profiles) for role in roles]
+    held += [("ANN", role) for role in ("lead", "a", "b")] + [("BOB", role) for role in ("lead", "x", "y")]
+    holdings, store = frame(spark, "username string, role_name string", held), TableStore(spark, tmp_path)
+    recommender.train_recommender(holdings, store, factors=3)
+    found = recommender.recommend(holdings.where("username IN ('ANN', 'BOB')"), store, 1)
+    assert rows(found, "username", "role_name") == [("ANN", "c"), ("BOB", "z")]
+
+
+def test_groups_that_differ_only_in_rare_roles_get_different_clusters(spark, tmp_path):
+    common = [f"COMMON_{n}" for n in range(300)]
+    catalog = write_holdings(tmp_path, {f"U{n}": [*common, f"RARE_{n % 2}"] for n in range(6)})
+    clusters = [cluster for _, cluster in rows(queries.access_peer_clusters(spark, catalog), "username", "cluster_no")]
+    assert clusters in ([0, 1] * 3, [1, 0] * 3)
+
+
 def test_with_few_profiles_each_is_its_own_peer_group(spark, tmp_path):
     catalog = write_holdings(tmp_path, {"ANN": "ab", "BOB": "ab", "": ["", "é"], "DAN": ""})
     nameless, ann, bob = queries.access_peer_clusters(spark, catalog).sort("username").collect()
@@ -149,12 +167,19 @@ def test_each_kind_of_anomaly_stands_out(spark, tmp_path):
 def test_recent_requests_are_ranked_by_surprise(spark, tables, duck):
     ranked = rows(queries.request_anomaly_scores(spark, tables), "rank_no", "score", "request_id")
     recent = """SELECT DISTINCT request_id FROM access_requests WHERE target_system <> '' AND principal_id <> ''
-                QUALIFY max(ts::DATE) OVER () - ts::DATE < 30"""
+                AND ts >= '2025-03-01'"""
     ranks, scores, ids = zip(*ranked, strict=True)
     assert sorted(zip(ids)) == sorted(duck.sql(recent).fetchall())
     assert list(ranks) == list(range(1, len(ids) + 1)) and list(scores) == sorted(scores, reverse=True)
 
 
+def test_a_request_dated_far_ahead_removes_no_other_from_the_ranking(spark, tmp_path):
+    days = [0, 10, 60, 61, 5 * 365]
+    log = [request(n, "grant", "1", "a:b:c", minute=day * 24 * 60) for n, day in enumerate(days)]
+    folder = write_tables(tmp_path, access_requests=log, dba_users=[], dba_role_privs=[], employees=[])
+    assert rows(queries.request_anomaly_scores(spark, folder), "request_id") == [(2,), (3,), (4,)]
+
+
 def test_garbled_accounts_are_linked_and_strangers_are_not(spark, tmp_path):
     chance = random.Random(7)
 
@@ -185,6 +210,37 @@ def test_garbled_accounts_are_linked_and_strangers_are_not(spark, tmp_path):
     assert mean(correct) >= 0.95 and sum(correct) >= 0.8 * 150
 
 
+def test_planted_links_are_found_among_namesakes_in_every_system(spark, tmp_path):
+    chance = random.Random(11)
+
+    def word():
+        return "".join(chance.choices("bdfgklmnprst", k=8))
+
+    # All people are made up. Each has a namesake hired in the same month, and a third of them have left. Half of the
+    # accounts have a typing error in login and email, or show their owner only through a mistyped alias.
+    staff, site, names, app, catalog, planted = [], [], [], [], [], {}
+    for n in range(600):
+        if n % 2 == 0:
+            first, last, month = word(), word(), START.replace(year=2000 + n % 25, month=1 + n // 50)
+        login, hired = word(), month + timedelta(14 * (n % 2))
+        shown, made = login[:-1] if n % 4 < 2 else login, hired + timedelta(1)
+        if n % 3:
+            staff.append((n, first, last, f"{login}@example.test", hired, "JOB"))
+            planted |= {key: n for key in (f"cms:{n}", f"app:{n}", f"database:{shown}") if shown != login}
+        site.append((n, shown, f"{shown}@example.test", made))
+        names += [(2 * n, n, "first_name", first), (2 * n + 1, n, "last_name", last)]
+        handles = (f"{shown}@example.test", shown)
+        main, other = ((None, None), handles) if n % 8 == 0 else (handles, (None, None))
+        app.append((n, *reversed(main), made, "active", None, first, last, None, None, *other))
+        catalog.append((shown, n, "OPEN", made))
+    folder = write_tables(tmp_path, employees=staff, wp_users=site, wp_usermeta=names, app_users=app, dba_users=catalog)
+
+    links = dict(rows(queries.probabilistic_account_linking(spark, folder), "account_key", "employee_id"))
+    for system in ("cms", "app", "database"):
+        found, true = ({pair for pair in side.items() if pair[0].startswith(system)} for side in (links, planted))
+        assert len(found & true) >= 0.95 * max(len(found), len(true)), system
+
+
 def test_linked_sample_accounts_are_those_without_an_exact_match(spark, folder):
     duck = duckdb_over(folder)
     duck.register("links", queries.probabilistic_account_linking(spark, folder).toArrow())
