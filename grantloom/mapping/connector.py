@@ -1,6 +1,9 @@
 """A mapping bound to the source that it reads."""
 
-from typing import NamedTuple
+import threading
+from collections import Counter
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +19,11 @@ from grantloom.operators.ordered import first_per_key
 from grantloom.plans.loader import bundled_mapping
 from grantloom.plans.rules import MappingError
 from grantloom.plans.spec import App, Query
+from grantloom.sources.dialects import by_lower_name
 from grantloom.sources.jdbc import JdbcSource
 from grantloom.sources.sql import Source
 from grantloom.sources.tables import SYSTEM_TABLES, folder_source, parquet_source
+from grantloom.storage.scratch import materialize
 
 
 class AccessGraph(NamedTuple):
@@ -31,13 +36,20 @@ class AccessGraph(NamedTuple):
 
 
 class Connector:
-    """Builds one system's access data as lazy DataFrames, with one row per ID in each."""
+    """Builds one system's access data as DataFrames, with one row per ID in each.
 
-    def __init__(self, app: App, source: Source):
+    It runs each distinct query once, when it is first needed, so it stands for one reading of the source.
+    ``parameters`` override the mapping's.
+    """
+
+    def __init__(self, app: App, source: Source, parameters: Mapping[str, Any] | None = None):
         self.app = app
         self.source = source
         self.spark = source.spark
-        self._planned: dict[str, DataFrame] = {}
+        self.parameters = by_lower_name(app.parameters) | by_lower_name(parameters)
+        self._uses = Counter(_reading(query) for kind in app.resource_types.values() for query in kind.queries())
+        self._results: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
         register_helpers(self.spark)
 
     @classmethod
@@ -46,11 +58,17 @@ class Connector:
         return cls(bundled_mapping(name), folder_source(spark, folder, *SYSTEM_TABLES[name]))
 
     @classmethod
-    def open(cls, spark: SparkSession, app: App, folder: str | None = None) -> "Connector":
+    def open(
+        cls, spark: SparkSession, app: App, folder: str | None = None, parameters: Mapping[str, Any] | None = None
+    ) -> "Connector":
         """A mapping over the Parquet tables in ``folder`` or, without a folder, over the database that it names."""
         if not (folder or app.connect):
             raise MappingError(f"{app.app_name} has no connect section, so a folder of tables is needed")
-        return cls(app, parquet_source(spark, folder) if folder else JdbcSource(spark, app.connect))
+        return cls(app, parquet_source(spark, folder) if folder else JdbcSource(spark, app.connect), parameters)
+
+    def without_rows(self) -> "Connector":
+        """The same mapping over empty results, which checks it against the source's columns and reads no data."""
+        return _EmptyConnector(self.app, self.source, self.parameters)
 
     def graph(self) -> AccessGraph:
         """The data of all types together, for use without saving a snapshot."""
@@ -122,9 +140,27 @@ class Connector:
         ).where("reason IS NOT NULL")
 
     def _all_rows(self, query: Query) -> DataFrame:
-        # Planning a parallel read costs the database a sort, so each query is planned once.
-        if repr(query) not in self._planned:
-            rows = self.source.query(query.sql, split_on=query.split_on)
-            derived = {name: F.expr(sql) for name, sql in query.columns.items()}
-            self._planned[repr(query)] = with_computed_once(rows, derived) if derived else rows
-        return self._planned[repr(query)]
+        reading = _reading(query)
+        with self._locks.setdefault(reading, threading.Lock()):
+            if reading not in self._results:
+                self._results[reading] = self._run(query)
+        return self._results[reading]
+
+    def _run(self, query: Query) -> DataFrame:
+        rows = _with_derived(self.source.query(query.sql, self.parameters, split_on=query.split_on), query)
+        return materialize(rows) if query.columns and self._uses[_reading(query)] > 1 else rows
+
+
+class _EmptyConnector(Connector):
+    def _run(self, query: Query) -> DataFrame:
+        return _with_derived(self.source.describe(query.sql, self.parameters), query)
+
+
+def _reading(query: Query) -> str:
+    """What decides a query's rows, whichever section it stands in."""
+    return repr((query.sql, query.split_on, query.columns))
+
+
+def _with_derived(rows: DataFrame, query: Query) -> DataFrame:
+    derived = {name: F.expr(sql) for name, sql in query.columns.items()}
+    return with_computed_once(rows, derived) if derived else rows

@@ -33,9 +33,25 @@ def bundled_mapping(name: str) -> App:
 
 
 def mapping_from_dict(content: dict[str, Any]) -> App:
-    """The mapping that plain dicts and lists describe. Unknown keys and values of the wrong type are errors."""
+    """The mapping that plain dicts and lists describe. Unknown keys and values of the wrong type are errors.
+
+    A query with ``use_query = NAME`` takes the keys that it lacks from the top-level section ``queries.NAME``.
+    """
     connections = _build(dict, content, "mapping").keys() & {"connect", "write_back"}
-    return _build(App, content | {key: _with_environment(content[key]) for key in connections}, "mapping")
+    content = content | {key: _with_environment(content[key]) for key in connections}
+    shared = _build(dict[str, dict], content.pop("queries", {}), "mapping.queries")
+    return _build(App, _with_shared_queries(content, shared), "mapping")
+
+
+def _with_shared_queries(value: Any, shared: dict[str, dict]) -> Any:
+    if isinstance(value, list):
+        return [_with_shared_queries(item, shared) for item in value]
+    if not isinstance(value, dict):
+        return value
+    section = {key: _with_shared_queries(inner, shared) for key, inner in value.items()}
+    if (name := section.pop("use_query", None)) is not None and name not in shared:
+        raise MappingError(f"the mapping has no section queries.{name}")
+    return shared.get(name, {}) | section
 
 
 def _read_yaml(text: str) -> Any:
@@ -74,7 +90,7 @@ def _build(wanted: Any, value: Any, place: str) -> Any:
         if value not in list(wanted):
             raise MappingError(f"{place} must be one of {[member.value for member in wanted]}")
         return wanted(value)
-    if not isinstance(value, wanted):
+    if not isinstance(value, (int, float) if wanted is float else wanted):
         raise MappingError(f"{place} must be of type {wanted.__name__}, not {type(value).__name__}")
     return value
 

@@ -6,6 +6,7 @@ quotes. Entitlement and grant expressions also see ``resource.ID``, ``resource.T
 
 import re
 from dataclasses import dataclass, field
+from typing import Any
 
 from grantloom.plans.rules import MappingError, Provisioning, Rule, Target
 from grantloom.sources.dbapi import SqlTarget
@@ -132,7 +133,7 @@ class Quarantine:
 class Query:
     """SQL for the source to run, and ``columns`` that Spark derives from its result.
 
-    ``split_on`` names a column by which a database is read in parallel.
+    ``split_on`` lists the columns by which a database is read in parallel. ``:name`` is a parameter of the mapping.
     """
 
     sql: str
@@ -215,13 +216,15 @@ class App:
     """The whole mapping of one system. Requests address it by ``app_name``.
 
     If the system is a database, ``connect`` says how to read it and ``write_back`` how to change it. If it is a set
-    of Spark tables, ``targets`` describes the ones that rules change.
+    of Spark tables, ``targets`` describes the ones that rules change. ``parameters`` has the default values of the
+    queries' named parameters.
     """
 
     app_name: str = "sql"
     app_description: str = "Access data read from a SQL source"
     connect: Database | None = None
     write_back: SqlTarget | None = None
+    parameters: dict[str, Any] = field(default_factory=dict)
     resource_types: dict[str, ResourceType]
     targets: dict[str, Target] = field(default_factory=dict)
 

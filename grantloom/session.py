@@ -36,11 +36,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
     Results come back in the order of ``jobs``. If one fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in started]

@@ -1,21 +1,28 @@
 """Reading query results from SQL databases over JDBC, whole or in parallel key ranges."""
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from decimal import Decimal
-from itertools import pairwise
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.sources.dialects import by_lower_name, replace_markers, sql_literal
+from grantloom.sources.ranges import connection_budget, key_ranges, land
 from grantloom.sources.sql import Name
 
 # Kinds of database, as they stand after "jdbc:" in an address. The vendor's JDBC jar must be on Spark's class path.
 DATABASE_KINDS = ("mysql", "mariadb", "oracle", "sqlserver", "postgresql", "derby")
 
+# Spark sends every query as a subquery. These databases keep the order of one only if it also has a limit.
+_KEEP_ORDER = {"mysql": f" LIMIT {2**63}", "mariadb": f" LIMIT {2**63}", "sqlserver": " OFFSET 0 ROWS"}
+
 
 @dataclass(frozen=True, kw_only=True)
 class Database:
-    """How to reach a database, and how hard one scan may press it."""
+    """How to reach a database. All reads of it in one application share ``max_connections``."""
 
     url: str = field(repr=False)
     user: str | None = None
@@ -35,6 +42,11 @@ class Database:
         """The kind of database that the address names."""
         return self.url.split(":")[1] if self.url.startswith("jdbc:") else ""
 
+    @property
+    def address(self) -> str:
+        """The address without any credentials in it."""
+        return re.sub(r"(?i)(?<=password=)[^&;]*|(?<=//)[^/@;]*@|(?<=thin:)[^@]*@", "", self.url)
+
 
 class JdbcSource:
     """Queries that a database runs itself, so they are written in its own SQL dialect."""
@@ -42,74 +54,67 @@ class JdbcSource:
     def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
         self.database = database
+        self.identity = database.address
+        self._budget = connection_budget(database.address, database.max_connections)
 
-    def query(self, sql: str, *, split_on: str | None = None) -> DataFrame:
-        """The rows of ``sql``, over one connection or, with ``split_on``, in ranges of that numeric or text column.
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
+        """The rows of ``sql``, extracted now over one connection or in ranges of the columns in ``split_on``.
 
-        The ranges hold about equally many rows however the keys are spread, and null keys get a range of their own.
-        A range is never cut inside one value, so a nearly unique column splits best.
+        Each ``:name`` stands for the parameter of that name in any case. A marker without a value is an error.
         """
-        sql = sql.strip().removesuffix(";")
-        if split_on is None:
-            return self._read_with_local_times(sql)
-        key = Name(split_on).text
-        ends = [None, *self._borders(sql, key), None]
-        ranges = [_range_predicate(key, low, high) for low, high in pairwise(ends)]
-        return self._read_with_local_times(sql, [*ranges, f"{key} IS NULL"]).coalesce(self.database.max_connections)
-
-    def _borders(self, sql: str, key: str) -> list[str]:
-        """Keys at equal distances, as SQL literals. The database sorts them, since its collation decides ranges."""
-        keys = f"SELECT {key} AS split_key FROM ({sql}\n) source_rows WHERE {key} IS NOT NULL"
-        count = "COUNT_BIG" if self.database.kind == "sqlserver" else "COUNT"
-        total = int(self._read(f"SELECT {count}(*) AS total FROM ({keys}) split_keys").first()[0])
-        pieces = max(self.database.max_connections, -(-total // self.database.rows_per_range))
-        if total < 2 or pieces < 2:
-            return []
-        if self.database.kind == "derby":
-            ranked = f"SELECT split_key, ROW_NUMBER() OVER () AS place FROM ({keys} ORDER BY split_key) split_keys"
-        else:
-            ranked = f"SELECT split_key, ROW_NUMBER() OVER (ORDER BY split_key) AS place FROM ({keys}) split_keys"
-        step = -(-total // pieces)
-        remainder = f"(place - 1) % {step}" if self.database.kind == "sqlserver" else f"MOD(place - 1, {step})"
-        borders = self._read(f"SELECT place, split_key FROM ({ranked}) ranked WHERE place > 1 AND {remainder} = 0")
-        return list(dict.fromkeys(sql_literal(value, self.database.kind) for _, value in sorted(borders.collect())))
-
-    def _read(self, sql: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        database, sql = self.database, self._bound(sql, parameters)
+        ranges = ["1 = 1"]
+        if split_on:
+            sizing = (database.max_connections, database.rows_per_range)
+            ranges = key_ranges(sql, split_on, database.kind, self._ask, *sizing)
+        local_times = self._local_times(sql)
+        reads = [partial(self._read_with_local_times, sql, condition, local_times) for condition in ranges]
+        return land(self.spark, reads, self._budget, database.max_connections)
+
+    def describe(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """A frame with the columns of ``query`` and no rows."""
+        with self._budget:
+            return self._read(self._bound(sql, parameters), preferTimestampNTZ="true").limit(0)
+
+    def _bound(self, sql: str, parameters: Mapping[str, Any] | None) -> str:
+        """Spark's reader takes no bound values, so each becomes a literal that the database can only read as data."""
+        given = by_lower_name(parameters)
+
+        def literal(marker: str) -> str:
+            if (name := marker[1:].lower()) not in given:
+                raise ValueError(f"the parameter {marker} has no value")
+            return given[name].text if isinstance(given[name], Name) else sql_literal(given[name], self.database.kind)
+
+        return replace_markers(sql.strip().removesuffix(";"), r"(?<![:\w]):[A-Za-z_]\w*", literal)
+
+    def _ask(self, sql: str) -> list[Row]:
+        is_sorted = "ORDER BY" in sql.rpartition("\n")[2]
+        with self._budget:
+            return self._read(sql + _KEEP_ORDER.get(self.database.kind, "") * is_sorted).collect()
+
+    def _read(self, sql: str, condition: str = "1 = 1", **options: str) -> DataFrame:
         database = self.database
         settings = {"fetchsize": "10000", "user": database.user, "password": database.password}
         properties = {name: value for name, value in settings.items() if value is not None} | database.options | options
-        return self.spark.read.jdbc(database.url, f"({sql}\n) query_rows", predicates=predicates, properties=properties)
+        subquery = f"({sql}\n) query_rows"
+        return self.spark.read.jdbc(database.url, subquery, predicates=[condition], properties=properties)
+
+    def _local_times(self, sql: str) -> list[str]:
+        with self._budget:
+            columns = self._read(sql, preferTimestampNTZ="true").dtypes
+        return [name for name, data_type in columns if data_type == "timestamp_ntz"]
 
-    def _read_with_local_times(self, sql: str, predicates: list[str] | None = None) -> DataFrame:
+    def _read_with_local_times(self, sql: str, condition: str, local_times: list[str]) -> DataFrame:
         """Read rows so that times without a zone keep their value.
 
         JDBC takes such a time to be in the JVM's zone, and for most vendors Spark's own conversion leaves it shifted.
         """
-        zoneless = self._read(sql, preferTimestampNTZ="true").dtypes
-        rows = self._read(sql, predicates, preferTimestampNTZ="false")
+        rows = self._read(sql, condition, preferTimestampNTZ="false")
         jvm_zone = self.spark._jvm.java.util.TimeZone.getDefault().getID()
         in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros(`{}`)"
         restored = {
             name: F.convert_timezone(F.lit("UTC"), F.lit(jvm_zone), F.expr(in_utc.format(name)))
             for name, data_type in rows.dtypes
-            if data_type == "timestamp" and (name, "timestamp_ntz") in zoneless
+            if data_type == "timestamp" and name in local_times
         }
         return rows.withColumns(restored)
-
-
-def sql_literal(value: object, kind: str) -> str:
-    """A key as a literal in the dialect of the given kind of database."""
-    if isinstance(value, (int, Decimal)) and not isinstance(value, bool):
-        return format(Decimal(value), "f")
-    if not isinstance(value, str):
-        raise TypeError(f"a split column must hold integers, decimals or text, not {type(value).__name__}")
-    if kind in ("mysql", "mariadb"):
-        # Whether a backslash escapes depends on the server's mode; hexadecimal reads the same in all of them.
-        return f"_utf8mb4 X'{value.encode().hex()}'"
-    quoted = "'" + value.replace("'", "''") + "'"
-    return f"N{quoted}" if kind == "sqlserver" else quoted
-
-
-def _range_predicate(key: str, low: str | None, high: str | None) -> str:
-    bounds = [f"{key} {operator} {end}" for operator, end in ((">=", low), ("<", high)) if end is not None]
-    return " AND ".join(bounds) or f"{key} IS NOT NULL"

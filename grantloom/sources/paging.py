@@ -5,20 +5,22 @@ first page, and empty as ``next_token`` when no row follows. A full sync never p
 """
 
 import re
+from collections.abc import Mapping
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantloom.operators.ordered import with_row_numbers
+from grantloom.sources.dialects import numbered_rows
+from grantloom.sources.jdbc import JdbcSource
+from grantloom.sources.sql import Name
 
 DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 
-# Up to this offset a page is the end of a top-k. Beyond it, the skipped rows would be too many for one task.
-SHALLOW_OFFSET = 100_000
-
 
 class Strategy(StrEnum):
     """What a token holds: the number of rows before the page, or the last key before it."""
@@ -35,22 +37,32 @@ def page_size(requested: int) -> int:
 def fetch_page(listing: DataFrame, key: str, strategy: Strategy | str, size: int = 0, token: str = "") -> DataFrame:
     """The page that ``token`` fetches, with ``row_no`` and ``next_token``."""
     size, key_type = page_size(size), _key_type(listing, key, Strategy(strategy))
-    whole_page = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if strategy == Strategy.OFFSET:
-        offset = _parse_offset(token)
-        fetched = _rows_after_offset(listing, key, offset, size + 1)
-        next_token = F.lit(str(offset + size))
+        fetched = _rows_after_offset(listing, key, _parse_offset(token), size + 1)
     else:
         remaining = listing.where(F.col(key) > _parse_cursor(token, key_type)) if token else listing
         fetched = remaining.orderBy(key).limit(size + 1)
-        next_token = _cursor(F.nth_value(key, size).over(whole_page), key_type)
-    # One row more than the page holds is fetched, only to learn whether another page follows.
-    has_more = F.count("*").over(whole_page) > size
-    return fetched.select(
-        "*",
-        F.row_number().over(Window.orderBy(key)).alias("row_no"),
-        F.when(has_more, next_token).otherwise("").alias("next_token"),
-    ).where(f"row_no <= {size}")
+    return _as_page(fetched, key, key, Strategy(strategy), size, token)
+
+
+def fetch_database_page(
+    source: JdbcSource,
+    sql: str,
+    key: str,
+    strategy: Strategy | str,
+    size: int = 0,
+    token: str = "",
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Like ``fetch_page`` for a query that a database sorts, by its own collation, and cuts to the page and one row."""
+    size, key, sql = page_size(size), Name(key).text, sql.strip().removesuffix(";")
+    key_type = _key_type(source.describe(sql, parameters), key, Strategy(strategy))
+    if strategy == Strategy.CURSOR and token:
+        sql = f"SELECT * FROM ({sql}\n) all_rows WHERE {key} > :page_cursor"
+        parameters = {**(parameters or {}), "page_cursor": _cursor_value(token, key_type)}
+    skip = _parse_offset(token) if strategy == Strategy.OFFSET else 0
+    fetched = source.query(numbered_rows(sql, key, skip, size + 1, source.database.kind), parameters)
+    return _as_page(fetched, key, "row_place", Strategy(strategy), size, token).drop("row_place")
 
 
 def cut_into_pages(listing: DataFrame, key: str, strategy: Strategy | str, size: int = 0) -> DataFrame:
@@ -85,11 +97,25 @@ def _key_type(listing: DataFrame, key: str, strategy: Strategy) -> T.DataType:
     return key_type
 
 
+def _as_page(fetched: DataFrame, key: str, order: str, strategy: Strategy, size: int, token: str) -> DataFrame:
+    """One row more than the page holds was fetched, only to learn whether another page follows."""
+    whole_page = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if strategy == Strategy.OFFSET:
+        next_token = F.lit(str(_parse_offset(token) + size))
+    else:
+        next_token = _cursor(F.nth_value(key, size).over(whole_page), _key_type(fetched, key, strategy))
+    return fetched.select(
+        "*",
+        F.row_number().over(Window.orderBy(order)).alias("row_no"),
+        F.when(F.count("*").over(whole_page) > size, next_token).otherwise("").alias("next_token"),
+    ).where(f"row_no <= {size}")
+
+
 def _rows_after_offset(listing: DataFrame, key: str, offset: int, count: int) -> DataFrame:
-    if offset <= SHALLOW_OFFSET:
-        return listing.orderBy(key).offset(offset).limit(count)
-    numbered, _ = with_row_numbers(listing, [key], "_place")
-    return numbered.where(f"_place > {offset} AND _place <= {offset + count}").drop("_place")
+    """Only the keys are sorted and numbered, in parallel, so no task has to hold the rows that are skipped."""
+    numbered, _ = with_row_numbers(listing.select(key), [key], "_place")
+    wanted = numbered.where(f"_place > {offset} AND _place <= {offset + count}")
+    return listing.join(F.broadcast(wanted), key, "left_semi").select(listing.columns)
 
 
 def _parse_offset(token: str) -> int:
@@ -103,9 +129,14 @@ def _cursor(key: Column, key_type: T.DataType) -> Column:
     return F.hex(key) if isinstance(key_type, T.BinaryType) else key.cast("string")
 
 
-def _parse_cursor(token: str, key_type: T.DataType) -> Column:
+def _cursor_value(token: str, key_type: T.DataType) -> bytes | int | str:
     if isinstance(key_type, T.BinaryType):
-        return F.lit(bytes.fromhex(token))
+        return bytes.fromhex(token)
     if isinstance(key_type, T.NumericType) and not re.fullmatch("-?[0-9]+", token):
         raise ValueError(f"the cursor of an integer key must be an integer, not {token!r}")
-    return F.lit(token).cast(key_type)
+    return int(token) if isinstance(key_type, T.NumericType) else token
+
+
+def _parse_cursor(token: str, key_type: T.DataType) -> Column:
+    value = _cursor_value(token, key_type)
+    return F.lit(value if isinstance(value, bytes) else token).cast(key_type)

@@ -8,17 +8,22 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.functions.helpers import register_helpers
+from grantloom.sources.dialects import by_lower_name
 
 _WORD = r"[A-Za-z_][A-Za-z0-9_]*"
 
 
 class Source(Protocol):
-    """Anything that answers SQL with a DataFrame."""
+    """Anything that answers SQL with a DataFrame. Its ``identity`` tells it from other sources, and holds no secret."""
 
     spark: SparkSession
+    identity: str
 
-    def query(self, sql: str, *, split_on: str | None = None) -> DataFrame:
-        """The rows of ``sql``. ``split_on`` names a column by which a database may be read in parallel."""
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
+        """The rows of ``sql``. ``split_on`` lists columns by which a database may be read in parallel."""
+
+    def describe(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """A frame with the columns of ``query`` and no rows."""
 
 
 @dataclass(frozen=True)
@@ -38,22 +43,23 @@ class TableSource:
     The given tables are visible to this source's queries only, so sources with equal table names do not clash.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None, identity: str = ""):
         self.spark = spark
         self.tables = tables or {}
+        self.identity = identity
         register_helpers(spark)
 
-    def query(
-        self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None
-    ) -> DataFrame:
+    def describe(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """A frame with the columns of ``query`` and no rows."""
+        return self.query(sql, parameters).limit(0)
+
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
         """The rows of ``sql``, with each ``:name`` bound to the parameter of that name in any case.
 
         A marker without a value is an error. ``split_on`` has no effect, since Spark splits its own tables.
         """
         words = {word.lower() for word in re.findall(_WORD, sql)}
-        given = {name.lower(): value for name, value in (parameters or {}).items()}
-        if len(given) < len(parameters or {}):
-            raise ValueError("parameter names must differ in more than case")
+        given = by_lower_name(parameters)
         words |= {value.text.lower() for value in given.values() if isinstance(value, Name)}
         tables = {Name(name).text: self.tables[name] for name in self.tables if name.lower() in words}
 

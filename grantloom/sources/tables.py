@@ -57,12 +57,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 
 def folder_source(spark: SparkSession, folder: str, *names: str) -> TableSource:
     """A SQL source over the named identity tables in ``folder``."""
-    return TableSource(spark, read_tables(spark, folder, *names))
+    return TableSource(spark, read_tables(spark, folder, *names), identity=str(folder).rstrip("/"))
 
 
 def parquet_source(spark: SparkSession, folder: str) -> TableSource:
     """A SQL source over every ``NAME.parquet`` in ``folder``, whatever its columns."""
-    return TableSource(spark, _ParquetFolder(spark, folder))
+    return TableSource(spark, _ParquetFolder(spark, folder), identity=str(folder).rstrip("/"))
 
 
 class _ParquetFolder(Mapping[str, DataFrame]):

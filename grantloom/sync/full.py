@@ -50,7 +50,7 @@ class SyncRun:
     """A sync of ``connectors`` into ``folder`` that saves its progress after each unit of work.
 
     Creating it checks every mapping against its source's columns and writes nothing. With ``resume`` it takes over
-    the units of a stopped run, provided that the mapping has not changed since.
+    the units of a stopped run, provided that it had the same mapping, parameters and source.
     """
 
     def __init__(self, connectors: Sequence[Connector], folder: str, *, resume: bool = False, strict: bool = False):
@@ -61,7 +61,7 @@ class SyncRun:
         self._strict = strict
         self._store = TableStore(self._spark, folder)
         self._units = sorted(self._list_units(), key=lambda unit: (unit.needs_resources, unit.table))
-        self._plans = self._plan_all()
+        self._check_mappings()
         self._keep_or_forget_progress(resume)
 
     def pending(self) -> list[Unit]:
@@ -95,28 +95,14 @@ class SyncRun:
                 units += [Unit(table, app_name, type_id) for table in ("resources", "entitlements", "grants")]
         return units
 
-    def _plan_all(self) -> dict[Unit, DataFrame]:
-        """Build every unit's DataFrame, which fails if an expression does not fit its source."""
+    def _check_mappings(self) -> None:
+        """Build every unit's DataFrame over no rows, which fails if an expression does not fit its source."""
+        empty = {app_name: connector.without_rows() for app_name, connector in self._connectors.items()}
         plans: dict[Unit, DataFrame] = {}
         for dependent in (False, True):
             units = [unit for unit in self._units if unit.needs_resources == dependent]
-            jobs = [partial(self._plan, unit, plans.get(unit.resources)) for unit in units]
+            jobs = [partial(_plan, empty[unit.app_name], unit, plans.get(unit.resources)) for unit in units]
             plans.update(zip(units, concurrently(self._spark, jobs), strict=True))
-        return plans
-
-    def _plan(self, unit: Unit, resources: DataFrame | None = None) -> DataFrame:
-        connector = self._connectors[unit.app_name]
-        match unit.table:
-            case "resource_types":
-                return connector.resource_types()
-            case "quarantine":
-                return connector.quarantine()
-            case "resources":
-                return connector.resources(unit.type_id)
-            case "entitlements":
-                return connector.entitlements(unit.type_id, resources)
-            case _:
-                return connector.grants(unit.type_id, resources)
 
     def _save_type(self, units: list[Unit]) -> None:
         """Types do not wait for each other; within one, entitlements and grants wait for its resources."""
@@ -124,22 +110,21 @@ class SyncRun:
             concurrently(self._spark, (partial(self._save, u) for u in units if u.needs_resources == dependent))
 
     def _save(self, unit: Unit) -> None:
-        if unit.needs_resources:
-            rows = self._plan(unit, self._store.read(_STAGED + unit.resources.name))
-        else:
-            rows = self._plans[unit]
+        resources = self._store.read(_STAGED + unit.resources.name) if unit.needs_resources else None
+        rows = _plan(self._connectors[unit.app_name], unit, resources)
         self._store.replace(_STAGED + unit.name, rows.select(F.lit(unit.app_name).alias("app_name"), "*"))
         self._store.commit()
 
     def _refuse_bad_rows(self) -> None:
-        for app_name in self._connectors:
-            if bad := self._plans[Unit("quarantine", app_name)].first():
+        for app_name, connector in self._connectors.items():
+            if bad := connector.quarantine().first():
                 raise BadSourceRows(f"{app_name}: the row with {bad.key_name} {bad.row_key} is bad: {bad.reason}")
 
     def _keep_or_forget_progress(self, resume: bool) -> None:
         fingerprints = self._store.state.setdefault("mapping_fingerprints", {})
         for app_name, connector in self._connectors.items():
-            fingerprint = hashlib.sha256(repr(connector.app).encode()).hexdigest()
+            inputs = (connector.app, connector.parameters, connector.source.identity)
+            fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
             if not resume or fingerprints.get(app_name) != fingerprint:
                 for name in self._saved_names(_STAGED, app_name):
                     self._store.forget(name)
@@ -156,3 +141,17 @@ def sync(connectors: Sequence[Connector], folder: str, *, resume: bool = False,
     Source rows that a mapping sets aside go to the ``quarantine`` table or, with ``strict``, fail the sync.
     """
     return SyncRun(connectors, folder, resume=resume, strict=strict).finish()
+
+
+def _plan(connector: Connector, unit: Unit, resources: DataFrame | None) -> DataFrame:
+    match unit.table:
+        case "resource_types":
+            return connector.resource_types()
+        case "quarantine":
+            return connector.quarantine()
+        case "resources":
+            return connector.resources(unit.type_id)
+        case "entitlements":
+            return connector.entitlements(unit.type_id, resources)
+        case _:
+            return connector.grants(unit.type_id, resources)

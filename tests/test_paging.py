@@ -2,7 +2,6 @@
 
 import pytest
 
-from grantloom.sources import paging
 from grantloom.sources.paging import cut_into_pages, fetch_page, page_size
 from tests.support import frame, rows
 
@@ -34,9 +33,9 @@ def test_following_the_tokens_gives_every_row_once(spark, like_a_cluster, strate
     assert rows(cut_into_pages(listing, "key", strategy, 3)) == fetched
 
 
-def test_a_deep_offset_gives_the_same_page(spark, monkeypatch):
-    monkeypatch.setattr(paging, "SHALLOW_OFFSET", 2)
-    assert rows(fetch_page(spark.range(10), "id", "offset", 2, "6")) == [(6, 1, "8"), (7, 2, "8")]
+def test_a_page_at_a_deep_offset(spark):
+    page = fetch_page(spark.range(200_000), "id", "offset", 2, "150000")
+    assert rows(page) == [(150_000, 1, "150002"), (150_001, 2, "150002")]
 
 
 def test_page_sizes_are_defaulted_and_clamped():

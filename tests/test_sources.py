@@ -1,5 +1,7 @@
 """SQL over Spark tables and over an embedded database."""
 
+import threading
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -7,10 +9,13 @@ from pyspark.errors import AnalysisException
 
 from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import mapping_from_dict
-from grantloom.sources.jdbc import Database, JdbcSource, sql_literal
+from grantloom.sources import ranges
+from grantloom.sources.dialects import sql_literal
+from grantloom.sources.jdbc import Database, JdbcSource
+from grantloom.sources.paging import fetch_database_page
 from grantloom.sources.sql import Name, TableSource
 from grantloom.sync.full import sync
-from tests.support import column, frame, in_order, rows
+from tests.support import column, frame, in_order, parquet_rows, physical_plan, rows
 
 EXTREMES = [(-(2**63), None), (2**63 - 1, ""), (-1, "o'brien"), (-2, "a ")]
 PEOPLE = [*EXTREMES, *((n, "ab"[n % 2] * (n % 9)) for n in range(60))]
@@ -81,18 +86,59 @@ def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database_url, zone)
         time_zones.setDefault(usual)
 
 
-@pytest.mark.parametrize("key", ["id", "name"])
-def test_ranges_hold_every_row_once_within_the_connection_limit(spark, database_url, key):
+@pytest.mark.parametrize("key", ["id", "name", "name, id", "id, name"])
+def test_ranges_hold_every_row_once_and_later_work_leaves_the_database_alone(spark, database_url, key):
     source = JdbcSource(spark, Database(url=database_url, max_connections=3, rows_per_range=5))
     extracted = source.query("SELECT id, name FROM people", split_on=key)
-    assert extracted.rdd.getNumPartitions() == 3
+    assert len(extracted.inputFiles()) > 3 and "JDBC" not in physical_plan(extracted)
     assert rows(extracted) == in_order(PEOPLE)
 
 
-def test_ranges_are_even_although_the_keys_are_not(spark, database_url):
-    extracted = JdbcSource(spark, Database(url=database_url)).query("SELECT id FROM people", split_on="id")
-    partitions = column(extracted, "spark_partition_id()")
-    assert [partitions.count(n) for n in range(4)] == [16] * 4
+@pytest.mark.parametrize("key", ["id", "same, id", "missing, id"])
+def test_ranges_are_even_although_the_keys_are_not(spark, scratch, database_url, key):
+    sql = "SELECT id, 'x' AS same, CAST(NULL AS INT) AS missing FROM people"
+    JdbcSource(spark, Database(url=database_url, rows_per_range=16)).query(sql, split_on=key)
+    assert list(filter(None, parquet_rows(scratch).values())) == [16] * 4
+
+
+def test_a_whole_sync_stays_within_the_connection_limit(spark, database_url, tmp_path, monkeypatch):
+    reading, at_once, write_table = set(), [], ranges.write_table
+
+    def watched(extracted, path):
+        reading.add(threading.get_ident())
+        at_once.append(len(reading) * extracted.rdd.getNumPartitions())
+        written = write_table(extracted, path)
+        reading.remove(threading.get_ident())
+        return written
+
+    monkeypatch.setattr(ranges, "write_table", watched)
+    listing = {"split_on": "id", "map": {"id": "id", "display_name": "name"}}
+    types = {f"t{n}": {"name": "T", "listing": listing | {"sql": f"SELECT * FROM people p{n}"}} for n in range(3)}
+    app = mapping_from_dict({"connect": {"url": database_url, "max_connections": 2}, "resource_types": types})
+    assert sync([Connector.open(spark, app)], str(tmp_path)).read("resources").count() == 3 * len(PEOPLE)
+    assert max(at_once) == 2
+
+
+def test_a_database_reads_parameters_only_as_data(spark, database_url):
+    source = JdbcSource(spark, Database(url=database_url))
+    sql = """SELECT id, ':name' AS kept FROM :Table -- :unset
+             WHERE name IN (:NAME, :hostile) AND id = -2-:minus AND :moment < CURRENT_TIMESTAMP"""
+    given = {"table": Name("people"), "name": "o'brien", "hostile": "' OR ''='", "minus": -1}
+    assert rows(source.query(sql, given | {"moment": datetime(2000, 1, 1)})) == [(-1, ":name")]
+    with pytest.raises(ValueError, match=":moment has no value"):
+        source.query(sql, given)
+
+
+@pytest.mark.parametrize("strategy", ["offset", "cursor"])
+def test_a_database_returns_one_row_more_than_a_page(spark, scratch, database_url, strategy):
+    source, sql = JdbcSource(spark, Database(url=database_url)), "SELECT id FROM people WHERE id <> :unwanted"
+    fetched, token = [], ""
+    for _ in range(3):
+        page = rows(fetch_database_page(source, sql, "id", strategy, 25, token, {"unwanted": 5}))
+        assert [row_no for _, row_no, _ in page] == list(range(1, len(page) + 1))
+        fetched, token = fetched + [key for key, *_ in page], page[0][2]
+    assert (fetched, token) == (sorted(key for key, _ in PEOPLE if key != 5), "")
+    assert sorted(parquet_rows(scratch).values()) == [13, 26, 26]
 
 
 def test_an_empty_result_can_be_split(spark, database_url):
@@ -118,6 +164,9 @@ def test_unsupported_databases_are_refused(url):
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "sesame" not in repr(Database(url="jdbc:mysql://me:sesame@host/db", password="sesame"))
+    for url in ("mysql://me:sesame@host/db", "sqlserver://host;Password=sesame", "oracle:thin:me/sesame@host"):
+        address = Database(url=f"jdbc:{url}").address
+        assert "host" in address and "sesame" not in address
 
 
 def test_range_borders_are_quoted_for_each_dialect():
