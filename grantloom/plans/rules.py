@@ -39,8 +39,9 @@ class Step:
 class Statement:
     """One SQL statement for the source database.
 
-    The variables in ``bind`` fill its placeholders, in order. A variable in braces goes into the text itself, as
-    GRANT and REVOKE require, and must therefore have a pattern in the rule's ``allow``.
+    The variables in ``bind`` fill its ``?`` placeholders, in order, in whatever style the client library takes. A
+    variable in braces goes into the text itself, as GRANT and REVOKE require, and must therefore have a pattern in
+    the rule's ``allow``.
     """
 
     sql: str

@@ -1,14 +1,17 @@
 """The part of a write-back that runs inside a task: one connection, working through its requests in order."""
 
 import sys
+import time
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import batched, count
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from grantloom.sources.dbapi import SqlTarget
+from grantloom.sources.dialects import replace_markers
 
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,8 +27,8 @@ OUTCOME_SCHEMA = pa.schema(
     }
 )
 
-# How often a transaction is tried again after an error that may pass, such as a deadlock.
-RETRIES = 3
+# Every database takes this many values in one IN list.
+_IDS_PER_LOOKUP = 900
 
 _DETAIL_LENGTH = 200
 _LEDGER_COLUMNS = f"""
@@ -73,27 +76,36 @@ def execute_requests(
     with closing(target.connect()) as connection:
         session = _Session(target, connection)
         for batch in batches:
-            outcomes = [session.run(request, scripts[request["script_no"]]) for request in batch.to_pylist()]
+            groups = batched(batch.to_pylist(), _IDS_PER_LOOKUP)
+            outcomes = [outcome for requests in groups for outcome in session.run_all(requests, scripts)]
             yield pa.RecordBatch.from_pylist([outcome._asdict() for outcome in outcomes], OUTCOME_SCHEMA)
 
 
+def in_client_style(sql: str, paramstyle: str) -> str:
+    """A statement that has values, with its ``?`` placeholders in the given DB-API style."""
+    marker, places = _MARKERS[paramstyle], count(1)
+    escaped = sql.replace("%", "%%") if marker == "%s" else sql
+    return replace_markers(escaped, r"\?", lambda _: marker.format(next(places)))
+
+
 class _Ledger:
     """The table in which the database itself keeps how far each request has come."""
 
     def __init__(self, target: SqlTarget, connection):
         self._client, self._cursor = target.client, connection.cursor()
-        marks = [_MARKERS[self._client.paramstyle].format(place) for place in range(1, 8)]
-        assignments = ", ".join(f"{name} = {mark}" for name, mark in zip(Outcome._fields[1:], marks, strict=False))
-        unchanged = f"request_id = {marks[5]} AND status = 'running' AND steps_run = {marks[6]}"
-        self._insert = f"INSERT INTO {target.ledger} ({', '.join(Outcome._fields)}) VALUES ({', '.join(marks[:6])})"
-        self._update = f"UPDATE {target.ledger} SET {assignments} WHERE {unchanged}"
-        self._select = f"SELECT {', '.join(Outcome._fields)} FROM {target.ledger} WHERE request_id = {marks[0]}"
-
-    def standing(self, request_id: int) -> Outcome:
-        """What is recorded for a request; one that is not there has yet to run its first step."""
-        self._cursor.execute(self._select, [request_id])
-        _, status, reason, detail, steps_run, rows_affected = next(iter(self._cursor.fetchall()), Outcome(request_id))
-        return Outcome(request_id, status, reason, detail, int(steps_run), int(rows_affected))
+        columns, assignments = ", ".join(Outcome._fields), ", ".join(f"{name} = ?" for name in Outcome._fields[1:])
+        insert = f"INSERT INTO {target.ledger} ({columns}) VALUES ({', '.join('?' * len(Outcome._fields))})"
+        unchanged = "request_id = ? AND status = 'running' AND steps_run = ?"
+        update = f"UPDATE {target.ledger} SET {assignments} WHERE {unchanged}"
+        self._insert, self._update = (in_client_style(sql, self._client.paramstyle) for sql in (insert, update))
+        self._select = f"SELECT {columns} FROM {target.ledger} WHERE request_id IN"
+
+    def standings(self, request_ids: list[int]) -> list[Outcome]:
+        """What is recorded for each request; one that is not there has yet to run its first step."""
+        select = f"{self._select} ({', '.join('?' * len(request_ids))})"
+        self._cursor.execute(in_client_style(select, self._client.paramstyle), request_ids)
+        recorded = {int(n): (*texts, int(steps), int(rows)) for n, *texts, steps, rows in self._cursor.fetchall()}
+        return [Outcome(request_id, *recorded.get(request_id, ())) for request_id in request_ids]
 
     def record(self, expected: Outcome, new: Outcome) -> bool:
         """Write ``new`` in the open transaction, unless another attempt has moved on from ``expected``."""
@@ -111,28 +123,40 @@ class _Session:
     """Runs requests so that a retried task, or a stray earlier attempt, repeats none.
 
     A change commits only together with its ledger entry. An attempt that finds the entry taken rolls its own change
-    back and goes on from what is recorded.
+    back and goes on from what is recorded. An error that may pass is never recorded: if it outlasts the pauses, the
+    task fails and leaves the request to a later attempt.
     """
 
     def __init__(self, target: SqlTarget, connection):
-        self._client, self._connection, self._cursor = target.client, connection, connection.cursor()
-        self._ledger = _Ledger(target, connection)
-
-    def run(self, request: dict[str, Any], script: Script) -> Outcome:
-        """Run what is left of the request: all of it in one transaction, or else one statement in each."""
-        variables = request.get(script.variables_column)
-        values = [[variables[name] for name in names] for names in script.binds]
-        steps = list(zip(request["statements"], values, strict=True))
-        standing = self._ledger.standing(request["request_id"])
-        while standing.status == "running":
-            result = self._advance(standing, steps, script.transaction)
+        self._target, self._connection, self._cursor = target, connection, connection.cursor()
+        self._client, self._ledger = target.client, _Ledger(target, connection)
+
+    def run_all(self, requests: tuple[dict[str, Any], ...], scripts: list[Script]) -> Iterator[Outcome]:
+        """Run what is left of each request: all of it in one transaction, or else one statement in each."""
+        standings = self._ledger.standings([request["request_id"] for request in requests])
+        for request, standing in zip(requests, standings, strict=True):
+            script, pauses = scripts[request["script_no"]], iter(self._target.pauses)
+            values = [[request[script.variables_column][name] for name in names] for names in script.binds]
+            steps = list(zip(request["statements"], values, strict=True))
+            while standing.status == "running":
+                try:
+                    standing = self._commit_next(standing, steps, script.transaction)
+                except self._client.DatabaseError:
+                    self._connection.rollback()
+                    if (pause := next(pauses, None)) is None:
+                        raise
+                    time.sleep(pause)
+            yield standing
+
+    def _commit_next(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool) -> Outcome:
+        """A statement outside a transaction may commit by itself, so the ledger is read once more just before it."""
+        if atomic or self._ledger.standings([standing.request_id]) == [standing]:
+            result = self._advance(standing, steps, atomic)
             if self._ledger.record(standing, result):
                 self._connection.commit()
-                standing = result
-            else:
-                self._connection.rollback()
-                standing = self._ledger.standing(standing.request_id)
-        return standing
+                return result
+        self._connection.rollback()
+        return self._ledger.standings([standing.request_id])[0]
 
     def _advance(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool) -> Outcome:
         """Run the next transaction's steps, and leave open the changes that are to stay."""
@@ -145,17 +169,16 @@ class _Session:
             return result._replace(status="partial")
         return result._replace(status="applied") if result.steps_run == len(steps) else result
 
-    def _execute(self, standing: Outcome, steps: list[tuple[str, list]], retries: int = RETRIES) -> Outcome:
+    def _execute(self, standing: Outcome, steps: list[tuple[str, list]]) -> Outcome:
         """Run steps until one fails. A lost connection is no verdict: its rollback fails too, and with it the task."""
         outcome = standing
         for text, values in steps:
             outcome = outcome._replace(steps_run=outcome.steps_run + 1)
             try:
-                self._cursor.execute(text, *([values] if values else []))
+                self._cursor.execute(*([in_client_style(text, self._client.paramstyle), values] if values else [text]))
             except self._client.DatabaseError as error:
-                self._connection.rollback()
-                if retries and isinstance(error, self._client.OperationalError):
-                    return self._execute(standing, steps, retries - 1)
+                if not self._target.is_refusal(error):
+                    raise
                 return outcome._replace(reason="statement_failed", detail=ascii(error)[:_DETAIL_LENGTH])
             outcome = outcome._replace(rows_affected=outcome.rows_affected + max(self._cursor.rowcount, 0))
             if self._cursor.rowcount > 1:

@@ -18,6 +18,10 @@ class SqlTarget:
 
     ``arguments`` go to the module's ``connect``, and ``on_connect`` statements run on each new connection. Outcomes
     are kept in the database's ``ledger`` table, which is created if it is missing.
+
+    A statement is refused for good if the client calls the error one of integrity, data or programming, or if its text
+    matches ``refusals``. Any other error may pass, so the transaction is tried again after each of ``pauses``, in
+    seconds.
     """
 
     module: str
@@ -25,6 +29,8 @@ class SqlTarget:
     on_connect: tuple[str, ...] = ()
     ledger: str = "provisioning_ledger"
     max_connections: int = 4
+    refusals: str = "no such|does not exist|not granted|syntax error"
+    pauses: tuple[float, ...] = (0.1, 0.5, 2.0, 10.0)
 
     def __post_init__(self):
         if not re.fullmatch(r"\w+(\.\w+)*", self.ledger, re.ASCII):
@@ -35,6 +41,12 @@ class SqlTarget:
         """The DB-API module."""
         return importlib.import_module(self.module)
 
+    def is_refusal(self, error: Exception) -> bool:
+        """Whether an error is the database's verdict on a statement, which trying again would not change."""
+        client = self.client
+        definite = (client.IntegrityError, client.DataError, client.ProgrammingError, client.NotSupportedError)
+        return isinstance(error, definite) or bool(re.search(self.refusals, str(error), re.IGNORECASE))
+
     def connect(self):
         """A new connection, which commits only when told to."""
         connection = self.client.connect(**self.arguments)

@@ -1,5 +1,6 @@
 """Running requests on a SQL database."""
 
+import re
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from grantloom.plans.loader import bundled_mapping
-from grantloom.provisioning.execution import Script, ensure_ledger, execute_requests
+from grantloom.provisioning.execution import Script, ensure_ledger, execute_requests, in_client_style
 from grantloom.provisioning.writeback import write_back
 from grantloom.sources.dbapi import SqlTarget
 from tests.support import frame, request, rows
@@ -127,3 +128,54 @@ def test_a_failed_statement_that_commits_by_itself_still_stops_its_request(targe
     committing = interrupted(target, BREAK_CONSTRAINT, sqlite3.Connection.commit)
     assert execute(committing, [BREAK_CONSTRAINT, ADD], False) == ("rejected", "statement_failed", 1, 0)
     assert users(target) == [1, 2, 2]
+
+
+def test_a_revoke_that_meets_a_long_lock_is_applied_once_by_the_rerun(target):
+    revoke = ["DELETE FROM user_access WHERE user_id = 1"]
+    impatient = replace(target, arguments={**target.arguments, "timeout": 0}, pauses=(0, 0.01))
+    ensure_ledger(target)
+    with closing(target.connect()) as other:
+        other.execute("BEGIN IMMEDIATE")
+        with pytest.raises(sqlite3.OperationalError, match="locked"):
+            execute(impatient, revoke, True)
+    assert users(target) == [1, 2, 2] and not query(target, f"SELECT * FROM {target.ledger}")
+    assert execute(impatient, revoke, True) == execute(impatient, revoke, True) == ("applied", None, 1, 1)
+    assert users(target) == [2, 2]
+
+
+def test_an_error_that_may_pass_is_never_recorded_as_a_verdict(target):
+    def time_out(_connection):
+        raise sqlite3.OperationalError("lock wait timeout")
+
+    with pytest.raises(sqlite3.OperationalError):
+        execute(interrupted(replace(target, pauses=()), ADD_OTHER, time_out), [ADD, ADD_OTHER], True)
+    assert users(target) == [1, 2, 2] and not query(target, f"SELECT * FROM {target.ledger}")
+
+
+@pytest.mark.parametrize("paramstyle", ["format", "numeric"])
+def test_the_bundled_statements_bind_in_any_placeholder_style(target, monkeypatch, paramstyle):
+    class Cursor(sqlite3.Cursor):
+        def execute(self, sql, values=()):
+            assert "?" not in sql
+            native = sql % (("?",) * len(values)) if paramstyle == "format" else re.sub(r":(\d+)", r"?\1", sql)
+            return super().execute(native, values)
+
+    class Connection(sqlite3.Connection):
+        def cursor(self):
+            return super().cursor(Cursor)
+
+    monkeypatch.setattr(sqlite3, "paramstyle", paramstyle)
+    styled = replace(target, arguments={**target.arguments, "factory": Connection})
+    (statement,) = bundled_mapping("app").rules()[0].provisioning.grant.statements
+    values = {"user_id": "7", "access_level": "it's ? %s :1"}
+    batch = pa.RecordBatch.from_pylist([{"request_id": 1, "script_no": 0, "statements": [statement.sql], "v": values}])
+    ensure_ledger(styled)
+    list(execute_requests(styled, [Script("v", [statement.bind], True)], iter([batch])))
+    assert query(target, "SELECT access_level FROM user_access WHERE user_id = 7") == [("it's ? %s :1",)]
+
+
+def test_quoted_signs_are_no_placeholders():
+    sql = "UPDATE t SET a = ? /* ? */ WHERE b LIKE '?%' AND c = ?"
+    assert in_client_style(sql, "qmark") == sql
+    assert in_client_style(sql, "pyformat") == "UPDATE t SET a = %s /* ? */ WHERE b LIKE '?%%' AND c = %s"
+    assert in_client_style(sql, "named") == "UPDATE t SET a = :1 /* ? */ WHERE b LIKE '?%' AND c = :2"
