@@ -9,24 +9,18 @@ from grantloom.operators.joins import lookup_join
 PRINCIPAL = ("target_system", "principal_id")
 
 
-def find_bursts(grants: DataFrame, gap_minutes: int) -> DataFrame:
-    """Every burst, of any size, with its first and last time and its numbers of grants and entitlements.
+def with_burst_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``burst_start`` to a principal's spans of time, ``first_ts`` to ``last_ts``: single grants or whole bursts.
 
-    Grants in one slot as long as the gap always share a burst. So borders are looked for between slots, and a
-    principal's window holds at most one row per slot of the calendar, however many grants it gets.
+    Spans that begin in one slot as long as the gap always share a burst. So borders are looked for between slots, and
+    a principal's window holds at most one row per slot of the calendar, however many grants it gets.
     """
-    slotted = grants.withColumn("slot", time_slot("ts", gap_minutes))
-    slots = slotted.groupBy(*PRINCIPAL, "slot").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    slotted = spans.withColumn("slot", time_slot("first_ts", gap_minutes))
+    by_slot = slotted.groupBy(*PRINCIPAL, "slot")
+    slots = by_slot.agg(F.min("first_ts").alias("earliest"), F.max("last_ts").alias("latest"))
     in_order = Window.partitionBy(*PRINCIPAL).orderBy("slot")
-    continues = F.col("earliest") <= F.lag("latest").over(in_order) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    latest_before = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("earliest") <= latest_before + F.expr(f"INTERVAL {gap_minutes} MINUTES")
     starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("earliest")))
-    burst_of_slot = starts.select(*PRINCIPAL, "slot", F.max("start").over(in_order).alias("first_ts"))
-    return (
-        lookup_join(slotted, burst_of_slot, [*PRINCIPAL, "slot"])
-        .groupBy(*PRINCIPAL, "first_ts")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("grants"),
-            F.count_distinct("entitlement_id").alias("entitlements"),
-        )
-    )
+    burst_of_slot = starts.select(*PRINCIPAL, "slot", F.max("start").over(in_order).alias("burst_start"))
+    return lookup_join(slotted, burst_of_slot, [*PRINCIPAL, "slot"]).drop("slot")

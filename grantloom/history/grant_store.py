@@ -17,7 +17,7 @@ def start_grant_store(role_privs: DataFrame, folder: str) -> None:
     pairs = role_privs.selectExpr("granted_role AS role_id", "grantee AS principal_id").distinct()
     untouched = ("true AS active", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS request_id")
     store = TableStore(role_privs.sparkSession, folder)
-    store.replace(ROLE_GRANTS, pairs.selectExpr("*", *untouched))
+    store.replace_by_key(ROLE_GRANTS, pairs.selectExpr("*", *untouched), _PAIR, role_privs.count())
     store.commit()
 
 
@@ -36,7 +36,7 @@ def merge_requests(requests: DataFrame, folder: str) -> None:
         )
     )
     store = TableStore(requests.sparkSession, folder)
-    rivals = store.read(ROLE_GRANTS).where("request_id IS NOT NULL").join(newest, _PAIR, "left_semi")
+    rivals = store.read_keys(ROLE_GRANTS, newest).where("request_id IS NOT NULL").join(newest, _PAIR, "left_semi")
     winners = newest.join(rivals, _PAIR, "left").where(
         "request_id IS NULL OR newest.ts > changed_at OR (newest.ts = changed_at AND newest.request_id > request_id)"
     )

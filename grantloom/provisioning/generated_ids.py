@@ -18,12 +18,16 @@ def insertions_table(table: str) -> str:
 
 
 def with_generated_ids(store: TableStore, name: str, table: DataFrame, change: TableChange, column: str) -> TableChange:
-    """Number the added rows on from the highest ID that the table has ever had, so that none is used twice."""
+    """Number the added rows on from the highest ID that the table has ever had, so that none is used twice.
+
+    ``table`` is the table before its first request. If the largest possible ID is taken, a free stretch is used.
+    """
     mark, insertions = f"highest_id/{name}", insertions_table(name)
     highest = store.state[mark] if mark in store.state else int(table.agg(F.max(column)).first()[0] or 0)
     numbered, count = with_row_numbers(change.added, ["_request_id"], "_number")
     store.state[mark] = min(highest + count, _LARGEST_ID)
     if highest + count > _LARGEST_ID:
+        table = store.read(name) if name in store else table
         given_out = store.read(insertions) if insertions in store else table.limit(0)
         highest = _start_of_gap(table.select(column).union(given_out.select(column)), count) - 1
 

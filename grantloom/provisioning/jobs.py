@@ -48,22 +48,34 @@ def apply_to_store(
     targets: Mapping[str, Target] | None = None,
     order: Sequence[str] = REQUEST_ORDER,
 ) -> None:
-    """Write the effects and outcomes of new requests to ``store``, leaving the commit to the caller."""
-    current = {name: store.read(name) if name in store else rows for name, rows in tables.items()}
-    applied = apply_requests(requests, current, rules, targets, order)
+    """Write the effects and outcomes of new requests to ``store``, leaving the commit to the caller.
+
+    Once a table is stored, only its buckets that hold a requested key are read, and only changed keys are written.
+    """
+
+    def rows_under(name: str, keys: DataFrame) -> DataFrame:
+        return store.read_keys(name, keys) if name in store else tables[name]
+
+    applied = apply_requests(requests, tables, rules, targets, order, rows_under)
 
     def save(name: str, change: TableChange) -> None:
         if generated_id := (targets or {}).get(name, Target()).generated_id:
-            change = with_generated_ids(store, name, current[name], change, generated_id)
+            change = with_generated_ids(store, name, tables[name], change, generated_id)
         if name in store:
             store.upsert(name, change.added.drop("_request_id"), change.key, change.removed)
         else:
-            store.replace(name, change.applied_to(current[name]))
+            store.replace_by_key(name, change.applied_to(tables[name]), change.key, tables[name].count())
 
     saves = [partial(save, name, change) for name, change in applied.changes.items()]
     concurrently(store.spark, [*saves, partial(store.append, OUTCOMES, applied.outcomes)])
 
 
+def provisioned_source(source: TableSource, store: TableStore) -> TableSource:
+    """The tables of ``source`` as provisioning has left them in ``store``."""
+    tables = {name: store.read(name) if name in store else rows for name, rows in source.tables.items()}
+    return TableSource(source.spark, tables, identity=f"{source.identity} {store.folder} {store.version}")
+
+
 @dataclass(frozen=True)
 class Cycle:
     """What a provisioning cycle saved. The parts that it was told to leave out are ``None``."""
@@ -91,8 +103,7 @@ def run_cycle(
     def snapshot(label: str, store: TableStore) -> Snapshot | None:
         if skip_full_sync:
             return None
-        tables = {name: store.read(name) if name in store else rows for name, rows in source.tables.items()}
-        return sync([Connector(app, TableSource(spark, tables))], f"{folder}/{label}")
+        return sync([Connector(app, provisioned_source(source, store))], f"{folder}/{label}")
 
     take_first = partial(snapshot, "before", TableStore(spark, tables_folder))
     if not provisioning:

@@ -5,7 +5,7 @@ Each action is therefore compiled to a transition between key states, and all re
 ``run_machine``, which spreads even a single busy key over the whole cluster.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -60,11 +60,13 @@ def apply_requests(
     rules: Sequence[Rule],
     targets: Mapping[str, Target] | None = None,
     order: Sequence[str] = REQUEST_ORDER,
+    rows_under: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> Applied:
     """Work out what ``requests``, each of which occurs once, do to ``tables`` when they run in ``order``.
 
     An outcome has a ``status`` of ``applied``, ``rejected`` or ``partial``; a ``reason`` of ``invalid``,
     ``too_many_rows`` or ``not_held``; ``steps_run``; ``rows_affected``; and the key's state before and after.
+    ``rows_under`` can supply, for a table's name and the requested keys, just the rows that matter.
     """
     cases: dict[str, list[RuleAction]] = {}
     for case in rule_actions(rules):
@@ -75,7 +77,10 @@ def apply_requests(
 
     fitting = reject(prepare(requests, rules), (misfit for fold in folds for misfit in fold.misfits()))
     prepared = ready_to_run(fitting, rules, order)
-    results = concurrently(requests.sparkSession, (partial(fold.run, prepared, order) for fold in folds))
+    rows_under = rows_under or (lambda name, _keys: tables[name])
+    readers = (partial(rows_under, name) for name in cases)
+    runs = (partial(fold.run, prepared, order, reader) for fold, reader in zip(folds, readers, strict=True))
+    results = concurrently(requests.sparkSession, runs)
     changes = {name: change for name, (change, _) in zip(cases, results, strict=True)}
     return Applied(changes, union_all([refusals(prepared), *(outcomes for _, outcomes in results)]))
 
@@ -109,10 +114,13 @@ class _TableFold:
                     is_lost = value.isNotNull() & value.try_cast(self._table.schema[column].dataType).isNull()
                     yield case.applies() & is_lost, f"bad_value:{name}"
 
-    def run(self, prepared: DataFrame, order: Sequence[str]) -> tuple[TableChange, DataFrame]:
+    def run(
+        self, prepared: DataFrame, order: Sequence[str], rows_under: Callable[[DataFrame], DataFrame]
+    ) -> tuple[TableChange, DataFrame]:
         """The table's change and the outcomes of the requests that reach it."""
         events = self._events(prepared, order)
-        with_starts = union_all([events, self._starts(events)]).withColumn("key_hash", F.xxhash64("key"))
+        starts = self._starts(events, rows_under(events.select("key.*")))
+        with_starts = union_all([events, starts]).withColumn("key_hash", F.xxhash64("key"))
         # A start has no place in the order of requests, and nulls sort first.
         replayed = run_machine(with_starts, ["key_hash", "key", "place"], self._machine())
         effects = constant([asdict(effect) for row in self._effects for effect in row], f"array<{_EFFECT_TYPE}>")
@@ -146,12 +154,12 @@ class _TableFold:
             first_case((case.applies(), written(case)) for case in self._cases).alias("written"),
         )
 
-    def _starts(self, events: DataFrame) -> DataFrame:
+    def _starts(self, events: DataFrame, table: DataFrame) -> DataFrame:
         """For each requested key, an event that sets its state and its number of rows as the table has them."""
         conditions = list(enumerate(self._target.states.values(), 1))
         row_state = first_case((F.expr(condition), state) for state, condition in reversed(conditions))
         requested = events.select("key").distinct()
-        rows = self._table.select(F.struct(*self._key_type.names).alias("key"), row_state.otherwise(1).alias("state"))
+        rows = table.select(F.struct(*self._key_type.names).alias("key"), row_state.otherwise(1).alias("state"))
         held = union_all([lookup_join(rows, requested, "key", "left_semi"), requested])
         row_count = "least(count(state), 1)" if self._target.merge_repeats else "count(state)"
         summed = held.groupBy("key").agg(F.expr(f"{row_count} AS weight"), F.expr("coalesce(max(state), 0) AS state"))

@@ -1,12 +1,13 @@
 """A set of Parquet tables that changes in one step, together with the progress of the job that writes it."""
 
+import math
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +16,10 @@ from grantloom.operators.joins import lookup_join
 from grantloom.storage import files
 from grantloom.storage.scratch import write_table
 
-# A table is rewritten after this many upserts, and this many appends of one generation are merged into one.
+# This many upserts are folded into the buckets that they touch, and this many appends of one generation into one.
 COMPACT_AFTER = 16
+# A table with a key is divided by its hash into buckets of about this many rows.
+BUCKET_ROWS = 1_000_000
 
 
 class TableStore:
@@ -55,6 +58,18 @@ class TableStore:
             return union_all(map(self._after_upserts, tables))
         return self._scan(tables[0], *(part["rows"] for table in tables for part in table["parts"]))
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least all rows of a table under the keys in ``keys``. Buckets that hold none of them are not read."""
+        table = self._tables[name]
+        if len(table.get("buckets", ())) < 2:
+            return self.read(name)
+        return self._after_upserts(table, [number for (number,) in keys.select(_bucket(table)).distinct().collect()])
+
+    def replace_by_key(self, name: str, rows: DataFrame, key: Sequence[str], expected_rows: int) -> None:
+        """Make ``rows`` the whole table, in buckets by ``key``, ready for ``read_keys`` and ``upsert``."""
+        buckets = [None] * max(1, math.ceil(expected_rows / BUCKET_ROWS))
+        self._write_buckets(name, {"schema": rows.schema.jsonValue(), "key": list(key), "buckets": buckets}, rows)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
         path, written = self._write(name, rows)
@@ -83,15 +98,15 @@ class TableStore:
         Only the change is written, so that a small batch does not rewrite a large table. Null is a key like any other.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.replace_by_key(name, rows, key, rows.count())
             return
         self._check_columns(name, rows)
         path, _ = self._write(name, rows)
         removes = path if removing is None else self._write(name, removing.select(*key))[0]
         parts = [*self._tables[name]["parts"], {"rows": path, "removes": removes}]
         self._set(name, {**self._tables[name], "key": list(key), "parts": parts})
-        if len(parts) > COMPACT_AFTER:
-            self.replace(name, self.read(name))
+        if sum("removes" in part for part in parts) >= COMPACT_AFTER:
+            self._fold_upserts(name)
 
     def rename(self, name: str, new_name: str) -> None:
         """List a table under another name. Its files stay where they are."""
@@ -112,8 +127,8 @@ class TableStore:
 
     def folders_in_use(self) -> set[str]:
         """The data folders that this version reads. All others serve only earlier versions, and may be cleared away."""
-        parts = (part for table in self._tables.values() for part in table["parts"])
-        return {f"{self.folder}/{part[kind]}" for part in parts for kind in ("rows", "removes") if kind in part}
+        paths = (path for table in self._tables.values() for path in (*table.get("buckets", ()), *_part_paths(table)))
+        return {f"{self.folder}/{path}" for path in paths if path}
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self._tables[name]["schema"])}
@@ -124,20 +139,50 @@ class TableStore:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.parquet(*(f"{self.folder}/{path}" for path in paths))
 
-    def _after_upserts(self, table: dict) -> DataFrame:
-        """A row is current unless a later part removes its key."""
+    def _after_upserts(self, table: dict, only_buckets: list[int] | None = None) -> DataFrame:
+        """A row is current unless a later part removes its key. The buckets come before all parts."""
 
-        def numbered(kind: str) -> DataFrame:
-            key = F.struct(*table["key"]).alias("_key")
-            parts = ((number, part[kind]) for number, part in enumerate(table["parts"]) if kind in part)
-            return union_all(self._scan(table, path).select("*", key, F.lit(n).alias("_part")) for n, path in parts)
+        def numbered(kind: str) -> Iterable[tuple[int, DataFrame]]:
+            return ((n, self._scan(table, part[kind])) for n, part in enumerate(table["parts"], 1) if kind in part)
 
-        if "key" not in table:
-            return self._scan(table, *(part["rows"] for part in table["parts"]))
-        removed = numbered("removes").groupBy("_key").agg(F.max("_part").alias("_removed_by"))
-        current = lookup_join(numbered("rows"), removed, "_key", "left").where("_part >= coalesce(_removed_by, 0)")
+        def stacked(frames: Iterable[tuple[int, DataFrame]]) -> DataFrame:
+            key = F.struct(*table["key"]).alias("_key")
+            return union_all(rows.select("*", key, F.lit(number).alias("_part")) for number, rows in frames)
+
+        buckets = table.get("buckets", [])
+        paths = filter(None, buckets if only_buckets is None else (buckets[number] for number in only_buckets))
+        if not any("removes" in part for part in table["parts"]):
+            return self._scan(table, *paths, *_part_paths(table))
+        written = stacked([(0, self._scan(table, *paths)), *numbered("rows")])
+        removed = stacked(numbered("removes")).groupBy("_key").agg(F.max("_part").alias("_removed_by"))
+        current = lookup_join(written, removed, "_key", "left").where("_part >= coalesce(_removed_by, 0)")
         return current.drop("_key", "_part", "_removed_by")
 
+    def _fold_upserts(self, name: str) -> None:
+        """Rewrite the buckets that the upserts touch, or the whole table if it has none or has outgrown them."""
+        table = {"buckets": [None], **self._tables[name]}
+        touched = {n for (n,) in self._scan(table, *_part_paths(table)).select(_bucket(table)).distinct().collect()}
+        rows = self._after_upserts(table, sorted(touched))
+        rows_per_bucket = rows.count() // max(1, len(touched))
+        if rows_per_bucket > 2 * BUCKET_ROWS:
+            self.replace_by_key(name, self.read(name), table["key"], self.read(name).count())
+        else:
+            untouched = [None if number in touched else path for number, path in enumerate(table["buckets"])]
+            self._write_buckets(name, {**table, "buckets": untouched}, rows)
+
+    def _write_buckets(self, name: str, table: dict, rows: DataFrame) -> None:
+        buckets, path = list(table["buckets"]), f"{name}/{uuid.uuid4().hex}"
+        if len(buckets) == 1:
+            rows.write.parquet(f"{self.folder}/{path}")
+            buckets[0] = path
+        else:
+            dealt = rows.withColumn("bucket_no", _bucket(table)).hint("rebalance", "bucket_no")
+            dealt.write.partitionBy("bucket_no").parquet(f"{self.folder}/{path}")
+            for entry in files.list_names(self.spark, f"{self.folder}/{path}"):
+                if entry.startswith("bucket_no="):
+                    buckets[int(entry.partition("=")[2])] = f"{path}/{entry}"
+        self._set(name, {**table, "buckets": buckets, "parts": []})
+
     def _set(self, name: str, table: dict) -> None:
         with self._lock:
             self._tables[name] = table
@@ -162,6 +207,14 @@ class TableStore:
         return known + bisect_left(range(known + 1, beyond), True, key=is_missing)
 
 
+def _bucket(table: dict) -> Column:
+    return F.pmod(F.xxhash64(*table["key"]), F.lit(len(table["buckets"])))
+
+
+def _part_paths(table: dict) -> list[str]:
+    return list(dict.fromkeys(part[kind] for part in table["parts"] for kind in ("rows", "removes") if kind in part))
+
+
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``rows`` the table ``name`` of the store in ``folder``, in a version of its own. Returns them as saved."""
     store = TableStore(rows.sparkSession, folder)

@@ -1,13 +1,17 @@
 """Watching the request stream for risky patterns."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantloom.functions.time_slots import slot_start, time_slot
-from grantloom.history.bursts import PRINCIPAL, find_bursts
+from grantloom.history.bursts import PRINCIPAL, with_burst_start
 from grantloom.history.periods import ACCESS_KEY, IS_ACCESS_CHANGE, short_lived_grants
+from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
+from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 from grantloom.streaming.runner import REQUEST_LOG, each_request_once
@@ -15,6 +19,7 @@ from grantloom.streaming.runner import REQUEST_LOG, each_request_once
 ALERTS = "alerts"
 SHORT_LIVED = "short_lived"
 _BURSTS = "bursts"
+_BURST_ENTITLEMENTS = "burst_entitlements"
 
 
 def alert_on_risky_grants(
@@ -53,7 +58,7 @@ def track_short_lived_access(requests: DataFrame, folder: str, within_minutes: i
         if SHORT_LIVED in store:
             since = _start_of_slot_before(new, "ts", within_minutes)
             new = _logged_in_slots(store, _slots_around(new, ACCESS_KEY, within_minutes), since, within_minutes)
-        store.upsert(SHORT_LIVED, short_lived_grants(new, within_minutes), ["grant_request_id"])
+        store.upsert(SHORT_LIVED, materialize(short_lived_grants(new, within_minutes)), ["grant_request_id"])
 
     changes = requests.where(IS_ACCESS_CHANGE).select("request_id", "ts", "action", *ACCESS_KEY)
     return each_request_once(changes, folder, update)
@@ -62,25 +67,21 @@ def track_short_lived_access(requests: DataFrame, folder: str, within_minutes: i
 def track_bursts(requests: DataFrame, folder: str, gap_minutes: int = 10) -> DataStreamWriter:
     """Keep each principal's bursts of grants. A late grant may extend a burst or join two.
 
-    Each batch rebuilds only the stored bursts that lie next to one of its grants.
+    A batch merges its grants with the summaries of the stored bursts next to them, and never reads a burst's earlier
+    requests. Bursts that join take the ID of the one with most entitlements, so only the others' entitlements move.
     """
 
     def update(store: TableStore, new: DataFrame) -> None:
-        if _BURSTS not in store:
-            store.replace(_BURSTS, find_bursts(new, gap_minutes))
-            return
-        own_slots = F.sequence(time_slot("first_ts", gap_minutes), time_slot("last_ts", gap_minutes))
-        since = _start_of_slot_before(new, "ts", gap_minutes)
-        recent = store.read(_BURSTS).where(F.col("last_ts") >= since)
-        stored = recent.select(*PRINCIPAL, "first_ts", "last_ts", F.explode(own_slots).alias("slot"))
-        nearby = stored.join(_slots_around(new, PRINCIPAL, gap_minutes), [*PRINCIPAL, "slot"], "left_semi")
-        outdated = materialize(nearby.drop("slot").distinct())
-        slots = outdated.select(*PRINCIPAL, F.explode(own_slots).alias("slot")).unionByName(
-            new.select(*PRINCIPAL, time_slot("ts", gap_minutes).alias("slot"))
+        as_bursts = ("request_id AS burst_id", "ts AS first_ts", "ts AS last_ts", "1L AS grants", "0L AS entitlements")
+        spans = [new.selectExpr(*PRINCIPAL, *as_bursts, "entitlement_id")]
+        spans += [_bursts_near(store, new, gap_minutes)] if _BURSTS in store else []
+        parts = materialize(with_burst_start(union_all(spans), gap_minutes))
+        merged = parts.groupBy(*PRINCIPAL, "burst_start").agg(
+            F.expr("max(struct(entitlements, burst_id)) AS leader"),
+            F.expr("struct(max(last_ts) AS last_ts, sum(grants) AS grants) AS total"),
+            F.count("entitlement_id").alias("arrivals"),
         )
-        since = F.least(since, _start_of_slot_before(outdated, "first_ts", gap_minutes))
-        rebuilt = find_bursts(_logged_in_slots(store, slots.distinct(), since, gap_minutes), gap_minutes)
-        store.upsert(_BURSTS, rebuilt, [*PRINCIPAL, "first_ts"], removing=outdated)
+        _save_bursts(store, materialize(lookup_join(parts, merged.where("arrivals > 0"), [*PRINCIPAL, "burst_start"])))
 
     grants = requests.where(f"{IS_ACCESS_CHANGE} AND action = 'grant'").select("request_id", "ts", *ACCESS_KEY)
     return each_request_once(grants, folder, update)
@@ -88,7 +89,34 @@ def track_bursts(requests: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
 
 def large_bursts(store: TableStore, min_grants: int = 5) -> DataFrame:
     """The stored bursts with at least ``min_grants`` grants."""
-    return store.read(_BURSTS).where(F.col("grants") >= min_grants)
+    return store.read(_BURSTS).where(F.col("grants") >= min_grants).drop("burst_id")
+
+
+def _bursts_near(store: TableStore, grants: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored bursts that come within the gap of the time that their principal's new grants span."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    spanned = grants.groupBy(*PRINCIPAL).agg(F.expr(f"min(ts) - {gap} AS since"), F.expr(f"max(ts) + {gap} AS until"))
+    recent = store.read(_BURSTS).where(F.col("last_ts") >= _start_of_slot_before(grants, "ts", gap_minutes))
+    near = lookup_join(recent, spanned, PRINCIPAL).where("last_ts >= since AND first_ts <= until")
+    return near.select(recent.columns)
+
+
+def _save_bursts(store: TableStore, parts: DataFrame) -> None:
+    """Upsert the bursts whose ``parts``, new grants and stored bursts, each carry their ``leader`` and ``total``."""
+    pair = ["burst_id", "entitlement_id"]
+    outdated = parts.where("entitlement_id IS NULL").drop("entitlement_id")
+    absorbed = outdated.where("burst_id <> leader.burst_id")
+    added = parts.where("entitlement_id IS NOT NULL").select("leader.burst_id", "entitlement_id").distinct()
+    if _BURST_ENTITLEMENTS in store:
+        known = store.read_keys(_BURST_ENTITLEMENTS, outdated)
+        moved = lookup_join(known, absorbed, "burst_id").select("leader.burst_id", "entitlement_id")
+        added = added.union(moved).distinct().join(known, pair, "left_anti")
+    added = materialize(added)
+    leaders = parts.where("burst_id = leader.burst_id").join(added.groupBy("burst_id").count(), "burst_id", "left")
+    recounted = "entitlements + coalesce(count, 0) AS entitlements"
+    bursts = leaders.selectExpr(*PRINCIPAL, "burst_id", "burst_start AS first_ts", "total.*", recounted)
+    changes = ((_BURSTS, bursts, outdated), (_BURST_ENTITLEMENTS, added, absorbed))
+    concurrently(store.spark, (partial(store.upsert, name, rows, ["burst_id"], gone) for name, rows, gone in changes))
 
 
 def _slots_around(requests: DataFrame, key: tuple[str, ...], minutes: int) -> DataFrame:

@@ -12,14 +12,33 @@ from grantloom.provisioning.requests import ARRIVAL_ORDER
 from grantloom.storage.store import TableStore
 from grantloom.streaming.runner import each_request_once
 
+# The stored table of requests that were applied after one that the queue had received later.
+OUT_OF_ORDER = "out_of_order"
+
 
 def provision_stream(requests: DataFrame, app: App, tables: Mapping[str, DataFrame], folder: str) -> DataStreamWriter:
     """Keep stored copies of ``tables`` current under the app's rules, and write one outcome per request.
 
-    Requests take effect in the order of their arrival. After the first batch, only changed keys are written.
+    Requests take effect in the order of their arrival. One whose file comes after that of a later request is still
+    applied, and is reported in the table ``OUT_OF_ORDER``. After the first batch, a batch reads only the buckets of its
+    own keys and writes only the keys that change.
     """
 
     def update(store: TableStore, new: DataFrame) -> None:
         apply_to_store(store, new, tables, app.rules(), app.targets, ARRIVAL_ORDER)
+        _report_overtaken(store, new)
 
     return each_request_once(requests.where(F.col("target_system") == app.app_name), folder, update)
+
+
+def _report_overtaken(store: TableStore, new: DataFrame) -> None:
+    time, request_id = store.state.get("last_arrival", (None, None))
+    last = F.struct(
+        F.lit(time).cast("timestamp_ntz").alias("received_at"), F.lit(request_id).cast("bigint").alias("request_id")
+    )
+    arrival = F.struct(*ARRIVAL_ORDER)
+    summary = new.agg(F.count_if(arrival < last).alias("overtaken"), F.greatest(F.max(arrival), last).alias("last"))
+    overtaken, *latest = summary.selectExpr("overtaken", "string(last.received_at)", "last.request_id").first()
+    store.state["last_arrival"] = latest
+    if overtaken or OUT_OF_ORDER not in store:
+        store.append(OUT_OF_ORDER, new.where(arrival < last))

@@ -13,10 +13,12 @@ from grantloom.storage.store import TableStore
 REQUEST_LOG = "request_log"
 
 
-def read_request_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = 1000) -> DataFrame:
-    """The requests in the Parquet files that arrive in ``inbox`` or its sub-folders, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS["access_requests"]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+def read_request_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """The requests in the Parquet files that arrive in ``inbox`` or its sub-folders.
+
+    A batch takes all files that have arrived, so a delivery that appears in one step, as a renamed folder, stays whole.
+    """
+    return spark.readStream.schema(SCHEMAS["access_requests"]).option("recursiveFileLookup", True).parquet(inbox)
 
 
 def each_request_once(

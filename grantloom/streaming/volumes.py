@@ -57,6 +57,8 @@ def track_frequent_entitlements(requests: DataFrame, folder: str, capacity: int
 def heavy_hitters(store: TableStore, one_in: int = 200) -> DataFrame:
     """Every entitlement that may account for at least one in ``one_in`` grant requests so far."""
     grants, shortfall = store.state["grants"], store.state["shortfall"]
+    if shortfall and shortfall * one_in >= grants:
+        raise ValueError(f"the summary's capacity is too small to be sure of all entitlements with one in {one_in}")
     return (
         store.read(_SUMMARY)
         .where(f"(count + {shortfall}) * {one_in} >= {grants}")

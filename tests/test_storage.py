@@ -57,6 +57,24 @@ def test_upserts_replace_and_remove_keys_before_and_after_compaction(spark, tmp_
     assert len(store.folders_in_use()) == 1
 
 
+def test_a_large_table_is_read_and_rewritten_only_where_its_keys_are_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_ROWS", 10)
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    store, expected = TableStore(spark, tmp_path), {str(n): 0 for n in range(200)}
+    store.upsert("t", pairs(spark, *expected.items()), ["key"])
+    before = store.folders_in_use()
+    for value in (1, 2):
+        store.upsert("t", pairs(spark, ("7", value)), ["key"])
+        near = dict(rows(store.read_keys("t", pairs(spark, ("7", 0)))))
+        assert near["7"] == value and len(near) < 25
+    assert len(before) == 20 and len(store.folders_in_use() - before) == 1
+
+    grown = {f"new {n}": 3 for n in range(400)}
+    for _ in range(2):
+        store.upsert("t", pairs(spark, *grown.items()), ["key"])
+    assert rows(store.read("t")) == sorted((expected | grown | {"7": 2}).items()) and len(store.folders_in_use()) > 50
+
+
 def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
     store = TableStore(spark, tmp_path)

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from grantloom.plans.loader import bundled_mapping
 from grantloom.provisioning.jobs import OUTCOMES
+from grantloom.storage import store as store_module
 from grantloom.storage.store import TableStore
 from grantloom.streaming import detectors, intake, volumes
-from grantloom.streaming.provisioning import provision_stream
-from grantloom.streaming.runner import drain, read_request_stream
-from tests.support import START, arrow_table, frame, request, rows
+from grantloom.streaming.provisioning import OUT_OF_ORDER, provision_stream
+from grantloom.streaming.runner import REQUEST_LOG, drain, read_request_stream
+from tests.support import START, arrow_table, frame, parquet_rows, request, rows
 
 
 @pytest.fixture
@@ -73,6 +74,42 @@ def test_requests_apply_in_order_of_arrival_across_batches(spark, deliver):
     assert rows(store.read(OUTCOMES), "request_id", "reason") == list(reasons.items())
 
 
+def test_a_delivery_of_many_files_is_applied_in_order_and_a_late_file_is_reported(spark, deliver, tmp_path):
+    job = partial(provision_stream, app=bundled_mapping("app"), tables={"user_access": frame(spark, "user_access")})
+    for n in reversed(range(1_002)):
+        change = request(10 + n, ("grant", "revoke")[n // 501], str(n % 501), "user::access")
+        pq.write_table(arrow_table("access_requests", [change]), tmp_path / "inbox" / f"early-{n}.parquet")
+    store = deliver(job)
+    assert store.read("user_access").isEmpty() and store.read(OUT_OF_ORDER).isEmpty()
+
+    store = deliver(job, request(1, "grant", "1", "user::access"), request(5_000, "grant", "2", "user::access"))
+    assert store.read("user_access").count() == 2 and rows(store.read(OUT_OF_ORDER), "request_id") == [(1,)]
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_target(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_ROWS", 20)
+    tables = {"user_access": frame(spark, "user_access", [(n, "old") for n in range(200)])}
+    job = partial(provision_stream, app=bundled_mapping("app"), tables=tables)
+    deliver(job, request(1, "revoke", "1", "user::access"))
+    stored = parquet_rows(tmp_path / "store" / "user_access")
+    others = [path for path in stored if 7 not in pq.read_table(path)["user_id"].to_pylist()]
+    assert len(others) == 9
+    # These files are corrupted on purpose, so that reading one fails the job.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    store = deliver(job, request(2, "revoke", "7", "user::access"))
+    assert rows(store.read(OUTCOMES), "status", "rows_affected") == [("applied", 1)] * 2
+
+
+def test_extending_a_burst_does_not_read_its_earlier_requests(deliver, monkeypatch):
+    grants = [request(5 * n, "grant", "1", f"role:{n % 40}:member") for n in range(60)]
+    deliver(detectors.track_bursts, *grants[:30])
+    read = TableStore.read
+    monkeypatch.setattr(TableStore, "read", lambda store, name: read(store, name).where(f"'{name}' <> '{REQUEST_LOG}'"))
+    store = deliver(detectors.track_bursts, *grants[30:])
+    assert rows(detectors.large_bursts(store)) == [("app", "1", at(0), at(295), 60, 40)]
+
+
 def test_a_late_grant_joins_two_bursts(deliver):
     def grant(minute):
         return request(minute, "grant", "1", f"role:{minute % 3}:member")
@@ -114,3 +151,5 @@ def test_a_small_summary_still_finds_the_heavy_hitters(deliver):
     ((_, entitlement, estimate, total),) = rows(volumes.heavy_hitters(deliver(job, *grants[200:]), one_in=5))
     assert (entitlement, total) == ("common", 400)
     assert 80 <= estimate <= 80 + 400 / 20
+    with pytest.raises(ValueError, match="capacity"):
+        volumes.heavy_hitters(deliver(job), one_in=200)
