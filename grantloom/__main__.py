@@ -20,6 +20,7 @@ from grantloom.storage.scratch import write_table
 from grantloom.streaming.provisioning import provision_stream
 from grantloom.streaming.runner import drain, read_request_stream
 from grantloom.sync.full import SyncRun
+from grantloom.sync.incremental import sync_new_rows
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,11 +45,18 @@ def _parser() -> argparse.ArgumentParser:
 
     syncing = command("sync", _sync)
     syncing.add_argument("mappings", nargs="+", help=mapping_help)
-    syncing.add_argument("--tables", help=f"{tables_help}; without it, each mapping's database is read")
     syncing.add_argument("--resume", action="store_true", help="keep what a stopped sync has saved")
     syncing.add_argument("--strict", action="store_true", help="fail on a row that would be quarantined")
     syncing.add_argument("--check", action="store_true", help="only check the mappings against their sources")
 
+    catching_up = command("catch-up", _catch_up)
+    catching_up.add_argument("mapping", help=mapping_help)
+    catching_up.add_argument("--type", required=True, help="the resource type whose grants are kept")
+    catching_up.add_argument("--cursor", required=True, help="a column of its grant queries that rises with new rows")
+    for querying in (syncing, catching_up):
+        querying.add_argument("--tables", help=f"{tables_help}; without it, the mapping's database is read")
+        querying.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a query parameter")
+
     provisioning = command("provision", _provision)
     streaming = command("stream", _stream)
     writing_back = command("write-back", _write_back)
@@ -68,14 +76,25 @@ def _mapping(name: str) -> App:
     return bundled_mapping(name) if name in SYSTEM_TABLES else load_mapping(name)
 
 
+def _connector(spark: SparkSession, name: str, options: argparse.Namespace) -> Connector:
+    return Connector.open(spark, _mapping(name), options.tables, dict(given.split("=", 1) for given in options.set))
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save systems' resources, entitlements and grants as a snapshot."""
-    connectors = [Connector.open(spark, _mapping(name), options.tables) for name in options.mappings]
+    connectors = [_connector(spark, name, options) for name in options.mappings]
     run = SyncRun(connectors, options.output, resume=options.resume, strict=options.strict)
     if not options.check:
         run.finish().inventory().show(truncate=False)
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add to stored grants those of the source rows after the saved cursor."""
+    opened = _connector(spark, options.mapping, options)
+    store = sync_new_rows(opened.app, options.type, opened.source, options.cursor, options.output, opened.parameters)
+    print(f"the cursor is at {store.state['cursor']}")
+
+
 def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply requests to a system's tables, and save the new tables with the outcomes."""
     app, tables = _mapping(options.mapping), parquet_source(spark, options.tables).tables

@@ -54,12 +54,12 @@ def app_access_after_requests(order: str) -> str:
     WHERE action = 'grant' AND turn > coalesce(last_turn, 0)"""
 
 
-def _database_fold(order: str) -> str:
+def _database_fold(order: str, taken: str = "true") -> str:
     triple = "resource_type, resource_id, grantee"
     return f"""{REQUESTS}, {CATALOG_ROWS},
     queue AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY {triple} ORDER BY {order}, request_id) AS turn
-        FROM (SELECT *, principal_id AS grantee FROM requests) WHERE {_IS_DATABASE_CHANGE}
+        FROM (SELECT *, principal_id AS grantee FROM requests) WHERE {_IS_DATABASE_CHANGE} AND {taken}
     ), initial AS (
         SELECT {triple}, if(bool_or(admin_option = 'YES'), 'admin', 'member') AS state FROM catalog_rows GROUP BY ALL
     ), fold({triple}, turn, request_id, refused, state_before, state_after) AS (
@@ -77,10 +77,10 @@ def _database_fold(order: str) -> str:
     )"""
 
 
-def database_holdings_after_requests(order: str) -> str:
-    """The holdings after the database's requests, taken in ``order``."""
+def database_holdings_after_requests(order: str, taken: str = "true") -> str:
+    """The holdings after those of the database's requests that are ``taken``, in ``order``."""
     return f"""
-    WITH RECURSIVE {_database_fold(order)}
+    WITH RECURSIVE {_database_fold(order, taken)}
     SELECT resource_type, resource_id, grantee, if(arg_max(state_after, turn) = 'admin', 'YES', 'NO') AS admin_option
     FROM fold GROUP BY ALL HAVING arg_max(state_after, turn) <> 'none'"""
 
@@ -147,7 +147,7 @@ PROVISION_CATALOG_ACCESS = f"""
     SELECT * EXCLUDE (row_key) FROM stored ANTI JOIN (FROM ended WHERE old_rows = 0) USING (row_key)
     UNION ALL SELECT row_key[1]::BIGINT, row_key[3], NULL, unnest(repeat([row_key[2]], new_rows)) FROM ended"""
 
-_CMS_QUEUE = f"""{REQUESTS},
+CMS_QUEUE = f"""{REQUESTS},
     stored AS (SELECT * FROM wp_usermeta WHERE meta_key = 'wp_capabilities'),
     queue AS (
         SELECT *, (SELECT count(*) FROM stored WHERE stored.user_id = requests.user_id) AS stored_rows
@@ -155,7 +155,7 @@ _CMS_QUEUE = f"""{REQUESTS},
     )"""
 
 PROVISION_CMS_ROLES = f"""
-    WITH {_CMS_QUEUE}, deciding AS (
+    WITH {CMS_QUEUE}, deciding AS (
         SELECT * FROM queue WHERE stored_rows < 2
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, request_id DESC) = 1
     )
@@ -164,7 +164,7 @@ PROVISION_CMS_ROLES = f"""
     UNION ALL SELECT user_id, {serialized_name("resource_id")}, NULL, request_id FROM deciding WHERE action = 'grant'"""
 
 PROVISION_WITHOUT_TRANSACTION = f"""
-    WITH {_CMS_QUEUE}, met AS (
+    WITH {CMS_QUEUE}, met AS (
         SELECT request_id, (action = 'grant')::INT AS inserts,
                CASE WHEN row_number() OVER in_order = 1 THEN stored_rows
                     WHEN row_number() OVER in_order = 2 AND stored_rows > 1 THEN 0
@@ -191,6 +191,21 @@ PROVISION_THEN_SYNC_DIFF = f"""
     SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
     UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
 
+_GRANTS_BY_SYNC = " UNION ALL ".join(
+    f"SELECT *, {sync_no} AS sync_no FROM ({database_grants(f'({database_holdings_after_requests('ts', taken)})')})"
+    for sync_no, taken in enumerate(("false", "ts < '2025-02-01'", "ts < '2025-03-01'", "true"), 1)
+)
+
+GRANT_RUNS_OVER_SYNCS = f"""
+    WITH {LISTED_NAMES}, numbered AS (
+        SELECT *, sync_no - row_number() OVER (
+            PARTITION BY resource_type, resource_id, entitlement_key, principal_id ORDER BY sync_no) AS run
+        FROM ({_GRANTS_BY_SYNC})
+    )
+    SELECT resource_type, resource_id, entitlement_key, principal_id, min(sync_no) AS first_sync,
+           max(sync_no) AS last_sync, last_sync = 4 AS is_current
+    FROM numbered GROUP BY resource_type, resource_id, entitlement_key, principal_id, run"""
+
 OFFBOARDING_REQUESTS = f"""
     WITH {CATALOG_ROWS}, leavers AS (
         SELECT lower(trim(username, ' ')) AS login, min(id) AS app_user_id FROM app_users GROUP BY ALL

@@ -1,6 +1,6 @@
 """Working out which requests would bring access in line with the accounts' status."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from grantloom.functions.identifiers import comparable
 from grantloom.functions.vocabulary import user_status
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import with_row_numbers
+from grantloom.storage.store import TableStore
 
 
 def plan_offboarding(app_users: DataFrame, accounts: DataFrame, held: DataFrame) -> DataFrame:
@@ -50,9 +51,17 @@ def plan_reconciliation(app_users: DataFrame, access: DataFrame) -> DataFrame:
     )
 
 
-def as_requests(plan: DataFrame, system: str, made_at: datetime, after_id: int) -> DataFrame:
-    """Turn a plan of ``principal_id``, ``entitlement_id`` and ``action`` into requests numbered after ``after_id``."""
-    numbered, _ = with_row_numbers(plan, ["principal_id", "entitlement_id", "action"], "_number")
+def as_requests(plan: DataFrame, system: str, made_at: datetime, id_folder: str) -> DataFrame:
+    """Turn a plan of ``principal_id``, ``entitlement_id`` and ``action`` into requests with IDs never used before.
+
+    The highest ID given out is kept in ``id_folder``. IDs start no lower than the microseconds of ``made_at``, a time
+    in UTC, which keeps them clear of a queue's own.
+    """
+    numbered, count = with_row_numbers(plan, ["principal_id", "entitlement_id", "action"], "_number")
+    marks = TableStore(plan.sparkSession, id_folder)
+    after_id = max(marks.state.get("highest_id", 0), (made_at - datetime(1970, 1, 1)) // timedelta(microseconds=1))
+    marks.state["highest_id"] = after_id + count
+    marks.commit()
     moment = F.lit(made_at.isoformat()).cast("timestamp_ntz")
     return numbered.select(
         (F.col("_number") + after_id).alias("request_id"),

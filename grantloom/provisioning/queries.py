@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.functions.memberships import capability_rows
+from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import bundled_mapping
 from grantloom.plans.rules import Rule
+from grantloom.provisioning.confirmation import confirm_requests
 from grantloom.provisioning.generated_ids import insertions_table
 from grantloom.provisioning.jobs import OUTCOMES, provision, run_cycle
 from grantloom.provisioning.planning import as_requests, plan_offboarding, plan_reconciliation
 from grantloom.provisioning.requests import unique_requests
 from grantloom.provisioning.routing import bind_variables, prepare, route, rule_actions
 from grantloom.provisioning.statements import list_bound_values, list_statements
+from grantloom.provisioning.writeback import write_back
 from grantloom.roles.holdings import direct_holdings
-from grantloom.sources.tables import SYSTEM_TABLES, folder_source, read_table, read_tables
-from grantloom.storage.scratch import materialize, scratch_folder, write_table
+from grantloom.sources.client_reads import extract_table
+from grantloom.sources.dbapi import SqlTarget
+from grantloom.sources.sql import TableSource
+from grantloom.sources.tables import SCHEMAS, SYSTEM_TABLES, folder_source, read_table, read_tables
+from grantloom.storage.scratch import materialize, scratch_folder, shared_folder, write_table
 from grantloom.storage.store import TableStore, save_table
+from grantloom.sync.full import sync
 from grantloom.sync.snapshot import grant_changes
 
 _ROUTED_COLUMNS = ("target_system", "action", "principal_type", "principal_id", "entitlement_id")
@@ -159,18 +166,42 @@ def provision_then_sync_diff(spark: SparkSession, folder: str, output: str | Non
     return grant_changes(cycle.before, cycle.after).select(*ENTITLEMENT_PARTS, "principal_id", "change")
 
 
-def offboarding_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def provision_site_and_confirm(requests: DataFrame, site: SqlTarget, kind: str, output: str | None = None) -> DataFrame:
+    """Run role requests on the content site's database, sync it again, and say of each whether it took effect.
+
+    ``kind`` names the database's dialect. A grant to an account that the site does not have runs without an error,
+    and only the sync shows that it gave no access: it is ``unconfirmed``.
+    """
+    spark, app = requests.sparkSession, bundled_mapping("cms")
+    outcomes = write_back(requests, app.rules(), site)
+    keys = {"wp_users": "id", "wp_usermeta": "umeta_id"}
+    tables = {name: extract_table(spark, site, name, SCHEMAS[name], key, kind) for name, key in keys.items()}
+    snapshot = sync([Connector(app, TableSource(spark, tables))], output or scratch_folder(spark, "snapshot"))
+    as_synced = "string(try_cast(principal_id AS bigint))"
+    confirmed = confirm_requests(requests, app.rules(), outcomes, snapshot, "'user'", as_synced)
+    return confirmed.join(outcomes, "request_id").selectExpr(
+        "request_id",
+        "if(outcome <> 'invalid', bigint(principal_id), NULL) AS user_id",
+        "if(outcome <> 'invalid', resource_id, NULL) AS role_id",
+        "outcome",
+        "rows_affected",
+    )
+
+
+def offboarding_requests(
+    spark: SparkSession, folder: str, output: str | None = None, id_folder: str | None = None
+) -> DataFrame:
     """Revokes of the direct database access of people who have left, saved as requests ready for provisioning.
 
     Someone has left when every application account with their login is disabled or deleted. ``output`` is a new
-    folder of plain Parquet files, so it can lie in a stream's inbox.
+    folder of plain Parquet files, so it can lie in a stream's inbox. Runs that share an ``id_folder``, by default one
+    in the session's shared folder, never give out the same request ID.
     """
     tables = read_tables(spark, folder, "app_users", "dba_users", "dba_role_privs", "dba_sys_privs")
     held = direct_holdings(tables["dba_role_privs"], tables["dba_sys_privs"])
     plan = plan_offboarding(tables["app_users"], tables["dba_users"], held)
-    # Counting on from the clock's microseconds keeps the IDs clear of a queue's own, and of an earlier run's.
-    now = datetime.now(UTC)
-    requests = as_requests(plan, "database", now.replace(tzinfo=None), int(now.timestamp() * 1e6))
+    now = datetime.now(UTC).replace(tzinfo=None)
+    requests = as_requests(plan, "database", now, id_folder or f"{shared_folder(spark)}/request-ids")
     return write_table(requests, output or scratch_folder(spark, "requests")).select(plan.columns)
 
 

@@ -116,3 +116,29 @@ SYNC_INCREMENTAL_CURSOR = f"""
     SELECT names[1] AS role_id, user_id, min(umeta_id) AS first_umeta_id, max(umeta_id) AS last_umeta_id,
            count(*) AS source_rows
     FROM capabilities JOIN wp_users ON id = user_id WHERE len(names) > 0 GROUP BY ALL"""
+
+PERSON_ACCESS_INVENTORY = f"""
+    WITH grants(app_name, entitlement_id, principal_id, account_status, email, login) AS (
+        SELECT 'cms', 'role:' || role_id || ':member', id::VARCHAR, 'enabled', user_email, user_login
+        FROM ({SYNC_INCREMENTAL_CURSOR}) JOIN wp_users ON id = user_id
+        UNION ALL
+        SELECT 'app', entitlement_id, resource_id, status, primary_email, NULL
+        FROM ({SYNC_APP_SNAPSHOT}) WHERE grant_id IS NOT NULL
+        UNION ALL
+        SELECT 'database', concat_ws(':', resource_type, resource_id, entitlement_key), username,
+               if(account_status = 'OPEN', 'enabled', 'disabled'), NULL, username
+        FROM ({SYNC_RESUME_AFTER_STOP}) JOIN dba_users ON username = principal_id
+    ), staff AS (
+        SELECT employee_id AS id, nullif(lower(trim(email, ' ')), '') AS address,
+               nullif(lower(trim(split_part(email, '@', 1), ' ')), '') AS mailbox FROM employees
+    ), owned AS (
+        SELECT *, (SELECT min(id) FROM staff WHERE address = lower(trim(email, ' '))) AS by_email,
+               (SELECT min(id) FROM staff WHERE mailbox = lower(trim(login, ' '))) AS by_login FROM grants
+    )
+    SELECT app_name, entitlement_id, principal_id, account_status, employee_id, matched_by,
+           if(employee_id IS NULL, NULL, count(*) OVER person) AS person_grants,
+           if(employee_id IS NULL, NULL, count(DISTINCT app_name) OVER person) AS person_systems
+    FROM (SELECT *, coalesce(by_email, by_login) AS employee_id,
+                 CASE WHEN by_email IS NOT NULL THEN 'email' WHEN by_login IS NOT NULL THEN 'login' END AS matched_by
+          FROM owned)
+    WINDOW person AS (PARTITION BY employee_id)"""

@@ -1,6 +1,8 @@
-"""Keeping stored grants current from a source table that only grows, by reading the rows after a saved cursor."""
+"""Keeping stored grants current from a source that only grows, by reading the rows after a saved cursor."""
 
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,61 +13,95 @@ from grantloom.mapping.grants import map_grants
 from grantloom.operators.frames import union_all
 from grantloom.plans.spec import App
 from grantloom.session import concurrently
-from grantloom.sources.sql import TableSource
+from grantloom.sources.sql import Name, Source
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
+Cursor = int | str
+
 
 def sync_new_rows(
-    app: App, type_id: str, source: TableSource, table: str, cursor: str, folder: str, *, up_to: int | str | None = None
+    app: App,
+    type_id: str,
+    source: Source,
+    cursor: str,
+    folder: str,
+    parameters: Mapping[str, Any] | None = None,
+    *,
+    up_to: Cursor | None = None,
 ) -> TableStore:
-    """Upsert the grants on one type that come from the rows of ``table`` beyond the saved ``cursor`` value.
+    """Upsert the grants on one type that come from the rows beyond the saved ``cursor`` value.
 
-    ``cursor`` is an integer or text column that rises as rows are added; the type's grant queries must select it.
-    Each stored grant records its ``first_cursor`` and ``last_cursor`` and counts its ``source_rows``. Grants,
-    quarantined rows and the cursor are committed together, so a stopped or repeated run counts no row twice.
-    A long backlog can be taken in several loads by ending each at a cursor value, ``up_to``.
+    ``cursor`` is an integer or text column that rises as rows are added; the type's grant queries must select it. The
+    source, which may be a database, applies it to every query that does. Each stored grant records its first and last
+    cursor, the runs that fetched these, and its number of ``source_rows``. Grants, quarantined rows and the cursor
+    are committed together, so a stopped or repeated run counts no row twice. A long backlog can be taken in several
+    runs by ending each at a cursor value, ``up_to``.
     """
     store = TableStore(source.spark, folder)
-    saved = store.state.get("cursor")
-    unread = source.tables[table] if saved is None else source.tables[table].where(F.col(cursor) > saved)
-    newest = (unread if up_to is None else unread.where(F.col(cursor) <= up_to)).agg(F.max(cursor)).first()[0]
+    saved, run = store.state.get("cursor"), store.state.get("runs", 0) + 1
+    queries = [query.sql for query in app.resource_types[type_id].grant_queries()]
+    newest = _CursorRange(source, cursor, saved, up_to).newest(queries, Connector(app, source, parameters).parameters)
     if newest is None and "grants" in store:
         return store
 
     # The upper bound leaves rows that arrive during this run to the next one.
-    load = unread.where(F.col(cursor) <= F.lit(newest))
-    connector = Connector(app, TableSource(source.spark, {**source.tables, table: load}))
+    load = Connector(app, _CursorRange(source, cursor, saved, newest), parameters)
+    load = load.without_rows() if newest is None else load
     writes = (
-        partial(_upsert_grants, store, _grants_with_cursors(connector, type_id, cursor)),
-        partial(store.append, "quarantine", connector.quarantine()),
+        partial(_upsert_grants, store, _sightings(load, type_id, cursor, run)),
+        partial(store.append, "quarantine", load.quarantine()),
     )
     concurrently(source.spark, writes)
-    store.state["cursor"] = newest
+    store.state |= {"cursor": newest, "runs": run}
     store.commit()
     return store
 
 
-def _grants_with_cursors(connector: Connector, type_id: str, cursor: str) -> DataFrame:
+class _CursorRange:
+    """A source narrowed to the rows whose ``cursor`` is above ``after`` and at most ``up_to``; None is no bound."""
+
+    def __init__(self, source: Source, cursor: str, after: Cursor | None, up_to: Cursor | None):
+        self.spark, self.identity, self.describe = source.spark, source.identity, source.describe
+        self._source, self._cursor = source, Name(cursor).text
+        self._bounds = {"cursor": after, "last_cursor": up_to}
+
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
+        if self._cursor.lower() in (name.lower() for name in self.describe(sql, parameters).columns):
+            sql = f"SELECT * {self._narrowed(sql)}"
+        return self._source.query(sql, {**(parameters or {}), **self._bounds}, split_on=split_on)
+
+    def newest(self, queries: list[str], parameters: Mapping[str, Any]) -> Cursor | None:
+        """The highest cursor in the range, by the source's own order."""
+        cursors = " UNION ALL ".join(f"SELECT {self._cursor} {self._narrowed(sql)}" for sql in queries)
+        highest = f"SELECT MAX({self._cursor}) AS newest FROM ({cursors}) unread_rows"
+        value = self._source.query(highest, {**parameters, **self._bounds}).first()[0]
+        return value if value is None or isinstance(value, str) else int(value)
+
+    def _narrowed(self, sql: str) -> str:
+        bounds = zip((">", "<="), self._bounds.items(), strict=True)
+        conditions = [f"{self._cursor} {sign} :{name}" for sign, (name, value) in bounds if value is not None]
+        return f"FROM ({sql.strip().removesuffix(';')}\n) all_rows WHERE {' AND '.join(conditions) or '1 = 1'}"
+
+
+def _sightings(connector: Connector, type_id: str, cursor: str, run: int) -> DataFrame:
     resources = connector.resources(type_id)
     grants = union_all(
         map_grants(connector.rows(query), resources, query.map, query.match, [cursor])
         for query in connector.app.resource_types[type_id].grant_queries()
     )
-    return grants.selectExpr(*GRANT_PARTS, f"{cursor} AS first_cursor", f"{cursor} AS last_cursor", "1L AS source_rows")
+    cursors = (f"{cursor} AS first_cursor", f"{cursor} AS last_cursor")
+    return grants.selectExpr(*GRANT_PARTS, *cursors, f"{run} AS first_run", f"{run} AS last_run", "1L AS source_rows")
 
 
 def _upsert_grants(store: TableStore, sightings: DataFrame) -> None:
-    grants = _one_row_per_grant(sightings)
+    grants = materialize(_one_row_per_grant(sightings))
     if "grants" in store:
-        new = materialize(grants)
-        grants = _one_row_per_grant(new.unionByName(store.read("grants").join(new, list(GRANT_PARTS), "left_semi")))
+        known = store.read_keys("grants", grants).join(grants, list(GRANT_PARTS), "left_semi")
+        grants = _one_row_per_grant(grants.unionByName(known))
     store.upsert("grants", grants, GRANT_PARTS)
 
 
 def _one_row_per_grant(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*GRANT_PARTS).agg(
-        F.min("first_cursor").alias("first_cursor"),
-        F.max("last_cursor").alias("last_cursor"),
-        F.sum("source_rows").alias("source_rows"),
-    )
+    merges = {"first_cursor": F.min, "last_cursor": F.max, "first_run": F.min, "last_run": F.max, "source_rows": F.sum}
+    return sightings.groupBy(*GRANT_PARTS).agg(*(merge(name).alias(name) for name, merge in merges.items()))

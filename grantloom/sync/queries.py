@@ -1,19 +1,24 @@
 """Syncs of the bundled systems. Each saves to ``output``, or to a new scratch folder, and returns what it saved."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.functions.identifiers import ENTITLEMENT_PARTS
+from grantloom.identity.inventory import save_inventory
 from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import bundled_mapping, load_mapping
-from grantloom.sources.sql import TableSource
-from grantloom.sources.tables import SYSTEM_TABLES, read_tables
+from grantloom.provisioning.jobs import provision, provisioned_source
+from grantloom.sources.tables import SYSTEM_TABLES, folder_source, read_table
 from grantloom.storage.scratch import scratch_folder
 from grantloom.storage.store import TableStore
 from grantloom.sync.full import SyncRun, sync
+from grantloom.sync.history import SyncHistory
 from grantloom.sync.incremental import sync_new_rows
-from grantloom.sync.snapshot import Snapshot
+from grantloom.sync.snapshot import PRIMARY_EMAIL, Snapshot
 
-_PRIMARY_EMAIL = "get(filter(emails, email -> email.is_primary), 0).address AS primary_email"
+_PRIMARY_EMAIL = f"{PRIMARY_EMAIL} AS primary_email"
 
 
 def _sync_bundled(spark: SparkSession, folder: str, output: str | None, *names: str) -> Snapshot:
@@ -121,18 +126,55 @@ def sync_incremental_cursor(spark: SparkSession, folder: str, output: str | None
     how many there are.
     """
     output = output or scratch_folder(spark, "grants")
-    source = TableSource(spark, read_tables(spark, folder, *SYSTEM_TABLES["cms"]))
+    source = folder_source(spark, folder, *SYSTEM_TABLES["cms"])
     halfway = source.tables["wp_usermeta"].agg(F.percentile_approx("umeta_id", 0.5)).first()[0]
     for up_to in (halfway, None):
-        sync_new_rows(bundled_mapping("cms"), "role", source, "wp_usermeta", "umeta_id", output, up_to=up_to)
-    return (
-        TableStore(spark, output)
-        .read("grants")
-        .selectExpr(
-            "resource_id AS role_id",
-            "bigint(principal_id) AS user_id",
-            "first_cursor AS first_umeta_id",
-            "last_cursor AS last_umeta_id",
-            "source_rows",
-        )
+        sync_new_rows(bundled_mapping("cms"), "role", source, "umeta_id", output, up_to=up_to)
+    return stored_role_grants(TableStore(spark, output)).drop("first_run", "last_run")
+
+
+def stored_role_grants(store: TableStore) -> DataFrame:
+    """The grants that incremental syncs of the content site have stored, in the site's own terms."""
+    return store.read("grants").selectExpr(
+        "resource_id AS role_id",
+        "bigint(principal_id) AS user_id",
+        "first_cursor AS first_umeta_id",
+        "last_cursor AS last_umeta_id",
+        "source_rows",
+        "first_run",
+        "last_run",
     )
+
+
+def sync_history_store(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    sync_dates: tuple[date, ...] = (date(2025, 2, 1), date(2025, 3, 1)),
+) -> DataFrame:
+    """Sync the database before its requests, on each of ``sync_dates`` and after them all, and list the history.
+
+    A row is a grant with the first and last of a run of consecutive syncs that have it. Access that comes and goes
+    between two syncs leaves no trace.
+    """
+    output = output or scratch_folder(spark, "history")
+    app, source = bundled_mapping("database"), folder_source(spark, folder, *SYSTEM_TABLES["database"])
+    requests = read_table(spark, folder, "access_requests").where(F.col("target_system") == app.app_name)
+    next_sync = sum((F.expr(f"int(ts >= TIMESTAMP_NTZ '{day}')") for day in sync_dates), F.lit(2))
+    history = SyncHistory(spark, f"{output}/history")
+    for sync_no in range(history.last_sync + 1, len(sync_dates) + 3):
+        if sync_no > 1:
+            provision(requests.where(next_sync == sync_no), source.tables, app.rules(), f"{output}/tables", app.targets)
+        current = provisioned_source(source, TableStore(spark, f"{output}/tables"))
+        history.add(sync([Connector(app, current)], f"{output}/snapshot"), sync_no)
+    return history.runs().select(*ENTITLEMENT_PARTS, "principal_id", "first_sync", "last_sync", "is_current")
+
+
+def person_access_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sync four systems, and tie every saved grant to the employee who owns the account, by email or else by login.
+
+    This answers what one person can access everywhere. Grants of accounts that nobody owns stay, without an employee.
+    """
+    output = output or scratch_folder(spark, "inventory")
+    snapshot = _sync_bundled(spark, folder, f"{output}/snapshot", "cms", "database", "app", "hr")
+    return save_inventory(snapshot, "hr", f"{output}/people")

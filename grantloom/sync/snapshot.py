@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "quarantine": schemas.QUARANTINE,
 }
 
+PRIMARY_EMAIL = "get(filter(emails, email -> email.is_primary), 0).address"
+
 
 class Snapshot:
     """The access data of the apps that have been synced into ``folder``, now or at an earlier ``version``.

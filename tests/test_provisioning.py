@@ -9,11 +9,12 @@ from grantloom.plans.loader import bundled_mapping
 from grantloom.plans.rules import Action, MappingError, Operation, Provisioning, Rule, Step
 from grantloom.provisioning import queries
 from grantloom.provisioning.jobs import OUTCOMES, provision, run_cycle
+from grantloom.provisioning.planning import as_requests
 from grantloom.provisioning.routing import route
 from grantloom.provisioning.tables import apply_requests
 from grantloom.sources.sql import TableSource
 from grantloom.storage.store import TableStore
-from tests.support import column, frame, in_order, request, rows
+from tests.support import START, column, frame, in_order, request, rows
 
 NOTE = {"note": "note"}
 INSERT = Step(op=Operation.INSERT, values=NOTE)
@@ -147,3 +148,9 @@ def test_offboarding_writes_requests_that_provisioning_accepts(spark, tables, tm
     ids = column(routed, "request_id")
     assert len(set(ids)) == len(ids) > 0
     assert set(column(routed, "reason")) == {None}
+
+
+def test_plans_made_at_the_same_moment_get_different_request_ids(spark, tmp_path):
+    plan = spark.range(5).selectExpr("string(id) AS principal_id", "'a:b:c' AS entitlement_id", "'revoke' AS action")
+    ids = [n for _ in range(2) for n in column(as_requests(plan, "app", START, str(tmp_path)), "request_id")]
+    assert len(set(ids)) == 10

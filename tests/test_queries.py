@@ -97,6 +97,8 @@ EXPECTED = {
     sync.sync_incremental_cursor: sync_sql.SYNC_INCREMENTAL_CURSOR,
     sync.unresolved_grants: sync_sql.UNRESOLVED_GRANTS,
     sync.sync_custom_mapping: sync_sql.SYNC_CUSTOM_MAPPING,
+    sync.person_access_inventory: sync_sql.PERSON_ACCESS_INVENTORY,
+    sync.sync_history_store: provisioning_sql.GRANT_RUNS_OVER_SYNCS,
 }
 
 

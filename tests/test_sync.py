@@ -10,9 +10,10 @@ from grantloom.plans.loader import bundled_mapping
 from grantloom.sources.sql import TableSource
 from grantloom.storage.store import TableStore
 from grantloom.sync.full import BadSourceRows, SyncRun, sync
+from grantloom.sync.history import SyncHistory
 from grantloom.sync.incremental import sync_new_rows
 from grantloom.sync.snapshot import Snapshot, grant_changes
-from tests.support import START, frame, rows
+from tests.support import START, frame, rows, write_tables
 
 # The accounts, and the broken attribute rows, are made up for the tests.
 USERS = [(1, "ann", "ann@example.test", START), (2, "bob", "")]
@@ -117,7 +118,7 @@ def test_a_stopped_sync_stays_hidden_and_resumes_without_redoing_saved_units(spa
 def test_incremental_runs_count_each_row_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     def run(*attributes):
         connector = site(spark, *attributes)
-        return sync_new_rows(connector.app, "role", connector.source, "wp_usermeta", "umeta_id", str(tmp_path))
+        return sync_new_rows(connector.app, "role", connector.source, "umeta_id", str(tmp_path))
 
     def stop(_store):
         raise InterruptedError
@@ -131,6 +132,49 @@ def test_incremental_runs_count_each_row_once_even_after_a_stop(spark, tmp_path,
     store = run(*both)
 
     assert run(*both).version == store.version
-    stored = rows(store.read("grants"), "resource_id", "first_cursor", "last_cursor", "source_rows")
-    assert stored == [("author", 0, 0, 1), ("editor", -4, 5, 2)]
+    stored = rows(store.read("grants"), "resource_id", "first_cursor", "last_cursor", "source_rows", "last_run")
+    assert stored == [("author", 0, 0, 1, 1), ("editor", -4, 5, 2, 2)]
     assert (store.state["cursor"], store.read("quarantine").count()) == (9, 2)
+
+
+def test_a_resume_on_another_source_starts_over(spark, tmp_path_factory, tmp_path):
+    first, second = (write_tables(tmp_path_factory.mktemp("staff"), employees=[(n, "A", "B", "")]) for n in (1, 9))
+    stopped = SyncRun([Connector.bundled(spark, first, "hr")], str(tmp_path))
+    stopped.advance(len(stopped.pending()) - 1)
+    resumed = sync([Connector.bundled(spark, second, "hr")], str(tmp_path), resume=True)
+    assert rows(resumed.read("resources"), "resource_id") == [("9",)]
+
+
+def test_a_query_that_several_sections_share_is_read_and_derived_once(spark, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda text: decoded.add(1) or text)
+    under_other_key = [(2, 2, "other_key", 'a:1:{s:6:"author";N;}'), (3, 2, "other_key", "x")]
+    connector = site(spark, holds(1, 1, "editor"), *under_other_key)
+    role, columns = connector.app.resource_types["role"], {"roles": "try_php_keys(counted(meta_value))"}
+    listing, check, grants = (replace(query, columns=columns) for query in (role.listing, *role.checks, *role.grants))
+    types = {"role": replace(role, listing=listing, checks=(check,), grants=(grants,))}
+    counting = Connector(replace(connector.app, resource_types=types), connector.source, {"META_KEY": "other_key"})
+    assert rows(sync([counting], str(tmp_path)).read("grants"), "resource_id") == [("author",)]
+    assert decoded.value == 2
+
+
+def test_the_history_has_the_grants_of_every_past_sync(spark, tmp_path, monkeypatch):
+    def stop(_store):
+        raise InterruptedError
+
+    held = [holds(1, 1, "editor"), holds(2, 2, "x")]
+    one, both = (sync([site(spark, *held[:count])], str(tmp_path / "snapshot")) for count in (1, 2))
+    history = SyncHistory(spark, str(tmp_path / "history"))
+    for snapshot, sync_no in [(both, 1), (one, 2), (both, 2)]:
+        history.add(snapshot, sync_no)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "commit", stop)
+        history.add(both, 3)
+    assert history.last_sync == SyncHistory(spark, str(tmp_path / "history")).last_sync == 2
+    with pytest.raises(ValueError, match="cannot follow"):
+        history.add(both, 4)
+
+    history.add(both, 3)
+    runs = rows(history.runs(), "resource_id", "first_sync", "last_sync", "is_current")
+    assert runs == [("editor", 1, 3, True), ("x", 1, 1, False), ("x", 3, 3, True)]
+    assert [history.grants_at(sync_no).count() for sync_no in (1, 2, 3)] == [2, 1, 2]
