@@ -9,7 +9,7 @@ grow on the way up, and a text with any number of copies is one entry per run.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.llm.tables import keep_documents, whole_text, with_suspects
+from grantloom.llm.tables import apply_verdicts, whole_text, with_suspects
 from grantloom.operators.joins import lookup_join
 from grantloom.session import shuffle_partitions
 from grantloom.storage.scratch import materialize, materialize_measuring
@@ -48,8 +48,8 @@ def exact_copy_groups(
 
 def drop_exact_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     """One row, with all its columns, for each distinct ``text``: the one that ``exact_copy_groups`` keeps."""
-    kept = exact_copy_groups(docs, keep_largest).where("kept")
-    return keep_documents(docs, kept.select(F.struct("doc_id", "checksum")))
+    copies = exact_copy_groups(docs, keep_largest).where("group_size > 1")
+    return apply_verdicts(docs, copies.withColumn("key", F.struct("doc_id", "checksum")))
 
 
 def merge_runs(signed: DataFrame, keep_largest: bool, bits_per_round: int) -> DataFrame:

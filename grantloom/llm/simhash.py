@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.batches import lowered_words, text_udf
-from grantloom.llm.tables import document_key, keep_documents
+from grantloom.llm.tables import apply_verdicts, document_key
 from grantloom.operators.graphs import connected_components
 from grantloom.operators.joins import lookup_join
 from grantloom.storage.scratch import materialize
@@ -30,7 +30,7 @@ LINKS_AT_ONCE = 200_000
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block: int = 1_000) -> DataFrame:
-    """For each row: ``doc_id``, the ``fingerprint`` of its ``text``, ``component_id``, ``kept`` and its ``key``.
+    """For each row: ``doc_id``, ``key``, its text's ``fingerprint``, ``component_id``, ``group_size`` and ``kept``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``component_id`` is the smallest ID that a
     chain of links reaches, and that document is ``kept``. Texts that are null or have no word have fingerprint 0 and
@@ -39,22 +39,24 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     prints = materialize(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     first_key = F.expr("min(struct(key.doc_id IS NULL AS is_null, key)) AS first")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first_key))
+    distinct = materialize(prints.groupBy("fingerprint").agg(first_key, F.count("*").alias("copies")))
     links = materialize(spanning_links(distinct.select("fingerprint"), max_distance, block))
 
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = materialize(components.join(distinct, "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup_join(members, leaders, "component").select("fingerprint", "leader")
-    named = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first).key AS leader")
+    groups = members.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("group_size"))
+    grouped = lookup_join(members, groups, "component").select("fingerprint", "leader", "group_size")
+    named = distinct.join(grouped, "fingerprint", "left").selectExpr(
+        "fingerprint", "coalesce(leader, first).key AS leader", "coalesce(group_size, copies) AS group_size"
+    )
     return lookup_join(prints, named, "fingerprint").selectExpr(
-        "key.doc_id", "fingerprint", "leader.doc_id AS component_id", "key = leader AS kept", "key"
+        "key.doc_id", "key", "fingerprint", "leader.doc_id AS component_id", "group_size", "key = leader AS kept"
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row, with all its columns, for each component of ``near_copy_groups``: that with the smallest ID."""
-    return keep_documents(docs, near_copy_groups(docs, shingle_words, max_distance).where("kept").select("key"))
+    return apply_verdicts(docs, near_copy_groups(docs, shingle_words, max_distance).where("group_size > 1"))
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.operators.ordered import first_per_key
+from grantloom.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -47,8 +48,14 @@ def with_suspects(rows: DataFrame, checksum: str, checksums: DataFrame) -> DataF
     return joined.withColumn("is_suspect", F.expr(f"_bits & {mask} <=> {mask}")).drop("_word", "_bits")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``document_key`` is in the one column of ``keys``; of repeated rows, one."""
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, given the ``key`` and ``kept`` of every document that has a duplicate.
+
+    Of repeated rows, one stays. Rows that are certain to have no verdict pass through without a shuffle.
+    """
+    verdicts = materialize(verdicts.select("key", "kept"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    once = first_per_key(keyed, ["key"], [F.to_json(F.col("document").dropFields("text"))])
-    return once.join(keys.toDF("key"), "key", "left_semi").select("document.*")
+    marked = with_suspects(keyed, "key.checksum", verdicts.select("key.checksum"))
+    once = first_per_key(marked.where("is_suspect"), ["key"], [F.to_json(F.col("document").dropFields("text"))])
+    cleared = once.join(verdicts.where("NOT kept").select("key").distinct(), "key", "left_anti")
+    return marked.where("NOT is_suspect").unionByName(cleared).select("document.*")
