@@ -65,7 +65,8 @@ class PartVisitor:
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of the given type; the ``PART_FIELDS`` that are not given are null."""
     given = {"type": F.lit(kind), **fields}
-    return F.struct(*(given.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items()))
+    typed = (given.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items())
+    return F.struct(*typed)
 
 
 def escape(text: Column) -> Column:

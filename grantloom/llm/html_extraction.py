@@ -18,7 +18,9 @@ from grantloom.llm.html_tree import HEADINGS, Element, Page, parse_page
 
 # Tags, ARIA roles, and words in class names and IDs, that mark page furniture; then the words that mark content.
 FURNITURE_TAGS = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
-FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
     consent cookie cookies disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice

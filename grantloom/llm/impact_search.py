@@ -101,7 +101,8 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, skip_own: bool = True
             searcher = ShardSearcher({name: shard[name][0].values.to_numpy() for name in shard.column_names[1:-1]})
             ids, matrix = _as_matrix(block, searcher.matrix.shape[1])
             for at in range(0, len(ids), QUERIES_AT_ONCE):
-                found.extend(searcher.top(ids[at : at + QUERIES_AT_ONCE], matrix[at : at + QUERIES_AT_ONCE], k, skip_own))
+                part = slice(at, at + QUERIES_AT_ONCE)
+                found.extend(searcher.top(ids[part], matrix[part], k, skip_own))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     cells = at_cells(index.shards, "block", block_count).cogroup(at_cells(blocks, "shard", index.shard_count))

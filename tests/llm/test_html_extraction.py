@@ -71,7 +71,9 @@ def test_siblings_that_continue_the_best_container_are_kept():
     assert main_text(page) == "\n\n".join(["Flood", *[BOTH] * 3, "More follows."])
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>", "<b></i>", "<a href=x>y", "<", "<!--", '<p a="', "<script ", "&#1", "1"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b>", "<b></i>", "<a href=x>y", "<", "<!--", '<p a="', "<script ", "&#1", "1"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text("<p>&#" + piece * 50_000)

@@ -91,7 +91,8 @@ def test_the_textbook_probabilities_add_up_to_one(made_up_texts):
     textbook = TextbookModel(made_up_texts, 3)
     assert FALLBACK_DISCOUNTS not in textbook.discounts.values()
     for context in [("begin", "begin"), (b"w0", b"w0"), (b"unseen", b"w1"), (b"unseen", b"unseen")]:
-        assert sum(textbook.probability((*context, word)) for word in [*textbook.followers[()], "?"]) == pytest.approx(1)
+        every_word = [*textbook.followers[()], "unknown"]
+        assert sum(textbook.probability((*context, word)) for word in every_word) == pytest.approx(1)
 
 
 def test_a_model_of_no_rows_knows_only_the_unknown_word(spark):

@@ -35,8 +35,8 @@ def test_the_query_matches_the_library(spark, corpus, corpus_texts, library):
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
-    encoded = {doc_id: library.encode(text) for doc_id, text in corpus_texts.items()}
-    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for n, ids in encoded.items()]
+    encoded = [(doc_id, library.encode(text)) for doc_id, text in corpus_texts.items()]
+    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for n, ids in encoded]
     assert rows(queries.piece_round_trips(spark, corpus)) == expected
 
 

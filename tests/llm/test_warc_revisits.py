@@ -78,10 +78,8 @@ def test_each_outcome(spark):
 
 def test_the_latest_earlier_response_matches_brute_force_on_a_busy_address(spark, like_a_cluster):
     chance = random.Random(8)
-    events = [
-        (chance.randrange(200), f"r{n:03d}", f"http://a.test/{max(0, chance.randrange(-30, 30))}", chance.random() < 0.1)
-        for n in range(900)
-    ]
+    urls = [f"http://a.test/{max(0, n)}" for n in range(-30, 30)]
+    events = [(chance.randrange(200), f"r{n:03d}", chance.choice(urls), chance.random() < 0.1) for n in range(900)]
     records = [record(name, url, minute, 200 if full else 304, (), name.encode()) for minute, name, url, full in events]
     expected = []
     for minute, name, url, is_full in events:
