@@ -5,7 +5,7 @@ keys, then the distinct rows of counts, which are few, then for each key the num
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 
 from grantloom.llm.batches import text_slices
 
-# Keys, and a row of amounts for each. Amounts may be fractions as long as each key's add up to whole numbers.
-Entries = tuple[np.ndarray, np.ndarray]
+# Keys, and columns of amounts for them. Amounts may be fractions as long as each key's add up to whole numbers.
+Entries = tuple[np.ndarray, Sequence[np.ndarray]]
 
 COMBINED_BYTES = 8 << 20
 # Sums of this many ones are exact in the single precision in which amounts are shuffled.
 COMBINED_ENTRIES = 1 << 24
 MAX_OPEN_SHARDS = 8_192
+# After this many interpolations, nearly every key is within these halving steps of its place.
+INTERPOLATIONS, LAST_STEPS = 3, (16, 8, 4, 2, 1)
 SHARD = "shard int, path string, n_keys bigint, n_rows bigint, summary array<bigint>"
 
 
@@ -35,17 +37,21 @@ class HashArrays:
     def __reduce__(self):
         return type(self), (self.shards, self.width)
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The row of counts of each key; zeros for an unknown key. Each shard is searched once, in rising order."""
-        order = np.argsort(keys)
-        wanted, counts = keys[order], np.zeros((len(keys), self.width))
-        for shard, start, end in _shard_ranges(wanted, len(self.shards)):
+    def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A few rows of counts, and for each key the number of its row. Unknown keys have row 0, which is all zeros."""
+        distinct, places = _distinct(keys)
+        numbers, tables, n_rows = np.zeros(len(distinct), np.int32), [np.zeros((1, self.width))], 1
+        for shard, start, end in _shard_ranges(distinct, len(self.shards)):
             if self.shards[shard]:
                 stored, rows, row_numbers = self._open(*self.shards[shard])
-                at = np.minimum(np.searchsorted(stored, wanted[start:end]), len(stored) - 1)
-                found = np.flatnonzero(stored[at] == wanted[start:end])
-                counts[order[start + found]] = rows.take(row_numbers[at[found]], axis=0)
-        return counts
+                at = _last_at_most(stored, distinct[start:end])
+                in_shard, is_used = row_numbers.take(at), np.zeros(len(rows), bool)
+                is_used[in_shard] = True
+                renumbered = n_rows - 1 + np.cumsum(is_used)
+                numbers[start:end] = renumbered.take(in_shard) * (stored.take(at) == distinct[start:end])
+                tables.append(rows[is_used])
+                n_rows += len(tables[-1])
+        return np.concatenate(tables), numbers.take(places)
 
     def _open(self, path: str, n_keys: int, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         content = self._content(path)
@@ -70,15 +76,16 @@ class HashArrays:
 def count_into_arrays(
     texts: DataFrame,
     entries: Callable[[pa.StringArray], Entries],
-    summarize: Callable[[np.ndarray], list[int]],
+    summarize: Callable[[np.ndarray, np.ndarray], list[int]],
     width: int,
     shards: int,
     folder: str,
 ) -> tuple[HashArrays, list[int]]:
-    """Sum the ``entries`` of all texts by key into new files in ``folder``. Also adds up ``summarize`` over shards.
+    """Sum the ``entries`` of all texts by key into new files in ``folder``.
 
-    Tasks sum their own entries first, and send each shard a sorted run. Every attempt of a task writes under a new
-    name, and only the files of attempts that succeeded are listed.
+    Also returns the sum over all shards of what ``summarize`` makes of their rows of counts and each row's number of
+    keys. Tasks sum their own entries first, and send each shard a sorted run. Every attempt of a task writes under
+    a new name, and only the files of attempts that succeeded are listed.
     """
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +96,13 @@ def count_into_arrays(
     def write_shard(runs: pa.Table) -> pa.Table:
         shard = runs["shard"][0].as_py()
         received = zip(runs["run"], runs["size"].to_pylist(), strict=True)
-        unpacked = zip(*(_unpacked(run.as_buffer(), size, width) for run, size in received), strict=True)
-        keys, amounts = _summed(*map(np.concatenate, unpacked))
-        counts = np.rint(amounts, out=amounts)
+        keys, amounts = zip(*(_unpacked(run.as_buffer(), size, width) for run, size in received), strict=True)
+        keys, sums = _summed(np.concatenate(keys), map(np.concatenate, zip(*amounts, strict=True)), np.float64)
+        rows, row_numbers = _distinct_rows(sums)
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.bin"
-        facts = {"shard": shard, "path": path, "n_keys": len(keys), "n_rows": _write(path, keys, counts)}
-        listed = pa.Table.from_pylist([facts | {"summary": summarize(counts)}])
+        _write(path, keys, rows, row_numbers.astype(np.min_scalar_type(len(rows))))
+        summary = summarize(rows, np.bincount(row_numbers))
+        listed = pa.table([[shard], [path], [len(keys)], [len(rows)], [summary]], SHARD.split()[::2])
         return listed.set_column(0, "shard", listed["shard"].cast(pa.int32()))
 
     runs = texts.mapInArrow(send_runs, "shard int, size int, run binary")
@@ -103,7 +111,7 @@ def count_into_arrays(
     # The runs are about as large as the arrays, and would otherwise stay on disk until garbage is next collected.
     listing.cleanShuffleDependencies(blocking=True)
     files = [written[shard][1:4] if shard in written else None for shard in range(shards)]
-    summaries = [summarize(np.zeros((0, width))), *(row.summary for row in written.values())]
+    summaries = [summarize(np.zeros((0, width)), np.zeros(0)), *(row.summary for row in written.values())]
     return HashArrays(files, width), np.sum(summaries, axis=0).tolist()
 
 
@@ -113,45 +121,82 @@ def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, i
     return ((shard, start, end) for shard, (start, end) in enumerate(pairwise(borders)) if start < end)
 
 
-def _summed(keys: np.ndarray, amounts: np.ndarray, dtype=np.float64) -> Entries:
-    distinct, places = np.unique(keys, return_inverse=True)
-    sums = np.empty((len(distinct), amounts.shape[1]), dtype)
-    for column in range(amounts.shape[1]):
-        sums[:, column] = np.bincount(places, amounts[:, column])
-    return distinct, sums
+def _last_at_most(stored: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is, if anywhere. Hashes are evenly spread, so interpolation touches few pages."""
+    keys_per_hash = (len(stored) - 1) / max(1.0, float(stored[-1] - stored[0]))
+    at, goal = np.zeros(len(wanted), np.intp), wanted.astype(float)
+    for _ in range(INTERPOLATIONS):
+        at = np.clip(at + (goal - stored.take(at)) * keys_per_hash, 0, len(stored) - 1).astype(np.intp)
+    at -= LAST_STEPS[0]
+    for step in LAST_STEPS:
+        at += step * (stored.take(at + step, mode="clip") <= wanted)
+    missed = np.flatnonzero((stored.take(at, mode="clip") > wanted) | (stored.take(at + 1, mode="clip") <= wanted))
+    at[missed] = np.searchsorted(stored, wanted[missed], "right") - 1
+    return at
 
 
-def _runs(keys: np.ndarray, amounts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them.
+
+    Sorting values is several times faster than sorting indexes. So each index is sorted along in the low bits of its
+    key, and only if that leaves a pair out of order does a second sort follow.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.intp)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = keys.take(order)
+    is_first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    places = np.empty(len(keys), np.intp)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered.compress(is_first), places
+
+
+def _summed(keys: np.ndarray, amounts: Iterator[np.ndarray], dtype) -> Entries:
+    distinct, places = _distinct(keys)
+    return distinct, [np.bincount(places, column).astype(dtype, copy=False) for column in amounts]
+
+
+def _distinct_rows(sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.stack(sums, axis=1)
+    content = pa.py_buffer(np.rint(counts, out=counts))
+    coded = pa.Array.from_buffers(pa.binary(counts.strides[0]), len(counts), [None, content]).dictionary_encode()
+    rows = np.frombuffer(coded.dictionary.buffers()[1], counts.dtype, len(coded.dictionary) * len(sums))
+    return rows.reshape(-1, len(sums)), coded.indices.to_numpy()
+
+
+def _runs(keys: np.ndarray, amounts: Sequence[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"shard": pa.int32(), "size": pa.int32(), "run": pa.binary()})
     for at in range(0, len(keys), COMBINED_ENTRIES):
-        distinct, sums = _summed(keys[at : at + COMBINED_ENTRIES], amounts[at : at + COMBINED_ENTRIES], np.float32)
+        part = slice(at, at + COMBINED_ENTRIES)
+        distinct, sums = _summed(keys[part], (column[part] for column in amounts), np.float32)
         runs = [
-            {"shard": shard, "size": end - start, "run": _packed(distinct[start:end], sums[start:end])}
+            {"shard": shard, "size": end - start, "run": _packed(distinct[start:end], [s[start:end] for s in sums])}
             for shard, start, end in _shard_ranges(distinct, shards)
         ]
         yield pa.RecordBatch.from_pylist(runs, schema)
 
 
-def _packed(keys: np.ndarray, amounts: np.ndarray) -> bytes:
+def _packed(keys: np.ndarray, amounts: Sequence[np.ndarray]) -> bytes:
     """Sorted keys compress as gaps, laid out byte by byte, because the high bytes of the gaps are zero."""
     gaps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-    return pa.compress(gaps.T.tobytes() + amounts.tobytes(), "zstd", asbytes=True)
+    return pa.compress(gaps.T.tobytes() + np.stack(amounts, axis=1).tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(run: pa.Buffer, size: int, width: int) -> Entries:
     content = np.frombuffer(pa.decompress(run, size * (8 + 4 * width), "zstd", asbytes=True), np.uint8)
-    gaps = content[: 8 * size].reshape(8, size).T.copy().view(np.uint64)
-    return np.cumsum(gaps), content[8 * size :].view(np.float32).reshape(size, width)
+    gaps = np.stack(content[: 8 * size].reshape(8, size), axis=1).view(np.uint64)
+    return np.cumsum(gaps), content[8 * size :].view(np.float32).reshape(size, width).T
 
 
-def _write(path: str, keys: np.ndarray, counts: np.ndarray) -> int:
-    whole_rows = pa.Array.from_buffers(pa.binary(8 * counts.shape[1]), len(keys), [None, pa.py_buffer(counts)])
-    coded = whole_rows.dictionary_encode()
-    n_rows = len(coded.dictionary)
+def _write(path: str, *arrays: np.ndarray) -> None:
     file_system, location = fs.FileSystem.from_uri(path)
     file_system.create_dir(location.rpartition("/")[0])
     with file_system.open_output_stream(location) as file:
-        file.write(keys)
-        file.write(coded.dictionary.buffers()[1][: n_rows * whole_rows.type.byte_width])
-        file.write(coded.indices.to_numpy().astype(np.min_scalar_type(n_rows)))
-    return n_rows
+        for array in arrays:
+            file.write(array)

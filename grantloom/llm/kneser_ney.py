@@ -9,18 +9,17 @@ way, each to the shard of its own n-gram, and not even the commonest word or con
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.llm.batches import lowered_words, offsets_of, text_udf
+from grantloom.llm.batches import text_udf
 from grantloom.llm.hash_arrays import Entries, HashArrays, count_into_arrays
+from grantloom.llm.hashed_tokens import HashedTokens
 from grantloom.storage import files
 from grantloom.storage.scratch import scratch_folder
 
@@ -29,9 +28,6 @@ from grantloom.storage.scratch import scratch_folder
 OCCURRENCES, PREDECESSORS, TOTAL, ONCE, TWICE, MORE = range(6)
 # The customary discounts for a corpus that is too small or too repetitive to estimate them from.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-# The begin and end marks hold a space, which no word does.
-BEGIN, END = b" begin", b" end"
-MIXER = np.uint64(0x9E3779B97F4A7C15)
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
 
@@ -101,48 +97,22 @@ def estimate_discounts(frequencies: list[int]) -> list[float]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-class _Tokens:
-    """The hashed tokens of several texts in a row, each text after one begin mark."""
-
-    def __init__(self, texts: pa.StringArray):
-        hashed = [
-            np.fromiter(map(xxhash.xxh3_64_intdigest, [BEGIN, *words, END]), np.uint64, len(words) + 2)
-            for words in lowered_words(texts)
-        ]
-        self.hashes = np.concatenate([np.empty(0, np.uint64), *hashed])
-        self.begins = offsets_of([len(text) for text in hashed])[:-1]
-        self.is_token = np.ones(len(self.hashes), bool)
-        self.is_token[self.begins] = False
-
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For each size up to ``order``, the key of the n-gram that ends at each place."""
-        keys = self.hashes
-        yield keys
-        for _ in range(order - 1):
-            contexts = np.roll(keys, 1)
-            contexts[self.begins] = keys[self.begins]
-            contexts *= MIXER
-            keys = (contexts ^ (contexts >> np.uint64(32))) + self.hashes
-            yield keys
-
-
 def _occurrences(texts: pa.StringArray, size: int) -> Entries:
-    tokens = _Tokens(texts)
+    tokens = HashedTokens(texts)
     *_, keys = tokens.ngrams(size)
-    return keys[tokens.is_token], np.ones((tokens.is_token.sum(), 1), np.float32)
+    return keys[tokens.is_token], [np.ones(tokens.is_token.sum(), np.float32)]
 
 
 def _shares(texts: pa.StringArray, size: int, longer: HashArrays) -> Entries:
     """What each longer n-gram adds to its suffix, which ends at the same place, and to its context, one before."""
-    tokens = _Tokens(texts)
+    tokens = HashedTokens(texts)
     *_, keys, longer_keys = tokens.ngrams(size + 1)
-    counts = longer.lookup(longer_keys)
-    adjusted, share = _adjusted(counts), tokens.is_token / np.maximum(1, counts[:, OCCURRENCES])
-    amounts = np.zeros((MORE + 1, len(keys)), np.float32)
-    amounts[OCCURRENCES], amounts[PREDECESSORS] = tokens.is_token, share
-    for column, weight in ((TOTAL, adjusted), (ONCE, adjusted == 1), (TWICE, adjusted == 2), (MORE, adjusted > 2)):
-        amounts[column, :-1] = (weight * share)[1:]
-    return keys, amounts.T
+    counts, ending = longer.lookup(longer_keys)
+    adjusted, seen, following = _adjusted(counts), counts[:, OCCURRENCES], np.roll(ending, -1)
+    share = (seen > 0) / np.maximum(1, seen)
+    as_context = (weight * share for weight in (adjusted, adjusted == 1, adjusted == 2, adjusted > 2))
+    as_suffix = [tokens.is_token, share.astype(np.float32).take(ending)]
+    return keys, [*as_suffix, *(amount.astype(np.float32).take(following) for amount in as_context)]
 
 
 def _adjusted(counts: np.ndarray) -> np.ndarray:
@@ -150,10 +120,10 @@ def _adjusted(counts: np.ndarray) -> np.ndarray:
     return counts[:, PREDECESSORS if counts.shape[1] > PREDECESSORS else OCCURRENCES]
 
 
-def _summary(counts: np.ndarray) -> list[int]:
+def _summary(counts: np.ndarray, ngrams: np.ndarray) -> list[int]:
     adjusted = _adjusted(counts)
     parts = [counts[:, OCCURRENCES], adjusted, adjusted > 0, *(adjusted == count for count in (1, 2, 3, 4))]
-    return [int(part.sum()) for part in parts]
+    return [int(part @ ngrams) for part in parts]
 
 
 def _score_names() -> list[str]:
@@ -161,21 +131,26 @@ def _score_names() -> list[str]:
 
 
 def _scores(model: NgramModel, texts: pa.StringArray) -> pa.StructArray:
-    tokens, order = _Tokens(texts), len(model.levels)
-    probability = np.full(len(tokens.hashes), 1 / (model.vocabulary_size + 1))
-    counts, seen = np.array([model.root], float), None
-    for level, discounts, keys in zip(model.levels, model.discounts, tokens.ngrams(order), strict=True):
-        total, set_aside = np.roll(counts[:, TOTAL], 1), np.roll(counts[:, ONCE:] @ discounts, 1)
-        counts = level.lookup(keys)
-        adjusted = _adjusted(counts)
+    tokens = HashedTokens(texts)
+    found = [level.lookup(keys) for level, keys in zip(model.levels, tokens.ngrams(len(model.levels)), strict=True)]
+    probability = np.full(len(tokens.is_token), 1 / (model.vocabulary_size + 1))
+    contexts, preceding = np.array([model.root], float), 0
+    for (counts, ending), discounts in zip(found, model.discounts, strict=True):
+        adjusted, total = _adjusted(counts), np.maximum(1, contexts[:, TOTAL])
         discounted = adjusted - np.array([0, *discounts])[np.minimum(adjusted, 3).astype(np.intp)]
-        np.divide(discounted + set_aside * probability, total, out=probability, where=total > 0)
-        seen = counts[:, OCCURRENCES].copy() if seen is None else seen
+        # An unseen context has no followers, and passes the lower order's probability on whole.
+        probability *= np.where(contexts[:, TOTAL] > 0, contexts[:, ONCE:] @ discounts, 1).take(preceding)
+        probability += discounted.take(ending)
+        probability /= total.take(preceding)
+        contexts, preceding = counts, np.roll(ending, 1)
 
     def by_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(tokens.is_token, values, 0), tokens.begins)
+        values[tokens.begins] = 0
+        return np.add.reduceat(values, tokens.begins)
 
+    unigrams, words = found[0]
+    seen = unigrams[:, OCCURRENCES]
     n_tokens, score = by_text(tokens.is_token), by_text(np.log10(probability))
-    base_score = by_text(np.log10((seen + 1) / (model.train_tokens + model.vocabulary_size + 1)))
-    columns = [n_tokens, by_text(seen > 0), base_score, score, 10 ** (-score / n_tokens)]
+    base_score = by_text(np.log10((seen + 1) / (model.train_tokens + model.vocabulary_size + 1)).take(words))
+    columns = [n_tokens, by_text((seen > 0).take(words)), base_score, score, 10 ** (-score / n_tokens)]
     return pa.StructArray.from_arrays(columns, _score_names())
