@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.llm.tables import with_suspects
 from grantloom.operators.frames import first_case, with_computed_once
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import running_max, with_running
@@ -38,7 +39,8 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     records, those of other types and profiles, and other columns are ignored.
     """
     sections = _sections(records)
-    heads = materialize(_heads(sections).where("is_revisit OR is_full").dropDuplicates(["key"]))
+    parsed = _heads(sections).where("is_revisit OR is_full")
+    heads = materialize(parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies")))
     revisits = heads.where("is_revisit").join(_latest_earlier(heads), "key")
     responses = heads.where("is_full").select(F.col("key").alias("response_key"), F.struct("*").alias("response"))
     judged = lookup_join(revisits, responses, "response_key", "left").withColumn("outcome", _outcome())
@@ -54,8 +56,7 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
         F.when(is_filled, _merged_headers(F.col("response.headers"), F.col("headers"), updatable)).alias("headers"),
         F.when(is_filled, F.col("response_key")).otherwise(F.col("key")).alias("key"),
     )
-    payloads = sections.where(_field("WARC-Type") == "response").select("key", "payload").dropDuplicates(["key"])
-    return lookup_join(merged, payloads, "key", "left").drop("key")
+    return lookup_join(merged, _payloads(sections, heads.where("is_full AND copies > 1")), "key", "left").drop("key")
 
 
 def canonical_url(url: Column) -> Column:
@@ -95,6 +96,15 @@ def _sections(records: DataFrame) -> DataFrame:
     )
 
 
+def _payloads(sections: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each response's payload once. Only those of records that may be ``repeated`` are shuffled to make sure of it."""
+    payloads = sections.where(_field("WARC-Type") == "response").select("key", "payload")
+    if repeated.isEmpty():
+        return payloads
+    marked = with_suspects(payloads, "xxhash64(key)", repeated.select(F.xxhash64("key")))
+    return marked.where("NOT is_suspect").union(marked.where("is_suspect").dropDuplicates(["key"])).drop("is_suspect")
+
+
 def _field(name: str, head: str = "warc_head") -> Column:
     """The value of a named field in a block of header lines; null if it is missing or empty."""
     return F.get(F.regexp_extract_all(head, F.lit(rf"(?i)\n{name}:[ \t]*+([^\r\n]*[^\s])")), 0)
