@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from grantloom.llm.batches import offsets_of
@@ -25,13 +26,18 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each text, given as a list of words, the IDs of its words in a row."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, texts.flatten()]).dictionary_encode()
-        words = coded.dictionary
-        unseen = (words[at : at + WORDS_PER_CALL] for at in range(known, len(words), WORDS_PER_CALL))
-        added = [pa.array(self._encode_words(part.to_numpy(zero_copy_only=False).tolist()), IDS) for part in unseen]
-        ids = pa.concat_arrays([self._ids, *added])
-        by_word = ids.take(coded.indices[known:])
+        coded = texts.flatten().dictionary_encode()
+        # The cache is matched against the batch's few distinct words, so that no hash table of its size is built.
+        in_batch = pc.index_in(self._words, value_set=coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        unseen = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unseen))
+
+        parts = (unseen[at : at + WORDS_PER_CALL] for at in range(0, len(unseen), WORDS_PER_CALL))
+        added = [pa.array(self._encode_words(part.to_numpy(zero_copy_only=False).tolist()), IDS) for part in parts]
+        words, ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *added])
+        by_word = ids.take(entries).take(coded.indices)
 
         while words.nbytes + ids.nbytes > self._max_bytes:
             words, ids = words[: len(words) // 2], ids[: len(ids) // 2]
