@@ -4,76 +4,107 @@
 of each size share a bin. The work depends on the number of sizes only, never on the number of items.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-EPSILON = 1e-9
-COLUMNS_PER_PRICING = 64
-# Tiny unequal additions to the demands keep the simplex method from stalling on ties.
-PERTURBATION = 1e-6
+COLUMNS_PER_PRICING = 256
+# Every round's solution is a valid plan, so stopping after this many can cost only padding.
+MAX_PRICINGS = 20
+MAX_NEWTON_STEPS, DUALITY_GAP = 60, 1e-7
 
+Plan = list[tuple[np.ndarray, int]]
 
-def cutting_plan(demand: np.ndarray, tolerance: float = 5e-4) -> list[tuple[np.ndarray, int]]:
+
+def cutting_plan(demand: np.ndarray, tolerance: float = 1e-4) -> Plan:
     """Patterns, each with a whole number of bins, that meet the demand exactly.
 
     The linear program's solution is rounded down, then up where the items for that are left, largest fraction first.
     What remains then, less than a bin per pattern, is packed largest first.
     """
+    if not demand.any():
+        return []
     patterns, bins = relaxed_plan(demand, tolerance)
-    left, plan = demand.astype(np.int64), []
-
-    def use(pattern: np.ndarray, most: int) -> None:
-        present = pattern > 0
-        if count := min(most, int((left[present] // pattern[present]).min())):
-            left[:] -= count * pattern
-            plan.append((pattern, count))
-
-    for pattern, count in zip(patterns, bins, strict=True):
-        use(pattern, int(count))
-    for at in np.argsort(-(bins % 1), kind="stable"):
-        use(patterns[at], 1)
-    while left.any():
-        use(_largest_first(left), int(left.max()))
-    return plan
+    if (margin := 10 * DUALITY_GAP * bins.sum()) > 1:
+        # With this many bins the solution's last digits are unsure, so the items behind them are planned again.
+        sure = np.maximum(0, bins - margin).astype(np.int64)
+        rest = cutting_plan(np.maximum(0, demand - sure @ patterns), tolerance)
+        return _whole_plan(demand, [*zip(patterns, sure.tolist(), strict=True), *rest])
+    rounded_up = [(patterns[at], 1) for at in np.argsort(-(bins % 1), kind="stable") if bins[at] % 1 >= 0.5]
+    return _whole_plan(demand, [*zip(patterns, bins.astype(np.int64).tolist(), strict=True), *rounded_up])
 
 
 def relaxed_plan(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and fractional numbers of bins that are provably within ``tolerance`` of the fewest.
+    """Patterns and fractional numbers of bins within the share ``tolerance``, and a tenth of a bin, of the fewest.
 
-    This is the revised simplex method with one row per size in demand. It starts from bins of a single size, and a
-    knapsack over the dual prices supplies the columns that enter.
+    The linear program has one row per size in demand, and starts with the single-size and the largest-first patterns.
+    A knapsack over its dual prices then adds the patterns that would save bins, until a bound proves that few can be.
     """
     capacity, rows = len(demand), np.flatnonzero(demand)
-    patterns = np.zeros((len(rows), capacity), np.int64)
-    patterns[np.arange(len(rows)), rows] = capacity // (rows + 1)
-    inverse = np.diag(1 / (capacity // (rows + 1)))
-    wanted = demand[rows] + PERTURBATION * np.random.default_rng(0).uniform(1, 2, len(rows))
-    bins, fewest = inverse @ wanted, wanted @ (rows + 1) / capacity
-    while bins.sum() > fewest * (1 + tolerance):
-        prices = np.zeros(capacity)
-        prices[rows] = duals = inverse.sum(axis=0)
-        offered = np.array(list(best_patterns(prices, COLUMNS_PER_PRICING)))
-        columns = offered[:, rows].astype(float)
-        if (best_value := (columns @ duals).max()) <= 1 + EPSILON:
+    single_size = np.diag(capacity // np.arange(1, capacity + 1))[rows]
+    offered = np.array([*single_size, *(pattern for pattern, _ in _whole_plan(demand, []))])
+    patterns, fewest, prices = offered[:0], demand[rows] @ (rows + 1.0) / capacity, np.zeros(capacity)
+    for _ in range(MAX_PRICINGS):
+        patterns = np.concatenate([patterns, offered])
+        bins, prices[rows] = _fewest_bins(patterns[:, rows].T.astype(float), demand[rows])
+        candidates = np.array(list({p.tobytes(): p for p in best_patterns(prices, COLUMNS_PER_PRICING)}.values()))
+        offered = candidates[candidates @ prices > 1 + DUALITY_GAP]
+        # No plan needs fewer bins than the demand is worth, in units of the most valuable pattern (Farley, 1990).
+        fewest = max(fewest, demand @ prices / (candidates[0] @ prices))
+        if bins.sum() <= fewest * (1 + tolerance) + 0.1 or not len(offered):
             break
-        fewest = max(fewest, bins.sum() / best_value)
-        while (values := columns @ duals).max() > 1 + max(EPSILON, (best_value - 1) / 4):
-            entering = values.argmax()
-            used = np.flatnonzero(columns[entering])
-            direction = inverse[:, used] @ columns[entering, used]
-            limiting = np.flatnonzero(direction > 1e-7)
-            leaving = limiting[(bins[limiting] / direction[limiting]).argmin()]
-            amount, pivot_row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[changed] -= direction[changed, None] * pivot_row
-            bins = np.maximum(0, bins - amount * direction)
-            inverse[leaving], bins[leaving], patterns[leaving] = pivot_row, amount, offered[entering]
-            duals = duals - (values[entering] - 1) * pivot_row
     return patterns, bins
 
 
-def best_patterns(prices: np.ndarray, count: int) -> Iterator[np.ndarray]:
+def _fewest_bins(columns: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least sum of bins with ``columns @ bins == demand``, and the dual prices, by a primal-dual interior method.
+
+    These programs are highly degenerate, which stalls the simplex method. Central prices also make better columns.
+    """
+    wanted = demand / demand.mean()
+    bins, prices, slack = np.ones(columns.shape[1]), np.zeros(len(demand)), np.ones(columns.shape[1])
+    # A column has few sizes, so the normal matrix is summed over the pairs of sizes within each.
+    first, owner = np.nonzero(columns)
+    entry, second = np.nonzero((columns.T != 0)[owner])
+    first, owner = first[entry], owner[entry]
+    cells, products = first * len(demand) + second, columns[first, owner] * columns[second, owner]
+
+    def stride(values: np.ndarray, step: np.ndarray) -> float:
+        return 1 / max(1.0, (-step / values).max() / 0.95)
+
+    for _ in range(MAX_NEWTON_STEPS):
+        unmet, gap = wanted - columns @ bins, bins @ slack
+        if max(gap, np.abs(unmet).sum()) < DUALITY_GAP * bins.sum():
+            break
+        weights, centring = bins / slack, 0.15 * gap / len(bins) / slack - bins
+        normal = np.bincount(cells, products * weights[owner]).reshape(len(demand), -1)
+        normal[np.diag_indices_from(normal)] *= 1 + 1e-13
+        price_step = np.linalg.solve(normal, unmet - columns @ centring)
+        slack_step = -price_step @ columns
+        bin_step = centring - weights * slack_step
+        primal, dual = stride(bins, bin_step), stride(slack, slack_step)
+        bins, prices, slack = bins + primal * bin_step, prices + dual * price_step, slack + dual * slack_step
+    return bins * demand.mean(), prices
+
+
+def _whole_plan(demand: np.ndarray, wishes: Iterable[tuple[np.ndarray, int]]) -> Plan:
+    """Use each pattern as often as is wished and possible, and pack the rest largest first."""
+    left, plan = demand.astype(np.int64), []
+
+    def use(pattern: np.ndarray, most: int) -> None:
+        present = pattern > 0
+        if times := min(most, int((left[present] // pattern[present]).min())):
+            left[:] -= times * pattern
+            plan.append((pattern, times))
+
+    for pattern, wished in wishes:
+        use(pattern, wished)
+    while left.any():
+        use(_largest_first(left), int(left.max()))
+    return plan
+
+
+def best_patterns(prices: np.ndarray, how_many: int) -> Iterator[np.ndarray]:
     """The most valuable pattern, by the unbounded knapsack recurrence, then the best ones that hold other sizes."""
     capacity = len(prices)
     worth = np.maximum(prices, 0)
@@ -85,7 +116,7 @@ def best_patterns(prices: np.ndarray, count: int) -> Iterator[np.ndarray]:
         last_size.append(room - rest)
     with_size = worth + value[capacity - 1 :: -1]
     priced = np.flatnonzero(worth)
-    for first in priced[np.argsort(-with_size[priced], kind="stable")[:count]]:
+    for first in priced[np.argsort(-with_size[priced], kind="stable")[:how_many]]:
         pattern, room, size = np.zeros(capacity, np.int64), capacity, first + 1
         while size:
             pattern[size - 1] += worth[size - 1] > 0

@@ -1,5 +1,6 @@
 """Packing: every token lies in exactly one place, and little room is wasted."""
 
+import time
 import zlib
 from collections import defaultdict
 from itertools import accumulate, product
@@ -91,6 +92,14 @@ def test_column_generation_beats_largest_first():
     assert sum(bins for _, bins in cutting_plan(demand)) <= 9 * 10**10 + 1
 
 
+@pytest.mark.parametrize("items", [2_000, 1_000_000])
+def test_evenly_spread_sizes_are_planned_quickly(items):
+    demand = np.bincount(np.random.default_rng(0).integers(512, size=items), minlength=512)
+    started = time.monotonic()
+    assert sum(bins for _, bins in cutting_plan(demand)) < 1.02 * demand @ np.arange(1, 513) / 512
+    assert time.monotonic() - started < 30
+
+
 def test_the_linear_program_is_solved_where_bins_cannot_be_filled():
     demand = np.zeros(10, np.int64)
     demand[[6, 3]] = 10, 7
