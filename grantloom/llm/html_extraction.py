@@ -1,12 +1,13 @@
 """The main text of web pages, found by scoring the element tree.
 
-Page furniture, known by its tag, role or names, is set aside. Each remaining paragraph earns points for its length
-and its commas, and passes them up to its ancestors, fewer at each level. A container's points are discounted by the
-share of its text that lies in links. The best container is kept, with those siblings that continue it.
+Page furniture, known by its tag, role, names or shape, is set aside. Each remaining paragraph earns points for its
+length and its commas, and passes them up to its ancestors, fewer at each level. A container's points are discounted by
+the share of its text that lies in links. The best container is kept, with those siblings that continue it.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,12 +33,16 @@ CONTENT_WORDS = set("article body content entry main post story text".split())
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*")
 # Blocks that are a paragraph themselves, and containers that are only ever a part of an article.
 PARAGRAPH_TAGS = HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
-INNER_TAGS = PARAGRAPH_TAGS | set("blockquote details dl figure hgroup ol table tbody thead tr ul".split())
+INNER_TAGS = PARAGRAPH_TAGS | set("blockquote details dl figure hgroup ol ul".split())
+TABLE_TAGS = set("table tbody td tfoot th thead tr".split())
+SENTENCE_ENDS = tuple(".!?。")
+THREAD_TITLE = re.compile(r"(\d+ )?(reader |user )?(comments|responses|replies)( \(\d+\))?:?", re.IGNORECASE)
 
 # The share of a paragraph's points that its container gets, then that container's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CHARS_PER_POINT, SHORT_PARAGRAPH, LONG_PARAGRAPH = 100, 25, 80
-CONTENT_BONUS = 25
+# A container that is marked as content, or has the headline, gets its own paragraphs' points this many times.
+CONTENT_WEIGHT = 3
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MENU_LINK_DENSITY = 0.7
 
@@ -66,74 +71,89 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space folded, joined by blank lines."""
     page = parse_page(html)
-    paragraphs = _paragraphs(page, _furniture(page.elements))
+    paragraphs = _without_threads(page.elements, _paragraphs(page, _furniture(page.elements)))
     if not paragraphs:
         return ""
-    tree = _ScoredTree(page.elements, paragraphs)
-    best = tree.best_container()
-    kept = {best, *(other for other in page.elements if other.parent is best.parent and tree.continues(other, best))}
-    for element in page.elements:
-        if element.parent in kept and not tree.is_menu(element):
-            kept.add(element)
+    kept = _ScoredTree(page.elements, paragraphs).article_elements()
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
 
 
 class _ScoredTree:
-    """Each element's characters, characters in links, links, and points."""
+    """Each element's characters, characters in links, links, and score."""
 
     def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
-        self.chars, self.link_chars, points = Counter(), Counter(), Counter()
-        self.links = Counter(element for element in elements if element.tag == "a")
-        self.ends_sentence = {paragraph.element for paragraph in paragraphs if paragraph.text[-1] in ".!?。"}
+        self._elements, self._chars, self._link_chars = elements, Counter(), Counter()
+        self._links = Counter(element for element in elements if element.tag == "a")
+        self._sentences = {element for element, text, _ in paragraphs if text.endswith(SENTENCE_ENDS)}
+        self._headlined = {element.parent.block for element, *_ in paragraphs if element.tag == "h1"}
+        own_points, points = Counter(), Counter()
         for element, text, link_chars in paragraphs:
-            self.chars[element] += len(text)
-            self.link_chars[element] += link_chars
-            commas = sum(map(text.count, ",،、，"))
-            earned = len(text) / CHARS_PER_POINT + (1 + commas) * (len(text) >= SHORT_PARAGRAPH)
-            ancestor = element.parent.block if element.tag in PARAGRAPH_TAGS else element
-            for share in ANCESTOR_SHARES:
+            self._chars[element] += len(text)
+            self._link_chars[element] += link_chars
+            clauses = (1 + sum(map(text.count, ",،、，"))) * (len(text) >= SHORT_PARAGRAPH)
+            container = element.parent.block if element.tag in PARAGRAPH_TAGS else element
+            own_points[container] += len(text) / CHARS_PER_POINT + clauses
+        for container, earned in own_points.items():
+            if container in self._headlined or _is_content(container):
+                points[container] += (CONTENT_WEIGHT - 1) * earned
+            for ancestor, share in zip(_blocks_upwards(container), ANCESTOR_SHARES, strict=False):
                 points[ancestor] += share * earned
-                if ancestor.parent is None:
-                    break
-                ancestor = ancestor.parent.block
-        for totals in (self.chars, self.link_chars, self.links):
+        for totals in (self._chars, self._link_chars, self._links):
             for element in elements[:0:-1]:
                 if element in totals:
                     totals[element.parent] += totals[element]
-        self.scores = {
-            element: (earned + min(CONTENT_BONUS, 2 * earned) * _is_content(element)) * (1 - self.link_density(element))
-            for element, earned in points.items()
-        }
+        self._scores = {element: earned * (1 - self._link_density(element)) for element, earned in points.items()}
+
+    def article_elements(self) -> set[Element]:
+        """The best container, the siblings that continue it, and all inside these but unmarked lists of links."""
+        best = outermost = self._best_container()
+        while outermost.parent is not None and self._chars[outermost.parent] == self._chars[best]:
+            outermost = outermost.parent
+        kept = {outermost}
+        for element in self._elements:
+            is_sibling = element.parent is outermost.parent and self._continues(element, outermost, best)
+            if is_sibling or (element.parent in kept and not self._is_menu(element)):
+                kept.add(element)
+        return kept
+
+    def _link_density(self, element: Element) -> float:
+        return min(1.0, self._link_chars[element] / max(1, self._chars[element]))
+
+    def _is_menu(self, element: Element) -> bool:
+        is_container = element.block is element and element.tag not in PARAGRAPH_TAGS
+        return is_container and self._links[element] > 1 and self._link_density(element) > MENU_LINK_DENSITY
 
-    def link_density(self, element: Element) -> float:
-        return min(1.0, self.link_chars[element] / max(1, self.chars[element]))
+    def _best_container(self) -> Element:
+        """The highest scorer or, if that is only a list, a quotation or a section, what it is a part of."""
+        upwards = list(_blocks_upwards(max(self._scores, key=self._scores.get)))
+        articles = [element for element in upwards if element.tag == "article"]
+        return [*articles, *(element for element in upwards if element.tag not in INNER_TAGS)][0]
 
-    def is_menu(self, element: Element) -> bool:
-        """Whether this is an unmarked list of links."""
-        is_container = element.block is element and element.tag not in PARAGRAPH_TAGS
-        return is_container and self.links[element] > 1 and self.link_density(element) > MENU_LINK_DENSITY
-
-    def best_container(self) -> Element:
-        """The highest scorer, or the article that it is a part of, with any wrappers that add no text."""
-        best = max(self.scores, key=self.scores.get)
-        around = best
-        while around is not None and around.tag != "article":
-            around = around.parent
-        best = around or best
-        while best.parent is not None and (best.tag in INNER_TAGS or self.chars[best.parent] == self.chars[best]):
-            best = best.parent
-        return best
-
-    def continues(self, sibling: Element, best: Element) -> bool:
-        """Whether a sibling is a heading, a paragraph of prose, another part of the same make, or scores well."""
-        if not self.chars[sibling] or self.link_density(sibling) > 1 - MENU_LINK_DENSITY:
+    def _continues(self, sibling: Element, beside: Element, best: Element) -> bool:
+        """Whether a sibling is of the same make, is loose prose, shares the headline, or scores well too."""
+        if not self._chars[sibling] or self._link_density(sibling) > 1 - MENU_LINK_DENSITY:
+            return False
+        if sibling.tag == "h1" or (_make(sibling) == _make(beside) and (beside.tag == "section" or _make(beside)[1])):
+            return True
+        if _is_landmark(best):
             return False
         if sibling.tag == "p":
-            return self.chars[sibling] >= LONG_PARAGRAPH or sibling in self.ends_sentence
-        make, same_make = ((element.tag, element.attributes.get("class")) for element in (best, sibling))
-        if sibling.tag in INNER_TAGS or (make == same_make and (best.tag == "section" or make[1])):
+            return self._chars[sibling] >= LONG_PARAGRAPH or sibling in self._sentences
+        if beside.parent in self._headlined and beside.parent.tag not in ("", "html", "body"):
             return True
-        return self.scores.get(sibling, 0) >= max(SIBLING_POINTS, SIBLING_SHARE * self.scores.get(best, 0))
+        needed = max(SIBLING_POINTS, SIBLING_SHARE * self._scores.get(best, 0))
+        return sibling.tag in INNER_TAGS or self._scores.get(sibling, 0) >= needed
+
+
+def _blocks_upwards(element: Element) -> Iterator[Element]:
+    yield element
+    while element.parent is not None:
+        element = element.parent.block
+        yield element
+
+
+def _make(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
 
 
 def _name_words(element: Element) -> set[str]:
@@ -201,3 +221,32 @@ def _paragraphs(page: Page, furniture: set[Element]) -> list[Paragraph]:
             link_chars = sum(len(text.strip()) for element, text in runs if element.in_link)
             paragraphs.append(Paragraph(runs[0][0].block, folded, link_chars))
     return paragraphs
+
+
+def _without_threads(elements: list[Element], paragraphs: list[Paragraph]) -> list[Paragraph]:
+    """Drop reader comments that no name gives away: containers with such a title, and runs of posts under bylines."""
+    firsts, counts = {}, Counter(paragraph.element for paragraph in paragraphs)
+    for number, paragraph in reversed(list(enumerate(paragraphs))):
+        firsts[paragraph.element] = number
+    alike, threads = defaultdict(list), set()
+    for element in elements[:0:-1]:
+        if element in firsts:
+            counts[element.parent] += counts[element]
+            firsts[element.parent] = min(firsts[element], firsts.get(element.parent, len(paragraphs)))
+            if element.tag not in TABLE_TAGS:
+                alike[element.parent, _make(element)].append(element)
+            if THREAD_TITLE.fullmatch(paragraphs[firsts[element]].text) and 1 < counts[element] < len(paragraphs):
+                threads.add(element)
+
+    def is_post(element: Element) -> bool:
+        opening = paragraphs[firsts[element]]
+        is_byline = len(opening.text) < LONG_PARAGRAPH and not opening.text.endswith(SENTENCE_ENDS)
+        return counts[element] > 1 and is_byline and opening.element.tag not in ("h1", "h2", "h3", "li", "dt")
+
+    for run in alike.values():
+        if len(run) > 1 and all(map(is_post, run)) and sum(counts[post] for post in run) < len(paragraphs) - 1:
+            threads.update(run)
+    for element in elements if threads else ():
+        if element.parent in threads:
+            threads.add(element)
+    return [paragraph for paragraph in paragraphs if paragraph.element not in threads]

@@ -18,6 +18,7 @@ FIRST = "The river rose overnight, and by morning the lower fields, the mill and
 SECOND = "Nobody was hurt, the council said, although several families spent the night in the school hall."
 STORY, BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n\n{SECOND}"
 CHATTER = "<p>Well, I, for one, think, as ever, that this, too, is wrong, and I will say so at great length.</p>" * 9
+POSTS = f"<div><span>ann, 3 May</span>{CHATTER}</div>" * 3
 LINKS = "".join(f'<li><a href="/{n}">Another story that you may, or may not, like</a>' for n in range(9))
 
 
@@ -44,6 +45,11 @@ def test_the_query_finds_each_sample_article(spark, corpus, corpus_duck):
         f'<form><div class="sidebar-layout"><main>{STORY}</main></div></form>',
         f'<div class="part"><p>{FIRST}</p></div><div class="cookieNotice">OK?</div><div class="part">{SECOND}</div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br> <br>{SECOND}<td>Log in</table>",
+        f"<table><tr><td>The Daily Example<tr><td>{STORY}<tr><td>All rights, such as they are, reserved.</table>",
+        f"<div><div>{STORY}</div><div>{POSTS}</div></div>",
+        f"<main>{STORY}<section><h2>2 Comments</h2>{CHATTER}</section></main>",
+        f"<p>We use cookies, as everyone does.</p><article>{STORY}</article><div><p>{SECOND}</p></div>",
+        f'<div id="content"><div>{STORY}</div><div><h3>About</h3><p>We are a small paper.</p></div></div>',
         f'<div hidden>{CHATTER}</div><div style="display: none">{CHATTER}</div><div role="dialog">x</div><div>{STORY}',
         f'<script>let a = "<p>{FIRST}</p>"</script><!-- {STORY} --><div title="a > b">{STORY}</div></span><style>p{{',
     ],
@@ -71,6 +77,11 @@ def test_siblings_that_continue_the_best_container_are_kept():
     assert main_text(page) == "\n\n".join(["Flood", *[BOTH] * 3, "More follows."])
 
 
+def test_all_unmarked_sections_under_the_headline_are_kept():
+    page = f"<div>Menu</div><div><h1>Flood</h1><div><h2>A</h2>{STORY * 3}</div><div><h2>B</h2><p>End</p></div></div>"
+    assert main_text(page) == "\n\n".join(["Flood", "A", *[BOTH] * 3, "B", "End"])
+
+
 @pytest.mark.parametrize(
     "piece", ["<div>x", "<b>", "<b></i>", "<a href=x>y", "<", "<!--", '<p a="', "<script ", "&#1", "1"]
 )
