@@ -1,7 +1,8 @@
 """Counts by 64-bit hash: summed by Spark, kept as sorted arrays in a shared folder, and memory-mapped by workers.
 
-A shard holds one range of hashes, so shards are equally large whatever the keys' frequencies. Its file has the sorted
-keys, then the distinct rows of counts, which are few, then for each key the number of its row.
+A shard holds one range of hashes, so shards are equally large whatever the keys' frequencies. Its file has one sorted
+64-bit entry per key, and then the distinct rows of counts, which are few. An entry's high bits are the key's place
+within the shard's range, and its low bits the number of its row. About one lookup in a billion finds a wrong key.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from grantloom.llm.batches import text_slices
+from grantloom.storage.files import qualified_uri
 
 # Keys, and columns of amounts for them. Amounts may be fractions as long as each key's add up to whole numbers.
 Entries = tuple[np.ndarray, Sequence[np.ndarray]]
@@ -24,13 +26,13 @@ COMBINED_ENTRIES = 1 << 24
 MAX_OPEN_SHARDS = 8_192
 # After this many interpolations, nearly every key is within these halving steps of its place.
 INTERPOLATIONS, LAST_STEPS = 3, (16, 8, 4, 2, 1)
-SHARD = "shard int, path string, n_keys bigint, n_rows bigint, summary array<bigint>"
+SHARD = "shard int, path string, n_keys bigint, summary array<bigint>"
 
 
 class HashArrays:
-    """Looks counts up. ``shards`` has each shard's path, number of keys and number of rows, or None if it is empty."""
+    """Looks counts up. ``shards`` has each shard's path and number of keys, or None if it is empty."""
 
-    def __init__(self, shards: list[tuple[str, int, int] | None], width: int):
+    def __init__(self, shards: list[tuple[str, int] | None], width: int):
         self.shards, self.width = shards, width
         self._mapped: dict[str, pa.Buffer] = {}
 
@@ -43,21 +45,22 @@ class HashArrays:
         numbers, tables, n_rows = np.zeros(len(distinct), np.int32), [np.zeros((1, self.width))], 1
         for shard, start, end in _shard_ranges(distinct, len(self.shards)):
             if self.shards[shard]:
-                stored, rows, row_numbers = self._open(*self.shards[shard])
-                at = _last_at_most(stored, distinct[start:end])
-                in_shard, is_used = row_numbers.take(at), np.zeros(len(rows), bool)
+                stored, rows = self._open(*self.shards[shard])
+                row_bits = _row_bits(len(rows))
+                wanted = distinct[start:end] * np.uint64(len(self.shards)) | row_bits
+                nearest = stored.take(_last_at_most(stored, wanted), mode="clip")
+                in_shard, is_used = (nearest & row_bits).view(np.intp), np.zeros(len(rows), bool)
                 is_used[in_shard] = True
                 renumbered = n_rows - 1 + np.cumsum(is_used)
-                numbers[start:end] = renumbered.take(in_shard) * (stored.take(at) == distinct[start:end])
+                numbers[start:end] = renumbered.take(in_shard) * (nearest | row_bits == wanted)
                 tables.append(rows[is_used])
                 n_rows += len(tables[-1])
         return np.concatenate(tables), numbers.take(places)
 
-    def _open(self, path: str, n_keys: int, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _open(self, path: str, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
         content = self._content(path)
-        keys = np.frombuffer(content, "<u8", n_keys)
-        rows = np.frombuffer(content, "<f8", n_rows * self.width, keys.nbytes).reshape(n_rows, self.width)
-        return keys, rows, np.frombuffer(content, np.min_scalar_type(n_rows), n_keys, keys.nbytes + rows.nbytes)
+        stored = np.frombuffer(content, "<u8", n_keys)
+        return stored, np.frombuffer(content, "<f8", offset=stored.nbytes).reshape(-1, self.width)
 
     def _content(self, path: str) -> pa.Buffer:
         """A file on a mounted file system is mapped. One in an object store cannot be, and is read for each use."""
@@ -87,6 +90,8 @@ def count_into_arrays(
     keys. Tasks sum their own entries first, and send each shard a sorted run. Every attempt of a task writes under
     a new name, and only the files of attempts that succeeded are listed.
     """
+    # Arrow knows the S3 file system by its plain name only.
+    folder = qualified_uri(texts.sparkSession, folder).replace("s3a://", "s3://")
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,9 +105,9 @@ def count_into_arrays(
         keys, sums = _summed(np.concatenate(keys), map(np.concatenate, zip(*amounts, strict=True)), np.float64)
         rows, row_numbers = _distinct_rows(sums)
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.bin"
-        _write(path, keys, rows, row_numbers.astype(np.min_scalar_type(len(rows))))
+        _write(path, keys * np.uint64(shards) & ~_row_bits(len(rows)) | row_numbers.astype(np.uint64), rows)
         summary = summarize(rows, np.bincount(row_numbers))
-        listed = pa.table([[shard], [path], [len(keys)], [len(rows)], [summary]], SHARD.split()[::2])
+        listed = pa.table([[shard], [path], [len(keys)], [summary]], SHARD.split()[::2])
         return listed.set_column(0, "shard", listed["shard"].cast(pa.int32()))
 
     runs = texts.mapInArrow(send_runs, "shard int, size int, run binary")
@@ -110,19 +115,24 @@ def count_into_arrays(
     written = {row.shard: row for row in listing.collect()}
     # The runs are about as large as the arrays, and would otherwise stay on disk until garbage is next collected.
     listing.cleanShuffleDependencies(blocking=True)
-    files = [written[shard][1:4] if shard in written else None for shard in range(shards)]
+    files = [written[shard][1:3] if shard in written else None for shard in range(shards)]
     summaries = [summarize(np.zeros((0, width)), np.zeros(0)), *(row.summary for row in written.values())]
     return HashArrays(files, width), np.sum(summaries, axis=0).tolist()
 
 
 def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]:
-    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    """A key times ``shards`` has its shard above the 64th bit, and its place within that shard's range below."""
+    lowest = np.uint64([-(-shard * 2**64 // shards) for shard in range(shards)])
     borders = [*np.searchsorted(sorted_keys, lowest).tolist(), len(sorted_keys)]
     return ((shard, start, end) for shard, (start, end) in enumerate(pairwise(borders)) if start < end)
 
 
+def _row_bits(n_rows: int) -> np.uint64:
+    return np.uint64(2 ** (n_rows - 1).bit_length() - 1)
+
+
 def _last_at_most(stored: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is, if anywhere. Hashes are evenly spread, so interpolation touches few pages."""
+    """The last place that is not above each wanted value. On even hashes, interpolation touches few pages."""
     keys_per_hash = (len(stored) - 1) / max(1.0, float(stored[-1] - stored[0]))
     at, goal = np.zeros(len(wanted), np.intp), wanted.astype(float)
     for _ in range(INTERPOLATIONS):

@@ -11,6 +11,7 @@ import pytest
 
 from grantloom.llm import queries
 from grantloom.llm.duckdb_sql import UNIGRAM_LIKELIHOODS
+from grantloom.llm.hash_arrays import count_into_arrays
 from grantloom.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_ngrams, load_ngrams, score_texts
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows
@@ -100,3 +101,16 @@ def test_a_model_of_no_rows_knows_only_the_unknown_word(spark):
     assert score_texts(documents(spark, []), model).collect() == []
     scored = score_texts(documents(spark, [(1, "two words")]), model)
     assert rows(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0, 0)]
+
+
+def test_counts_are_found_however_unevenly_the_keys_are_spread(spark, tmp_path):
+    keys = np.uint64([0, 2**64 - 1, *(n**3 << 20 for n in range(1, 20_000))])
+    amounts = np.arange(len(keys)) % 700
+
+    def entries(texts):
+        return np.tile(keys, len(texts)), [np.tile(amounts / 3, len(texts))]
+
+    texts = documents(spark, [(n, "") for n in range(3)]).select("text").repartition(3)
+    arrays, summary = count_into_arrays(texts, entries, lambda _, n: [int(n.sum())], 1, 7, str(tmp_path))
+    counts, numbers = arrays.lookup(np.concatenate([keys, keys[2:] + np.uint64(1 << 19)]))
+    assert counts[numbers, 0].tolist() == [*amounts, *[0] * (len(keys) - 2)] and summary == [len(keys)]
