@@ -26,7 +26,7 @@ from grantloom.storage.scratch import materialize
 
 BITS = 64
 HASH_SEED = 42
-LINKS_AT_ONCE = 200_000
+VOTES_AT_ONCE, LINKS_AT_ONCE = 50_000, 200_000
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block: int = 1_000) -> DataFrame:
@@ -68,7 +68,10 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     def fingerprint(words: list[bytes]) -> bytes:
         shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words)))), strict=False))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        votes = np.zeros(BITS, np.int64)
+        for at in range(0, len(hashes), VOTES_AT_ONCE):
+            bits = np.unpackbits(hashes[at : at + VOTES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).tobytes()
 
     def fingerprints(texts: pa.StringArray) -> pa.Array:
