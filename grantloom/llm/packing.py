@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from grantloom.llm.batches import offsets_of, places_within, text_slices
 from grantloom.llm.cutting_stock import cutting_plan
-from grantloom.llm.word_cache import IDS, WordCache, once_per_worker
+from grantloom.llm.word_cache import IDS, WordCache, encode_distinct, once_per_worker
 from grantloom.operators.frames import constant_table
 from grantloom.operators.ordered import running_sum, with_running
 from grantloom.storage.scratch import materialize
@@ -106,7 +106,11 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) ->
 
 
 class TextTokenizer:
-    """A tokenizer file of the tokenizers library. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer file of the tokenizers library.
+
+    If a trial shows that it drops white space, ignores case and parts words from their punctuation, each distinct bare
+    word is encoded only once. Otherwise the library sees every text whole.
+    """
 
     def __init__(self, definition: bytes):
         # A task has one core.
@@ -114,20 +118,32 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's a\n\nb,\t12 \x0b\x0c\r(c)  "
-        whole, *by_word = self._encode_each([probe, *probe.split()])
-        self._cache = WordCache(self._encode_each) if whole == [n for ids in by_word for n in ids] else None
+        self._cache = WordCache(self._encode_each)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trial = [" It's a\n\nBig,\t12 \x0b\x0c\r(c)  Word. ", *(f"{token} {token.swapcase()}." for token in added)]
+        self._is_wordwise = self._encode_by_word(pa.array(trial)).to_pylist() == self._encode_each(trial)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token IDs of each text, with no special tokens added."""
-        if self._cache:
-            return self._cache.encode(pc.ascii_split_whitespace(texts))
+        if self._is_wordwise:
+            return self._encode_by_word(texts)
         return pa.array((self._encode_each([text])[0] for text in texts.to_pylist()), IDS)
 
+    def _encode_by_word(self, texts: pa.StringArray) -> pa.ListArray:
+        return encode_distinct(pc.ascii_split_whitespace(texts), lambda words: self._cache.encode(_bare_words(words)))
+
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _bare_words(words: pa.StringArray) -> pa.ListArray:
+    """Turn a word of letters only, such as ``Word,``, into ``word`` and its full stop or comma. Others stay whole."""
+    stems = pc.ascii_rtrim(words, ".,")
+    marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.split_pattern(pc.if_else(pc.and_(pc.utf8_is_alpha(stems), pc.less(marks, 2)), parted, words), " ")
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     sizes = encoded.value_lengths().to_numpy().astype(np.int64)
     tokens = np.insert(encoded.flatten().to_numpy().view(ID_TYPE), np.cumsum(sizes), end_id)

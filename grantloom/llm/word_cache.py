@@ -26,24 +26,31 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each text, given as a list of words, the IDs of its words in a row."""
-        coded = texts.flatten().dictionary_encode()
+        return encode_distinct(texts, self._ids_of)
+
+    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
         # The cache is matched against the batch's few distinct words, so that no hash table of its size is built.
-        in_batch = pc.index_in(self._words, value_set=coded.dictionary)
-        entries = np.full(len(coded.dictionary), -1)
+        in_batch = pc.index_in(self._words, value_set=distinct)
+        entries = np.full(len(distinct), -1)
         entries[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
-        unseen = coded.dictionary.filter(entries < 0)
+        unseen = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(unseen))
 
         parts = (unseen[at : at + WORDS_PER_CALL] for at in range(0, len(unseen), WORDS_PER_CALL))
         added = [pa.array(self._encode_words(part.to_numpy(zero_copy_only=False).tolist()), IDS) for part in parts]
-        words, ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *added])
-        by_word = ids.take(entries).take(coded.indices)
-
-        while words.nbytes + ids.nbytes > self._max_bytes:
-            words, ids = words[: len(words) // 2], ids[: len(ids) // 2]
-        self._words, self._ids = words, ids
-        borders = by_word.offsets.to_numpy()[offsets_of(texts.value_lengths().to_numpy())]
-        return pa.ListArray.from_arrays(borders.astype(np.int32), by_word.values)
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *added])
+        found = self._ids.take(entries)
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        return found
+
+
+def encode_distinct(texts: pa.ListArray, ids_of: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """For each list of words, the IDs of its words in a row. ``ids_of`` is asked once, for the distinct words."""
+    coded = texts.flatten().dictionary_encode()
+    by_word = ids_of(coded.dictionary).take(coded.indices)
+    borders = by_word.offsets.to_numpy()[offsets_of(texts.value_lengths().to_numpy())]
+    return pa.ListArray.from_arrays(borders.astype(np.int32), by_word.values)
 
 
 def once_per_worker[Loaded](spark: SparkSession, path: str, load: Callable[[bytes], Loaded]) -> Callable[[], Loaded]:

@@ -4,8 +4,10 @@ import time
 import zlib
 from collections import defaultdict
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from grantloom.llm import queries
 from grantloom.llm.cutting_stock import best_patterns, cutting_plan, relaxed_plan
-from grantloom.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces
+from grantloom.llm.packing import TextTokenizer, assemble_sequences, cut_documents, pack_documents, place_pieces
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, rows
 
@@ -64,6 +66,20 @@ def test_odd_texts_come_back_from_the_padded_sequences(spark, like_a_cluster, to
     assert joined == {doc_id: ids.tolist() for doc_id, ids in token_ids(tokenizer, texts).items()}
 
 
+def test_encoding_by_word_equals_the_library_on_whole_texts(tokenizer):
+    by_word, library = TextTokenizer(Path(tokenizer).read_bytes()), Tokenizer.from_file(tokenizer)
+    pieces = [*"  \n\x1c\xa0..,,'sSJIaéÉßΣ1\u030c\u0307\u1100\u1161", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from(pieces)).map("".join) | st.text(), max_size=9))
+    def agree(texts):
+        expected = [encoded.ids for encoded in library.encode_batch(texts, add_special_tokens=False)]
+        assert by_word.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+    assert by_word._is_wordwise
+    agree()
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path, texts = queries.tokenizer_file("byte_bpe_50k.json"), dict(enumerate(ODD_TEXTS[:-1]))
     pieces = cut_documents(documents(spark, texts.items()), path, 2)
