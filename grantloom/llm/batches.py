@@ -6,10 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python smaller batches, unless it has a limit of its own.
+
+    Spark's default suits short rows. Long texts fill it, and a task holds each batch several times outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -20,6 +30,8 @@ def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts in slices of about ``limit`` bytes, with null as empty."""
+    # With one allocator for Arrow and numpy, each reuses what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     texts = texts.fill_null("") if texts.null_count else texts
     for start, end in row_ranges(pc.binary_length(texts).to_numpy(), limit):
         yield texts[start:end].cast(pa.string())
@@ -31,6 +43,7 @@ def text_udf(work: Callable[[pa.Array], pa.Array], result_type: str) -> Callable
     def on_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(part) for part in text_slices(texts)])
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(on_slices, result_type)
 
 

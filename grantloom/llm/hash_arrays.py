@@ -14,13 +14,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from grantloom.llm.batches import text_slices
+from grantloom.llm.batches import BATCH_BYTES, limit_batch_bytes, text_slices
 from grantloom.storage.files import qualified_uri
 
 # Keys, and columns of amounts for them. Amounts may be fractions as long as each key's add up to whole numbers.
 Entries = tuple[np.ndarray, Sequence[np.ndarray]]
 
-COMBINED_BYTES = 8 << 20
 # Sums of this many ones are exact in the single precision in which amounts are shuffled.
 COMBINED_ENTRIES = 1 << 24
 MAX_OPEN_SHARDS = 8_192
@@ -95,7 +94,7 @@ def count_into_arrays(
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(0), COMBINED_BYTES):
+            for part in text_slices(batch.column(0), BATCH_BYTES):
                 yield from _runs(*entries(part), shards)
 
     def write_shard(runs: pa.Table) -> pa.Table:
@@ -110,6 +109,7 @@ def count_into_arrays(
         listed = pa.table([[shard], [path], [len(keys)], [summary]], SHARD.split()[::2])
         return listed.set_column(0, "shard", listed["shard"].cast(pa.int32()))
 
+    limit_batch_bytes(texts.sparkSession)
     runs = texts.mapInArrow(send_runs, "shard int, size int, run binary")
     listing = runs.groupBy("shard").applyInArrow(write_shard, SHARD).rdd
     written = {row.shard: row for row in listing.collect()}

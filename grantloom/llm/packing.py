@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from grantloom.llm.batches import offsets_of, places_within, text_slices
+from grantloom.llm.batches import limit_batch_bytes, offsets_of, places_within, text_slices
 from grantloom.llm.cutting_stock import cutting_plan
 from grantloom.llm.word_cache import IDS, WordCache, encode_distinct, once_per_worker
 from grantloom.operators.frames import constant_table
@@ -53,6 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                 yield _pieces(batch["doc_id"][done : done + len(texts)], tokenizer().encode(texts), end_id, capacity)
                 done += len(texts)
 
+    limit_batch_bytes(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE)
 
 
