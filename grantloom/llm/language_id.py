@@ -56,7 +56,10 @@ def fit_languages(
     excerpts = usable.withColumn("draw", F.xxhash64(F.lit(seed), "text")).selectExpr(
         "lang", "draw", f"substring(text, int({start}), {excerpt_chars}) AS text"
     )
-    ranked = top_per_key(excerpts, ["lang"], ["draw"], per_language).orderBy("rank_no", "lang").limit(max_examples)
+    # Each of a language's slots keeps one excerpt, so that the commonest language is not gathered in one task.
+    by_slot = excerpts.groupBy("lang", F.pmod("draw", F.lit(per_language)).alias("slot"))
+    drawn = by_slot.agg(F.min_by("text", "draw").alias("text"))
+    ranked = top_per_key(drawn, ["lang"], ["slot"], per_language).orderBy("rank_no", "lang").limit(max_examples)
     sample = sorted((row.lang, row.text) for row in ranked.collect())
 
     languages = tuple(dict.fromkeys(language for language, _ in sample))
