@@ -1,8 +1,8 @@
 """What can be reached from given nodes of a graph of ``source`` and ``target`` rows, without listing all pairs.
 
-A walk keeps one row per start and node reached. Each pass follows every edge, and also one *jump* per node, whose
-length doubles from pass to pass. Long chains and circles thus take a logarithmic number of passes at a cost of one
-more row per node. The result is exact whatever the jumps are, since a walk ends only when no edge changes it.
+A walk keeps one row per start and node reached. Each pass takes a few steps along every edge, and also one *jump* per
+node, whose length doubles from pass to pass. Long chains and circles thus take a logarithmic number of passes at a cost
+of one more row per node. The result is exact whatever the jumps are, since a walk ends only when no edge changes it.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import first_per_key
 from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize, materialize_measuring
 
+STEPS_PER_PASS = 4
+
 
 def paths_from(edges: DataFrame, starts: DataFrame, *, with_routes: bool = False) -> DataFrame:
     """For each distinct row of ``starts``, every ``target`` that its ``source`` reaches, at the least ``depth``.
@@ -29,13 +30,14 @@ def paths_from(edges: DataFrame, starts: DataFrame, *, with_routes: bool = False
 
     def advance(paths: DataFrame, steps: DataFrame) -> DataFrame:
         longer = _followed_by(paths, steps).where("NOT target <=> avoid" if avoids else "true")
-        reached = union_all([paths.withColumn("known_depth", F.col("depth")), longer]).groupBy(*origin, "target")
         best = F.min(F.struct(*cost)) if with_routes else F.struct(F.min("depth").alias("depth"))
-        merged = reached.agg(best.alias("best"), F.expr("NOT min(depth) <=> min(known_depth) AS changed"))
+        changed = F.expr("NOT min(depth) <=> min(depth) FILTER (WHERE stayed) AS changed")
+        merged = longer.groupBy(*origin, "target").agg(best.alias("best"), changed)
         return merged.select(*origin, "target", "best.*", "changed")
 
     at_start = starts.selectExpr("*", "source AS target", "0 AS depth", "slice(array(source), 1, 0) AS route")
-    steps = _single_steps(edges).selectExpr("*", "1 AS depth", "array(target) AS route")
+    steps = _single_steps(edges, starts.select("source")).withColumn("depth", F.expr("int(source <> target)"))
+    steps = steps.withColumn("route", F.expr("slice(array(target), 1, depth)"))
     barred = starts.selectExpr("avoid AS target").distinct() if avoids else None
     known = at_start.select(*origin, "target", *cost)
     return _until_stable(known, steps.select("source", "target", *cost), advance, barred)
@@ -46,7 +48,8 @@ def paths_between(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> D
 
     Each frame has one column. The walks start at the end that has fewer nodes.
     """
-    backwards = targets.count() < sources.count()
+    source_count, target_count = concurrently(edges.sparkSession, [sources.count, targets.count])
+    backwards = target_count < source_count
     near, far = (targets, sources) if backwards else (sources, targets)
     ends = ("target AS source", "source AS target") if backwards else ("source", "target")
     paths = paths_from(edges.selectExpr(*ends), near.toDF("source"))
@@ -60,24 +63,27 @@ def merge_downstream(edges: DataFrame, values: DataFrame, merge: str) -> DataFra
     """
 
     def advance(known: DataFrame, steps: DataFrame) -> DataFrame:
-        offered = union_all([known.withColumn("known_value", F.col("value")), _followed_by(known, steps)])
-        merged = offered.groupBy("target").agg(F.expr(merge).alias("value"), F.max("known_value").alias("before"))
+        before = F.expr("max(value) FILTER (WHERE stayed) AS before")
+        merged = _followed_by(known, steps).groupBy("target").agg(F.expr(merge).alias("value"), before)
         return merged.selectExpr("target", "value", "NOT value <=> before AS changed")
 
     start = values.selectExpr("node AS target", "value")
-    return _until_stable(start, _single_steps(edges), advance).withColumnRenamed("target", "node")
+    steps = _single_steps(edges, values.select("node"))
+    return _until_stable(start, steps, advance).withColumnRenamed("target", "node")
 
 
-def _single_steps(edges: DataFrame) -> DataFrame:
-    return edges.where("source <> target").select("source", "target").distinct()
+def _single_steps(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The edges, and for every node that a walk can be at a step that stays there."""
+    nodes = starts.toDF("target").union(edges.select("target"))
+    return edges.select("source", "target").union(nodes.select("target", "target")).distinct()
 
 
 def _followed_by(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each row moved on by each step that leaves its ``target``."""
+    """Each row moved on by each step that leaves its ``target``, and whether it ``stayed``."""
     onward = steps.selectExpr("source AS target", "struct(*) AS onward")
     moved = {"target": "onward.target", "depth": "depth + onward.depth", "route": "concat(route, onward.route)"}
     columns = (f"{moved.get(name, name)} AS {name}" for name in paths.columns)
-    return lookup_join(paths, onward, "target").selectExpr(*columns)
+    return lookup_join(paths, onward, "target").selectExpr(*columns, "target = onward.target AS stayed")
 
 
 def _until_stable(
@@ -87,10 +93,11 @@ def _until_stable(
     barred: DataFrame | None = None,
 ) -> DataFrame:
     steps = materialize(steps)
-    jumps, with_jumps = _jumps(steps, barred), steps
+    jumps, with_jumps = _jumps(steps.where("source <> target"), barred), steps
     while True:
-        twice = advance(advance(known, with_jumps).drop("changed"), steps)
-        jobs = [partial(materialize_measuring, twice, changes="count_if(changed)"), partial(next, jumps)]
+        for taken in [with_jumps, *[steps] * (STEPS_PER_PASS - 1)]:
+            known = advance(known.drop("changed"), taken)
+        jobs = [partial(materialize_measuring, known, changes="count_if(changed)"), partial(next, jumps)]
         (known, measured), next_jumps = concurrently(steps.sparkSession, jobs)
         known, with_jumps = known.drop("changed"), steps.unionByName(next_jumps)
         if not measured["changes"]:
@@ -102,14 +109,17 @@ def _jumps(steps: DataFrame, barred: DataFrame | None) -> Iterator[DataFrame]:
 
     They start over at 2 once there are too few left for a longer one to be of use.
     """
+
+    def doubled(jumps: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        longer = _followed_by(jumps, jumps).where("source <> target")
+        return materialize_measuring(longer.drop("stayed"), left="count(*)")
+
     leading_on = lookup_join(steps, steps.selectExpr("source AS target").distinct(), "target", "left_semi")
     passable = leading_on if barred is None else lookup_join(leading_on, barred, "target", "left_anti")
-    chosen = first_per_key(passable, ["source"], [F.xxhash64("source", "target")])
-    shortest = materialize_measuring(_followed_by(chosen, chosen).where("source <> target"), left="count(*)")
+    shortest = doubled(first_per_key(passable, ["source"], [F.xxhash64("source", "target")]))
     while True:
         (jumps, measured), length = shortest, 2
         yield jumps
         while measured["left"] > length:
-            doubled = _followed_by(jumps, jumps).where("source <> target")
-            (jumps, measured), length = materialize_measuring(doubled, left="count(*)"), 2 * length
+            (jumps, measured), length = doubled(jumps), 2 * length
             yield jumps

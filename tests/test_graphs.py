@@ -113,6 +113,15 @@ def test_reports_on_a_large_circle_of_roles_list_no_pairs(spark, scratch, tmp_pa
     assert sum(parquet_rows(scratch).values()) < 30 * len(circle)
 
 
+def test_chains_around_a_circle_are_kept_only_from_the_held_role(spark, scratch, tmp_path):
+    circle = [f"R{n}" for n in range(300)]
+    grants = pairwise(["ANN", *circle, "R0"])
+    folder = write_tables(tmp_path, dba_users=[("ANN", 1, "OPEN", START)], dba_role_privs=grants)
+    found = rows(queries.inherited_role_paths(spark, folder), "depth", "role_chain")
+    assert found == [(depth, " > ".join(circle[:depth])) for depth in range(2, 301)]
+    assert sum(parquet_rows(scratch).values()) < 30 * len(circle)
+
+
 def test_connected_components(spark, edges):
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
     expected = {frozenset(depths_from(node, both_ways)) for node, _ in both_ways}
