@@ -31,11 +31,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     Texts are tokenized twice, once for the lengths and once for the IDs, which costs less than storing the IDs.
     Rows that repeat both ID and tokens are packed once.
     """
-    pieces = cut_documents(docs, tokenizer_path, end_id, capacity)
-    keyed = pieces.selectExpr("struct(doc_id, start, length, doc_tokens, xxhash64(ids) AS checksum) AS piece", "ids")
-    places = place_pieces(keyed.select("piece", "piece.length").distinct(), ["piece"], capacity).drop("length")
-    placed = keyed.join(places, "piece").dropDuplicates(["piece"])
-    return placed.select("piece.*", "ids", "sequence_id", "offset").drop("checksum")
+    key = F.concat_ws(" ", "doc_id", "start", "doc_tokens", F.xxhash64("ids"))
+    pieces = cut_documents(docs, tokenizer_path, end_id, capacity).withColumn("key", key)
+    lengths = pieces.select("key", "doc_id", "length").distinct()
+    places = place_pieces(lengths, ["doc_id", "key"], capacity).select("key", "sequence_id", "offset")
+    return pieces.dropDuplicates(["key"]).join(places, "key").drop("key")
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
