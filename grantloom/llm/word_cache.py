@@ -12,7 +12,7 @@ from grantloom.llm.batches import offsets_of
 
 IDS = pa.list_(pa.int32())
 CACHE_BYTES = 48 << 20
-WORDS_PER_CALL = 10_000
+WORDS_PER_CALL = 1_000
 
 
 class WordCache:
@@ -21,8 +21,8 @@ class WordCache:
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = CACHE_BYTES):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], IDS)
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], IDS)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each text, given as a list of words, the IDs of its words in a row."""
@@ -31,18 +31,20 @@ class WordCache:
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
         # The cache is matched against the batch's few distinct words, so that no hash table of its size is built.
         in_batch = pc.index_in(self._words, value_set=distinct)
-        entries = np.full(len(distinct), -1)
-        entries[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
-        unseen = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(unseen))
-
+        known, is_new = in_batch.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known] = False
+        unseen = distinct.filter(is_new)
         parts = (unseen[at : at + WORDS_PER_CALL] for at in range(0, len(unseen), WORDS_PER_CALL))
-        added = [pa.array(self._encode_words(part.to_numpy(zero_copy_only=False).tolist()), IDS) for part in parts]
-        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *added])
-        found = self._ids.take(entries)
+        encoded = (pa.array(self._encode_words(part.to_numpy(zero_copy_only=False).tolist()), IDS) for part in parts)
+        added = pa.concat_arrays([pa.array([], IDS), *encoded])
+        found = pa.concat_arrays([*self._ids.filter(in_batch.is_valid()).chunks, added])
+
+        if len(unseen):
+            self._words = pa.chunked_array([*self._words.chunks, unseen])
+            self._ids = pa.chunked_array([*self._ids.chunks, added])
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        return found
+        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
 
 def encode_distinct(texts: pa.ListArray, ids_of: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
