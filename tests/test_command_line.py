@@ -57,6 +57,15 @@ def test_sync(spark, run, tmp_path):
     assert rows(Snapshot(spark, f"{tmp_path}/out").read("grants"), "grant_id") == [("team:ops:member:user:ann",)]
 
 
+def test_catching_up_by_a_text_cursor_with_a_parameter(spark, run, tmp_path):
+    (tmp_path / "wiki.toml").write_text(MAPPING.replace("* FROM members", "* FROM members WHERE team = :only"))
+    for members in ([("ann", "ops")], [("ann", "ops"), ("bob", "ops"), ("cat", "dev")]):
+        pq.write_table(arrow_table("login string, team string", members), tmp_path / "members.parquet")
+        run("catch-up {}/wiki.toml --tables {} --type team --cursor login --set only=ops")
+    stored = rows(TableStore(spark, tmp_path / "out").read("grants"), "principal_id", "last_run", "source_rows")
+    assert stored == [("ann", 1, 1), ("bob", 2, 1)]
+
+
 def test_sync_needs_a_source(run):
     with pytest.raises(MappingError, match="folder of tables"):
         run("sync hr")
