@@ -138,11 +138,14 @@ class TextTokenizer:
 
 
 def _bare_words(words: pa.StringArray) -> pa.ListArray:
-    """Turn a word of letters only, such as ``Word,``, into ``word`` and its full stop or comma. Others stay whole."""
-    stems = pc.ascii_rtrim(words, ".,")
-    marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
+    """Turn a word of letters only, such as ``Word,``, into ``word`` and its full stop or comma. Others stay whole.
+
+    The last letter must be in Latin-1. Some others are normalized to end in a mark, which joins the punctuation.
+    """
+    ends_plainly = pc.match_substring_regex(words, r"[A-Za-zÀ-ÿ][.,]?\z")
+    is_plain = pc.and_(pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,")), ends_plainly)
     parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
-    return pc.split_pattern(pc.if_else(pc.and_(pc.utf8_is_alpha(stems), pc.less(marks, 2)), parted, words), " ")
+    return pc.split_pattern(pc.if_else(is_plain, parted, words), " ")
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:

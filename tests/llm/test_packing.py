@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -72,6 +72,7 @@ def test_encoding_by_word_equals_the_library_on_whole_texts(tokenizer):
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(pieces)).map("".join) | st.text(), max_size=9))
+    @example([f"A{letter}." for letter in map(chr, range(0x3000))])
     def agree(texts):
         expected = [encoded.ids for encoded in library.encode_batch(texts, add_special_tokens=False)]
         assert by_word.encode(pa.array(texts, pa.string())).to_pylist() == expected
