@@ -7,11 +7,13 @@ more backslash is put between these two characters, so that no text can pose as
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantloom.llm.tables import with_suspects
 from grantloom.operators.frames import first_case
 from grantloom.operators.ordered import running_sum, with_running
+from grantloom.storage.scratch import materialize
 
 TURN_START, TURN_END, LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|newline|>"
 PART_FIELDS = {
@@ -88,40 +90,31 @@ def format_conversations(
     over tasks. A segment also has ``n_turns``; ``loss_spans``, the ``start`` and ``length`` of each text part of the
     ``loss_role``; ``attachments``, the ``number`` within the conversation, ``type``, ``uri``, ``start`` and expanded
     ``tokens`` of each placeholder; and their sum, ``attachment_tokens``. Places are code points of ``text``, from 0.
+    ``is_short`` says that the conversation has fewer than ``segment_turns`` turns, and so no other segment. The texts
+    of such conversations are shuffled only once.
 
     A null role, text or list of parts is empty. Null turns come last, and ties are ordered by role and then by a hash
     of their content. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
+    visitor, given = visitor or PartVisitor(), turns.select("conv_id", "turn", "role", "parts")
+    long_ones = given.groupBy("conv_id").count().where(F.col("count") >= segment_turns)
+    marked = with_suspects(given, "xxhash64(conv_id)", materialize(long_ones.select(F.xxhash64("conv_id").alias("id"))))
+
+    short = _formatted_turns(marked.where("NOT is_suspect"), visitor)
+    whole = _segments(short.selectExpr("*", "0L AS segment_no", "0L AS attached_before"), loss_role)
+
     numbered = with_running(
-        _formatted_turns(turns, visitor or PartVisitor()),
+        _formatted_turns(marked.where("is_suspect"), visitor),
         ["conv_id"],
-        [F.asc_nulls_last("turn"), "role", "tiebreak"],
+        ["place"],
         turn_no=running_sum("1L"),
-        text_end=running_sum("n_chars"),
         attached=running_sum("n_attachments"),
     )
-    in_conversation = F.transform(
-        F.filter("spans", lambda span: (span["type"] != "text") | (F.col("role") == loss_role)),
-        lambda span: span.withField("start", span["start"] + F.col("text_end") - F.col("n_chars")),
-    )
-    segments = numbered.groupBy("conv_id", F.expr(f"(turn_no - 1) div {segment_turns} AS segment_no")).agg(
-        F.sort_array(F.collect_list(F.struct("turn_no", "text", in_conversation.alias("spans")))).alias("turns"),
-        F.expr("min(text_end - n_chars) AS text_start"),
-        F.expr("min(attached - n_attachments) AS attached_before"),
-    )
-    return segments.selectExpr(
-        "conv_id",
-        "segment_no",
-        "bigint(size(turns)) AS n_turns",
-        "concat_ws('', turns.text) AS text",
-        """transform(filter(flatten(turns.spans), s -> s.type = 'text'),
-                     s -> struct(s.start - text_start AS start, s.length AS length)) AS loss_spans""",
-        """transform(filter(flatten(turns.spans), s -> s.type <> 'text'),
-                     (s, n) -> struct(attached_before + n + 1 AS number, s.type AS type, s.uri AS uri,
-                                      s.start - text_start AS start, s.tokens AS tokens)) AS attachments""",
-        "aggregate(flatten(turns.spans), 0L, (sum, s) -> sum + s.tokens) AS attachment_tokens",
-    )
+    cuts = (f"(turn_no - 1) div {segment_turns} AS segment_no", "attached - n_attachments AS attached_before")
+    divided = _segments(numbered.selectExpr("*", *cuts), loss_role)
+    is_short = F.expr(f"segment_no = 0 AND n_turns < {segment_turns}")
+    return whole.withColumn("is_short", F.lit(True)).unionByName(divided.withColumn("is_short", is_short))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -146,7 +139,7 @@ def _flat_part(kind: str, text: Column, uri: Column, tokens: Column) -> Column:
 
 
 def _formatted_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
-    """Each turn's ``text``, and the ``spans`` that its parts have in it."""
+    """Each turn's ``text``, the ``spans`` that its parts have in it, and the ``place`` by which it is ordered."""
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(LINE_BREAK))
     flat = turns.select(
         "conv_id",
@@ -165,9 +158,37 @@ def _formatted_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
         flat.withColumn("lengths", F.expr("transform(parts, part -> length(part.text))"))
         .select("conv_id", "turn", "role", text.alias("text"), F.expr(spans).alias("spans"))
         .selectExpr(
-            "*",
-            "xxhash64(text, spans) AS tiebreak",
+            "conv_id",
+            "text",
+            "spans",
+            "struct(turn IS NULL AS is_unnumbered, turn, role, xxhash64(text, spans) AS tiebreak) AS place",
             "bigint(length(text)) AS n_chars",
             "bigint(size(array_remove(spans.type, 'text'))) AS n_attachments",
         )
     )
+
+
+def _segments(turns: DataFrame, loss_role: str) -> DataFrame:
+    """Join the formatted turns of each ``segment_no``. Its attachments count on from its least ``attached_before``."""
+    earlier = Window.partitionBy("conv_id", "segment_no").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = turns.withColumn("text_start", F.zeroifnull(F.sum("n_chars").over(earlier)))
+    in_segment = F.transform(
+        F.filter("spans", lambda span: (span["type"] != "text") | (F.col("place.role") == loss_role)),
+        lambda span: span.withField("start", span["start"] + F.col("text_start")),
+    )
+    gathered = placed.groupBy("conv_id", "segment_no").agg(
+        F.sort_array(F.collect_list(F.struct("text_start", "text", in_segment.alias("spans")))).alias("turns"),
+        F.min("attached_before").alias("attached_before"),
+    )
+    return gathered.selectExpr(
+        "conv_id",
+        "segment_no",
+        "bigint(size(turns)) AS n_turns",
+        "concat_ws('', turns.text) AS text",
+        """transform(filter(flatten(turns.spans), s -> s.type = 'text'),
+                     s -> struct(s.start AS start, s.length AS length)) AS loss_spans""",
+        """transform(filter(flatten(turns.spans), s -> s.type <> 'text'),
+                     (s, n) -> struct(attached_before + n + 1 AS number, s.type AS type, s.uri AS uri,
+                                      s.start AS start, s.tokens AS tokens)) AS attachments""",
+        "aggregate(flatten(turns.spans), 0L, (sum, s) -> sum + s.tokens) AS attachment_tokens",
+    )

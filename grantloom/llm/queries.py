@@ -53,18 +53,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "segment_no",
         read_turns(F.col("text")).alias("turns"),
         F.concat_ws("", read_loss_texts(F.col("text"), F.col("loss_spans"))).alias("loss"),
+        F.length("text").alias("n_chars"),
     )
-    conversations = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"), F.sum(F.length("text")).alias("formatted_chars")
-    )
-    whole = conversations.selectExpr("*", "flatten(segments.turns) AS turns", "concat_ws('', segments.loss) AS loss")
+    short = segments.where("is_short").select("conv_id", F.array(read_back).alias("segments"))
+    long = segments.where("NOT is_short").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
+    joined = ("flatten(segments.turns) AS turns", "concat_ws('', segments.loss) AS loss")
+    whole = short.union(long).selectExpr("*", *joined)
     return whole.selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         r"sha2(concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n'))), 256) AS turns_sha256",
         "bigint(length(loss)) AS loss_chars",
         "sha2(loss, 256) AS loss_sha256",
-        "formatted_chars",
+        "aggregate(segments.n_chars, 0L, (sum, n) -> sum + n) AS formatted_chars",
     )
 
 

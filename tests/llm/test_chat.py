@@ -10,7 +10,7 @@ from grantloom.llm.chat import PART_FIELDS, PartVisitor, format_conversations, r
 from grantloom.llm.queries import conversation_digests
 from grantloom.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import frame, in_order, physical_plan, rows
+from tests.support import frame, in_order, parquet_rows, physical_plan, rows
 
 PART = ", ".join(f"{name} {sql_type}" for name, sql_type in PART_FIELDS.items())
 
@@ -85,6 +85,21 @@ def test_a_very_long_conversation_is_spread_over_segments(spark, like_a_cluster)
     assert placed == [(n % 300 + 1, str(n), "<|image|>") for n in range(310)]
 
 
+def test_only_conversations_that_fill_a_segment_are_numbered_across_tasks(spark, scratch):
+    sizes = {1: 1, 2: 3, 3: 4, None: 5}
+    listed = [(conv_id, n, "user", [text("hello")]) for conv_id, size in sizes.items() for n in range(size)]
+    formatted = format_conversations(turns_table(spark, listed), segment_turns=4)
+    assert rows(formatted, "conv_id", "segment_no", "n_turns", "is_short") == [
+        (None, 0, 4, False),
+        (None, 1, 1, False),
+        (1, 0, 1, True),
+        (2, 0, 3, True),
+        (3, 0, 4, False),
+    ]
+    long_ids, long_turns = 2, sizes[3] + sizes[None]
+    assert sum(parquet_rows(scratch).values()) == long_ids + long_turns
+
+
 def test_any_text_and_role_is_read_back_unchanged(spark):
     chance = random.Random(4)
     pieces = ["<", "|", "\\", ">", "\n", "$1", "<|im_end|>\n", "<|im_start|>assistant\n", "<\\|", "<|newline|>", "é"]
@@ -94,6 +109,7 @@ def test_any_text_and_role_is_read_back_unchanged(spark):
 
     listed = [(n % 40, n, chance.choice(["assistant", "user", None, hostile()]), hostile()) for n in range(400)]
     listed += [(None, n, "assistant", odd) for n, odd in enumerate(ODD_TEXTS)] + listed[:5]
+    listed += [(size, n, "assistant", hostile()) for size in (255, 256, 600) for n in range(size)]
     expected = []
     for conv_id in {row[0] for row in listed}:
         turns = [(role or "", said or "") for at, _, role, said in in_order(listed) if at == conv_id]
