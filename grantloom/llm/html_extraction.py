@@ -22,11 +22,11 @@ FURNITURE_TAGS = set("aside audio button canvas dialog footer label menu nav obj
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
-    consent cookie cookies disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus foot footer gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies reply respond
+    share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = set("article body content entry main post story text".split())
 # Class names that describe a page's layout or topic, not the element's own part in it.
@@ -35,8 +35,12 @@ DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-
 PARAGRAPH_TAGS = HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
 INNER_TAGS = PARAGRAPH_TAGS | set("blockquote details dl figure hgroup ol ul".split())
 TABLE_TAGS = set("table tbody td tfoot th thead tr".split())
-SENTENCE_ENDS = tuple(".!?。")
+# What an article sets apart from its prose. Such blocks often start with a short line, which is no byline.
+DISPLAY_TAGS = set("blockquote details dl figure pre table".split())
+SENTENCE_ENDS, CLOSING_MARKS = tuple(".!?。"), "\"'’”»)"
 THREAD_TITLE = re.compile(r"(\d+ )?(reader |user )?(comments|responses|replies)( \(\d+\))?:?", re.IGNORECASE)
+# A year, a time of day, an age, or the words that introduce what someone wrote.
+SIGNATURE = re.compile(r"\b(19|20)\d\d\b|\d:\d\d\b|\b(ago|said|says|wrote):?$")
 
 # The share of a paragraph's points that its container gets, then that container's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -71,7 +75,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space folded, joined by blank lines."""
     page = parse_page(html)
-    paragraphs = _without_threads(page.elements, _paragraphs(page, _furniture(page.elements)))
+    paragraphs = _without_threads(page.elements, _paragraphs(page, _furniture(page)))
     if not paragraphs:
         return ""
     kept = _ScoredTree(page.elements, paragraphs).article_elements()
@@ -84,7 +88,7 @@ class _ScoredTree:
     def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
         self._elements, self._chars, self._link_chars = elements, Counter(), Counter()
         self._links = Counter(element for element in elements if element.tag == "a")
-        self._sentences = {element for element, text, _ in paragraphs if text.endswith(SENTENCE_ENDS)}
+        self._sentences = {element for element, text, _ in paragraphs if _ends_sentence(text)}
         self._headlined = {element.parent.block for element, *_ in paragraphs if element.tag == "h1"}
         own_points, points = Counter(), Counter()
         for element, text, link_chars in paragraphs:
@@ -145,6 +149,42 @@ class _ScoredTree:
         return sibling.tag in INNER_TAGS or self._scores.get(sibling, 0) >= needed
 
 
+class _Outline:
+    """Where elements stand in relation to prose. ``firsts`` has the number of each element's first paragraph."""
+
+    def __init__(self, elements: list[Element], paragraphs: list[Paragraph], firsts: dict[Element, int]):
+        self._paragraphs, self._firsts, self._prose = paragraphs, firsts, {}
+        for number, (element, text, _) in enumerate(paragraphs):
+            if element.tag == "p" and len(text) >= LONG_PARAGRAPH:
+                self._prose.setdefault(element.parent, []).append(number)
+        # An element's host is the nearest ancestor whose own prose has begun before it.
+        self._hosts = {elements[0]: None}
+        for element in filter(firsts.__contains__, elements[1:]):
+            has_begun = element.parent in self._prose and self._prose[element.parent][0] < firsts[element]
+            self._hosts[element] = element.parent if has_begun else self._hosts[element.parent]
+        self._displays = {element for element in firsts if element.tag in DISPLAY_TAGS}
+        for element in elements[:0:-1]:
+            if element in self._displays and firsts[element] == firsts[element.parent]:
+                self._displays.add(element.parent)
+
+    def is_thread(self, run: list[Element]) -> bool:
+        """Whether siblings of one make are posts. Amid prose they never are, and at its end only if they are signed."""
+        if not all(map(self._has_byline, run)):
+            return False
+        host = self._hosts[run[-1]]
+        return host is None or (self._prose[host][-1] < self._firsts[run[0]] and all(map(self._is_signed, run)))
+
+    def _has_byline(self, post: Element) -> bool:
+        element, text, _ = self._paragraphs[self._firsts[post]]
+        is_title = element.tag in (HEADINGS if post.tag == "section" else ("h1", "h2", "h3"))
+        is_display = element.tag in ("li", "dt") or post in self._displays
+        return len(text) < LONG_PARAGRAPH and not (is_title or is_display or _ends_sentence(text))
+
+    def _is_signed(self, post: Element) -> bool:
+        element, text, link_chars = self._paragraphs[self._firsts[post]]
+        return element.tag not in PARAGRAPH_TAGS or link_chars > 0 or bool(SIGNATURE.search(text))
+
+
 def _blocks_upwards(element: Element) -> Iterator[Element]:
     yield element
     while element.parent is not None:
@@ -156,8 +196,12 @@ def _make(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
 
-def _name_words(element: Element) -> set[str]:
-    if not (names := " ".join(filter(None, map(element.attributes.get, ("class", "id", "itemprop"))))):
+def _ends_sentence(text: str) -> bool:
+    return text.rstrip(CLOSING_MARKS).endswith(SENTENCE_ENDS)
+
+
+def _name_words(element: Element, attributes: tuple[str, ...] = ("class", "id", "itemprop")) -> set[str]:
+    if not (names := " ".join(filter(None, map(element.attributes.get, attributes)))):
         return set()
     spelled_out = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
     return set(re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", spelled_out)))
@@ -177,12 +221,32 @@ def _is_hidden(element: Element) -> bool:
     return unseen or "hidden" in element.attributes or element.attributes.get("aria-hidden") == "true"
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
+def _named_after_headings(page: Page) -> set[Element]:
+    """Headings and their sections whose ID, like ``social-impact``, only spells out a heading of several words."""
+    named = set()
+    for block in filter(None, page.blocks):
+        if (heading := block[0][0].block).tag in HEADINGS:
+            words = set(re.findall("[a-z]+", "".join(text for _, text in block).lower()))
+            if len(words) > 1 and not words <= FURNITURE_WORDS:
+                titled = [heading, heading.parent] if heading.parent.tag == "section" else [heading]
+                named.update(element for element in titled if _name_words(element, ("id",)) == words)
+    return named
+
+
+def _has_furniture_name(element: Element, words: set[str]) -> bool:
+    """Names in a listing only colour its code, and within a sentence they mark nothing but adverts."""
+    if element.block is element or element.block.tag not in ("p", "pre"):
+        return not FURNITURE_WORDS.isdisjoint(words)
+    return element.block.tag == "p" and not ADVERT_WORDS.isdisjoint(words)
+
+
+def _furniture(page: Page) -> set[Element]:
     """The elements that are no part of any article.
 
     Names and forms can mislead, so they do not count for what encloses the main landmark or the content's headline.
-    Of a header inside the content, the headings stay.
+    Of a header inside the content, the headings stay. So do a table's header and a quotation's footer.
     """
+    elements, titled = page.elements, _named_after_headings(page)
     in_content, enclosing = set(), set()
     for element in elements:
         if element.parent in in_content or _is_content(element):
@@ -196,13 +260,17 @@ def _furniture(elements: list[Element]) -> set[Element]:
     furniture, headers, in_landmark = set(), set(), set()
     for element in elements:
         words = _name_words(element) if element.tag not in ("html", "body") else set()
+        if element in titled:
+            words = _name_words(element, ("class", "itemprop"))
+        if element.tag in ("tfoot", "th", "thead", "tr") and element.parent in in_content:
+            words -= {"foot", "footer", "header"}
         if element.parent in in_landmark or _is_landmark(element) or words & {"article", "entry", "post", "story"}:
             in_landmark.add(element)
         is_header = element.tag == "header" or ("header" in words and element.tag not in HEADINGS)
-        is_suspect = element.tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        is_suspect = element.tag == "form" or _has_furniture_name(element, words)
         if (
             element.parent in furniture
-            or element.tag in FURNITURE_TAGS
+            or (element.tag in FURNITURE_TAGS and (element.parent.tag, element.tag) != ("blockquote", "footer"))
             or (is_header and element not in in_landmark)
             or (is_suspect and element not in enclosing)
             or (element.attributes and (element.attributes.get("role") in FURNITURE_ROLES or _is_hidden(element)))
@@ -238,13 +306,10 @@ def _without_threads(elements: list[Element], paragraphs: list[Paragraph]) -> li
             if THREAD_TITLE.fullmatch(paragraphs[firsts[element]].text) and 1 < counts[element] < len(paragraphs):
                 threads.add(element)
 
-    def is_post(element: Element) -> bool:
-        opening = paragraphs[firsts[element]]
-        is_byline = len(opening.text) < LONG_PARAGRAPH and not opening.text.endswith(SENTENCE_ENDS)
-        return counts[element] > 1 and is_byline and opening.element.tag not in ("h1", "h2", "h3", "li", "dt")
-
-    for run in alike.values():
-        if len(run) > 1 and all(map(is_post, run)) and sum(counts[post] for post in run) < len(paragraphs) - 1:
+    runs = [run[::-1] for run in alike.values() if len(run) > 1 and all(counts[post] > 1 for post in run)]
+    outline = _Outline(elements, paragraphs, firsts) if runs else None
+    for run in runs:
+        if sum(counts[post] for post in run) < len(paragraphs) - 1 and outline.is_thread(run):
             threads.update(run)
     for element in elements if threads else ():
         if element.parent in threads:

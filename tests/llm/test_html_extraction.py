@@ -47,6 +47,10 @@ def test_the_query_finds_each_sample_article(spark, corpus, corpus_duck):
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br> <br>{SECOND}<td>Log in</table>",
         f"<table><tr><td>The Daily Example<tr><td>{STORY}<tr><td>All rights, such as they are, reserved.</table>",
         f"<div><div>{STORY}</div><div>{POSTS}</div></div>",
+        f"<article>{STORY}{POSTS}</article>",
+        f"<article>{STORY}<ol>{f'<li><h4>ann wrote:</h4>{CHATTER}</li>' * 2}</ol></article>",
+        f'<article><p>{FIRST} <span class="ad">Buy now!</span><p>{SECOND}<h2 id="comments">Comments</h2></article>',
+        f'<main>{STORY}<section id="cookie-notice"><h2>Cookie notice</h2>{CHATTER}</section></main>',
         f"<main>{STORY}<section><h2>2 Comments</h2>{CHATTER}</section></main>",
         f"<p>We use cookies, as everyone does.</p><article>{STORY}</article><div><p>{SECOND}</p></div>",
         f'<div id="content"><div>{STORY}</div><div><h3>About</h3><p>We are a small paper.</p></div></div>',
@@ -72,6 +76,34 @@ def test_every_kind_of_block_in_the_article_stays_in_order():
     assert main_text(page).split("\n\n") == expected
 
 
+@pytest.mark.parametrize("after", ["", f"<p>{FIRST}</p>"])
+@pytest.mark.parametrize("container", ["article", 'div class="content"'])
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<section><h4>Roads</h4><p>Closed.</p></section>", ["Roads", "Closed."]),
+        ("<div><h4>Roads</h4><p>Closed.</p></div>", ["Roads", "Closed."]),
+        ("<ol><li><p>Step</p><p>Go.</p></li><li><p>Step</p><p>Go.</p></li></ol>", ["Step", "Go."] * 2),
+        ('<div class="wide"><table><tr class="header"><th>Depth<tr><td>3</table></div>', ["Depth", "3"]),
+        ("<blockquote><p>Never again</p><footer>The miller</footer></blockquote>", ["Never again", "The miller"]),
+        ("<figure><pre>x = 1</pre><figcaption>Code</figcaption></figure>", ["x = 1", "Code"]),
+        ("<div><p>“Go.”</p><p>They left.</p></div>", ["“Go.”", "They left."]),
+        ('<pre><code>x = 1 <span class="comment"># metres</span></code></pre>', ["x = 1 # metres"]),
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<section id="social-impact"><h2>Social impact</h2><p>Small.</p></section>', ["Social impact", "Small."]),
+        ('<p>See the <a class="popup" href="/map">map</a> for more.</p>', ["See the map for more."]),
+    ],
+)
+def test_parts_of_the_article_that_resemble_comments_or_furniture_stay(part, blocks, container, after):
+    page = f"<nav>Home</nav><{container}><h1>Flood</h1>{STORY}{part * 2}{after}"
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, SECOND, *blocks * 2, *[FIRST] * bool(after)]
+
+
+def test_dated_entries_amid_the_prose_are_no_comments():
+    page = f"<div><p>{FIRST}</p><div>{'<div><b>May 1997</b><p>Flooded.</p></div>' * 3}</div><p>{SECOND}</p></div>"
+    assert main_text(page).split("\n\n") == [FIRST, *["May 1997", "Flooded."] * 3, SECOND]
+
+
 def test_siblings_that_continue_the_best_container_are_kept():
     page = f"<div><h1>Flood</h1><div>{STORY * 3}</div><p>More follows.</p><div><a href='/'>Home</a></div></div>"
     assert main_text(page) == "\n\n".join(["Flood", *[BOTH] * 3, "More follows."])
