@@ -20,7 +20,9 @@ UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 # Query parameters that track a visitor and do not select content.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 WEB_ADDRESS = r"(?is)^(https?)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
-BLANK_LINE = "\r\n\r\n"
+# The escapes of letters, digits, "-", ".", "_" and "~", which mean the same as those characters (RFC 3986).
+NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
+LINE_END = "\r\n"
 
 
 def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HEADERS) -> DataFrame:
@@ -63,10 +65,13 @@ def canonical_url(url: Column) -> Column:
     """An address without what does not select content, as web archives index it.
 
     Scheme, user, ``www.``, default port, trailing slash, tracking parameters and fragment go. The host is in lower
-    case and the parameters are sorted. Anything but a web address stays as it is, and an empty one is null.
+    case, escapes are in one spelling, ``.`` and ``..`` are resolved, and the parameters are sorted. Anything but a web
+    address stays as it is, and an empty one is null.
     """
     plain = F.btrim(url, F.lit("<> \t"))
-    scheme, authority, path, query = (F.regexp_extract(plain, WEB_ADDRESS, group) for group in (1, 2, 3, 4))
+    spelled = F.when(plain.contains("%"), _with_normal_escapes(plain)).otherwise(plain)
+    scheme, authority, path, query = (F.regexp_extract(spelled, WEB_ADDRESS, group) for group in (1, 2, 3, 4))
+    path = F.when(spelled.contains("/."), _without_dot_segments(path)).otherwise(path)
     default_port = F.when(F.lower(scheme) == "https", "443").otherwise("80")
     host = F.regexp_replace(F.lower(authority), F.concat(F.lit(r"^www\.|\.?(:|:"), default_port, F.lit(")?$")), "")
     parameters = F.filter(F.split(query, "&"), lambda given: (given != "") & ~given.rlike(TRACKING_PARAMETER))
@@ -75,24 +80,43 @@ def canonical_url(url: Column) -> Column:
     return F.when(authority != "", address).when(plain != "", plain)
 
 
+def _with_normal_escapes(url: Column) -> Column:
+    """Needless percent escapes are decoded, and the others put in upper case."""
+
+    def respell(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        decoded = F.when(piece.rlike(NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+        return decoded.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(digits), rest))
+
+    return F.array_join(F.transform(F.split(url, "(?=%)"), lambda piece: F.coalesce(respell(piece), piece)), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == ".", kept).when(segment == "..", above).otherwise(F.array_append(kept, segment))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow), "/")
+
+
 def _sections(records: DataFrame) -> DataFrame:
     """Each record's ``key``, ``warc_head``, ``http_head`` and ``payload``, cut at byte offsets."""
 
-    def head(content: Column) -> Column:
-        return F.substring_index(content.cast("string"), BLANK_LINE, 1)
-
-    def after(name: str) -> Column:
-        return F.octet_length(name) + len(BLANK_LINE) + 1
+    def after(name: str, gap: int) -> Column:
+        return F.octet_length(name) + gap + 1
 
     whole = records.select(F.col("record").cast("binary").alias("record"))
-    headed = with_computed_once(whole, {"warc_head": head(F.col("record"))})
+    warc_head = F.substring_index(F.col("record").cast("string"), 2 * LINE_END, 1)
     size = F.coalesce(_field("Content-Length").try_cast("int"), F.octet_length("record"))
-    blocks = headed.withColumn("block", F.substring("record", after("warc_head"), size))
-    return blocks.withColumn("http_head", head(F.col("block"))).select(
+    block = F.substring("record", after("warc_head", 2 * len(LINE_END)), size)
+    blocks = with_computed_once(whole, {"warc_head": warc_head}).withColumn("block", block)
+    # Some servers end lines with a line feed alone. Either way, two bytes remain between this head and the payload.
+    lines = F.concat(F.substring_index(F.col("block").cast("string"), f"\n{LINE_END}", 1), F.lit("\n"))
+    return blocks.withColumn("http_head", F.substring_index(lines, "\n\n", 1)).select(
         F.unhex(F.sha2("record", 256)).alias("key"),
         "warc_head",
         F.make_valid_utf8("http_head").alias("http_head"),
-        F.substr("block", after("http_head")).alias("payload"),
+        F.substr("block", after("http_head", 2)).alias("payload"),
     )
 
 
@@ -112,7 +136,7 @@ def _field(name: str, head: str = "warc_head") -> Column:
 
 def _heads(sections: DataFrame) -> DataFrame:
     kind, status = _field("WARC-Type"), F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1)
-    lines = F.regexp_extract_all(F.regexp_replace("http_head", r"\r\n[ \t]+", " "), F.lit(r"\n([^\r\n:]+:[^\r\n]*)"))
+    lines = F.regexp_extract_all(F.regexp_replace("http_head", r"\r?\n[ \t]+", " "), F.lit(r"\n([^\r\n:]+:[^\r\n]*)"))
 
     def header(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from tests.support import START, frame, rows
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
 
 
-def record(name, url, minute, status, headers=(), payload=b"", fields=None):
-    block = "".join(f"{line}\r\n" for line in (f"HTTP/1.1 {status}", *headers, "")).encode("latin-1") + payload
+def record(name, url, minute, status, headers=(), payload=b"", fields=None, line_end="\r\n"):
+    block = "".join(line + line_end for line in (f"HTTP/1.1 {status}", *headers, "")).encode("latin-1") + payload
     named = {
         "WARC-Type": "revisit" if status == 304 else "response",
         "WARC-Record-ID": name,
@@ -43,6 +44,17 @@ def test_a_revisit_gets_the_payload_and_only_the_permitted_new_headers(spark):
     assert [f"{name}: {value}" for name, value in found.headers] == [*kept, "VARY: C", 'etag: W/"1"', "Age: 7"]
 
 
+def test_a_payload_is_whole_however_its_server_ends_lines(spark):
+    cases = list(product(["\r\n", "\n"], [b"", b"page", b"\npage\n\n", b"\r\npage\r\n\r\nmore"]))
+    records = [
+        record(f"{n}-{status}", str(n), status, status, ['ETag: "1"'], payload * (status == 200), line_end=line_end)
+        for n, (line_end, payload) in enumerate(cases)
+        for status in (200, 304)
+    ]
+    expected = [(str(n), "resolved", payload) for n, (_, payload) in enumerate(cases)]
+    assert rows(resolved(spark, records), "canonical_url", "outcome", "payload") == expected
+
+
 def test_each_outcome(spark):
     tag, date, digest = 'ETag: "1"', "Last-Modified: Monday", "WARC-Payload-Digest"
     responses = [
@@ -95,7 +107,10 @@ def test_canonical_addresses(spark):
         "http://a.test.": "a.test",
         "http://a.test:443/?gclid=1": "a.test:443",
         "http://[::1]:80/www.x": "[::1]/www.x",
+        "http://a.test/%7eann/%41%2f%c3%a9%zz%?q=%31%26": "a.test/~ann/A%2F%C3%A9%zz%?q=1%26",
+        "http://a.test/../a/./b/%2E%2E/.c?d=/../": "a.test/a/.c?d=/../",
         "dns:a.test": "dns:a.test",
+        "file:/%7e/../a": "file:/%7e/../a",
         " ": None,
         None: None,
     }
