@@ -1,18 +1,27 @@
 """Counts by 64-bit hash: summed by Spark, kept as sorted arrays in a shared folder, and memory-mapped by workers.
 
-A shard holds one range of hashes, so shards are equally large whatever the keys' frequencies. Its file has one sorted
-64-bit entry per key, and then the distinct rows of counts, which are few. An entry's high bits are the key's place
-within the shard's range, and its low bits the number of its row. About one lookup in a billion finds a wrong key.
+A shard holds one range of hashes, so shards are equally large whatever the keys' frequencies. It has one sorted 64-bit
+entry per key, and then the distinct rows of counts, which are few. An entry's high bits are the key's place within the
+shard's range, and its low bits the number of its row. About one lookup in a billion finds a wrong key.
+
+A task sums one shard at a time, so shards are small, and their number grows with the corpus. The work for a batch of
+texts must not. Consecutive shards therefore share a file, in which they are searched together, and a batch sends its
+entries to a bounded number of ranges of shards, which pass them on.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantloom.llm.batches import BATCH_BYTES, limit_batch_bytes, text_slices
 from grantloom.storage.files import qualified_uri
@@ -22,57 +31,52 @@ Entries = tuple[np.ndarray, Sequence[np.ndarray]]
 
 # Sums of this many ones are exact in the single precision in which amounts are shuffled.
 COMBINED_ENTRIES = 1 << 24
-MAX_OPEN_SHARDS = 8_192
-# After this many interpolations, nearly every key is within these halving steps of its place.
-INTERPOLATIONS, LAST_STEPS = 3, (16, 8, 4, 2, 1)
-SHARD = "shard int, path string, n_keys bigint, summary array<bigint>"
+# A task sends runs to at most this many ranges of shards.
+FAN_OUT = 4_096
+# Shards share this many files, until a file has the most shards that one task should write.
+FILES, MAX_SHARDS_PER_FILE = 128, 1_024
+MAX_OPEN_FILES = 8_192
+# After a first guess and this many interpolations, nearly every key is within these halving steps of its place.
+INTERPOLATIONS, LAST_STEPS = 2, (16, 8, 4, 2, 1)
+RUN = "shard bigint, lot bigint, size bigint, run binary"
+FILE = "number bigint, path string, summary array<bigint>"
 
 
-class HashArrays:
-    """Looks counts up. ``shards`` has each shard's path and number of keys, or None if it is empty."""
+class HashArrays(NamedTuple):
+    """Looks counts up. ``files`` has a path for each range of hashes, or None if it is empty.
 
-    def __init__(self, shards: list[tuple[str, int] | None], width: int):
-        self.shards, self.width = shards, width
-        self._mapped: dict[str, pa.Buffer] = {}
+    A file starts with zeros, and ends with the start, the size and the row bits of each of its shards.
+    """
 
-    def __reduce__(self):
-        return type(self), (self.shards, self.width)
+    files: list[str | None]
+    shards_per_file: int
+    width: int
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A few rows of counts, and for each key the number of its row. Unknown keys have row 0, which is all zeros."""
         distinct, places = _distinct(keys)
         numbers, tables, n_rows = np.zeros(len(distinct), np.int32), [np.zeros((1, self.width))], 1
-        for shard, start, end in _shard_ranges(distinct, len(self.shards)):
-            if self.shards[shard]:
-                stored, rows = self._open(*self.shards[shard])
-                row_bits = _row_bits(len(rows))
-                wanted = distinct[start:end] * np.uint64(len(self.shards)) | row_bits
-                nearest = stored.take(_last_at_most(stored, wanted), mode="clip")
-                in_shard, is_used = (nearest & row_bits).view(np.intp), np.zeros(len(rows), bool)
-                is_used[in_shard] = True
-                renumbered = n_rows - 1 + np.cumsum(is_used)
-                numbers[start:end] = renumbered.take(in_shard) * (nearest | row_bits == wanted)
-                tables.append(rows[is_used])
-                n_rows += len(tables[-1])
+        for number, part in _ranges(distinct, len(self.files)):
+            if path := self.files[number]:
+                words = _mapped(path) if _is_mounted(path) else _fetched(path)
+                starts, in_file = _mostly_distinct(self._row_starts(words, distinct[part] * len(self.files)))
+                used, renumbered = np.flatnonzero(starts > 0), np.zeros(len(starts), np.int32)
+                renumbered[used] = np.arange(n_rows, n_rows + len(used))
+                numbers[part] = renumbered.take(in_file)
+                row_at = np.ndarray((len(words) - self.width, self.width), "<f8", words, strides=(8, 8))
+                tables.append(row_at[starts.take(used)])
+                n_rows += len(used)
         return np.concatenate(tables), numbers.take(places)
 
-    def _open(self, path: str, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
-        content = self._content(path)
-        stored = np.frombuffer(content, "<u8", n_keys)
-        return stored, np.frombuffer(content, "<f8", offset=stored.nbytes).reshape(-1, self.width)
-
-    def _content(self, path: str) -> pa.Buffer:
-        """A file on a mounted file system is mapped. One in an object store cannot be, and is read for each use."""
-        if path not in self._mapped:
-            file_system, location = fs.FileSystem.from_uri(path)
-            if not isinstance(file_system, fs.LocalFileSystem):
-                with file_system.open_input_file(location) as file:
-                    return file.read_buffer()
-            if len(self._mapped) >= MAX_OPEN_SHARDS:
-                self._mapped.popitem()
-            with pa.memory_map(location) as file:
-                self._mapped[path] = file.read_buffer()
-        return self._mapped[path]
+    def _row_starts(self, words: np.ndarray, in_file: np.ndarray) -> np.ndarray:
+        """Where each key's row lies in a file, given its place in the file's range; 0 for an unknown key."""
+        directory = words[-3 * self.shards_per_file :].view("<i8").reshape(3, -1)
+        borders = _borders(in_file, self.shards_per_file, range(self.shards_per_file))
+        first, size, row_bits = directory.repeat(borders[1:] - borders[:-1], axis=1)
+        mask = row_bits.view(np.uint64)
+        wanted = in_file * self.shards_per_file | mask
+        nearest = words.take(_last_at_most(words, first, first + size - 1, wanted))
+        return (first + size + (nearest & mask).view(np.intp) * self.width) * (nearest | mask == wanted)
 
 
 def count_into_arrays(
@@ -80,71 +84,134 @@ def count_into_arrays(
     entries: Callable[[pa.StringArray], Entries],
     summarize: Callable[[np.ndarray, np.ndarray], list[int]],
     width: int,
-    shards: int,
+    min_shards: int,
     folder: str,
 ) -> tuple[HashArrays, list[int]]:
     """Sum the ``entries`` of all texts by key into new files in ``folder``.
 
     Also returns the sum over all shards of what ``summarize`` makes of their rows of counts and each row's number of
-    keys. Tasks sum their own entries first, and send each shard a sorted run. Every attempt of a task writes under
-    a new name, and only the files of attempts that succeeded are listed.
+    keys. Tasks sum their own entries first, and send them as sorted runs. Every attempt of a task writes under a new
+    name, and only the files of attempts that succeeded are listed.
     """
     # Arrow knows the S3 file system by its plain name only.
     folder = qualified_uri(texts.sparkSession, folder).replace("s3a://", "s3://")
+    # A file that cannot be mapped is read whole, and so must stay small.
+    per_file = min(math.ceil(min_shards / FILES), MAX_SHARDS_PER_FILE if _is_mounted(folder) else 1)
+    n_files = math.ceil(min_shards / per_file)
+    shards = n_files * per_file
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, runs in groupby(_received(batches, width), key=lambda run: run[0] // per_file):
+            path, summaries = f"{folder}/shards-{number:06d}-{uuid.uuid4().hex}.bin", []
+            # A shard without keys reads the file's first zeros as one entry and its row.
+            directory, written = np.tile([[0], [1], [0]], per_file), 1 + width
+            with _new_file(path) as file:
+                file.write(np.zeros(written))
+                for shard, of_shard in groupby(runs, key=lambda run: run[0] % per_file):
+                    keys, sums = _summed(*_concatenated(of_shard), np.float64)
+                    rows, row_numbers = _distinct_rows(sums)
+                    row_bits = 2 ** (len(rows) - 1).bit_length() - 1
+                    file.write(keys * shards & ~np.uint64(row_bits) | row_numbers.astype(np.uint64))
+                    file.write(rows)
+                    directory[:, shard] = written, len(keys), row_bits
+                    written += len(keys) + rows.size
+                    summaries.append(summarize(rows, np.bincount(row_numbers)))
+                file.write(directory)
+            yield pa.record_batch([[number], [path], [np.sum(summaries, axis=0)]], FILE.split()[::2])
+
+    runs = _runs_by_shard(texts, entries, width, shards).repartitionById(n_files, F.expr(f"int(shard div {per_file})"))
+    listing = runs.sortWithinPartitions("shard").mapInArrow(write_files, FILE).rdd
+    written = {row.number: row for row in listing.collect()}
+    # The runs are about as large as the arrays, and would otherwise stay on disk until garbage is next collected.
+    listing.cleanShuffleDependencies(blocking=True)
+    files = [written[number].path if number in written else None for number in range(n_files)]
+    summaries = [summarize(np.zeros((0, width)), np.zeros(0)), *(row.summary for row in written.values())]
+    return HashArrays(files, per_file, width), np.sum(summaries, axis=0).tolist()
+
+
+def _runs_by_shard(
+    texts: DataFrame, entries: Callable[[pa.StringArray], Entries], width: int, shards: int
+) -> DataFrame:
+    """The entries as a ``RUN`` table in which each run belongs to one shard.
+
+    On the way, a run covers a ``span`` of shards and has the number of that range. A range has as many lots as shards,
+    so a lot is about as large as a shard. An entry's lot follows from its input partition, also in a retried task.
+    """
 
-    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0), BATCH_BYTES):
-                yield from _runs(*entries(part), shards)
-
-    def write_shard(runs: pa.Table) -> pa.Table:
-        shard = runs["shard"][0].as_py()
-        received = zip(runs["run"], runs["size"].to_pylist(), strict=True)
-        keys, amounts = zip(*(_unpacked(run.as_buffer(), size, width) for run, size in received), strict=True)
-        keys, sums = _summed(np.concatenate(keys), map(np.concatenate, zip(*amounts, strict=True)), np.float64)
-        rows, row_numbers = _distinct_rows(sums)
-        path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.bin"
-        _write(path, keys * np.uint64(shards) & ~_row_bits(len(rows)) | row_numbers.astype(np.uint64), rows)
-        summary = summarize(rows, np.bincount(row_numbers))
-        listed = pa.table([[shard], [path], [len(keys)], [summary]], SHARD.split()[::2])
-        return listed.set_column(0, "shard", listed["shard"].cast(pa.int32()))
+                for keys, sums in _combined(*entries(part)):
+                    yield _runs(keys, sums, shards, span, TaskContext.get().partitionId())
+
+    def narrowed(runs: DataFrame, span: int) -> DataFrame:
+        def divide(lot: pa.Table) -> pa.Table:
+            # Equal keys stay apart, since their sums might no longer be exact in single precision.
+            keys, amounts = _concatenated(_received(lot.to_batches(), width))
+            order = np.argsort(keys)
+            columns = [column.take(order) for column in amounts]
+            return pa.table(_runs(keys.take(order), columns, shards, span, lot["lot"][0].as_py()))
+
+        return runs.groupBy("shard", "lot").applyInArrow(divide, RUN)
 
     limit_batch_bytes(texts.sparkSession)
-    runs = texts.mapInArrow(send_runs, "shard int, size int, run binary")
-    listing = runs.groupBy("shard").applyInArrow(write_shard, SHARD).rdd
-    written = {row.shard: row for row in listing.collect()}
-    # The runs are about as large as the arrays, and would otherwise stay on disk until garbage is next collected.
-    listing.cleanShuffleDependencies(blocking=True)
-    files = [written[shard][1:3] if shard in written else None for shard in range(shards)]
-    summaries = [summarize(np.zeros((0, width)), np.zeros(0)), *(row.summary for row in written.values())]
-    return HashArrays(files, width), np.sum(summaries, axis=0).tolist()
+    span = math.ceil(shards / FAN_OUT)
+    runs = texts.mapInArrow(partial(send, span), RUN)
+    while span > 1:
+        span = math.ceil(span / FAN_OUT)
+        runs = narrowed(runs, span)
+    return runs
 
 
-def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]:
+@lru_cache(16)
+def _lowest_keys(shards: int, numbers: range) -> np.ndarray:
     """A key times ``shards`` has its shard above the 64th bit, and its place within that shard's range below."""
-    lowest = np.uint64([-(-shard * 2**64 // shards) for shard in range(shards)])
-    borders = [*np.searchsorted(sorted_keys, lowest).tolist(), len(sorted_keys)]
-    return ((shard, start, end) for shard, (start, end) in enumerate(pairwise(borders)) if start < end)
+    return np.uint64([-(-number * 2**64 // shards) for number in numbers])
+
+
+def _borders(sorted_keys: np.ndarray, shards: int, numbers: range) -> np.ndarray:
+    return np.concatenate([sorted_keys.searchsorted(_lowest_keys(shards, numbers)), [len(sorted_keys)]])
+
 
+def _ranges(sorted_keys: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, slice]]:
+    """The number of each range of ``span`` shards that has any of the keys, and where they stand."""
+    if len(sorted_keys):
+        first, last = (int(key) * shards // 2**64 // span for key in sorted_keys[[0, -1]])
+        borders = _borders(sorted_keys, shards, range(first * span, last * span + 1, span)).tolist()
+        yield from ((number, slice(a, b)) for number, (a, b) in enumerate(pairwise(borders), first) if a < b)
 
-def _row_bits(n_rows: int) -> np.uint64:
-    return np.uint64(2 ** (n_rows - 1).bit_length() - 1)
 
+def _last_at_most(words: np.ndarray, first: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The last place from ``first`` to ``last`` that is not above each wanted value, or else the first.
 
-def _last_at_most(stored: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The last place that is not above each wanted value. On even hashes, interpolation touches few pages."""
-    keys_per_hash = (len(stored) - 1) / max(1.0, float(stored[-1] - stored[0]))
-    at, goal = np.zeros(len(wanted), np.intp), wanted.astype(float)
+    On even hashes, interpolation touches few pages. The few values for which it fails are searched shard by shard.
+    """
+    keys_per_hash, goal = (last - first) * 2.0**-64, wanted.astype(float)
+    at = first + (goal * keys_per_hash).astype(np.intp)
     for _ in range(INTERPOLATIONS):
-        at = np.clip(at + (goal - stored.take(at)) * keys_per_hash, 0, len(stored) - 1).astype(np.intp)
+        at += ((goal - words.take(at)) * keys_per_hash).astype(np.intp)
+        at = np.minimum(np.maximum(at, first), last)
     at -= LAST_STEPS[0]
     for step in LAST_STEPS:
-        at += step * (stored.take(at + step, mode="clip") <= wanted)
-    missed = np.flatnonzero((stored.take(at, mode="clip") > wanted) | (stored.take(at + 1, mode="clip") <= wanted))
-    at[missed] = np.searchsorted(stored, wanted[missed], "right") - 1
+        at += step * (words.take(at + step, mode="clip") <= wanted)
+    at = np.minimum(np.maximum(at, first), last)
+    missed = np.flatnonzero((words[1:].take(at) <= wanted) & (at < last) | (words.take(at) > wanted) & (at > first))
+    for start in set(first[missed].tolist()):
+        in_shard = missed[first[missed] == start]
+        at[in_shard] = start + words[start + 1 : last[in_shard[0]] + 1].searchsorted(wanted[in_shard], "right")
     return at
 
 
+def _mostly_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table of the values and of zeros, and each value's place in it. Only values that lose their slot repeat."""
+    table = np.zeros(2 ** len(values).bit_length(), values.dtype)
+    places = values & (len(table) - 1)
+    table[places] = values
+    ousted = np.flatnonzero(table.take(places) != values)
+    places[ousted] = len(table) + np.arange(len(ousted))
+    return np.concatenate([table, values[ousted]]), places
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and each key's place among them.
 
@@ -180,16 +247,30 @@ def _distinct_rows(sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows.reshape(-1, len(sums)), coded.indices.to_numpy()
 
 
-def _runs(keys: np.ndarray, amounts: Sequence[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"shard": pa.int32(), "size": pa.int32(), "run": pa.binary()})
+def _combined(keys: np.ndarray, amounts: Sequence[np.ndarray]) -> Iterator[Entries]:
     for at in range(0, len(keys), COMBINED_ENTRIES):
         part = slice(at, at + COMBINED_ENTRIES)
-        distinct, sums = _summed(keys[part], (column[part] for column in amounts), np.float32)
-        runs = [
-            {"shard": shard, "size": end - start, "run": _packed(distinct[start:end], [s[start:end] for s in sums])}
-            for shard, start, end in _shard_ranges(distinct, shards)
-        ]
-        yield pa.RecordBatch.from_pylist(runs, schema)
+        yield _summed(keys[part], (column[part] for column in amounts), np.float32)
+
+
+def _runs(keys: np.ndarray, amounts: Sequence[np.ndarray], shards: int, span: int, origin: int) -> pa.RecordBatch:
+    """Cut sorted entries into one run per range of ``span`` shards."""
+    runs = [
+        (number, origin % span, len(keys[part]), _packed(keys[part], [column[part] for column in amounts]))
+        for number, part in _ranges(keys, shards, span)
+    ]
+    return pa.record_batch(list(map(pa.array, zip(*runs, strict=True))), RUN.split()[::2])
+
+
+def _received(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, Entries]]:
+    for batch in batches:
+        for shard, size, run in zip(batch["shard"].to_pylist(), batch["size"].to_pylist(), batch["run"], strict=True):
+            yield shard, _unpacked(run.as_buffer(), size, width)
+
+
+def _concatenated(runs: Iterable[tuple[int, Entries]]) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    keys, amounts = zip(*(entries for _, entries in runs), strict=True)
+    return np.concatenate(keys), map(np.concatenate, zip(*amounts, strict=True))
 
 
 def _packed(keys: np.ndarray, amounts: Sequence[np.ndarray]) -> bytes:
@@ -204,9 +285,25 @@ def _unpacked(run: pa.Buffer, size: int, width: int) -> Entries:
     return np.cumsum(gaps), content[8 * size :].view(np.float32).reshape(size, width).T
 
 
-def _write(path: str, *arrays: np.ndarray) -> None:
+def _is_mounted(path: str) -> bool:
+    return path.startswith("file:")
+
+
+@lru_cache(MAX_OPEN_FILES)
+def _mapped(path: str) -> np.ndarray:
+    """A file's 64-bit words. A name is never used again, so a worker keeps the mapping from task to task."""
+    with pa.memory_map(fs.FileSystem.from_uri(path)[1]) as file:
+        return np.frombuffer(file.read_buffer(), "<u8")
+
+
+def _fetched(path: str) -> np.ndarray:
+    """A file in an object store cannot be mapped, and is read for each use."""
+    file_system, location = fs.FileSystem.from_uri(path)
+    with file_system.open_input_file(location) as file:
+        return np.frombuffer(file.read_buffer(), "<u8")
+
+
+def _new_file(path: str) -> pa.NativeFile:
     file_system, location = fs.FileSystem.from_uri(path)
     file_system.create_dir(location.rpartition("/")[0])
-    with file_system.open_output_stream(location) as file:
-        for array in arrays:
-            file.write(array)
+    return file_system.open_output_stream(location)

@@ -67,8 +67,7 @@ def fit_ngrams(docs: DataFrame, order: int = 3, folder: str | None = None, shard
         levels.insert(0, level)
         discounts.insert(0, estimate_discounts(frequencies))
     root = [tokens, 0, total, *frequencies[:2], distinct - sum(frequencies[:2])]
-    saved = {"levels": [(level.shards, level.width) for level in levels], "discounts": discounts, "root": root}
-    files.publish_json(spark, f"{folder}/model.json", saved)
+    files.publish_json(spark, f"{folder}/model.json", {"levels": levels, "discounts": discounts, "root": root})
     return NgramModel(levels, discounts, root)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from grantloom.llm import queries
+from grantloom.llm import hash_arrays, queries
 from grantloom.llm.duckdb_sql import UNIGRAM_LIKELIHOODS
 from grantloom.llm.hash_arrays import count_into_arrays
 from grantloom.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_ngrams, load_ngrams, score_texts
@@ -88,6 +88,16 @@ def test_a_saved_model_in_many_shards_matches_the_textbook(spark, like_a_cluster
     assert all(perplexity == pytest.approx(10 ** (-score / n_tokens)) for _, score, n_tokens, perplexity in found)
 
 
+def test_shards_that_share_files_and_are_reached_through_ranges_match_the_textbook(spark, made_up_texts, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "FILES", 3)
+    monkeypatch.setattr(hash_arrays, "FAN_OUT", 7)
+    training, textbook = made_up_texts[:120], TextbookModel(made_up_texts[:120], 3)
+    model = fit_ngrams(documents(spark, enumerate(training)).repartition(5), shard_bytes=30)
+    assert all(len(level.files) == 3 and level.shards_per_file > 7 * 7 for level in model.levels)
+    found = rows(score_texts(documents(spark, enumerate(made_up_texts)), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx([textbook.score(text) for text in made_up_texts])
+
+
 def test_the_textbook_probabilities_add_up_to_one(made_up_texts):
     textbook = TextbookModel(made_up_texts, 3)
     assert FALLBACK_DISCOUNTS not in textbook.discounts.values()
