@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import comparable
 from grantloom.operators.edits import one_edit_apart
-from grantloom.operators.frames import constant, union_all
-from grantloom.operators.joins import lookup_join
-from grantloom.operators.ordered import running_sum, with_running
+from grantloom.operators.frames import constant
+from grantloom.operators.joins import PAIRING_BLOCK_ROWS, lookup_join
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
@@ -61,15 +60,16 @@ COMPARISONS = {
     ),
 }
 
-# The kinds of clue by which an account and an employee come to be compared.
+# The kinds of clue by which an account and an employee come to be compared. The commonest are cheapest in front.
 CLUES = (
-    *(("handle", name) for name in _ALL_HANDLES),
-    *(("number", f"{name}_number") for name in _ALL_HANDLES),
-    *(("letters", rf"nullif(regexp_replace({name}, r'\P{{L}}', ''), '')") for name in _ALL_HANDLES),
     ("first_name", "first_name"),
     ("last_name", "last_name"),
-    ("name", "concat(first_name, ' ', last_name)"),
+    *(("number", f"{name}_number") for name in _ALL_HANDLES),
+    *(("letters", rf"nullif(regexp_replace({name}, r'\P{{L}}', ''), '')") for name in _ALL_HANDLES),
+    *(("handle", name) for name in _ALL_HANDLES),
 )
+_DETAILS = f"struct(first_name, last_name, since, {', '.join(f'{name}, {name}_number' for name in _ALL_HANDLES)})"
+_LEVELS = [f"coalesce({sql}, {MISSING}) AS {name}" for name, sql in COMPARISONS.items()]
 
 
 def tidy(records: DataFrame) -> DataFrame:
@@ -80,30 +80,34 @@ def tidy(records: DataFrame) -> DataFrame:
     return records.withColumns({**names, **handles, "since": F.to_date("since")}).withColumns(numbers)
 
 
-def compare_candidates(accounts: DataFrame, employees: DataFrame, neighbours: int = 5) -> DataFrame:
-    """The plausible pairs of tidied account and employee, with the agreement of each field.
+def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per tidied account and pattern of agreements, the number of ``candidates`` and their least ``employee_id``.
 
-    An account meets the employees who share a clue with it, or whose handle is one typing error from its own. Where
-    many share a clue, like a common name, date and names refine it: the account meets the ``neighbours`` on either
-    side of its own place in that order (Hernández and Stolfo, 1995).
+    An account meets every employee who shares a clue with it, however common, or whose handle is one typing error
+    from a handle that no employee has. The work for a clue is its accounts times its employees. Blocks of employees
+    spread that over tasks, and pairs are counted where they arise, without being shuffled or stored.
     """
-    listed = f"stack({len(CLUES)}, {', '.join(f"'{kind}', {sql}" for kind, sql in CLUES)}) AS (kind, clue)"
-    order = ["since", "last_name", "first_name"]
-    asked, offered = (
-        side.selectExpr(key, *order, listed).where("clue IS NOT NULL")
-        for side, key in ((accounts, "account_key"), (employees, "employee_id"))
+    people = materialize(_with_clues(employees, "employee_id", "person"))
+    offered = people.withColumn("clue", F.explode("clues"))
+    blocks = offered.groupBy("clue").agg(F.expr(f"ceil(count(*) / {PAIRING_BLOCK_ROWS}) AS blocks"))
+    divided = materialize(blocks.where("blocks > 1"))
+
+    def in_blocks(side: DataFrame, block: str) -> DataFrame:
+        sized = lookup_join(side, divided, "clue", "left").fillna({"blocks": 1})
+        return sized.withColumn("block", F.expr(block)).drop("blocks")
+
+    asked = (
+        _with_meant_handles(materialize(_with_clues(accounts, "account_key", "account")), people)
+        .selectExpr("*", "posexplode(clues) AS (place, clue)")
+        .selectExpr("account_key", "account", "clue", "slice(clues, 1, place) AS earlier_clues")
     )
-    used, known = (side.where("kind = 'handle'").select("clue").distinct() for side in (asked, offered))
-    typos = one_edit_apart(materialize(used.subtract(known)), materialize(known.toDF("meant")))
-    corrected = lookup_join(asked.where("kind = 'handle'"), typos, "clue").withColumn("clue", F.col("meant"))
-    clues = materialize(union_all([asked, corrected.drop("meant"), offered]).distinct())
-
-    count = running_sum("int(employee_id IS NOT NULL)")
-    placed = materialize(with_running(clues, ["kind", "clue"], [*order, "employee_id", "account_key"], place=count))
-    around = f"explode(sequence(greatest(1, place - {neighbours} + 1), place + {neighbours})) AS place"
-    seeking = placed.where("employee_id IS NULL").selectExpr("account_key", "kind", "clue", around)
-    pairs = lookup_join(seeking, placed.where("employee_id IS NOT NULL").drop("account_key"), ["kind", "clue", "place"])
-    return _compared(pairs.select("account_key", "employee_id").distinct(), accounts, employees)
+    seeking = in_blocks(asked, "explode(sequence(0, blocks - 1))")
+    # Size estimates overlook that each row makes many pairs. A broadcast would leave them all to a few tasks.
+    placed = in_blocks(offered, "pmod(xxhash64(employee_id), blocks)").hint("merge")
+    # A pair that shares several clues counts under the first of them.
+    pairs = lookup_join(seeking, placed, ["clue", "block"]).where("NOT arrays_overlap(earlier_clues, clues)")
+    patterns = pairs.selectExpr("account_key", "employee_id", *_LEVELS).groupBy("account_key", *COMPARISONS)
+    return patterns.agg(F.min("employee_id").alias("employee_id"), F.count("*").alias("candidates"))
 
 
 def learn_weights(accounts: DataFrame, employees: DataFrame, candidates: DataFrame, store: TableStore) -> None:
@@ -140,22 +144,42 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
     return weighed.groupBy("account_key").agg(
         F.expr("min_by(employee_id, struct(-bits, employee_id)) AS employee_id"),
         F.round(F.max("bits"), 6).alias("match_weight"),
-        F.round(F.max("odds") / (1 + F.sum("odds")), 6).alias("match_probability"),
-        F.count("*").alias("candidates"),
+        F.round(F.expr("max(odds) / (1 + sum(odds * candidates))"), 6).alias("match_probability"),
+        F.sum("candidates").alias("candidates"),
+    )
+
+
+def _with_clues(records: DataFrame, key: str, details: str) -> DataFrame:
+    listed = ", ".join(f"concat('{kind}:', {sql})" for kind, sql in CLUES)
+    clues = f"array_distinct(array_compact(array({listed})))"
+    return records.selectExpr(key, f"{_DETAILS} AS {details}", f"{clues} AS clues")
+
+
+def _with_meant_handles(accounts: DataFrame, people: DataFrame) -> DataFrame:
+    """Add to each account's clues the employees' handles that are one typing error from an unknown one of its own."""
+    used, known = (
+        side.withColumn("clue", F.explode("clues"))
+        .where("startswith(clue, 'handle:')")
+        .withColumn("handle", F.expr("substr(clue, length('handle:') + 1)"))
+        for side in (accounts, people)
     )
+    meant = materialize(known.selectExpr("handle AS meant").distinct())
+    typos = one_edit_apart(materialize(used.select("handle").subtract(meant)), meant)
+    corrected = lookup_join(used, typos, "handle").groupBy("account_key")
+    added = materialize(corrected.agg(F.expr("sort_array(collect_set(concat('handle:', meant))) AS added")))
+    all_clues = F.expr("array_union(clues, coalesce(added, array()))")
+    return accounts.join(added, "account_key", "left").withColumn("clues", all_clues).drop("added")
 
 
 def _compared(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    details = F.struct("first_name", "last_name", "since", *_ALL_HANDLES, *(f"{name}_number" for name in _ALL_HANDLES))
-    with_people = lookup_join(pairs, employees.select("employee_id", details.alias("person")), "employee_id")
-    described = with_people.join(accounts.select("account_key", details.alias("account")), "account_key")
-    levels = (f"coalesce({sql}, {MISSING}) AS {name}" for name, sql in COMPARISONS.items())
-    return described.selectExpr("account_key", "employee_id", *levels)
+    with_people = lookup_join(pairs, employees.selectExpr("employee_id", f"{_DETAILS} AS person"), "employee_id")
+    described = with_people.join(accounts.selectExpr("account_key", f"{_DETAILS} AS account"), "account_key")
+    return described.selectExpr("account_key", "employee_id", *_LEVELS, "1 AS candidates")
 
 
 def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Which level each field shows in each pattern, and the pattern's number of pairs. There are at most 256."""
-    counted = np.array(sorted(compared.groupBy(*COMPARISONS).count().collect()), dtype=np.int64)
+    counted = np.array(sorted(compared.groupBy(*COMPARISONS).sum("candidates").collect()), dtype=np.int64)
     counted = counted.reshape(-1, len(COMPARISONS) + 1)
     return counted[:, :-1, None] == np.arange(MISSING), counted[:, -1]
 

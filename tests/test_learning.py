@@ -241,6 +241,37 @@ def test_planted_links_are_found_among_namesakes_in_every_system(spark, tmp_path
         assert len(found & true) >= 0.95 * max(len(found), len(true)), system
 
 
+@pytest.mark.parametrize("namesakes", [40, 1_200])
+def test_an_owner_is_found_behind_any_number_of_namesakes(spark, tmp_path, namesakes):
+    # All people are made up. Each clue of the owner is shared by many who were hired before and after.
+    staff = [(0, "Ann", "Lee", "ann.lee2", None, START)]
+    for n in range(1, namesakes + 1):
+        hired = START + timedelta(n * (-1) ** n)
+        staff += [(n, "Ann", "Lee", f"ann.lee{n + 100}", None, hired), (-n, "Bo", "Kim", f"kim2.{n}", None, hired)]
+    late = START + timedelta(2_000)
+    accounts = [
+        ("late", "Ann", "Lee", "alee2", None, late),
+        ("tied", "Ann", "Lee", None, None, late),
+        ("undated", "Ann", "Lee", "alee2", None, None),
+    ]
+    described = "first_name string, last_name string, login string, email string, since timestamp_ntz"
+    compared = linkage.compare_candidates(
+        linkage.tidy(frame(spark, f"account_key string, {described}", accounts)),
+        linkage.tidy(frame(spark, f"employee_id int, {described}", staff)),
+    )
+    store = TableStore(spark, tmp_path)
+    weights = {"name": [-4.0, 2.0, 8.0, 0.0], "login": [-4.0, 8.0, 12.0, 0.0]}
+    store.state.update(prior_bits=-10.0, weights=weights)
+
+    owned = round(2**6 / (1 + 2**6 + 2 * namesakes * 2**-6), 6)
+    tied = round(2**-2 / (1 + (namesakes + 1) * 2**-2), 6)
+    assert rows(linkage.best_links(compared, store)) == [
+        ("late", 0, 16.0, owned, len(staff)),
+        ("tied", 0, 8.0, tied, namesakes + 1),
+        ("undated", 0, 16.0, owned, len(staff)),
+    ]
+
+
 def test_linked_sample_accounts_are_those_without_an_exact_match(spark, folder):
     duck = duckdb_over(folder)
     duck.register("links", queries.probabilistic_account_linking(spark, folder).toArrow())
