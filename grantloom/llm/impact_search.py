@@ -25,8 +25,8 @@ from grantloom.storage.scratch import materialize, materialize_measuring
 SHARD = """
     shard int, vec_ids array<bigint>, components array<bigint>,
     impacts array<bigint>, dimensions array<bigint>, sizes array<bigint>, postings array<int>"""
-# Inner products of vectors up to this squared length fit in 64 bits.
-MAX_SQUARED_LENGTH = 9e18
+# An inner product fits in 64 bits if the product of the two vectors' lengths is at most this.
+MAX_LENGTH_PRODUCT = 9e18
 QUERIES_AT_ONCE = 128
 COMPONENTS_AT_ONCE = 1 << 20
 # A query reads on while it has more than this many possible members per wanted one, since rescoring them costs more.
@@ -55,8 +55,8 @@ def integer_vector(vector: Column | str, scale: int) -> Column:
 def build_index(vectors: DataFrame, shard_rows: int = 8_192, impact_levels: int = 32) -> ImpactIndex:
     """Index rows of ``vec_id`` and an integer ``vector``, in shards of about ``shard_rows``.
 
-    A row takes no part if its ID, its vector or a component is null, or if its scores might not fit in 64 bits. Of
-    rows with the same ID, the least vector counts. A short vector has zeros at its end. Other columns are ignored.
+    A row takes no part if its ID, its vector or a component is null. Every other row is a candidate of its own, even
+    if its ID is repeated. A short vector has zeros at its end. Other columns are ignored.
     """
     dealt, shard_count = _dealt(vectors, "shard", shard_rows)
 
@@ -86,7 +86,10 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, skip_own: bool = True
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns and follow the rules of ``build_index``. Ties go to the smaller ID. With ``skip_own``, a
-    query does not find the row of its own ID. One task holds one shard and one block of about ``block_rows`` queries.
+    query does not find the rows of its own ID. Queries with the same ID share one ranking. The search fails if the
+    lengths of a query and a row multiply to over ``MAX_LENGTH_PRODUCT``, since their score might not fit in 64 bits.
+
+    One task holds one shard and one block of about ``block_rows`` queries.
     """
     blocks, block_count = _dealt(queries, "block", block_rows)
     partitions = shuffle_partitions(queries.sparkSession)
@@ -117,11 +120,13 @@ class ShardSearcher:
     def __init__(self, shard: dict[str, np.ndarray]):
         self.ids = shard["vec_ids"]
         self.matrix = shard["components"].reshape(len(self.ids), -1)
+        self.lengths = np.linalg.norm(self.matrix, axis=1)
         rows = np.split(shard["postings"].astype(np.intp), offsets_of(shard["sizes"])[1:])
         self.stretches = list(self._stretches(zip(shard["impacts"].tolist(), shard["dimensions"].tolist(), rows)))
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Iterator[np.ndarray]:
         """The best ``k`` of each query as three rows (query ID, row ID, score), as soon as they are proven."""
+        self._refuse_overflow(query_ids, queries, skip_own)
         scores = np.zeros((len(self.ids), len(queries)), np.float32)
         if skip_own:
             scores[self.ids[:, None] == query_ids] = -np.inf
@@ -130,7 +135,7 @@ class ShardSearcher:
             for impact, dimension, rows in stretch.segments:
                 scores[rows] += impact * weights[dimension]
 
-            ceilings = scores + np.outer(stretch.unread, np.linalg.norm(weights, axis=0))
+            ceilings = scores + np.outer(stretch.unread, np.linalg.norm(queries, axis=1).astype(np.float32))
             possible = ceilings >= self._thresholds(scores, queries, k)
             done = (possible.sum(axis=0) <= RESCORED_PER_RESULT * k) | (stretch is self.stretches[-1])
             if done.any():
@@ -139,10 +144,17 @@ class ShardSearcher:
             if not len(queries):
                 return
 
+    def _refuse_overflow(self, query_ids: np.ndarray, queries: np.ndarray, skip_own: bool) -> None:
+        lengths = np.linalg.norm(queries, axis=1)
+        at_risk = lengths * self.lengths.max() > MAX_LENGTH_PRODUCT
+        for query_id, length in zip(query_ids[at_risk], lengths[at_risk], strict=True):
+            for vec_id in self.ids[length * self.lengths > MAX_LENGTH_PRODUCT]:
+                if not skip_own or vec_id != query_id:
+                    raise OverflowError(f"the score of query {query_id} and vector {vec_id} might not fit in 64 bits")
+
     def _stretches(self, segments: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[_Stretch]:
         """A proof is tried whenever the unread lengths have halved. They include a margin for rounding errors."""
-        unread = self.matrix.astype(float)
-        lengths = np.linalg.norm(unread, axis=1)
+        unread, lengths = self.matrix.astype(float), self.lengths
         margin = 4 * (unread.shape[1] + 4) * np.finfo(np.float32).eps * lengths
         waiting, next_try = [], lengths.mean() / 2
         for _, level in groupby(segments, key=lambda segment: abs(segment[0])):
@@ -180,12 +192,13 @@ class ShardSearcher:
 
 def _dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """The rows that take part, hashed into numbered groups of about ``size``, and the number of groups."""
-    fits = f"aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) <= {MAX_SQUARED_LENGTH}"
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-    once = usable.where(f"vec_id IS NOT NULL AND {fits}").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    stored, measured = materialize_measuring(once, n_rows="count(*)")
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
+    usable = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    # Rows are dealt by a number of their own, so that a much repeated ID does not fill one group.
+    numbered = usable.withColumn("row_no", F.monotonically_increasing_id())
+    stored, measured = materialize_measuring(numbered, n_rows="count(*)")
     count = max(1, math.ceil(measured["n_rows"] / size))
-    return stored.withColumn(name, F.expr(f"int(pmod(xxhash64(vec_id), {count}))")), count
+    return stored.withColumn(name, F.expr(f"int(pmod(xxhash64(row_no), {count}))")).drop("row_no"), count
 
 
 def _as_matrix(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:

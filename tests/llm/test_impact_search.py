@@ -5,6 +5,7 @@ from operator import mul
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from grantloom.llm import queries
 from grantloom.llm.duckdb_sql import NEAREST_VECTORS
@@ -19,8 +20,10 @@ def as_table(spark, listed):
 
 def brute_force(vectors, asking, k, skip_own=True):
     found = []
-    for query_id, query in sorted(asking.items()):
-        scored = [(-sum(map(mul, query, vector)), n) for n, vector in vectors.items() if not skip_own or n != query_id]
+    for query_id in sorted({n for n, _ in asking}):
+        own = [query for n, query in asking if n == query_id]
+        others = [(n, vector) for n, vector in vectors if not skip_own or n != query_id]
+        scored = [(-sum(map(mul, query, vector)), n) for query in own for n, vector in others]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -38,18 +41,31 @@ def test_results_are_exact_over_many_shards_and_blocks(spark, spread, impact_lev
     vectors = dict(zip(range(-20, 880), matrix.tolist(), strict=True))
     asking = {n: vector for n, vector in vectors.items() if n % 7 == 1}
     index = build_index(as_table(spark, vectors.items()), 250, impact_levels)
-    assert rows(search(index, as_table(spark, asking.items()), 5, block_rows=50)) == brute_force(vectors, asking, 5)
+    found = search(index, as_table(spark, asking.items()), 5, block_rows=50)
+    assert rows(found) == brute_force(vectors.items(), asking.items(), 5)
 
 
 @pytest.mark.parametrize("skip_own", [True, False])
 def test_odd_vectors_and_too_few_candidates(spark, skip_own):
-    usable = {1: [3, -4], 2: [], 3: [1, 2, 3, 4, 5], 4: [-1], 5: [0, 0, 0]}
-    unusable = [(None, [9]), (6, None), (7, [1, None]), (8, [2**62]), (1, [3, -4]), (4, [8])]
-    table = as_table(spark, [*usable.items(), *unusable])
+    usable = [(1, [3, -4]), (2, []), (3, [1, 2, 3, 4, 5]), (4, [-1]), (5, [0, 0, 0]), (1, [3, -4]), (4, [8])]
+    unusable = [(None, [9]), (6, None), (7, [1, None])]
+    table = as_table(spark, [*usable, *unusable])
     found = search(build_index(table, shard_rows=2), table, 20, skip_own)
     assert rows(found) == brute_force(usable, usable, 20, skip_own)
 
 
+def test_a_very_long_vector_is_a_candidate_and_a_query(spark):
+    listed = [(0, [2**40, 1]), *((n, [n - 5, n % 3]) for n in range(1, 40))]
+    table = as_table(spark, listed)
+    assert rows(search(build_index(table), table, 3)) == brute_force(listed, listed, 3)
+
+
+def test_a_score_that_might_overflow_is_an_error(spark):
+    table = as_table(spark, [(1, [3, -4]), (8, [2**62])])
+    with pytest.raises(PythonException, match="might not fit in 64 bits"):
+        search(build_index(table), table, 3).collect()
+
+
 def test_components_that_are_not_finite_become_null(spark):
     table = frame(spark, "x array<float>", [([0.99, -0.001, None, math.nan, math.inf, -math.inf],), (None,)])
     assert rows(table.select(integer_vector("x", 64))) == [(None,), ([63, -1, None, None, None, None],)]
