@@ -18,6 +18,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's readers resolve it. The catalog would look for a relative one in the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
