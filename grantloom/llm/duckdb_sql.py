@@ -27,3 +27,23 @@ UNIGRAM_LIKELIHOODS = r"""
     SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
            sum(log10((coalesce(seen, 0) + 1) / (train_tokens + vocabulary + 1))) AS base_score
     FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
+
+INFILLING_EXAMPLES = """
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+               [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+        FROM documents
+    ), cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+               '<P>' || substr(whole, 1, low) AS head, '<M>' || substr(whole, low + 1, high - low) AS middle,
+               '<S>' || substr(whole, high + 1) AS tail,
+               CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                    WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn
+    )
+    SELECT doc_id, n, form, if(form <> 'plain', low, NULL) AS prefix_chars,
+           if(form <> 'plain', high - low, NULL) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle
+                  ELSE whole END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM cut"""

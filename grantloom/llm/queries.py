@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.chat import content_part, format_conversations, read_loss_texts, read_turns
 from grantloom.llm.exact_dedup import exact_copy_groups
+from grantloom.llm.fill_in_middle import fill_in_middle, restored_text
 from grantloom.llm.html_extraction import extract_main_text
 from grantloom.llm.impact_search import build_index, integer_vector, search
 from grantloom.llm.kneser_ney import fit_ngrams, score_texts
 from grantloom.llm.language_id import fit_languages, identify_languages
 from grantloom.llm.packing import cut_documents, place_pieces
+from grantloom.llm.prefix_trie import Trie, member_digests
 from grantloom.llm.sentence_pieces import round_trip_pieces
 from grantloom.llm.simhash import near_copy_groups
+from grantloom.llm.substring_dedup import remove_repeated_passages
 from grantloom.llm.tables import read_corpus_table
 
 PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -115,3 +118,33 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of the output and of the text restored from it."""
+    return fill_in_middle(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Every node of a trie, with a digest in place of the conversations that end there."""
+    nodes = trie.nodes.join(member_digests(trie.ends), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to strings of 100 bytes that have occurred before, with a digest of what is left."""
+    return remove_repeated_passages(read_corpus_table(spark, folder, "documents"), window=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
