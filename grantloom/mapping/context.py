@@ -9,12 +9,14 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from grantloom.functions.coercion import Expressions, as_text
 from grantloom.functions.helpers import register_helpers
 from grantloom.operators.frames import union_all, with_each_element
+from grantloom.operators.intervals import interval_join
 from grantloom.operators.joins import lookup_join, pair_with_each
+from grantloom.operators.patterns import substring_join, wildcard_join
 from grantloom.plans.spec import DynamicEntitlement, GrantMapping, Match, ResourceMapping
 
 logger = logging.getLogger(__name__)
@@ -56,7 +58,8 @@ def map_rows_on_resources(
     """
     context = resource_context(resources)
     if match:
-        return _apply_mappings(_join_on_match(rows, context, match), mappings, fields)
+        join = _join_on_test if match.operands() else _join_on_match
+        return _apply_mappings(join(rows, context, match), mappings, fields)
     return union_all(_apply_mappings(_join_on_skip(rows, context, m.skip_if), [m], fields) for m in mappings)
 
 
@@ -80,6 +83,23 @@ def _join_on_match(rows: DataFrame, context: DataFrame, match: Match) -> DataFra
     return pairs.drop("_match_key", "_row_keys", "_resource_keys")
 
 
+def _join_on_test(rows: DataFrame, context: DataFrame, match: Match) -> DataFrame:
+    tested, subject, testing = (rows, match.row, context) if match.row else (context, match.resource, rows)
+    if not match.between:
+        tested, testing = _with_text(tested, subject, "_subject"), _with_text(testing, *match.operands(), "_operand")
+        join = wildcard_join if match.like else substring_join
+        return join(tested, "_subject", testing, "_operand").drop("_subject", "_operand")
+    bounds = dict(zip(("_from_bound", "_to_bound"), map(F.expr, match.between), strict=True))
+    testing, value = testing.withColumns(bounds), F.expr(subject)
+    if isinstance(Expressions(tested).type_of(subject), StringType):
+        value = value.try_cast(Expressions(testing).type_of(f"coalesce({', '.join(bounds)})"))
+    return interval_join(tested.withColumn("_subject", value), "_subject", testing, *bounds).drop("_subject", *bounds)
+
+
+def _with_text(side: DataFrame, expression: str, name: str) -> DataFrame:
+    return side.where(F.expr(expression).isNotNull()).withColumn(name, Expressions(side).text(expression))
+
+
 def _with_match_key(side: DataFrame, expression: str, list_column: str) -> DataFrame:
     """Add the expression's text as ``_match_key``, with one row per element of a list. Null matches nothing."""
     value, data_type = F.expr(expression), Expressions(side).type_of(expression)

@@ -1,6 +1,6 @@
 """What the mapping queries return, stated independently in DuckDB SQL for the tests to compare with."""
 
-from grantloom.functions.duckdb_sql import CAPABILITIES, slug, text, time_text, title
+from grantloom.functions.duckdb_sql import CAPABILITIES, slug, text, time_text, title, upper
 
 CATALOG_ENTRIES = """
     entries AS (
@@ -103,3 +103,14 @@ GRANTS_UNION = """
     FROM listed JOIN dba_users ON grantee = username WHERE admin_option = 'YES'
     UNION ALL
     SELECT 'role:' || granted_role || ':assigned', 'role', grantee FROM listed JOIN dba_roles ON grantee = role_name"""
+
+GRANTS_BY_PATTERN = f"""
+    SELECT 'account' AS resource_type, username AS resource_id, 'owner' AS entitlement_key, id::VARCHAR AS principal_id,
+           count(*) AS source_rows
+    FROM (SELECT id, {upper("trim(username, ' ')")} AS login FROM app_users)
+    JOIN (SELECT username, {upper("username")} AS shouted FROM dba_users) ON contains(shouted, login)
+    WHERE login <> '' GROUP BY ALL
+    UNION ALL
+    SELECT 'entry', entry_path, access_level, user_id::VARCHAR, count(*)
+    FROM user_access JOIN (SELECT DISTINCT entry_path FROM app_catalog) ON entry_path LIKE scope_path
+    WHERE scope_path <> '' AND access_level <> '' GROUP BY ALL"""

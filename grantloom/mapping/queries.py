@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.functions.vocabulary import recognized_account_type
 from grantloom.mapping.connector import Connector
 from grantloom.mapping.context import derive_with_resource
@@ -14,7 +16,9 @@ from grantloom.mapping.grants import GrantRows, concatenate_grants, map_grants
 from grantloom.mapping.resources import map_resources
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
-from grantloom.plans.spec import GrantMapping, ResourceMapping, Trait
+from grantloom.plans.loader import bundled_mapping
+from grantloom.plans.spec import GrantMapping, Match, ResourceMapping, Trait
+from grantloom.session import concurrently
 from grantloom.sources.tables import folder_source, read_table
 from grantloom.storage.scratch import materialize, scratch_folder
 from grantloom.storage.store import save_table
@@ -155,12 +159,42 @@ def grants_by_scope(spark: SparkSession, folder: str) -> DataFrame:
 
     Each app is listed under all its ancestors, which turns the prefix test into an equi-join.
     """
-    catalog = Connector.bundled(spark, folder, "catalog")
-    (query,) = catalog.app.resource_types["app"].grants
-    rows = catalog.rows(query)
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    grants = map_grants(counted, catalog.resources("app"), query.map, query.match, ["copies"])
-    return grants.groupBy("resource_id", "entitlement_key", "principal_id").agg(F.sum("copies").alias("source_rows"))
+    return _grants_of_type(Connector.bundled(spark, folder, "catalog"), "app").drop("resource_type")
+
+
+def grants_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Grants that follow from names, with the number of rows behind each.
+
+    An application user owns every database account whose name contains their login, such as a personal test or admin
+    account. An access row applies to every catalog entry whose path fits its scope, read as a wildcard pattern.
+    """
+    source = folder_source(spark, folder, "app_users", "dba_users", "user_access", "app_catalog")
+    naming = Connector(bundled_mapping("naming"), source)
+    by_type = (partial(_grants_of_type, naming, type_id) for type_id in naming.app.resource_types)
+    return union_all(concurrently(spark, by_type))
+
+
+def grants_on_account_ranges(ranges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Delegated access: each range's ``user_id`` has its ``access_level`` on the accounts from ``low`` to ``high``.
+
+    ``source_rows`` counts the ranges behind each grant. They may overlap, nest or span all accounts.
+    """
+    resources = map_resources(accounts, "user", ResourceMapping(id="id", display_name="username"))
+    mapping = GrantMapping(principal_type="user", principal_id="user_id", entitlement_key="access_level")
+    query = GrantRows(ranges, [mapping], Match(between=("low", "high")))
+    return _counted_grants(query, resources).drop("resource_type")
+
+
+def _grants_of_type(connector: Connector, type_id: str) -> DataFrame:
+    (query,) = connector.app.resource_types[type_id].grants
+    return _counted_grants(GrantRows(connector.rows(query), query.map, query.match), connector.resources(type_id))
+
+
+def _counted_grants(query: GrantRows, resources: DataFrame) -> DataFrame:
+    """Each distinct grant with its ``source_rows``. Equal rows are counted first, and matched only once."""
+    counted = query.rows.groupBy(*query.rows.columns).agg(F.count("*").alias("copies"))
+    grants = map_grants(counted, resources, query.mappings, query.match, ["copies"])
+    return grants.groupBy(*ENTITLEMENT_PARTS, "principal_id").agg(F.sum("copies").alias("source_rows"))
 
 
 def grants_every_resource(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,13 +112,36 @@ class GrantMapping:
 
 @dataclass(frozen=True, kw_only=True)
 class Match:
-    """Says which resources a row is about: those for which the two expressions are equal as text.
+    """Says which resources a row is about. Null matches nothing.
 
-    Either may be a list, in which case any element counts.
+    By default they are those for which ``row`` and ``resource`` are equal as text. Either may be a list, in which case
+    any element counts. A match may instead have one test, whose operands are expressions on the row:
+
+    - ``between``: ``resource`` lies between two bounds, both included. If it is text, it is read as the bounds' type.
+    - ``contains``: ``resource`` has the operand in it.
+    - ``like``: all of ``resource`` fits the operand, in which ``%`` is any text and ``_`` any one character.
+
+    A test that comes with ``row`` is the other way round: it tests ``row``, and its operands are on the resource.
     """
 
-    row: str
+    row: str | None = None
     resource: str = "resource.ID"
+    between: tuple[str, ...] = ()
+    contains: str | None = None
+    like: str | None = None
+
+    def __post_init__(self):
+        tests = list(filter(None, (self.between, self.contains, self.like)))
+        if len(tests) > 1 or not (tests or self.row):
+            raise MappingError("a match needs a row or one of between, contains and like")
+        if self.between and len(self.between) != 2:
+            raise MappingError("between needs a low and a high bound")
+        if tests and self.row and self.resource != Match.resource:
+            raise MappingError("a test applies to either row or resource")
+
+    def operands(self) -> tuple[str, ...]:
+        """The operands of the test; none for an equality."""
+        return self.between or tuple(filter(None, (self.contains, self.like)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -134,10 +157,12 @@ class Query:
     """SQL for the source to run, and ``columns`` that Spark derives from its result.
 
     ``split_on`` lists the columns by which a database is read in parallel. ``:name`` is a parameter of the mapping.
+    ``key`` lists the columns by which a re-sync tells rows apart, if they are other than those of ``split_on``.
     """
 
     sql: str
     split_on: str | None = None
+    key: str | None = None
     columns: dict[str, str] = field(default_factory=dict)
     quarantine: Quarantine | None = None
 
