@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantloom.session import shuffle_partitions
 
@@ -31,6 +32,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in all of its columns. Null is a value like any other."""
+    key = F.struct(*keys.columns).alias("_key")
+    return lookup_join(rows.select("*", key), keys.select(key), "_key", "left_anti").drop("_key")
+
+
 def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Give every row one copy per row of ``others``, for results that are defined that way.
 

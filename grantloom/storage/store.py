@@ -11,34 +11,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantloom.operators.frames import union_all
-from grantloom.operators.joins import lookup_join
+from grantloom.operators.joins import without_keys
 from grantloom.storage import files
-from grantloom.storage.scratch import write_table
+from grantloom.storage.buckets import Bucketing, read_bucketed, write_bucketed
+from grantloom.storage.scratch import materialize, write_table
 
-# This many upserts are folded into the buckets that they touch, and this many appends of one generation into one.
-COMPACT_AFTER = 16
-# A table with a key is divided by its hash into buckets of about this many rows.
+# Unless the caller gives their number, a table with a key starts with buckets of about this many rows.
 BUCKET_ROWS = 1_000_000
 
 
 class TableStore:
     """The newest version of the tables in ``folder``, or an earlier ``version``.
 
-    Every write goes to a new sub-folder. ``commit`` then publishes a numbered JSON file that lists the sub-folders
-    of each table and holds ``state``, the job's own progress. Until then only this object sees the changes, so
-    readers never meet a half-written version and a stopped job leaves the previous one in force.
+    A table is some folders of plain Parquet files, and every write goes to a new one. ``commit`` publishes a numbered
+    JSON file that points to each table's folders and holds ``state``, the job's own progress. Until then only this
+    object sees the changes, so readers never meet a half-written version and a stopped job leaves the previous one.
 
-    A folder takes one writer at a time; a second writer's commit fails. Nothing is overwritten or deleted.
+    A table with a key has a folder per hash bucket, and keeps their number for life. Give ``buckets`` if new tables
+    will grow far beyond their first size. A folder takes one writer at a time; a second writer's commit fails. Nothing
+    is overwritten or deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("a table needs at least one bucket")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.version = self._newest_version() if version is None else version
         saved = files.read_json(spark, self._version_file(self.version)) if self.version else {}
         self.state: dict[str, Any] = saved.get("state", {})
         self._tables: dict[str, dict] = saved.get("tables", {})
+        self._buckets = buckets
         self._lock = threading.Lock()
 
     def __contains__(self, name: str) -> bool:
@@ -49,64 +52,73 @@ class TableStore:
         with self._lock:
             return sorted(name for name in self._tables if name.startswith(prefix))
 
+    def layout(self, name: str) -> Bucketing | None:
+        """The layout that Spark can join the table on, if it was written with one."""
+        saved = self._tables.get(name, {}).get("layout")
+        return Bucketing(*saved) if saved else None
+
     def read(self, *names: str) -> DataFrame:
         """The rows of a table, or of several with equal columns. Later changes do not affect the returned frame."""
         if missing := [name for name in names if name not in self]:
             raise KeyError(f"{self.folder} has no table {missing[0]!r}")
-        tables = [self._tables[name] for name in names]
-        if any("key" in table for table in tables):
-            return union_all(map(self._after_upserts, tables))
-        return self._scan(tables[0], *(part["rows"] for table in tables for part in table["parts"]))
+        table, paths = self._tables[names[0]], [path for name in names for path in self._tables[name]["folders"]]
+        if len(names) == 1 and (layout := self.layout(names[0])):
+            return read_bucketed(self.spark, f"{self.folder}/{paths[0]}", StructType.fromJson(table["schema"]), layout)
+        return self._scan(table, paths)
 
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
         """At least all rows of a table under the keys in ``keys``. Buckets that hold none of them are not read."""
         table = self._tables[name]
-        if len(table.get("buckets", ())) < 2:
-            return self.read(name)
-        return self._after_upserts(table, [number for (number,) in keys.select(_bucket(table)).distinct().collect()])
+        return self._scan(table, (table["folders"][number] for number in _touched(table, keys)))
+
+    def replace(self, name: str, rows: DataFrame, layout: Bucketing | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, if wanted with one sorted file per bucket. Returns them as written."""
+        path = _new_path(name)
+        table = {"folders": [path]}
+        if layout:
+            written = write_bucketed(rows.repartition(layout.count, *layout.key), f"{self.folder}/{path}", layout)
+            table["layout"] = [list(layout.key), layout.count]
+        else:
+            written = write_table(rows, f"{self.folder}/{path}")
+        self._set(name, table | {"schema": written.schema.jsonValue()})
+        return written
 
     def replace_by_key(self, name: str, rows: DataFrame, key: Sequence[str], expected_rows: int) -> None:
         """Make ``rows`` the whole table, in buckets by ``key``, ready for ``read_keys`` and ``upsert``."""
-        buckets = [None] * max(1, math.ceil(expected_rows / BUCKET_ROWS))
-        self._write_buckets(name, {"schema": rows.schema.jsonValue(), "key": list(key), "buckets": buckets}, rows)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as written."""
-        path, written = self._write(name, rows)
-        self._set(name, {"schema": written.schema.jsonValue(), "parts": [{"rows": path}]})
-        return written
+        folders = [None] * (self._buckets or max(1, math.ceil(expected_rows / BUCKET_ROWS)))
+        self._write_buckets(name, {"schema": rows.schema.jsonValue(), "key": list(key), "folders": folders}, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be. Returns them as written."""
+        """Add a folder of ``rows`` to a table without a key, creating it if need be. Returns them as written."""
         if name not in self:
             return self.replace(name, rows)
-        self._check_columns(name, rows)
-        path, written = self._write(name, rows)
-        parts = [*self._tables[name]["parts"], {"rows": path, "generation": 0}]
-        generation = 0
-        while [part.get("generation") for part in parts[-COMPACT_AFTER:]] == [generation] * COMPACT_AFTER:
-            merged = self._scan(self._tables[name], *(part["rows"] for part in parts[-COMPACT_AFTER:]))
-            path, _ = self._write(name, merged)
-            generation += 1
-            parts[-COMPACT_AFTER:] = [{"rows": path, "generation": generation}]
-        self._set(name, {**self._tables[name], "parts": parts})
+        table, path = self._checked(name, rows), _new_path(name)
+        if table.keys() & {"key", "layout"}:
+            raise ValueError(f"the table {name!r} lies in buckets, so rows cannot be appended")
+        written = write_table(rows, f"{self.folder}/{path}")
+        self._set(name, table | {"folders": [*table["folders"], path]})
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None) -> None:
         """Take out the stored rows whose key is in ``removing`` (by default, in ``rows``), then add ``rows``.
 
-        Only the change is written, so that a small batch does not rewrite a large table. Null is a key like any other.
+        Only the buckets that this touches are written anew. Null is a key like any other.
         """
         if name not in self:
-            self.replace_by_key(name, rows, key, rows.count())
+            self.replace_by_key(name, rows, key, 0 if self._buckets else rows.count())
             return
-        self._check_columns(name, rows)
-        path, _ = self._write(name, rows)
-        removes = path if removing is None else self._write(name, removing.select(*key))[0]
-        parts = [*self._tables[name]["parts"], {"rows": path, "removes": removes}]
-        self._set(name, {**self._tables[name], "key": list(key), "parts": parts})
-        if sum("removes" in part for part in parts) >= COMPACT_AFTER:
-            self._fold_upserts(name)
+        table = self._checked(name, rows)
+        once = materialize if len(table["folders"]) > 1 else lambda frame: frame
+        rows = once(rows)
+        gone = rows.select(*key) if removing is None else once(removing.select(*key))
+        touched = _touched(table, gone.union(rows.select(*key)))
+        stored = self._scan(table, (table["folders"][number] for number in touched))
+        merged = without_keys(stored, gone).unionByName(rows)
+        if "key" not in table:
+            self.replace_by_key(name, merged, key, stored.count())
+        elif touched:
+            untouched = [None if number in touched else path for number, path in enumerate(table["folders"])]
+            self._write_buckets(name, table | {"folders": untouched}, merged)
 
     def rename(self, name: str, new_name: str) -> None:
         """List a table under another name. Its files stay where they are."""
@@ -127,70 +139,35 @@ class TableStore:
 
     def folders_in_use(self) -> set[str]:
         """The data folders that this version reads. All others serve only earlier versions, and may be cleared away."""
-        paths = (path for table in self._tables.values() for path in (*table.get("buckets", ()), *_part_paths(table)))
-        return {f"{self.folder}/{path}" for path in paths if path}
+        return {f"{self.folder}/{path}" for table in self._tables.values() for path in table["folders"] if path}
 
-    def _check_columns(self, name: str, rows: DataFrame) -> None:
+    def _checked(self, name: str, rows: DataFrame) -> dict:
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self._tables[name]["schema"])}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"the table {name!r} has the columns {stored}, not {dict(rows.dtypes)}")
+        return self._tables[name]
 
-    def _scan(self, table: dict, *paths: str) -> DataFrame:
+    def _scan(self, table: dict, paths: Iterable[str | None]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.folder}/{path}" for path in paths))
-
-    def _after_upserts(self, table: dict, only_buckets: list[int] | None = None) -> DataFrame:
-        """A row is current unless a later part removes its key. The buckets come before all parts."""
-
-        def numbered(kind: str) -> Iterable[tuple[int, DataFrame]]:
-            return ((n, self._scan(table, part[kind])) for n, part in enumerate(table["parts"], 1) if kind in part)
-
-        def stacked(frames: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-            key = F.struct(*table["key"]).alias("_key")
-            return union_all(rows.select("*", key, F.lit(number).alias("_part")) for number, rows in frames)
-
-        buckets = table.get("buckets", [])
-        paths = filter(None, buckets if only_buckets is None else (buckets[number] for number in only_buckets))
-        if not any("removes" in part for part in table["parts"]):
-            return self._scan(table, *paths, *_part_paths(table))
-        written = stacked([(0, self._scan(table, *paths)), *numbered("rows")])
-        removed = stacked(numbered("removes")).groupBy("_key").agg(F.max("_part").alias("_removed_by"))
-        current = lookup_join(written, removed, "_key", "left").where("_part >= coalesce(_removed_by, 0)")
-        return current.drop("_key", "_part", "_removed_by")
-
-    def _fold_upserts(self, name: str) -> None:
-        """Rewrite the buckets that the upserts touch, or the whole table if it has none or has outgrown them."""
-        table = {"buckets": [None], **self._tables[name]}
-        touched = {n for (n,) in self._scan(table, *_part_paths(table)).select(_bucket(table)).distinct().collect()}
-        rows = self._after_upserts(table, sorted(touched))
-        rows_per_bucket = rows.count() // max(1, len(touched))
-        if rows_per_bucket > 2 * BUCKET_ROWS:
-            self.replace_by_key(name, self.read(name), table["key"], self.read(name).count())
-        else:
-            untouched = [None if number in touched else path for number, path in enumerate(table["buckets"])]
-            self._write_buckets(name, {**table, "buckets": untouched}, rows)
+        return reader.parquet(*(f"{self.folder}/{path}" for path in paths if path))
 
     def _write_buckets(self, name: str, table: dict, rows: DataFrame) -> None:
-        buckets, path = list(table["buckets"]), f"{name}/{uuid.uuid4().hex}"
-        if len(buckets) == 1:
+        folders, path = list(table["folders"]), _new_path(name)
+        if len(folders) == 1:
             rows.write.parquet(f"{self.folder}/{path}")
-            buckets[0] = path
+            folders[0] = path
         else:
             dealt = rows.withColumn("bucket_no", _bucket(table)).hint("rebalance", "bucket_no")
             dealt.write.partitionBy("bucket_no").parquet(f"{self.folder}/{path}")
             for entry in files.list_names(self.spark, f"{self.folder}/{path}"):
                 if entry.startswith("bucket_no="):
-                    buckets[int(entry.partition("=")[2])] = f"{path}/{entry}"
-        self._set(name, {**table, "buckets": buckets, "parts": []})
+                    folders[int(entry.partition("=")[2])] = f"{path}/{entry}"
+        self._set(name, table | {"folders": folders})
 
     def _set(self, name: str, table: dict) -> None:
         with self._lock:
             self._tables[name] = table
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        path = f"{name}/{uuid.uuid4().hex}"
-        return path, write_table(rows, f"{self.folder}/{path}")
-
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 
@@ -207,12 +184,19 @@ class TableStore:
         return known + bisect_left(range(known + 1, beyond), True, key=is_missing)
 
 
+def _new_path(name: str) -> str:
+    return f"{name}/{uuid.uuid4().hex}"
+
+
 def _bucket(table: dict) -> Column:
-    return F.pmod(F.xxhash64(*table["key"]), F.lit(len(table["buckets"])))
+    return F.pmod(F.xxhash64(*table["key"]), F.lit(len(table["folders"])))
 
 
-def _part_paths(table: dict) -> list[str]:
-    return list(dict.fromkeys(part[kind] for part in table["parts"] for kind in ("rows", "removes") if kind in part))
+def _touched(table: dict, keys: DataFrame) -> set[int]:
+    """The numbers of the table's folders that may hold one of ``keys``."""
+    if len(table["folders"]) == 1 or "key" not in table or not set(table["key"]) <= set(keys.columns):
+        return set(range(len(table["folders"])))
+    return {number for (number,) in keys.select(_bucket(table)).distinct().collect()}
 
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

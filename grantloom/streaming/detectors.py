@@ -47,7 +47,9 @@ def alert_on_risky_grants(
     return each_request_once(grants.select("request_id", "ts", "principal_id", "entitlement_id"), folder, update)
 
 
-def track_short_lived_access(requests: DataFrame, folder: str, within_minutes: int = 60) -> DataStreamWriter:
+def track_short_lived_access(
+    requests: DataFrame, folder: str, within_minutes: int = 60, buckets: int | None = None
+) -> DataStreamWriter:
     """Keep the grants that were revoked within the given time, whichever of the two arrived first.
 
     A new request can only create a pair or give a grant an earlier partner, and only nearby in time. So each batch
@@ -61,10 +63,12 @@ def track_short_lived_access(requests: DataFrame, folder: str, within_minutes: i
         store.upsert(SHORT_LIVED, materialize(short_lived_grants(new, within_minutes)), ["grant_request_id"])
 
     changes = requests.where(IS_ACCESS_CHANGE).select("request_id", "ts", "action", *ACCESS_KEY)
-    return each_request_once(changes, folder, update)
+    return each_request_once(changes, folder, update, buckets)
 
 
-def track_bursts(requests: DataFrame, folder: str, gap_minutes: int = 10) -> DataStreamWriter:
+def track_bursts(
+    requests: DataFrame, folder: str, gap_minutes: int = 10, buckets: int | None = None
+) -> DataStreamWriter:
     """Keep each principal's bursts of grants. A late grant may extend a burst or join two.
 
     A batch merges its grants with the summaries of the stored bursts next to them, and never reads a burst's earlier
@@ -84,7 +88,7 @@ def track_bursts(requests: DataFrame, folder: str, gap_minutes: int = 10) -> Dat
         _save_bursts(store, materialize(lookup_join(parts, merged.where("arrivals > 0"), [*PRINCIPAL, "burst_start"])))
 
     grants = requests.where(f"{IS_ACCESS_CHANGE} AND action = 'grant'").select("request_id", "ts", *ACCESS_KEY)
-    return each_request_once(grants, folder, update)
+    return each_request_once(grants, folder, update, buckets)
 
 
 def large_bursts(store: TableStore, min_grants: int = 5) -> DataFrame:

@@ -16,19 +16,21 @@ from grantloom.streaming.runner import each_request_once
 OUT_OF_ORDER = "out_of_order"
 
 
-def provision_stream(requests: DataFrame, app: App, tables: Mapping[str, DataFrame], folder: str) -> DataStreamWriter:
+def provision_stream(
+    requests: DataFrame, app: App, tables: Mapping[str, DataFrame], folder: str, buckets: int | None = None
+) -> DataStreamWriter:
     """Keep stored copies of ``tables`` current under the app's rules, and write one outcome per request.
 
     Requests take effect in the order of their arrival. One whose file comes after that of a later request is still
     applied, and is reported in the table ``OUT_OF_ORDER``. After the first batch, a batch reads only the buckets of its
-    own keys and writes only the keys that change.
+    own keys and writes only those that change. Tables that will grow a lot need a number of ``buckets`` to match.
     """
 
     def update(store: TableStore, new: DataFrame) -> None:
         apply_to_store(store, new, tables, app.rules(), app.targets, ARRIVAL_ORDER)
         _report_overtaken(store, new)
 
-    return each_request_once(requests.where(F.col("target_system") == app.app_name), folder, update)
+    return each_request_once(requests.where(F.col("target_system") == app.app_name), folder, update, buckets)
 
 
 def _report_overtaken(store: TableStore, new: DataFrame) -> None:

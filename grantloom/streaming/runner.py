@@ -22,18 +22,18 @@ def read_request_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def each_request_once(
-    requests: DataFrame, folder: str, update: Callable[[TableStore, DataFrame], None]
+    requests: DataFrame, folder: str, update: Callable[[TableStore, DataFrame], None], buckets: int | None = None
 ) -> DataStreamWriter:
     """A writer that calls ``update`` with the store and each batch's new requests, which are already in the log.
 
     The log and whatever ``update`` writes are committed in one step. A batch that is replayed after a stop, and a
     request that is delivered again, are therefore found in the log and change nothing. A watermark would drop
-    requests that come too late; the log lets them count however late they are.
+    requests that come too late; the log lets them count however late they are. ``buckets`` goes to the store.
     """
     spark = requests.sparkSession
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        store = TableStore(spark, folder)
+        store = TableStore(spark, folder, buckets=buckets)
         update(store, store.append(REQUEST_LOG, unseen_requests(batch, store, REQUEST_LOG)))
         store.commit()
 

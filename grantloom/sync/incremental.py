@@ -29,6 +29,7 @@ def sync_new_rows(
     parameters: Mapping[str, Any] | None = None,
     *,
     up_to: Cursor | None = None,
+    buckets: int | None = None,
 ) -> TableStore:
     """Upsert the grants on one type that come from the rows beyond the saved ``cursor`` value.
 
@@ -36,9 +37,9 @@ def sync_new_rows(
     source, which may be a database, applies it to every query that does. Each stored grant records its first and last
     cursor, the runs that fetched these, and its number of ``source_rows``. Grants, quarantined rows and the cursor
     are committed together, so a stopped or repeated run counts no row twice. A long backlog can be taken in several
-    runs by ending each at a cursor value, ``up_to``.
+    runs by ending each at a cursor value, ``up_to``; ``buckets`` then sizes the stored table for all of it.
     """
-    store = TableStore(source.spark, folder)
+    store = TableStore(source.spark, folder, buckets=buckets)
     saved, run = store.state.get("cursor"), store.state.get("runs", 0) + 1
     queries = [query.sql for query in app.resource_types[type_id].grant_queries()]
     newest = _CursorRange(source, cursor, saved, up_to).newest(queries, Connector(app, source, parameters).parameters)

@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from grantloom.storage import store as store_module
+from grantloom.storage.buckets import Bucketing
 from grantloom.storage.scratch import materialize, shared_folder
 from grantloom.storage.store import TableStore
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, physical_plan, rows
 
 
 def pairs(spark, *listed):
@@ -43,8 +43,7 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
         second.commit()
 
 
-def test_upserts_replace_and_remove_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+def test_upserts_replace_and_remove_keys(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.upsert("t", pairs(spark, ("a", 1), ("a", 1), ("b", 1), (None, 1), ("c", 1), ("c", 1)), ["key"])
     store.upsert("t", pairs(spark, ("a", 2), (None, 2)), ["key"])
@@ -57,10 +56,8 @@ def test_upserts_replace_and_remove_keys_before_and_after_compaction(spark, tmp_
     assert len(store.folders_in_use()) == 1
 
 
-def test_a_large_table_is_read_and_rewritten_only_where_its_keys_are_touched(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "BUCKET_ROWS", 10)
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
-    store, expected = TableStore(spark, tmp_path), {str(n): 0 for n in range(200)}
+def test_a_large_table_is_read_and_rewritten_only_where_its_keys_are_touched(spark, tmp_path):
+    store, expected = TableStore(spark, tmp_path, buckets=20), {str(n): 0 for n in range(200)}
     store.upsert("t", pairs(spark, *expected.items()), ["key"])
     before = store.folders_in_use()
     for value in (1, 2):
@@ -72,16 +69,36 @@ def test_a_large_table_is_read_and_rewritten_only_where_its_keys_are_touched(spa
     grown = {f"new {n}": 3 for n in range(400)}
     for _ in range(2):
         store.upsert("t", pairs(spark, *grown.items()), ["key"])
-    assert rows(store.read("t")) == sorted((expected | grown | {"7": 2}).items()) and len(store.folders_in_use()) > 50
+    assert rows(store.read("t")) == sorted((expected | grown | {"7": 2}).items())
 
 
-def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+def test_a_table_that_starts_empty_fills_its_buckets_and_is_plain_parquet(spark, tmp_path):
+    store, expected = TableStore(spark, tmp_path, buckets=6), {str(n): n for n in range(60)}
+    store.upsert("t", pairs(spark), ["key"])
+    store.upsert("t", pairs(spark, ("gone", 0), *expected.items()), ["key"])
+    store.upsert("t", pairs(spark), ["key"], removing=pairs(spark, ("gone", 0)))
+    assert len(store.folders_in_use()) == 6 and "Join" not in physical_plan(store.read("t"))
+    assert rows(spark.read.parquet(*store.folders_in_use())) == rows(store.read("t")) == sorted(expected.items())
+
+
+def test_appended_folders_can_be_merged_or_given_a_key(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    for value in range(6):
-        store.append("t", pairs(spark, ("a", value)))
-    assert rows(store.read("t")) == [("a", value) for value in range(6)]
-    assert len(store.folders_in_use()) == 3
+    for value in range(3):
+        store.append("t", pairs(spark, ("ab"[value % 2], value)))
+    assert rows(store.replace("merged", store.read("t"))) == [("a", 0), ("a", 2), ("b", 1)]
+    store.upsert("t", pairs(spark, ("a", 9)), ["key"])
+    assert rows(store.read("t")) == [("a", 9), ("b", 1)] and len(store.folders_in_use()) == 2
+    with pytest.raises(ValueError, match="buckets"):
+        store.append("t", pairs(spark))
+
+
+def test_a_bucketed_table_keeps_its_layout_and_leaves_nothing_in_the_catalog(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "it's 100% odd")
+    store.replace("t", pairs(spark, ("a", 1), ("a", 2), ("b", 3)), Bucketing(["key"], 3))
+    store.commit()
+    summed = TableStore(spark, store.folder).read("t").groupBy("key").sum()
+    assert rows(summed) == [("a", 3), ("b", 3)] and "Exchange" not in physical_plan(summed)
+    assert not spark.catalog.listTables(pattern="grantloom_*")
 
 
 def test_rows_with_other_columns_are_refused(spark, tmp_path):
