@@ -1,7 +1,7 @@
 """Provisioning rules: what granting or revoking an entitlement does to the system that owns it."""
 
 import string
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 ACTIONS = ("grant", "revoke")
@@ -17,6 +17,7 @@ class Operation(StrEnum):
     INSERT = "insert"
     DELETE = "delete"
     REPLACE = "replace"
+    UPDATE = "update"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -25,15 +26,25 @@ class Step:
 
     ``values`` says which variable fills each column of a written row, and ``state`` which of the target's states
     that row is in. An insert with ``if_absent`` does nothing if the key has a row. A step with ``must_match`` fails
-    its request if the key has none.
+    its request if the key has none. An update sets ``values`` in the rows that it finds and keeps their other columns.
+
+    A step may name its own ``table`` and ``key`` in place of its rule's, and in ``where_null`` further columns that the
+    rows must have no value in.
     """
 
     op: Operation
+    table: str | None = None
+    key: dict[str, str] = field(default_factory=dict)
+    where_null: tuple[str, ...] = ()
     values: dict[str, str] = field(default_factory=dict)
     state: str | None = None
     if_absent: bool = False
     must_match: bool = False
 
+    def __post_init__(self):
+        if both := self.key.keys() & {*self.where_null, *(() if self.op == Operation.UPDATE else self.values)}:
+            raise MappingError(f"a step's key columns take neither a value nor where_null: {sorted(both)}")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Statement:
@@ -71,8 +82,8 @@ class Provisioning:
 
     ``vars`` are SQL expressions on ``principal.ID``, ``principal.Type``, ``resource.ID``, ``resource.Type`` and
     ``entitlement.ID``; their names ignore case. ``allow`` gives patterns that variables must match in whole.
-    ``key`` says which variable holds each column that identifies the affected row of ``table``. Requests with
-    equal keys are applied in order, and all others independently.
+    ``key`` says which variable holds each column that identifies the affected row of ``table``, for all steps that
+    name none of their own. Requests that can meet in a row are applied in order, and all others independently.
     """
 
     vars: dict[str, str] = field(default_factory=dict)
@@ -91,15 +102,24 @@ class Provisioning:
             *self.allow,
             *self.key.values(),
             *(name for statement in statements for name in statement.bind),
-            *(name for step in steps for name in step.values.values()),
+            *(name for step in steps for name in (*step.values.values(), *step.key.values())),
         }
         if unknown := {name.lower() for name in used} - {name.lower() for name in self.vars}:
             raise MappingError(f"unknown variables: {sorted(unknown)}")
         if unchecked := spliced - {name.lower() for name in self.allow}:
             raise MappingError(f"variables placed in statement text need an allow pattern: {sorted(unchecked)}")
-        if steps and not (self.table and self.key):
+        if not all(step.table and step.key for step in map(self.placed, steps)):
             raise MappingError("steps need a table and a key")
 
+    def placed(self, step: Step) -> Step:
+        """One of the rule's steps with its table and key spelled out."""
+        return replace(step, table=step.table or self.table, key=step.key or self.key)
+
+    def key_variables(self) -> list[str]:
+        """The variables that identify a row for the rule or for one of its steps. None of them may be null."""
+        keys = [self.key, *(step.key for action in self.actions().values() for step in action.steps)]
+        return list(dict.fromkeys(name for key in keys for name in key.values()))
+
     def actions(self) -> dict[str, Action]:
         """The actions that have anything to run, by name."""
         declared = zip(ACTIONS, (self.grant, self.revoke), strict=True)

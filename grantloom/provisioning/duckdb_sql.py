@@ -4,6 +4,7 @@ The folds here go through each key's requests one at a time, by recursion.
 """
 
 from grantloom.functions.duckdb_sql import serialized_name
+from grantloom.mapping.duckdb_sql import GRANTS_BY_SCOPE
 from grantloom.roles.duckdb_sql import CATALOG_ROWS, LISTED_NAMES
 from grantloom.sync.duckdb_sql import database_grants
 
@@ -147,6 +148,13 @@ PROVISION_CATALOG_ACCESS = f"""
     SELECT * EXCLUDE (row_key) FROM stored ANTI JOIN (FROM ended WHERE old_rows = 0) USING (row_key)
     UNION ALL SELECT row_key[1]::BIGINT, row_key[3], NULL, unnest(repeat([row_key[2]], new_rows)) FROM ended"""
 
+CATALOG_GRANT_CHANGES = f"""
+    WITH later_access AS ({PROVISION_CATALOG_ACCESS}),
+    earlier AS (SELECT * EXCLUDE (source_rows) FROM ({GRANTS_BY_SCOPE})),
+    later AS (SELECT * EXCLUDE (source_rows) FROM ({GRANTS_BY_SCOPE.replace("user_access", "later_access")}))
+    SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
+
 CMS_QUEUE = f"""{REQUESTS},
     stored AS (SELECT * FROM wp_usermeta WHERE meta_key = 'wp_capabilities'),
     queue AS (

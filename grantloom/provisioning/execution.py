@@ -4,14 +4,14 @@ import sys
 import time
 from collections.abc import Iterator
 from contextlib import closing
-from itertools import batched, count
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from grantloom.sources.dbapi import SqlTarget
-from grantloom.sources.dialects import replace_markers
+from grantloom.sources.dialects import in_client_style
 
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,13 +30,11 @@ OUTCOME_SCHEMA = pa.schema(
 # Every database takes this many values in one IN list.
 _IDS_PER_LOOKUP = 900
 
-_DETAIL_LENGTH = 200
-_LEDGER_COLUMNS = f"""
-    request_id DECIMAL(19) NOT NULL PRIMARY KEY, status VARCHAR(16) NOT NULL, reason VARCHAR(32),
-    detail VARCHAR({_DETAIL_LENGTH}), steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL"""
+# Keys that met a missing table are remembered by this many low bits of their lane, which bounds the memory.
+_HELD_LANE_MASK = (1 << 20) - 1
 
-# How each DB-API parameter style marks the n-th positional value.
-_MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
+# The type for text of any length, where it is not TEXT.
+_LONG_TEXT = {"oracle": "CLOB", "derby": "CLOB", "sqlserver": "VARCHAR(MAX)"}
 
 
 class Script(NamedTuple):
@@ -58,6 +56,13 @@ class Outcome(NamedTuple):
     rows_affected: int = 0
 
 
+def ledger_definition(name: str, kind: str) -> str:
+    """The statement that creates the ledger table in the given kind of database."""
+    return f"""CREATE TABLE {name} (
+        request_id DECIMAL(19) NOT NULL PRIMARY KEY, status VARCHAR(16) NOT NULL, reason VARCHAR(32),
+        detail {_LONG_TEXT.get(kind, "TEXT")}, steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL)"""
+
+
 def ensure_ledger(target: SqlTarget) -> None:
     """Create the ledger table unless it can be read."""
     with closing(target.connect()) as connection:
@@ -65,7 +70,7 @@ def ensure_ledger(target: SqlTarget) -> None:
             connection.cursor().execute(f"SELECT request_id FROM {target.ledger} WHERE 1 = 0")
         except target.client.DatabaseError:
             connection.rollback()
-            connection.cursor().execute(f"CREATE TABLE {target.ledger} ({_LEDGER_COLUMNS})")
+            connection.cursor().execute(ledger_definition(target.ledger, target.dialect))
             connection.commit()
 
 
@@ -81,13 +86,6 @@ def execute_requests(
             yield pa.RecordBatch.from_pylist([outcome._asdict() for outcome in outcomes], OUTCOME_SCHEMA)
 
 
-def in_client_style(sql: str, paramstyle: str) -> str:
-    """A statement that has values, with its ``?`` placeholders in the given DB-API style."""
-    marker, places = _MARKERS[paramstyle], count(1)
-    escaped = sql.replace("%", "%%") if marker == "%s" else sql
-    return replace_markers(escaped, r"\?", lambda _: marker.format(next(places)))
-
-
 class _Ledger:
     """The table in which the database itself keeps how far each request has come."""
 
@@ -104,7 +102,10 @@ class _Ledger:
         """What is recorded for each request; one that is not there has yet to run its first step."""
         select = f"{self._select} ({', '.join('?' * len(request_ids))})"
         self._cursor.execute(in_client_style(select, self._client.paramstyle), request_ids)
-        recorded = {int(n): (*texts, int(steps), int(rows)) for n, *texts, steps, rows in self._cursor.fetchall()}
+        recorded = {
+            int(request_id): (status, reason, detail and str(detail), int(steps), int(rows))
+            for request_id, status, reason, detail, steps, rows in self._cursor.fetchall()
+        }
         return [Outcome(request_id, *recorded.get(request_id, ())) for request_id in request_ids]
 
     def record(self, expected: Outcome, new: Outcome) -> bool:
@@ -124,12 +125,14 @@ class _Session:
 
     A change commits only together with its ledger entry. An attempt that finds the entry taken rolls its own change
     back and goes on from what is recorded. An error that may pass is never recorded: if it outlasts the pauses, the
-    task fails and leaves the request to a later attempt.
+    task fails and leaves the request to a later attempt. Nor is a missing table: the request is reported as
+    ``unsettled``, and so are the later ones of its key, which must not overtake it.
     """
 
     def __init__(self, target: SqlTarget, connection):
         self._target, self._connection, self._cursor = target, connection, connection.cursor()
         self._client, self._ledger = target.client, _Ledger(target, connection)
+        self._held: dict[int, str] = {}
 
     def run_all(self, requests: tuple[dict[str, Any], ...], scripts: list[Script]) -> Iterator[Outcome]:
         """Run what is left of each request: all of it in one transaction, or else one statement in each."""
@@ -138,14 +141,20 @@ class _Session:
             script, pauses = scripts[request["script_no"]], iter(self._target.pauses)
             values = [[request[script.variables_column][name] for name in names] for names in script.binds]
             steps = list(zip(request["statements"], values, strict=True))
-            while standing.status == "running":
+            lane = request.get("lane", 0) & _HELD_LANE_MASK
+            while standing.status == "running" and lane not in self._held:
                 try:
                     standing = self._commit_next(standing, steps, script.transaction)
-                except self._client.DatabaseError:
+                except self._client.DatabaseError as error:
                     self._connection.rollback()
-                    if (pause := next(pauses, None)) is None:
+                    if self._target.is_outage(error):
+                        self._held[lane] = ascii(error)
+                    elif (pause := next(pauses, None)) is None:
                         raise
-                    time.sleep(pause)
+                    else:
+                        time.sleep(pause)
+            if standing.status == "running":
+                standing = standing._replace(status="unsettled", reason="table_missing", detail=self._held[lane])
             yield standing
 
     def _commit_next(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool) -> Outcome:
@@ -177,9 +186,9 @@ class _Session:
             try:
                 self._cursor.execute(*([in_client_style(text, self._client.paramstyle), values] if values else [text]))
             except self._client.DatabaseError as error:
-                if not self._target.is_refusal(error):
+                if self._target.is_outage(error) or not self._target.is_refusal(error):
                     raise
-                return outcome._replace(reason="statement_failed", detail=ascii(error)[:_DETAIL_LENGTH])
+                return outcome._replace(reason="statement_failed", detail=ascii(error))
             outcome = outcome._replace(rows_affected=outcome.rows_affected + max(self._cursor.rowcount, 0))
             if self._cursor.rowcount > 1:
                 return outcome._replace(reason="too_many_rows")

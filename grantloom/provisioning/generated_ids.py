@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.ordered import with_row_numbers
-from grantloom.provisioning.tables import TableChange
+from grantloom.provisioning.changes import TableChange
 from grantloom.storage.store import TableStore
 
 _LARGEST_ID = 2**63 - 1
@@ -18,13 +18,13 @@ def insertions_table(table: str) -> str:
 
 
 def with_generated_ids(store: TableStore, name: str, table: DataFrame, change: TableChange, column: str) -> TableChange:
-    """Number the added rows on from the highest ID that the table has ever had, so that none is used twice.
+    """Number the inserted rows on from the highest ID that the table has ever had, so that none is used twice.
 
     ``table`` is the table before its first request. If the largest possible ID is taken, a free stretch is used.
     """
     mark, insertions = f"highest_id/{name}", insertions_table(name)
     highest = store.state[mark] if mark in store.state else int(table.agg(F.max(column)).first()[0] or 0)
-    numbered, count = with_row_numbers(change.added, ["_request_id"], "_number")
+    numbered, count = with_row_numbers(change.added.where("_request_id IS NOT NULL"), ["_request_id"], "_number")
     store.state[mark] = min(highest + count, _LARGEST_ID)
     if highest + count > _LARGEST_ID:
         table = store.read(name) if name in store else table
@@ -33,7 +33,7 @@ def with_generated_ids(store: TableStore, name: str, table: DataFrame, change: T
 
     added = numbered.withColumn(column, (F.col("_number") + highest).cast(table.schema[column].dataType))
     store.append(insertions, added.select(column, F.col("_request_id").alias("request_id")))
-    return replace(change, added=added.drop("_number"))
+    return replace(change, added=added.drop("_number").unionByName(change.added.where("_request_id IS NULL")))
 
 
 def _start_of_gap(used: DataFrame, size: int) -> int:

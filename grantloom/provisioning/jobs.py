@@ -1,6 +1,6 @@
 """Provisioning jobs that save their results: the changed tables and a ledger of outcomes, committed together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from grantloom.mapping.connector import Connector
 from grantloom.plans.rules import Rule, Target
 from grantloom.plans.spec import App
+from grantloom.provisioning.changes import TableChange
 from grantloom.provisioning.generated_ids import with_generated_ids
 from grantloom.provisioning.requests import REQUEST_ORDER, unseen_requests
-from grantloom.provisioning.tables import TableChange, apply_requests
+from grantloom.provisioning.tables import Applied, apply_requests
 from grantloom.session import concurrently
 from grantloom.sources.sql import TableSource
 from grantloom.storage.store import TableStore
@@ -28,13 +29,14 @@ def provision(
     rules: Sequence[Rule],
     folder: str,
     targets: Mapping[str, Target] | None = None,
+    buckets: int | None = None,
 ) -> TableStore:
     """Apply the requests that ``folder`` has no outcome for, and save the new tables and the outcomes there.
 
     The first run starts from ``tables``, which it leaves intact; later runs go on from what is saved. Tables and
     outcomes appear in one step, so a stopped or repeated run applies no request twice.
     """
-    store = TableStore(requests.sparkSession, folder)
+    store = TableStore(requests.sparkSession, folder, buckets=buckets)
     apply_to_store(store, unseen_requests(requests, store, OUTCOMES), tables, rules, targets)
     store.commit()
     return store
@@ -47,16 +49,19 @@ def apply_to_store(
     rules: Sequence[Rule],
     targets: Mapping[str, Target] | None = None,
     order: Sequence[str] = REQUEST_ORDER,
+    missing: Mapping[str, str] | None = None,
+    record: Callable[[Applied], None] | None = None,
 ) -> None:
     """Write the effects and outcomes of new requests to ``store``, leaving the commit to the caller.
 
-    Once a table is stored, only its buckets that hold a requested key are read, and only changed keys are written.
+    Once a table is stored, only its buckets that hold a requested key are read, and only changed ones are written.
+    ``missing`` is as for ``apply_requests``, and ``record`` takes over the saving of outcomes.
     """
 
     def rows_under(name: str, keys: DataFrame) -> DataFrame:
         return store.read_keys(name, keys) if name in store else tables[name]
 
-    applied = apply_requests(requests, tables, rules, targets, order, rows_under)
+    applied = apply_requests(requests, tables, rules, targets, order, rows_under, missing)
 
     def save(name: str, change: TableChange) -> None:
         if generated_id := (targets or {}).get(name, Target()).generated_id:
@@ -64,10 +69,11 @@ def apply_to_store(
         if name in store:
             store.upsert(name, change.added.drop("_request_id"), change.key, change.removed)
         else:
-            store.replace_by_key(name, change.applied_to(tables[name]), change.key, tables[name].count())
+            store.replace_by_key(name, change.applied_to(tables[name]), change.lookup_key, tables[name].count())
 
     saves = [partial(save, name, change) for name, change in applied.changes.items()]
-    concurrently(store.spark, [*saves, partial(store.append, OUTCOMES, applied.outcomes)])
+    log = partial(record, applied) if record else partial(store.append, OUTCOMES, applied.outcomes)
+    concurrently(store.spark, [*saves, log])
 
 
 def provisioned_source(source: TableSource, store: TableStore) -> TableSource:
@@ -93,17 +99,18 @@ def run_cycle(
     *,
     provisioning: bool = False,
     skip_full_sync: bool = False,
+    buckets: int | None = None,
 ) -> Cycle:
     """Sync a system, apply its requests if ``provisioning`` is switched on, and sync the resulting tables.
 
-    A later cycle in the same folder starts from the tables that the last one left.
+    A later cycle in the same folder starts from the tables that the last one left. ``buckets`` goes to the syncs.
     """
     spark, rules, tables_folder = source.spark, app.rules(), f"{folder}/provisioned"
 
     def snapshot(label: str, store: TableStore) -> Snapshot | None:
         if skip_full_sync:
             return None
-        return sync([Connector(app, provisioned_source(source, store))], f"{folder}/{label}")
+        return sync([Connector(app, provisioned_source(source, store))], f"{folder}/{label}", buckets=buckets)
 
     take_first = partial(snapshot, "before", TableStore(spark, tables_folder))
     if not provisioning:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.functions.memberships import capability_rows
 from grantloom.mapping.connector import Connector
+from grantloom.operators.frames import union_all
 from grantloom.plans.loader import bundled_mapping
-from grantloom.plans.rules import Rule
+from grantloom.plans.rules import Action, Operation, Provisioning, Rule, Step
 from grantloom.provisioning.confirmation import confirm_requests
 from grantloom.provisioning.generated_ids import insertions_table
 from grantloom.provisioning.jobs import OUTCOMES, provision, run_cycle
@@ -31,6 +32,33 @@ from grantloom.sync.snapshot import grant_changes
 
 _ROUTED_COLUMNS = ("target_system", "action", "principal_type", "principal_id", "entitlement_id")
 
+_ACCESS_ROW = {"table": "user_access", "key": {"user_id": "user", "scope_path": "path"}}
+# Whoever is granted access to a catalog entry without an owner becomes its owner, until that access is revoked.
+ACCESS_WITH_OWNERSHIP = Provisioning(
+    vars={
+        "digits": "principal.ID",
+        "user": "try_cast(principal.ID AS bigint)",
+        "path": "resource.ID",
+        "level": "entitlement.ID",
+        "nobody": "bigint(NULL)",
+    },
+    allow={"digits": "[0-9]+"},
+    table="app_catalog",
+    key={"entry_path": "path"},
+    grant=Action(
+        steps=(
+            Step(op=Operation.INSERT, **_ACCESS_ROW, values={"access_level": "level"}),
+            Step(op=Operation.UPDATE, where_null=("owner_id",), values={"owner_id": "user"}),
+        )
+    ),
+    revoke=Action(
+        steps=(
+            Step(op=Operation.UPDATE, key={"entry_path": "path", "owner_id": "user"}, values={"owner_id": "nobody"}),
+            Step(op=Operation.DELETE, **_ACCESS_ROW),
+        )
+    ),
+)
+
 
 def requests_for(spark: SparkSession, folder: str, *systems: str) -> DataFrame:
     """The delivered requests that address one of ``systems``."""
@@ -52,7 +80,7 @@ def _provision(
     spark: SparkSession, folder: str, output: str | None, system: str, rules: list[Rule] | None = None
 ) -> TableStore:
     rules = rules or _rules(system)
-    tables = read_tables(spark, folder, *{case.rule.provisioning.table for case in rule_actions(rules)})
+    tables = read_tables(spark, folder, *{name for case in rule_actions(rules) for name in case.tables()})
     output = output or scratch_folder(spark, "provisioned")
     return provision(requests_for(spark, folder, system), tables, rules, output, bundled_mapping(system).targets)
 
@@ -105,6 +133,30 @@ def provision_catalog_access(spark: SparkSession, folder: str, output: str | Non
     return _provision(spark, folder, output, "catalog").read("user_access")
 
 
+def provision_across_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply the catalog's requests to access rows and owners together, and count the result per path and user.
+
+    A grant adds an access row and claims the entry if nobody owns it; a revoke gives up the entry and deletes the row.
+    If a step meets several rows, the request is rolled back in both tables. Each pair has its final ``access_rows`` and
+    ``owned_rows``, and its numbers of requests that were ``applied`` and ``rolled_back``.
+    """
+    kinds = ("app", "group", "folder")
+    rules = [Rule(system="catalog", resource_type=kind, provisioning=ACCESS_WITH_OWNERSHIP) for kind in kinds]
+    store = _provision(spark, folder, output, "catalog", rules)
+    requests = route(unique_requests(requests_for(spark, folder, "catalog"), *_ROUTED_COLUMNS), rules)
+    valid = store.read(OUTCOMES).where("reason IS DISTINCT FROM 'invalid'").select("request_id", "status")
+    facts = (
+        store.read("user_access").selectExpr("scope_path", "user_id", "'access_rows'"),
+        store.read("app_catalog").selectExpr("entry_path", "owner_id", "'owned_rows'"),
+        requests.join(valid, "request_id").selectExpr(
+            "resource_id", "try_cast(principal_id AS bigint)", "if(status = 'applied', 'applied', 'rolled_back')"
+        ),
+    )
+    counts = (F.expr(f"count_if(fact = '{f}') AS {f}") for f in ("access_rows", "owned_rows", "applied", "rolled_back"))
+    pairs = union_all(listed.toDF("path", "user_id", "fact") for listed in facts).dropna()
+    return pairs.groupBy("path", "user_id").agg(*counts)
+
+
 def provision_cms_roles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The content site's capability rows after its requests, each with its old ID or the request that wrote it.
 
@@ -166,16 +218,16 @@ def provision_then_sync_diff(spark: SparkSession, folder: str, output: str | Non
     return grant_changes(cycle.before, cycle.after).select(*ENTITLEMENT_PARTS, "principal_id", "change")
 
 
-def provision_site_and_confirm(requests: DataFrame, site: SqlTarget, kind: str, output: str | None = None) -> DataFrame:
+def provision_site_and_confirm(requests: DataFrame, site: SqlTarget, output: str | None = None) -> DataFrame:
     """Run role requests on the content site's database, sync it again, and say of each whether it took effect.
 
-    ``kind`` names the database's dialect. A grant to an account that the site does not have runs without an error,
-    and only the sync shows that it gave no access: it is ``unconfirmed``.
+    A grant to an account that the site does not have runs without an error, and only the sync shows that it gave no
+    access: it is ``unconfirmed``.
     """
     spark, app = requests.sparkSession, bundled_mapping("cms")
     outcomes = write_back(requests, app.rules(), site)
     keys = {"wp_users": "id", "wp_usermeta": "umeta_id"}
-    tables = {name: extract_table(spark, site, name, SCHEMAS[name], key, kind) for name, key in keys.items()}
+    tables = {name: extract_table(spark, site, name, SCHEMAS[name], key) for name, key in keys.items()}
     snapshot = sync([Connector(app, TableSource(spark, tables))], output or scratch_folder(spark, "snapshot"))
     as_synced = "string(try_cast(principal_id AS bigint))"
     confirmed = confirm_requests(requests, app.rules(), outcomes, snapshot, "'user'", as_synced)

@@ -1,15 +1,16 @@
 """Finding each request's rule, computing the rule's variables, and refusing what must not run."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantloom.functions.helpers import register_helpers
 from grantloom.functions.identifiers import ENTITLEMENT_PARTS, split_entitlement_id
 from grantloom.operators.frames import first_case, with_computed_once
-from grantloom.plans.rules import Action, Rule
+from grantloom.plans.rules import Action, Rule, Step
 from grantloom.storage.scratch import materialize
 
 
@@ -29,6 +30,19 @@ class RuleAction(NamedTuple):
         """One of the rule's variables, on requests that have been through ``bind_variables``."""
         return F.col(f"{variables_column(self.rule_no)}.`{name}`")
 
+    def record(self, fields: StructType, variables: Mapping[str, str]) -> Column:
+        """A struct of the given type in which ``variables`` fill some fields, and the others are null."""
+        values = (self.variable(variables[f.name]) if f.name in variables else F.lit(None) for f in fields)
+        return F.struct(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, fields, strict=True)))
+
+    def placed_steps(self) -> list[Step]:
+        """The action's steps, each with its table and key."""
+        return [self.rule.provisioning.placed(step) for step in self.action.steps]
+
+    def tables(self) -> set[str]:
+        """The tables that the action's steps change."""
+        return {step.table for step in self.placed_steps()}
+
 
 def rule_actions(rules: Sequence[Rule]) -> Iterator[RuleAction]:
     """Every action that a request can ask for, which leaves out those of immutable entitlements."""
@@ -103,7 +117,8 @@ def screen(bound: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for name, pattern in rule.provisioning.allow.items():
             matches = F.expr(f"string({column}.`{name}`)").rlike(rf"\A(?:{pattern})\z")
             failures.append((chosen & ~matches.eqNullSafe(True), f"bad_value:{name}"))
-        failures += [(chosen & F.isnull(f"{column}.`{n}`"), f"bad_value:{n}") for n in rule.provisioning.key.values()]
+        for name in rule.provisioning.key_variables():
+            failures.append((chosen & F.isnull(f"{column}.`{name}`"), f"bad_value:{name}"))
     return reject(bound, failures)
 
 

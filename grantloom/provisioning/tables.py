@@ -2,7 +2,8 @@
 
 Requests for one key depend on each other: after grant, grant, revoke the delete meets two rows and is rejected.
 Each action is therefore compiled to a transition between key states, and all requests are folded by
-``run_machine``, which spreads even a single busy key over the whole cluster.
+``run_machine``, which spreads even a single busy key over the whole cluster. Tables that some rule updates, or changes
+together with others or by several keys, are left to ``run_transactions``.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -17,41 +18,28 @@ from pyspark.sql.types import StructType
 from grantloom.operators.automaton import Machine, run_machine
 from grantloom.operators.frames import constant, first_case, union_all
 from grantloom.operators.joins import lookup_join
-from grantloom.plans.rules import MappingError, Rule, Target
+from grantloom.plans.rules import MappingError, Operation, Rule, Target
+from grantloom.provisioning.changes import TableChange
 from grantloom.provisioning.effects import Effect, effect_of, key_states
 from grantloom.provisioning.requests import REQUEST_ORDER
 from grantloom.provisioning.routing import RuleAction, prepare, ready_to_run, refusals, reject, rule_actions
+from grantloom.provisioning.transactions import run_transactions
 from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
+_STATES = ("state_before", "state_after")
 _EFFECT_TYPE = """struct<
     state_before string, state_after string, status string, reason string, steps_run int, rows_affected bigint,
     clears boolean, clears_many boolean, kept_steps array<int>>"""
 
 
-@dataclass(frozen=True)
-class TableChange:
-    """The net change to one table: all rows of the ``removed`` keys go, then the ``added`` rows come.
-
-    ``added`` has the table's columns and ``_request_id``, the request that wrote each row.
-    """
-
-    key: list[str]
-    removed: DataFrame
-    added: DataFrame
-
-    def applied_to(self, table: DataFrame) -> DataFrame:
-        """The table after the change."""
-        surviving = lookup_join(table, self.removed, self.key, "left_anti").select(table.columns)
-        return surviving.unionByName(self.added.select(table.columns))
-
-
 @dataclass(frozen=True)
 class Applied:
-    """The change to each table, and one outcome per request."""
+    """The change to each table, one outcome per settled request, and the ``error`` of each that met a missing table."""
 
     changes: dict[str, TableChange]
     outcomes: DataFrame
+    failures: DataFrame
 
 
 def apply_requests(
@@ -61,28 +49,72 @@ def apply_requests(
     targets: Mapping[str, Target] | None = None,
     order: Sequence[str] = REQUEST_ORDER,
     rows_under: Callable[[str, DataFrame], DataFrame] | None = None,
+    missing: Mapping[str, str] | None = None,
 ) -> Applied:
     """Work out what ``requests``, each of which occurs once, do to ``tables`` when they run in ``order``.
 
     An outcome has a ``status`` of ``applied``, ``rejected`` or ``partial``; a ``reason`` of ``invalid``,
-    ``too_many_rows`` or ``not_held``; ``steps_run``; ``rows_affected``; and the key's state before and after.
-    ``rows_under`` can supply, for a table's name and the requested keys, just the rows that matter.
+    ``too_many_rows`` or ``not_held``; ``steps_run``; the ``failed_step``, from 1; ``rows_affected``; and, on a table
+    with a single key, that key's state before and after. ``rows_under`` can supply, for a table's name and some of
+    its key columns, just the rows that matter.
+
+    ``missing`` has an error text for each table that cannot be reached. Valid requests for it get no outcome, and
+    neither do those for a table that a rule links to it, since they would overtake the others.
     """
-    cases: dict[str, list[RuleAction]] = {}
-    for case in rule_actions(rules):
-        if not case.action.steps or case.rule.provisioning.table not in tables:
+    targets, missing, cases = targets or {}, missing or {}, list(rule_actions(rules))
+    held = {name: error for lost, error in missing.items() for name in _linked_tables({lost}, cases)}
+    errors = first_case((c.applies(), held[min(c.tables())]) for c in cases if c.tables() & held.keys())
+    cases = [case for case in cases if not case.tables() & held.keys()]
+    for case in cases:
+        if not case.tables() or not all(name in tables for name in case.tables()):
             raise MappingError(f"the {case.name} of {case.rule.name} has no steps on any of {sorted(tables)}")
-        cases.setdefault(case.rule.provisioning.table, []).append(case)
-    folds = [_TableFold(tables[name], (targets or {}).get(name, Target()), cases[name]) for name in cases]
+    linked = {name for case in cases if not _has_one_key(case) for name in case.tables()}
+    folds = {
+        name: _TableFold(tables[name], targets.get(name, Target()), [c for c in cases if name in c.tables()])
+        for name in sorted({name for case in cases for name in case.tables()} - linked)
+    }
 
-    fitting = reject(prepare(requests, rules), (misfit for fold in folds for misfit in fold.misfits()))
+    fitting = reject(prepare(requests, rules), (misfit for case in cases for misfit in _misfits(case, tables)))
     prepared = ready_to_run(fitting, rules, order)
     rows_under = rows_under or (lambda name, _keys: tables[name])
-    readers = (partial(rows_under, name) for name in cases)
-    runs = (partial(fold.run, prepared, order, reader) for fold, reader in zip(folds, readers, strict=True))
+
+    def fold(name: str) -> tuple[dict[str, TableChange], DataFrame]:
+        change, outcomes = folds[name].run(prepared, order, partial(rows_under, name))
+        return {name: change}, outcomes
+
+    runs = [partial(fold, name) for name in folds]
+    if together := [case for case in cases if case.tables() & linked]:
+        runs.append(partial(run_transactions, prepared, together, tables, targets, order, rows_under))
     results = concurrently(requests.sparkSession, runs)
-    changes = {name: change for name, (change, _) in zip(cases, results, strict=True)}
-    return Applied(changes, union_all([refusals(prepared), *(outcomes for _, outcomes in results)]))
+    outcomes = union_all([refusals(prepared), *(outcomes for _, outcomes in results)])
+    unknown = dict.fromkeys((name for name in _STATES if name not in outcomes.columns), F.expr("string(NULL)"))
+    failed_step = F.expr("if(reason <> 'invalid', steps_run, NULL)")
+    failures = prepared.where("reason IS NULL").select("request_id", errors.cast("string").alias("error"))
+    return Applied(
+        {name: change for changes, _ in results for name, change in changes.items()},
+        outcomes.withColumns({**unknown, "failed_step": failed_step}),
+        failures.where("error IS NOT NULL"),
+    )
+
+
+def _has_one_key(case: RuleAction) -> bool:
+    """Whether all that the action does is add and remove whole rows under its rule's key."""
+    return not any(s.table or s.key or s.where_null or s.op == Operation.UPDATE for s in case.action.steps)
+
+
+def _linked_tables(names: set[str], cases: Sequence[RuleAction]) -> set[str]:
+    reached = names.union(*(case.tables() for case in cases if case.tables() & names))
+    return names if reached == names else _linked_tables(reached, cases)
+
+
+def _misfits(case: RuleAction, tables: Mapping[str, DataFrame]) -> Iterator[tuple[Column, str]]:
+    """When a value does not convert to its column's type, which must fail that request and not the whole job."""
+    uses = ((s.table, *pair) for s in case.placed_steps() for pair in (*s.key.items(), *s.values.items()))
+    for table, column, name in dict.fromkeys(uses):
+        if column in tables[table].columns:
+            value = case.variable(name)
+            is_lost = value.isNotNull() & value.try_cast(tables[table].schema[column].dataType).isNull()
+            yield case.applies() & is_lost, f"bad_value:{name}"
 
 
 class _TableFold:
@@ -105,15 +137,6 @@ class _TableFold:
             if unknown := written - (set(table.columns) - key):
                 raise MappingError(f"{case.rule.name} writes unknown or key columns: {sorted(unknown)}")
 
-    def misfits(self) -> Iterator[tuple[Column, str]]:
-        """When a value does not convert to its column's type, which must fail that request and not the whole job."""
-        for case in self._cases:
-            for assigned in (case.rule.provisioning.key, *(step.values for step in case.action.steps)):
-                for column, name in assigned.items():
-                    value = case.variable(name)
-                    is_lost = value.isNotNull() & value.try_cast(self._table.schema[column].dataType).isNull()
-                    yield case.applies() & is_lost, f"bad_value:{name}"
-
     def run(
         self, prepared: DataFrame, order: Sequence[str], rows_under: Callable[[DataFrame], DataFrame]
     ) -> tuple[TableChange, DataFrame]:
@@ -130,21 +153,17 @@ class _TableFold:
             .select("request_id", "key", "position", "written", "counter_before", "effect.*")
         )
         rows_affected = "rows_affected + if(clears_many, counter_before, 0) AS rows_affected"
-        reported = ("request_id", "status", "reason", "steps_run", rows_affected, "state_before", "state_after")
+        reported = ("request_id", "status", "reason", "steps_run", rows_affected, *_STATES)
         return self._net_change(done), done.selectExpr(*reported)
 
     def _events(self, prepared: DataFrame, order: Sequence[str]) -> DataFrame:
         """The accepted requests for this table, each with its key and the values that each of its steps writes."""
 
-        def record(case: RuleAction, fields: StructType, variables: Mapping[str, str]) -> Column:
-            values = (case.variable(variables[f.name]) if f.name in variables else F.lit(None) for f in fields)
-            return F.struct(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, fields, strict=True)))
-
         def written(case: RuleAction) -> Column:
-            return F.array(*(record(case, self._table.schema, step.values) for step in case.action.steps))
+            return F.array(*(case.record(self._table.schema, step.values) for step in case.action.steps))
 
         symbol = first_case((case.applies(), number) for number, case in enumerate(self._cases))
-        key = first_case((c.applies(), record(c, self._key_type, c.rule.provisioning.key)) for c in self._cases)
+        key = first_case((c.applies(), c.record(self._key_type, c.rule.provisioning.key)) for c in self._cases)
         return prepared.where(F.isnull("reason") & symbol.isNotNull()).select(
             "request_id",
             key.alias("key"),
@@ -183,4 +202,4 @@ class _TableFold:
         key, values = F.col("key"), F.expr("written[step]")
         columns = ((key if name in self._key_type.names else values)[name].alias(name) for name in self._table.columns)
         added = surviving.select(*columns, F.col("request_id").alias("_request_id"))
-        return TableChange(self._key_type.names, cleared.select("key.*"), added)
+        return TableChange(self._key_type.names, cleared.select("key.*"), added, self._key_type.names)

@@ -26,6 +26,7 @@ def write_back(
     ``target.max_connections`` tasks. A key's requests share a connection, since the database must get them in order;
     they stream through it and are never held in memory together. Requests already in the ledger are not run again.
     Where a statement commits by itself, as GRANT does, a task lost at that very moment sends it a second time.
+    Requests that meet a missing table come back ``unsettled`` and stay out of the ledger, so they can be sent again.
     """
     cases = list(rule_actions(rules))
     if lacking := [f"{case.name} of {case.rule.name}" for case in cases if not case.action.statements]:
@@ -46,6 +47,7 @@ def write_back(
         .sortWithinPartitions(*order)
         .select(
             "request_id",
+            "lane",
             first_case((case.applies(), number) for number, case in enumerate(cases)).alias("script_no"),
             statement_texts(rules).alias("statements"),
             *sorted({script.variables_column for script in scripts} & set(prepared.columns)),

@@ -1,54 +1,151 @@
-"""Extracting tables through a Python client library, for a database that has no JDBC jar at hand."""
+"""Reading query results through a Python client library, which lets the database bind the parameters.
 
+Spark's JDBC reader takes only finished SQL. Here a Python data source plans a partition per key range, and every value,
+the borders of the ranges included, reaches the database apart from the text.
+"""
+
+import base64
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial
+from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
+from grantloom.operators.frames import constant_table
 from grantloom.sources.dbapi import SqlTarget
-from grantloom.sources.ranges import connection_budget, key_ranges, land
+from grantloom.sources.dialects import PARAMETER_MARKER, by_lower_name, first_rows, in_client_style, replace_markers
+from grantloom.sources.ranges import ConnectionBudget, key_ranges
 from grantloom.sources.sql import Name
+from grantloom.storage.scratch import materialize
 
 # The task code below travels with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_RANGE = 1_000_000
 FETCHED_ROWS = 10_000
+# Column types are read off this many rows. A decimal of unknown scale gets at least this many places.
+TYPED_ROWS, DECIMAL_PLACES = 1_000, 10
+# Spark hides the value of an option with such a name in plans and logs.
+_READER_OPTION = "secret_reader"
+
+Statement = tuple[str] | tuple[str, list]
+
 
+@dataclass
+class _RangeReader(DataSourceReader):
+    target: SqlTarget
+    statements: list[Statement]
+    columns: pa.Schema
 
-def extract_table(
-    spark: SparkSession, target: SqlTarget, table: str, schema: str, split_on: str, kind: str
-) -> DataFrame:
-    """The columns in ``schema`` of a table, extracted now in ranges of ``split_on``. ``kind`` names the SQL dialect."""
-    columns = StructType.fromDDL(schema)
-    sql = f"SELECT {', '.join(Name(name).text for name in columns.names)} FROM {Name(table).text}"
-    budget = connection_budget(f"{target.module} {target.arguments}", target.max_connections)
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(number) for number in range(len(self.statements))]
 
-    def ask(small_query: str) -> list[tuple]:
-        with budget, closing(target.connect()) as connection:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        with closing(self.target.connect()) as connection:
             cursor = connection.cursor()
-            cursor.execute(small_query)
-            return cursor.fetchall()
+            cursor.execute(*self.statements[partition.value])
+            while fetched := cursor.fetchmany(FETCHED_ROWS):
+                columns = [pa.array(values) for values in zip(*fetched, strict=True)]
+                yield pa.record_batch(columns, self.columns.names).cast(self.columns)
+
+
+class _BoundQuery(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "grantloom_bound_query"
+
+    def reader(self, schema: StructType) -> _RangeReader:
+        return cloudpickle.loads(base64.b64decode(self.options[_READER_OPTION]))
+
+
+class ClientSource:
+    """Queries in a database's own dialect, in which it binds each ``:name``, of any type that its client takes.
+
+    A client does not describe its columns in a common way, so their types follow from the first values. ``types``
+    declares some in DDL instead. A later value that does not fit its column fails the read.
+    """
+
+    def __init__(self, spark: SparkSession, target: SqlTarget, types: str = "", rows_per_range: int = ROWS_PER_RANGE):
+        self.spark, self.identity, self.kind = spark, target.identity, target.dialect
+        self._target, self._rows_per_range = target, rows_per_range
+        self._types = {field.name.lower(): field.dataType for field in (StructType.fromDDL(types) if types else ())}
+        self._budget = ConnectionBudget(target.identity, target.max_connections)
+        spark.dataSource.register(_BoundQuery)
 
-    def read(condition: str) -> DataFrame:
-        fetch = partial(_fetch, target, f"{sql} WHERE {condition}", to_arrow_schema(columns))
-        return spark.range(1, numPartitions=1).mapInArrow(fetch, columns)
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
+        """The rows of ``sql``, extracted now by one job, in ranges of the columns in ``split_on``."""
+        sql, given = sql.strip().removesuffix(";"), by_lower_name(parameters)
+        columns = self._columns(sql, given)
 
-    ranges = key_ranges(sql, split_on, kind, ask, target.max_connections, ROWS_PER_RANGE)
-    return land(spark, [partial(read, condition) for condition in ranges], budget, target.max_connections)
+        def bind_border(value: object) -> str:
+            given[name := f"range_border_{len(given)}"] = value
+            return f":{name}"
 
+        def ask(small_query: str) -> Sequence[tuple]:
+            return self._ask(small_query, given)[1]
 
-def _fetch(target: SqlTarget, sql: str, schema: pa.Schema, trigger: Iterator) -> Iterator[pa.RecordBatch]:
-    for _ in trigger:
-        with closing(target.connect()) as connection:
+        ranges = ["1 = 1"]
+        if split_on:
+            sizing = (self._target.max_connections, self._rows_per_range)
+            ranges = key_ranges(sql, split_on, self.kind, ask, *sizing, bind_border)
+        statements = [self._bound(f"SELECT * FROM ({sql}\n) query_rows WHERE {within}", given) for within in ranges]
+        reader = cloudpickle.dumps(_RangeReader(self._target, statements, to_arrow_schema(columns)))
+        options = {_READER_OPTION: base64.b64encode(reader).decode()}
+        rows = self.spark.read.load(format=_BoundQuery.name(), schema=columns, **options)
+        with self._budget.up_to(len(ranges)) as connections:
+            return materialize(rows.coalesce(connections))
+
+    def describe(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """A frame with the columns of ``query`` and no rows."""
+        columns = self._columns(sql.strip().removesuffix(";"), by_lower_name(parameters))
+        return constant_table(self.spark, columns.toDDL())
+
+    def _bound(self, sql: str, given: Mapping[str, Any]) -> Statement:
+        values = []
+
+        def placeholder(marker: str) -> str:
+            if (name := marker[1:].lower()) not in given:
+                raise ValueError(f"the parameter {marker} has no value")
+            if isinstance(given[name], Name):
+                return given[name].text
+            values.append(given[name])
+            return "?"
+
+        text = replace_markers(sql, PARAMETER_MARKER, placeholder)
+        return (in_client_style(text, self._target.client.paramstyle), values) if values else (text,)
+
+    def _ask(self, sql: str, given: Mapping[str, Any]) -> tuple[Sequence[tuple], Sequence[tuple]]:
+        """The column descriptions and the rows of a small query."""
+        with self._budget.up_to(1), closing(self._target.connect()) as connection:
             cursor = connection.cursor()
-            cursor.execute(sql)
-            while fetched := cursor.fetchmany(FETCHED_ROWS):
-                columns = [pa.array(values) for values in zip(*fetched, strict=True)]
-                yield pa.record_batch(columns, schema.names).cast(schema)
+            cursor.execute(*self._bound(sql, given))
+            return cursor.description, cursor.fetchall()
+
+    def _columns(self, sql: str, given: Mapping[str, Any]) -> StructType:
+        described, sample = self._ask(first_rows(sql, "1 = 1", TYPED_ROWS, self.kind), given)
+
+        def type_of(place: int, name: str, scale: int | None) -> DataType:
+            rows = sample
+            if len(rows) == TYPED_ROWS and all(row[place] is None for row in rows) and re.fullmatch(r"\w+", name):
+                _, rows = self._ask(first_rows(sql, f"{name} IS NOT NULL", TYPED_ROWS, self.kind), given)
+            found = pa.array([row[place] for row in rows]).type
+            if pa.types.is_decimal(found):
+                return DecimalType(38, max(found.scale, scale if scale in range(39) else DECIMAL_PLACES))
+            return StringType() if pa.types.is_null(found) else from_arrow_type(found, prefer_timestamp_ntz=True)
+
+        listed = [(place, column[0], column[5]) for place, column in enumerate(described)]
+        return StructType([StructField(c[1], self._types.get(c[1].lower()) or type_of(*c)) for c in listed])
+
+
+def extract_table(spark: SparkSession, target: SqlTarget, table: str, schema: str, split_on: str) -> DataFrame:
+    """The columns in ``schema`` of a table, extracted now in ranges of ``split_on``."""
+    columns = ", ".join(Name(name).text for name in StructType.fromDDL(schema).names)
+    return ClientSource(spark, target, schema).query(f"SELECT {columns} FROM {Name(table).text}", split_on=split_on)

@@ -1,5 +1,6 @@
 """Reaching a database through a Python client library, which is how statements are sent back to it."""
 
+import hashlib
 import importlib
 import re
 import sys
@@ -11,25 +12,41 @@ from pyspark import cloudpickle
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The kind of database that each well-known client library speaks to.
+CLIENT_KINDS = {
+    "sqlite3": "sqlite",
+    "pymysql": "mysql",
+    "MySQLdb": "mysql",
+    "mysql.connector": "mysql",
+    "mariadb": "mariadb",
+    "oracledb": "oracle",
+    "psycopg": "postgresql",
+    "psycopg2": "postgresql",
+    "pymssql": "sqlserver",
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class SqlTarget:
     """A database that executors reach through a DB-API ``module``, such as ``oracledb``, ``pymysql`` or ``sqlite3``.
 
     ``arguments`` go to the module's ``connect``, and ``on_connect`` statements run on each new connection. Outcomes
-    are kept in the database's ``ledger`` table, which is created if it is missing.
+    are kept in the database's ``ledger`` table, which is created if it is missing. ``kind`` names the SQL dialect, for
+    a module that is not in ``CLIENT_KINDS``.
 
     A statement is refused for good if the client calls the error one of integrity, data or programming, or if its text
     matches ``refusals``. Any other error may pass, so the transaction is tried again after each of ``pauses``, in
-    seconds.
+    seconds. An error that matches ``outages`` says that a table is missing, and leaves its request to a later run.
     """
 
     module: str
     arguments: dict[str, Any] = field(repr=False)
+    kind: str | None = None
     on_connect: tuple[str, ...] = ()
     ledger: str = "provisioning_ledger"
     max_connections: int = 4
     refusals: str = "no such|does not exist|not granted|syntax error"
+    outages: str = r"no such table|^(?!.*column).*(table|view|relation)\b.* does(n't| not) exist|invalid object name"
     pauses: tuple[float, ...] = (0.1, 0.5, 2.0, 10.0)
 
     def __post_init__(self):
@@ -41,6 +58,20 @@ class SqlTarget:
         """The DB-API module."""
         return importlib.import_module(self.module)
 
+    @property
+    def dialect(self) -> str:
+        """The kind of database; empty if it is neither given nor known from the module."""
+        return self.kind or CLIENT_KINDS.get(self.module, "")
+
+    @property
+    def identity(self) -> str:
+        """What tells this database from others, without showing any credentials."""
+        return f"{self.module} {hashlib.sha256(repr(sorted(self.arguments.items())).encode()).hexdigest()[:16]}"
+
+    def is_outage(self, error: Exception) -> bool:
+        """Whether an error says that a table is missing, which is no verdict on the request."""
+        return bool(re.search(self.outages, str(error), re.IGNORECASE))
+
     def is_refusal(self, error: Exception) -> bool:
         """Whether an error is the database's verdict on a statement, which trying again would not change."""
         client = self.client

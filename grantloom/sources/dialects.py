@@ -1,10 +1,12 @@
 """The little SQL that the library writes for a database itself: literals, parameters and pages."""
 
+import math
 import re
 import sys
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from typing import Any
 
 from pyspark import cloudpickle
@@ -23,6 +25,13 @@ RANDOM_NUMBER = {
     "sqlite": "(RANDOM() / 18446744073709551616.0 + 0.5)",
 }
 
+PARAMETER_MARKER = r"(?<![:\w]):[A-Za-z_]\w*"
+
+# How each DB-API parameter style marks the n-th positional value.
+_PLACEHOLDERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
+# How the databases that lack X'...' write bytes that are given in hexadecimal.
+_BYTES = {"oracle": "HEXTORAW('{}')", "sqlserver": "0x{}", "postgresql": "DECODE('{}', 'hex')"}
+
 _QUOTED_OR_COMMENT = r"""'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*(?s:.*?)\*/"""
 
 
@@ -31,6 +40,13 @@ def replace_markers(sql: str, marker: str, replacement: Callable[[str], str]) ->
     return re.sub(f"{_QUOTED_OR_COMMENT}|({marker})", lambda m: replacement(m[1]) if m[1] else m[0], sql)
 
 
+def in_client_style(sql: str, paramstyle: str) -> str:
+    """A statement that has values, with its ``?`` placeholders in the given DB-API style."""
+    marker, places = _PLACEHOLDERS[paramstyle], count(1)
+    escaped = sql.replace("%", "%%") if marker == "%s" else sql
+    return replace_markers(escaped, r"\?", lambda _: marker.format(next(places)))
+
+
 def by_lower_name(parameters: Mapping[str, Any] | None) -> dict[str, Any]:
     """Parameters under their names in lower case."""
     given = {name.lower(): value for name, value in (parameters or {}).items()}
@@ -43,8 +59,14 @@ def sql_literal(value: object, kind: str) -> str:
     """A value as a literal in the dialect of the given kind of database."""
     if value is None:
         return "NULL"
-    if isinstance(value, (int, Decimal)) and not isinstance(value, bool):
-        number = format(Decimal(value), "f")
+    if isinstance(value, bool):
+        return str(int(value)) if kind in ("oracle", "sqlserver") else str(value).upper()
+    if isinstance(value, (bytes, bytearray)):
+        return _BYTES.get(kind, "X'{}'").format(value.hex())
+    if isinstance(value, (int, Decimal, float)):
+        if not math.isfinite(value):
+            raise ValueError(f"SQL has no literal for {value}")
+        number = format(value, ".16E") if isinstance(value, float) else format(Decimal(value), "f")
         # After a minus sign, a second one would start a comment.
         return f"({number})" if number.startswith("-") else number
     if isinstance(value, date):
@@ -52,7 +74,7 @@ def sql_literal(value: object, kind: str) -> str:
         forms = {"derby": f"{data_type}({text})", "sqlserver": f"CAST({text} AS DATETIME2)", "sqlite": text}
         return forms.get(kind, f"{data_type} {text}")
     if not isinstance(value, str):
-        raise TypeError(f"a key or parameter must be an integer, decimal, text or time, not {type(value).__name__}")
+        raise TypeError(f"a key or parameter must be a number, flag, text, bytes or time, not {type(value).__name__}")
     if kind in ("mysql", "mariadb"):
         # Whether a backslash escapes depends on the server's mode; hexadecimal reads the same in all of them.
         return f"_utf8mb4 X'{value.encode().hex()}'"
@@ -60,11 +82,26 @@ def sql_literal(value: object, kind: str) -> str:
     return {"sqlserver": f"N{quoted}", "postgresql": "E" + quoted.replace("\\", "\\\\")}.get(kind, quoted)
 
 
-def numbered_rows(sql: str, key: str, skip: int, count: int, kind: str) -> str:
-    """SQL for ``count`` rows after the first ``skip`` in the order of ``key``, each with its ``row_place``."""
-    limit = f"OFFSET {skip} ROWS FETCH NEXT {count} ROWS ONLY"
+def first_rows(sql: str, condition: str, size: int, kind: str) -> str:
+    """SQL for any ``size`` of the rows that meet ``condition``."""
+    top, limit = "", f"LIMIT {size}" if kind in ("mysql", "mariadb", "sqlite") else f"FETCH FIRST {size} ROWS ONLY"
+    if kind == "sqlserver":
+        top, limit = f"TOP {size} ", ""
+    return f"SELECT {top}* FROM ({sql}\n) some_rows WHERE {condition} {limit}"
+
+
+def every_nth_key(sql: str, key: str, size: int, stride: int, kind: str) -> str:
+    """SQL for the key and ``row_place`` of the first of ``size`` rows, and of those a multiple of ``stride`` after it."""
+    remainder = "({}) % {}" if kind in ("sqlserver", "sqlite") else "MOD({}, {})"
+    numbered = numbered_rows(f"SELECT {key} FROM ({sql}\n) keyed_rows", key, 0, max(1, size), kind)
+    return f"SELECT * FROM ({numbered}) all_keys WHERE {remainder.format('row_place - 1', stride)} = 0"
+
+
+def numbered_rows(sql: str, key: str, skip: int, size: int, kind: str) -> str:
+    """SQL for ``size`` rows after the first ``skip`` in the order of ``key``, each with its ``row_place``."""
+    limit = f"OFFSET {skip} ROWS FETCH NEXT {size} ROWS ONLY"
     if kind in ("mysql", "mariadb", "sqlite"):
-        limit = f"LIMIT {count} OFFSET {skip}"
+        limit = f"LIMIT {size} OFFSET {skip}"
     order = "" if kind == "derby" else f"ORDER BY {key}"
     page = f"SELECT * FROM ({sql}\n) listed_rows ORDER BY {key} {limit}"
     return f"SELECT page_rows.*, ROW_NUMBER() OVER ({order}) AS row_place FROM ({page}) page_rows"

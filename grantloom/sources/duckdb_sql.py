@@ -35,3 +35,11 @@ PAGE_BOUNDS = """
                 ELSE '' END AS next_token
     FROM (VALUES (-1, 1), (0, 100), (10, 10), (1000, 1000), (1001, 1000)) sizes(requested_size, page_size)
     JOIN listed ON n <= page_size"""
+
+PAGE_SEEK = """
+    SELECT umeta_id, user_id, meta_key, (n % 100 + 1)::INT AS row_no,
+           if(n // 100 < last_page, (n - n % 100 + 100)::VARCHAR, '') AS next_token, (n - n % 100)::VARCHAR AS page_token
+    FROM (
+        SELECT *, row_number() OVER (ORDER BY umeta_id) - 1 AS n, (count(*) OVER () - 1) // 100 AS last_page
+        FROM wp_usermeta
+    ) WHERE list_contains([last_page * jump // 4 FOR jump IN range(5)], n // 100)"""

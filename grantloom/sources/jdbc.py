@@ -1,16 +1,19 @@
 """Reading query results from SQL databases over JDBC, whole or in parallel key ranges."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.sources.dialects import by_lower_name, replace_markers, sql_literal
-from grantloom.sources.ranges import connection_budget, key_ranges, land
+from grantloom.sources.dialects import PARAMETER_MARKER, by_lower_name, replace_markers, sql_literal
+from grantloom.sources.ranges import ConnectionBudget, key_ranges, land
 from grantloom.sources.sql import Name
 
 # Kinds of database, as they stand after "jdbc:" in an address. The vendor's JDBC jar must be on Spark's class path.
@@ -54,8 +57,8 @@ class JdbcSource:
     def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
         self.database = database
-        self.identity = database.address
-        self._budget = connection_budget(database.address, database.max_connections)
+        self.identity, self.kind = database.address, database.kind
+        self._budget = ConnectionBudget(database.address, database.max_connections)
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None, *, split_on: str | None = None) -> DataFrame:
         """The rows of ``sql``, extracted now over one connection or in ranges of the columns in ``split_on``.
@@ -66,16 +69,49 @@ class JdbcSource:
         ranges = ["1 = 1"]
         if split_on:
             sizing = (database.max_connections, database.rows_per_range)
-            ranges = key_ranges(sql, split_on, database.kind, self._ask, *sizing)
+            ranges = key_ranges(sql, split_on, self.kind, self._ask, *sizing, partial(sql_literal, kind=self.kind))
         local_times = self._local_times(sql)
         reads = [partial(self._read_with_local_times, sql, condition, local_times) for condition in ranges]
         return land(self.spark, reads, self._budget, database.max_connections)
 
     def describe(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """A frame with the columns of ``query`` and no rows."""
-        with self._budget:
+        with self._budget.up_to(1):
             return self._read(self._bound(sql, parameters), preferTimestampNTZ="true").limit(0)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table of that name can be read."""
+        try:
+            self.describe(f"SELECT * FROM {Name(name).text}")
+        except (Py4JJavaError, AnalysisException):
+            return False
+        return True
+
+    def append(self, rows: DataFrame, table: str, **options: str) -> None:
+        """Add rows to a table, which is created if need be. A task that is retried may write its rows twice."""
+        with self._budget.up_to(self.database.max_connections) as connections:
+            properties = self._properties(numPartitions=str(connections), **options)
+            rows.write.jdbc(self.database.url, Name(table).text, "append", properties)
+
+    def transact(self, statements: Iterable[str]) -> None:
+        """Run statements that return no rows, in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._properties())
+        connect = java.sql.DriverManager.getConnection
+        with self._budget.up_to(1), closing(connect(self.database.url, properties)) as link:
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().execute(statement)
+                link.commit()
+            finally:
+                link.rollback()
+
+    def _properties(self, **options: str) -> dict[str, str]:
+        settings = {"fetchsize": "10000", "user": self.database.user, "password": self.database.password}
+        return {name: value for name, value in settings.items() if value is not None} | self.database.options | options
+
     def _bound(self, sql: str, parameters: Mapping[str, Any] | None) -> str:
         """Spark's reader takes no bound values, so each becomes a literal that the database can only read as data."""
         given = by_lower_name(parameters)
@@ -85,22 +121,19 @@ class JdbcSource:
                 raise ValueError(f"the parameter {marker} has no value")
             return given[name].text if isinstance(given[name], Name) else sql_literal(given[name], self.database.kind)
 
-        return replace_markers(sql.strip().removesuffix(";"), r"(?<![:\w]):[A-Za-z_]\w*", literal)
+        return replace_markers(sql.strip().removesuffix(";"), PARAMETER_MARKER, literal)
 
     def _ask(self, sql: str) -> list[Row]:
         is_sorted = "ORDER BY" in sql.rpartition("\n")[2]
-        with self._budget:
+        with self._budget.up_to(1):
             return self._read(sql + _KEEP_ORDER.get(self.database.kind, "") * is_sorted).collect()
 
     def _read(self, sql: str, condition: str = "1 = 1", **options: str) -> DataFrame:
-        database = self.database
-        settings = {"fetchsize": "10000", "user": database.user, "password": database.password}
-        properties = {name: value for name, value in settings.items() if value is not None} | database.options | options
-        subquery = f"({sql}\n) query_rows"
-        return self.spark.read.jdbc(database.url, subquery, predicates=[condition], properties=properties)
+        subquery, properties = f"({sql}\n) query_rows", self._properties(**options)
+        return self.spark.read.jdbc(self.database.url, subquery, predicates=[condition], properties=properties)
 
     def _local_times(self, sql: str) -> list[str]:
-        with self._budget:
+        with self._budget.up_to(1):
             columns = self._read(sql, preferTimestampNTZ="true").dtypes
         return [name for name, data_type in columns if data_type == "timestamp_ntz"]
 

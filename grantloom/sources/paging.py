@@ -7,6 +7,7 @@ first page, and empty as ``next_token`` when no row follows. A full sync never p
 import re
 from collections.abc import Mapping
 from enum import StrEnum
+from operator import ge, lt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantloom.operators.ordered import with_row_numbers
-from grantloom.sources.dialects import numbered_rows
+from grantloom.sources.client_reads import ClientSource
+from grantloom.sources.dialects import every_nth_key, numbered_rows
 from grantloom.sources.jdbc import JdbcSource
+from grantloom.sources.page_index import STRIDE, PageIndex
 from grantloom.sources.sql import Name
 
 DEFAULT_PAGE_SIZE = 100
@@ -34,37 +37,76 @@ def page_size(requested: int) -> int:
     return DEFAULT_PAGE_SIZE if requested == 0 else max(1, min(requested, MAX_PAGE_SIZE))
 
 
-def fetch_page(listing: DataFrame, key: str, strategy: Strategy | str, size: int = 0, token: str = "") -> DataFrame:
-    """The page that ``token`` fetches, with ``row_no`` and ``next_token``."""
+def fetch_page(
+    listing: DataFrame,
+    key: str,
+    strategy: Strategy | str,
+    size: int = 0,
+    token: str = "",
+    index: PageIndex | None = None,
+) -> DataFrame:
+    """The page that ``token`` fetches, with ``row_no`` and ``next_token``.
+
+    An offset page sorts all keys to find its own, unless an ``index`` of the listing turns it into a filter on the key.
+    """
     size, key_type = page_size(size), _key_type(listing, key, Strategy(strategy))
-    if strategy == Strategy.OFFSET:
-        fetched = _rows_after_offset(listing, key, _parse_offset(token), size + 1)
-    else:
+    if strategy == Strategy.CURSOR:
         remaining = listing.where(F.col(key) > _parse_cursor(token, key_type)) if token else listing
         fetched = remaining.orderBy(key).limit(size + 1)
+    elif index:
+        first, beyond, skip = index.locate(key, _parse_offset(token), size + 1)
+        for compare, bound in ((ge, first), (lt, beyond)):
+            listing = listing if bound is None else listing.where(compare(F.col(key), F.lit(bound).cast(key_type)))
+        fetched = listing.orderBy(key).offset(skip).limit(size + 1)
+    else:
+        fetched = _rows_after_offset(listing, key, _parse_offset(token), size + 1)
     return _as_page(fetched, key, key, Strategy(strategy), size, token)
 
 
 def fetch_database_page(
-    source: JdbcSource,
+    source: JdbcSource | ClientSource,
     sql: str,
     key: str,
     strategy: Strategy | str,
     size: int = 0,
     token: str = "",
     parameters: Mapping[str, Any] | None = None,
+    index: PageIndex | None = None,
 ) -> DataFrame:
     """Like ``fetch_page`` for a query that a database sorts, by its own collation, and cuts to the page and one row."""
     size, key, sql = page_size(size), Name(key).text, sql.strip().removesuffix(";")
     key_type = _key_type(source.describe(sql, parameters), key, Strategy(strategy))
-    if strategy == Strategy.CURSOR and token:
-        sql = f"SELECT * FROM ({sql}\n) all_rows WHERE {key} > :page_cursor"
-        parameters = {**(parameters or {}), "page_cursor": _cursor_value(token, key_type)}
-    skip = _parse_offset(token) if strategy == Strategy.OFFSET else 0
-    fetched = source.query(numbered_rows(sql, key, skip, size + 1, source.database.kind), parameters)
+    if strategy == Strategy.CURSOR:
+        bounds, skip = {">": _cursor_value(token, key_type) if token else None}, 0
+    elif index:
+        first, beyond, skip = index.locate(key, _parse_offset(token), size + 1)
+        bounds = {">=": first, "<": beyond}
+    else:
+        bounds, skip = {}, _parse_offset(token)
+    for number, (sign, bound) in enumerate(bounds.items()):
+        if bound is not None:
+            sql = f"SELECT * FROM ({sql}\n) bounded_rows_{number} WHERE {key} {sign} :page_bound_{number}"
+            parameters = {**(parameters or {}), f"page_bound_{number}": bound}
+    fetched = source.query(numbered_rows(sql, key, skip, size + 1, source.kind), parameters)
     return _as_page(fetched, key, "row_place", Strategy(strategy), size, token).drop("row_place")
 
 
+def index_database_listing(
+    source: JdbcSource | ClientSource,
+    sql: str,
+    key: str,
+    folder: str,
+    stride: int = STRIDE,
+    parameters: Mapping[str, Any] | None = None,
+) -> PageIndex:
+    """Save a page index of a query. The database numbers the keys by its own collation and returns only the marks."""
+    key, sql = Name(key).text, sql.strip().removesuffix(";")
+    count = f"SELECT {'COUNT_BIG' if source.kind == 'sqlserver' else 'COUNT'}(*) AS total FROM ({sql}\n) counted_rows"
+    total = int(source.query(count, parameters).first()[0])
+    marks = source.query(every_nth_key(sql, key, total, stride, source.kind), parameters)
+    return PageIndex.save(marks, key, total, folder, stride)
+
+
 def cut_into_pages(listing: DataFrame, key: str, strategy: Strategy | str, size: int = 0) -> DataFrame:
     """All pages at once: every row with the ``page_token`` that fetches it, its ``row_no`` and ``next_token``."""
     size, key_type = page_size(size), _key_type(listing, key, Strategy(strategy))

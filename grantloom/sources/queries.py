@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import with_row_numbers
+from grantloom.sources.page_index import PageIndex
 from grantloom.sources.paging import Strategy, cut_into_pages, fetch_page, page_size
 from grantloom.sources.sql import Name
 from grantloom.sources.tables import folder_source, read_table
+from grantloom.storage.scratch import scratch_folder
 
 HOLDINGS_TEMPLATE = """
     SELECT IDENTIFIER(:Held) AS held_name, count(*) AS row_count, count(DISTINCT grantee) AS grantees
@@ -56,6 +58,21 @@ def page_offset(spark: SparkSession, folder: str) -> DataFrame:
     return cut_into_pages(users, "user_id", Strategy.OFFSET)
 
 
+def page_seek(spark: SparkSession, folder: str, output: str | None = None, jumps: int = 4) -> DataFrame:
+    """Index the content site's attribute rows in ``output``, then jump to offset pages spread from first to last.
+
+    This is how a scroll bar is served: the keys are sorted once, and each page reads only its own key range.
+    """
+    listing = read_table(spark, folder, "wp_usermeta").select("umeta_id", "user_id", "meta_key")
+    index = PageIndex.build(listing, "umeta_id", output or scratch_folder(spark, "page-index"))
+    last_page = max(0, index.rows - 1) // page_size(0)
+    tokens = dict.fromkeys(str(last_page * jump // jumps * page_size(0)) for jump in range(jumps + 1))
+    return union_all(
+        fetch_page(listing, "umeta_id", Strategy.OFFSET, 0, token, index).withColumn("page_token", F.lit(token))
+        for token in tokens
+    )
+
+
 def page_keyset(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
     """All active application users, cut into cursor pages.
 

@@ -1,40 +1,66 @@
 """Extracting a query's result from a database in key ranges, within one budget of connections per database."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.session import concurrently
-from grantloom.sources.dialects import RANDOM_NUMBER, sql_literal
+from grantloom.sources.dialects import RANDOM_NUMBER
 from grantloom.sources.sql import Name
 from grantloom.storage.scratch import scratch_folder, write_table
 
 # With this many sampled keys per range, ranges differ in size by about a tenth.
 SAMPLED_PER_RANGE = 100
 
-_BUDGETS: dict[tuple[str, int], threading.Semaphore] = {}
+_CONNECTIONS: Counter[str] = Counter()
+_CONNECTIONS_CHANGED = threading.Condition()
 
 
-def connection_budget(address: str, max_connections: int) -> threading.Semaphore:
-    """What every read of the database at ``address`` holds while it is connected."""
-    return _BUDGETS.setdefault((address, max_connections), threading.Semaphore(max_connections))
+class ConnectionBudget(NamedTuple):
+    """A reader's limit on the connections that this application has open to the database at ``address``."""
+
+    address: str
+    limit: int
+
+    @contextmanager
+    def up_to(self, wanted: int) -> Iterator[int]:
+        """Wait until a connection is free, and hold as many as are free and wanted. Gives their number."""
+        with _CONNECTIONS_CHANGED:
+            _CONNECTIONS_CHANGED.wait_for(lambda: _CONNECTIONS[self.address] < self.limit)
+            held = min(wanted, self.limit - _CONNECTIONS[self.address])
+            _CONNECTIONS[self.address] += held
+        try:
+            yield held
+        finally:
+            with _CONNECTIONS_CHANGED:
+                _CONNECTIONS[self.address] -= held
+                _CONNECTIONS_CHANGED.notify_all()
 
 
 def key_ranges(
-    sql: str, split_on: str, kind: str, ask: Callable[[str], Sequence[tuple]], min_ranges: int, rows_per_range: int
+    sql: str,
+    split_on: str,
+    kind: str,
+    ask: Callable[[str], Sequence[tuple]],
+    min_ranges: int,
+    rows_per_range: int,
+    spell: Callable[[object], str],
 ) -> list[str]:
     """Conditions that divide the rows of ``sql`` into about equal parts, however the keys are spread.
 
     ``split_on`` lists numeric or text columns. The later ones divide what is equal or null in the first. The borders
     come from a sample that the database sorts, since its collation decides what lies in a range; ``ask`` runs these
-    small queries.
+    small queries, and ``spell`` gives the SQL for a border.
     """
 
     def at_least(keys: list[str], border: tuple) -> str:
-        key, value = keys[0], sql_literal(border[0], kind)
+        key, value = keys[0], spell(border[0])
         return f"{key} >= {value}" + (f" AND ({key} > {value} OR {at_least(keys[1:], border[1:])})" if keys[1:] else "")
 
     def ranges(keys: list[str], within: str, fewest: int) -> list[str]:
@@ -56,7 +82,7 @@ def key_ranges(
 
 
 def land(
-    spark: SparkSession, reads: Sequence[Callable[[], DataFrame]], budget: threading.Semaphore, at_once: int
+    spark: SparkSession, reads: Sequence[Callable[[], DataFrame]], budget: ConnectionBudget, at_once: int
 ) -> DataFrame:
     """Copy the results of single-connection ``reads`` to scratch storage, and return them from there.
 
@@ -66,7 +92,7 @@ def land(
     folder = scratch_folder(spark, "extract")
 
     def copy(number: int) -> DataFrame:
-        with budget:
+        with budget.up_to(1):
             return write_table(reads[number](), f"{folder}/range-{number}")
 
     first, *_ = concurrently(spark, (partial(copy, number) for number in range(len(reads))), at_once)

@@ -62,24 +62,24 @@ def folder_source(spark: SparkSession, folder: str, *names: str) -> TableSource:
 
 def parquet_source(spark: SparkSession, folder: str) -> TableSource:
     """A SQL source over every ``NAME.parquet`` in ``folder``, whatever its columns."""
-    return TableSource(spark, _ParquetFolder(spark, folder), identity=str(folder).rstrip("/"))
+    entries = (entry.rpartition(".") for entry in files.list_names(spark, folder))
+    names = [name for name, _, suffix in entries if suffix == "parquet" and name.isidentifier()]
+    tables = ParquetTables(spark, {name: f"{folder}/{name}.parquet" for name in names})
+    return TableSource(spark, tables, identity=str(folder).rstrip("/"))
 
 
-class _ParquetFolder(Mapping[str, DataFrame]):
-    """The tables in a folder. Each is opened only when a query names it."""
+class ParquetTables(Mapping[str, DataFrame]):
+    """Tables by their paths. Each is opened only when it is asked for, so one that is missing fails no other."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        entries = (entry.rpartition(".") for entry in files.list_names(spark, folder))
-        self._names = [name for name, _, suffix in entries if suffix == "parquet" and name.isidentifier()]
-        self._open = cache(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
+        self._paths = dict(paths)
+        self._open = cache(lambda path: spark.read.parquet(path))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._open(name)
+        return self._open(self._paths[name])
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._paths)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._paths)

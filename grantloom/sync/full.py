@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from grantloom.mapping.connector import Connector
 from grantloom.plans.rules import MappingError
 from grantloom.session import concurrently
+from grantloom.storage.buckets import Bucketing
 from grantloom.storage.store import TableStore
-from grantloom.sync.snapshot import TABLE_SCHEMAS, Snapshot
+from grantloom.sync.snapshot import TABLE_KEYS, TABLE_SCHEMAS, TRACKING, Snapshot
 
 # Saved units wait under this prefix, where readers of the snapshot do not look, until the last one is done.
 _STAGED = "units/"
@@ -53,12 +54,20 @@ class SyncRun:
     the units of a stopped run, provided that it had the same mapping, parameters and source.
     """
 
-    def __init__(self, connectors: Sequence[Connector], folder: str, *, resume: bool = False, strict: bool = False):
+    def __init__(
+        self,
+        connectors: Sequence[Connector],
+        folder: str,
+        *,
+        resume: bool = False,
+        strict: bool = False,
+        buckets: int | None = None,
+    ):
         self._connectors = {connector.app.app_name: connector for connector in connectors}
         if not connectors or len(self._connectors) < len(connectors):
             raise MappingError("a sync needs at least one mapping, and each must have its own app_name")
         self._spark = connectors[0].spark
-        self._strict = strict
+        self._strict, self._buckets = strict, buckets
         self._store = TableStore(self._spark, folder)
         self._units = sorted(self._list_units(), key=lambda unit: (unit.needs_resources, unit.table))
         self._check_mappings()
@@ -80,8 +89,8 @@ class SyncRun:
     def finish(self) -> Snapshot:
         """Save the remaining units, then replace these apps' data in the snapshot in one step."""
         self.advance()
-        for name in self._saved_names("", *self._connectors):
-            self._store.forget(name)
+        for app_name in self._connectors:
+            forget_app(self._store, app_name)
         for unit in self._units:
             self._store.rename(_STAGED + unit.name, unit.name)
         self._store.commit()
@@ -112,7 +121,8 @@ class SyncRun:
     def _save(self, unit: Unit) -> None:
         resources = self._store.read(_STAGED + unit.resources.name) if unit.needs_resources else None
         rows = _plan(self._connectors[unit.app_name], unit, resources)
-        self._store.replace(_STAGED + unit.name, rows.select(F.lit(unit.app_name).alias("app_name"), "*"))
+        layout = Bucketing(TABLE_KEYS[unit.table], self._buckets) if self._buckets and unit.type_id else None
+        self._store.replace(_STAGED + unit.name, rows.select(F.lit(unit.app_name).alias("app_name"), "*"), layout)
         self._store.commit()
 
     def _refuse_bad_rows(self) -> None:
@@ -126,21 +136,37 @@ class SyncRun:
             inputs = (connector.app, connector.parameters, connector.source.identity)
             fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
             if not resume or fingerprints.get(app_name) != fingerprint:
-                for name in self._saved_names(_STAGED, app_name):
+                for name in _saved_names(self._store, _STAGED, app_name):
                     self._store.forget(name)
             fingerprints[app_name] = fingerprint
 
-    def _saved_names(self, prefix: str, *app_names: str) -> list[str]:
-        names = (name for table in TABLE_SCHEMAS for name in self._store.names(f"{prefix}{table}/"))
-        return [name for name in names if Unit(*name.removeprefix(prefix).split("/")).app_name in app_names]
 
-
-def sync(connectors: Sequence[Connector], folder: str, *, resume: bool = False, strict: bool = False) -> Snapshot:
+def sync(
+    connectors: Sequence[Connector],
+    folder: str,
+    *,
+    resume: bool = False,
+    strict: bool = False,
+    buckets: int | None = None,
+) -> Snapshot:
     """Sync the connectors' systems into the snapshot in ``folder``. Other apps in it stay as they are.
 
-    Source rows that a mapping sets aside go to the ``quarantine`` table or, with ``strict``, fail the sync.
+    Source rows that a mapping sets aside go to the ``quarantine`` table or, with ``strict``, fail the sync. With
+    ``buckets``, each type's tables are bucketed and sorted by ``TABLE_KEYS``: one more shuffle now, and none whenever
+    two such snapshots are compared.
     """
-    return SyncRun(connectors, folder, resume=resume, strict=strict).finish()
+    return SyncRun(connectors, folder, resume=resume, strict=strict, buckets=buckets).finish()
+
+
+def forget_app(store: TableStore, app_name: str) -> None:
+    """Leave an app's data, and what re-syncs remember of its sources, out of the snapshot's next version."""
+    for name in (*_saved_names(store, "", app_name), *store.names(f"{TRACKING}{app_name}/")):
+        store.forget(name)
+
+
+def _saved_names(store: TableStore, prefix: str, app_name: str) -> list[str]:
+    names = (name for table in TABLE_SCHEMAS for name in store.names(f"{prefix}{table}/"))
+    return [name for name in names if Unit(*name.removeprefix(prefix).split("/")).app_name == app_name]
 
 
 def _plan(connector: Connector, unit: Unit, resources: DataFrame | None) -> DataFrame:

@@ -7,6 +7,7 @@ from grantloom.functions.identifiers import GRANT_PARTS
 from grantloom.mapping import schemas
 from grantloom.operators.frames import constant_table, union_all
 from grantloom.operators.joins import lookup_join
+from grantloom.storage.buckets import Bucketing
 from grantloom.storage.store import TableStore
 
 TABLE_SCHEMAS = {
@@ -17,6 +18,12 @@ TABLE_SCHEMAS = {
     "quarantine": schemas.QUARANTINE,
 }
 
+# What identifies a row among those of one app and type. A snapshot with buckets can be joined on it without a shuffle.
+TABLE_KEYS = {"resources": ("resource_id",), "entitlements": ("entitlement_id",), "grants": GRANT_PARTS}
+
+# What a re-sync remembers about an app's sources lies under this prefix and the app's name.
+TRACKING = "tracking/"
+
 PRIMARY_EMAIL = "get(filter(emails, email -> email.is_primary), 0).address"
 
 
@@ -47,6 +54,10 @@ class Snapshot:
         rows = self._store.read(*names)
         return rows.where(F.col("resource_type") == resource_type) if resource_type else rows
 
+    def layouts(self, table: str) -> dict[tuple[str, ...], Bucketing | None]:
+        """The app and type of each saved part of a table, with its layout if it lies in buckets."""
+        return {tuple(name.split("/")[1:]): self._store.layout(name) for name in self._store.names(f"{table}/")}
+
     def objects(self) -> DataFrame:
         """Resources, entitlements and grants in one table, told apart by ``record_kind`` and ``object_id``."""
         identities = (
@@ -95,10 +106,35 @@ class Snapshot:
 
 
 def grant_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The grants that only one of two snapshots has, with ``change`` as ``added`` or ``removed``."""
-    key = ["app_name", *GRANT_PARTS]
+    """The grants that only one of two snapshots has, with ``change`` as ``added`` or ``removed``.
+
+    Snapshots with the same number of buckets are compared bucket by bucket, and no row is shuffled.
+    """
+    key, parts = ["app_name", *GRANT_PARTS], [*before.layouts("grants").items(), *after.layouts("grants").items()]
+    if parts and all(layout and layout == parts[0][1] for _, layout in parts):
+        return union_all(_changes_by_bucket(before, after, *part) for part in sorted(dict(parts)))
     signed = union_all(
         snapshot.read("grants").selectExpr(*key, f"{sign} AS sign") for snapshot, sign in ((before, -1), (after, 1))
     )
     net = signed.groupBy(*key).agg(F.sum("sign").alias("net")).where("net <> 0")
     return net.selectExpr(*key, "if(net > 0, 'added', 'removed') AS change")
+
+
+def _changes_by_bucket(before: Snapshot, after: Snapshot, app_name: str, resource_type: str) -> DataFrame:
+    earlier = before.read("grants", app_name, resource_type).selectExpr(*GRANT_PARTS, "true AS was_held")
+    later = after.read("grants", app_name, resource_type).selectExpr(*GRANT_PARTS, "true AS is_held")
+    differing = earlier.join(later, list(GRANT_PARTS), "full").where("was_held IS NULL OR is_held IS NULL")
+    change = F.expr("if(is_held, 'added', 'removed') AS change")
+    return differing.select(F.lit(app_name).alias("app_name"), *GRANT_PARTS, change)
+
+
+def object_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Every object of either snapshot with its ``change``: ``added``, ``removed``, ``updated`` or ``unchanged``.
+
+    An object is updated if its display name or description differs. The structs ``earlier`` and ``later`` hold these.
+    """
+    key, texts = ["app_name", "record_kind", "object_id"], F.struct("display_name", "description")
+    earlier = before.objects().select(*key, texts.alias("earlier"))
+    change = """CASE WHEN earlier IS NULL THEN 'added' WHEN later IS NULL THEN 'removed'
+        WHEN earlier = later THEN 'unchanged' ELSE 'updated' END AS change"""
+    return earlier.join(after.objects().select(*key, texts.alias("later")), key, "full").selectExpr("*", change)

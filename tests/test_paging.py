@@ -2,8 +2,9 @@
 
 import pytest
 
+from grantloom.sources.page_index import PageIndex
 from grantloom.sources.paging import cut_into_pages, fetch_page, page_size
-from tests.support import frame, rows
+from tests.support import frame, parquet_rows, physical_plan, rows
 
 
 def follow_tokens(listing, strategy, size):
@@ -38,6 +39,29 @@ def test_a_page_at_a_deep_offset(spark):
     assert rows(page) == [(150_000, 1, "150002"), (150_001, 2, "150002")]
 
 
+@pytest.mark.parametrize(("key_type", "keys"), [("string", "abcdefghijké😀"), ("binary", [b"", b"\xff"]), ("int", [])])
+def test_an_index_finds_the_page_at_any_offset(spark, tmp_path, key_type, keys):
+    listing = frame(spark, f"key {key_type}", [(key,) for key in reversed(keys)])
+    index = PageIndex.build(listing, "key", str(tmp_path), stride=4)
+    for offset in (0, 1, 4, 7, 10, 13, 10**30):
+        following = str(offset + 3) if offset + 3 < len(keys) else ""
+        expected = [(key, row_no, following) for row_no, key in enumerate(keys[offset : offset + 3], 1)]
+        assert rows(fetch_page(listing, "key", "offset", 3, str(offset), index)) == expected
+
+
+def test_an_indexed_page_reads_only_its_own_range_and_writes_nothing(spark, scratch, tmp_path):
+    spark.range(0, 600_000, 3).write.parquet(f"{tmp_path}/listing")
+    listing = spark.read.parquet(f"{tmp_path}/listing")
+    PageIndex.build(listing, "id", f"{tmp_path}/index")
+    index, written = PageIndex(spark, f"{tmp_path}/index"), parquet_rows(scratch)
+    page = fetch_page(listing, "id", "offset", 2, "150500", index)
+    assert rows(page) == [(451_500, 1, "150502"), (451_503, 2, "150502")]
+    assert "GreaterThanOrEqual(id,450000), LessThan(id,453000)" in physical_plan(page)
+    assert parquet_rows(scratch) == written and sum(parquet_rows(tmp_path / "index").values()) == 200
+    with pytest.raises(ValueError, match="index is on"):
+        fetch_page(listing.withColumnRenamed("id", "other"), "other", "offset", index=index)
+
+
 def test_page_sizes_are_defaulted_and_clamped():
     assert [page_size(size) for size in (-1, 0, 1, 1000, 1001)] == [1, 100, 1, 1000, 1000]
 

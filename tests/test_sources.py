@@ -12,7 +12,7 @@ from grantloom.plans.loader import mapping_from_dict
 from grantloom.sources import ranges
 from grantloom.sources.dialects import sql_literal
 from grantloom.sources.jdbc import Database, JdbcSource
-from grantloom.sources.paging import fetch_database_page
+from grantloom.sources.paging import fetch_database_page, index_database_listing
 from grantloom.sources.sql import Name, TableSource
 from grantloom.sync.full import sync
 from tests.support import column, frame, in_order, parquet_rows, physical_plan, rows
@@ -174,5 +174,40 @@ def test_range_borders_are_quoted_for_each_dialect():
     assert sql_literal("é", "sqlserver") == "N'é'"
     assert sql_literal("\\'", "mysql") == "_utf8mb4 X'5c27'"
     assert sql_literal(Decimal("1E+3"), "oracle") == "1000"
+    assert [sql_literal(b"\0\xff", kind) for kind in ("mysql", "oracle")] == ["X'00ff'", "HEXTORAW('00ff')"]
     with pytest.raises(TypeError):
-        sql_literal(1.5, "oracle")
+        sql_literal([1], "oracle")
+    with pytest.raises(ValueError, match="no literal"):
+        sql_literal(float("nan"), "oracle")
+
+
+def test_bytes_flags_and_floats_reach_the_database_exactly(spark, database_url):
+    values = {"a": b"\0'\xff", "b": True, "c": -0.1, "d": 1e-300}
+    echo = "SELECT * FROM (VALUES (:a, :b, :c, :d)) AS t(a, b, c, d)"
+    assert rows(JdbcSource(spark, Database(url=database_url)).query(echo, values)) == [tuple(values.values())]
+
+
+def test_a_byte_key_pages_to_the_end(spark, database_url):
+    source, keys = JdbcSource(spark, Database(url=database_url)), [b"\0\0", b"\0'", b"ab", b"\xfe\0", b"\xff\xff"]
+    inserts = [f"INSERT INTO tokens VALUES (X'{key.hex()}')" for key in reversed(keys)]
+    source.transact(["CREATE TABLE tokens (token VARCHAR(2) FOR BIT DATA)", *inserts])
+    fetched, token = [], ""
+    for _ in range(3):
+        page = rows(fetch_database_page(source, "SELECT token FROM tokens", "token", "cursor", 2, token))
+        fetched, token = fetched + [key for key, *_ in page], page[0][2]
+    assert (fetched, token) == (keys, "")
+
+
+def test_an_index_spares_the_database_the_rows_before_a_page(spark, database_url, tmp_path, monkeypatch):
+    source, sql, keys = JdbcSource(spark, Database(url=database_url)), "SELECT id FROM people", sorted(dict(PEOPLE))
+    index, sent, query = index_database_listing(source, sql, "id", str(tmp_path), stride=10), [], source.query
+    monkeypatch.setattr(source, "query", lambda text, parameters: sent.append(text) or query(text, parameters))
+    for offset in (0, 43, 61, 70):
+        page = fetch_database_page(source, sql, "id", "offset", 8, str(offset), index=index)
+        assert [key for key, *_ in rows(page)] == keys[offset : offset + 8]
+    assert "OFFSET 3 ROWS" in sent[1]
+
+
+def test_readers_with_different_limits_share_one_count_of_connections():
+    with ranges.ConnectionBudget("here", 2).up_to(5) as first, ranges.ConnectionBudget("here", 3).up_to(5) as second:
+        assert (first, second) == (2, 1)

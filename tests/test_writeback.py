@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from grantloom.plans.loader import bundled_mapping
-from grantloom.provisioning.execution import Script, ensure_ledger, execute_requests, in_client_style
+from grantloom.provisioning.execution import Script, ensure_ledger, execute_requests
 from grantloom.provisioning.writeback import write_back
 from grantloom.sources.dbapi import SqlTarget
+from grantloom.sources.dialects import in_client_style
 from tests.support import frame, request, rows
 
 ADD = "INSERT INTO user_access VALUES (5, 'new')"
@@ -74,7 +75,7 @@ def test_requests_run_in_order_and_only_once(spark, target):
         ([ADD, DELETE_TWO, ADD], False, ("partial", "too_many_rows", 2, 3), [1, 5]),
         ([ADD, BREAK_CONSTRAINT, ADD], True, ("rejected", "statement_failed", 2, 0), [1, 2, 2]),
         ([ADD, BREAK_CONSTRAINT, ADD], False, ("partial", "statement_failed", 2, 1), [1, 2, 2, 5]),
-        (["DELETE FROM missing_table", ADD], False, ("rejected", "statement_failed", 1, 0), [1, 2, 2]),
+        (["DELETE FROM user_access WHERE lost = 1", ADD], False, ("rejected", "statement_failed", 1, 0), [1, 2, 2]),
     ],
 )
 def test_failures_roll_back_only_inside_a_transaction(target, statements, transaction, outcome, left):
@@ -179,3 +180,38 @@ def test_quoted_signs_are_no_placeholders():
     assert in_client_style(sql, "qmark") == sql
     assert in_client_style(sql, "pyformat") == "UPDATE t SET a = %s /* ? */ WHERE b LIKE '?%%' AND c = %s"
     assert in_client_style(sql, "named") == "UPDATE t SET a = :1 /* ? */ WHERE b LIKE '?%' AND c = :2"
+
+
+def test_requests_that_meet_a_missing_table_are_applied_once_when_it_is_back(spark, target):
+    listed = [request(1, "revoke", "1", "user:1:access"), request(2, "grant", "1", "user:1:access")]
+
+    def send():
+        outcomes = write_back(frame(spark, "access_requests", listed), bundled_mapping("app").rules(), target)
+        return rows(outcomes, "status", "reason", "detail")
+
+    query(target, "ALTER TABLE user_access RENAME TO elsewhere")
+    assert send() == [("unsettled", "table_missing", "OperationalError('no such table: user_access')")] * 2
+    assert not query(target, f"SELECT * FROM {target.ledger}")
+    query(target, "ALTER TABLE elsewhere RENAME TO user_access")
+    assert send() == send() == [("applied", None, None)] * 2
+    assert query(target, "SELECT access_level FROM user_access WHERE user_id = 1") == [("basic",)]
+
+
+def test_only_the_same_key_waits_behind_a_request_that_met_a_missing_table(target):
+    listed = [(7, "DELETE FROM missing_table"), (7, ADD), (8, ADD_OTHER)]
+    sent = [{"request_id": n, "lane": lane, "script_no": 0, "statements": [sql]} for n, (lane, sql) in enumerate(listed)]
+    ensure_ledger(target)
+    (outcomes,) = execute_requests(target, [Script("", [[]], True)], iter([pa.RecordBatch.from_pylist(sent)]))
+    assert outcomes["status"].to_pylist() == ["unsettled", "unsettled", "applied"] and users(target) == [1, 2, 2, 6]
+
+
+def test_steps_outside_a_transaction_go_on_where_the_table_was_missing(target):
+    statements = [ADD, "INSERT INTO later VALUES (1)"]
+    assert execute(target, statements, False) == ("unsettled", "table_missing", 1, 1)
+    query(target, "CREATE TABLE later (n)")
+    assert execute(target, statements, False) == ("applied", None, 2, 2) and users(target) == [1, 2, 2, 5]
+
+
+def test_the_ledger_keeps_the_whole_error_text(target):
+    execute(target, [f"DELETE FROM user_access WHERE {'x' * 900} = 1"], True)
+    assert "x" * 900 in query(target, f"SELECT detail FROM {target.ledger}")[0][0]
