@@ -12,15 +12,19 @@ from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import bundled_mapping, load_mapping
 from grantloom.plans.rules import MappingError
 from grantloom.plans.spec import App
+from grantloom.provisioning.bulk_insert import insert_in_bulk
 from grantloom.provisioning.jobs import OUTCOMES, provision
+from grantloom.provisioning.queue import provision_queue, request_ledger
 from grantloom.provisioning.writeback import write_back
 from grantloom.session import build_session
+from grantloom.sources.dbapi import SqlTarget
 from grantloom.sources.tables import SYSTEM_TABLES, parquet_source
 from grantloom.storage.scratch import write_table
 from grantloom.streaming.provisioning import provision_stream
 from grantloom.streaming.runner import drain, read_request_stream
 from grantloom.sync.full import SyncRun
 from grantloom.sync.incremental import sync_new_rows
+from grantloom.sync.resync import resync
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,16 +48,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     syncing = command("sync", _sync)
-    syncing.add_argument("mappings", nargs="+", help=mapping_help)
     syncing.add_argument("--resume", action="store_true", help="keep what a stopped sync has saved")
-    syncing.add_argument("--strict", action="store_true", help="fail on a row that would be quarantined")
     syncing.add_argument("--check", action="store_true", help="only check the mappings against their sources")
+    resyncing = command("resync", _resync)
+    for saving in (syncing, resyncing):
+        saving.add_argument("mappings", nargs="+", help=mapping_help)
+        saving.add_argument("--strict", action="store_true", help="fail on a row that would be quarantined")
 
     catching_up = command("catch-up", _catch_up)
     catching_up.add_argument("mapping", help=mapping_help)
     catching_up.add_argument("--type", required=True, help="the resource type whose grants are kept")
     catching_up.add_argument("--cursor", required=True, help="a column of its grant queries that rises with new rows")
-    for querying in (syncing, catching_up):
+    for querying in (syncing, resyncing, catching_up):
         querying.add_argument("--tables", help=f"{tables_help}; without it, the mapping's database is read")
         querying.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a query parameter")
 
@@ -62,12 +68,18 @@ def _parser() -> argparse.ArgumentParser:
     writing_back = command("write-back", _write_back)
     for changing in (provisioning, streaming, writing_back):
         changing.add_argument("mapping", help=mapping_help)
+    queueing = command("queue", _queue)
+    queueing.add_argument("mappings", nargs="+", help=mapping_help)
+    for changing in (provisioning, streaming, writing_back, queueing):
         changing.add_argument("--requests", required=True, help="a Parquet file or folder of requests")
     streaming.add_argument("--once", action="store_true", help="stop when the requests that have arrived are applied")
+    writing_back.add_argument("--bulk", action="store_true", help="send requests that only insert in JDBC batches")
+    for storing in (syncing, resyncing, catching_up, provisioning, streaming, queueing):
+        storing.add_argument("--buckets", type=int, help="the number of buckets for the tables that it creates")
 
     reporting = command("report", _report)
     reporting.add_argument("name", help="a report within the package, such as reviews.hygiene.orphan_accounts")
-    for reading in (provisioning, streaming, reporting):
+    for reading in (provisioning, streaming, queueing, reporting):
         reading.add_argument("--tables", required=True, help=tables_help)
     return parser
 
@@ -83,15 +95,24 @@ def _connector(spark: SparkSession, name: str, options: argparse.Namespace) -> C
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save systems' resources, entitlements and grants as a snapshot."""
     connectors = [_connector(spark, name, options) for name in options.mappings]
-    run = SyncRun(connectors, options.output, resume=options.resume, strict=options.strict)
+    run = SyncRun(connectors, options.output, resume=options.resume, strict=options.strict, buckets=options.buckets)
     if not options.check:
         run.finish().inventory().show(truncate=False)
 
 
+def _resync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a snapshot up to date, mapping only the source rows that were inserted, updated or deleted."""
+    for name in options.mappings:
+        connector = _connector(spark, name, options)
+        result = resync(connector, options.output, strict=options.strict, buckets=options.buckets)
+        print(f"{name}: {result.mapped_rows} rows mapped")
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add to stored grants those of the source rows after the saved cursor."""
     opened = _connector(spark, options.mapping, options)
-    store = sync_new_rows(opened.app, options.type, opened.source, options.cursor, options.output, opened.parameters)
+    reading = (opened.app, options.type, opened.source, options.cursor)
+    store = sync_new_rows(*reading, options.output, opened.parameters, buckets=options.buckets)
     print(f"the cursor is at {store.state['cursor']}")
 
 
@@ -99,15 +120,22 @@ def _provision(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply requests to a system's tables, and save the new tables with the outcomes."""
     app, tables = _mapping(options.mapping), parquet_source(spark, options.tables).tables
     requests = spark.read.parquet(options.requests).where(F.col("target_system") == app.app_name)
-    store = provision(requests, tables, app.rules(), options.output, app.targets)
+    store = provision(requests, tables, app.rules(), options.output, app.targets, options.buckets)
     store.read(OUTCOMES).groupBy("status", "reason").count().show()
 
 
+def _queue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply several systems' requests under one ledger, and send again those that met a missing table."""
+    apps, tables = list(map(_mapping, options.mappings)), parquet_source(spark, options.tables).tables
+    store = provision_queue(spark.read.parquet(options.requests), apps, tables, options.output, options.buckets)
+    request_ledger(store).groupBy("target_system", "status", "reason").count().show()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply requests to a system's tables as their files arrive."""
     tables = parquet_source(spark, options.tables).tables
     requests = read_request_stream(spark, options.requests)
-    job = provision_stream(requests, _mapping(options.mapping), tables, options.output)
+    job = provision_stream(requests, _mapping(options.mapping), tables, options.output, options.buckets)
     if options.once:
         drain(job)
     else:
@@ -117,11 +145,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _write_back(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run requests' statements on the system's own database, and save the outcomes."""
     app = _mapping(options.mapping)
-    if not app.write_back:
-        raise MappingError(f"{app.app_name} has no write_back section")
+    if not getattr(app, section := "connect" if options.bulk else "write_back"):
+        raise MappingError(f"{app.app_name} has no {section} section")
     requests = spark.read.parquet(options.requests).where(F.col("target_system") == app.app_name)
-    outcomes = write_table(write_back(requests, app.rules(), app.write_back), options.output)
-    outcomes.groupBy("status", "reason").count().show()
+    if options.bulk:
+        outcomes = insert_in_bulk(requests, app.rules(), app.connect, (app.write_back or SqlTarget).ledger)
+    else:
+        outcomes = write_back(requests, app.rules(), app.write_back)
+    write_table(outcomes, options.output).groupBy("status", "reason").count().show()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 import threading
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from grantloom.operators.ordered import first_per_key
 from grantloom.plans.loader import bundled_mapping
 from grantloom.plans.rules import MappingError
 from grantloom.plans.spec import App, Query
+from grantloom.sources.client_reads import ClientSource
 from grantloom.sources.dialects import by_lower_name
 from grantloom.sources.jdbc import JdbcSource
 from grantloom.sources.sql import Source
@@ -47,7 +48,7 @@ class Connector:
         self.source = source
         self.spark = source.spark
         self.parameters = by_lower_name(app.parameters) | by_lower_name(parameters)
-        self._uses = Counter(_reading(query) for kind in app.resource_types.values() for query in kind.queries())
+        self._uses = Counter(reading_of(query) for kind in app.resource_types.values() for query in kind.queries())
         self._results: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         register_helpers(self.spark)
@@ -61,10 +62,16 @@ class Connector:
     def open(
         cls, spark: SparkSession, app: App, folder: str | None = None, parameters: Mapping[str, Any] | None = None
     ) -> "Connector":
-        """A mapping over the Parquet tables in ``folder`` or, without a folder, over the database that it names."""
-        if not (folder or app.connect):
-            raise MappingError(f"{app.app_name} has no connect section, so a folder of tables is needed")
-        return cls(app, parquet_source(spark, folder) if folder else JdbcSource(spark, app.connect), parameters)
+        """A mapping over the Parquet tables in ``folder`` or, without a folder, over the database that it names.
+
+        That is read over JDBC or, if the mapping has no ``connect``, through the client library of its ``write_back``.
+        """
+        if folder:
+            return cls(app, parquet_source(spark, folder), parameters)
+        if not (app.connect or app.write_back):
+            raise MappingError(f"{app.app_name} has no connect or write_back section, so a folder of tables is needed")
+        database = JdbcSource(spark, app.connect) if app.connect else ClientSource(spark, app.write_back)
+        return cls(app, database, parameters)
 
     def without_rows(self) -> "Connector":
         """The same mapping over empty results, which checks it against the source's columns and reads no data."""
@@ -82,8 +89,7 @@ class Connector:
 
     def rows(self, query: Query) -> DataFrame:
         """The query's rows with its derived columns, less those in quarantine."""
-        rows = self._all_rows(query)
-        return rows.where(F.expr(query.quarantine.reason).isNull()) if query.quarantine else rows
+        return outside_quarantine(self._all_rows(query), query)
 
     def resource_types(self) -> DataFrame:
         """The configured types."""
@@ -122,45 +128,53 @@ class Connector:
 
     def quarantine(self) -> DataFrame:
         """The source rows that the mapping's queries set aside, each with its key and the reason."""
-        set_aside = [
-            self._quarantined(type_id, query)
+        reports = [
+            set_aside(self._all_rows(query), type_id, query)
             for type_id, kind in self.app.resource_types.items()
             for query in kind.queries()
             if query.quarantine
         ]
-        return union_all(set_aside) if set_aside else constant_table(self.spark, schemas.QUARANTINE)
-
-    def _quarantined(self, type_id: str, query: Query) -> DataFrame:
-        rows = self._all_rows(query)
-        return rows.select(
-            F.lit(type_id).alias("resource_type"),
-            F.lit(query.quarantine.row_key).alias("key_name"),
-            Expressions(rows).text(query.quarantine.row_key).alias("row_key"),
-            F.expr(query.quarantine.reason).cast("string").alias("reason"),
-        ).where("reason IS NOT NULL")
+        return union_all(reports) if reports else constant_table(self.spark, schemas.QUARANTINE)
 
     def _all_rows(self, query: Query) -> DataFrame:
-        reading = _reading(query)
+        reading = reading_of(query)
         with self._locks.setdefault(reading, threading.Lock()):
             if reading not in self._results:
                 self._results[reading] = self._run(query)
         return self._results[reading]
 
     def _run(self, query: Query) -> DataFrame:
-        rows = _with_derived(self.source.query(query.sql, self.parameters, split_on=query.split_on), query)
-        return materialize(rows) if query.columns and self._uses[_reading(query)] > 1 else rows
+        rows = with_derived(self.source.query(query.sql, self.parameters, split_on=query.split_on), query)
+        return materialize(rows) if query.columns and self._uses[reading_of(query)] > 1 else rows
 
 
 class _EmptyConnector(Connector):
     def _run(self, query: Query) -> DataFrame:
-        return _with_derived(self.source.describe(query.sql, self.parameters), query)
+        return with_derived(self.source.describe(query.sql, self.parameters), query)
 
 
-def _reading(query: Query) -> str:
+def reading_of(query: Query) -> str:
     """What decides a query's rows, whichever section it stands in."""
     return repr((query.sql, query.split_on, query.columns))
 
 
-def _with_derived(rows: DataFrame, query: Query) -> DataFrame:
+def with_derived(rows: DataFrame, query: Query) -> DataFrame:
+    """A query's result with the columns that Spark derives from it."""
     derived = {name: F.expr(sql) for name, sql in query.columns.items()}
     return with_computed_once(rows, derived) if derived else rows
+
+
+def outside_quarantine(rows: DataFrame, query: Query) -> DataFrame:
+    """The rows that the query does not set aside."""
+    return rows.where(F.expr(query.quarantine.reason).isNull()) if query.quarantine else rows
+
+
+def set_aside(rows: DataFrame, type_id: str, query: Query, keep: Sequence[str] = ()) -> DataFrame:
+    """The key and reason of each row in the query's quarantine, followed by its ``keep`` columns."""
+    return rows.select(
+        F.lit(type_id).alias("resource_type"),
+        F.lit(query.quarantine.row_key).alias("key_name"),
+        Expressions(rows).text(query.quarantine.row_key).alias("row_key"),
+        F.expr(query.quarantine.reason).cast("string").alias("reason"),
+        *keep,
+    ).where("reason IS NOT NULL")

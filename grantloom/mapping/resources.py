@@ -1,5 +1,7 @@
 """Mapping rows to resources and their traits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from grantloom.mapping.schemas import TRAIT_COLUMNS
 from grantloom.operators.ordered import first_per_key
 from grantloom.plans.spec import AppTrait, Listing, ResourceMapping, Trait, UserTrait
 
+# The columns that decide which of several rows with one ID gives the resource.
+CANDIDATE_ORDER = ("_priority", "_content")
+
 
 def map_resources(rows: DataFrame, resource_type: str, mapping: ResourceMapping, *extra: Column | str) -> DataFrame:
     """One resource per row, followed by any ``extra`` columns. Fields that are not mapped are null."""
@@ -35,22 +40,26 @@ def list_resources(rows: DataFrame, resource_type: str, listing: Listing) -> Dat
     Repeats are removed before the other fields are computed. Rows that tie in ``prefer`` are told apart by a hash of
     their content, so the result does not depend on the order of the input.
     """
-    register_helpers(rows.sparkSession)
-    expressions = Expressions(rows)
-    if listing.skip_if:
-        rows = rows.where(expressions.not_skipped(listing.skip_if))
+    rows = _ranked(rows, listing)
     if not listing.unique:
-        ranked = rows.withColumns(
-            {
-                "_id": expressions.text(listing.map.id),
-                "_priority": F.expr(listing.prefer or "0"),
-                "_content": F.expr("xxhash64(string(struct(*)))"),
-            }
-        )
-        rows = first_per_key(ranked, ["_id"], ["_priority", "_content"])
+        rows = first_per_key(rows.withColumn("_id", Expressions(rows).text(listing.map.id)), ["_id"], CANDIDATE_ORDER)
     return map_resources(rows, resource_type, listing.map)
 
 
+def resource_candidates(rows: DataFrame, resource_type: str, listing: Listing, keep: Sequence[str]) -> DataFrame:
+    """The resource of every row that is not skipped, with ``CANDIDATE_ORDER`` and ``keep``, which is not its content."""
+    return map_resources(_ranked(rows, listing, keep), resource_type, listing.map, *CANDIDATE_ORDER, *keep)
+
+
+def _ranked(rows: DataFrame, listing: Listing, aside: Sequence[str] = ()) -> DataFrame:
+    register_helpers(rows.sparkSession)
+    if listing.skip_if:
+        rows = rows.where(Expressions(rows).not_skipped(listing.skip_if))
+    content = f"* EXCEPT ({', '.join(aside)})" if aside else "*"
+    order = (listing.prefer or "0", f"xxhash64(string(struct({content})))")
+    return rows.withColumns(dict(zip(CANDIDATE_ORDER, map(F.expr, order), strict=True)))
+
+
 def _trait_fields(expressions: Expressions, trait: Trait) -> dict[str, Column]:
     fields = _user_fields(expressions, trait) if isinstance(trait, UserTrait) else {}
     if isinstance(trait, AppTrait) and trait.help_url:

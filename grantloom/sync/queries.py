@@ -9,14 +9,16 @@ from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.identity.inventory import save_inventory
 from grantloom.mapping.connector import Connector
 from grantloom.plans.loader import bundled_mapping, load_mapping
-from grantloom.provisioning.jobs import provision, provisioned_source
+from grantloom.provisioning.jobs import provision, provisioned_source, run_cycle
+from grantloom.session import shuffle_partitions
 from grantloom.sources.tables import SYSTEM_TABLES, folder_source, read_table
 from grantloom.storage.scratch import scratch_folder
 from grantloom.storage.store import TableStore
 from grantloom.sync.full import SyncRun, sync
 from grantloom.sync.history import SyncHistory
 from grantloom.sync.incremental import sync_new_rows
-from grantloom.sync.snapshot import PRIMARY_EMAIL, Snapshot
+from grantloom.sync.resync import resync
+from grantloom.sync.snapshot import PRIMARY_EMAIL, Snapshot, grant_changes, object_changes
 
 _PRIMARY_EMAIL = f"{PRIMARY_EMAIL} AS primary_email"
 
@@ -178,3 +180,32 @@ def person_access_inventory(spark: SparkSession, folder: str, output: str | None
     output = output or scratch_folder(spark, "inventory")
     snapshot = _sync_bundled(spark, folder, f"{output}/snapshot", "cms", "database", "app", "hr")
     return save_inventory(snapshot, "hr", f"{output}/people")
+
+
+def sync_bucketed_diff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The catalog grants that the catalog's requests add and remove, from two snapshots compared without a shuffle.
+
+    One access row reaches every app below its scope, so this shows a request's true extent. Both snapshots have as many
+    buckets as the session has shuffle partitions.
+    """
+    cycle = run_cycle(
+        bundled_mapping("catalog"),
+        folder_source(spark, folder, *SYSTEM_TABLES["catalog"]),
+        read_table(spark, folder, "access_requests"),
+        output or scratch_folder(spark, "cycle"),
+        provisioning=True,
+        buckets=shuffle_partitions(spark),
+    )
+    return grant_changes(cycle.before, cycle.after).select("resource_id", "entitlement_key", "principal_id", "change")
+
+
+def resync_report(connector: Connector, folder: str) -> DataFrame:
+    """Re-sync the snapshot in ``folder``, and list each of the app's objects with what that changed about it.
+
+    Name and description are the later ones, or the earlier of a removed object. An updated one has ``old_description``.
+    """
+    before, after, _ = resync(connector, folder)
+    changes = object_changes(before, after).where(F.col("app_name") == connector.app.app_name)
+    old_description = "if(change = 'updated', earlier.description, NULL) AS old_description"
+    latest = changes.withColumn("latest", F.coalesce("later", "earlier"))
+    return latest.selectExpr("record_kind", "object_id", "change", "latest.*", old_description)

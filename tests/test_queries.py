@@ -48,6 +48,7 @@ EXPECTED = {
     mapping.static_entitlements: mapping_sql.STATIC_ENTITLEMENTS,
     mapping.dynamic_entitlements: mapping_sql.DYNAMIC_ENTITLEMENTS,
     mapping.grants_by_scope: mapping_sql.GRANTS_BY_SCOPE,
+    mapping.grants_by_pattern: mapping_sql.GRANTS_BY_PATTERN,
     mapping.grants_every_resource: mapping_sql.GRANTS_EVERY_RESOURCE,
     mapping.grants_union: mapping_sql.GRANTS_UNION,
     mapping.cms_role_holders: mapping_sql.CMS_ROLE_HOLDERS,
@@ -86,6 +87,7 @@ EXPECTED = {
     sources.scan_parameterized: sources_sql.SCAN_PARAMETERIZED,
     sources.source_sort: sources_sql.SOURCE_SORT,
     sources.page_offset: sources_sql.PAGE_OFFSET,
+    sources.page_seek: sources_sql.PAGE_SEEK,
     sources.page_keyset: sources_sql.PAGE_KEYSET,
     sources.page_bounds: sources_sql.PAGE_BOUNDS,
     sync.sync_cms_snapshot: sync_sql.SYNC_CMS_SNAPSHOT,
@@ -98,6 +100,7 @@ EXPECTED = {
     sync.unresolved_grants: sync_sql.UNRESOLVED_GRANTS,
     sync.sync_custom_mapping: sync_sql.SYNC_CUSTOM_MAPPING,
     sync.person_access_inventory: sync_sql.PERSON_ACCESS_INVENTORY,
+    sync.sync_bucketed_diff: provisioning_sql.CATALOG_GRANT_CHANGES,
     sync.sync_history_store: provisioning_sql.GRANT_RUNS_OVER_SYNCS,
 }
 
