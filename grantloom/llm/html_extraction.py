@@ -1,13 +1,14 @@
 """The main text of web pages, found by scoring the element tree.
 
-Page furniture, known by its tag, role, names or shape, is set aside. Each remaining paragraph earns points for its
-length and its commas, and passes them up to its ancestors, fewer at each level. A container's points are discounted by
-the share of its text that lies in links. The best container is kept, with those siblings that continue it.
+Each paragraph earns points for its length and its commas, and passes them up to its ancestors, fewer at each level. A
+container's points are discounted by the share of its text that lies in links. The best container is kept, with those
+siblings that continue it. Only what a tag or role declares to be page furniture is left out beforehand. Class names and
+forms merely cast doubt: they weigh the points down, and remove nothing that encloses the winner.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,12 +24,14 @@ FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS | set(
-    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies reply respond
-    share sharing sidebar signup social subscribe toolbar topbar widget""".split()
+THREAD_WORDS = set("comment commentlist comments disqus replies reply respond".split())
+FURNITURE_WORDS = (ADVERT_WORDS | THREAD_WORDS).union(
+    """banner breadcrumb breadcrumbs consent cookie cookies foot footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup related share sharing sidebar signup social subscribe toolbar
+    topbar widget""".split()
 )
-CONTENT_WORDS = set("article body content entry main post story text".split())
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 # Class names that describe a page's layout or topic, not the element's own part in it.
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*")
 # Blocks that are a paragraph themselves, and containers that are only ever a part of an article.
@@ -38,9 +41,13 @@ TABLE_TAGS = set("table tbody td tfoot th thead tr".split())
 # What an article sets apart from its prose. Such blocks often start with a short line, which is no byline.
 DISPLAY_TAGS = set("blockquote details dl figure pre table".split())
 SENTENCE_ENDS, CLOSING_MARKS = tuple(".!?。"), "\"'’”»)"
-THREAD_TITLE = re.compile(r"(\d+ )?(reader |user )?(comments|responses|replies)( \(\d+\))?:?", re.IGNORECASE)
-# A year, a time of day, an age, or the words that introduce what someone wrote.
-SIGNATURE = re.compile(r"\b(19|20)\d\d\b|\d:\d\d\b|\b(ago|said|says|wrote):?$")
+THREAD_TITLE = re.compile(
+    r"(?i)(?=\d|reader|user|comments|.*\()(\d+ )?(reader |user )?(comments|responses|replies)( \(\d+\))?:?"
+)
+# A year, a day of a month, a time of day, an age, or the words that introduce what someone wrote.
+MONTH = r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)(r?uary|ch|il|e|y|ust|t|t?ember|ober)?\b"
+SIGNATURE = re.compile(rf"\b(19|20)\d\d\b|\d {MONTH}|\b{MONTH} \d|\d:\d\d\b|\b(ago|said|says|wrote):?$")
+CREDIT = re.compile(r"(?i)(by|from|posted|published|updated|written)\b")
 
 # The share of a paragraph's points that its container gets, then that container's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -48,7 +55,13 @@ CHARS_PER_POINT, SHORT_PARAGRAPH, LONG_PARAGRAPH = 100, 25, 80
 # A container that is marked as content, or has the headline, gets its own paragraphs' points this many times.
 CONTENT_WEIGHT = 3
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
-MENU_LINK_DENSITY = 0.7
+SIBLING_LINK_DENSITY = 0.3
+# The weights of doubted elements: one that has an article or a headline in it, and any other. Adverts count nothing.
+SLIGHT_DOUBT, STRONG_DOUBT = 0.5, 0.01
+# Under strong doubt, a container needs this score to be taken for the article: that of about two paragraphs.
+DOUBTED_SCORE = 6 * STRONG_DOUBT
+
+Doubts = dict[Element, float]
 
 
 class Paragraph(NamedTuple):
@@ -57,13 +70,14 @@ class Paragraph(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    is_all_links: bool
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Add, or replace, the column ``text``: the ``main_text`` of the whole page.
 
     A page that is null, empty or only furniture gives an empty text, and broken markup is read as far as it goes.
-    Every row, repeated or not, is read alone, and keeps its other columns.
+    Every row, repeated or not, is read alone, and keeps its other columns. An empty table gives an empty one.
     """
 
     def extract(batch: pa.StringArray) -> pa.StringArray:
@@ -75,69 +89,97 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space folded, joined by blank lines."""
     page = parse_page(html)
-    paragraphs = _without_threads(page.elements, _paragraphs(page, _furniture(page)))
-    if not paragraphs:
+    furniture, headers, doubts = _classified(page)
+    if doubts and (paragraphs := _without_threads(page.elements, _paragraphs(page, furniture, headers))):
+        cleared = set(_upwards(_ScoredTree(page.elements, paragraphs, doubts).winner()))
+        furniture |= _with_descendants(page.elements, doubts.keys() - cleared)
+    if not (paragraphs := _without_threads(page.elements, _paragraphs(page, furniture, headers))):
         return ""
     kept = _ScoredTree(page.elements, paragraphs).article_elements()
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
 
 
 class _ScoredTree:
-    """Each element's characters, characters in links, links, and score."""
+    """Each element's characters, characters in links and links, and the ``scores`` of the containers."""
 
-    def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
+    def __init__(self, elements: list[Element], paragraphs: list[Paragraph], doubts: Doubts | None = None):
         self._elements, self._chars, self._link_chars = elements, Counter(), Counter()
         self._links = Counter(element for element in elements if element.tag == "a")
-        self._sentences = {element for element, text, _ in paragraphs if _ends_sentence(text)}
+        self._sentences = {element for element, text, *_ in paragraphs if _ends_sentence(text)}
+        self._prose = Counter(p.element for p in paragraphs if not p.is_all_links or p.element in self._sentences)
+        self._prose.update(element for element in elements if element.tag in DISPLAY_TAGS)
         self._headlined = {element.parent.block for element, *_ in paragraphs if element.tag == "h1"}
-        own_points, points = Counter(), Counter()
-        for element, text, link_chars in paragraphs:
+        self._titles = {element.parent: element.tag for element, *_ in paragraphs[::-1] if element.tag in HEADINGS}
+        self._weights = {None: 1}
+        for element in elements:
+            self._weights[element] = min(self._weights[element.parent], (doubts or {}).get(element, 1))
+        self._own_points, points = Counter(), Counter()
+        for element, text, link_chars, _ in paragraphs:
             self._chars[element] += len(text)
             self._link_chars[element] += link_chars
             clauses = (1 + sum(map(text.count, ",،、，"))) * (len(text) >= SHORT_PARAGRAPH)
             container = element.parent.block if element.tag in PARAGRAPH_TAGS else element
-            own_points[container] += len(text) / CHARS_PER_POINT + clauses
-        for container, earned in own_points.items():
-            if container in self._headlined or _is_content(container):
+            self._own_points[container] += (len(text) / CHARS_PER_POINT + clauses) * self._weights[element]
+        for container, earned in self._own_points.items():
+            if self._is_marked(container):
                 points[container] += (CONTENT_WEIGHT - 1) * earned
             for ancestor, share in zip(_blocks_upwards(container), ANCESTOR_SHARES, strict=False):
                 points[ancestor] += share * earned
-        for totals in (self._chars, self._link_chars, self._links):
+        for totals in (self._chars, self._link_chars, self._links, self._prose):
             for element in elements[:0:-1]:
                 if element in totals:
                     totals[element.parent] += totals[element]
-        self._scores = {element: earned * (1 - self._link_density(element)) for element, earned in points.items()}
+        self.scores = {element: earned * (1 - self._link_density(element)) for element, earned in points.items()}
+
+    def winner(self) -> Element | None:
+        """The highest scorer, unless it is doubted or unmarked and the page has just one ``article`` beside it."""
+        scores, weights = self.scores, self._weights
+        articles = [e for e in scores if e.tag == "article" and scores[e] and weights[e] > STRONG_DOUBT]
+        eligible = (e for e in scores if weights[e] > STRONG_DOUBT or (scores[e] >= DOUBTED_SCORE and not articles))
+        top = max(eligible, key=scores.get, default=None)
+        if len(articles) != 1 or articles[0] in _upwards(top):
+            return top
+        shared = set(_upwards(articles[0]))
+        if top in shared:
+            return top if self._own_points[top] > scores[articles[0]] or top in self._headlined else articles[0]
+        return top if any(self._is_marked(e) for e in _upwards(top) if e not in shared) else articles[0]
 
     def article_elements(self) -> set[Element]:
-        """The best container, the siblings that continue it, and all inside these but unmarked lists of links."""
+        """The best container, the siblings that continue it, and all inside these but unmarked menus."""
         best = outermost = self._best_container()
         while outermost.parent is not None and self._chars[outermost.parent] == self._chars[best]:
             outermost = outermost.parent
-        kept = {outermost}
+        displays = {element for element in self._prose if element.tag in DISPLAY_TAGS} - set(_upwards(best))
+        kept, displayed = {outermost}, _with_descendants(self._elements, displays)
         for element in self._elements:
             is_sibling = element.parent is outermost.parent and self._continues(element, outermost, best)
-            if is_sibling or (element.parent in kept and not self._is_menu(element)):
+            if is_sibling or (element.parent in kept and (element in displayed or not self._is_menu(element))):
                 kept.add(element)
         return kept
 
     def _link_density(self, element: Element) -> float:
         return min(1.0, self._link_chars[element] / max(1, self._chars[element]))
 
+    def _is_marked(self, element: Element) -> bool:
+        return element in self._headlined or _is_content(element)
+
     def _is_menu(self, element: Element) -> bool:
+        """Whether a container has several links, and no word outside them, no sentence, quotation or table."""
         is_container = element.block is element and element.tag not in PARAGRAPH_TAGS
-        return is_container and self._links[element] > 1 and self._link_density(element) > MENU_LINK_DENSITY
+        return is_container and self._links[element] > 1 and not self._prose[element]
 
     def _best_container(self) -> Element:
-        """The highest scorer or, if that is only a list, a quotation or a section, what it is a part of."""
-        upwards = list(_blocks_upwards(max(self._scores, key=self._scores.get)))
+        """The winner or, if that is only a list, a quotation or a section, what it is a part of."""
+        upwards = list(_blocks_upwards(self.winner()))
         articles = [element for element in upwards if element.tag == "article"]
         return [*articles, *(element for element in upwards if element.tag not in INNER_TAGS)][0]
 
     def _continues(self, sibling: Element, beside: Element, best: Element) -> bool:
         """Whether a sibling is of the same make, is loose prose, shares the headline, or scores well too."""
-        if not self._chars[sibling] or self._link_density(sibling) > 1 - MENU_LINK_DENSITY:
+        if not self._chars[sibling] or self._link_density(sibling) > SIBLING_LINK_DENSITY:
             return False
-        if sibling.tag == "h1" or (_make(sibling) == _make(beside) and (beside.tag == "section" or _make(beside)[1])):
+        is_section = beside.tag == "section" or self._titles.get(beside, "") == self._titles.get(sibling)
+        if sibling.tag == "h1" or (_make(sibling) == _make(beside) and (is_section or _make(beside)[1])):
             return True
         if _is_landmark(best):
             return False
@@ -145,8 +187,8 @@ class _ScoredTree:
             return self._chars[sibling] >= LONG_PARAGRAPH or sibling in self._sentences
         if beside.parent in self._headlined and beside.parent.tag not in ("", "html", "body"):
             return True
-        needed = max(SIBLING_POINTS, SIBLING_SHARE * self._scores.get(best, 0))
-        return sibling.tag in INNER_TAGS or self._scores.get(sibling, 0) >= needed
+        needed = max(SIBLING_POINTS, SIBLING_SHARE * self.scores.get(best, 0))
+        return sibling.tag in INNER_TAGS or self.scores.get(sibling, 0) >= needed
 
 
 class _Outline:
@@ -154,35 +196,50 @@ class _Outline:
 
     def __init__(self, elements: list[Element], paragraphs: list[Paragraph], firsts: dict[Element, int]):
         self._paragraphs, self._firsts, self._prose = paragraphs, firsts, {}
-        for number, (element, text, _) in enumerate(paragraphs):
-            if element.tag == "p" and len(text) >= LONG_PARAGRAPH:
+        for number, (element, text, *_) in enumerate(paragraphs):
+            if element.tag == "h1" or (element.tag == "p" and _ends_sentence(text)):
                 self._prose.setdefault(element.parent, []).append(number)
         # An element's host is the nearest ancestor whose own prose has begun before it.
         self._hosts = {elements[0]: None}
         for element in filter(firsts.__contains__, elements[1:]):
             has_begun = element.parent in self._prose and self._prose[element.parent][0] < firsts[element]
             self._hosts[element] = element.parent if has_begun else self._hosts[element.parent]
+        self._in_articles = _with_descendants(elements, (element for element in firsts if element.tag == "article"))
         self._displays = {element for element in firsts if element.tag in DISPLAY_TAGS}
         for element in elements[:0:-1]:
             if element in self._displays and firsts[element] == firsts[element.parent]:
                 self._displays.add(element.parent)
 
     def is_thread(self, run: list[Element]) -> bool:
-        """Whether siblings of one make are posts. Amid prose they never are, and at its end only if they are signed."""
-        if not all(map(self._has_byline, run)):
+        """Whether siblings of one make are posts. Amid prose they never are, and in an article only if signed."""
+        host, bylines = self._hosts[run[-1]], [self._paragraphs[self._firsts[post]] for post in run]
+        if not all(map(self._has_byline, run)) or (host and self._prose[host][-1] > self._firsts[run[0]]):
             return False
-        host = self._hosts[run[-1]]
-        return host is None or (self._prose[host][-1] < self._firsts[run[0]] and all(map(self._is_signed, run)))
+        is_apart = host is None and run[0] not in self._in_articles
+        return all(
+            link_chars or SIGNATURE.search(text) or (is_apart and element.tag not in HEADINGS)
+            for element, text, link_chars, _ in bylines
+        )
 
     def _has_byline(self, post: Element) -> bool:
-        element, text, _ = self._paragraphs[self._firsts[post]]
+        element, text, *_ = self._paragraphs[self._firsts[post]]
         is_title = element.tag in (HEADINGS if post.tag == "section" else ("h1", "h2", "h3"))
         is_display = element.tag in ("li", "dt") or post in self._displays
         return len(text) < LONG_PARAGRAPH and not (is_title or is_display or _ends_sentence(text))
 
-    def _is_signed(self, post: Element) -> bool:
-        element, text, link_chars = self._paragraphs[self._firsts[post]]
-        return element.tag not in PARAGRAPH_TAGS or link_chars > 0 or bool(SIGNATURE.search(text))
+
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _with_descendants(elements: list[Element], tops: Iterable[Element]) -> set[Element]:
+    found = set(tops)
+    for element in elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _blocks_upwards(element: Element) -> Iterator[Element]:
@@ -240,54 +297,62 @@ def _has_furniture_name(element: Element, words: set[str]) -> bool:
     return element.block.tag == "p" and not ADVERT_WORDS.isdisjoint(words)
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are no part of any article.
+def _doubt(element: Element, words: set[str], is_enclosing: bool) -> float:
+    """An article inside a thread is just a post, unless another of the thread's names says that it is content."""
+    if not is_enclosing:
+        return STRONG_DOUBT * ADVERT_WORDS.isdisjoint(words)
+    names = element.attributes.get("class", "").lower().split()
+    return SLIGHT_DOUBT if THREAD_WORDS.isdisjoint(words) or not CONTENT_WORDS.isdisjoint(names) else STRONG_DOUBT
+
+
+def _classified(page: Page) -> tuple[set[Element], set[Element], Doubts]:
+    """What is declared furniture, what lies in an article's own header, and the weight of each doubted element.
 
-    Names and forms can mislead, so they do not count for what encloses the main landmark or the content's headline.
-    Of a header inside the content, the headings stay. So do a table's header and a quotation's footer.
+    A table's header and a quotation's footer are content.
     """
     elements, titled = page.elements, _named_after_headings(page)
-    in_content, enclosing = set(), set()
-    for element in elements:
-        if element.parent in in_content or _is_content(element):
-            in_content.add(element)
-            if element.tag in ("h1", "main") or element.attributes.get("role") == "main":
-                ancestor = element
-                while ancestor is not None and ancestor not in enclosing:
-                    enclosing.add(ancestor)
-                    ancestor = ancestor.parent
-
-    furniture, headers, in_landmark = set(), set(), set()
+    in_content = _with_descendants(elements, filter(_is_content, elements))
+    enclosing = {element for element in elements if element.tag == "h1" or _is_landmark(element)}
+    for element in reversed(elements):
+        if element in enclosing:
+            enclosing.add(element.parent)
+
+    furniture, headers, in_landmark, doubts = set(), set(), set(), {}
     for element in elements:
         words = _name_words(element) if element.tag not in ("html", "body") else set()
         if element in titled:
             words = _name_words(element, ("class", "itemprop"))
         if element.tag in ("tfoot", "th", "thead", "tr") and element.parent in in_content:
             words -= {"foot", "footer", "header"}
-        if element.parent in in_landmark or _is_landmark(element) or words & {"article", "entry", "post", "story"}:
+        heads_content = element.tag == "header" and element.parent.tag != "body" and _is_content(element.parent)
+        if element.parent in in_landmark or _is_landmark(element) or words & ARTICLE_WORDS or heads_content:
             in_landmark.add(element)
         is_header = element.tag == "header" or ("header" in words and element.tag not in HEADINGS)
-        is_suspect = element.tag == "form" or _has_furniture_name(element, words)
         if (
             element.parent in furniture
             or (element.tag in FURNITURE_TAGS and (element.parent.tag, element.tag) != ("blockquote", "footer"))
-            or (is_header and element not in in_landmark)
-            or (is_suspect and element not in enclosing)
+            or (element.tag == "header" and element not in in_landmark)
             or (element.attributes and (element.attributes.get("role") in FURNITURE_ROLES or _is_hidden(element)))
         ):
             furniture.add(element)
+        elif element.tag == "form" or _has_furniture_name(element, words) or (is_header and element not in in_landmark):
+            doubts[element] = _doubt(element, words, element in enclosing)
         elif (is_header or element.parent in headers) and element.tag not in HEADINGS:
             headers.add(element)
-    return furniture | headers
+    return furniture, headers, doubts
 
 
-def _paragraphs(page: Page, furniture: set[Element]) -> list[Paragraph]:
+def _paragraphs(page: Page, furniture: set[Element], headers: set[Element]) -> list[Paragraph]:
+    """The blocks outside the furniture, less the credits, dates and links in an article's header."""
     paragraphs = []
     for block in page.blocks:
         runs = [(element, text) for element, text in block if element not in furniture]
         if folded := " ".join("".join(text for _, text in runs).split()):
-            link_chars = sum(len(text.strip()) for element, text in runs if element.in_link)
-            paragraphs.append(Paragraph(runs[0][0].block, folded, link_chars))
+            holder, link_chars = runs[0][0].block, sum(len(text.strip()) for element, text in runs if element.in_link)
+            is_all_links = link_chars > 0 and not any(re.search(r"\w", text) for e, text in runs if not e.in_link)
+            is_label = holder in headers and not _ends_sentence(folded)
+            if not (is_label and (is_all_links or CREDIT.match(folded) or SIGNATURE.search(folded))):
+                paragraphs.append(Paragraph(holder, folded, link_chars, is_all_links))
     return paragraphs
 
 
@@ -311,7 +376,5 @@ def _without_threads(elements: list[Element], paragraphs: list[Paragraph]) -> li
     for run in runs:
         if sum(counts[post] for post in run) < len(paragraphs) - 1 and outline.is_thread(run):
             threads.update(run)
-    for element in elements if threads else ():
-        if element.parent in threads:
-            threads.add(element)
+    threads = _with_descendants(elements, threads)
     return [paragraph for paragraph in paragraphs if paragraph.element not in threads]

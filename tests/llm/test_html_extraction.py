@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from grantloom.llm import queries
+from grantloom.llm import html_extraction, queries
 from grantloom.llm.html_extraction import extract_main_text, main_text
+from grantloom.llm.html_tree import parse_page
 from grantloom.llm.tables import SCHEMAS
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, rows
@@ -56,6 +57,15 @@ def test_the_query_finds_each_sample_article(spark, corpus, corpus_duck):
         f'<div id="content"><div>{STORY}</div><div><h3>About</h3><p>We are a small paper.</p></div></div>',
         f'<div hidden>{CHATTER}</div><div style="display: none">{CHATTER}</div><div role="dialog">x</div><div>{STORY}',
         f'<script>let a = "<p>{FIRST}</p>"</script><!-- {STORY} --><div title="a > b">{STORY}</div></span><style>p{{',
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article><div class="sidebar">{CHATTER}</div></div>',
+        f'<article class="post comments-open">{STORY}</article><div>Printed, bound, and sold by us, in town.</div>',
+        f'<div class="story">{STORY}</div><article class="comment">{CHATTER}</article>',
+        f"<form><nav>Home</nav><article>{STORY}</article></form><p>Made by us, with care, in town.</p>",
+        f"<form><div>{STORY}</div></form>",
+        f'<div class="fixed-header"><div>{STORY}</div></div>',
+        f"<article>{STORY}</article><div>{CHATTER * 9}</div>",
+        f"<main><article>{STORY}</article><div>{CHATTER}</div><div>{CHATTER}</div><div>{CHATTER}</div></main>",
+        f'<div class="content">{STORY}</div><div><article><p>Also today: the fair.</p></article></div>',
     ],
 )
 def test_the_story_is_found_in_any_layout(page):
@@ -91,6 +101,12 @@ def test_every_kind_of_block_in_the_article_stays_in_order():
         ('<pre><code>x = 1 <span class="comment"># metres</span></code></pre>', ["x = 1 # metres"]),
         ('<h2 id="related-work">Related work</h2>', ["Related work"]),
         ('<section id="social-impact"><h2>Social impact</h2><p>Small.</p></section>', ["Social impact", "Small."]),
+        ("<section><h2>Responses</h2><p>Sandbags.</p></section>", ["Responses", "Sandbags."]),
+        ("<div><b>Roads</b><p>Closed.</p></div>", ["Roads", "Closed."]),
+        ("<header><p>In short: wet.</p><p>A lead</p></header>", ["In short: wet.", "A lead"]),
+        ('<blockquote><a href="/a">Never</a> <a href="/b">again</a></blockquote>', ["Never again"]),
+        ('<table><tr><td><a href="/a">Mill</a><td><a href="/b">Road</a></table>', ["Mill", "Road"]),
+        ('<ul><li><a href="/a">A report</a>, p. 3<li><a href="/b">Map</a></ul>', ["A report, p. 3", "Map"]),
         ('<p>See the <a class="popup" href="/map">map</a> for more.</p>', ["See the map for more."]),
     ],
 )
@@ -99,6 +115,47 @@ def test_parts_of_the_article_that_resemble_comments_or_furniture_stay(part, blo
     assert main_text(page).split("\n\n") == ["Flood", FIRST, SECOND, *blocks * 2, *[FIRST] * bool(after)]
 
 
+@pytest.mark.parametrize("opening", ["<article>", "<form><div><h1>Help</h1>", "<div>"])
+@pytest.mark.parametrize("length", [1, 79, 80])
+def test_the_length_of_the_introduction_does_not_decide_what_stays(opening, length):
+    introduction = "x" * (length - 1) + "."
+    page = f"{opening}<p>{introduction}</p><div><h4>Roads</h4><p>{FIRST}</p></div><div><h4>Mill</h4><p>{SECOND}</p>"
+    assert main_text(page).removeprefix("Help\n\n").split("\n\n") == [introduction, "Roads", FIRST, "Mill", SECOND]
+
+
+@pytest.mark.parametrize("page", [f'<div class="ad">{CHATTER}</div>', "<form><p>Your address, please.</p></form>"])
+def test_a_page_of_furniture_has_no_text(page):
+    assert main_text(page) == ""
+
+
+PARAGRAPHS = st.tuples(st.text("ab,", min_size=1, max_size=60), st.booleans())
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.recursive(PARAGRAPHS, lambda inner: st.lists(inner, min_size=1, max_size=3)), min_size=1))
+def test_scores_equal_those_of_a_plain_recursion(layout):
+    def paragraphs(node, depth):
+        return [(depth, *node)] if isinstance(node, tuple) else [p for part in node for p in paragraphs(part, depth + 1)]
+
+    def scores(node):
+        if isinstance(node, tuple):
+            return []
+        below, shares = paragraphs(node, -1), dict(enumerate(html_extraction.ANCESTOR_SHARES))
+        points = sum(shares.get(d, 0) * (len(t) / 100 + (1 + t.count(",")) * (len(t) >= 25)) for d, t, _ in below)
+        plain = sum(len(t) for _, t, is_link in below if not is_link) / sum(len(t) for _, t, _ in below)
+        return [points * plain, *(score for part in node for score in scores(part))]
+
+    def markup(node):
+        if isinstance(node, tuple):
+            return f"<p><a href=x>{node[0]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+        return f"<div>{''.join(map(markup, node))}</div>"
+
+    page = parse_page(markup(layout))
+    tree = html_extraction._ScoredTree(page.elements, html_extraction._paragraphs(page, set(), set()))
+    assert [tree.scores.get(e, 0) for e in page.elements if e.tag == "div"] == pytest.approx(scores(layout))
+    assert tree.scores[tree.winner()] == pytest.approx(max(scores(layout)))
+
+
 def test_dated_entries_amid_the_prose_are_no_comments():
     page = f"<div><p>{FIRST}</p><div>{'<div><b>May 1997</b><p>Flooded.</p></div>' * 3}</div><p>{SECOND}</p></div>"
     assert main_text(page).split("\n\n") == [FIRST, *["May 1997", "Flooded."] * 3, SECOND]
