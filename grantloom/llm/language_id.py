@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.batches import byte_view, places_within, text_udf
 from grantloom.llm.gru import PADDING, Network, label_positions, new_network, train
+from grantloom.llm.spelling import Spelling, fit_spelling
 from grantloom.llm.tables import whole_text
 from grantloom.operators.ordered import top_per_key
 
@@ -30,10 +31,11 @@ SYMBOLS = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.intp)
 
 
 class LanguageModel(NamedTuple):
-    """The languages that were learned, in the order of the network's labels."""
+    """The languages that were learned, in the order of the network's labels, and how they are spelled."""
 
     languages: tuple[str, ...]
     network: Network
+    spelling: Spelling
 
 
 def fit_languages(
@@ -64,10 +66,11 @@ def fit_languages(
 
     languages = tuple(dict.fromkeys(language for language, _ in sample))
     random = np.random.default_rng(seed)
-    model = LanguageModel(languages, new_network(len(languages), units, random))
+    texts = [text for _, text in sample]
+    model = LanguageModel(languages, new_network(len(languages), units, random), fit_spelling(texts))
     if len(languages) < 2:
         return model
-    data, borders = byte_view(pa.array([text for _, text in sample], pa.string()))
+    data, borders = byte_view(pa.array(texts, pa.string()))
     firsts = np.flatnonzero([not n or sample[n][0] != sample[n - 1][0] for n in range(len(sample))] + [True])
 
     def draw() -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties
     go to the first language in code point order. No other column is read, and repeated rows get the same answer.
+    An empty table gives an empty one.
     """
     best = _best_language(model)
     return docs.withColumns({"lang_pred": best["language"], "score": best["score"]})
@@ -94,10 +98,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """The rows, unchanged, whose ``text`` has a letter and a language with a probability of at least ``min_score``.
 
-    A model that knows no language rejects only texts without a letter.
+    The network only chooses among the languages that it knows, so a text must also be spelled like one of them. A
+    model of under about 100 examples skips that test, and one that knows no language rejects only letterless texts.
     """
+
+    def passes(texts: pa.StringArray) -> pa.BooleanArray:
+        is_clear = pooled_probabilities(model.network, texts).max(axis=1) >= min_score
+        return pa.array(is_clear & model.spelling.is_familiar(texts))
+
     lettered = docs.where(_has_letter())
-    return lettered.where(_best_language(model)["score"] >= min_score) if model.languages else lettered
+    return lettered.where(text_udf(passes, "boolean")(F.col("text"))) if model.languages else lettered
 
 
 def pooled_probabilities(network: Network, texts: pa.StringArray) -> np.ndarray:

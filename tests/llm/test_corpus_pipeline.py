@@ -36,6 +36,15 @@ def test_each_stage_takes_odd_rows(spark, corpus, stage):
     docs = with_clashing_columns(documents(spark, listed * 2), "kept", "score", "fingerprint")
     result = stage(spark, docs, corpus)
     assert {(None,), (len(ODD_TEXTS) - 1,)} <= set(rows(result, "doc_id"))
+    worded = [None, *range(4, len(ODD_TEXTS))]
+    staying = {
+        corpus_pipeline.filter_languages: worded * 2,
+        corpus_pipeline.remove_exact_copies: [1, 2, 3, *worded],
+        corpus_pipeline.remove_near_copies: [0, *worded],
+        corpus_pipeline.pack_sequences: [row[0] for row in listed],
+    }
+    firsts = result.where("start = 0") if stage is corpus_pipeline.pack_sequences else result
+    assert Counter(doc_id for (doc_id,) in rows(firsts, "doc_id")) == Counter(staying[stage])
     assert stage is corpus_pipeline.pack_sequences or result.dtypes == docs.dtypes
 
 

@@ -87,6 +87,35 @@ def test_the_filter_rejects_only_what_has_no_clear_language(spark, model, prose)
     assert kept.dtypes == docs.dtypes and rows(kept, "doc_id") == [(1,), (2,)]
 
 
+def test_the_filter_rejects_untaught_languages_and_noise(spark, model, prose, corpus_texts):
+    # Made-up sentences in Chinese, Arabic, Russian and Finnish, then two kinds of keyboard noise.
+    foreign = ["今天的天气很好，我们一起去公园散步。", "الطقس جميل اليوم وسنذهب إلى الحديقة", "Сегодня мы пойдём гулять в парк."]
+    foreign += ["Hyvää yötä, kylmä kylpy väsyy.", "asdf qwer zxcv hjkl uiop vbnm", "xkq jjwz pvvk qqzx mwkj fjdk slqp"]
+    taught = [*corpus_texts.values(), f"{prose['de'][:300]} {foreign[2]}", *(text[:30] for text in prose.values())]
+    kept = keep_identified(documents(spark, enumerate([*foreign, *taught], -len(foreign))), model, 0.25)
+    assert rows(kept, "doc_id") == [(n,) for n in range(len(taught))]
+
+
+def plain_recurrence(network, text):
+    """The mean of the probabilities at each byte, by the textbook equations and one pass over the text each way."""
+    data = text.encode().lower()
+    logits = np.zeros((len(data), len(network[0].readout)))
+    for (inputs, recurrent, readout), way in zip(network, (1, -1), strict=True):
+        state = np.zeros(readout.shape[1])
+        for at in range(len(data))[::way]:
+            reset, update = (1 / (1 + np.exp(-2 * (inputs[n, data[at]] + state @ recurrent[n]))) for n in (0, 1))
+            state = update * state + (1 - update) * np.tanh(inputs[2, data[at]] + reset * (state @ recurrent[2]))
+            logits[at] += readout @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize(("chars", "tolerance"), [(1, 1e-4), (180, 1e-4), (3_000, 0.02)])
+def test_windows_agree_with_one_recurrence_over_the_whole_text(model, prose, chars, tolerance):
+    texts = [*(text[:chars] for text in prose.values()), prose["en"][: chars // 2] + prose["es"][: 1 + chars // 2]]
+    expected = np.array([plain_recurrence(model.network, text) for text in texts])
+    assert pooled_probabilities(model.network, pa.array(texts)) == pytest.approx(expected, abs=tolerance)
+
+
 @pytest.mark.parametrize("listed", [[], [(1, "no label"), (2, None, "en")]])
 def test_without_examples_no_language_is_known(spark, listed):
     docs = documents(spark, listed)
