@@ -19,8 +19,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.llm.batches import BATCH_BYTES, limit_batch_bytes, text_slices
@@ -52,13 +52,20 @@ class HashArrays(NamedTuple):
     shards_per_file: int
     width: int
 
+    def share(self, spark: SparkSession) -> "HashArrays":
+        """Make the files ready for lookups. Of one that cannot be mapped where it lies, each executor gets a copy."""
+        for path in self.files:
+            if path and not _is_mounted(path):
+                spark.sparkContext.addFile(path)
+        return self
+
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A few rows of counts, and for each key the number of its row. Unknown keys have row 0, which is all zeros."""
         distinct, places = _distinct(keys)
         numbers, tables, n_rows = np.zeros(len(distinct), np.int32), [np.zeros((1, self.width))], 1
         for number, part in _ranges(distinct, len(self.files)):
             if path := self.files[number]:
-                words = _mapped(path) if _is_mounted(path) else _fetched(path)
+                words = _mapped(_on_this_machine(path))
                 starts, in_file = _mostly_distinct(self._row_starts(words, distinct[part] * len(self.files)))
                 used, renumbered = np.flatnonzero(starts > 0), np.zeros(len(starts), np.int32)
                 renumbered[used] = np.arange(n_rows, n_rows + len(used))
@@ -93,10 +100,8 @@ def count_into_arrays(
     keys. Tasks sum their own entries first, and send them as sorted runs. Every attempt of a task writes under a new
     name, and only the files of attempts that succeeded are listed.
     """
-    # Arrow knows the S3 file system by its plain name only.
-    folder = qualified_uri(texts.sparkSession, folder).replace("s3a://", "s3://")
-    # A file that cannot be mapped is read whole, and so must stay small.
-    per_file = min(math.ceil(min_shards / FILES), MAX_SHARDS_PER_FILE if _is_mounted(folder) else 1)
+    folder = qualified_uri(texts.sparkSession, folder)
+    per_file = min(math.ceil(min_shards / FILES), MAX_SHARDS_PER_FILE)
     n_files = math.ceil(min_shards / per_file)
     shards = n_files * per_file
 
@@ -126,7 +131,7 @@ def count_into_arrays(
     listing.cleanShuffleDependencies(blocking=True)
     files = [written[number].path if number in written else None for number in range(n_files)]
     summaries = [summarize(np.zeros((0, width)), np.zeros(0)), *(row.summary for row in written.values())]
-    return HashArrays(files, per_file, width), np.sum(summaries, axis=0).tolist()
+    return HashArrays(files, per_file, width).share(texts.sparkSession), np.sum(summaries, axis=0).tolist()
 
 
 def _runs_by_shard(
@@ -289,21 +294,19 @@ def _is_mounted(path: str) -> bool:
     return path.startswith("file:")
 
 
-@lru_cache(MAX_OPEN_FILES)
-def _mapped(path: str) -> np.ndarray:
-    """A file's 64-bit words. A name is never used again, so a worker keeps the mapping from task to task."""
-    with pa.memory_map(fs.FileSystem.from_uri(path)[1]) as file:
-        return np.frombuffer(file.read_buffer(), "<u8")
+def _on_this_machine(path: str) -> str:
+    return fs.FileSystem.from_uri(path)[1] if _is_mounted(path) else SparkFiles.get(path.rpartition("/")[2])
 
 
-def _fetched(path: str) -> np.ndarray:
-    """A file in an object store cannot be mapped, and is read for each use."""
-    file_system, location = fs.FileSystem.from_uri(path)
-    with file_system.open_input_file(location) as file:
+@lru_cache(MAX_OPEN_FILES)
+def _mapped(location: str) -> np.ndarray:
+    """A file's 64-bit words. A name is never used again, so a worker keeps the mapping from task to task."""
+    with pa.memory_map(location) as file:
         return np.frombuffer(file.read_buffer(), "<u8")
 
 
 def _new_file(path: str) -> pa.NativeFile:
-    file_system, location = fs.FileSystem.from_uri(path)
+    # Arrow knows the S3 file system by its plain name only.
+    file_system, location = fs.FileSystem.from_uri(path.replace("s3a://", "s3://"))
     file_system.create_dir(location.rpartition("/")[0])
     return file_system.open_output_stream(location)

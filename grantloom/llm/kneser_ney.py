@@ -74,14 +74,16 @@ def fit_ngrams(docs: DataFrame, order: int = 3, folder: str | None = None, shard
 def load_ngrams(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``fit_ngrams`` saved in ``folder``."""
     saved = files.read_json(spark, f"{folder}/model.json")
-    return NgramModel([HashArrays(*level) for level in saved["levels"]], saved["discounts"], saved["root"])
+    levels = [HashArrays(*level).share(spark) for level in saved["levels"]]
+    return NgramModel(levels, saved["discounts"], saved["root"])
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Add, or replace, the ``SCORES`` of each whole ``text``; a null one is empty.
 
     ``score`` is the model's log10 probability of all tokens, and ``base_score`` that of an add-one unigram model.
-    Both have one class for all unknown words. ``n_known`` counts the tokens that were seen in training.
+    Both have one class for all unknown words. ``n_known`` counts the tokens that were seen in training. Repeated rows
+    get equal scores, and an empty table gives an empty one.
     """
     scores = text_udf(partial(_scores, model), SCORES)(F.col("text"))
     return docs.withColumns({name: scores[name] for name in _score_names()})

@@ -98,6 +98,18 @@ def test_shards_that_share_files_and_are_reached_through_ranges_match_the_textbo
     assert [score for _, score in found] == pytest.approx([textbook.score(text) for text in made_up_texts])
 
 
+def test_files_that_cannot_be_mapped_in_place_are_fetched_only_once(spark, made_up_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda path: False)
+    docs, textbook = documents(spark, enumerate(made_up_texts)), TextbookModel(made_up_texts, 2)
+    model = fit_ngrams(docs, 2, str(tmp_path / "remote"), shard_bytes=5_000)
+    for batches in (1, 9):
+        found = rows(score_texts(docs.repartition(batches), model), "doc_id", "score")
+        assert [score for _, score in found] == pytest.approx([textbook.score(text) for text in made_up_texts])
+        # The originals are corrupted on purpose, so that fetching one again fails the job.
+        for path in (tmp_path / "remote").rglob("*.bin"):
+            path.write_bytes(b"unreadable")
+
+
 def test_the_textbook_probabilities_add_up_to_one(made_up_texts):
     textbook = TextbookModel(made_up_texts, 3)
     assert FALLBACK_DISCOUNTS not in textbook.discounts.values()
