@@ -95,7 +95,8 @@ def format_conversations(
 
     A null role, text or list of parts is empty. Null turns come last, and ties are ordered by role and then by a hash
     of their content. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one conversation. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Texts may be of any length, but placing the parts of one turn takes
+    time quadratic in their number, which shows from a few thousand parts on.
     """
     visitor, given = visitor or PartVisitor(), turns.select("conv_id", "turn", "role", "parts")
     long_ones = given.groupBy("conv_id").count().where(F.col("count") >= segment_turns)

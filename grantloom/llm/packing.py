@@ -29,7 +29,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """The pieces of ``cut_documents``, each with its ``sequence_id`` and ``offset`` from ``place_pieces``.
 
     Texts are tokenized twice, once for the lengths and once for the IDs, which costs less than storing the IDs.
-    Rows that repeat both ID and tokens are packed once.
+    Rows that repeat both ID and tokens are packed once, and an empty table gives no pieces.
     """
     key = F.concat_ws(" ", "doc_id", "start", "doc_tokens", F.xxhash64("ids"))
     pieces = cut_documents(docs, tokenizer_path, end_id, capacity).withColumn("key", key)

@@ -27,7 +27,9 @@ FENCE = "\U0010fffd"
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add, or replace, the column ``ids``: the piece IDs of the whole ``text``, without begin or end IDs.
 
-    A null or empty text has no IDs. Every row, repeated or not, is encoded alone, and keeps its other columns.
+    A null or empty text has no IDs. Every row, repeated or not, is encoded alone, and keeps its other columns. An
+    empty table gives an empty one. A word is merged whole, which for a text without spaces takes about 7 seconds and
+    200 MB per megabyte.
     """
     codec = once_per_worker(docs.sparkSession, model_path, PieceCodec)
     return docs.withColumn("ids", text_udf(lambda texts: codec().encode(texts), "array<int>")(F.col("text")))

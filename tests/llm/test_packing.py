@@ -3,6 +3,7 @@
 import time
 import zlib
 from collections import defaultdict
+from functools import cache
 from itertools import accumulate, product
 from pathlib import Path
 
@@ -139,3 +140,19 @@ def test_the_knapsack_finds_the_most_valuable_pattern(prices):
     every = np.array(list(product(*(range(len(prices) // size + 1) for size in sizes))))
     best = (every[every @ sizes <= len(prices)] @ prices).max()
     assert next(best_patterns(np.array(prices), 1)) @ prices == pytest.approx(best)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3), min_size=2, max_size=7))
+def test_the_plan_is_within_one_bin_of_an_exhaustive_search(demand):
+    sizes = np.arange(1, len(demand) + 1)
+    fitting = [np.array(p) for p in product(*(range(n + 1) for n in demand)) if 0 < sizes @ p <= len(demand)]
+
+    @cache
+    def fewest(left):
+        if not any(left):
+            return 0
+        largest = np.flatnonzero(left)[-1]
+        return 1 + min(fewest(tuple(left - p)) for p in fitting if p[largest] and (p <= left).all())
+
+    assert 0 <= sum(bins for _, bins in cutting_plan(np.array(demand), 1e-4)) - fewest(tuple(demand)) <= 1
