@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: language filter, exact and near deduplication, then packing.
 
 Each stage takes ``(spark, docs, folder)``. Its result is written as Parquet and read again as the next one's input.
+Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Drop texts that are null, have no letter, or are in no language that the labelled documents teach.
 
     Rows keep all their columns, and repeated rows share their fate. Without any label, every text with a letter stays.
+    It takes about 100 labelled documents to tell other languages and noise from the taught ones.
     """
     return keep_identified(docs, fit_languages(docs), MIN_LANGUAGE_SCORE)
 
@@ -36,7 +38,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's pieces, with their token IDs and their places in sequences. A null text is the end ID alone."""
+    """Each document's pieces, with their token IDs and their places in sequences.
+
+    A null text is the end ID alone, and rows that repeat both ID and tokens are packed once.
+    """
     return pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
