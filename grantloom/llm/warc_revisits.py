@@ -23,6 +23,8 @@ WEB_ADDRESS = r"(?is)^(https?)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 # The escapes of letters, digits, "-", ".", "_" and "~", which mean the same as those characters (RFC 3986).
 NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 LINE_END = "\r\n"
+# A record is known by this much of its SHA-256.
+KEY_BYTES = 16
 
 
 def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HEADERS) -> DataFrame:
@@ -38,27 +40,31 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     - ``validator_mismatch`` and ``no_earlier_response``: headers and payload are null.
 
     A record without an address or a valid date matches nothing. Repeated records count once. Null and malformed
-    records, those of other types and profiles, and other columns are ignored.
+    records, those of other types and profiles, and other columns are ignored. No records give no rows.
     """
     sections = _sections(records)
     parsed = _heads(sections).where("is_revisit OR is_full")
     heads = materialize(parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies")))
-    revisits = heads.where("is_revisit").join(_latest_earlier(heads), "key")
-    responses = heads.where("is_full").select(F.col("key").alias("response_key"), F.struct("*").alias("response"))
-    judged = lookup_join(revisits, responses, "response_key", "left").withColumn("outcome", _outcome())
-
     is_filled = F.col("outcome").isin("resolved", "unvalidated")
-    merged = judged.select(
-        "record_id",
-        "canonical_url",
-        "date",
-        "outcome",
-        F.col("response.record_id").alias("response_id"),
-        F.col("response.date").alias("response_date"),
-        F.when(is_filled, _merged_headers(F.col("response.headers"), F.col("headers"), updatable)).alias("headers"),
-        F.when(is_filled, F.col("response_key")).otherwise(F.col("key")).alias("key"),
+    judged = materialize(
+        _with_latest_earlier(heads)
+        .withColumn("outcome", _outcome())
+        .select(
+            "record_id",
+            "canonical_url",
+            "date",
+            "outcome",
+            F.col("response.record_id").alias("response_id"),
+            F.col("response.date").alias("response_date"),
+            F.when(is_filled, F.array("response.http_head", "http_head")).alias("headers"),
+            # A revisit without a payload names itself, which spreads such rows evenly over the join.
+            F.when(is_filled, F.col("response.key")).otherwise(F.col("key")).alias("key"),
+        )
     )
-    return lookup_join(merged, _payloads(sections, heads.where("is_full AND copies > 1")), "key", "left").drop("key")
+    payloads = _payloads(sections, judged.where(is_filled), heads.where("is_full AND copies > 1"))
+    stored, fresh = (_headers(F.col("headers")[n]) for n in range(2))
+    filled = lookup_join(judged, payloads, "key", "left").withColumn("fresh", fresh)
+    return filled.withColumn("headers", _merged_headers(stored, F.col("fresh"), updatable)).drop("key", "fresh")
 
 
 def canonical_url(url: Column) -> Column:
@@ -113,16 +119,19 @@ def _sections(records: DataFrame) -> DataFrame:
     # Some servers end lines with a line feed alone. Either way, two bytes remain between this head and the payload.
     lines = F.concat(F.substring_index(F.col("block").cast("string"), f"\n{LINE_END}", 1), F.lit("\n"))
     return blocks.withColumn("http_head", F.substring_index(lines, "\n\n", 1)).select(
-        F.unhex(F.sha2("record", 256)).alias("key"),
+        F.unhex(F.substring(F.sha2("record", 256), 1, 2 * KEY_BYTES)).alias("key"),
         "warc_head",
         F.make_valid_utf8("http_head").alias("http_head"),
         F.substr("block", after("http_head", 2)).alias("payload"),
     )
 
 
-def _payloads(sections: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each response's payload once. Only those of records that may be ``repeated`` are shuffled to make sure of it."""
-    payloads = sections.where(_field("WARC-Type") == "response").select("key", "payload")
+def _payloads(sections: DataFrame, wanted: DataFrame, repeated: DataFrame) -> DataFrame:
+    """At least the ``wanted`` responses' payloads, each once. Only those that may be ``repeated`` are shuffled for it."""
+    responses = sections.where(_field("WARC-Type") == "response")
+    responses = with_computed_once(responses.select("key", "payload"), {"key": F.col("key")})
+    marked = with_suspects(responses, "xxhash64(key)", wanted.select(F.xxhash64("key")))
+    payloads = marked.where("is_suspect").drop("is_suspect")
     if repeated.isEmpty():
         return payloads
     marked = with_suspects(payloads, "xxhash64(key)", repeated.select(F.xxhash64("key")))
@@ -134,14 +143,20 @@ def _field(name: str, head: str = "warc_head") -> Column:
     return F.get(F.regexp_extract_all(head, F.lit(rf"(?i)\n{name}:[ \t]*+([^\r\n]*[^\s])")), 0)
 
 
-def _heads(sections: DataFrame) -> DataFrame:
-    kind, status = _field("WARC-Type"), F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1)
-    lines = F.regexp_extract_all(F.regexp_replace("http_head", r"\r?\n[ \t]+", " "), F.lit(r"\n([^\r\n:]+:[^\r\n]*)"))
+def _headers(head: Column) -> Column:
+    """The names and values in an HTTP head, with folded lines joined."""
 
     def header(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
         return F.struct(name.alias("name"), F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t")).alias("value"))
 
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
+    return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^\r\n:]+:[^\r\n]*)")), header)
+
+
+def _heads(sections: DataFrame) -> DataFrame:
+    """What it takes to match records. The HTTP head stays one text, which is far smaller than its parts."""
+    kind, status = _field("WARC-Type"), F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1)
     fields = {
         "record_id": _field("WARC-Record-ID"),
         "url": _field("WARC-Target-URI"),
@@ -150,28 +165,29 @@ def _heads(sections: DataFrame) -> DataFrame:
         "is_full": (kind == "response") & (status == "200") & _field("WARC-Truncated").isNull(),
         "refers_to": _field("WARC-Refers-To"),
         "payload_digest": F.upper(_field("WARC-Payload-Digest")),
-        "etag": F.regexp_replace(_field("ETag", "http_head"), "^W/", ""),
-        "last_modified": _field("Last-Modified", "http_head"),
-        "headers": F.transform(lines, header),
     }
-    parsed = with_computed_once(sections, fields).select("key", *fields)
+    parsed = with_computed_once(sections, fields).select("key", "http_head", *fields)
     return parsed.withColumn("canonical_url", canonical_url(F.col("url"))).drop("url")
 
 
-def _latest_earlier(heads: DataFrame) -> DataFrame:
-    """The as-of join: a running maximum over each address's records in time, which a busy address does over many tasks.
+def _with_latest_earlier(heads: DataFrame) -> DataFrame:
+    """The as-of join: each revisit with its ``response``, the running maximum over its address's records in time.
 
-    A revisit that finds no response names itself, which spreads such rows evenly over the joins that follow.
+    A busy address is scanned by many tasks.
     """
-    timeline = heads.select("key", "canonical_url", "date", "record_id", F.expr("is_full <=> true AS is_full"))
-    offered = "if(is_full AND canonical_url IS NOT NULL AND date IS NOT NULL, struct(date, record_id, key), NULL)"
-    scanned = with_running(timeline, ["canonical_url"], ["date", "is_full", "key"], latest=running_max(offered))
-    return scanned.where("NOT is_full").selectExpr("key", "coalesce(latest.key, key) AS response_key")
+    response = "struct(date, record_id, key, payload_digest, http_head)"
+    offered = f"if(is_full AND canonical_url IS NOT NULL AND date IS NOT NULL, {response}, NULL)"
+    timeline = heads.withColumn("is_full", F.expr("is_full <=> true")).drop("is_revisit", "copies")
+    scanned = with_running(timeline, ["canonical_url"], ["date", "is_full", "key"], response=running_max(offered))
+    return scanned.where("NOT is_full")
 
 
 def _outcome() -> Column:
     """Entity tags are compared weakly and take precedence over dates. A named record or digest must agree as well."""
-    by_headers = F.expr("coalesce(etag = response.etag, last_modified = response.last_modified)")
+    heads = ("http_head", "response.http_head")
+    tag, stored_tag = (F.regexp_replace(_field("ETag", head), "^W/", "") for head in heads)
+    modified, stored_modified = (_field("Last-Modified", head) for head in heads)
+    by_headers = F.coalesce(tag == stored_tag, modified == stored_modified)
     same_method = "substring_index(payload_digest, ':', 1) = substring_index(response.payload_digest, ':', 1)"
     by_digest = F.expr(f"if({same_method}, payload_digest = response.payload_digest, NULL)")
     agrees = F.least(by_headers, by_digest, F.expr("refers_to = response.record_id"))
@@ -179,7 +195,7 @@ def _outcome() -> Column:
         [
             (F.isnull("response"), "no_earlier_response"),
             (agrees, "resolved"),
-            (agrees.isNull() & F.isnull("etag") & F.isnull("last_modified"), "unvalidated"),
+            (agrees.isNull() & tag.isNull() & modified.isNull(), "unvalidated"),
         ]
     ).otherwise("validator_mismatch")
 
