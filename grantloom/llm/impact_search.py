@@ -89,7 +89,7 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, skip_own: bool = True
     query does not find the rows of its own ID. Queries with the same ID share one ranking. The search fails if the
     lengths of a query and a row multiply to over ``MAX_LENGTH_PRODUCT``, since their score might not fit in 64 bits.
 
-    One task holds one shard and one block of about ``block_rows`` queries. Without rows or queries, the result is empty.
+    One task holds one shard and one block of about ``block_rows`` queries. An empty table gives an empty result.
     """
     blocks, block_count = _dealt(queries, "block", block_rows)
     partitions = shuffle_partitions(queries.sparkSession)

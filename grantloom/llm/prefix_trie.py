@@ -42,8 +42,8 @@ class Trie(NamedTuple):
     """``nodes`` has a row per node, and ``ends`` a row per conversation: the ``member`` and the node at which it ends.
 
     A node is named by ``conv_id``, its smallest member, and ``depth``, which is also where its text can be looked up.
-    It has ``parent_conv_id``, ``n_convs`` and ``n_children``. Over its subtree, itself included, ``n_leaves`` counts the
-    childless nodes and ``saved_tokens`` adds up the tokens of each node's turn for every member but one.
+    It has ``parent_conv_id``, ``n_convs`` and ``n_children``. Over its subtree, itself included, ``n_leaves`` counts
+    the childless nodes and ``saved_tokens`` adds up the tokens of each node's turn for every member but one.
     """
 
     nodes: DataFrame
@@ -86,7 +86,7 @@ def trie_of_paths(paths: DataFrame, shard_nodes: int = SHARD_NODES) -> Trie:
     """
     visits = materialize(_visits(paths))
     nodes = materialize(_nodes(visits))
-    in_preorder = materialize(_with_places(nodes, visits)).repartitionByRange("place").sortWithinPartitions("place")
+    in_preorder = _with_places(nodes, visits).repartitionByRange("place").sortWithinPartitions("place")
     columns = [*_COUNTS, "fork", "branch", "shard", *_SUMS, *(f"{name}_before" for name in _SUMS)]
     schema = ", ".join([*(f"{name} bigint" for name in columns), "is_open boolean, closes_spine boolean"])
     shards = in_preorder.drop("place").mapInArrow(partial(_measure_shards, shard_nodes), schema)
@@ -112,7 +112,7 @@ def _visits(paths: DataFrame) -> DataFrame:
     """Each step with its node and that node's parent. A fingerprint is the XOR of a hash per depth and symbol."""
     hashed = paths.selectExpr("conv_id", "depth", "tokens", "sha2(concat(binary(depth || ':'), symbol), 256) AS step")
     halves = (f"bigint(conv(substr(step, {at}, 16), 16, -10)) AS {name}" for name, at in (("high", 1), ("low", 17)))
-    steps = materialize(hashed.selectExpr("conv_id", "bigint(depth) AS depth", "bigint(tokens) AS tokens", *halves))
+    steps = hashed.selectExpr("conv_id", "bigint(depth) AS depth", "bigint(tokens) AS tokens", *halves)
     walked = with_running(steps, ["conv_id"], ["depth"], node_high=running_xor("high"), node_low=running_xor("low"))
     return walked.selectExpr("* EXCEPT (high, low)", "node_high ^ high AS parent_high", "node_low ^ low AS parent_low")
 
@@ -156,7 +156,7 @@ def _measure_shards(shard_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_nodes: int) -> Iterator[pa.Table]:
-    """Cut nodes where their parentheses pass a multiple of the limit, so a deep chain's closing ones need no room."""
+    """Cut nodes where their parentheses pass a multiple of the limit, which also bounds a run of closing ones."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0

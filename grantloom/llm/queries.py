@@ -121,7 +121,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fill-in-the-middle form and cuts, with digests of the output and of the text restored from it."""
+    """Every document's fill-in-the-middle form and cuts, with digests of the output and of the restored text."""
     return fill_in_middle(read_corpus_table(spark, folder, "documents")).select(
         "doc_id",
         F.col("n_chars").alias("n"),

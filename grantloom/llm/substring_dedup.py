@@ -56,8 +56,8 @@ def remove_repeated_passages(
     at a cut. ``block_bytes`` and ``pile_runs`` size the tasks and do not affect the result.
 
     A null text is empty, and a text shorter than the window stays whole. A task holds a long text a few times over.
-    Null IDs come last. Rows with one ID are ordered by a checksum of their text, and a repeated row is a later copy like
-    any other. Other columns are ignored, and an empty table gives an empty result.
+    Null IDs come last. Rows with one ID are ordered by a checksum of their text, and a repeated row is a later copy
+    like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("the window must have at least one byte")
@@ -87,7 +87,7 @@ def _tasks(rows: DataFrame, needed: float) -> int:
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """The texts as a table bucketed by ``block``, so that findings go to the texts and the texts stay where they are."""
+    """The texts as a table bucketed by ``block``, so that findings go to the texts, which stay where they are."""
 
     def number_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         first_block, filled = TaskContext.get().partitionId() << 32, 0
@@ -136,7 +136,7 @@ def _divided(runs: DataFrame, window: int, pile_runs: int) -> Iterator[DataFrame
 
 
 def _in_stripes(runs: DataFrame, window: int, width: int) -> DataFrame:
-    """Cut runs by how far their suffixes lie before the anchor. What all windows of a stripe cover is its next digit."""
+    """Cut runs by how far their suffixes lie before the anchor. What all of a stripe's windows cover is its digit."""
     last = f"(length(bytes) - {window})"
     striped = runs.selectExpr("*", f"explode(sequence((lead - {last}) div {width}, lead div {width})) AS stripe")
     core = f"int(lead - stripe * {width})"

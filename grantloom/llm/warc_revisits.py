@@ -127,7 +127,7 @@ def _sections(records: DataFrame) -> DataFrame:
 
 
 def _payloads(sections: DataFrame, wanted: DataFrame, repeated: DataFrame) -> DataFrame:
-    """At least the ``wanted`` responses' payloads, each once. Only those that may be ``repeated`` are shuffled for it."""
+    """At least the ``wanted`` responses' payloads, each once. Only possibly ``repeated`` ones are shuffled for it."""
     responses = sections.where(_field("WARC-Type") == "response")
     responses = with_computed_once(responses.select("key", "payload"), {"key": F.col("key")})
     marked = with_suspects(responses, "xxhash64(key)", wanted.select(F.xxhash64("key")))

@@ -135,7 +135,9 @@ PARAGRAPHS = st.tuples(st.text("ab,", min_size=1, max_size=60), st.booleans())
 @given(st.lists(st.recursive(PARAGRAPHS, lambda inner: st.lists(inner, min_size=1, max_size=3)), min_size=1))
 def test_scores_equal_those_of_a_plain_recursion(layout):
     def paragraphs(node, depth):
-        return [(depth, *node)] if isinstance(node, tuple) else [p for part in node for p in paragraphs(part, depth + 1)]
+        if isinstance(node, tuple):
+            return [(depth, *node)]
+        return [paragraph for part in node for paragraph in paragraphs(part, depth + 1)]
 
     def scores(node):
         if isinstance(node, tuple):

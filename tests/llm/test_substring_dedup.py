@@ -77,7 +77,8 @@ def test_odd_texts_borders_and_repeated_rows(spark, like_a_cluster):
     short, exact, halves, twice, unnamed = (noise(generator, size, "abcdefgh") for size in (99, 100, 160, 120, 130))
     texts = [*ODD_TEXTS, f"1{short}2", f"3{short}4", f"5{exact}6", f"7{exact}8", exact, exact, "é😀" * 40]
     texts += [halves[:80], halves[80:], halves]
-    listed = [*enumerate(texts, -5), (90, twice), (90, twice), (2**63 - 1, unnamed), (None, f"x{unnamed}"), (None, None)]
+    listed = [*enumerate(texts, -5), (90, twice), (90, twice)]
+    listed += [(2**63 - 1, unnamed), (None, f"x{unnamed}"), (None, None)]
     docs = with_clashing_columns(documents(spark, listed[::-1]), "block", "tie", "kept", "removed", "digit")
     assert deduplicated(docs, 100) == brute_force(listed, 100)
 
