@@ -91,15 +91,21 @@ class RoleGraph:
         return shortest.where("direct_grants = 0").select("username", "inherited_role", "chain.*")
 
     def redundant_grants(self) -> DataFrame:
-        """The direct roles that an account also inherits through other direct roles."""
-        nested = self._including(self._held).where("depth > 1").selectExpr("granted_role", "name AS target")
+        """The direct roles that an account also inherits through other direct roles.
+
+        That takes two roles, so only those of accounts with several are walked.
+        """
+        several = self._direct.groupBy("username").count().where("count > 1").select("username")
+        direct = materialize(lookup_join(self._direct, several, "username", "left_semi"))
+        held = direct.select("granted_role").distinct()
+        nested = paths_between(self._nesting, held, held).where("depth > 0").selectExpr("source granted_role", "target")
         inherited = (
-            lookup_join(self._direct, nested, "granted_role")
+            lookup_join(direct, nested, "granted_role")
             .groupBy("username", "target")
             .agg(F.min("granted_role").alias("via_role"), F.count("*").alias("via_count"))
             .withColumnRenamed("target", "granted_role")
         )
-        return inherited.join(self._direct, ["username", "granted_role"]).withColumnRenamed("is_admin", "has_admin")
+        return inherited.join(direct, ["username", "granted_role"]).withColumnRenamed("is_admin", "has_admin")
 
     def duty_conflicts(self) -> DataFrame:
         """The accounts that hold both the submit and the approve role of a team, with the depth of each."""

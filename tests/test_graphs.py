@@ -177,3 +177,11 @@ def test_inherited_roles_are_explained_by_real_shortest_chains(spark, tables, du
     for username, role, depth, chain in paths.collect():
         names = [username, *chain.split(" > ")]
         assert (len(set(names)), names[-1]) == (depth + 1, role) and set(pairwise(names)) <= grants
+
+
+def test_roles_that_are_held_alone_are_not_walked_for_redundancy(spark, scratch, tmp_path):
+    accounts = [(f"U{n}", n, "OPEN", START) for n in range(400)]
+    grants = [grant for n in range(400) for grant in ((f"U{n}", f"R{n}"), (f"R{n}", f"R{n + 1}"))] + [("U398", "R400")]
+    folder = write_tables(tmp_path, dba_users=accounts, dba_role_privs=grants)
+    assert rows(queries.redundant_role_grants(spark, folder)) == [("U398", "R400", "R398", 1, False)]
+    assert sum(parquet_rows(scratch).values()) < 10 * len(grants)

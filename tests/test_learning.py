@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import mean
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
 from grantloom.learning import anomalies, linkage, peer_groups, queries, recommender
 from grantloom.learning.classifier import train_and_score
+from grantloom.learning.models import model_path
 from grantloom.storage.store import TableStore
 from tests.support import START, column, duckdb_over, frame, request, role_sets, rows, write_holdings, write_tables
 
@@ -89,6 +92,14 @@ def test_recommendations_beat_the_most_common_roles(spark, folder, tmp_path):
     assert hit_rate >= 1.5 * baseline
     assert store.state["quality"] == pytest.approx({"hit_rate": hit_rate, "baseline_hit_rate": baseline})
 
+    model = ALSModel.load(model_path(store))
+    names, user_numbers = dict(rows(store.read("roles"), "role_no", "role_name")), store.read("users")
+    role_numbers, offered = zip(*rows(model.itemFactors), strict=True)
+    for user, wishes in rows(user_numbers.join(model.userFactors.toDF("user_no", "f"), "user_no"), "username", "f"):
+        if user in lists:
+            better = np.flatnonzero(np.array(offered) @ wishes > lists[user][-1][1] + 2e-4)
+            assert {names[role_numbers[n]] for n in better} <= visible[user] | dict(lists[user]).keys()
+
     newcomer = frame(spark, "username string, role_name string", [("NEW", "UNKNOWN_ROLE")])
     assert rows(recommender.recommend(newcomer, store, 2), "rank_no", "role_name") == list(enumerate(common[:2], 1))
 
