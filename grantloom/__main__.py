@@ -105,7 +105,7 @@ def _resync(spark: SparkSession, options: argparse.Namespace) -> None:
     for name in options.mappings:
         connector = _connector(spark, name, options)
         result = resync(connector, options.output, strict=options.strict, buckets=options.buckets)
-        print(f"{name}: {result.mapped_rows} rows mapped")
+        print(f"{connector.app.app_name}: {result.mapped_rows} rows mapped")
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:

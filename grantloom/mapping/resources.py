@@ -47,7 +47,7 @@ def list_resources(rows: DataFrame, resource_type: str, listing: Listing) -> Dat
 
 
 def resource_candidates(rows: DataFrame, resource_type: str, listing: Listing, keep: Sequence[str]) -> DataFrame:
-    """The resource of every row that is not skipped, with ``CANDIDATE_ORDER`` and ``keep``, which is not its content."""
+    """The resource of every row that is not skipped, with ``CANDIDATE_ORDER`` and ``keep``, which breaks no tie."""
     return map_resources(_ranked(rows, listing, keep), resource_type, listing.map, *CANDIDATE_ORDER, *keep)
 
 

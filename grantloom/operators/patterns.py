@@ -26,7 +26,7 @@ _ANY_LENGTH = 2**31 - 1
 
 
 class _Language(NamedTuple):
-    """What a ``pattern`` demands of a text: literal ``pieces`` as bytes, a length, and that it ``fits`` the ``test``."""
+    """What a pattern demands of a text: literal ``pieces`` as bytes, a length, and that it ``fits`` the ``test``."""
 
     pieces: Column
     shortest: Column
@@ -118,7 +118,7 @@ def _candidates(known: DataFrame, asked: DataFrame, sizes: list[int]) -> DataFra
     blocks = f"ceil(rarest.texts / {BLOCK_TEXTS}) AS blocks"
     chosen = materialize(rarest.where("rarest.texts > 0").selectExpr("pattern_no", "rarest.gram", blocks))
 
-    probes = chosen.join(asked.drop("pieces"), "pattern_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    probes = chosen.join(asked, "pattern_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     listed = lookup_join(postings, chosen.select("gram", "blocks").distinct(), "gram")
     listed = listed.selectExpr("text_no", "gram", "pmod(xxhash64(text_no), blocks) AS block").join(known, "text_no")
     return lookup_join(probes, listed, ["gram", "block"])

@@ -24,7 +24,7 @@ from grantloom.sources.sql import Name
 
 BATCH_ROWS = 10_000
 REQUESTS_PER_TRANSACTION = 100_000
-# The longest text that these databases can compare. Spark would stage text as a type that is shorter or has no equality.
+# The longest text that these databases can compare. Spark's own type for text is shorter or has no equality.
 _LONGEST_TEXT = {"oracle": 4_000, "derby": 32_672}
 
 
@@ -87,7 +87,7 @@ def _stage_and_move(source: JdbcSource, ledger: str, case: RuleAction, accepted:
 
 
 def _moves(case: RuleAction, columns: dict[str, str], stage: str, ledger: str, slice_no: int) -> Iterator[str]:
-    """The statements for one slice. If another run records one of its requests meanwhile, the ledger's key fails them."""
+    """The statements for one slice. Claiming the requests first keeps another run from inserting them too."""
     unrecorded = f"NOT EXISTS (SELECT 1 FROM {ledger} done WHERE done.request_id = staged.request_id)"
     in_slice, steps = f"FROM {stage} staged WHERE slice_no = {slice_no}", len(case.action.steps)
     yield f"""INSERT INTO {ledger} (request_id, status, steps_run, rows_affected)

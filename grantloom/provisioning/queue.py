@@ -29,9 +29,9 @@ def provision_queue(
     """Apply requests for any of ``apps`` to copies of their ``tables``, as the next run of the ledger in ``folder``.
 
     The run first tries to open each table that a rule changes. Valid requests for one that fails are logged in
-    ``FAILED_ATTEMPTS`` and get no outcome; all others are settled, with their ``target_system`` and ``settled_run``. The
-    next run sends the unsettled requests again, whether or not they are delivered again, and a table that is back goes
-    on from its stored state. Everything that a run does appears in one step.
+    ``FAILED_ATTEMPTS`` and get no outcome; all others are settled, with their ``target_system`` and ``settled_run``.
+    The next run sends the unsettled requests again, whether or not they are delivered again, and a table that is back
+    goes on from its stored state. Everything that a run does appears in one step.
     """
     store = TableStore(requests.sparkSession, folder, buckets=buckets)
     offered = union_all([requests, store.read(UNSETTLED)]) if UNSETTLED in store else requests

@@ -91,7 +91,7 @@ def first_rows(sql: str, condition: str, size: int, kind: str) -> str:
 
 
 def every_nth_key(sql: str, key: str, size: int, stride: int, kind: str) -> str:
-    """SQL for the key and ``row_place`` of the first of ``size`` rows, and of those a multiple of ``stride`` after it."""
+    """SQL for the key and ``row_place`` of the first of ``size`` rows, and then of one in each ``stride``."""
     remainder = "({}) % {}" if kind in ("sqlserver", "sqlite") else "MOD({}, {})"
     numbered = numbered_rows(f"SELECT {key} FROM ({sql}\n) keyed_rows", key, 0, max(1, size), kind)
     return f"SELECT * FROM ({numbered}) all_keys WHERE {remainder.format('row_place - 1', stride)} = 0"

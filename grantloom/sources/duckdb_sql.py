@@ -38,7 +38,8 @@ PAGE_BOUNDS = """
 
 PAGE_SEEK = """
     SELECT umeta_id, user_id, meta_key, (n % 100 + 1)::INT AS row_no,
-           if(n // 100 < last_page, (n - n % 100 + 100)::VARCHAR, '') AS next_token, (n - n % 100)::VARCHAR AS page_token
+           if(n // 100 < last_page, (n - n % 100 + 100)::VARCHAR, '') AS next_token,
+           (n - n % 100)::VARCHAR AS page_token
     FROM (
         SELECT *, row_number() OVER (ORDER BY umeta_id) - 1 AS n, (count(*) OVER () - 1) // 100 AS last_page
         FROM wp_usermeta

@@ -21,8 +21,9 @@ def source(spark):
 
 
 def send(source, *users, action="grant"):
-    requests = frame(source.spark, "access_requests", [request(n, action, u, "user::access") for n, u in enumerate(users)])
-    outcomes = insert_in_bulk(requests.union(requests), bundled_mapping("app").rules(), source.database)
+    listed = [request(n, action, user, "user::access") for n, user in enumerate(users)]
+    requests = frame(source.spark, "access_requests", listed * 2)
+    outcomes = insert_in_bulk(requests, bundled_mapping("app").rules(), source.database)
     return rows(outcomes, "request_id", "status", "rows_affected")
 
 

@@ -87,3 +87,10 @@ def test_write_back(run, tmp_path):
 def test_report(spark, run, tables, tmp_path):
     run(f"report functions.queries.coerce_flag --tables {tables}")
     assert "mfa_invalid" in spark.read.parquet(f"{tmp_path}/out").columns
+
+
+def test_resync_and_queue(spark, run, tmp_path, capsys):
+    run("queue {}/wiki.toml --tables {} --requests {}/inbox --buckets 2")
+    assert rows(TableStore(spark, tmp_path / "out").read("members")) == [("ann", "ops"), ("bob", "ops")]
+    run("resync {}/wiki.toml --tables {}")
+    assert "wiki: 2 rows mapped" in capsys.readouterr().out

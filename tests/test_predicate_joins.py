@@ -91,7 +91,8 @@ def test_patterns_equal_a_nested_loop(spark, like_a_cluster, monkeypatch, join,
     asked = [None, "", "%", "%%", "_", "__", "_%_", "%", "a", "%a", "a%", "\\", "\\%", "A%", "%a" * 40 + "%b"]
     for text in texts[3:]:
         low, high = sorted(chance.choices(range(len(text) + 1), k=2))
-        asked += [text[low:high], f"{text[:low]}%{text[high:]}", f"%{text[low:high]}%", f"{text[:low]}_{text[low + 1:]}"]
+        asked += [text[low:high], f"{text[:low]}%{text[high:]}", f"%{text[low:high]}%"]
+        asked.append(f"{text[:low]}_{text[low + 1 :]}")
     sides = frame(spark, "text string", zip(texts)), "text", frame(spark, "pattern string", zip(asked)), "pattern"
     joined = join(*sides).select("text", "pattern")
     assert rows(joined) == in_order(pair for pair in product(texts, asked) if None not in pair and holds(*pair))

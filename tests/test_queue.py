@@ -46,7 +46,8 @@ def test_requests_wait_for_a_missing_table_and_then_run_once_and_in_order(spark,
 
 
 def test_a_table_that_a_rule_links_to_a_missing_one_waits_too(spark):
-    rules = [*bundled_mapping("app").rules(), Rule(system="app", resource_type="app", provisioning=ACCESS_WITH_OWNERSHIP)]
+    linking = Rule(system="app", resource_type="app", provisioning=ACCESS_WITH_OWNERSHIP)
+    rules = [*bundled_mapping("app").rules(), linking]
     listed = [request(1, "grant", "1", "app:a:read"), request(2, "revoke", "1", "user::access"), request(3, "", "", "")]
     tables, missing = {"user_access": frame(spark, "user_access")}, {"app_catalog": "gone"}
     applied = apply_requests(frame(spark, "access_requests", listed), tables, rules, missing=missing)

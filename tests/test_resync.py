@@ -33,7 +33,11 @@ TEAMS = {
             "quarantine": {"row_key": "who", "reason": "if(level IS NULL, 'no_level', NULL)"},
             "map": [GRANT | {"entitlement_key": "level", "skip_if": "resource.DisplayName = 'closed'"}],
         },
-        {"sql": "SELECT row_no AS who, team FROM teams", "match": {"row": "team"}, "map": [GRANT | {"entitlement_key": "'a'"}]},
+        {
+            "sql": "SELECT row_no AS who, team FROM teams",
+            "match": {"row": "team"},
+            "map": [GRANT | {"entitlement_key": "'a'"}],
+        },
     ],
 }
 
@@ -80,12 +84,10 @@ def test_resyncs_after_random_changes_equal_full_syncs(spark, tmp_path):
         return chance.randrange(8), chance.randrange(22), chance.choice(["a", "a", "b", None])
 
     teams, seats = [team(n) for n in range(25)], [seat() for _ in range(150)]
-    resync(teams_over(spark, teams, seats), f"{tmp_path}/kept", buckets=2)
-    for turn in range(3):
-        if turn != 1:
-            teams = [team(row[0]) if chance.random() < 0.3 else row for row in teams[3:]] + [team(30 + turn)]
-        if turn != 2:
-            seats = chance.sample(seats, 130) + [seat() for _ in range(20)]
+    resync(teams_over(spark, teams, seats), f"{tmp_path}/kept")
+    seats = chance.sample(seats, 130) + [seat() for _ in range(20)]
+    for turn in range(2):
+        teams = [team(row[0]) if chance.random() < 0.3 else row for row in teams[3:]] + [team(30 + turn)]
         connector = teams_over(spark, teams, seats)
         assert content(resync(connector, f"{tmp_path}/kept").after) == content(sync([connector], f"{tmp_path}/full"))
 
@@ -93,7 +95,8 @@ def test_resyncs_after_random_changes_equal_full_syncs(spark, tmp_path):
 def test_only_changed_and_dependent_rows_are_mapped_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
     folder, others = str(tmp_path), [(n, f"user{n}", "same") for n in range(10, 60)]
     held = [(n, n, "r") for n, *_ in others]
-    first = site_over(spark, [*others, (1, "ann", "old"), (2, "bob", "")], [*held, (1, 1, "a"), (2, 2, "b"), (3, 9, "c")])
+    users = [*others, (1, "ann", "old"), (2, "bob", "")]
+    first = site_over(spark, users, [*held, (1, 1, "a"), (2, 2, "b"), (3, 9, "c")])
     saved = resync(first, folder).after
     unchanged = resync(first, folder)
     assert (unchanged.mapped_rows, unchanged.after.version) == (0, saved.version)

@@ -34,7 +34,10 @@ STEPS = [
     Step(op=UPDATE, table="teams", key={"team": "team", "head": "who"}, values={"head": "nobody"}),
 ]
 # These two have no key column in common.
-CROSSING = [Step(op=DELETE, table="seats", key={"who": "who"}), Step(op=UPDATE, **TEAM | {"table": "seats"}, values=NOTE)]
+CROSSING = [
+    Step(op=DELETE, table="seats", key={"who": "who"}),
+    Step(op=UPDATE, table="seats", key={"team": "team"}, values=NOTE),
+]
 
 
 def rules_of(*actions):
@@ -138,7 +141,8 @@ def test_a_long_chain_of_rollbacks_is_settled_by_merging_its_lanes(spark, passes
     hand_over = (Step(op=DELETE, table="seats", key={"who": "who"}, must_match=True), STEPS[6])
     take_over = (Step(op=DELETE, **TEAM, must_match=True), Step(op=INSERT, table="seats", key={"who": "who"}))
     requests = [request(n, "grant", str((n + 1) // 2), f"t:t{n // 2}:{n % 2}") for n in range(200)]
-    statuses = assert_equals_a_serial_run(spark, {}, requests, rules_of(*(Action(steps=s) for s in (hand_over, take_over))))
+    rules = rules_of(Action(steps=hand_over), Action(steps=take_over))
+    statuses = assert_equals_a_serial_run(spark, {}, requests, rules)
     assert statuses == {"rejected": 200} and len(passes) == transactions.ROUNDS_BEFORE_MERGING + 2
 
 

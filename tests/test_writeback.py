@@ -198,8 +198,8 @@ def test_requests_that_meet_a_missing_table_are_applied_once_when_it_is_back(spa
 
 
 def test_only_the_same_key_waits_behind_a_request_that_met_a_missing_table(target):
-    listed = [(7, "DELETE FROM missing_table"), (7, ADD), (8, ADD_OTHER)]
-    sent = [{"request_id": n, "lane": lane, "script_no": 0, "statements": [sql]} for n, (lane, sql) in enumerate(listed)]
+    listed = [(1, 7, "DELETE FROM missing_table"), (2, 7, ADD), (3, 8, ADD_OTHER)]
+    sent = [{"request_id": n, "lane": lane, "script_no": 0, "statements": [sql]} for n, lane, sql in listed]
     ensure_ledger(target)
     (outcomes,) = execute_requests(target, [Script("", [[]], True)], iter([pa.RecordBatch.from_pylist(sent)]))
     assert outcomes["status"].to_pylist() == ["unsettled", "unsettled", "applied"] and users(target) == [1, 2, 2, 6]
