@@ -3,6 +3,7 @@
 A walk keeps one row per start and node reached. Each pass takes a few steps along every edge, and also one *jump* per
 node, whose length doubles from pass to pass. Long chains and circles thus take a logarithmic number of passes at a cost
 of one more row per node. The result is exact whatever the jumps are, since a walk ends only when no edge changes it.
+All rows take a pass's first step, which has the new jumps. After it, only rows that have just changed move on.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,11 +29,11 @@ def paths_from(edges: DataFrame, starts: DataFrame, *, with_routes: bool = False
     origin, avoids = starts.columns, "avoid" in starts.columns
     cost = ["depth", "route"] if with_routes else ["depth"]
 
-    def advance(paths: DataFrame, steps: DataFrame) -> DataFrame:
-        longer = _followed_by(paths, steps).where("NOT target <=> avoid" if avoids else "true")
+    def merge(moved: DataFrame) -> DataFrame:
+        allowed = moved.where("NOT target <=> avoid" if avoids else "true")
         best = F.min(F.struct(*cost)) if with_routes else F.struct(F.min("depth").alias("depth"))
         changed = F.expr("NOT min(depth) <=> min(depth) FILTER (WHERE stayed) AS changed")
-        merged = longer.groupBy(*origin, "target").agg(best.alias("best"), changed)
+        merged = allowed.groupBy(*origin, "target").agg(best.alias("best"), changed)
         return merged.select(*origin, "target", "best.*", "changed")
 
     at_start = starts.selectExpr("*", "source AS target", "0 AS depth", "slice(array(source), 1, 0) AS route")
@@ -40,7 +41,40 @@ def paths_from(edges: DataFrame, starts: DataFrame, *, with_routes: bool = False
     steps = steps.withColumn("route", F.expr("slice(array(target), 1, depth)"))
     barred = starts.selectExpr("avoid AS target").distinct() if avoids else None
     known = at_start.select(*origin, "target", *cost)
-    return _until_stable(known, steps.select("source", "target", *cost), advance, barred)
+    return _until_stable(known, steps.select("source", "target", *cost), _followed_by, merge, barred)
+
+
+def chains_reached(edges: DataFrame, starts: DataFrame, cover: DataFrame) -> DataFrame:
+    """For each distinct row of ``starts``, every ``chain`` that its ``source`` is on or reaches, with a ``rest``.
+
+    ``cover`` comes from ``cover_with_chains``, and the nodes reached are the last ``rest`` of each chain. A long chain
+    or circle is thus one row per start. A walk never enters a node named in a column ``avoid`` of ``starts``; such
+    nodes must be alone on their chains.
+    """
+    origin, avoids = starts.columns, "avoid" in starts.columns
+
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        return lookup_join(rows, cover.selectExpr(f"node AS {name}", f"struct(chain, rest) AS at_{name}"), name)
+
+    def follow(reached: DataFrame, steps: DataFrame) -> DataFrame:
+        leaving = steps.where("source.chain <> target.chain OR source.rest < target.rest")
+        exits = leaving.selectExpr("source.chain", "source.rest AS needed", "target")
+        stays = cover.where("rest = 1").selectExpr("chain", "rest AS needed", "NULL AS target")
+        moved = lookup_join(reached, exits.union(stays), "chain").where("rest >= needed")
+        onward = moved.withColumns({name: F.coalesce(f"target.{name}", name) for name in ("chain", "rest")})
+        return onward.selectExpr(*reached.columns, "target IS NULL AS stayed")
+
+    def merge(moved: DataFrame) -> DataFrame:
+        allowed = moved.where("NOT chain <=> avoid" if avoids else "true")
+        changed = F.expr("NOT max(rest) <=> max(rest) FILTER (WHERE stayed) AS changed")
+        return allowed.groupBy(*origin, "chain").agg(F.max("rest").alias("rest"), changed)
+
+    # Of the edges from one chain to one node, the last serves all that reach any of them.
+    parallel = placed(placed(edges, "source"), "target").groupBy("at_source.chain", "at_target")
+    steps = parallel.agg(F.min("at_source.rest").alias("rest"))
+    steps = steps.selectExpr("struct(chain, rest) AS source", "at_target AS target")
+    barred = starts.selectExpr("struct(avoid AS chain, 1L AS rest) AS target").distinct() if avoids else None
+    return _until_stable(placed(starts, "source").select(*origin, "at_source.*"), steps, follow, merge, barred)
 
 
 def paths_between(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -62,14 +96,15 @@ def merge_downstream(edges: DataFrame, values: DataFrame, merge: str) -> DataFra
     ``merge`` is a SQL aggregate of ``value`` whose result depends on neither the order nor any repeats of its input.
     """
 
-    def advance(known: DataFrame, steps: DataFrame) -> DataFrame:
-        before = F.expr("max(value) FILTER (WHERE stayed) AS before")
-        merged = _followed_by(known, steps).groupBy("target").agg(F.expr(merge).alias("value"), before)
-        return merged.selectExpr("target", "value", "NOT value <=> before AS changed")
+    def merge_values(moved: DataFrame) -> DataFrame:
+        # At most two rows of a node have stayed: the settled one, and the one that the present pass has built.
+        passed_on = F.expr("collect_list(struct(value)) FILTER (WHERE stayed) AS passed_on")
+        merged = moved.groupBy("target").agg(F.expr(merge).alias("value"), passed_on)
+        return merged.selectExpr("target", "value", "NOT array_contains(passed_on, struct(value)) AS changed")
 
     start = values.selectExpr("node AS target", "value")
     steps = _single_steps(edges, values.select("node"))
-    return _until_stable(start, steps, advance).withColumnRenamed("target", "node")
+    return _until_stable(start, steps, _followed_by, merge_values).withColumnRenamed("target", "node")
 
 
 def _single_steps(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -89,14 +124,19 @@ def _followed_by(paths: DataFrame, steps: DataFrame) -> DataFrame:
 def _until_stable(
     known: DataFrame,
     steps: DataFrame,
-    advance: Callable[[DataFrame, DataFrame], DataFrame],
+    follow: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     barred: DataFrame | None = None,
 ) -> DataFrame:
+    """Have rows ``follow`` the steps and ``merge`` where they meet, until none differs from one that ``stayed``."""
     steps = materialize(steps)
     jumps, with_jumps = _jumps(steps.where("source <> target"), barred), steps
     while True:
-        for taken in [with_jumps, *[steps] * (STEPS_PER_PASS - 1)]:
-            known = advance(known.drop("changed"), taken)
+        moved = follow(known, with_jumps)
+        for step in range(1, STEPS_PER_PASS):
+            gained = merge(moved).where("changed" if step == 1 else "true")
+            moved = follow(gained, steps).where("changed OR stayed").drop("changed")
+        known = merge(moved.unionByName(known.withColumn("stayed", F.lit(True))))
         jobs = [partial(materialize_measuring, known, changes="count_if(changed)"), partial(next, jumps)]
         (known, measured), next_jumps = concurrently(steps.sparkSession, jobs)
         known, with_jumps = known.drop("changed"), steps.unionByName(next_jumps)

@@ -1,17 +1,20 @@
 """Access that accounts have through nested roles.
 
 Only the nesting among roles is walked, and only between the roles that accounts hold and those that a report asks
-about. The accounts' holdings, which are far more, are joined to the result once.
+about. The accounts' holdings, which are far more, are joined to the result once. Reports that only count roles walk
+chains of roles, and never list a held role with each role that it includes.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantloom.operators.chains import cover_with_chains
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
-from grantloom.operators.walks import merge_downstream, paths_between, paths_from
+from grantloom.operators.ordered import top_per_key
+from grantloom.operators.walks import chains_reached, merge_downstream, paths_between, paths_from
 from grantloom.roles.holdings import privilege_holdings, role_holdings
 from grantloom.storage.scratch import materialize
 
@@ -93,19 +96,37 @@ class RoleGraph:
     def redundant_grants(self) -> DataFrame:
         """The direct roles that an account also inherits through other direct roles.
 
-        That takes two roles, so only those of accounts with several are walked.
+        That takes two roles, so only those of accounts with several are walked. An account's roles are counted where
+        they enter a chain, and a sweep down the chain adds them up. It sees at most four rows per role of the chain.
         """
         several = self._direct.groupBy("username").count().where("count > 1").select("username")
         direct = materialize(lookup_join(self._direct, several, "username", "left_semi"))
-        held = direct.select("granted_role").distinct()
-        nested = paths_between(self._nesting, held, held).where("depth > 0").selectExpr("source granted_role", "target")
-        inherited = (
-            lookup_join(direct, nested, "granted_role")
-            .groupBy("username", "target")
-            .agg(F.min("granted_role").alias("via_role"), F.count("*").alias("via_count"))
-            .withColumnRenamed("target", "granted_role")
+        nesting = materialize(self._nesting)
+        cover = cover_with_chains(self._granted.select("granted_role"), nesting)
+        reached = chains_reached(nesting, direct.selectExpr("granted_role AS source").distinct(), cover)
+
+        lane, place = ["username", "chain"], ["username", "chain", "rest"]
+        held = lookup_join(direct, cover.withColumnRenamed("node", "granted_role"), "granted_role")
+        entering = lookup_join(direct.selectExpr("username", "granted_role AS source"), reached, "source")
+        entering = materialize(lookup_join(entering, held.select(*lane), lane, "left_semi"))
+        # A role is among those that reach it, so the least of the others is the least or the second least of all.
+        named = top_per_key(entering, place, ["source"], 2)
+        events = union_all([entering.groupBy(*place).count(), named, held])
+        sweep = Window.partitionBy(*lane).orderBy(F.desc("rest"), "granted_role", "source")
+        above = sweep.rowsBetween(Window.unboundedPreceding, -1)
+        swept = events.withColumns({"first": F.min("source").over(above), "reaching": F.sum("count").over(above)})
+        outranked = F.expr("CASE WHEN source < first THEN first WHEN source > first THEN source END")
+        return (
+            swept.withColumn("second", F.min(outranked).over(above))
+            .where("granted_role IS NOT NULL AND reaching > 1")
+            .selectExpr(
+                "username",
+                "granted_role",
+                "if(first = granted_role, second, first) AS via_role",
+                "reaching - 1 AS via_count",
+                "is_admin AS has_admin",
+            )
         )
-        return inherited.join(direct, ["username", "granted_role"]).withColumnRenamed("is_admin", "has_admin")
 
     def duty_conflicts(self) -> DataFrame:
         """The accounts that hold both the submit and the approve role of a team, with the depth of each."""
@@ -145,7 +166,8 @@ class RoleGraph:
     def revocation_impact(self, sys_privs: DataFrame) -> DataFrame:
         """For each direct role of each account, how many roles and privileges revoking it alone would take away.
 
-        Something is lost just when that role is its only supporter, so one count per account and thing held answers
+        On each chain of roles, only the account's role that reaches furthest up can be missed, and by as many roles as
+        it is ahead of the next. A privilege counts as a chain of one. So the two best supporters of each chain answer
         for all of the account's roles at once.
         """
         given = privilege_holdings(sys_privs).selectExpr("grantee AS name", "privilege")
@@ -154,19 +176,28 @@ class RoleGraph:
         marked = ("struct(granted_role AS source, avoid) AS start", "monotonically_increasing_id() AS holding")
         holdings = lookup_join(self._direct, passable, "username", "left")
         holdings = materialize(holdings.selectExpr("username", "granted_role", *marked))
-        paths = paths_from(self._nesting, holdings.select("start.*").where("NOT source <=> avoid").distinct())
-        names = paths.selectExpr("struct(source, avoid) AS start", "target AS name")
-        privileges = lookup_join(names, given, "name").selectExpr("start", "false AS is_role", "privilege AS held")
+        nesting = materialize(self._nesting)
+        starts = materialize(holdings.select("start.*").where("NOT source <=> avoid").distinct())
+        cover = cover_with_chains(self._granted.select("granted_role"), nesting, alone=starts.select("avoid"))
+        reached = chains_reached(nesting, starts, cover).selectExpr("struct(source, avoid) AS start", "chain", "rest")
+
+        on_chains = lookup_join(given, cover.withColumnRenamed("node", "name"), "name").groupBy("chain", "privilege")
+        privileges = lookup_join(reached, on_chains.agg(F.min("rest").alias("needed")), "chain").where("rest >= needed")
+        privileges = privileges.selectExpr("start", "false AS is_role", "privilege AS held", "1L AS rest").distinct()
         support = [
-            lookup_join(holdings, privileges.distinct().union(names.selectExpr("start", "true", "name")), "start"),
-            given.selectExpr("name AS username", "false AS is_role", "privilege AS held"),
+            lookup_join(holdings, privileges.union(reached.selectExpr("start", "true", "chain", "rest")), "start"),
+            given.selectExpr("name AS username", "false AS is_role", "privilege AS held", "1L AS rest"),
         ]
+        supported = ["username", "is_role", "held"]
         losses = (
-            union_all(support)
-            .groupBy("username", "is_role", "held")
-            .agg(F.count("*").alias("supporters"), F.min("holding").alias("holding"))
-            .where("supporters = 1")
+            top_per_key(union_all(support), supported, [F.desc("rest")], 2)
+            .groupBy(*supported)
+            .agg(F.expr("sum(if(rank_no = 1, rest, -rest)) AS lost"), F.min_by("holding", "rank_no").alias("holding"))
+            .where("lost > 0")
             .groupBy("holding")
-            .agg(F.expr("count_if(is_role) AS roles_lost"), F.expr("count_if(NOT is_role) AS privileges_lost"))
+            .agg(
+                F.expr("sum(lost) FILTER (WHERE is_role) AS roles_lost"),
+                F.expr("sum(lost) FILTER (WHERE NOT is_role) AS privileges_lost"),
+            )
         )
         return holdings.join(losses, "holding", "left").drop("holding", "start").fillna(0)
