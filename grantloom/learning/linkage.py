@@ -5,14 +5,17 @@ time of creation or hire. Accounts have an ``account_key``, and may have a ``log
 Employees have an ``employee_id``.
 """
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import comparable
 from grantloom.operators.edits import one_edit_apart
-from grantloom.operators.frames import constant
-from grantloom.operators.joins import PAIRING_BLOCK_ROWS, lookup_join
+from grantloom.operators.frames import constant, union_all
+from grantloom.operators.joins import lookup_join
+from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 
@@ -26,6 +29,14 @@ ITERATIONS = 50
 # The account's columns that are compared with each of an employee's handles.
 HANDLES = {"login": ("login", "login_alias"), "email": ("email", "alt_email")}
 _ALL_HANDLES = [name for names in HANDLES.values() for name in names]
+NAMES = ("first_name", "last_name")
+
+# The clues that many people may share: for each field, the employee's column that holds it and the level it gives.
+CLUES = {**{name: (name, EQUAL) for name in NAMES}, **{field: (f"{field}_number", CLOSE) for field in HANDLES}}
+# A set of fields is a number with these bits.
+_BITS = {field: 1 << n for n, field in enumerate([*CLUES, "since"])}
+# An account that was made up to this many days after a hire agrees with it.
+ONBOARDING_DAYS = 7
 
 
 def _level(own: str, other: str, equal: str, close: str) -> str:
@@ -44,70 +55,55 @@ def _handle_level(field: str) -> str:
     return f"greatest({', '.join(levels)})"
 
 
-def _name_level() -> str:
+def _number_level(field: str) -> str:
+    """How a handle agrees if nothing but its number is looked at."""
+    levels = (_level(own, field, "false", f"account.{own}_number = person.{field}_number") for own in HANDLES[field])
+    return f"greatest({', '.join(levels)})"
+
+
+def _name_level(first: str, last: str) -> str:
     """The two names are one piece of evidence, or a namesake would count twice. One name alone is at best close."""
-    first, last = (_text_level(name, name) for name in ("first_name", "last_name"))
-    is_whole = "concat(account.first_name, account.last_name, person.first_name, person.last_name) IS NOT NULL"
+    is_whole = f"({first}) + ({last}) IS NOT NULL"
     return f"get(array({DIFFERENT}, {CLOSE}, if({is_whole}, {EQUAL}, {CLOSE})), least({first}, {last}))"
 
 
 COMPARISONS = {
-    "name": _name_level(),
+    "name": _name_level(*(_text_level(name, name) for name in NAMES)),
     "login": _handle_level("login"),
     "email": _handle_level("email"),
     "since": _level(
-        "since", "since", "datediff(account.since, person.since) BETWEEN 0 AND 7", "account.since > person.since"
+        "since",
+        "since",
+        f"datediff(account.since, person.since) BETWEEN 0 AND {ONBOARDING_DAYS}",
+        "account.since > person.since",
     ),
 }
 
-# The kinds of clue by which an account and an employee come to be compared. The commonest are cheapest in front.
-CLUES = (
-    ("first_name", "first_name"),
-    ("last_name", "last_name"),
-    *(("number", f"{name}_number") for name in _ALL_HANDLES),
-    *(("letters", rf"nullif(regexp_replace({name}, r'\P{{L}}', ''), '')") for name in _ALL_HANDLES),
-    *(("handle", name) for name in _ALL_HANDLES),
-)
 _DETAILS = f"struct(first_name, last_name, since, {', '.join(f'{name}, {name}_number' for name in _ALL_HANDLES)})"
-_LEVELS = [f"coalesce({sql}, {MISSING}) AS {name}" for name, sql in COMPARISONS.items()]
+_DAY = "coalesce(unix_date(since), 0)"
 
 
 def tidy(records: DataFrame) -> DataFrame:
     """Bring the descriptive columns into the form in which they are compared."""
-    names = {n: F.expr(rf"nullif(regexp_replace(lower({n}), r'\P{{L}}', ''), '')") for n in ("first_name", "last_name")}
+    names = {n: F.expr(rf"nullif(regexp_replace(lower({n}), r'\P{{L}}', ''), '')") for n in NAMES}
     handles = {name: comparable(name if name in records.columns else F.lit("")) for name in _ALL_HANDLES}
     numbers = {f"{name}_number": F.regexp_substr(name, F.lit("[0-9]+")) for name in _ALL_HANDLES}
     return records.withColumns({**names, **handles, "since": F.to_date("since")}).withColumns(numbers)
 
 
 def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per tidied account and pattern of agreements, the number of ``candidates`` and their least ``employee_id``.
+    """Per tidied account and pattern of agreements, the exact number of ``candidates``, and an ``employee_id``.
+
+    A candidate shares a first name, a last name or a handle's number with the account, however common, or has a handle
+    within one typing error of one of its own. Only the last kind are compared one by one. The others are counted by
+    clue and day of hire before they meet an account, so namesakes are never paired.
 
-    An account meets every employee who shares a clue with it, however common, or whose handle is one typing error
-    from a handle that no employee has. The work for a clue is its accounts times its employees. Blocks of employees
-    spread that over tasks, and pairs are counted where they arise, without being shuffled or stored.
+    The ID is the least of the pattern's candidates, unless a lesser one agrees at least as well in every field.
     """
-    people = materialize(_with_clues(employees, "employee_id", "person"))
-    offered = people.withColumn("clue", F.explode("clues"))
-    blocks = offered.groupBy("clue").agg(F.expr(f"ceil(count(*) / {PAIRING_BLOCK_ROWS}) AS blocks"))
-    divided = materialize(blocks.where("blocks > 1"))
-
-    def in_blocks(side: DataFrame, block: str) -> DataFrame:
-        sized = lookup_join(side, divided, "clue", "left").fillna({"blocks": 1})
-        return sized.withColumn("block", F.expr(block)).drop("blocks")
-
-    asked = (
-        _with_meant_handles(materialize(_with_clues(accounts, "account_key", "account")), people)
-        .selectExpr("*", "posexplode(clues) AS (place, clue)")
-        .selectExpr("account_key", "account", "clue", "slice(clues, 1, place) AS earlier_clues")
-    )
-    seeking = in_blocks(asked, "explode(sequence(0, blocks - 1))")
-    # Size estimates overlook that each row makes many pairs. A broadcast would leave them all to a few tasks.
-    placed = in_blocks(offered, "pmod(xxhash64(employee_id), blocks)").hint("merge")
-    # A pair that shares several clues counts under the first of them.
-    pairs = lookup_join(seeking, placed, ["clue", "block"]).where("NOT arrays_overlap(earlier_clues, clues)")
-    patterns = pairs.selectExpr("account_key", "employee_id", *_LEVELS).groupBy("account_key", *COMPARISONS)
-    return patterns.agg(F.min("employee_id").alias("employee_id"), F.count("*").alias("candidates"))
+    parts = [partial(part, accounts, employees) for part in (_counted_by_clues, _corrected_by_handles)]
+    patterns = union_all(concurrently(accounts.sparkSession, parts)).groupBy("account_key", *COMPARISONS)
+    totals = patterns.agg(F.min("employee_id").alias("employee_id"), F.sum("candidates").alias("candidates"))
+    return totals.where("candidates > 0")
 
 
 def learn_weights(accounts: DataFrame, employees: DataFrame, candidates: DataFrame, store: TableStore) -> None:
@@ -121,7 +117,7 @@ def learn_weights(accounts: DataFrame, employees: DataFrame, candidates: DataFra
     by_lot = accounts.selectExpr("account_key", f"pmod(xxhash64(1, account_key), {employee_count}) AS lot").join(
         employees.selectExpr("employee_id", f"pmod(xxhash64(2, employee_id), {employee_count}) AS lot"), "lot"
     )
-    by_chance = _level_shares(*_patterns(_compared(by_lot, accounts, employees)))
+    by_chance = _level_shares(*_patterns(_compared(_described(by_lot, accounts, employees))))
     shows, pairs = _patterns(candidates)
 
     owned, weights = account_count / 2, np.log2(FIRST_GUESS / by_chance)
@@ -149,32 +145,128 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
-def _with_clues(records: DataFrame, key: str, details: str) -> DataFrame:
-    listed = ", ".join(f"concat('{kind}:', {sql})" for kind, sql in CLUES)
-    clues = f"array_distinct(array_compact(array({listed})))"
-    return records.selectExpr(key, f"{_DETAILS} AS {details}", f"{clues} AS clues")
+def _counted_by_clues(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Signed counts that add up to each account's candidates per pattern, with handles judged by their numbers.
+
+    A look-up gives the employees who have at least some set of the account's clues. Those who have exactly that set
+    follow by inclusion and exclusion: each count also goes to all smaller sets, with alternating sign.
+    """
+    jobs = [partial(_hires_by_clue, employees), partial(_asked_clues, accounts, employees)]
+    hires, asked = concurrently(accounts.sparkSession, jobs)
+    asked = materialize(lookup_join(asked, hires.select("clue", "given").distinct(), "clue"))
+    place = ["clue", "given", "day"]
+    answered = lookup_join(asked, _hires_around(asked.select(*place), hires), place)
+
+    subsets = answered.selectExpr("*", "explode(sequence(1, fields)) AS kept")
+    subsets = subsets.where("kept & fields = kept AND kept & shared > 0")
+    levels = {field: f"if(kept & {_BITS[field]} > 0, {field}_level, {DIFFERENT})" for field in CLUES}
+    levels["since"] = "since_level"
+    levels = {field: f"if(given & own_given & {_BITS[field]} > 0, {sql}, NULL)" for field, sql in levels.items()}
+    levels["name"] = _name_level(*(levels[name] for name in NAMES))
+    signed = "if(bit_count(fields - kept) % 2 = 0, hired, -hired) AS candidates"
+    return subsets.selectExpr("account_key", "employee_id", *_or_missing(levels), signed)
+
+
+def _hires_by_clue(employees: DataFrame) -> DataFrame:
+    """For every set of clues, the number ``hired`` and their least ID, by ``day`` and by the fields ``given``."""
+    parts = (f"if(fields & {_BITS[field]} > 0, {name}, ''), ':'" for field, (name, _) in CLUES.items())
+    clues = employees.selectExpr("*", f"explode(sequence(1, {2 ** len(CLUES) - 1})) AS fields").selectExpr(
+        "employee_id", f"concat({', '.join(parts)}) AS clue", f"{_given({})} AS given", f"{_DAY} AS day"
+    )
+    days = clues.where("clue IS NOT NULL").groupBy("clue", "given", "day")
+    return materialize(days.agg(F.count("*").alias("hired"), F.min("employee_id").alias("employee_id")))
+
 
+def _asked_clues(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every set of an account's clues, also with names that are one typing error off, and the levels it stands for.
 
-def _with_meant_handles(accounts: DataFrame, people: DataFrame) -> DataFrame:
-    """Add to each account's clues the employees' handles that are one typing error from an unknown one of its own."""
-    used, known = (
-        side.withColumn("clue", F.explode("clues"))
-        .where("startswith(clue, 'handle:')")
-        .withColumn("handle", F.expr("substr(clue, length('handle:') + 1)"))
-        for side in (accounts, people)
+    ``fields`` are those that have a part in the ``clue``, and ``shared`` those in which it is the account's own.
+    """
+    own, known = (
+        materialize(side.select(F.explode(F.array(*NAMES)).alias(name)).dropna().distinct())
+        for side, name in ((accounts, "own"), (employees, "known"))
     )
-    meant = materialize(known.selectExpr("handle AS meant").distinct())
-    typos = one_edit_apart(materialize(used.select("handle").subtract(meant)), meant)
-    corrected = lookup_join(used, typos, "handle").groupBy("account_key")
-    added = materialize(corrected.agg(F.expr("sort_array(collect_set(concat('handle:', meant))) AS added")))
-    all_clues = F.expr("array_union(clues, coalesce(added, array()))")
-    return accounts.join(added, "account_key", "left").withColumn("clues", all_clues).drop("added")
+    similar = materialize(one_edit_apart(own, known).groupBy("own").agg(F.collect_list("known").alias("similar")))
+    for name in NAMES:
+        accounts = lookup_join(accounts, similar.toDF(name, f"similar_{name}"), name, "left")
+
+    choices = {name: f"concat(array('', {name}), coalesce(similar_{name}, array()))" for name in NAMES}
+    choices |= {field: f"array('', {', '.join(f'{name}_number' for name in HANDLES[field])})" for field in HANDLES}
+    for field, listed in choices.items():
+        is_equal = f"{field}_part = {field}" if field in NAMES else "false"
+        level = f"CASE WHEN {field}_part = '' THEN {DIFFERENT} WHEN {is_equal} THEN {EQUAL} ELSE {CLOSE} END"
+        accounts = accounts.selectExpr("*", f"explode(array_distinct({listed})) AS {field}_part")
+        accounts = accounts.where(f"{field}_part IS NOT NULL").selectExpr("*", f"{level} AS {field}_level")
+
+    parts = (f"{field}_part, ':'" for field in CLUES)
+    return accounts.selectExpr(
+        "account_key",
+        f"concat({', '.join(parts)}) AS clue",
+        f"{_DAY} AS day",
+        f"{_given(HANDLES)} AS own_given",
+        _field_set({field: f"{field}_level <> {DIFFERENT}" for field in CLUES}) + " AS fields",
+        _field_set({field: f"{field}_level = {level}" for field, (_, level) in CLUES.items()}) + " AS shared",
+        *(f"{field}_level" for field in CLUES),
+    ).where("shared > 0")
+
+
+def _hires_around(days: DataFrame, hires: DataFrame) -> DataFrame:
+    """For each of ``days``, the hires of its clue by ``since_level``. A clue's window has one row per calendar day."""
+    merged = union_all([hires, days.withColumn("is_asked", F.lit(True))]).groupBy("clue", "given", "day")
+    calendar = merged.agg(*(F.max(name).alias(name) for name in ("hired", "employee_id", "is_asked")))
+    of_clue = Window.partitionBy("clue", "given")
+    spans = {
+        EQUAL: of_clue.orderBy("day").rangeBetween(-ONBOARDING_DAYS, 0),
+        CLOSE: of_clue.orderBy("day").rangeBetween(Window.unboundedPreceding, -ONBOARDING_DAYS - 1),
+        DIFFERENT: of_clue.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1),
+    }
+    totals = (
+        F.struct(
+            F.lit(level).alias("since_level"),
+            F.sum("hired").over(span).alias("hired"),
+            F.min("employee_id").over(span).alias("employee_id"),
+        )
+        for level, span in spans.items()
+    )
+    around = calendar.withColumn("totals", F.array(*totals)).where("is_asked")
+    return around.select("clue", "given", "day", F.inline("totals")).where("hired > 0")
+
+
+def _corrected_by_handles(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each pair with handles at most one typing error apart, less the same pair as the clues have counted it."""
+    used = accounts.select("account_key", F.explode(F.array(*_ALL_HANDLES)).alias("handle")).dropna(subset="handle")
+    known = employees.select("employee_id", F.explode(F.array(*HANDLES)).alias("meant")).dropna(subset="meant")
+    handles, meant = materialize(used.select("handle").distinct()), materialize(known.select("meant").distinct())
+    near = one_edit_apart(handles, meant).union(meant.select("meant", "meant"))
+    pairs = lookup_join(lookup_join(used, near, "handle"), known, "meant").select("account_key", "employee_id")
+    described = materialize(_described(pairs.distinct(), accounts, employees))
+
+    by_numbers = {field: _number_level(field) for field in HANDLES}
+    sharing = [*(f"account.{n} = person.{n}" for n in NAMES), *(f"{sql} = {CLOSE}" for sql in by_numbers.values())]
+    counted = described.where(" OR ".join(sharing))
+    return _compared(described).union(_compared(counted, COMPARISONS | by_numbers, candidates=-1))
+
+
+def _field_set(conditions: dict[str, str]) -> str:
+    return " + ".join(f"if({condition}, {_BITS[field]}, 0)" for field, condition in conditions.items())
 
 
-def _compared(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
+def _given(columns: dict[str, tuple[str, ...]]) -> str:
+    """The set of fields that a record has, in their own column or in any of their ``columns``."""
+    return _field_set({field: f"coalesce({', '.join(columns.get(field, [field]))}) IS NOT NULL" for field in _BITS})
+
+
+def _or_missing(levels: dict[str, str]) -> list[str]:
+    return [f"coalesce({levels[name]}, {MISSING}) AS {name}" for name in COMPARISONS]
+
+
+def _described(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
     with_people = lookup_join(pairs, employees.selectExpr("employee_id", f"{_DETAILS} AS person"), "employee_id")
-    described = with_people.join(accounts.selectExpr("account_key", f"{_DETAILS} AS account"), "account_key")
-    return described.selectExpr("account_key", "employee_id", *_LEVELS, "1 AS candidates")
+    return with_people.join(accounts.selectExpr("account_key", f"{_DETAILS} AS account"), "account_key")
+
+
+def _compared(described: DataFrame, levels: dict[str, str] = COMPARISONS, candidates: int = 1) -> DataFrame:
+    return described.selectExpr("account_key", "employee_id", *_or_missing(levels), f"{candidates} AS candidates")
 
 
 def _patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
