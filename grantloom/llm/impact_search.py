@@ -26,7 +26,9 @@ SHARD = """
     shard int, vec_ids array<bigint>, components array<bigint>,
     impacts array<bigint>, dimensions array<bigint>, sizes array<bigint>, postings array<int>"""
 # An inner product fits in 64 bits if the product of the two vectors' lengths is at most this.
-MAX_LENGTH_PRODUCT = 9e18
+SAFE_LENGTH_PRODUCT = 9e18
+# Up to this product, partial scores and their bounds stay finite in single precision.
+MAX_LENGTH_PRODUCT = 5e37
 QUERIES_AT_ONCE = 128
 COMPONENTS_AT_ONCE = 1 << 20
 # A query reads on while it has more than this many possible members per wanted one, since rescoring them costs more.
@@ -86,8 +88,8 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, skip_own: bool = True
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns and follow the rules of ``build_index``. Ties go to the smaller ID. With ``skip_own``, a
-    query does not find the rows of its own ID. Queries with the same ID share one ranking. The search fails if the
-    lengths of a query and a row multiply to over ``MAX_LENGTH_PRODUCT``, since their score might not fit in 64 bits.
+    query does not find the rows of its own ID. Queries with the same ID share one ranking. The search fails if a
+    score does not fit in 64 bits, or if the lengths of a query and a row multiply to over ``MAX_LENGTH_PRODUCT``.
 
     One task holds one shard and one block of about ``block_rows`` queries. An empty table gives an empty result.
     """
@@ -145,11 +147,14 @@ class ShardSearcher:
                 return
 
     def _refuse_overflow(self, query_ids: np.ndarray, queries: np.ndarray, skip_own: bool) -> None:
+        """Score very long vectors in unbounded integers. A sum that fits is right even if it wraps on the way."""
         lengths = np.linalg.norm(queries, axis=1)
-        at_risk = lengths * self.lengths.max() > MAX_LENGTH_PRODUCT
-        for query_id, length in zip(query_ids[at_risk], lengths[at_risk], strict=True):
-            for vec_id in self.ids[length * self.lengths > MAX_LENGTH_PRODUCT]:
-                if not skip_own or vec_id != query_id:
+        at_risk = lengths * self.lengths.max() > SAFE_LENGTH_PRODUCT
+        for query_id, query, length in zip(query_ids[at_risk], queries[at_risk], lengths[at_risk], strict=True):
+            for row in np.flatnonzero(length * self.lengths > SAFE_LENGTH_PRODUCT):
+                vec_id, score = self.ids[row], math.sumprod(query.tolist(), self.matrix[row].tolist())
+                fits = -(2**63) < score < 2**63 and length * self.lengths[row] <= MAX_LENGTH_PRODUCT
+                if not fits and (not skip_own or vec_id != query_id):
                     raise OverflowError(f"the score of query {query_id} and vector {vec_id} might not fit in 64 bits")
 
     def _stretches(self, segments: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[_Stretch]:

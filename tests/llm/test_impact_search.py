@@ -60,6 +60,12 @@ def test_a_very_long_vector_is_a_candidate_and_a_query(spark):
     assert rows(search(build_index(table), table, 3)) == brute_force(listed, listed, 3)
 
 
+def test_very_long_vectors_are_searched_if_their_scores_fit(spark):
+    listed = [(1, [2**40, 2**40]), (2, [2**40, 3 - 2**40]), (3, [0, 0, 192 * 10**15]), (4, [64, 0]), (5, [-1, 2, 1])]
+    table = as_table(spark, listed)
+    assert rows(search(build_index(table), table, 2)) == brute_force(listed, listed, 2)
+
+
 def test_a_score_that_might_overflow_is_an_error(spark):
     table = as_table(spark, [(1, [3, -4]), (8, [2**62])])
     with pytest.raises(PythonException, match="might not fit in 64 bits"):
