@@ -5,7 +5,7 @@ about. The accounts' holdings, which are far more, are joined to the result once
 chains of roles, and never list a held role with each role that it includes.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import top_per_key
 from grantloom.operators.walks import chains_reached, merge_downstream, paths_between, paths_from
 from grantloom.roles.holdings import privilege_holdings, role_holdings
+from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
 _DUTY_ROLE = r"(?s)\A(.+)_(SUBMIT|APPROVE)\z"
@@ -57,6 +58,11 @@ class RoleGraph:
         paths = paths_between(self._nesting, self._held, names)
         return paths.selectExpr("source AS granted_role", "target AS name", "depth + 1 AS depth")
 
+    def _chains(self, alone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The nesting, and its cover with chains in which the names of ``alone`` have one each."""
+        nesting = materialize(self._nesting)
+        return nesting, cover_with_chains(self._granted.select("granted_role"), nesting, alone)
+
     def effective_privileges(self, sys_privs: DataFrame) -> DataFrame:
         """Each account's privileges from any source, with the least depth, the number of sources and ``can_grant``."""
         given = privilege_holdings(sys_privs).withColumnRenamed("grantee", "name")
@@ -100,9 +106,8 @@ class RoleGraph:
         they enter a chain, and a sweep down the chain adds them up. It sees at most four rows per role of the chain.
         """
         several = self._direct.groupBy("username").count().where("count > 1").select("username")
-        direct = materialize(lookup_join(self._direct, several, "username", "left_semi"))
-        nesting = materialize(self._nesting)
-        cover = cover_with_chains(self._granted.select("granted_role"), nesting)
+        direct = lookup_join(self._direct, several, "username", "left_semi")
+        direct, (nesting, cover) = concurrently(direct.sparkSession, [partial(materialize, direct), self._chains])
         reached = chains_reached(nesting, direct.selectExpr("granted_role AS source").distinct(), cover)
 
         lane, place = ["username", "chain"], ["username", "chain", "rest"]
@@ -175,10 +180,12 @@ class RoleGraph:
         passable = self._granted.selectExpr("granted_role AS username", "granted_role AS avoid")
         marked = ("struct(granted_role AS source, avoid) AS start", "monotonically_increasing_id() AS holding")
         holdings = lookup_join(self._direct, passable, "username", "left")
-        holdings = materialize(holdings.selectExpr("username", "granted_role", *marked))
-        nesting = materialize(self._nesting)
-        starts = materialize(holdings.select("start.*").where("NOT source <=> avoid").distinct())
-        cover = cover_with_chains(self._granted.select("granted_role"), nesting, alone=starts.select("avoid"))
+        jobs = [
+            partial(materialize, holdings.selectExpr("username", "granted_role", *marked)),
+            partial(self._chains, alone=passable.join(self._accounts, "username", "left_semi").select("avoid")),
+        ]
+        holdings, (nesting, cover) = concurrently(holdings.sparkSession, jobs)
+        starts = holdings.select("start.*").where("NOT source <=> avoid").distinct()
         reached = chains_reached(nesting, starts, cover).selectExpr("struct(source, avoid) AS start", "chain", "rest")
 
         on_chains = lookup_join(given, cover.withColumnRenamed("node", "name"), "name").groupBy("chain", "privilege")
