@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.session import shuffle_partitions
+from grantloom.storage.scratch import materialize_measuring
 
 # The expected number of right-hand rows that one cell of a pairing holds.
 PAIRING_BLOCK_ROWS = 1_000
@@ -32,6 +33,30 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_in_tasks(facts: DataFrame, lookup: DataFrame, on: str, tasks: int, spread: Column) -> DataFrame:
+    """Left-join stored ``facts`` to a ``lookup`` of wide rows in a number of ``tasks`` that suits their size.
+
+    Adaptive execution splits no partition of such a join, so that is done here. The facts of a key with more than a
+    task's share are dealt out by a hash of ``spread``, and its lookup rows are copied. There are fewer such keys than
+    tasks, so their list is broadcast. A task holds its facts, and the lookup rows stream past them unsorted.
+    """
+    share = max(1, math.ceil(facts.count() / tasks))
+    ways = facts.groupBy(F.col(on).alias("_busy")).agg(F.ceil(F.count("*") / share).alias("_ways"))
+    busy, measured = materialize_measuring(ways.where("_ways > 1"), keys="count(*)")
+
+    def with_way(side: DataFrame, way: Column) -> DataFrame:
+        marked = side.join(F.broadcast(busy), F.col(on).eqNullSafe(F.col("_busy")), "left").fillna(1, ["_ways"])
+        return marked.withColumn("_way", way).drop("_busy", "_ways")
+
+    keys = [on]
+    if measured["keys"]:
+        facts = with_way(facts, F.pmod(F.xxhash64(spread), "_ways"))
+        lookup = with_way(lookup, F.expr("explode(sequence(0, _ways - 1))"))
+        keys.append("_way")
+    left, right = (side.repartition(tasks, *keys) for side in (facts, lookup))
+    return left.hint("shuffle_hash").join(right, keys, "left").drop("_way")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys`` in all of its columns. Null is a value like any other."""
     key = F.struct(*keys.columns).alias("_key")

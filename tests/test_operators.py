@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from grantloom.operators import joins
-from grantloom.operators.joins import lookup_join, pair_with_each
+from grantloom.operators.joins import lookup_in_tasks, lookup_join, pair_with_each
 from grantloom.operators.ordered import (
     running_max,
     running_min,
@@ -90,3 +90,12 @@ def test_pairing_in_blocks_gives_every_pair_once(spark, like_a_cluster, monkeypa
 def test_a_lookup_join_matches_equal_keys_of_different_types(spark):
     wide = spark.range(100)
     assert lookup_join(wide.selectExpr("int(id) AS id"), wide, "id").count() == 100
+
+
+def test_a_join_in_given_tasks_keeps_every_row_and_spreads_a_hot_key(spark, like_a_cluster):
+    facts = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(4_000).selectExpr("id div 2 AS key", "string(id) AS value")
+    joined = lookup_in_tasks(facts, lookup, "key", 30, F.col("id"))
+    assert rows(joined) == rows(facts.join(lookup, "key", "left"))
+    per_task = Counter(task for task, _ in set(rows(joined, F.spark_partition_id(), "id")))
+    assert len(per_task) == 30 and max(per_task.values()) < 9_000 / 6
