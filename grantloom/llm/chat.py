@@ -95,8 +95,8 @@ def format_conversations(
 
     A null role, text or list of parts is empty. Null turns come last, and ties are ordered by role and then by a hash
     of their content. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one conversation. Other
-    columns are ignored, and no rows give no rows. Texts may be of any length, but placing the parts of one turn takes
-    time quadratic in their number, which shows from a few thousand parts on.
+    columns are ignored, and no rows give no rows. Texts may be of any length, and placing the n parts of one turn
+    takes n log n steps.
     """
     visitor, given = visitor or PartVisitor(), turns.select("conv_id", "turn", "role", "parts")
     long_ones = given.groupBy("conv_id").count().where(F.col("count") >= segment_turns)
@@ -149,14 +149,18 @@ def _formatted_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
         F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array()).alias("parts"),
     )
+    # Where each part's line ends: running totals, which every step makes reach twice as far back.
+    ends = """
+        aggregate(sequence(0, int(log2(size(parts) + 1))), transform(parts, part -> length(part.text) + 1L),
+                  (sums, step) -> transform(sums, (sum, n) -> sum + coalesce(get(sums, n - shiftleft(1, step)), 0)))"""
     spans = """
         transform(parts, (part, n) -> struct(
             part.type AS type, part.uri AS uri, part.tokens AS tokens,
-            aggregate(slice(lengths, 1, n), bigint(length(head)) + n, (sum, size) -> sum + size) AS start,
-            lengths[n] AS length))"""
+            length(head) + coalesce(get(ends, n - 1), 0) AS start,
+            int(ends[n] - coalesce(get(ends, n - 1), 0) - 1) AS length))"""
     text = F.concat("head", F.concat_ws("\n", "parts.text"), F.lit(TURN_END))
     return (
-        flat.withColumn("lengths", F.expr("transform(parts, part -> length(part.text))"))
+        flat.withColumn("ends", F.expr(ends))
         .select("conv_id", "turn", "role", text.alias("text"), F.expr(spans).alias("spans"))
         .selectExpr(
             "conv_id",

@@ -63,6 +63,13 @@ def test_odd_parts_have_a_defined_form(spark):
     assert [attachment.tokens for attachment in found.attachments] == [1] * 6
 
 
+def test_turns_of_few_and_of_very_many_parts_have_each_in_its_place(spark):
+    said = {size: ["é" * (n % 5) for n in range(size)] for size in (*range(10), 31, 32, 33, 60_000)}
+    listed = [(size, 0, "assistant", list(map(text, parts))) for size, parts in said.items()]
+    found = format_conversations(turns_table(spark, listed)).collect()
+    assert {row.conv_id: [row.text[at : at + length] for at, length in row.loss_spans] for row in found} == said
+
+
 def test_a_visitor_can_add_a_type(spark):
     class WithVideo(PartVisitor):
         def visit_video(self, part):
