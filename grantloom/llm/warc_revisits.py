@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.tables import with_suspects
 from grantloom.operators.frames import first_case, with_computed_once
-from grantloom.operators.joins import lookup_join
+from grantloom.operators.joins import lookup_in_tasks
 from grantloom.operators.ordered import running_max, with_running
-from grantloom.storage.scratch import materialize
+from grantloom.storage.scratch import materialize, materialize_measuring
 
 # The headers that a 304 response may bring up to date (RFC 9110, section 15.4.5), and Age.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -25,6 +25,8 @@ NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 LINE_END = "\r\n"
 # A record is known by this much of its SHA-256.
 KEY_BYTES = 16
+# Payloads meet their revisits in one task per this many bytes of records.
+TASK_BYTES = 32 << 20
 
 
 def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HEADERS) -> DataFrame:
@@ -44,7 +46,8 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     """
     sections = _sections(records)
     parsed = _heads(sections).where("is_revisit OR is_full")
-    heads = materialize(parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies")))
+    heads = parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies"))
+    heads, measured = materialize_measuring(heads, n_bytes="coalesce(sum(n_bytes), 0)")
     is_filled = F.col("outcome").isin("resolved", "unvalidated")
     judged = materialize(
         _with_latest_earlier(heads)
@@ -63,7 +66,8 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     )
     payloads = _payloads(sections, judged.where(is_filled), heads.where("is_full AND copies > 1"))
     stored, fresh = (_headers(F.col("headers")[n]) for n in range(2))
-    filled = lookup_join(judged, payloads, "key", "left").withColumn("fresh", fresh)
+    tasks, revisit = measured["n_bytes"] // TASK_BYTES + 1, F.struct("record_id", "date", "headers")
+    filled = lookup_in_tasks(judged, payloads, "key", tasks, revisit).withColumn("fresh", fresh)
     return filled.withColumn("headers", _merged_headers(stored, F.col("fresh"), updatable)).drop("key", "fresh")
 
 
@@ -106,7 +110,7 @@ def _without_dot_segments(path: Column) -> Column:
 
 
 def _sections(records: DataFrame) -> DataFrame:
-    """Each record's ``key``, ``warc_head``, ``http_head`` and ``payload``, cut at byte offsets."""
+    """Each record's ``key``, ``n_bytes``, ``warc_head``, ``http_head`` and ``payload``, cut at byte offsets."""
 
     def after(name: str, gap: int) -> Column:
         return F.octet_length(name) + gap + 1
@@ -120,6 +124,7 @@ def _sections(records: DataFrame) -> DataFrame:
     lines = F.concat(F.substring_index(F.col("block").cast("string"), f"\n{LINE_END}", 1), F.lit("\n"))
     return blocks.withColumn("http_head", F.substring_index(lines, "\n\n", 1)).select(
         F.unhex(F.substring(F.sha2("record", 256), 1, 2 * KEY_BYTES)).alias("key"),
+        F.octet_length("record").alias("n_bytes"),
         "warc_head",
         F.make_valid_utf8("http_head").alias("http_head"),
         F.substr("block", after("http_head", 2)).alias("payload"),
@@ -166,7 +171,7 @@ def _heads(sections: DataFrame) -> DataFrame:
         "refers_to": _field("WARC-Refers-To"),
         "payload_digest": F.upper(_field("WARC-Payload-Digest")),
     }
-    parsed = with_computed_once(sections, fields).select("key", "http_head", *fields)
+    parsed = with_computed_once(sections, fields).select("key", "n_bytes", "http_head", *fields)
     return parsed.withColumn("canonical_url", canonical_url(F.col("url"))).drop("url")
 
 
@@ -177,7 +182,7 @@ def _with_latest_earlier(heads: DataFrame) -> DataFrame:
     """
     response = "struct(date, record_id, key, payload_digest, http_head)"
     offered = f"if(is_full AND canonical_url IS NOT NULL AND date IS NOT NULL, {response}, NULL)"
-    timeline = heads.withColumn("is_full", F.expr("is_full <=> true")).drop("is_revisit", "copies")
+    timeline = heads.withColumn("is_full", F.expr("is_full <=> true")).drop("is_revisit", "copies", "n_bytes")
     scanned = with_running(timeline, ["canonical_url"], ["date", "is_full", "key"], response=running_max(offered))
     return scanned.where("NOT is_full")
 

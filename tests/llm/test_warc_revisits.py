@@ -1,11 +1,13 @@
 """Revisit resolution. All archive records here are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import functions as F
 
+from grantloom.llm import warc_revisits
 from grantloom.llm.warc_revisits import canonical_url, resolve_revisits
 from tests.llm.support import with_clashing_columns
 from tests.support import START, frame, rows
@@ -101,6 +103,16 @@ def test_the_latest_earlier_response_matches_brute_force_on_a_busy_address(spark
     assert rows(resolved(spark, records), "record_id", "payload") == expected
 
 
+def test_tasks_follow_the_size_of_the_archive_and_share_a_much_revisited_response(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(warc_revisits, "TASK_BYTES", 10_000)
+    responses = [record(f"full{n}", str(n), 0, 200, (), b"page %d" % n) for n in range(300)]
+    revisits = [record(str(n), str(max(0, n)), 1, 304) for n in range(-300, 300)]
+    found = rows(resolved(spark, responses + revisits), F.spark_partition_id(), "record_id", "payload")
+    assert sorted(row[1:] for row in found) == sorted((str(n), b"page %d" % max(0, n)) for n in range(-300, 300))
+    per_task = Counter(task for task, *_ in found)
+    assert len(per_task) == sum(map(len, responses + revisits)) // 10_000 + 1 and max(per_task.values()) < 150
+
+
 def test_canonical_addresses(spark):
     expected = {
         "HTTPS://user@WWW.A.test:443/Path/?z=1&utm_source=x&&a=2#f": "a.test/Path?a=2&z=1",
