@@ -5,12 +5,16 @@ type they have. Ranks are grouped into bins of several widths. A range takes the
 meets the values in them by an equi-join, so at least a third of the values that it meets are its own.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.frames import constant
+from grantloom.operators.frames import constant, union_all
 from grantloom.operators.joins import lookup_join
 from grantloom.operators.ordered import running_sum, with_running
+from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize, materialize_measuring
 
 # The numbers of distinct values in a bin. The widest is narrow too, so a range over everything spreads over all tasks.
@@ -19,13 +23,20 @@ BIN_WIDTHS = (1, 8, 64, 512)
 BINS_PER_LIST = 10_000
 
 
+class Bound(NamedTuple):
+    """The column that has one end of a range. A ``strict`` bound lies just outside."""
+
+    column: str
+    strict: bool = False
+
+
 def interval_join(points: DataFrame, value: str, ranges: DataFrame, low: str, high: str) -> DataFrame:
     """Each pair of a point and a range with ``low <= value <= high``, with the columns of both sides.
 
     The three columns are compared in the type that holds them all. A null among them matches nothing, and neither does
     a range whose bounds are the wrong way round. Repeated rows give repeated pairs.
     """
-    (_, common), *_ = points.select(value).union(ranges.select(low)).union(ranges.select(high)).dtypes
+    common = _common_type(points.select(value), ranges.select(low), ranges.select(high))
     points = points.withColumn("_value", F.col(value).cast(common)).where("_value IS NOT NULL")
     bounds = {"_low": F.col(low).cast(common), "_high": F.col(high).cast(common)}
     ranges = ranges.withColumns(bounds).where("_low <= _high")
@@ -40,6 +51,63 @@ def interval_join(points: DataFrame, value: str, ranges: DataFrame, low: str, hi
     return pairs.drop("_value", "_rank", "_width", "_bin", "_first", "_last", *bounds)
 
 
+def range_join(
+    points: DataFrame, value: str, ranges: DataFrame, low: Bound | None, high: Bound | None, on: str | None = None
+) -> DataFrame:
+    """``interval_join`` for ranges that may have strict bounds or be endless on one side.
+
+    ``on`` names a column of both sides that must be equal too. All of this is one closed range in the order by key and
+    value, so a key's points never all meet its ranges, however large a share of the rows the key has.
+    """
+    bounds = [bound for bound in (low, high) if bound]
+    if low and high and not (on or low.strict or high.strict):
+        return interval_join(points, value, ranges, low.column, high.column)
+    common = _common_type(points.select(value), *(ranges.select(bound.column) for bound in bounds))
+    keys = [on] if on else []
+    key = [F.col(name).cast(_common_type(points.select(name), ranges.select(name))).alias("key") for name in keys]
+
+    def place(bound: Bound | None, outwards: int) -> Column:
+        fields = {
+            "beyond": F.lit(0 if bound else outwards),
+            "value": (F.col(bound.column) if bound else F.lit(None)).cast(common),
+            "nudge": F.lit(-outwards if bound and bound.strict else 0),
+        }
+        return F.struct(*key, *(field.alias(name) for name, field in fields.items()))
+
+    points = _filled(points, value, *keys).withColumn("_place", place(Bound(value), 0))
+    ranges = _filled(ranges, *(bound.column for bound in bounds), *keys)
+    ranges = ranges.withColumns({"_opens": place(low, -1), "_closes": place(high, 1)}).drop(*keys)
+    return interval_join(points, "_place", ranges, "_opens", "_closes").drop("_place", "_opens", "_closes")
+
+
+def overlap_join(
+    left: DataFrame, left_ends: tuple[str, str], right: DataFrame, right_ends: tuple[str, str], on: str | None = None
+) -> DataFrame:
+    """Each pair of ranges that have a value in common, bounds included, with the columns of both sides.
+
+    Of two such ranges one starts inside the other, so two range joins find each pair once. ``on``, nulls, reversed
+    bounds and repeated rows are treated as they are there.
+    """
+    (left_low, left_high), (right_low, right_high) = left_ends, right_ends
+    sound = left.where(F.col(left_low) <= F.col(left_high)), right.where(F.col(right_low) <= F.col(right_high))
+    left, right = concurrently(left.sparkSession, (partial(materialize, side) for side in sound))
+    halves = [
+        partial(range_join, left, left_low, right, Bound(right_low), Bound(right_high), on),
+        partial(range_join, right, right_low, left, Bound(left_low, strict=True), Bound(left_high), on),
+    ]
+    return union_all(concurrently(left.sparkSession, halves))
+
+
+def _common_type(*columns: DataFrame) -> str:
+    ((_, common),) = reduce(DataFrame.union, columns).dtypes
+    return common
+
+
+def _filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in the columns. Unlike ``dropna`` it keeps NaN, which Spark orders last."""
+    return reduce(DataFrame.where, map(F.isnotnull, columns), rows)
+
+
 def _ranks(points: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each value and bound with the number of distinct values up to it."""
     marks = points.selectExpr("_value", "1 AS _occurs").union(ranges.selectExpr("explode(array(_low, _high))", "0"))

@@ -4,6 +4,8 @@ A text that fits a pattern has every q-gram of the pattern's literal pieces. So
 the texts that have its rarest q-gram. The q-grams are bytes, in several sizes so that short pieces have one and long
 ones a telling one, and they include marks for the two ends of the text. A pattern without any literal asks only for a
 length, and is answered by an interval join.
+
+Every join takes ``on``, a text column of both sides that must be equal too. Each of its values has q-grams of its own.
 """
 
 from typing import NamedTuple
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.frames import constant, with_each_element
-from grantloom.operators.intervals import interval_join
+from grantloom.operators.intervals import Bound, range_join
 from grantloom.operators.joins import lookup_join
 from grantloom.storage.scratch import materialize, materialize_measuring
 
@@ -35,18 +37,25 @@ class _Language(NamedTuple):
     fits: Column
 
 
-def substring_join(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
+def substring_join(texts: DataFrame, text: str, parts: DataFrame, part: str, on: str | None = None) -> DataFrame:
     """Each pair of rows in which ``text`` contains ``part``, with the columns of both sides.
 
     No character is special. The empty text is a part of every text, and null matches nothing.
     """
-    pattern = F.col("pattern")
-    pieces = F.filter(F.array(pattern.cast("binary")), lambda piece: F.length(piece) > 0)
-    language = _Language(pieces, F.length(pattern), F.lit(_ANY_LENGTH), pattern, F.expr("contains(text, test)"))
-    return _join(texts, text, parts, part, language)
+    return _join(texts, text, parts, part, _literal("contains"), on)
+
+
+def prefix_join(texts: DataFrame, text: str, parts: DataFrame, part: str, on: str | None = None) -> DataFrame:
+    """The pairs of ``substring_join`` in which ``text`` starts with ``part``."""
+    return _join(texts, text, parts, part, _literal("startswith", before=_START), on)
+
 
+def suffix_join(texts: DataFrame, text: str, parts: DataFrame, part: str, on: str | None = None) -> DataFrame:
+    """The pairs of ``substring_join`` in which ``text`` ends with ``part``."""
+    return _join(texts, text, parts, part, _literal("endswith", after=_END), on)
 
-def wildcard_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
+
+def wildcard_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str, on: str | None = None) -> DataFrame:
     """Each pair of rows in which the whole ``text`` fits ``pattern``, with the columns of both sides.
 
     ``%`` stands for any text and ``_`` for one code point. All else is literal, a backslash too. Null matches nothing.
@@ -63,7 +72,15 @@ def wildcard_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str
     longest = F.when(given.contains("%"), _ANY_LENGTH).otherwise(shortest)
     pieces = F.array_compact(F.transform(literals, marked))
     language = _Language(pieces, shortest, longest, _as_regex(given), F.expr("text RLIKE test"))
-    return _join(texts, text, patterns, pattern, language)
+    return _join(texts, text, patterns, pattern, language, on)
+
+
+def _literal(function: str, before: bytes = b"", after: bytes = b"") -> _Language:
+    """Patterns that are one literal piece between the given marks, and are tested by a SQL ``function``."""
+    pattern = F.col("pattern")
+    piece = F.when(pattern != "", F.concat(F.lit(before), pattern.cast("binary"), F.lit(after)))
+    fits = F.expr(f"{function}(text, test)")
+    return _Language(F.array_compact(F.array(piece)), F.length(pattern), F.lit(_ANY_LENGTH), pattern, fits)
 
 
 def _as_regex(pattern: Column) -> Column:
@@ -73,24 +90,28 @@ def _as_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A"), F.regexp_replace(settled, "%+", ".*"), F.lit(r"\z"))
 
 
-def _join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str, language: _Language) -> DataFrame:
-    known = materialize(_numbered(texts, text, "text").withColumn("length", F.length("text")))
+def _join(
+    texts: DataFrame, text: str, patterns: DataFrame, pattern: str, language: _Language, on: str | None
+) -> DataFrame:
+    known = materialize(_numbered(texts, text, "text", on).withColumn("length", F.length("text")))
     demands = {name: column for name, column in language._asdict().items() if name != "fits"}
-    asked = _numbered(patterns, pattern, "pattern").withColumns(demands)
+    asked = _numbered(patterns, pattern, "pattern", on).withColumns(demands)
     sizes = F.aggregate("pieces", F.lit(0), lambda mask, piece: mask.bitwiseOR(_gram_size(piece)))
     asked, measured = materialize_measuring(
         asked.withColumn("sizes", sizes), used_sizes="coalesce(bit_or(sizes), 0)", without_literal="count_if(sizes = 0)"
     )
     candidates = _candidates(known, asked, [size for size in GRAM_SIZES if size & measured["used_sizes"]])
-    pairs = candidates.where(F.expr("length BETWEEN shortest AND longest") & language.fits).select("text", "pattern")
+    keys = [on] if on else []
+    named = [F.col("text").alias(text), F.col("pattern").alias(pattern), *(F.col("scope").alias(key) for key in keys)]
+    pairs = candidates.where(F.expr("length BETWEEN shortest AND longest") & language.fits).select(named)
     if measured["without_literal"]:
-        by_length = interval_join(known, "length", asked.where("sizes = 0"), "shortest", "longest")
-        pairs = pairs.union(by_length.select("text", "pattern"))
-    return lookup_join(patterns, lookup_join(texts, pairs.toDF(text, pattern), text), pattern)
+        by_length = range_join(known, "length", asked.where("sizes = 0"), Bound("shortest"), Bound("longest"), "scope")
+        pairs = pairs.union(by_length.select(named))
+    return lookup_join(patterns, lookup_join(texts, pairs, [text, *keys]), [pattern, *keys])
 
 
-def _numbered(rows: DataFrame, column: str, name: str) -> DataFrame:
-    distinct = rows.select(F.col(column).alias(name)).where(F.isnotnull(name)).distinct()
+def _numbered(rows: DataFrame, column: str, name: str, on: str | None) -> DataFrame:
+    distinct = rows.select(column, on or F.lit("")).toDF(name, "scope").dropna().distinct()
     return distinct.withColumn(f"{name}_no", F.monotonically_increasing_id())
 
 
@@ -99,17 +120,17 @@ def _gram_size(piece: Column) -> Column:
 
 
 def _grams(data: Column, size: Column) -> Column:
-    """The hashes of the distinct q-grams of one size; null if there are too few bytes for one."""
+    """The hashes of the distinct q-grams of one size in the row's scope; null if there are too few bytes for one."""
     starts = F.when(F.length(data) >= size, F.sequence(F.lit(1), F.length(data) - size + 1))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, size))))
+    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64("scope", F.substring(data, start, size))))
 
 
 def _candidates(known: DataFrame, asked: DataFrame, sizes: list[int]) -> DataFrame:
     """Each pattern with the texts that have its rarest q-gram. The index holds only q-grams that some pattern has."""
-    pieces = asked.select("pattern_no", F.explode("pieces").alias("piece")).withColumn("size", _gram_size("piece"))
+    pieces = asked.selectExpr("pattern_no", "scope", "explode(pieces) AS piece").withColumn("size", _gram_size("piece"))
     offered = with_each_element(pieces, "gram", _grams(F.col("piece"), F.col("size"))).select("pattern_no", "gram")
     marked = F.concat(F.lit(_START), F.col("text").cast("binary"), F.lit(_END)).alias("marked")
-    sized = known.select("text_no", marked, F.explode(constant(sizes, "array<int>")).alias("size"))
+    sized = known.select("text_no", "scope", marked, F.explode(constant(sizes, "array<int>")).alias("size"))
     postings = with_each_element(sized, "gram", _grams(F.col("marked"), F.col("size"))).select("text_no", "gram")
     postings = materialize(lookup_join(postings, offered.select("gram").distinct(), "gram", "left_semi"))
 
@@ -121,4 +142,4 @@ def _candidates(known: DataFrame, asked: DataFrame, sizes: list[int]) -> DataFra
     probes = chosen.join(asked, "pattern_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     listed = lookup_join(postings, chosen.select("gram", "blocks").distinct(), "gram")
     listed = listed.selectExpr("text_no", "gram", "pmod(xxhash64(text_no), blocks) AS block").join(known, "text_no")
-    return lookup_join(probes, listed, ["gram", "block"])
+    return lookup_join(probes, listed, ["gram", "block", "scope"])
