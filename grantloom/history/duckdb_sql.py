@@ -65,3 +65,13 @@ EXACT_ACTIVE_PRINCIPALS = """
            count(DISTINCT principal_id) AS principals_30d
     FROM (SELECT DISTINCT target_system, made_on AS request_date FROM addressed) JOIN addressed USING (target_system)
     WHERE request_date - made_on BETWEEN 0 AND 29 GROUP BY ALL"""
+
+GRANTS_BY_REVIEW_WEEK = f"""
+    WITH {_PERIODS}, weeks AS (
+        SELECT target_system, unnest(generate_series(date_trunc('week', min(ts)), max(ts), INTERVAL 7 DAY))::DATE monday
+        FROM changes GROUP BY target_system
+    )
+    SELECT monday || '/' || target_system AS resource_id, entitlement_id AS entitlement_key, principal_id,
+           count(*) AS source_rows
+    FROM weeks JOIN periods USING (target_system)
+    WHERE valid_from::DATE <= monday + 6 AND (valid_to::DATE >= monday) IS NOT FALSE GROUP BY ALL"""

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from grantloom.history.estimates import active_principals, delay_percentiles
 from grantloom.history.grant_store import ROLE_GRANTS, merge_requests, start_grant_store
 from grantloom.history.periods import access_changes, access_periods, daily_growth, duty_overlaps
+from grantloom.history.review_weeks import held_in_weeks, review_weeks
 from grantloom.sources.tables import read_table
-from grantloom.storage.scratch import scratch_folder
+from grantloom.storage.scratch import materialize, scratch_folder
 from grantloom.storage.store import TableStore, save_table
 
 
@@ -29,6 +30,15 @@ def daily_access_growth(spark: SparkSession, folder: str) -> DataFrame:
     return daily_growth(access_changes(read_table(spark, folder, "access_requests")))
 
 
+def grants_by_review_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The scope of each system's weekly reviews: all requested access that was held in the week, however briefly.
+
+    A review of the week's last sync would miss what was granted and revoked before it.
+    """
+    changes = materialize(access_changes(read_table(spark, folder, "access_requests")))
+    return held_in_weeks(access_periods(changes), review_weeks(changes))
+
+
 def overlapping_duty_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The past times when database requests let one principal both submit and approve for a team.
 

@@ -14,15 +14,17 @@ from pyspark.sql.types import ArrayType, StringType
 from grantloom.functions.coercion import Expressions, as_text
 from grantloom.functions.helpers import register_helpers
 from grantloom.operators.frames import union_all, with_each_element
-from grantloom.operators.intervals import interval_join
+from grantloom.operators.intervals import Bound, overlap_join, range_join
 from grantloom.operators.joins import lookup_join, pair_with_each
-from grantloom.operators.patterns import substring_join, wildcard_join
+from grantloom.operators.patterns import prefix_join, substring_join, suffix_join, wildcard_join
 from grantloom.plans.spec import DynamicEntitlement, GrantMapping, Match, ResourceMapping
 
 logger = logging.getLogger(__name__)
 
 RowMapping = TypeVar("RowMapping", DynamicEntitlement, GrantMapping)
 
+_TEXT_JOINS = {"contains": substring_join, "starts_with": prefix_join, "ends_with": suffix_join, "like": wildcard_join}
+
 
 def resource_context(resources: DataFrame) -> DataFrame:
     """Resources as the single struct column that expressions call ``resource``."""
@@ -58,7 +60,7 @@ def map_rows_on_resources(
     """
     context = resource_context(resources)
     if match:
-        join = _join_on_test if match.operands() else _join_on_match
+        join = _join_on_test if match.text_test() or any(match.bounds()) else _join_on_match
         return _apply_mappings(join(rows, context, match), mappings, fields)
     return union_all(_apply_mappings(_join_on_skip(rows, context, m.skip_if), [m], fields) for m in mappings)
 
@@ -84,16 +86,34 @@ def _join_on_match(rows: DataFrame, context: DataFrame, match: Match) -> DataFra
 
 
 def _join_on_test(rows: DataFrame, context: DataFrame, match: Match) -> DataFrame:
+    on = "_within" if match.within else None
+    if on:
+        rows, context = _with_text(rows, match.within.row, on), _with_text(context, match.within.resource, on)
     tested, subject, testing = (rows, match.row, context) if match.row else (context, match.resource, rows)
-    if not match.between:
-        tested, testing = _with_text(tested, subject, "_subject"), _with_text(testing, *match.operands(), "_operand")
-        join = wildcard_join if match.like else substring_join
-        return join(tested, "_subject", testing, "_operand").drop("_subject", "_operand")
-    bounds = dict(zip(("_from_bound", "_to_bound"), map(F.expr, match.between), strict=True))
-    testing, value = testing.withColumns(bounds), F.expr(subject)
-    if isinstance(Expressions(tested).type_of(subject), StringType):
-        value = value.try_cast(Expressions(testing).type_of(f"coalesce({', '.join(bounds)})"))
-    return interval_join(tested.withColumn("_subject", value), "_subject", testing, *bounds).drop("_subject", *bounds)
+    if test := match.text_test():
+        tested, testing = _with_text(tested, subject, "_subject"), _with_text(testing, getattr(match, test), "_operand")
+        pairs = _TEXT_JOINS[test](tested, "_subject", testing, "_operand", on).drop("_operand")
+    else:
+        pairs = _join_on_range(tested, subject, testing, match, on)
+    return pairs.drop("_subject", "_within")
+
+
+def _join_on_range(tested: DataFrame, subject: str, testing: DataFrame, match: Match, on: str | None) -> DataFrame:
+    ends = Bound("_from_bound", strict=bool(match.above)), Bound("_to_bound", strict=bool(match.below))
+    bounds = {end.column: F.expr(given) for end, given in zip(ends, match.bounds(), strict=True) if given}
+    ranges = testing.withColumns(bounds)
+
+    def comparable(expression: str) -> Column:
+        if not isinstance(Expressions(tested).type_of(expression), StringType):
+            return F.expr(expression)
+        return F.expr(expression).try_cast(Expressions(ranges).type_of(f"coalesce({', '.join(bounds)})"))
+
+    points = tested.withColumn("_subject", comparable(subject))
+    if match.overlaps:
+        spans = points.withColumn("_through", comparable(match.through))
+        return overlap_join(spans, ("_subject", "_through"), ranges, tuple(bounds), on).drop("_through", *bounds)
+    low, high = (end if end.column in bounds else None for end in ends)
+    return range_join(points, "_subject", ranges, low, high, on).drop(*bounds)
 
 
 def _with_text(side: DataFrame, expression: str, name: str) -> DataFrame:

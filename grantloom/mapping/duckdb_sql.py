@@ -114,3 +114,14 @@ GRANTS_BY_PATTERN = f"""
     SELECT 'entry', entry_path, access_level, user_id::VARCHAR, count(*)
     FROM user_access JOIN (SELECT DISTINCT entry_path FROM app_catalog) ON entry_path LIKE scope_path
     WHERE scope_path <> '' AND access_level <> '' GROUP BY ALL"""
+
+GRANTS_BY_SENIORITY = """
+    SELECT DISTINCT hired.department_id || '/' || year(hired.hire_date) AS resource_id, 'certifier' AS entitlement_key,
+           leads.employee_id::VARCHAR AS principal_id
+    FROM employees leads JOIN employees hired ON hired.department_id = leads.department_id
+    WHERE suffix(leads.job_id, '_LEAD') AND year(hired.hire_date) > year(leads.hire_date)"""
+
+GRANTS_BY_ROLE_FAMILY = """
+    SELECT role_name AS resource_id, 'steward' AS entitlement_key, grantee AS principal_id, count(*) AS source_rows
+    FROM dba_role_privs JOIN dba_users ON grantee = username JOIN dba_roles ON starts_with(role_name, granted_role[:-6])
+    WHERE suffix(granted_role, '_OWNER') AND role_name <> granted_role GROUP BY ALL"""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.coercion import Expressions
-from grantloom.functions.identifiers import GRANT_PARTS, entitlement_id, grant_id
+from grantloom.functions.identifiers import ENTITLEMENT_PARTS, GRANT_PARTS, entitlement_id, grant_id
 from grantloom.mapping import schemas
 from grantloom.mapping.context import map_rows_on_resources
 from grantloom.operators.frames import constant_table, union_all
@@ -52,6 +52,13 @@ def distinct_grants(grants: DataFrame) -> DataFrame:
     return _with_ids(grants.select(*GRANT_PARTS).distinct())
 
 
+def counted_grants(query: GrantRows, resources: DataFrame) -> DataFrame:
+    """Each distinct grant with its ``source_rows``. Equal rows are counted first, and matched only once."""
+    counted = query.rows.groupBy(*query.rows.columns).agg(F.count("*").alias("copies"))
+    grants = map_grants(counted, resources, query.mappings, query.match, ["copies"])
+    return grants.groupBy(*ENTITLEMENT_PARTS, "principal_id").agg(F.sum("copies").alias("source_rows"))
+
+
 def _fields(expressions: Expressions, mapping: GrantMapping) -> Column:
     return F.struct(
         expressions.text(mapping.entitlement_key).alias("entitlement_key"),

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.functions.identifiers import ENTITLEMENT_PARTS
 from grantloom.functions.vocabulary import recognized_account_type
 from grantloom.mapping.connector import Connector
 from grantloom.mapping.context import derive_with_resource
 from grantloom.mapping.entitlements import map_entitlements
-from grantloom.mapping.grants import GrantRows, concatenate_grants, map_grants
+from grantloom.mapping.grants import GrantRows, concatenate_grants, counted_grants, map_grants
 from grantloom.mapping.resources import map_resources
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
@@ -182,19 +181,30 @@ def grants_on_account_ranges(ranges: DataFrame, accounts: DataFrame) -> DataFram
     resources = map_resources(accounts, "user", ResourceMapping(id="id", display_name="username"))
     mapping = GrantMapping(principal_type="user", principal_id="user_id", entitlement_key="access_level")
     query = GrantRows(ranges, [mapping], Match(between=("low", "high")))
-    return _counted_grants(query, resources).drop("resource_type")
+    return counted_grants(query, resources).drop("resource_type")
 
 
-def _grants_of_type(connector: Connector, type_id: str) -> DataFrame:
-    (query,) = connector.app.resource_types[type_id].grants
-    return _counted_grants(GrantRows(connector.rows(query), query.map, query.match), connector.resources(type_id))
+def grants_by_seniority(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team lead as a certifier of their own department's cohorts that were hired in a later year than they were.
+
+    A cohort's ID is ``department/year``. The match is a range with one strict bound, within the department.
+    """
+    delegation = Connector(bundled_mapping("delegation"), folder_source(spark, folder, "employees"))
+    return _grants_of_type(delegation, "cohort").drop("resource_type", "source_rows")
+
 
+def grants_by_role_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account that holds ``TEAM_OWNER`` as a steward of the other listed roles that start with ``TEAM_``.
 
-def _counted_grants(query: GrantRows, resources: DataFrame) -> DataFrame:
-    """Each distinct grant with its ``source_rows``. Equal rows are counted first, and matched only once."""
-    counted = query.rows.groupBy(*query.rows.columns).agg(F.count("*").alias("copies"))
-    grants = map_grants(counted, resources, query.mappings, query.match, ["copies"])
-    return grants.groupBy(*ENTITLEMENT_PARTS, "principal_id").agg(F.sum("copies").alias("source_rows"))
+    The match is a literal prefix, since an underscore in a pattern would stand for any character.
+    """
+    source = folder_source(spark, folder, "dba_roles", "dba_role_privs", "dba_users")
+    return _grants_of_type(Connector(bundled_mapping("delegation"), source), "role").drop("resource_type")
+
+
+def _grants_of_type(connector: Connector, type_id: str) -> DataFrame:
+    (query,) = connector.app.resource_types[type_id].grants
+    return counted_grants(GrantRows(connector.rows(query), query.map, query.match), connector.resources(type_id))
 
 
 def grants_every_resource(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from grantloom.sources.jdbc import Database
 
 # The traits, in order of precedence.
 TRAITS = ("user", "group", "role", "app")
+# The fields of a match that test a text.
+TEXT_TESTS = ("contains", "starts_with", "ends_with", "like")
 
 
 def _require(section: object, description: str, *fields: str) -> None:
@@ -110,6 +112,17 @@ class GrantMapping:
         _require(self, "a grant mapping", "principal_type", "principal_id", "entitlement_key")
 
 
+@dataclass(frozen=True, kw_only=True)
+class Within:
+    """Confines a test to the rows and resources for which two expressions, such as their tenant, are equal as text."""
+
+    row: str
+    resource: str
+
+    def __post_init__(self):
+        _require(self, "within", "row", "resource")
+
+
 @dataclass(frozen=True, kw_only=True)
 class Match:
     """Says which resources a row is about. Null matches nothing.
@@ -118,30 +131,54 @@ class Match:
     any element counts. A match may instead have one test, whose operands are expressions on the row:
 
     - ``between``: ``resource`` lies between two bounds, both included. If it is text, it is read as the bounds' type.
-    - ``contains``: ``resource`` has the operand in it.
+    - ``at_least`` or ``above``, and ``at_most`` or ``below``: the same for one or two bounds that may be strict.
+    - ``overlaps``: the range from ``resource`` to ``through`` has a value in common with that between two bounds.
+    - ``contains``, ``starts_with`` and ``ends_with``: ``resource`` has the operand in it, letter for letter.
     - ``like``: all of ``resource`` fits the operand, in which ``%`` is any text and ``_`` any one character.
 
     A test that comes with ``row`` is the other way round: it tests ``row``, and its operands are on the resource.
+    Any test may be confined by ``within``.
     """
 
     row: str | None = None
     resource: str = "resource.ID"
     between: tuple[str, ...] = ()
+    at_least: str | None = None
+    above: str | None = None
+    at_most: str | None = None
+    below: str | None = None
+    overlaps: tuple[str, ...] = ()
+    through: str | None = None
     contains: str | None = None
+    starts_with: str | None = None
+    ends_with: str | None = None
     like: str | None = None
+    within: Within | None = None
 
     def __post_init__(self):
-        tests = list(filter(None, (self.between, self.contains, self.like)))
-        if len(tests) > 1 or not (tests or self.row):
-            raise MappingError("a match needs a row or one of between, contains and like")
-        if self.between and len(self.between) != 2:
-            raise MappingError("between needs a low and a high bound")
+        lows, highs = self._given("at_least", "above"), self._given("at_most", "below")
+        tests = len(self._given("between", "overlaps", *TEXT_TESTS)) + bool(lows or highs)
+        if tests > 1 or len(lows) > 1 or len(highs) > 1:
+            raise MappingError("a match takes one test, and a range one bound on each side")
+        if not tests and (self.within or not self.row):
+            raise MappingError("a match needs a test, or a row and no within")
+        if len(self.between or self.overlaps) not in (0, 2):
+            raise MappingError("between and overlaps need a low and a high bound")
+        if bool(self.overlaps) != bool(self.through):
+            raise MappingError("overlaps and through go together")
         if tests and self.row and self.resource != Match.resource:
             raise MappingError("a test applies to either row or resource")
 
-    def operands(self) -> tuple[str, ...]:
-        """The operands of the test; none for an equality."""
-        return self.between or tuple(filter(None, (self.contains, self.like)))
+    def text_test(self) -> str | None:
+        """Which of the ``TEXT_TESTS`` the match has, if any."""
+        return next(iter(self._given(*TEXT_TESTS)), None)
+
+    def bounds(self) -> tuple[str | None, ...]:
+        """The low and the high bound, as far as the match has them."""
+        return self.between or self.overlaps or (self.at_least or self.above, self.at_most or self.below)
+
+    def _given(self, *names: str) -> list[str]:
+        return [name for name in names if getattr(self, name)]
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,7 @@
 """Range, substring and wildcard joins against nested loops, alone and in mappings."""
 
+import math
+import operator
 import random
 import re
 from datetime import date
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 
 from grantloom.mapping.connector import Connector
 from grantloom.operators import intervals, patterns
-from grantloom.operators.intervals import interval_join
-from grantloom.operators.patterns import substring_join, wildcard_join
+from grantloom.operators.intervals import Bound, interval_join, overlap_join, range_join
+from grantloom.operators.patterns import prefix_join, substring_join, suffix_join, wildcard_join
 from grantloom.plans.loader import mapping_from_dict
 from grantloom.plans.rules import MappingError
-from grantloom.plans.spec import Match
+from grantloom.plans.spec import Match, Within
 from grantloom.sources.sql import TableSource
 from grantloom.sync.full import sync
 from tests.support import frame, in_order, physical_plan, rows
@@ -72,6 +74,47 @@ def test_wide_ranges_beside_a_dense_cluster_meet_few_values_and_a_range_over_all
     assert pairs == 1_999 * 10 + 50_000 and met[-1].count() <= 3 * pairs and per_bin == max(intervals.BIN_WIDTHS)
 
 
+@pytest.mark.parametrize(("low_sign", "high_sign"), [("<", "<="), ("<=", "<"), ("<", None), (None, "<=")])
+def test_strict_and_endless_ranges_within_a_key_equal_a_nested_loop(spark, like_a_cluster, low_sign, high_sign):
+    numbers, keys = [None, -math.inf, -0.0, 0.0, 1.5, 2.0, math.inf], [None, 1, 2]
+    points, ranges = list(product(keys, numbers)) * 2, list(product([*keys, 3], numbers, numbers))
+    low, high = (sign and Bound(name, strict=sign == "<") for name, sign in (("low", low_sign), ("high", high_sign)))
+    sides = frame(spark, "key int, value double", points), frame(spark, "key bigint, low float, high double", ranges)
+    joined = range_join(sides[0], "value", sides[1], low, high, "key").select("key", "value", "low", "high")
+
+    def holds(less, sign, more):
+        return not sign or None not in (less, more) and {"<": operator.lt, "<=": operator.le}[sign](less, more)
+
+    assert rows(joined) == in_order(
+        (key, value, first, last)
+        for (key, value), (other, first, last) in product(points, ranges)
+        if key and key == other and holds(first, low_sign, value) and holds(value, high_sign, last)
+    )
+    assert_no_nested_loop(joined)
+
+
+@pytest.mark.parametrize("on", ["key", None])
+def test_overlaps_equal_a_nested_loop(spark, like_a_cluster, on):
+    ranges = [*product([None, "", "a"], [None, 1, 2, 4], [None, 1, 3, 4]), ("a", 1, 3)]
+    left, right = frame(spark, "key string, a int, b int", ranges), frame(spark, "key string, c bigint, d int", ranges)
+    joined = overlap_join(left, ("a", "b"), right if on else right.drop("key"), ("c", "d"), on).select(*"abcd")
+    assert rows(joined) == in_order(
+        (a, b, c, d)
+        for (key, a, b), (other, c, d) in product(ranges, repeat=2)
+        if None not in (a, b, c, d) and max(a, c) <= min(b, d) and (not on or key is not None and key == other)
+    )
+    assert_no_nested_loop(joined)
+
+
+def test_the_ranges_of_a_hot_key_do_not_meet_all_of_its_points(spark, monkeypatch):
+    met, lookup_join = [], intervals.lookup_join
+    monkeypatch.setattr(intervals, "lookup_join", lambda *sides: met.append(lookup_join(*sides)) or met[-1])
+    keyed = spark.range(60_000).selectExpr("if(id < 20000, 0, id div 10) AS key", "if(id < 20000, id, id % 10) AS at")
+    ranges = keyed.selectExpr("key", "at AS low", "at + 2 AS high")
+    pairs = range_join(keyed, "at", ranges, Bound("low"), Bound("high", strict=True), "key").count()
+    assert pairs == 2 * 60_000 - 4_001 and met[-1].count() <= 3 * pairs
+
+
 def fits(text, pattern):
     """Follows all the ways in which the pattern's beginning can cover the text's."""
     reached = {0}
@@ -83,7 +126,15 @@ def fits(text, pattern):
     return len(text) in reached
 
 
-@pytest.mark.parametrize(("join", "holds"), [(wildcard_join, fits), (substring_join, str.__contains__)])
+@pytest.mark.parametrize(
+    ("join", "holds"),
+    [
+        (wildcard_join, fits),
+        (substring_join, str.__contains__),
+        (prefix_join, str.startswith),
+        (suffix_join, str.endswith),
+    ],
+)
 def test_patterns_equal_a_nested_loop(spark, like_a_cluster, monkeypatch, join, holds):
     monkeypatch.setattr(patterns, "BLOCK_TEXTS", 10)
     chance, signs = random.Random(2), "aaabb/é😀\n\\.$[( %_"
@@ -99,6 +150,17 @@ def test_patterns_equal_a_nested_loop(spark, like_a_cluster, monkeypatch, join,
     assert_no_nested_loop(joined)
 
 
+def test_patterns_fit_only_the_texts_of_their_own_key(spark):
+    texts = list(product([None, "", "x", "y"], ["", "ab", "abc", None]))
+    asked = [*product([None, "", "x", "z"], ["", "%", "__", "a%", "%c"]), ("y", "%b")]
+    sides = frame(spark, "scope string, text string", texts), "text", frame(spark, "scope string, like string", asked)
+    assert rows(wildcard_join(*sides, "like", on="scope"), "scope", "text", "like") == in_order(
+        (key, text, pattern)
+        for (key, text), (other, pattern) in product(texts, asked)
+        if None not in (key, text) and key == other and fits(text, pattern)
+    )
+
+
 def test_a_pattern_is_tested_on_few_texts_although_all_share_most_of_it(spark, monkeypatch):
     tested, candidates = [], patterns._candidates
     monkeypatch.setattr(patterns, "_candidates", lambda *given: tested.append(candidates(*given)) or tested[-1])
@@ -114,6 +176,10 @@ def test_every_kind_of_match_works_in_a_full_sync(spark, tmp_path):
         "part": {"resource": "resource.DisplayName", "contains": "low"},
         "like": {"like": "note"},
         "named": {"row": "note", "contains": "resource.ID"},
+        "spans": {"row": "low", "through": "high", "overlaps": ["try_cast(resource.ID AS int)", "999"]},
+        "starts": {"starts_with": "high"},
+        "tail": {"row": "note", "ends_with": "resource.ID"},
+        "under": {"below": "high", "within": {"row": "length(who)", "resource": "length(resource.ID) + 1"}},
     }
     grant = {"principal_type": "user", "principal_id": "who", "skip_if": "who = 'left'"}
     kind = {
@@ -134,11 +200,24 @@ def test_every_kind_of_match_works_in_a_full_sync(spark, tmp_path):
     assert [" ".join(row) for row in saved] == [
         *("like ann 10", "like ann 100", "named bob 9", "named bob x9", "near ann 10", "near ann 9", "near bob 100"),
         *("part ann 9", "part ann x9", "part bob 100", "range ann 10", "range ann 9"),
+        *("spans ann 10", "spans ann 9", "starts bob 10", "starts bob 100", "tail bob 9", "tail bob x9"),
+        *("under ann 10", "under cy 9"),
     ]
 
 
 @pytest.mark.parametrize(
-    "fields", [{}, {"between": ("a",)}, {"like": "a", "contains": "b"}, {"row": "a", "resource": "b", "like": "c"}]
+    "fields",
+    [
+        {},
+        {"between": ("a",)},
+        {"like": "a", "contains": "b"},
+        {"row": "a", "resource": "b", "like": "c"},
+        {"above": "a", "at_least": "b"},
+        {"between": ("a", "b"), "below": "c"},
+        {"overlaps": ("a", "b")},
+        {"at_most": "a", "through": "b"},
+        {"row": "a", "within": Within(row="b", resource="c")},
+    ],
 )
 def test_an_unclear_match_is_refused(fields):
     with pytest.raises(MappingError):

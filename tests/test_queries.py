@@ -36,6 +36,7 @@ EXPECTED = {
     history.grant_store_merge: history_sql.GRANT_STORE_MERGE,
     history.grant_history: history_sql.GRANT_HISTORY,
     history.daily_access_growth: history_sql.DAILY_ACCESS_GROWTH,
+    history.grants_by_review_week: history_sql.GRANTS_BY_REVIEW_WEEK,
     history.overlapping_duty_periods: history_sql.OVERLAPPING_DUTY_PERIODS,
     identity.fuzzy_account_owners: identity_sql.FUZZY_ACCOUNT_OWNERS,
     identity.management_chain: identity_sql.MANAGEMENT_CHAIN,
@@ -49,6 +50,8 @@ EXPECTED = {
     mapping.dynamic_entitlements: mapping_sql.DYNAMIC_ENTITLEMENTS,
     mapping.grants_by_scope: mapping_sql.GRANTS_BY_SCOPE,
     mapping.grants_by_pattern: mapping_sql.GRANTS_BY_PATTERN,
+    mapping.grants_by_seniority: mapping_sql.GRANTS_BY_SENIORITY,
+    mapping.grants_by_role_family: mapping_sql.GRANTS_BY_ROLE_FAMILY,
     mapping.grants_every_resource: mapping_sql.GRANTS_EVERY_RESOURCE,
     mapping.grants_union: mapping_sql.GRANTS_UNION,
     mapping.cms_role_holders: mapping_sql.CMS_ROLE_HOLDERS,
