@@ -140,10 +140,19 @@ def provision_across_tables(spark: SparkSession, folder: str, output: str | None
     If a step meets several rows, the request is rolled back in both tables. Each pair has its final ``access_rows`` and
     ``owned_rows``, and its numbers of requests that were ``applied`` and ``rolled_back``.
     """
+    store = _provision(spark, folder, output, "catalog", ownership_rules())
+    return stored_access_and_owners(store, unique_requests(requests_for(spark, folder, "catalog"), *_ROUTED_COLUMNS))
+
+
+def ownership_rules() -> list[Rule]:
+    """The rules under which a request for any kind of catalog entry changes access rows and owners together."""
     kinds = ("app", "group", "folder")
-    rules = [Rule(system="catalog", resource_type=kind, provisioning=ACCESS_WITH_OWNERSHIP) for kind in kinds]
-    store = _provision(spark, folder, output, "catalog", rules)
-    requests = route(unique_requests(requests_for(spark, folder, "catalog"), *_ROUTED_COLUMNS), rules)
+    return [Rule(system="catalog", resource_type=kind, provisioning=ACCESS_WITH_OWNERSHIP) for kind in kinds]
+
+
+def stored_access_and_owners(store: TableStore, requests: DataFrame) -> DataFrame:
+    """The counts of ``provision_across_tables``, from a store to which the distinct ``requests`` have been applied."""
+    requests = route(requests, ownership_rules())
     valid = store.read(OUTCOMES).where("reason IS DISTINCT FROM 'invalid'").select("request_id", "status")
     facts = (
         store.read("user_access").selectExpr("scope_path", "user_id", "'access_rows'"),

@@ -1,11 +1,12 @@
 """Applying requests to a system's tables as they arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from grantloom.plans.rules import Rule, Target
 from grantloom.plans.spec import App
 from grantloom.provisioning.jobs import apply_to_store
 from grantloom.provisioning.requests import ARRIVAL_ORDER
@@ -19,7 +20,20 @@ OUT_OF_ORDER = "out_of_order"
 def provision_stream(
     requests: DataFrame, app: App, tables: Mapping[str, DataFrame], folder: str, buckets: int | None = None
 ) -> DataStreamWriter:
-    """Keep stored copies of ``tables`` current under the app's rules, and write one outcome per request.
+    """``stream_under_rules`` for the requests that are addressed to an app, under the rules of its mapping."""
+    addressed = requests.where(F.col("target_system") == app.app_name)
+    return stream_under_rules(addressed, app.rules(), tables, folder, app.targets, buckets)
+
+
+def stream_under_rules(
+    requests: DataFrame,
+    rules: Sequence[Rule],
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    targets: Mapping[str, Target] | None = None,
+    buckets: int | None = None,
+) -> DataStreamWriter:
+    """Keep stored copies of ``tables`` current, and write one outcome per request. A batch changes all or none of them.
 
     Requests take effect in the order of their arrival. One whose file comes after that of a later request is still
     applied, and is reported in the table ``OUT_OF_ORDER``. After the first batch, a batch reads only the buckets of its
@@ -27,10 +41,10 @@ def provision_stream(
     """
 
     def update(store: TableStore, new: DataFrame) -> None:
-        apply_to_store(store, new, tables, app.rules(), app.targets, ARRIVAL_ORDER)
+        apply_to_store(store, new, tables, rules, targets, ARRIVAL_ORDER)
         _report_overtaken(store, new)
 
-    return each_request_once(requests.where(F.col("target_system") == app.app_name), folder, update, buckets)
+    return each_request_once(requests, folder, update, buckets)
 
 
 def _report_overtaken(store: TableStore, new: DataFrame) -> None:

@@ -11,9 +11,11 @@ import pytest
 from grantloom.plans.rules import Action, MappingError, Operation, Provisioning, Rule, Step, Target
 from grantloom.provisioning import transactions
 from grantloom.provisioning.jobs import OUTCOMES, provision
-from grantloom.provisioning.queries import ACCESS_WITH_OWNERSHIP, provision_across_tables
+from grantloom.provisioning.queries import ACCESS_WITH_OWNERSHIP, ownership_rules, provision_across_tables
 from grantloom.provisioning.tables import apply_requests
 from grantloom.storage.store import TableStore
+from grantloom.streaming.provisioning import stream_under_rules
+from grantloom.streaming.runner import drain, read_request_stream
 from tests.support import frame, in_order, request, rows
 
 INSERT, DELETE, REPLACE, UPDATE = Operation
@@ -191,12 +193,13 @@ def test_steps_must_fit_their_tables(spark, step, message):
         apply_requests(frame(spark, "access_requests"), tables_of(spark, {}), rules_of(Action(steps=(step,))))
 
 
-def test_access_and_owners_equal_a_plain_loop(spark, tables, duck):
+def access_and_owners_by_a_plain_loop(duck, ordered_by):
     access = Counter(duck.sql("SELECT scope_path, user_id FROM user_access").fetchall())
     owned = Counter(duck.sql("SELECT entry_path, owner_id FROM app_catalog").fetchall())
     applied, rolled_back = Counter(), Counter()
-    queue = """SELECT DISTINCT ts, request_id, action, coalesce(principal_id, ''), coalesce(entitlement_id, '')
-               FROM access_requests WHERE target_system = 'catalog' AND action IN ('grant', 'revoke') ORDER BY ALL"""
+    queue = f"""SELECT DISTINCT {ordered_by}, request_id, action,
+                                coalesce(principal_id, ''), coalesce(entitlement_id, '')
+                FROM access_requests WHERE target_system = 'catalog' AND action IN ('grant', 'revoke') ORDER BY ALL"""
     for *_, action, principal, entitlement in duck.sql(queue).fetchall():
         named = re.match("(?:app|group|folder):([^:]*):", entitlement)
         if not (named and re.fullmatch("[0-9]+", principal) and int(principal) < 2**63):
@@ -211,4 +214,24 @@ def test_access_and_owners_equal_a_plain_loop(spark, tables, duck):
             access[pair] = access[pair] + 1 if action == "grant" else 0
     counts = (access, owned, applied, rolled_back)
     expected = [(*pair, *(each[pair] for each in counts)) for pair in sum(counts, Counter()) if None not in pair]
-    assert rows(provision_across_tables(spark, tables)) == in_order(expected) and applied
+    assert applied
+    return in_order(expected)
+
+
+def test_access_and_owners_equal_a_plain_loop(spark, tables, duck):
+    assert rows(provision_across_tables(spark, tables)) == access_and_owners_by_a_plain_loop(duck, "ts")
+
+
+def test_a_stream_rolls_back_both_tables_and_ignores_a_redelivery_after_a_restart(spark, tmp_path):
+    catalog = frame(spark, "app_catalog", [(1, "app", "a"), (2, "app", "b"), (3, "app", "b")])
+    tables = {"user_access": frame(spark, "user_access"), "app_catalog": catalog}
+    asked = [("grant", "7", "a"), ("grant", "7", "b"), ("revoke", "7", "a"), ("grant", "8", "a"), ("grant", "8", "b")]
+    listed = [request(n, action, who, f"app:{app}:read", system="catalog") for n, (action, who, app) in enumerate(asked)]
+    inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/store"
+    for number, delivery in enumerate([listed[:2], listed]):
+        frame(spark, "access_requests", delivery).write.parquet(f"{inbox}/{number}")
+        drain(stream_under_rules(read_request_stream(spark, inbox), ownership_rules(), tables, folder, buckets=3))
+    store = TableStore(spark, folder)
+    assert rows(store.read("user_access"), "user_id", "scope_path") == [(8, "a")]
+    assert rows(store.read("app_catalog"), "catalog_id", "owner_id") == [(1, 8), (2, None), (3, None)]
+    assert rows(store.read(OUTCOMES), "request_id", "failed_step") == [(0, None), (1, 2), (2, None), (3, None), (4, 2)]
