@@ -226,7 +226,7 @@ def test_a_stream_rolls_back_both_tables_and_ignores_a_redelivery_after_a_restar
     catalog = frame(spark, "app_catalog", [(1, "app", "a"), (2, "app", "b"), (3, "app", "b")])
     tables = {"user_access": frame(spark, "user_access"), "app_catalog": catalog}
     asked = [("grant", "7", "a"), ("grant", "7", "b"), ("revoke", "7", "a"), ("grant", "8", "a"), ("grant", "8", "b")]
-    listed = [request(n, action, who, f"app:{app}:read", system="catalog") for n, (action, who, app) in enumerate(asked)]
+    listed = [request(n, verb, who, f"app:{app}:read", system="catalog") for n, (verb, who, app) in enumerate(asked)]
     inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/store"
     for number, delivery in enumerate([listed[:2], listed]):
         frame(spark, "access_requests", delivery).write.parquet(f"{inbox}/{number}")
