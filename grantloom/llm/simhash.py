@@ -119,7 +119,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block: int) -> Da
     grids = crowds.where("residents > 0 AND visitors > 1").selectExpr(
         "anchor", f"int(ceil(residents / {block})) AS n_rows", f"int(ceil(visitors / {block})) AS n_columns"
     )
-    seats = lookup_join(visits, grids, "anchor").selectExpr(
+    # Size estimates overlook that each fingerprint makes many visits, so the optimizer is told not to broadcast them.
+    seats = lookup_join(visits.hint("merge"), grids, "anchor").selectExpr(
         "*", "explode(if(is_home, array(true, false), array(false))) AS resides"
     )
     spread = seats.selectExpr("*", "explode(sequence(0, if(resides, n_columns, n_rows) - 1)) AS across")

@@ -10,7 +10,7 @@ import xxhash
 from grantloom.llm import queries
 from grantloom.llm.simhash import anchor_visits, drop_near_copies, near_copy_groups, spanning_links
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 
 def fingerprint(text):
@@ -87,3 +87,8 @@ def test_one_whole_row_stays_per_group(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
+
+
+def test_the_visits_of_a_small_file_of_fingerprints_are_not_broadcast(spark, tmp_path):
+    as_table(spark, range(100)).write.parquet(f"{tmp_path}/prints")
+    assert "Broadcast" not in physical_plan(spanning_links(spark.read.parquet(f"{tmp_path}/prints"), 3, 1_000))
