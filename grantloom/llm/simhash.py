@@ -43,6 +43,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     links = materialize(spanning_links(distinct.select("fingerprint"), max_distance, block))
 
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Copies compress so well that a table of all documents can look small enough to broadcast.
+    prints, distinct = prints.hint("merge"), distinct.hint("merge")
     members = materialize(components.join(distinct, "fingerprint"))
     groups = members.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("group_size"))
     grouped = lookup_join(members, groups, "component").select("fingerprint", "leader", "group_size")

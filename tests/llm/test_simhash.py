@@ -92,3 +92,8 @@ def test_no_rows_give_no_rows(spark):
 def test_the_visits_of_a_small_file_of_fingerprints_are_not_broadcast(spark, tmp_path):
     as_table(spark, range(100)).write.parquet(f"{tmp_path}/prints")
     assert "Broadcast" not in physical_plan(spanning_links(spark.read.parquet(f"{tmp_path}/prints"), 3, 1_000))
+
+
+def test_documents_get_their_groups_without_being_broadcast(spark):
+    plan = physical_plan(near_copy_groups(documents(spark, [(n, f"text number {n % 3}") for n in range(50)])))
+    assert regex.search(r"\w+Join", plan)[0] == "SortMergeJoin"
