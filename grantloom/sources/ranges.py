@@ -5,7 +5,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +62,13 @@ def key_ranges(
         key, value = keys[0], spell(border[0])
         return f"{key} >= {value}" + (f" AND ({key} > {value} OR {at_least(keys[1:], border[1:])})" if keys[1:] else "")
 
+    def below(keys: list[str], border: tuple) -> str:
+        """A negated ``at_least`` would not end an index scan, so each range would read on to the end of the table."""
+        key, value = keys[0], spell(border[0])
+        if not keys[1:]:
+            return f"{key} < {value}"
+        return f"{key} <= {value} AND ({key} < {value} OR {below(keys[1:], border[1:])})"
+
     def ranges(keys: list[str], within: str, fewest: int) -> list[str]:
         if not keys:
             return [within]
@@ -74,8 +80,9 @@ def key_ranges(
             is_drawn = f"{RANDOM_NUMBER[kind]} < {pieces * SAMPLED_PER_RANGE / total:.15f}"
             sample = ask(f"SELECT {', '.join(keys)} {rows} AND {is_drawn} ORDER BY {', '.join(keys)}")
             borders = dict.fromkeys(tuple(sample[len(sample) * n // pieces]) for n in range(1, pieces) if sample)
-        ends = ["1 = 1", *(at_least(keys, border) for border in borders), "1 = 0"]
-        between = [f"{within} AND {filled} AND {low} AND NOT ({high})" for low, high in pairwise(ends)]
+        lows = ["1 = 1", *(at_least(keys, border) for border in borders)]
+        highs = [*(below(keys, border) for border in borders), "1 = 1"]
+        between = [f"{within} AND {filled} AND {low} AND {high}" for low, high in zip(lows, highs, strict=True)]
         return [*between, *ranges(keys[1:], f"{within} AND NOT ({filled})", 1)]
 
     return ranges([Name(key.strip()).text for key in split_on.split(",")], "1 = 1", min_ranges)

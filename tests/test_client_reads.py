@@ -11,6 +11,7 @@ from grantloom.sources import client_reads
 from grantloom.sources.client_reads import ClientSource
 from grantloom.sources.dbapi import SqlTarget
 from grantloom.sources.paging import fetch_database_page
+from grantloom.sources.ranges import key_ranges
 from grantloom.sources.sql import Name
 from grantloom.sync.full import sync
 from tests.support import in_order, physical_plan, rows
@@ -64,3 +65,22 @@ def test_a_mapping_syncs_through_its_client(spark, target, tmp_path):
     app = mapping_from_dict(content | {"resource_types": {"badge": {"name": "Badge", "listing": listing}}})
     saved = sync([Connector.open(spark, app)], f"{tmp_path}/snapshot").read("resources")
     assert rows(saved, "resource_id", "display_name") == [("98", "late"), ("99", "late")]
+
+
+@pytest.mark.parametrize("split_on", ["id", "team, id"])
+def test_more_ranges_do_not_make_the_database_scan_more(split_on):
+    def ask(sql):
+        return database.execute(sql).fetchall()
+
+    def work(pieces):
+        ranges, steps = key_ranges("SELECT * FROM staff", split_on, "sqlite", ask, pieces, 10**6, str), []
+        database.set_progress_handler(lambda: steps.append(1), 100)
+        found = [row for within in ranges for row in ask(f"SELECT id, team FROM staff WHERE {within}")]
+        assert sorted(found) == staff
+        return len(steps)
+
+    staff = [(n, n // 7) for n in range(20_000)]
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript("CREATE TABLE staff (id INTEGER PRIMARY KEY, team); CREATE INDEX teams ON staff (team)")
+        database.executemany("INSERT INTO staff VALUES (?, ?)", staff)
+        assert work(50) < 2 * work(2)
