@@ -10,38 +10,61 @@ from pyspark.sql import functions as F
 
 from grantloom.learning.models import model_path, report_quality, save_model
 from grantloom.operators.frames import constant_table
-from grantloom.storage.scratch import materialize
+from grantloom.operators.joins import lookup_join
+from grantloom.storage.scratch import materialize, materialize_measuring, scratch_folder
 from grantloom.storage.store import TableStore
 
 # Hash buckets per distinct feature value, so that few values share one, and the bounds of a model's size.
 BUCKETS_PER_VALUE, MIN_BUCKETS, MAX_BUCKETS = 4, 2**12, 2**22
+# Spark's optimizer keeps its weights on the driver, so it fits those of at most this many values.
+JOINT_VALUES = 2**16
+PENALTY = 0.002
 SCORE_STEPS = 10_000
 
+_RARE_WEIGHTS = "rare_weights"
+
 
 def train_classifier(
     examples: DataFrame, features: Mapping[str, str], store: TableStore, max_buckets: int = MAX_BUCKETS
 ) -> None:
     """Learn the boolean ``label`` from ``features``, which are named SQL expressions, and save the model.
 
-    Feature values are hashed into a number of buckets that grows with theirs, up to ``max_buckets``.
+    Feature values are hashed into a number of buckets that grows with theirs, up to ``max_buckets``. Beyond
+    ``JOINT_VALUES`` values, only the common ones are. Each rare one then has a weight of its own in a table, from a
+    Newton step on the same penalized loss. Such weights hardly affect each other, as the penalty outweighs their rows.
     """
     counted = _with_tokens(examples, features).groupBy("tokens", F.col("label").cast("double").alias("target")).count()
     # One featureless example of each class keeps the fit defined when the data has one class, or no rows.
     priors = [{"tokens": [], "target": target, "count": 1} for target in (0, 1)]
     rows = counted.union(constant_table(store.spark, "tokens array<string>, target double, count bigint", priors))
     learner = LogisticRegression(
-        labelCol="target", weightCol="count", regParam=0.002, standardization=False, maxIter=20, tol=1e-3
+        labelCol="target", weightCol="count", regParam=PENALTY, standardization=False, maxIter=20, tol=1e-3
     )
-    rows = materialize(rows)
-    values = rows.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    rows, measured = materialize_measuring(rows, examples="sum(count)")
+    tokens = rows.select(F.explode("tokens").alias("token"), "count")
+    values = tokens.agg(F.approx_count_distinct("token")).first()[0]
+    if has_rare := values > JOINT_VALUES:
+        is_common = f"uses * {JOINT_VALUES} >= {measured['examples'] * len(features)}"
+        uses = tokens.groupBy("token").agg(F.sum("count").alias("uses"), F.lit(0.0).alias("weight"))
+        uses, counts = materialize_measuring(uses, common=f"count_if({is_common})")
+        rows, values = materialize(_set_apart(rows, uses.where(f"NOT {is_common}"))), counts["common"]
     store.state["buckets"] = min(max_buckets, max(MIN_BUCKETS, BUCKETS_PER_VALUE * values))
-    save_model(store, learner.fit(_hashed(rows, store)))
+    model = learner.fit(_hashed(rows, store))
+    if has_rare:
+        store.replace(_RARE_WEIGHTS, _rare_weights(model, _hashed(rows, store), measured["examples"]))
+    elif _RARE_WEIGHTS in store:
+        store.forget(_RARE_WEIGHTS)
+    save_model(store, model)
 
 
 def score_rows(rows: DataFrame, features: Mapping[str, str], store: TableStore) -> DataFrame:
     """Add ``score``, the chance of a true label by the saved model."""
-    scored = LogisticRegressionModel.load(model_path(store)).transform(_hashed(_with_tokens(rows, features), store))
-    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    described, chance = _with_tokens(rows, features), vector_to_array("probability")[1]
+    if _RARE_WEIGHTS in store:
+        described = _set_apart(described, store.read(_RARE_WEIGHTS))
+        chance = 1 / (1 + F.exp(-vector_to_array("rawPrediction")[1] - F.col("_rare_weight")))
+    scored = LogisticRegressionModel.load(model_path(store)).transform(_hashed(described, store))
+    return scored.select(*rows.columns, F.round(chance, 6).alias("score"))
 
 
 def train_and_score(rows: DataFrame, key: str, features: Mapping[str, str], folder: str) -> DataFrame:
@@ -70,6 +93,26 @@ def _with_tokens(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"array({tokens}) AS tokens")
 
 
+def _set_apart(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Move the ``tokens`` that have a row in ``weights`` to ``_rare_tokens``, and sum these as ``_rare_weight``."""
+    # Tokens compress so well that their files can look small enough to broadcast.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).hint("merge")
+    found = lookup_join(numbered.select("_row", F.explode("tokens").alias("token")), weights, "token")
+    rare = found.groupBy("_row").agg(F.expr("collect_list(token) _rare_tokens"), F.expr("sum(weight) _rare_weight"))
+    common = F.expr("array_except(tokens, coalesce(_rare_tokens, array()))")
+    return numbered.join(rare, "_row", "left").withColumn("tokens", common).fillna(0, ["_rare_weight"])
+
+
+def _rare_weights(model: LogisticRegressionModel, rows: DataFrame, examples: int) -> DataFrame:
+    # Until it is saved and loaded, a model holds its training summary, which cannot be sent to tasks.
+    model.save(path := scratch_folder(rows.sparkSession, "model"))
+    fitted = LogisticRegressionModel.load(path).transform(rows)
+    chance = vector_to_array("probability")[1].alias("chance")
+    uses = fitted.select("_rare_tokens", "target", "count", chance).withColumn("token", F.explode("_rare_tokens"))
+    step = f"sum(count * (target - chance)) / (sum(count * chance * (1 - chance)) + {PENALTY * examples}D) AS weight"
+    return uses.groupBy("token").agg(F.expr(step))
+
+
 def _hashed(rows: DataFrame, store: TableStore) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=store.state["buckets"], binary=True)
     return hashing.transform(rows)

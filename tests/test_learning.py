@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
-from grantloom.learning import anomalies, linkage, peer_groups, queries, recommender
+from grantloom.learning import anomalies, classifier, linkage, peer_groups, queries, recommender
 from grantloom.learning.classifier import train_and_score
 from grantloom.learning.models import model_path
 from grantloom.storage.store import TableStore
@@ -71,6 +71,25 @@ def test_test_labels_do_not_reach_the_model(spark, tmp_path):
     assert scores(True) == scores(False)
 
 
+def test_rare_values_are_learned_without_widening_the_model_on_the_driver(spark, tmp_path, monkeypatch):
+    # Each of 2,000 owners has two rows. Their kind tells the label, except for every fifth owner.
+    listed = [(n, "train", (n % 2 == 0) != (n % 5 == 0), n % 2, n % 2_000) for n in range(4_000)]
+    listed += [(-1, "test", True, 0, 2), (-2, "test", True, 0, None), (-3, "test", False, 0, 10)]
+    examples = frame(spark, "id int, split_name string, label boolean, kind int, owner int", listed)
+
+    def scores():
+        return dict(rows(train_and_score(examples, "id", {"k": "kind", "o": "owner"}, str(tmp_path)), "id", "score"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(classifier, "JOINT_VALUES", 500)
+        apart = scores()
+    assert TableStore(spark, tmp_path).state["buckets"] == classifier.MIN_BUCKETS
+    assert apart[-1] > apart[-2] > apart[-3]
+    jointly, retrained = scores(), TableStore(spark, tmp_path)
+    assert retrained.state["buckets"] > classifier.MIN_BUCKETS and retrained.names() == ["scores"]
+    assert mean(abs(apart[n] - jointly[n]) for n in jointly) < 0.01
+
+
 def test_recommendations_beat_the_most_common_roles(spark, folder, tmp_path):
     duck = duckdb_over(folder)
     held, numbers = role_sets(duck), dict(duck.sql("SELECT username, user_id FROM dba_users").fetchall())
