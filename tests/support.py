@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -114,3 +115,24 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that, once the block has ended, has the metrics of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+def rows_and_shuffled(query, spark, folder):
+    """The rows of a query, and how many rows it shuffled on the way."""
+    with recorded_stages(spark) as stages:
+        found = rows(query(spark, folder))
+    return found, sum(stage.shuffleWriteRecords() for stage in stages)

@@ -13,7 +13,18 @@ from grantloom.learning import anomalies, classifier, linkage, peer_groups, quer
 from grantloom.learning.classifier import train_and_score
 from grantloom.learning.models import model_path
 from grantloom.storage.store import TableStore
-from tests.support import START, column, duckdb_over, frame, request, role_sets, rows, write_holdings, write_tables
+from tests.support import (
+    START,
+    column,
+    duckdb_over,
+    frame,
+    request,
+    role_sets,
+    rows,
+    rows_and_shuffled,
+    write_holdings,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +134,12 @@ def test_recommendations_beat_the_most_common_roles(spark, folder, tmp_path):
     assert rows(recommender.recommend(newcomer, store, 2), "rank_no", "role_name") == list(enumerate(common[:2], 1))
 
 
+def test_suggestions_are_not_shuffled_one_by_one(spark, like_a_cluster, tmp_path):
+    held = {f"U{n}": [f"R{step}-{n % step}" for step in (1, 2, 4, 8, 16, 32)] for n in range(512)}
+    found, shuffled = rows_and_shuffled(queries.recommend_roles, spark, write_holdings(tmp_path, held))
+    assert len(found) == 5 * len(held) and shuffled < 25 * 6 * len(held)
+
+
 def test_with_few_roles_all_eligible_ones_are_recommended(spark, tmp_path):
     # The hidden roles are "a" for ANN and "é" for BOB; "é" is then visible nowhere.
     catalog = write_holdings(tmp_path, {"ANN": "abc", "BOB": "abé", "CAT": ["", "d"], "DAN": ""})
