@@ -37,6 +37,8 @@ CLUES = {**{name: (name, EQUAL) for name in NAMES}, **{field: (f"{field}_number"
 _BITS = {field: 1 << n for n, field in enumerate([*CLUES, "since"])}
 # An account that was made up to this many days after a hire agrees with it.
 ONBOARDING_DAYS = 7
+# Comparing an account with up to this many employees who have its number is cheaper than counting them.
+PAIRED_PER_NUMBER = 8
 
 
 def _level(own: str, other: str, equal: str, close: str) -> str:
@@ -56,8 +58,9 @@ def _handle_level(field: str) -> str:
 
 
 def _number_level(field: str) -> str:
-    """How a handle agrees if nothing but its number is looked at."""
-    levels = (_level(own, field, "false", f"account.{own}_number = person.{field}_number") for own in HANDLES[field])
+    """How a handle agrees if nothing but its number is looked at, and that only if it is a common one."""
+    close = "account.{0}_number = person.{1}_number AND array_contains(account.common_numbers, account.{0}_number)"
+    levels = (_level(own, field, "false", close.format(own, field)) for own in HANDLES[field])
     return f"greatest({', '.join(levels)})"
 
 
@@ -79,7 +82,8 @@ COMPARISONS = {
     ),
 }
 
-_DETAILS = f"struct(first_name, last_name, since, {', '.join(f'{name}, {name}_number' for name in _ALL_HANDLES)})"
+_NUMBERS = [f"{name}_number" for name in _ALL_HANDLES]
+_DETAILS = [*NAMES, "since", *_ALL_HANDLES, *_NUMBERS]
 _DAY = "coalesce(unix_date(since), 0)"
 
 
@@ -95,12 +99,24 @@ def compare_candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
     """Per tidied account and pattern of agreements, the exact number of ``candidates``, and an ``employee_id``.
 
     A candidate shares a first name, a last name or a handle's number with the account, however common, or has a handle
-    within one typing error of one of its own. Only the last kind are compared one by one. The others are counted by
-    clue and day of hire before they meet an account, so namesakes are never paired.
+    within one typing error of one of its own. Only the last kind, and those with a rare number, are compared one by
+    one. The others are counted by clue and day of hire before they meet an account, so namesakes are never paired.
 
     The ID is the least of the pattern's candidates, unless a lesser one agrees at least as well in every field.
     """
-    parts = [partial(part, accounts, employees) for part in (_counted_by_clues, _corrected_by_handles)]
+    known = _numbers(employees, "employee_id", {}).withColumnRenamed("fields", "known_fields")
+    spread = materialize(known.groupBy("number").agg((F.count("*") > PAIRED_PER_NUMBER).alias("is_common")))
+    sides = (lookup_join(side, spread, "number") for side in (_numbers(accounts, "account_key", HANDLES), known))
+    used, known = concurrently(accounts.sparkSession, (partial(materialize, side) for side in sides))
+    rare = lookup_join(used.where("NOT is_common"), known.where("NOT is_common"), "number")
+    same_number = rare.where("fields & known_fields > 0").select("account_key", "employee_id")
+    accounts, employees = _with_common(accounts, "account_key", used), _with_common(employees, "employee_id", known)
+
+    counted = {name: F.when(F.array_contains("common_numbers", F.col(name)), F.col(name)) for name in _NUMBERS}
+    parts = [
+        partial(_counted_by_clues, accounts.withColumns(counted), employees.withColumns(counted)),
+        partial(_corrected_by_handles, accounts, employees, same_number),
+    ]
     patterns = union_all(concurrently(accounts.sparkSession, parts)).groupBy("account_key", *COMPARISONS)
     totals = patterns.agg(F.min("employee_id").alias("employee_id"), F.sum("candidates").alias("candidates"))
     return totals.where("candidates > 0")
@@ -145,6 +161,21 @@ def best_links(compared: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
+def _numbers(records: DataFrame, key: str, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Each ``number`` of a record, with the set of ``fields`` that have it in their own column or their ``columns``."""
+    has = {field: " OR ".join(f"number = {name}_number" for name in columns.get(field, [field])) for field in HANDLES}
+    numbers = records.withColumn("number", F.explode(F.array_distinct(F.array(*_NUMBERS))))
+    return numbers.selectExpr(key, "number", f"{_field_set(has)} AS fields").where("fields > 0")
+
+
+def _with_common(records: DataFrame, key: str, numbers: DataFrame) -> DataFrame:
+    """Add ``common_numbers``: those in a record's handles that many employees have."""
+    if (shared := numbers.where("is_common")).isEmpty():
+        return records.withColumn("common_numbers", F.lit(None).cast("array<string>"))
+    common = shared.groupBy(key).agg(F.collect_set("number").alias("common_numbers"))
+    return materialize(records.join(common, key, "left"))
+
+
 def _counted_by_clues(accounts: DataFrame, employees: DataFrame) -> DataFrame:
     """Signed counts that add up to each account's candidates per pattern, with handles judged by their numbers.
 
@@ -232,14 +263,14 @@ def _hires_around(days: DataFrame, hires: DataFrame) -> DataFrame:
     return around.select("clue", "given", "day", F.inline("totals")).where("hired > 0")
 
 
-def _corrected_by_handles(accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each pair with handles at most one typing error apart, less the same pair as the clues have counted it."""
+def _corrected_by_handles(accounts: DataFrame, employees: DataFrame, same_number: DataFrame) -> DataFrame:
+    """Each pair with the same rare number or with handles within a typing error, less the pair as it was counted."""
     used = accounts.select("account_key", F.explode(F.array(*_ALL_HANDLES)).alias("handle")).dropna(subset="handle")
     known = employees.select("employee_id", F.explode(F.array(*HANDLES)).alias("meant")).dropna(subset="meant")
     handles, meant = materialize(used.select("handle").distinct()), materialize(known.select("meant").distinct())
     near = one_edit_apart(handles, meant).union(meant.select("meant", "meant"))
     pairs = lookup_join(lookup_join(used, near, "handle"), known, "meant").select("account_key", "employee_id")
-    described = materialize(_described(pairs.distinct(), accounts, employees))
+    described = materialize(_described(pairs.union(same_number).distinct(), accounts, employees, "common_numbers"))
 
     by_numbers = {field: _number_level(field) for field in HANDLES}
     sharing = [*(f"account.{n} = person.{n}" for n in NAMES), *(f"{sql} = {CLOSE}" for sql in by_numbers.values())]
@@ -260,9 +291,10 @@ def _or_missing(levels: dict[str, str]) -> list[str]:
     return [f"coalesce({levels[name]}, {MISSING}) AS {name}" for name in COMPARISONS]
 
 
-def _described(pairs: DataFrame, accounts: DataFrame, employees: DataFrame) -> DataFrame:
-    with_people = lookup_join(pairs, employees.selectExpr("employee_id", f"{_DETAILS} AS person"), "employee_id")
-    return with_people.join(accounts.selectExpr("account_key", f"{_DETAILS} AS account"), "account_key")
+def _described(pairs: DataFrame, accounts: DataFrame, employees: DataFrame, *more: str) -> DataFrame:
+    details = F.struct(*_DETAILS, *more)
+    with_people = lookup_join(pairs, employees.select("employee_id", details.alias("person")), "employee_id")
+    return with_people.join(accounts.select("account_key", details.alias("account")), "account_key")
 
 
 def _compared(described: DataFrame, levels: dict[str, str] = COMPARISONS, candidates: int = 1) -> DataFrame:

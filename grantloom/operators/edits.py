@@ -15,7 +15,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     (left_text,), (right_text,) = left.columns, right.columns
     # Size estimates overlook that each text becomes many rows, so the optimizer is told not to broadcast them.
     candidates = (
-        lookup_join(_deletions(left, "left"), _deletions(right, "right").hint("merge"), "remainder")
+        _deletions(left, "left")
+        .join(_deletions(right, "right").hint("merge"), "remainder")
         .where("left_place = right_place OR left_place = 0 OR right_place = 0")
         .select("left_hash", "right_hash")
         .distinct()

@@ -78,3 +78,17 @@ def test_namesakes_are_counted_without_being_paired(spark, scratch):
     hired = [(DIFFERENT, 8, 92 * 200), (CLOSE, 0, 7 * 200), (EQUAL, 7, 200)]
     assert [row[1:] for row in compared if row[0] == 507] == hired
     assert sum(parquet_rows(scratch).values()) < 5 * size
+
+
+def test_counts_are_the_same_when_some_of_the_numbers_are_rare(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "PAIRED_PER_NUMBER", 38)
+    test_counts_per_pattern_equal_a_comparison_of_all_pairs(spark)
+
+
+def test_a_number_of_ones_own_is_not_combined_with_every_other_clue(spark, scratch):
+    size = 500
+    people = [(n, "Ann", "Lee", f"a{n:03}{n:03}", f"a{n:03}{n:03}@example.test", START) for n in range(size)]
+    sides = (linkage.tidy(frame(spark, f"{key} int, {DESCRIBED}", people)) for key in ("account_key", "employee_id"))
+    compared = rows(linkage.compare_candidates(*sides), "account_key", "login", "candidates")
+    assert compared == [(n, *counted) for n in range(size) for counted in ((DIFFERENT, size - 1), (EQUAL, 1))]
+    assert sum(parquet_rows(scratch).values()) < 15 * size
