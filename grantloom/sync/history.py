@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.identifiers import GRANT_PARTS
 from grantloom.operators.frames import union_all
-from grantloom.storage.scratch import materialize
 from grantloom.storage.store import TableStore
 from grantloom.sync.snapshot import Snapshot
 
@@ -35,13 +34,14 @@ class SyncHistory:
             raise ValueError(f"sync {sync_no} cannot follow sync {self.last_sync}")
         store = TableStore(self._store.spark, self._store.folder, self._store.version)
         seen = [snapshot.read("grants").selectExpr(*_GRANT, f"{sync_no} AS first_sync")]
-        seen += [store.read("current")] if "current" in store else []
-        runs = materialize(
+        seen += [self._open_runs()] if "current" in store else []
+        # The runs that have just ended stay among the current ones until the next sync, which saves writing all twice.
+        runs = store.replace(
+            "current",
             union_all(seen)
             .groupBy(*_GRANT)
-            .agg(F.min("first_sync").alias("first_sync"), (F.max("first_sync") == sync_no).alias("is_current"))
+            .agg(F.min("first_sync").alias("first_sync"), (F.max("first_sync") == sync_no).alias("is_current")),
         )
-        store.replace("current", runs.where("is_current").drop("is_current"))
         ended = runs.where("NOT is_current").drop("is_current")
         store.append("ended", ended.withColumn("last_sync", F.lit(sync_no - 1)))
         store.state["last_sync"] = sync_no
@@ -50,10 +50,14 @@ class SyncHistory:
 
     def runs(self) -> DataFrame:
         """Each grant's runs, with ``first_sync``, ``last_sync`` and ``is_current``."""
-        current = self._store.read("current").withColumn("last_sync", F.lit(self.last_sync))
+        current = self._open_runs().withColumn("last_sync", F.lit(self.last_sync))
         every = current.unionByName(self._store.read("ended"))
         return every.withColumn("is_current", F.col("last_sync") == self.last_sync)
 
     def grants_at(self, sync_no: int) -> DataFrame:
         """The grants that a past sync had."""
         return self.runs().where(F.lit(sync_no).between(F.col("first_sync"), F.col("last_sync"))).select(*_GRANT)
+
+    def _open_runs(self) -> DataFrame:
+        runs = self._store.read("current")
+        return runs.where("is_current").drop("is_current") if "is_current" in runs.columns else runs
