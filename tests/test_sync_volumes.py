@@ -1,9 +1,10 @@
 """How much is written and shuffled to keep stored tables up to date."""
 
 from grantloom.mapping.connector import Connector
+from grantloom.operators.joins import without_keys
 from grantloom.sync.full import sync
 from grantloom.sync.history import SyncHistory
-from tests.support import parquet_rows, write_holdings, write_tables
+from tests.support import parquet_rows, recorded_stages, rows, write_holdings, write_tables
 
 
 def test_adding_a_sync_writes_each_grant_once(spark, scratch, tmp_path):
@@ -12,3 +13,17 @@ def test_adding_a_sync_writes_each_grant_once(spark, scratch, tmp_path):
     history = SyncHistory(spark, f"{tmp_path}/history")
     history.add(sync([Connector.bundled(spark, folder, "database")], f"{tmp_path}/snapshot"), 1)
     assert sum(parquet_rows(scratch, tmp_path / "history").values()) == history.runs().count() == 100
+
+
+def test_removing_keys_shuffles_no_second_copy_of_them(spark, like_a_cluster):
+    def shuffled_bytes(result, size):
+        with recorded_stages(spark) as stages:
+            assert len(rows(result)) == size
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    def grants(size):
+        return spark.range(size, numPartitions=1).selectExpr("string(hash(id)) AS grantee", "nullif(id % 9, 0) AS role")
+
+    table = grants(20_000)
+    whole = shuffled_bytes(table.repartition("grantee"), 20_000)
+    assert shuffled_bytes(without_keys(table, grants(10)), 19_990) < 1.2 * whole
