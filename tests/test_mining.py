@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantloom.mining import queries
+from grantloom.operators import similarity as set_similarity
 from grantloom.operators.edits import one_edit_apart
 from grantloom.operators.itemsets import closed_itemsets
 from grantloom.operators.similarity import one_similar_set, similar_pairs
 from grantloom.storage.store import TableStore
-from tests.support import duckdb_over, frame, role_sets, rows, write_holdings
+from tests.support import duckdb_over, frame, role_sets, rows, rows_and_shuffled, write_holdings
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,25 @@ def test_every_account_with_a_close_colleague_gets_one(spark, sample_data):
     assert [row for row in by_hashing if row[3] == 1] == [row for row in found if row[3] == 1]
 
 
+def test_crowded_buckets_give_the_same_peers(spark, sets, monkeypatch):
+    def peers():
+        return rows(one_similar_set(members(spark, sets), Fraction(3, 4), exact=False))
+
+    expected = peers()
+    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", 4)
+    monkeypatch.setattr(set_similarity, "COUNTED_ONE_IN", 2)
+    assert peers() == expected
+
+
+def test_accounts_that_clearly_differ_are_not_compared_role_by_role(spark, like_a_cluster, tmp_path):
+    chance = random.Random(8)
+    held = {f"U{n}": [*"abcde", *map(str, chance.sample(range(500), 5))] for n in range(300)}
+    held["TWIN"] = held["U0"][1:]
+    found, shuffled = rows_and_shuffled(queries.nearest_access_peer, spark, write_holdings(tmp_path, held))
+    assert found == [("TWIN", 9, "U0", 0.9), ("U0", 10, "TWIN", 0.9)]
+    assert shuffled < 12 * 10 * len(held)
+
+
 def test_closed_itemsets_including_one_too_large_to_enumerate(spark):
     chance = random.Random(6)
     large = {f"large-{n}" for n in range(70)}
