@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from grantloom.operators.chains import cover_with_chains
 from grantloom.operators.frames import union_all
-from grantloom.operators.joins import lookup_join
+from grantloom.operators.joins import lookup_join, spread_by
 from grantloom.operators.ordered import top_per_key
 from grantloom.operators.walks import chains_reached, merge_downstream, paths_between, paths_from
-from grantloom.roles.holdings import privilege_holdings, role_holdings
+from grantloom.roles.holdings import grants_by_grantee, privilege_holdings
 from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
@@ -36,22 +36,37 @@ class RoleGraph:
     def __init__(self, accounts: DataFrame, role_privs: DataFrame):
         self._accounts = accounts
         self._role_privs = role_privs
-        self._direct = role_holdings(accounts.select("username"), role_privs)
 
     @cached_property
     def _granted(self) -> DataFrame:
-        """The names that are granted to anyone, and whether to an account. Only these can lie inside a path."""
-        accounts = self._accounts.selectExpr("username AS grantee", "true AS is_account")
-        grants = lookup_join(self._role_privs, accounts, "grantee", "left")
-        return materialize(grants.groupBy("granted_role").agg(F.bool_or("is_account").alias("is_held")))
+        """The names that are granted to anyone. Only these can lie inside a path."""
+        return materialize(self._role_privs.select("granted_role").distinct())
+
+    @cached_property
+    def _grants(self) -> DataFrame:
+        """Each grant once, with what its grantee is and how many roles it has. One shuffle serves all of this."""
+        accounts = self._accounts.selectExpr("username", "true AS is_account")
+        granted = self._granted.selectExpr("granted_role AS username", "true AS is_granted")
+        role_count = F.count("granted_role").over(Window.partitionBy("username"))
+        grants = grants_by_grantee(self._role_privs).withColumn("role_count", role_count)
+        return materialize(grants.join(accounts, "username", "left").join(granted, "username", "left"))
+
+    @property
+    def _direct(self) -> DataFrame:
+        return self._grants.where("is_account AND granted_role IS NOT NULL")
 
     @property
     def _held(self) -> DataFrame:
-        return self._granted.where("is_held").selectExpr("granted_role AS source")
+        return materialize(self._direct.selectExpr("granted_role AS source").distinct())
 
-    @cached_property
+    @property
     def _nesting(self) -> DataFrame:
-        return edges_from(self._granted.select("granted_role"), self._role_privs)
+        return self._grants.where("is_granted").selectExpr("username AS source", "granted_role AS target")
+
+    def _rows_for_holders(self, by_role: DataFrame, weight: str = "1") -> int:
+        """How many rows there are once every holder of a ``granted_role`` has ``weight`` for each of its rows."""
+        holders = self._direct.groupBy("granted_role").agg(F.count("*").alias("holders"))
+        return lookup_join(by_role, holders, "granted_role").agg(F.expr(f"sum(holders * {weight})")).first()[0] or 0
 
     def _including(self, names: DataFrame) -> DataFrame:
         """Each held role with each of ``names`` that comes with it or is it, and its ``depth`` from a holder."""
@@ -60,8 +75,7 @@ class RoleGraph:
 
     def _chains(self, alone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """The nesting, and its cover with chains in which the names of ``alone`` have one each."""
-        nesting = materialize(self._nesting)
-        return nesting, cover_with_chains(self._granted.select("granted_role"), nesting, alone)
+        return self._nesting, cover_with_chains(self._granted, self._nesting, alone)
 
     def effective_privileges(self, sys_privs: DataFrame) -> DataFrame:
         """Each account's privileges from any source, with the least depth, the number of sources and ``can_grant``."""
@@ -177,34 +191,31 @@ class RoleGraph:
         """
         given = privilege_holdings(sys_privs).selectExpr("grantee AS name", "privilege")
         # A path may lead back through an account that is itself granted to others, and so through the revoked grant.
-        passable = self._granted.selectExpr("granted_role AS username", "granted_role AS avoid")
-        marked = ("struct(granted_role AS source, avoid) AS start", "monotonically_increasing_id() AS holding")
-        holdings = lookup_join(self._direct, passable, "username", "left")
-        jobs = [
-            partial(materialize, holdings.selectExpr("username", "granted_role", *marked)),
-            partial(self._chains, alone=passable.join(self._accounts, "username", "left_semi").select("avoid")),
-        ]
-        holdings, (nesting, cover) = concurrently(holdings.sparkSession, jobs)
+        start = "struct(granted_role AS source, if(is_granted, username, NULL) AS avoid) AS start"
+        holdings = self._direct.selectExpr("username", start)
+        nesting, cover = self._chains(self._granted.toDF("username").join(self._accounts, "username", "left_semi"))
         starts = holdings.select("start.*").where("NOT source <=> avoid").distinct()
         reached = chains_reached(nesting, starts, cover).selectExpr("struct(source, avoid) AS start", "chain", "rest")
 
         on_chains = lookup_join(given, cover.withColumnRenamed("node", "name"), "name").groupBy("chain", "privilege")
         privileges = lookup_join(reached, on_chains.agg(F.min("rest").alias("needed")), "chain").where("rest >= needed")
         privileges = privileges.selectExpr("start", "false AS is_role", "privilege AS held", "1L AS rest").distinct()
+        offered = privileges.union(reached.selectExpr("start", "true", "chain", "rest"))
         support = [
-            lookup_join(holdings, privileges.union(reached.selectExpr("start", "true", "chain", "rest")), "start"),
+            lookup_join(holdings, offered, "start", "left").withColumn("granted_role", F.col("start.source")),
             given.selectExpr("name AS username", "false AS is_role", "privilege AS held", "1L AS rest"),
         ]
-        supported = ["username", "is_role", "held"]
-        losses = (
-            top_per_key(union_all(support), supported, [F.desc("rest")], 2)
-            .groupBy(*supported)
-            .agg(F.expr("sum(if(rank_no = 1, rest, -rest)) AS lost"), F.min_by("holding", "rank_no").alias("holding"))
-            .where("lost > 0")
-            .groupBy("holding")
+        size = self._rows_for_holders(offered.selectExpr("start.source AS granted_role", "is_role", "held").distinct())
+        best_first = Window.partitionBy("username", "is_role", "held").orderBy(F.desc("rest"))
+        ahead = F.col("rest") - F.lead("rest", default=0).over(best_first)
+        return (
+            spread_by(union_all(support), ["username"], size + sys_privs.count())
+            .withColumn("lost", F.when(F.row_number().over(best_first) == 1, ahead))
+            .where("granted_role IS NOT NULL")
+            .groupBy("username", "granted_role")
             .agg(
                 F.expr("sum(lost) FILTER (WHERE is_role) AS roles_lost"),
                 F.expr("sum(lost) FILTER (WHERE NOT is_role) AS privileges_lost"),
             )
+            .fillna(0)
         )
-        return holdings.join(losses, "holding", "left").drop("holding", "start").fillna(0)
