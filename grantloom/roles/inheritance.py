@@ -97,7 +97,7 @@ class RoleGraph:
 
     def inherited_paths(self) -> DataFrame:
         """For each role that an account holds only through others, its depth and one shortest chain."""
-        direct = materialize(self._direct.select("username", "granted_role"))
+        direct = self._direct.select("username", "granted_role")
         paths = paths_from(self._nesting, self._held, with_routes=True)
         routes = paths.where("depth > 0").selectExpr(
             "source AS granted_role",
@@ -106,8 +106,9 @@ class RoleGraph:
         )
         inherited = lookup_join(direct, routes, "granted_role").where("inherited_role <> username")
         held = direct.selectExpr("username", "granted_role AS inherited_role", "true AS is_direct")
+        reached = union_all([inherited.select("username", "inherited_role", "chain"), held])
         shortest = (
-            union_all([inherited.select("username", "inherited_role", "chain"), held])
+            spread_by(reached, ["username"], self._rows_for_holders(paths.selectExpr("source AS granted_role")))
             .groupBy("username", "inherited_role")
             .agg(F.min("chain").alias("chain"), F.count("is_direct").alias("direct_grants"))
         )

@@ -1,11 +1,13 @@
 """How much the role reports shuffle, and how much of it one task has to hold."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
+from grantloom.operators import joins
 from grantloom.roles import queries
-from tests.support import START, rows_and_shuffled, write_tables
+from tests.support import START, column, rows_and_shuffled, write_tables
 
 USERS, ROLES = [f"U{n}" for n in range(500)], "abcd"
 HOLDINGS = [(user, role) for user in USERS for role in ROLES]
@@ -26,3 +28,13 @@ def test_revocation_impact_shuffles_each_holding_few_times(spark, like_a_cluster
     found, shuffled = rows_and_shuffled(queries.revocation_impact, spark, catalog)
     assert found == sorted((user, role, int(role == "a"), 0) for user, role in HOLDINGS)
     assert shuffled < 7 * len(HOLDINGS)
+
+
+def rows_per_task(report, spark, catalog, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    return Counter(column(report(spark, catalog), "spark_partition_id()")).values()
+
+
+def test_inherited_paths_take_more_tasks_instead_of_larger_ones(spark, catalog, monkeypatch):
+    sizes = rows_per_task(queries.inherited_role_paths, spark, catalog, monkeypatch)
+    assert sum(sizes) == 2 * len(USERS) and max(sizes) <= 100
