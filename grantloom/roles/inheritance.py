@@ -5,7 +5,7 @@ about. The accounts' holdings, which are far more, are joined to the result once
 chains of roles, and never list a held role with each role that it includes.
 """
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from grantloom.operators.chains import cover_with_chains
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join, spread_by
-from grantloom.operators.ordered import top_per_key
 from grantloom.operators.walks import chains_reached, merge_downstream, paths_between, paths_from
 from grantloom.roles.holdings import grants_by_grantee, privilege_holdings
-from grantloom.session import concurrently
 from grantloom.storage.scratch import materialize
 
 _DUTY_ROLE = r"(?s)\A(.+)_(SUBMIT|APPROVE)\z"
@@ -118,27 +116,23 @@ class RoleGraph:
         """The direct roles that an account also inherits through other direct roles.
 
         That takes two roles, so only those of accounts with several are walked. An account's roles are counted where
-        they enter a chain, and a sweep down the chain adds them up. It sees at most four rows per role of the chain.
+        they enter a chain, and a sweep down the chain adds them up. It sees at most two rows per role of the account.
         """
-        several = self._direct.groupBy("username").count().where("count > 1").select("username")
-        direct = lookup_join(self._direct, several, "username", "left_semi")
-        direct, (nesting, cover) = concurrently(direct.sparkSession, [partial(materialize, direct), self._chains])
+        direct = self._direct.where("role_count > 1").select("username", "granted_role", "is_admin")
+        nesting, cover = self._chains()
         reached = chains_reached(nesting, direct.selectExpr("granted_role AS source").distinct(), cover)
 
-        lane, place = ["username", "chain"], ["username", "chain", "rest"]
-        held = lookup_join(direct, cover.withColumnRenamed("node", "granted_role"), "granted_role")
-        entering = lookup_join(direct.selectExpr("username", "granted_role AS source"), reached, "source")
-        entering = materialize(lookup_join(entering, held.select(*lane), lane, "left_semi"))
-        # A role is among those that reach it, so the least of the others is the least or the second least of all.
-        named = top_per_key(entering, place, ["source"], 2)
-        events = union_all([entering.groupBy(*place).count(), named, held])
-        sweep = Window.partitionBy(*lane).orderBy(F.desc("rest"), "granted_role", "source")
+        entering = reached.selectExpr("source AS granted_role", "chain", "rest", "true AS enters")
+        places = entering.union(cover.selectExpr("node", "chain", "rest", "false"))
+        events = spread_by(lookup_join(direct, places, "granted_role"), ["username"], self._rows_for_holders(places))
+        events = events.withColumn("source", F.expr("if(enters, granted_role, NULL)"))
+        sweep = Window.partitionBy("username", "chain").orderBy(F.desc("rest"), F.desc("enters"), "granted_role")
         above = sweep.rowsBetween(Window.unboundedPreceding, -1)
-        swept = events.withColumns({"first": F.min("source").over(above), "reaching": F.sum("count").over(above)})
+        swept = events.withColumns({"first": F.min("source").over(above), "reaching": F.count("source").over(above)})
         outranked = F.expr("CASE WHEN source < first THEN first WHEN source > first THEN source END")
         return (
             swept.withColumn("second", F.min(outranked).over(above))
-            .where("granted_role IS NOT NULL AND reaching > 1")
+            .where("NOT enters AND reaching > 1")
             .selectExpr(
                 "username",
                 "granted_role",

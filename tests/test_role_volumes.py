@@ -38,3 +38,9 @@ def rows_per_task(report, spark, catalog, monkeypatch):
 def test_inherited_paths_take_more_tasks_instead_of_larger_ones(spark, catalog, monkeypatch):
     sizes = rows_per_task(queries.inherited_role_paths, spark, catalog, monkeypatch)
     assert sum(sizes) == 2 * len(USERS) and max(sizes) <= 100
+
+
+def test_redundant_grants_shuffle_each_holding_few_times(spark, like_a_cluster, catalog):
+    found, shuffled = rows_and_shuffled(queries.redundant_role_grants, spark, catalog)
+    assert found == sorted((user, role, "a", ROLES.index(role), False) for user, role in HOLDINGS if role != "a")
+    assert shuffled < 6 * len(HOLDINGS)
