@@ -82,9 +82,12 @@ class RoleGraph:
         giving = self._including(materialize(granted.join(sys_privs.select("grantee").distinct(), "grantee")))
         inherited = lookup_join(self._direct, giving, "granted_role").select("username", "name", "depth")
         own = self._accounts.selectExpr("username", "username AS name", "0 AS depth")
-        sources = inherited.union(own).groupBy("username", "name").agg(F.min("depth").alias("depth"))
+        counted = lookup_join(giving, sys_privs.groupBy(F.col("grantee").alias("name")).count(), "name")
+        size = self._rows_for_holders(counted, "count") + sys_privs.count()
+        sources = spread_by(inherited.union(own), ["username"], size)
+        sources = sources.groupBy("username", "name").agg(F.min("depth").alias("depth"))
         return (
-            lookup_join(sources, given, "name")
+            spread_by(lookup_join(sources, given, "name"), ["username"], size)
             .groupBy("username", "privilege")
             .agg(
                 F.min("depth").alias("depth"),

@@ -44,3 +44,8 @@ def test_redundant_grants_shuffle_each_holding_few_times(spark, like_a_cluster,
     found, shuffled = rows_and_shuffled(queries.redundant_role_grants, spark, catalog)
     assert found == sorted((user, role, "a", ROLES.index(role), False) for user, role in HOLDINGS if role != "a")
     assert shuffled < 6 * len(HOLDINGS)
+
+
+def test_effective_privileges_take_more_tasks_instead_of_larger_ones(spark, catalog, monkeypatch):
+    sizes = rows_per_task(queries.effective_privileges, spark, catalog, monkeypatch)
+    assert sum(sizes) == 2 * len(USERS) and max(sizes) <= 100
