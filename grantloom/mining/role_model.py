@@ -1,11 +1,10 @@
 """Proposing business roles that reproduce all direct holdings with fewer assignments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.operators.frames import union_all
 from grantloom.operators.joins import lookup_join
-from grantloom.operators.ordered import running_sum, running_xor, with_running
 from grantloom.operators.similarity import ELEMENT_HASHES
 from grantloom.storage.scratch import materialize
 
@@ -31,17 +30,21 @@ def propose_bundles(holdings: DataFrame, bundles_per_user: int = 2) -> DataFrame
 
 def _with_best_run(holdings: DataFrame) -> DataFrame:
     """Name the holdings in each user's best leading run after that run's fingerprint; the others get null."""
-    high, low = (running_xor(hashed.format("granted_role")) for hashed in ELEMENT_HASHES)
-    common_first = [F.desc("holders"), "granted_role"]
-    runs = materialize(with_running(holdings, ["username"], common_first, length=running_sum("1"), high=high, low=low))
+    common_first = Window.partitionBy("username").orderBy(F.desc("holders"), "granted_role")
+    so_far = common_first.rowsBetween(Window.unboundedPreceding, 0)
+    high, low = (F.bit_xor(F.expr(hashed.format("granted_role"))).over(so_far) for hashed in ELEMENT_HASHES)
+    # Hashes do not compress, so they are computed after the shuffle.
+    by_user = holdings.repartition("username")
+    runs = materialize(by_user.withColumns({"length": F.count("*").over(so_far), "high": high, "low": low}))
+    longer = runs.where("length > 1")
     # A user trades `length` assignments for one, and bears a share of the `length` that define the bundle.
     worthwhile = (
-        runs.groupBy("length", "high", "low")
+        longer.groupBy("length", "high", "low")
         .agg(F.expr("length - 1 - length / count(*) AS saving"))
         .where("saving > 0")
     )
     best = (
-        lookup_join(runs, worthwhile, ["length", "high", "low"])
+        lookup_join(longer, worthwhile, ["length", "high", "low"])
         .groupBy("username")
         .agg(F.expr("max(struct(saving, length, high, low)) AS best"))
     )

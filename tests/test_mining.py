@@ -14,7 +14,7 @@ from grantloom.operators.edits import one_edit_apart
 from grantloom.operators.itemsets import closed_itemsets
 from grantloom.operators.similarity import one_similar_set, similar_pairs
 from grantloom.storage.store import TableStore
-from tests.support import duckdb_over, frame, role_sets, rows, rows_and_shuffled, write_holdings
+from tests.support import duckdb_over, frame, role_sets, rows, rows_and_shuffled, write_holdings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +149,11 @@ def test_the_role_model_is_exact_and_smaller(spark, sample_data, tmp_path):
     store = TableStore(spark, tmp_path)
     assigned = store.read("user_bundles").join(store.read("bundle_roles"), "bundle_id")
     assert rows(assigned, "username", "granted_role") == holdings
+
+
+def test_the_role_model_shuffles_each_holding_few_times(spark, like_a_cluster, tmp_path):
+    grants = [(f"U{n}", f"R{n % 3}-{place}") for n in range(300) for place in range(10)]
+    folder = write_tables(tmp_path, dba_users=[(f"U{n}", n) for n in range(300)], dba_role_privs=grants)
+    found, shuffled = rows_and_shuffled(queries.compact_role_model, spark, folder)
+    assert len(found) == 3_000 and len({bundle for *_, bundle in found}) == 3
+    assert shuffled < 7 * len(found)
