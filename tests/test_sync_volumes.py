@@ -4,7 +4,7 @@ from grantloom.mapping.connector import Connector
 from grantloom.operators.joins import without_keys
 from grantloom.sync.full import sync
 from grantloom.sync.history import SyncHistory
-from tests.support import parquet_rows, recorded_stages, rows, write_holdings, write_tables
+from tests.support import parquet_rows, physical_plan, recorded_stages, rows, write_holdings, write_tables
 
 
 def test_adding_a_sync_writes_each_grant_once(spark, scratch, tmp_path):
@@ -22,8 +22,10 @@ def test_removing_keys_shuffles_no_second_copy_of_them(spark, like_a_cluster):
         return sum(stage.shuffleWriteBytes() for stage in stages)
 
     def grants(size):
-        return spark.range(size, numPartitions=1).selectExpr("string(hash(id)) AS grantee", "nullif(id % 9, 0) AS role")
+        columns = ("concat('U', id div 10) AS grantee", "concat('R', nullif(id % 10, 0)) AS role")
+        return spark.range(size, numPartitions=1).selectExpr(*columns)
 
     table = grants(20_000)
-    whole = shuffled_bytes(table.repartition("grantee"), 20_000)
+    whole = shuffled_bytes(table.repartition("grantee", "role"), 20_000)
     assert shuffled_bytes(without_keys(table, grants(10)), 19_990) < 1.2 * whole
+    assert "struct(" not in physical_plan(without_keys(table, grants(10)))
