@@ -4,12 +4,14 @@ import sys
 import time
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cache
 from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from grantloom.provisioning.group_commit import commit_groups
 from grantloom.sources.dbapi import SqlTarget
 from grantloom.sources.dialects import in_client_style
 
@@ -36,6 +38,9 @@ _HELD_LANE_MASK = (1 << 20) - 1
 # The type for text of any length, where it is not TEXT.
 _LONG_TEXT = {"oracle": "CLOB", "derby": "CLOB", "sqlserver": "VARCHAR(MAX)"}
 
+# The clause that keeps rows in their primary key's index, so that an entry changes one page instead of two.
+_STORED_BY_KEY = {"sqlite": " WITHOUT ROWID"}
+
 
 class Script(NamedTuple):
     """How to run an action: the column with its variables, the ones each statement binds, and whether atomically."""
@@ -58,9 +63,11 @@ class Outcome(NamedTuple):
 
 def ledger_definition(name: str, kind: str) -> str:
     """The statement that creates the ledger table in the given kind of database."""
+    layout = _STORED_BY_KEY.get(kind, "")
     return f"""CREATE TABLE {name} (
         request_id DECIMAL(19) NOT NULL PRIMARY KEY, status VARCHAR(16) NOT NULL, reason VARCHAR(32),
-        detail {_LONG_TEXT.get(kind, "TEXT")}, steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL)"""
+        detail {_LONG_TEXT.get(kind, "TEXT")}, steps_run INTEGER NOT NULL, rows_affected DECIMAL(19) NOT NULL
+        ){layout}"""
 
 
 def ensure_ledger(target: SqlTarget) -> None:
@@ -77,7 +84,7 @@ def ensure_ledger(target: SqlTarget) -> None:
 def execute_requests(
     target: SqlTarget, scripts: list[Script], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Run the requests of one partition and yield their outcomes."""
+    """Run the requests of one partition and yield their outcomes, each only once it is durable."""
     with closing(target.connect()) as connection:
         session = _Session(target, connection)
         for batch in batches:
@@ -95,13 +102,14 @@ class _Ledger:
         insert = f"INSERT INTO {target.ledger} ({columns}) VALUES ({', '.join('?' * len(Outcome._fields))})"
         unchanged = "request_id = ? AND status = 'running' AND steps_run = ?"
         update = f"UPDATE {target.ledger} SET {assignments} WHERE {unchanged}"
-        self._insert, self._update = (in_client_style(sql, self._client.paramstyle) for sql in (insert, update))
-        self._select = f"SELECT {columns} FROM {target.ledger} WHERE request_id IN"
+        style = self._client.paramstyle
+        self._insert, self._update = (in_client_style(sql, style) for sql in (insert, update))
+        select = f"SELECT {columns} FROM {target.ledger} WHERE request_id IN"
+        self._select = cache(lambda ids: in_client_style(f"{select} ({', '.join('?' * ids)})", style))
 
     def standings(self, request_ids: list[int]) -> list[Outcome]:
         """What is recorded for each request; one that is not there has yet to run its first step."""
-        select = f"{self._select} ({', '.join('?' * len(request_ids))})"
-        self._cursor.execute(in_client_style(select, self._client.paramstyle), request_ids)
+        self._cursor.execute(self._select(len(request_ids)), request_ids)
         recorded = {
             int(request_id): (status, reason, detail and str(detail), int(steps), int(rows))
             for request_id, status, reason, detail, steps, rows in self._cursor.fetchall()
@@ -132,30 +140,38 @@ class _Session:
     def __init__(self, target: SqlTarget, connection):
         self._target, self._connection, self._cursor = target, connection, connection.cursor()
         self._client, self._ledger = target.client, _Ledger(target, connection)
+        self._commit_group = commit_groups(target, connection)
         self._held: dict[int, str] = {}
 
-    def run_all(self, requests: tuple[dict[str, Any], ...], scripts: list[Script]) -> Iterator[Outcome]:
-        """Run what is left of each request: all of it in one transaction, or else one statement in each."""
-        standings = self._ledger.standings([request["request_id"] for request in requests])
-        for request, standing in zip(requests, standings, strict=True):
-            script, pauses = scripts[request["script_no"]], iter(self._target.pauses)
+    def run_all(self, requests: tuple[dict[str, Any], ...], scripts: list[Script]) -> list[Outcome]:
+        """Run the requests in order, and return their outcomes once those are durable."""
+        work = []
+        for request in requests:
+            script = scripts[request["script_no"]]
             values = [[request[script.variables_column][name] for name in names] for names in script.binds]
             steps = list(zip(request["statements"], values, strict=True))
-            lane = request.get("lane", 0) & _HELD_LANE_MASK
-            while standing.status == "running" and lane not in self._held:
-                try:
-                    standing = self._commit_next(standing, steps, script.transaction)
-                except self._client.DatabaseError as error:
-                    self._connection.rollback()
-                    if self._target.is_outage(error):
-                        self._held[lane] = ascii(error)
-                    elif (pause := next(pauses, None)) is None:
-                        raise
-                    else:
-                        time.sleep(pause)
-            if standing.status == "running":
-                standing = standing._replace(status="unsettled", reason="table_missing", detail=self._held[lane])
-            yield standing
+            work.append((steps, script.transaction, request.get("lane", 0) & _HELD_LANE_MASK))
+        with self._commit_group():
+            standings = self._ledger.standings([request["request_id"] for request in requests])
+            return [self._run(standing, *item) for standing, item in zip(standings, work, strict=True)]
+
+    def _run(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool, lane: int) -> Outcome:
+        """Run what is left of a request: all of it in one transaction, or else one statement in each."""
+        pauses = iter(self._target.pauses)
+        while standing.status == "running" and lane not in self._held:
+            try:
+                standing = self._commit_next(standing, steps, atomic)
+            except self._client.DatabaseError as error:
+                self._connection.rollback()
+                if self._target.is_outage(error):
+                    self._held[lane] = ascii(error)
+                elif (pause := next(pauses, None)) is None:
+                    raise
+                else:
+                    time.sleep(pause)
+        if standing.status == "running":
+            return standing._replace(status="unsettled", reason="table_missing", detail=self._held[lane])
+        return standing
 
     def _commit_next(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool) -> Outcome:
         """A statement outside a transaction may commit by itself, so the ledger is read once more just before it."""
@@ -176,20 +192,22 @@ class _Session:
             return result._replace(status=status, rows_affected=standing.rows_affected)
         if result.reason:
             return result._replace(status="partial")
-        return result._replace(status="applied") if result.steps_run == len(steps) else result
+        return Outcome(result.request_id, "applied", *result[2:]) if result.steps_run == len(steps) else result
 
     def _execute(self, standing: Outcome, steps: list[tuple[str, list]]) -> Outcome:
         """Run steps until one fails. A lost connection is no verdict: its rollback fails too, and with it the task."""
-        outcome = standing
+        request_id, status, reason, detail, steps_run, rows_affected = standing
         for text, values in steps:
-            outcome = outcome._replace(steps_run=outcome.steps_run + 1)
+            steps_run += 1
             try:
                 self._cursor.execute(*([in_client_style(text, self._client.paramstyle), values] if values else [text]))
             except self._client.DatabaseError as error:
                 if self._target.is_outage(error) or not self._target.is_refusal(error):
                     raise
-                return outcome._replace(reason="statement_failed", detail=ascii(error))
-            outcome = outcome._replace(rows_affected=outcome.rows_affected + max(self._cursor.rowcount, 0))
+                reason, detail = "statement_failed", ascii(error)
+                break
+            rows_affected += max(self._cursor.rowcount, 0)
             if self._cursor.rowcount > 1:
-                return outcome._replace(reason="too_many_rows")
-        return outcome
+                reason = "too_many_rows"
+                break
+        return Outcome(request_id, status, reason, detail, steps_run, rows_affected)
