@@ -4,7 +4,7 @@ import sys
 import time
 from collections.abc import Iterator
 from contextlib import closing
-from functools import cache
+from functools import cache, lru_cache
 from itertools import batched
 from typing import Any, NamedTuple
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from grantloom.provisioning.group_commit import commit_groups
+from grantloom.provisioning.short_deletes import plain_tables, stopping_at_second_row
 from grantloom.sources.dbapi import SqlTarget
 from grantloom.sources.dialects import in_client_style
 
@@ -141,6 +142,7 @@ class _Session:
         self._target, self._connection, self._cursor = target, connection, connection.cursor()
         self._client, self._ledger = target.client, _Ledger(target, connection)
         self._commit_group = commit_groups(target, connection)
+        self._plain_tables, self._text_to_send = plain_tables(target, connection), lru_cache(self._adapt)
         self._held: dict[int, str] = {}
 
     def run_all(self, requests: tuple[dict[str, Any], ...], scripts: list[Script]) -> list[Outcome]:
@@ -149,12 +151,21 @@ class _Session:
         for request in requests:
             script = scripts[request["script_no"]]
             values = [[request[script.variables_column][name] for name in names] for names in script.binds]
-            steps = list(zip(request["statements"], values, strict=True))
+            steps = [
+                (self._text_to_send(text, bool(bound), script.transaction), bound)
+                for text, bound in zip(request["statements"], values, strict=True)
+            ]
             work.append((steps, script.transaction, request.get("lane", 0) & _HELD_LANE_MASK))
         with self._commit_group():
             standings = self._ledger.standings([request["request_id"] for request in requests])
             return [self._run(standing, *item) for standing, item in zip(standings, work, strict=True)]
 
+    def _adapt(self, text: str, has_values: bool, atomic: bool) -> str:
+        """A statement as the client takes it. Only a transaction undoes a delete, so only there may it stop early."""
+        if atomic:
+            text = stopping_at_second_row(text, self._plain_tables)
+        return in_client_style(text, self._client.paramstyle) if has_values else text
+
     def _run(self, standing: Outcome, steps: list[tuple[str, list]], atomic: bool, lane: int) -> Outcome:
         """Run what is left of a request: all of it in one transaction, or else one statement in each."""
         pauses = iter(self._target.pauses)
@@ -200,7 +211,7 @@ class _Session:
         for text, values in steps:
             steps_run += 1
             try:
-                self._cursor.execute(*([in_client_style(text, self._client.paramstyle), values] if values else [text]))
+                self._cursor.execute(*([text, values] if values else [text]))
             except self._client.DatabaseError as error:
                 if self._target.is_outage(error) or not self._target.is_refusal(error):
                     raise

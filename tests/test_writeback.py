@@ -215,3 +215,51 @@ def test_steps_outside_a_transaction_go_on_where_the_table_was_missing(target):
 def test_the_ledger_keeps_the_whole_error_text(target):
     execute(target, [f"DELETE FROM user_access WHERE {'x' * 900} = 1"], True)
     assert "x" * 900 in query(target, f"SELECT detail FROM {target.ledger}")[0][0]
+
+
+def test_a_refused_revoke_costs_no_more_for_a_user_with_many_rows(target):
+    ticks = []
+
+    class Connection(sqlite3.Connection):
+        def cursor(self):
+            self.set_progress_handler(lambda: ticks.append(None), 1)
+            return super().cursor()
+
+    def work_of_a_revoke():
+        query(target, f"DELETE FROM {target.ledger}")
+        ticks.clear()
+        counted = replace(target, arguments={**target.arguments, "factory": Connection})
+        assert execute(counted, [DELETE_TWO], True) == ("rejected", "too_many_rows", 1, 0)
+        return len(ticks)
+
+    ensure_ledger(target)
+    query(target, "CREATE INDEX by_user ON user_access (user_id)")
+    with_two_rows = work_of_a_revoke()
+    for _ in range(11):
+        query(target, "INSERT INTO user_access SELECT * FROM user_access WHERE user_id = 2")
+    assert work_of_a_revoke() == with_two_rows and users(target) == [1] + [2] * 4_096
+
+
+def test_a_delete_outside_a_transaction_takes_all_its_rows(target):
+    query(target, "INSERT INTO user_access VALUES (2, 'third')")
+    assert execute(target, [DELETE_TWO], False) == ("partial", "too_many_rows", 1, 3) and users(target) == [1]
+
+
+def test_a_delete_goes_past_rows_that_a_trigger_spares(target):
+    query(target, "INSERT INTO user_access VALUES (2, 'third')")
+    spare = "WHEN old.access_level = 'old' BEGIN SELECT RAISE(IGNORE); END"
+    query(target, f"CREATE TRIGGER spare BEFORE DELETE ON User_Access {spare}")
+    assert execute(target, [DELETE_TWO], True) == ("applied", None, 1, 1) and users(target) == [1, 2, 2]
+
+
+def test_a_delete_goes_past_rows_that_a_foreign_key_takes_along(target):
+    query(target, "CREATE TABLE teams (id INTEGER PRIMARY KEY, parent REFERENCES teams ON DELETE CASCADE)")
+    query(target, "INSERT INTO teams VALUES (1, NULL), (2, 1), (3, NULL)")
+    enforcing = replace(target, on_connect=("PRAGMA foreign_keys = ON",))
+    assert execute(enforcing, ["DELETE FROM teams WHERE id > 0"], True) == ("rejected", "too_many_rows", 1, 0)
+
+
+@pytest.mark.parametrize("ending", ["", ";", " -- the only row", " OR user_id = 9"])
+def test_a_delete_of_one_row_is_applied_however_its_text_ends(target, ending):
+    assert execute(target, [f"DELETE FROM user_access WHERE user_id = 1{ending}"], True) == ("applied", None, 1, 1)
+    assert users(target) == [2, 2]
